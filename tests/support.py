@@ -1,6 +1,8 @@
 """Building small input tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from classreel import definitions
 from classreel.sources import schemas
 
 
@@ -37,6 +40,34 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined(folder: str, name: str) -> list[tuple]:
+    """The rows that one of the library's SQL definitions gives on the tables of a folder."""
+    return tuples(run_sql(folder, definitions.statement(name)))
+
+
+def exported_tables(folder: str) -> dict[str, list[tuple]]:
+    """The records of a folder's CSV files, as the SQL definitions read them, and its taxonomy."""
+    tables = {"talks": defined(folder, "csv_scan_talks"), "talk_details": defined(folder, "csv_scan_details")}
+    lists = defined(folder, "csv_scan_lists")
+    for name in ("talk_images", "talk_tags", "related_videos"):
+        tables[name] = [row[1:] for row in lists if row[0] == name]
+    return tables | {"taxonomy": tuples(pq.read_table(f"{folder}/taxonomy.parquet"))}
+
+
+def first_half(folder: str, name: str, target: Path) -> str:
+    """A copy of a folder's tables from the time when only half of one table had arrived."""
+    tables = read_tables(folder)
+    return write_tables(target, **tables | {name: tables[name][: len(tables[name]) // 2]})
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution arrived at."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def records(result: DataFrame | pa.Table) -> list[dict[str, Any]]:
     """A result's rows as dictionaries."""
     return _arrow(result).to_pylist()

@@ -44,3 +44,8 @@ def fold_case(text: Column) -> Column:
 def letter_runs(text: Column) -> Column:
     """The words of a text, in order: its runs of Unicode letters."""
     return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+
+
+def distinct_words(text: Column) -> Column:
+    """The different words of a text, regardless of case."""
+    return F.array_distinct(letter_runs(fold_case(text)))

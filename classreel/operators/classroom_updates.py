@@ -43,11 +43,14 @@ def assign_if_absent(classrooms: DataFrame, additions: DataFrame) -> DataFrame:
 
 
 def replace_classrooms(classrooms: DataFrame, rosters: DataFrame) -> DataFrame:
-    """Let the last roster of each name take the place of all classes with that name; ``is_new`` marks it."""
+    """Let the last roster of each name take the place of all classes with that name.
+
+    ``is_new`` marks the classes that came from a roster, now or, if ``classrooms`` has that column, earlier.
+    """
     latest = top_k(rosters, "class_name", [F.desc("seq")], 1)
     kept = lookup(classrooms, rosters.select("class_name").distinct(), "class_name", "anti")
     inserted = latest.selectExpr("class_id", "class_name", "students", "assignments", "true AS is_new")
-    return union_all([kept.withColumn("is_new", F.lit(False)), inserted])
+    return union_all([kept, inserted]).fillna({"is_new": False})
 
 
 def validate_in_order(write_requests: DataFrame, classrooms: DataFrame, retired_ids: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ The model is nothing but counts, so a talk's own contribution can be subtracted
 classified by the model of all the others (leave-one-out) at the price of a single fit.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from classreel.functions.text import fold_case, letter_runs
+from classreel.functions.arrays import or_empty
+from classreel.functions.text import distinct_words
 from classreel.operators.skew import lookup
+from classreel.sources.workspace import materialize_and_measure
 
 SMOOTHING = 0.3
 
@@ -16,11 +18,13 @@ SMOOTHING = 0.3
 def fit_subject_model(examples: DataFrame) -> DataFrame:
     """Count the ``talks`` per ``subject`` and ``word``; the null word counts all talks of the subject.
 
-    ``examples`` has ``talk_id``, ``description`` and ``labels``. A word counts once per talk, so that a long
-    description does not outweigh many short ones.
+    ``examples`` has ``description`` and ``labels``. A word counts once per talk, so that a long description does
+    not outweigh many short ones.
     """
+    words = F.array_append(distinct_words(F.col("description")), None)
     return (
-        _talk_words(examples)
+        examples.where(F.size("labels") > 0)
+        .select("labels", F.explode(words).alias("word"))
         .select("word", F.explode("labels").alias("subject"))
         .groupBy("word", "subject")
         .agg(F.count("*").alias("talks"))
@@ -35,44 +39,37 @@ def predict_subjects(model: DataFrame, talks: DataFrame) -> DataFrame:
     """
     if "labels" not in talks.columns:
         talks = talks.withColumn("labels", F.lit(None).cast("array<string>"))
-    counts = model.groupBy("word").agg(F.collect_list(F.struct("subject", "talks")).alias("counts"))
-    own = F.coalesce(F.array_contains("labels", F.col("subject")).cast("int"), F.lit(0))
+    talks = talks.withColumn("labels", or_empty("labels"))
 
-    # A word that only this talk brought into the model is unknown to the model without it.
-    is_known = "exists(counts, entry -> entry.talks > int(coalesce(array_contains(labels, entry.subject), false)))"
-    known_words = lookup(_talk_words(talks), counts, "word").where(is_known)
-    evidence = (
-        known_words.select("talk_id", "labels", F.posexplode("counts").alias("index", "entry"))
-        .select("talk_id", "labels", "index", "entry.*")
-        .groupBy("talk_id", "subject")
-        .agg(F.sum(F.log1p((F.col("talks") - own) / SMOOTHING)).alias("weight"), F.expr("count_if(index = 0) AS words"))
-        .groupBy("talk_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("subject", "weight"))).alias("weights"), F.sum("words").alias("known"))
-    )
+    # The taxonomy bounds the subjects, so each can have columns of its own.
+    subjects = sorted(_subject_sizes(model).collect())
+    names = [each.subject for each in subjects]
+    weights, found = materialize_and_measure(_word_weights(model, names), "word-weights", vocabulary=F.count("*"))
 
-    sizes = model.groupBy("subject").agg(
-        F.expr("sum(if(word IS NULL, talks, 0))").alias("subject_talks"),
-        F.expr("sum(if(word IS NULL, 0, talks))").alias("subject_words"),
+    words = talks.select(
+        "talk_id", F.size("labels").alias("own_uses"), F.explode_outer(distinct_words(talks.description)).alias("word")
     )
-    all_subjects = sizes.agg(F.collect_list(F.struct(sizes.columns))).scalar()
-    vocabulary = model.agg(F.count_distinct("word") + 1).scalar()
-    other_words = F.col("subject_words") - own * F.col("length")
-    likelihood = (
-        F.log(F.col("subject_talks") - own)
-        + F.coalesce(F.try_element_at("weights", "subject"), F.lit(0.0))
-        - F.coalesce("known", F.lit(0)) * F.log(other_words / SMOOTHING + vocabulary)
-    )
-    # Rounding hides the last digits, which depend on the order in which tasks finish.
-    scored = (
-        talks.select("talk_id", "labels", F.size(_distinct_words()).alias("length"))
-        .join(evidence, "talk_id", "left")
-        .select("*", F.inline_outer(all_subjects))
-        .select("talk_id", "subject", F.round(likelihood, 8).alias("score"))
-        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("talk_id"))))
+    evidence = (
+        lookup(words, weights, "word", "left")
+        .groupBy("talk_id")
+        .agg(
+            F.count("word").alias("words"),
+            F.count_if(F.col("uses") > F.col("own_uses")).alias("known_words"),
+            *(F.sum(name).alias(name) for name in weights.drop("word", "uses").columns),
+        )
     )
-    return scored.groupBy("talk_id").agg(
-        F.expr("min(subject) FILTER (WHERE odds = 1)").alias("predicted_subject"),
-        F.round(1 / F.sum("odds"), 6).alias("confidence"),
+    scores = [_log_likelihood(index, subject, found["vocabulary"]) for index, subject in enumerate(subjects)]
+    winner = F.get(F.lit(names).cast("array<string>"), F.array_position("scores", F.col("best")).cast("int") - 1)
+    odds = F.aggregate(F.array_compact("scores"), F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
+    return (
+        evidence.join(talks.select("talk_id", "labels"), "talk_id")
+        .withColumn("scores", F.array(*scores).cast("array<double>"))
+        .withColumn("best", F.array_max("scores"))
+        .select(
+            "talk_id",
+            winner.alias("predicted_subject"),
+            F.round(F.try_divide(F.lit(1), odds), 6).alias("confidence"),
+        )
     )
 
 
@@ -89,10 +86,31 @@ def prediction_accuracy(predicted: DataFrame, examples: DataFrame, model: DataFr
     )
 
 
-def _distinct_words() -> Column:
-    return F.array_distinct(letter_runs(fold_case(F.col("description"))))
+def _subject_sizes(model: DataFrame) -> DataFrame:
+    return model.groupBy("subject").agg(
+        F.expr("sum(if(word IS NULL, talks, 0))").alias("talks"),
+        F.expr("sum(if(word IS NULL, 0, talks))").alias("words"),
+    )
 
 
-def _talk_words(talks: DataFrame) -> DataFrame:
-    """Each talk's distinct words, and one null word that stands for the talk itself."""
-    return talks.select("talk_id", "labels", F.explode(F.array_append(_distinct_words(), None)).alias("word"))
+def _word_weights(model: DataFrame, subjects: list[str]) -> DataFrame:
+    """Per word, how much it speaks for subject i: ``full_i`` by all talks, and ``reduced_i`` with one taken out."""
+    weights = []
+    for index, subject in enumerate(subjects):
+        talks = F.sum(F.when(F.col("subject") == subject, F.col("talks")).otherwise(0))
+        weights.append(F.log1p(talks / SMOOTHING).alias(f"full_{index}"))
+        weights.append(F.log1p(F.greatest(talks - 1, F.lit(0)) / SMOOTHING).alias(f"reduced_{index}"))
+    return model.where("word IS NOT NULL").groupBy("word").agg(F.sum("talks").alias("uses"), *weights)
+
+
+def _log_likelihood(index: int, subject: Row, vocabulary: int) -> Column:
+    """A talk's score for one subject under the model without that talk; null if no other talk has the subject."""
+    is_own = F.array_contains("labels", subject.subject)
+    own = is_own.cast("int")
+    # Words that only this talk brought into the model are unknown to the model without it.
+    private_words = F.when(F.size("labels") > 0, F.col("words") - F.col("known_words")).otherwise(0)
+    smoothed_total = (subject.words - own * F.col("words")) / SMOOTHING + (vocabulary - private_words + 1)
+    support = F.when(is_own, F.col(f"reduced_{index}")).otherwise(F.col(f"full_{index}"))
+    score = F.log(subject.talks - own) + F.coalesce(support, F.lit(0.0)) - F.col("known_words") * F.log(smoothed_total)
+    # Rounding hides the last digits, which depend on the order in which tasks finish.
+    return F.round(score, 8)

@@ -1,81 +1,152 @@
-"""Themes found in the descriptions alone, by spherical k-means over TF-IDF vectors."""
+"""Themes found in the descriptions alone, by latent semantic analysis followed by k-means.
 
+Two short descriptions on one theme share hardly a word, so clustering them by their words does little better than
+chance. They are first projected onto the few directions along which words occur together across all descriptions.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.arrays import collect_in_order, or_empty
-from classreel.functions.text import fold_case, letter_runs
-from classreel.operators.skew import lookup, parallelism, top_k, with_group_size
-from classreel.operators.taxonomy import subject_members
+from classreel.functions.text import distinct_words
+from classreel.operators.skew import lookup, spread, top_k, with_group_size
 from classreel.sources.workspace import materialize, materialize_and_measure
 
 TOPICS = 20
 SEED = 42
-# Words are hashed to this many features, which fixes the size of the centres that every task receives.
+# Words are hashed to this many features, which fixes the size of the projection that every task receives.
 FEATURES = 1 << 15
-MAX_ITERATIONS = 15
+DIMENSIONS = 24
+PROJECTION_PASSES = 5
+K_MEANS_PASSES = 12
+# Added to each word's number of texts, so that very rare words do not outweigh all others.
+RARITY_DAMPING = 5
+
+_AXES = [f"axis_{number}" for number in range(DIMENSIONS)]
 
 
 def cluster_topics(descriptions: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
     """Give each described talk a ``topic`` from 0 to ``topics - 1`` and that topic's size.
 
-    Descriptions that differ only in case are clustered once, so they share a topic and boilerplate cannot claim a
-    centre by repetition. One that shares no word with any other has nothing to be placed by and goes to topic 0.
+    The topic depends only on the set of words, whatever their case. Each such set is learned from once, so
+    boilerplate cannot claim topics by repetition.
     """
-    talks = descriptions.select("talk_id", fold_case(F.col("description")).alias("text"))
-    talks = talks.withColumn("digest", F.md5("text"))
-    texts = talks.select("digest", "text").distinct().select("digest", letter_runs(F.col("text")).alias("words"))
-    texts = materialize(texts, "topic-texts")
-
-    # Words of a single text cannot relate it to another, and would only tie it to whichever centre it starts at.
-    used = texts.select("digest", F.explode(F.array_distinct("words")).alias("word"))
-    shared = lookup(used, used.groupBy("word").count().where("count > 1"), "word", "semi")
-    bags, found = materialize_and_measure(
-        shared.groupBy("digest").agg(F.collect_list("word").alias("words")), "topic-words", texts=F.count("*")
+    hashed = F.transform(distinct_words(F.col("description")), lambda word: F.pmod(F.hash(word), FEATURES))
+    talks = spread(descriptions, "talk_id").select("talk_id", F.sort_array(F.array_distinct(hashed)).alias("features"))
+    talks, found = materialize_and_measure(talks, "topic-talks", talks=F.count("*"))
+    if not found["talks"]:
+        return talks.selectExpr("talk_id", "0 AS topic", "0L AS topic_size")
+
+    texts = materialize(talks.select("features").distinct(), "topic-texts")
+    projection = _Projection.fit(texts, seed)
+    # Spark's block solver fails if there are fewer distinct positions than topics.
+    k_means = KMeans(
+        k=topics, maxIter=K_MEANS_PASSES, seed=seed, solver="row", featuresCol="position", predictionCol="topic"
     )
-    placed = _cluster(bags, topics, seed) if found["texts"] else bags.withColumn("topic", F.lit(0))
-    assigned = lookup(talks, placed.select("digest", "topic"), "digest", "left").fillna({"topic": 0})
+    assigned = k_means.fit(projection.place(texts)).transform(projection.place(talks))
     return with_group_size(materialize(assigned.select("talk_id", "topic"), "topics"), "topic", "topic_size")
 
 
 def describe_topics(assigned: DataFrame, descriptions: DataFrame, subjects: DataFrame, words: int = 10) -> DataFrame:
-    """Per topic: its size, its ``typical_words``, its ``commonest_subject`` and the share of classified talks with it.
+    """Per topic: its size, ``typical_words``, ``commonest_subject`` and the share of its classified talks with that.
 
     A word is typical if many of the topic's talks use it and few others do.
     """
-    used = assigned.join(descriptions, "talk_id").select(
-        "topic", F.explode(F.array_distinct(letter_runs(fold_case(F.col("description"))))).alias("word")
+    usage = (
+        assigned.join(descriptions, "talk_id")
+        .select("topic", "topic_size", F.explode(distinct_words(F.col("description"))).alias("word"))
+        .groupBy("topic", "topic_size", "word")
+        .agg(F.count("*").alias("here"))
     )
-    usage = used.groupBy("topic", "word").agg(F.count("*").alias("here"))
-    sizes = assigned.select("topic", "topic_size").distinct()
-    usage = lookup(lookup(usage, usage.groupBy("word").agg(F.sum("here").alias("anywhere")), "word"), sizes, "topic")
+    usage = lookup(usage, usage.groupBy("word").agg(F.sum("here").alias("anywhere")), "word")
     lift = F.col("here") / F.col("topic_size") * assigned.agg(F.count("*")).scalar() / F.col("anywhere")
     typical = (
         top_k(usage.withColumn("merit", F.col("here") * F.log(lift)), "topic", [F.desc("merit"), "word"], words)
         .groupBy("topic")
         .agg(collect_in_order(F.col("word"), "rank").alias("typical_words"))
     )
-
-    classified = subjects.where("NOT is_fallback")
-    judged = assigned.join(classified, "talk_id", "semi").groupBy("topic").agg(F.count("*").alias("judged"))
-    tallies = assigned.join(subject_members(classified), "talk_id").groupBy("topic", "subject").count()
-    commonest = top_k(tallies, "topic", [F.desc("count"), "subject"], 1).join(judged, "topic")
+    commonest = (
+        assigned.join(subjects.where("NOT is_fallback"), "talk_id")
+        .select("topic", F.posexplode("subjects").alias("index", "subject"))
+        .groupBy("topic", "subject")
+        .agg(F.count("*").alias("talks"), F.count_if(F.col("index") == 0).alias("talks_led"))
+        .groupBy("topic")
+        .agg(
+            F.min_by("subject", F.struct(-F.col("talks"), "subject")).alias("commonest_subject"),
+            (F.max("talks") / F.sum("talks_led")).alias("purity"),
+        )
+    )
     return (
-        sizes.join(typical, "topic", "left")
-        .join(commonest.selectExpr("topic", "subject AS commonest_subject", "count / judged AS purity"), "topic", "left")
+        assigned.select("topic", "topic_size")
+        .distinct()
+        .join(typical, "topic", "left")
+        .join(commonest, "topic", "left")
         .withColumn("typical_words", or_empty("typical_words"))
     )
 
 
-def _cluster(bags: DataFrame, topics: int, seed: int) -> DataFrame:
-    # A fixed layout makes the seeded choice of starting centres repeatable.
-    bags = bags.repartition(parallelism(bags.sparkSession), "digest").sortWithinPartitions("digest")
-    hashing = HashingTF(inputCol="words", outputCol="presence", numFeatures=FEATURES, binary=True)
-    # One empty text keeps every weight above zero, and with it every vector's length, which the cosine needs.
-    padded = bags.select("words").union(bags.sparkSession.range(1).select(F.array().cast("array<string>")))
-    weighting = IDF(inputCol="presence", outputCol="features").fit(hashing.transform(padded))
-    vectors = weighting.transform(hashing.transform(bags))
-    k_means = KMeans(k=topics, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=seed, predictionCol="topic")
-    return k_means.fit(vectors).transform(vectors)
+class _Projection:
+    """A weight per feature and ``DIMENSIONS`` directions in the space of weighted features."""
+
+    def __init__(self, weights: np.ndarray, directions: np.ndarray):
+        self._weights = weights
+        self._directions = np.ascontiguousarray(directions, dtype=np.float32)
+
+    @classmethod
+    def fit(cls, texts: DataFrame, seed: int) -> "_Projection":
+        """Approach the leading singular vectors of the matrix of texts by subspace iteration (Halko et al., 2011)."""
+        usage = texts.select(F.explode("features").alias("feature")).groupBy("feature").count()
+        # A word of a single text cannot relate it to another.
+        shared = usage.where("count > 1").toArrow()
+        weights = np.zeros(FEATURES)
+        weights[shared["feature"].to_numpy()] = (shared["count"].to_numpy() + RARITY_DAMPING) ** -0.5
+
+        projection = cls(weights, np.random.default_rng(seed).normal(size=(DIMENSIONS, FEATURES)))
+        for _ in range(PROJECTION_PASSES):
+            sums = projection._multiply(texts, and_back=True).groupBy("feature").sum(*_AXES).toArrow()
+            product = np.zeros((DIMENSIONS, FEATURES))
+            product[:, sums["feature"].to_numpy()] = [axis.to_numpy() for axis in sums.columns[1:]]
+            projection = cls(weights, np.linalg.qr(product.T).Q.T)
+        return projection
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's ``features`` by its ``position``, a vector of length 1, or 0 if it shares no word."""
+        position = array_to_vector(F.array(_AXES))
+        return self._multiply(rows, and_back=False).withColumn("position", position).drop(*_AXES)
+
+    def _multiply(self, rows: DataFrame, and_back: bool) -> DataFrame:
+        """Multiply the sparse matrix of ``rows`` by the directions.
+
+        Gives each row's coordinates, scaled to length 1. With ``and_back``, the coordinates are multiplied by the
+        transposed matrix instead, and each task gives its partial sums by ``feature``.
+        """
+        shared = rows.sparkSession.sparkContext.broadcast((self._weights, self._directions))
+
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, directions = shared.value
+            sums = np.zeros(directions.shape)
+            for batch in batches:
+                feature = batch["features"].flatten().to_numpy().astype(np.intp)
+                row = np.repeat(np.arange(len(batch)), batch["features"].value_lengths().to_numpy())
+                lengths = np.sqrt(np.bincount(row, weights[feature] ** 2, len(batch)))
+                value = weights[feature] / np.maximum(lengths, 1e-12)[row]
+                axes = np.array([np.bincount(row, value * each[feature], len(batch)) for each in directions], float)
+                if and_back:
+                    sums += [np.bincount(feature, value * axis[row], FEATURES) for axis in axes]
+                else:
+                    axes /= np.maximum(np.linalg.norm(axes, axis=0), 1e-12)
+                    others = batch.drop_columns("features")
+                    yield pa.record_batch([*others.columns, *axes], [*others.schema.names, *_AXES])
+            if and_back:
+                used = np.flatnonzero(sums.any(axis=0))
+                yield pa.record_batch([used, *sums[:, used]], ["feature", *_AXES])
+
+        keys = [("feature", "bigint")] if and_back else rows.drop("features").dtypes
+        columns = [f"{name} {kind}" for name, kind in keys] + [f"{axis} double" for axis in _AXES]
+        return rows.mapInArrow(multiply, ", ".join(columns))

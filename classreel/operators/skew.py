@@ -17,6 +17,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks by ``keys``, ahead of work that is far heavier than the rows' size suggests."""
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table``. Null keys match nothing.
 

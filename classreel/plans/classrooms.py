@@ -34,7 +34,7 @@ def assign_videos(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Append teachers' assignment requests, in order of arrival, to the list of the class they name."""
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_video"]).apply(
-        inputs["classrooms"],
+        _first_snapshot(inputs),
         outputs["classroom_requests"],
         requests.validate_assignments,
         classroom_updates.append_assignments,
@@ -46,7 +46,7 @@ def assign_talks_if_absent(spark: SparkSession, input_dir: str, output_dir: str
     """Add requested talks to each class's set of assigned talks, unless they are there already."""
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_talk"]).apply(
-        inputs["classrooms"],
+        _first_snapshot(inputs),
         outputs["classroom_requests"],
         requests.validate_talk_additions,
         classroom_updates.assign_if_absent,
@@ -58,7 +58,7 @@ def replace_classrooms(spark: SparkSession, input_dir: str, output_dir: str | No
     """Load class rosters: each incoming class takes the place of all classes with its name."""
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     return RequestBatch(outputs["classrooms"], inputs["write_requests"], ["replace_class"]).apply(
-        inputs["classrooms"],
+        _first_snapshot(inputs),
         outputs["classroom_requests"],
         lambda pending, _: requests.validate_rosters(pending),
         classroom_updates.replace_classrooms,
@@ -73,7 +73,7 @@ def classroom_request_replay(spark: SparkSession, input_dir: str, output_dir: st
     claimed = batch.earlier.where("route = 'replace_class'").select("class_id")
     retired_ids = claimed.unionByName(inputs["classrooms"].select("class_id"))
     return batch.apply(
-        inputs["classrooms"],
+        _first_snapshot(inputs),
         outputs["classroom_requests"],
         lambda pending, classrooms: classroom_updates.validate_in_order(pending, classrooms, retired_ids),
         classroom_updates.replay_requests,
@@ -86,3 +86,7 @@ def classroom_documents_reload(spark: SparkSession, input_dir: str, output_dir:
     classrooms = Inputs(spark, input_dir, check_columns=True)["classrooms"]
     write_documents(classroom_views.to_documents(classrooms), collection, "json")
     return classroom_views.from_documents(scan_documents(collection, schemas.CLASSROOM_DOCUMENT))
+
+
+def _first_snapshot(inputs: Inputs) -> DataFrame:
+    return inputs["classrooms"].selectExpr("*", "false AS is_new")

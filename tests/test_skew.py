@@ -41,7 +41,9 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(skewed
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    regrouped = lookup(skewed, skewed.groupBy("key").count(), "key", how).groupBy("key").max()
+    # The table lacks one key, or the anti join would be empty and vanish from the plan.
+    table = skewed.where("key != 'warm'").groupBy("key").count()
+    regrouped = lookup(skewed, table, "key", how).groupBy("key").max()
     assert "skew=true" in executed_plan(regrouped)
 
 

@@ -1,38 +1,18 @@
 """The command line: one sub-command per job, with the job's parameters as options."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
-
-from classreel.plans import (
-    catalog,
-    classrooms,
-    exports,
-    lookups,
-    models,
-    network,
-    ratings,
-    recommendations,
-    tags,
-    teaching,
-    votes,
-)
+from classreel.jobs import JOBS
 from classreel.plans.outputs import Outputs
 from classreel.session import build_session
-from classreel.streaming import catalog as live_catalog
-from classreel.streaming import classrooms as live_classrooms
-from classreel.streaming import ratings as live_ratings
-from classreel.streaming import votes as live_votes
-
-_BATCH = (exports, catalog, tags, recommendations, lookups, ratings, votes, classrooms, teaching, network, models)
-_STREAMING = (live_catalog, live_ratings, live_votes, live_classrooms)
+from classreel.sources.workspace import scratch_scope
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _BATCH + _STREAMING for name in module.__all__
-}
+log = logging.getLogger(__name__)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,25 +22,39 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", required=True, help="folder with the input tables")
-        command.add_argument("--output", required=True, help="folder for the job's versioned tables")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in ("spark", "input_dir", "output_dir"):
-                kind = str if parameter.default is None else type(parameter.default)
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument("--output", required=True, help="folder for the job's tables; may be the input folder")
+        for setting, default in _settings(job).items():
+            fields = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {setting: default}
+            for field, value in fields.items():
+                kind = str if value is None else type(value)
+                command.add_argument(f"--{field.replace('_', '-')}", type=kind, default=value, help=f"default: {value}")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job. One that stores nothing itself has its result stored as a table with the job's name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, input_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("classreel").setLevel(logging.INFO)
 
-    job, spark = JOBS[name], build_session(f"classreel {name}")
-    if "output_dir" in inspect.signature(job).parameters:
-        job(spark, input_dir, output_dir, **options)
-    else:
-        Outputs(spark, output_dir)[name].write(job(spark, input_dir, **options))
-    logging.getLogger(__name__).info("%s is done; its tables are in %s", name, output_dir)
+    job, spark = JOBS[options.job], build_session(f"classreel {options.job}")
+    settings = {name: _chosen(options, name, default) for name, default in _settings(job).items()}
+    with scratch_scope(spark):
+        if "output_dir" in inspect.signature(job).parameters:
+            job(spark, options.input, options.output, **settings)
+        else:
+            Outputs(spark, options.output)[options.job].write(job(spark, options.input, **settings))
+    log.info("%s is done; its tables are in %s", options.job, options.output)
+
+
+def _settings(job: Callable) -> dict[str, Any]:
+    """The defaults of a job's own parameters."""
+    parameters = inspect.signature(job).parameters.values()
+    return {each.name: each.default for each in parameters if each.name not in ("spark", "input_dir", "output_dir")}
+
+
+def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
+    """A setting's value. One that is a dataclass has an option for each of its fields."""
+    if dataclasses.is_dataclass(default):
+        return type(default)(**{field: getattr(options, field) for field in dataclasses.asdict(default)})
+    return getattr(options, name)

@@ -1,0 +1,9 @@
+"""Random numbers that a rerun or a retried task draws again exactly."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def uniform_draw(*keys: Column | str) -> Column:
+    """A number from 0 up to but not including 1 that depends only on ``keys``."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -26,6 +26,11 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"\A[0-9]+\z")
 
 
+def plain_digits(text: Column) -> Column:
+    """A number as ids are written: with ASCII digits in place of full-width ones, and without leading zeros."""
+    return F.regexp_replace(F.translate(text, "０１２３４５６７８９", "0123456789"), r"\A0+(?=[0-9])", "")
+
+
 def duration_seconds(duration: Column) -> Column:
     """A duration of one to nine digits as seconds; null for forms such as ``12:30``, ``-1`` or ``840.0``."""
     return F.when(duration.rlike(r"\A[0-9]{1,9}\z"), duration.try_cast("bigint"))

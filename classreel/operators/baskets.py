@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.skew import lookup, parallelism, top_k, with_group_size
+from classreel.operators.skew import lookup, spread, top_k, with_group_size
 from classreel.sources.workspace import materialize
 
 # Baskets are paired up in chunks of about this many items.
@@ -14,18 +14,16 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str)
     """For each pair of sets, one row per item that both hold.
 
     ``pairs`` has two key columns. ``left`` lists the distinct items of the sets that the first one names, and
-    ``right`` those of the second. Each pair walks its smaller set and probes the larger, so a huge set costs
-    nothing per partner.
+    ``right`` those of the second; their other columns come along. Each pair walks its smaller set and probes the
+    larger, so a huge set costs nothing per partner.
     """
     left_key, right_key = pairs.columns
-    left, right = left.select(left_key, item), right.select(right_key, item)
     sized = lookup(pairs, left.groupBy(left_key).agg(F.count("*").alias("left_size")), left_key)
     sized = lookup(sized, right.groupBy(right_key).agg(F.count("*").alias("right_size")), right_key)
     from_left = lookup(sized.where("left_size <= right_size").select(pairs.columns), left, left_key)
-    from_right = lookup(sized.where("left_size > right_size").select(pairs.columns), right, right_key)
-    return lookup(from_left, right, [right_key, item], "semi").unionByName(
-        lookup(from_right, left, [left_key, item], "semi")
-    )
+    # A plain join, because the lookup just before it has the same key.
+    from_right = sized.where("left_size > right_size").select(pairs.columns).join(right, right_key)
+    return lookup(from_left, right, [right_key, item]).unionByName(lookup(from_right, left, [left_key, item]))
 
 
 def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
@@ -70,7 +68,7 @@ def _count_pairs(members: DataFrame, chunk_items: int) -> DataFrame:
     tiles = (
         chunks.withColumn("partner", F.explode(F.sequence("chunk", F.col("chunks") - 1)))
         .join(chunks.selectExpr("basket", "chunk AS partner", "items AS others"), ["basket", "partner"])
-        .repartition(parallelism(members.sparkSession), "basket", "chunk", "partner")
+        .transform(spread, "basket", "chunk", "partner")
     )
     counts = (
         tiles.selectExpr("chunk = partner AS is_diagonal", "explode(items) AS item", "others")

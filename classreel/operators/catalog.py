@@ -3,28 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classreel.functions.draws import uniform_draw
 from classreel.functions.text import tidy_whitespace
 from classreel.operators.skew import lookup, top_k
-from classreel.operators.taxonomy import FALLBACK_SUBJECT, classify_subjects, default_subject
-from classreel.sources.tables import Exports, union_all
+from classreel.operators.taxonomy import FALLBACK_SUBJECT, attach_subjects
+from classreel.sources.tables import Exports
+from classreel.sources.workspace import materialize
 
 DEFAULT_SEED = 42
 MAX_STARTING_VOTES = 50
 
+# The exports of which a document takes a single row, and the fields that this row supplies.
+FIELDS_BY_EXPORT = {
+    "talks": ("slug", "speakers", "title", "url"),
+    "talk_details": ("description", "duration", "published_at"),
+    "talk_images": ("main_image_url",),
+}
 # The fields of a document that come from the talk's own records, in document order.
-OWN_FIELDS = (
-    "slug",
-    "speakers",
-    "title",
-    "url",
-    "description",
-    "duration",
-    "published_at",
-    "main_image_url",
-    "tags",
-    "subjects",
-)
+OWN_FIELDS = (*(name for names in FIELDS_BY_EXPORT.values() for name in names), "tags", "subjects")
 DOCUMENT_FIELDS = (*OWN_FIELDS, "related_videos_data")
+RATING_FIELDS = ("avg_rating", "num_votes")
 
 
 def clean_description(details: DataFrame) -> DataFrame:
@@ -32,20 +30,25 @@ def clean_description(details: DataFrame) -> DataFrame:
     return details.withColumn("description", tidy_whitespace(F.col("description")))
 
 
-def winning_rows(export: DataFrame) -> DataFrame:
+def distinct_ids(export: DataFrame) -> DataFrame:
+    """Each non-null ``id`` once. Those of the talks export are the talks that exist."""
+    return export.select("id").where("id IS NOT NULL").distinct()
+
+
+def winning_rows(export: DataFrame, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """One row per non-null id: the least, comparing columns in order with nulls last, so row order never matters."""
-    order = [F.asc_nulls_last(name) for name in export.columns if name != "id"]
-    return top_k(export.where("id IS NOT NULL"), "id", order, 1).drop("rank")
+    order = [F.asc_nulls_last(name) for name in export.columns if name not in keys]
+    return top_k(export.where("id IS NOT NULL"), keys, order, 1).drop("rank")
 
 
-def join_details(talks: DataFrame, details: DataFrame) -> DataFrame:
+def join_details(talks: DataFrame, details: DataFrame, how: str = "left") -> DataFrame:
     """Add description, duration and publication time; several details of one id give several rows."""
-    return lookup(talks, details, "id", "left")
+    return talks.join(clean_description(details), "id", how)
 
 
-def join_main_image(talks: DataFrame, images: DataFrame) -> DataFrame:
+def join_main_image(talks: DataFrame, images: DataFrame, how: str = "left") -> DataFrame:
     """Add ``main_image_url``; several images of one id give several rows."""
-    return lookup(talks, images.withColumnRenamed("url", "main_image_url"), "id", "left")
+    return lookup(talks, images.withColumnRenamed("url", "main_image_url"), "id", how)
 
 
 def collect_tags(tags: DataFrame) -> DataFrame:
@@ -70,38 +73,52 @@ def collect_related(resolved: DataFrame) -> DataFrame:
     return resolved.where("id IS NOT NULL").groupBy("id").agg(cards)
 
 
-def attach_tags(talks: DataFrame, tag_lists: DataFrame) -> DataFrame:
+def attach_details(talks: DataFrame, details: DataFrame) -> DataFrame:
+    """Add the winning description, duration and publication time to one row per ``id``."""
+    return talks.join(winning_rows(clean_description(details)), "id", "left")
+
+
+def attach_main_image(talks: DataFrame, images: DataFrame) -> DataFrame:
+    """Add the winning ``main_image_url`` to one row per ``id``."""
+    return talks.join(images.groupBy("id").agg(F.min("url").alias("main_image_url")), "id", "left")
+
+
+def attach_tags(talks: DataFrame, tags: DataFrame) -> DataFrame:
     """Add ``tags``: null, not empty, for a talk without any tag row."""
-    return talks.join(tag_lists, "id", "left")
+    return talks.join(collect_tags(tags), "id", "left")
 
 
-def attach_related(talks: DataFrame, related_lists: DataFrame) -> DataFrame:
+def attach_related(talks: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add ``related_videos_data``: null for a talk none of whose links resolved."""
-    return talks.join(related_lists, "id", "left")
+    return talks.join(collect_related(resolved), "id", "left")
+
+
+def attach_ratings(documents: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Give each document the mean and count that ``ratings`` has for it, or nulls. Nothing else changes."""
+    current = ratings.select(F.col("talk_id").alias("_id"), *RATING_FIELDS)
+    return documents.drop(*RATING_FIELDS).join(current, "_id", "left")
 
 
 def build_catalog(
-    exports: Exports, taxonomy: DataFrame, fallback: str = FALLBACK_SUBJECT, link_targets: Exports | None = None
+    exports: Exports, taxonomy: DataFrame, ids: DataFrame | None = None, fallback: str = FALLBACK_SUBJECT
 ) -> DataFrame:
-    """One document per talk, keyed by ``_id``. Links resolve against ``link_targets``, by default the same talks.
+    """One document per talk, keyed by ``_id``, or only for the talks among the distinct ``ids``.
 
     Every export is reduced to one row per id before it is joined, so the joins share one partitioning and no
-    repeated id can skew them. Tags and links of ids that are no talk are dropped before lists are gathered.
+    repeated id can skew them. Tags and links of ids that get no document are dropped before lists are gathered.
     """
-    known = exports.talks.select("id").distinct()
-    tags = lookup(exports.talk_tags, known, "id", "semi")
-    related = lookup(exports.related_videos, known, "id", "semi")
-    talks = (
-        winning_rows(exports.talks)
-        .join(winning_rows(clean_description(exports.talk_details)), "id", "left")
-        .join(winning_rows(exports.talk_images).withColumnRenamed("url", "main_image_url"), "id", "left")
-        .join(classify_subjects(exports.talk_tags, taxonomy).withColumnRenamed("talk_id", "id"), "id", "left")
-        .withColumn("subjects", default_subject(F.col("subjects"), fallback))
+    wanted = distinct_ids(exports.talks) if ids is None else distinct_ids(exports.talks).join(ids, "id", "semi")
+    own = exports.map(lambda rows: lookup(rows, wanted, "id", "semi"))
+    single = exports if ids is None else own
+    return (
+        winning_rows(single.talks)
+        .transform(attach_details, single.talk_details)
+        .transform(attach_main_image, single.talk_images)
+        .transform(attach_subjects, single.talk_tags, taxonomy, fallback)
+        .transform(attach_tags, own.talk_tags)
+        .transform(attach_related, resolve_related(own.related_videos, talk_cards(exports.talks, exports.talk_images)))
+        .select(F.col("id").alias("_id"), *DOCUMENT_FIELDS)
     )
-    targets = link_targets or exports
-    cards = collect_related(resolve_related(related, talk_cards(targets.talks, targets.talk_images)))
-    documents = attach_related(attach_tags(talks, collect_tags(tags)), cards)
-    return documents.select(F.col("id").alias("_id"), *DOCUMENT_FIELDS)
 
 
 def seed_ratings(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -111,8 +128,7 @@ def seed_ratings(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """
 
     def uniform(purpose: str) -> Column:
-        bits = F.xxhash64(F.lit(f"{seed}:{purpose}"), "_id")
-        return F.shiftrightunsigned(bits, 11) / float(1 << 53)
+        return uniform_draw(F.lit(f"{seed}:{purpose}"), "_id")
 
     return catalog.withColumns(
         {
@@ -127,24 +143,21 @@ def build_rated_catalog(exports: Exports, taxonomy: DataFrame, seed: int = DEFAU
     return seed_ratings(build_catalog(exports, taxonomy), seed)
 
 
-def set_aside_rows(exports: Exports, catalog: DataFrame) -> DataFrame:
-    """The export rows that ``catalog`` was built without, once each, with ``reason`` and number of ``copies``.
+def set_aside_rows(exports: Exports) -> DataFrame:
+    """The export rows that the catalog is built without, once each, with ``reason`` and number of ``copies``.
 
     The reasons are ``null_id`` and ``losing_version``, a row whose id has a document with other values.
     """
-    kept_values = {
-        "talks": ("slug", "speakers", "title", "url"),
-        "talk_details": ("description", "duration", "published_at"),
-        "talk_images": ("main_image_url",),
-    }
-    cleaned = exports._replace(talk_details=clean_description(exports.talk_details))
-    parts = [exports.stack().where("id IS NULL").withColumn("reason", F.lit("null_id"))]
-    for name, rows in cleaned.items():
-        if name in kept_values:
-            contested = rows.groupBy("id").count().where("count > 1")
-            winners = catalog.select(F.col("_id").alias("id"), F.array(*kept_values[name]).alias("winner"))
-            rivals = lookup(rows, winners.join(contested, "id", "semi"), "id")
-            losers = rivals.where(F.array(*rows.drop("id").columns) != F.col("winner")).drop("winner")
-            parts.append(losers.withColumns({"dataset": F.lit(name), "reason": F.lit("losing_version")}))
-    unused = union_all(parts)
-    return unused.groupBy(unused.columns).agg(F.count("*").alias("copies"))
+    keys, records = ("dataset", "id"), exports.stack()
+    competing = records.where(F.col("dataset").isin(*FIELDS_BY_EXPORT))
+    contested = materialize(competing.groupBy(*keys).count().where("count > 1"), "contested-ids")
+    rivals = clean_description(lookup(competing, contested, keys, "semi"))
+
+    record = F.struct(*records.columns)
+    winners = winning_rows(rivals, keys).select(*keys, record.alias("winner"))
+    losers = lookup(rivals, winners, keys).where(record != F.col("winner")).drop("winner")
+    return (
+        losers.unionByName(records.where("id IS NULL"))
+        .groupBy(*records.columns, F.expr("if(id IS NULL, 'null_id', 'losing_version')").alias("reason"))
+        .agg(F.count("*").alias("copies"))
+    )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from classreel.functions.dates import UNKNOWN_PERIOD
 from classreel.functions.text import duration_seconds, publication_year
-from classreel.operators.catalog import clean_description, join_details, join_main_image
+from classreel.operators.catalog import distinct_ids, join_details, join_main_image
 from classreel.operators.skew import lookup
-from classreel.operators.taxonomy import talk_ids
 from classreel.sources.tables import Exports, union_all
 
 # The label of a total in a report's grouping columns.
@@ -18,7 +17,7 @@ QUANTILE_ACCURACY = 2_000
 
 def export_integrity(exports: Exports) -> DataFrame:
     """One row per export with its null ids, repeated rows, orphans, conflicting ids and the talks it lacks."""
-    talks = talk_ids(exports.talks).selectExpr("talk_id AS id", "true AS is_talk")
+    talks = distinct_ids(exports.talks).withColumn("is_talk", F.lit(True))
     per_id = union_all(
         rows.groupBy(rows.columns)
         .count()
@@ -46,23 +45,32 @@ def export_integrity(exports: Exports) -> DataFrame:
 
 
 def talk_combinations(talks: DataFrame, details: DataFrame, images: DataFrame) -> DataFrame:
-    """Every combination of a talk's rows, details and images, with the number of ``copies`` of its id."""
-    copies = (
+    """Every combination of a talk's rows, details and images, with the number of ``copies`` of its id.
+
+    An id may dominate any of the three exports, and Spark splits the right side of a join only if it is an inner
+    one. Ids without details or images therefore get a blank row there instead of an outer join.
+    """
+    counts = (
         talks.groupBy("id")
         .agg(F.count("*").alias("talks"))
         .join(details.groupBy("id").agg(F.count("*").alias("details")), "id", "left")
         .join(images.groupBy("id").agg(F.count("*").alias("images")), "id", "left")
-        .selectExpr("id", "talks * coalesce(details, 1) * coalesce(images, 1) AS copies")
     )
-    combined = join_main_image(join_details(lookup(talks, copies, "id", "left"), clean_description(details)), images)
-    return combined.select(*combined.drop("copies").columns, F.coalesce("copies", F.lit(1)).alias("copies"))
+    copies = counts.selectExpr("id", "talks * coalesce(details, 1) * coalesce(images, 1) AS copies")
+    combined = (
+        lookup(talks, copies, "id")
+        .transform(join_details, union_all([details, counts.where("details IS NULL").select("id")]), "inner")
+        .transform(join_main_image, union_all([images, counts.where("images IS NULL").select("id")]), "inner")
+    )
+    without_id = talks.where("id IS NULL").withColumn("copies", F.lit(1))
+    return union_all([combined.select(*combined.drop("copies").columns, "copies"), without_id])
 
 
 def broken_links(related: DataFrame, talks: DataFrame) -> DataFrame:
     """The distinct links that the catalog drops, multiplies or points back at their source, with the ``problem``."""
     links = related.groupBy(F.col("id").alias("source_id"), "slug").agg(F.count("*").alias("copies"))
     owners = talks.groupBy("slug").agg(F.count_distinct("id").alias("targets"), F.min("id").alias("target_id"))
-    sources = talk_ids(talks).selectExpr("talk_id AS source_id", "true AS is_talk")
+    sources = distinct_ids(talks).selectExpr("id AS source_id", "true AS is_talk")
     problem = (
         F.when(F.col("is_talk").isNull(), "unknown_source")
         .when(F.col("targets") == 0, "unknown_slug")

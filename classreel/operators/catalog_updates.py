@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.catalog import DOCUMENT_FIELDS, OWN_FIELDS, build_catalog
+from classreel.operators.catalog import DOCUMENT_FIELDS, OWN_FIELDS, build_catalog, distinct_ids
 from classreel.operators.skew import lookup
-from classreel.sources.tables import Exports
+from classreel.sources.tables import Exports, union_all
+from classreel.sources.workspace import materialize
 
 
 def upsert_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -40,23 +41,27 @@ def refresh_documents(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 
 def replace_talks(exports: Exports, later: Exports) -> Exports:
     """Give every talk of a later export the records it has there, in all five tables, even if those are none."""
-    replaced = later.talks.select("id").distinct()
+    replaced = distinct_ids(later.talks)
     return Exports._make(
         lookup(old, replaced, "id", "anti").unionByName(lookup(new, replaced, "id", "semi"))
         for old, new in zip(exports, later)
     )
 
 
-def affected_ids(changed_ids: DataFrame, changed_slugs: DataFrame, related: DataFrame) -> DataFrame:
-    """The ids whose documents may differ: those with changed records and those that link to a changed card."""
-    linking = lookup(related, changed_slugs.select("slug").distinct(), "slug", "semi")
-    return changed_ids.select("id").unionByName(linking.select("id")).where("id IS NOT NULL").distinct()
+def affected_ids(changed: DataFrame, changed_cards: DataFrame, related: DataFrame) -> DataFrame:
+    """The ids whose documents may differ: those in ``changed`` and those that link to a slug in ``changed_cards``.
+
+    They come as a stored table, whose known size lets a small update pick its records without shuffling the others.
+    """
+    linking = lookup(related, changed_cards.select("slug").distinct(), "slug", "semi")
+    return materialize(distinct_ids(changed.select("id").unionByName(linking.select("id"))), "affected-talks")
 
 
-def rebuild_documents(exports: Exports, taxonomy: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents of ``ids`` only. Their links still resolve against all talks."""
-    own_records = exports.map(lambda rows: lookup(rows, ids, "id", "semi"))
-    return build_catalog(own_records, taxonomy, link_targets=exports)
+def rebuild_affected(before: Exports, later: Exports, taxonomy: DataFrame) -> DataFrame:
+    """The new documents of the talks in a ``later`` export and of the talks that link to their old or new slugs."""
+    former_rows = lookup(before.talks, distinct_ids(later.talks), "id", "semi")
+    affected = affected_ids(later.talks, later.talks.unionByName(former_rows), before.related_videos)
+    return build_catalog(replace_talks(before, later), taxonomy, affected)
 
 
 def _agree_on(fields: Sequence[str]) -> Column:
@@ -64,7 +69,9 @@ def _agree_on(fields: Sequence[str]) -> Column:
 
 
 def _merge(stored: DataFrame, incoming: DataFrame, verdict: Column) -> DataFrame:
+    """A full outer join, written as a left join because that need not shuffle ``stored`` if little comes in."""
     old = stored.select("_id", F.struct(*DOCUMENT_FIELDS).alias("old"))
-    new = incoming.select("_id", F.struct(*DOCUMENT_FIELDS).alias("new"))
+    new = materialize(incoming, "incoming-documents").select("_id", F.struct(*DOCUMENT_FIELDS).alias("new"))
+    newcomers = new.select("_id").join(stored, "_id", "anti")
     fields = [F.expr(f"coalesce(new, old).{name} AS {name}") for name in DOCUMENT_FIELDS]
-    return old.join(new, "_id", "full").select("_id", *fields, verdict)
+    return union_all([old, newcomers]).join(new, "_id", "left").select("_id", *fields, verdict)

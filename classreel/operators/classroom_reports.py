@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classreel.functions.dates import calendar_date, month_label, utc_date
-from classreel.functions.text import is_filled
+from classreel.functions.text import duration_seconds, is_filled
 from classreel.operators.baskets import frequent_pairs, shared_items
 from classreel.operators.classroom_views import (
     UNKNOWN_TEACHER,
     assignment_entries,
     class_members,
     class_videos,
+    dated_entries,
     reconcile_assignments,
     student_ids,
     video_ids,
@@ -27,7 +28,7 @@ def class_participation(classrooms: DataFrame, votes: DataFrame) -> DataFrame:
     """For each class and assigned video, how many of the class's students rated it, and how."""
     cast = materialize(vote_totals(votes, "student_id", F.col("talk_id").alias("video_id")), "student-votes")
     turnout = (
-        lookup(shared_items(class_members(classrooms), class_videos(classrooms), cast, "video_id"), cast, ["student_id", "video_id"])
+        shared_items(class_members(classrooms), class_videos(classrooms), cast, "video_id")
         .groupBy("class_id", "video_id")
         .agg(
             F.count("*").alias("voters"),
@@ -154,17 +155,48 @@ def teacher_activity(classrooms: DataFrame) -> DataFrame:
     )
 
 
+def weekly_workload(classrooms: DataFrame, talks: DataFrame, max_minutes: float) -> DataFrame:
+    """Per class and week: the distinct ``videos`` assigned, the ``minutes`` of the timed ones, and ``is_overloaded``.
+
+    ``talks`` has ``talk_id`` and ``duration``. Weeks start on Monday; assignments without a real date are left out.
+    """
+    week_start = F.trunc("assigned_on", "week").alias("week_start")
+    assigned = dated_entries(classrooms).select("class_id", week_start, "video_id").distinct()
+    lengths = talks.select(F.col("talk_id").alias("video_id"), duration_seconds(F.col("duration")).alias("seconds"))
+    return (
+        lookup(assigned, lengths, "video_id", "left")
+        .groupBy("class_id", "week_start")
+        .agg(
+            F.count("*").alias("videos"),
+            F.count("seconds").alias("timed_videos"),
+            F.expr("coalesce(sum(seconds), 0) / 60").alias("minutes"),
+        )
+        .withColumn("is_overloaded", F.col("minutes") > max_minutes)
+    )
+
+
+def unmatched_voters(classrooms: DataFrame, votes: DataFrame) -> DataFrame:
+    """The voters whom no class lists, with their ``total_votes``, none of which counts towards any class.
+
+    ``listed_as`` is the least listed address that differs only in case or outer spaces, and ``class_count`` the
+    number of classes that list such an address.
+    """
+    members, address = class_members(classrooms), F.lower(F.trim("student_id")).alias("address")
+    listed = members.groupBy(address).agg(
+        F.min("student_id").alias("listed_as"), F.count_distinct("class_id").alias("class_count")
+    )
+    strangers = vote_totals(votes, "student_id").join(members.select("student_id").distinct(), "student_id", "anti")
+    matched = lookup(strangers.select("student_id", "total_votes", address), listed, "address", "left")
+    return matched.drop("address").fillna({"class_count": 0})
+
+
 def rating_at_assignment(classrooms: DataFrame, votes: DataFrame) -> DataFrame:
     """For each dated assignment, the count and mean of the votes that its video had before that day began.
 
     This as-of join merges voting days and assignment days into one timeline per video, so its length is bounded
     by the calendar and not by the votes.
     """
-    entries = (
-        assignment_entries(classrooms)
-        .select("class_id", "entry_pos", "video_id", calendar_date(F.col("date_text")).alias("assigned_on"))
-        .where(is_filled(F.col("video_id")) & F.col("assigned_on").isNotNull())
-    )
+    entries = dated_entries(classrooms)
     day = ["video_id", "assigned_on"]
     daily = vote_totals(votes, F.col("talk_id").alias("video_id"), utc_date(F.col("voted_at")).alias("assigned_on"))
     asked = entries.select(*day, F.lit(True).alias("is_asked")).distinct()

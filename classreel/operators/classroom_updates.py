@@ -72,9 +72,8 @@ def validate_in_order(write_requests: DataFrame, classrooms: DataFrame, retired_
     by_name = rules.reject(by_name, name_is_unknown, rules.NOT_FOUND, rules.UNKNOWN_CLASS)
 
     stored = lookup(classrooms.select("class_id", "class_name"), first_rosters, "class_name", "left")
-    lifetimes = union_all(
-        [stored.withColumnRenamed("first_roster", "deleted_at"), with_next(inserted, "class_name", "inserted_at", "deleted_at")]
-    ).drop("class_name")
+    successive = with_next(inserted, "class_name", "inserted_at", "deleted_at")
+    lifetimes = union_all([stored.withColumnRenamed("first_roster", "deleted_at"), successive]).drop("class_name")
     by_id = rules.parse_talk_additions(write_requests)
     by_id = rules.flag_unknown_keys(by_id, lifetimes, "class_id", rules.UNKNOWN_CLASS)
     by_id = rules.reject(by_id, F.expr("seq < inserted_at OR seq > deleted_at"), rules.NOT_FOUND, rules.UNKNOWN_CLASS)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.arrays import or_empty
+from classreel.functions.dates import calendar_date
 from classreel.functions.text import is_filled
 from classreel.operators.requests import NOT_FOUND, OK
 from classreel.operators.skew import lookup
@@ -39,6 +40,13 @@ def assignment_entries(classrooms: DataFrame) -> DataFrame:
     return entries.selectExpr("class_id", "index + 1 AS entry_pos", "entry.*")
 
 
+def dated_entries(classrooms: DataFrame) -> DataFrame:
+    """``class_id``, ``entry_pos``, ``video_id`` and ``assigned_on`` of the assignments with a video and a real date."""
+    assigned_on = calendar_date(F.col("date_text")).alias("assigned_on")
+    entries = assignment_entries(classrooms).select("class_id", "entry_pos", "video_id", assigned_on)
+    return entries.where(is_filled(F.col("video_id")) & F.col("assigned_on").isNotNull())
+
+
 def class_video_ids(requests: DataFrame, classrooms: DataFrame) -> DataFrame:
     """Answer each request for a ``class_id`` with the class's name and ``video_ids``."""
     return _answer(requests, classrooms, F.col("class_name"), video_ids().alias("video_ids"))

@@ -1,25 +1,32 @@
 """The talks whose descriptions are most alike, by the cosine of their TF-IDF weights.
 
-Nearly any two descriptions share a word, so an exhaustive search is quadratic. This one looks, for each word, only
-at the texts in which it weighs most, and then measures the most promising texts exactly. How deep it must look
-depends on the corpus, so it checks itself against an exhaustive search for a fixed number of talks and goes deeper,
-without limit, until it finds nearly as much.
+Nearly any two descriptions share a word, so an exhaustive search is quadratic. This one files each text under its
+words and under the pairs of its heaviest words, looks only at the texts that weigh most under each such key, and
+then measures the most promising texts exactly. How deep it must look depends on the corpus, so it checks itself
+against an exhaustive search for a fixed number of talks and goes deeper until it finds nearly as much. There is no
+limit to the depth; at the far end the search is exhaustive.
+
+Words are represented by 64-bit hashes throughout.
 """
 
 import logging
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.text import letter_runs
-from classreel.operators.skew import lookup, parallelism, top_k
+from classreel.operators.skew import lookup, spread, top_k
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.workspace import materialize, materialize_and_measure
 
 # The share of the best possible sum of similarities that the audited talks must get.
 TARGET_QUALITY = 0.9
 AUDITED_TALKS = 64
-FIRST_DEPTH = 32
+# The first attempt looks at this many texts per key, and pairs up this many words of each text.
+FIRST_DEPTH = 8
+FIRST_PAIRED_WORDS = 8
+_SLACK = 1e-9
 
 log = logging.getLogger(__name__)
 
@@ -34,69 +41,118 @@ def similar_by_description(
     """For each of ``source_ids``, other talks with ``rank`` and their true, positive ``similarity``."""
     if not 0 < target_quality <= 1:
         raise ValueError(f"the target quality is a share above 0 and up to 1, not {target_quality}")
-    # Talks with equal descriptions are one text, named after the least of them, and are searched for once.
-    worded = descriptions.where(F.col("description").rlike(r"\p{L}")).withColumn("digest", F.md5("description"))
-    names = worded.groupBy("digest").agg(F.min("talk_id").alias("text"), F.count("*").alias("copies"))
-    talks = lookup(worded, names, "digest").selectExpr("talk_id", "text", "copies", "if(talk_id = text, description, NULL) AS description")
+    # Talks with equal descriptions bear one text, which is searched for and found once.
+    talks = spread(descriptions.where(F.col("description").rlike(r"\p{L}")), "talk_id").select(
+        "talk_id",
+        F.unhex(F.md5("description")).alias("text"),
+        F.transform(letter_runs(F.col("description")), lambda word: F.xxhash64(F.lower(word))).alias("words"),
+    )
+    talks = talks.join(source_ids.withColumn("is_source", F.lit(True)), "talk_id", "left")
     talks, found = materialize_and_measure(talks, "described-talks", talks=F.count("*"))
-    postings = materialize(_postings(talks.where("talk_id = text"), found["talks"]), "postings")
-
-    sources = talks.join(source_ids, "talk_id", "semi").selectExpr("talk_id AS source_id", "text AS query")
-    bearers = top_k(talks.selectExpr("text", "talk_id AS id"), "text", ["id"], list_length + 1).drop("rank")
+    vectors = materialize(_unit_vectors(talks, found["talks"]), "text-vectors")
+    sources = talks.where("is_source").selectExpr("talk_id AS source_id", "text AS query")
+    audited = materialize(sources.orderBy(F.xxhash64("source_id"), "source_id").limit(AUDITED_TALKS), "audited-talks")
 
-    def lists(of: DataFrame, scored: DataFrame) -> DataFrame:
-        order = [F.desc("similarity"), "id"]
-        best = top_k(lookup(scored, bearers, "text"), "query", order, list_length + 1).drop("rank")
-        return top_k(lookup(of, best, "query").where("source_id != id"), "source_id", order, list_length)
+    attainable = None
+    for attempt in count():
+        depth = first_depth * 4**attempt
+        scored = _search(sources, vectors, depth, paired_words=FIRST_PAIRED_WORDS + 4 * attempt)
+        lists = materialize(_talk_lists(sources, scored, talks, list_length), "similar-talks")
+        audited_lists = lists.join(audited, "source_id")
+        if attainable is None:
+            best = _search_exhaustively(audited, vectors, audited_lists.where(F.col("rank") == list_length))
+            attainable = _total(_talk_lists(audited, best, talks, list_length))
+        attained = _total(audited_lists)
+        log.info("at depth %d the audited talks get similarities of %.3f out of %.3f", depth, attained, attainable)
+        if attained >= target_quality * attainable - _SLACK:
+            return lists
+
+
+def _unit_vectors(talks: DataFrame, talk_count: int) -> DataFrame:
+    """Per ``text`` its ``words`` and their positive ``weights``, heaviest first and scaled to length 1."""
+    rarities = (
+        talks.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.log(talk_count / F.count("*")).alias("rarity"))
+        .where("rarity > 0")
+    )
+    words = top_k(talks, "text", ["talk_id"], 1).select("text", F.explode("words").alias("word"))
+    return (
+        lookup(words.groupBy("text", "word").count(), materialize(rarities, "word-rarities"), "word")
+        .withColumn("weight", F.col("count") * F.col("rarity"))
+        .groupBy("text")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("entries"),
+            F.expr("sqrt(sum(weight * weight))").alias("length"),
+        )
+        .selectExpr("text", "entries.word AS words", "transform(entries.weight, weight -> weight / length) AS weights")
+    )
 
-    def total(of: DataFrame, scored: DataFrame) -> float:
-        return lists(of, scored).agg(F.sum("similarity")).first()[0] or 0.0
 
-    audited = materialize(sources.orderBy(F.xxhash64("source_id"), "source_id").limit(AUDITED_TALKS), "audited-talks")
-    attainable = total(audited, _best_texts(_dot_products(_query_words(audited, postings), postings), list_length + 1))
-    depth = max(first_depth, list_length + 1)
-    while (attained := total(audited, _search(audited, postings, depth))) < target_quality * attainable - 1e-9:
-        depth *= 4
-    log.info("at depth %d the audited talks get similarities of %.3f out of %.3f", depth, attained, attainable)
-    return lists(sources, _search(sources, postings, depth)).select("source_id", "id", "rank", "similarity")
-
-
-def _postings(texts: DataFrame, talk_count: int) -> DataFrame:
-    """``text``, ``word`` and its positive ``weight``, scaled so that each text's vector has length 1."""
-    counts = (
-        texts.repartition(parallelism(texts.sparkSession), "text")
-        .select("text", "copies", F.explode(letter_runs(F.col("description"))).alias("word"))
-        .groupBy("text", "copies", F.lower("word").alias("word"))
-        .count()
-    )
-    spread = counts.groupBy("word").agg(F.sum("copies").alias("talks")).where(F.col("talks") < talk_count)
-    weight = F.col("count") * F.log(talk_count / F.col("talks"))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("text")))
-    return lookup(counts, spread, "word").select("text", "word", (weight / length).alias("weight"))
+def _query_vectors(sources: DataFrame, vectors: DataFrame) -> DataFrame:
+    return vectors.join(sources.selectExpr("query AS text").distinct(), "text", "semi")
 
 
-def _query_words(sources: DataFrame, postings: DataFrame) -> DataFrame:
-    words = postings.toDF("query", "word", "query_weight").join(sources.select("query").distinct(), "query", "semi")
-    return words.repartition(parallelism(words.sparkSession), "query")
+def _postings(vectors: DataFrame) -> DataFrame:
+    return vectors.selectExpr("text", "inline(arrays_zip(words, weights)) AS (key, weight)")
 
 
-def _dot_products(query_words: DataFrame, postings: DataFrame) -> DataFrame:
-    """Sum the products of weights per query and text, over the postings that match on all shared key columns."""
-    keys = [name for name in ("text", "word") if name in query_words.columns]
-    # Rounding hides the last digits, which depend on the order in which tasks finish.
-    similarity = F.round(F.sum(F.col("query_weight") * F.col("weight")), 12).alias("similarity")
-    return lookup(query_words, postings, keys).groupBy("query", "text").agg(similarity).where("similarity > 0")
+def _keys(vectors: DataFrame, paired_words: int) -> DataFrame:
+    """Each ``text`` with its ``weight`` under every ``key``: its words, and the pairs of its heaviest words."""
+    pairs = (
+        vectors.selectExpr("text", f"slice(arrays_zip(words, weights), 1, {paired_words}) AS heaviest")
+        .selectExpr("text", "heaviest", "posexplode(heaviest) AS (index, one)")
+        .selectExpr("text", "one", "explode(slice(heaviest, 1, index)) AS other")
+        .selectExpr("text", "one.words ^ other.words AS key", "(one.weights + other.weights) / sqrt(2) AS weight")
+    )
+    return _postings(vectors).union(pairs)
+
+
+def _search(sources: DataFrame, vectors: DataFrame, depth: int, paired_words: int) -> DataFrame:
+    """The true ``similarity`` of each ``query`` to the texts that score best on the ``depth`` heaviest of each key."""
+    queries = _query_vectors(sources, vectors)
+    index = top_k(_keys(vectors, paired_words), "key", [F.desc("weight"), "text"], depth).drop("rank")
+    hints = (
+        lookup(_keys(spread(queries, "text"), paired_words).toDF("query", "key", "query_weight"), index, "key")
+        .where("query != text")
+        .groupBy("query", "text")
+        .agg(F.expr("round(sum(query_weight * weight), 9)").alias("hint"))
+    )
+    promising = top_k(hints, "query", [F.desc("hint"), "text"], 4 * depth).select("query", "text")
+    cosine = """aggregate(array_intersect(words, query_words), 0D, (total, word) -> total
+        + weights[array_position(words, word) - 1] * query_weights[array_position(query_words, word) - 1])"""
+    measured = (
+        lookup(promising, vectors, "text")
+        .transform(lookup, queries.toDF("query", "query_words", "query_weights"), "query")
+        .selectExpr("query", "text", f"{cosine} AS similarity")
+    )
+    # Its own text matters to a talk that has copies.
+    return measured.union(queries.selectExpr("text AS query", "text", "1D AS similarity"))
+
+
+def _search_exhaustively(sources: DataFrame, vectors: DataFrame, last_places: DataFrame) -> DataFrame:
+    """Like ``_search``, but over all texts. Those below a query's row in ``last_places`` cannot matter."""
+    floors = last_places.groupBy("query").agg(F.min("similarity").alias("floor"))
+    words = _postings(_query_vectors(sources, vectors)).toDF("query", "key", "query_weight")
+    words = materialize(words.join(floors, "query", "left").fillna({"floor": 0.0}), "audited-words")
+    return (
+        lookup(_postings(spread(vectors, "text")), words, "key")
+        .groupBy("text", "query", "floor")
+        .agg(F.expr("sum(query_weight * weight)").alias("similarity"))
+        .where(F.col("similarity") > F.col("floor") - _SLACK)
+    )
 
 
-def _best_texts(scored: DataFrame, count: int) -> DataFrame:
-    return top_k(scored, "query", [F.desc("similarity"), "text"], count).drop("rank")
+def _talk_lists(sources: DataFrame, scored: DataFrame, talks: DataFrame, list_length: int) -> DataFrame:
+    """Turn similarities between texts into ranked lists of talks. One spare place makes up for the source itself."""
+    order = [F.desc("similarity"), "id"]
+    bearers = top_k(talks.selectExpr("text", "talk_id AS id"), "text", ["id"], list_length + 1).drop("rank")
+    # Rounding hides the last digits, which depend on the order in which tasks finish.
+    scored = scored.select("query", "text", F.round("similarity", 12).alias("similarity"))
+    best = top_k(lookup(scored, bearers, "text"), "query", order, list_length + 1).where("similarity > 0").drop("rank")
+    others = lookup(sources, best, "query").where("source_id != id")
+    return top_k(others, "source_id", order, list_length).select("source_id", "id", "rank", "similarity")
 
 
-def _search(sources: DataFrame, postings: DataFrame, depth: int) -> DataFrame:
-    """True similarities of the ``depth`` texts that score best on the ``depth`` heaviest postings of each word."""
-    query_words = _query_words(sources, postings)
-    heaviest = top_k(postings, "word", [F.desc("weight"), "text"], depth).drop("rank")
-    promising = _best_texts(_dot_products(query_words, heaviest).where("query != text"), depth).select("query", "text")
-    # Its own text matters to a talk that has copies.
-    promising = promising.union(sources.selectExpr("query", "query AS text").distinct())
-    return _dot_products(promising.join(query_words, "query"), postings)
+def _total(lists: DataFrame) -> float:
+    return lists.agg(F.sum("similarity")).first()[0] or 0.0

@@ -12,8 +12,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classreel.functions.arrays import or_empty
 from classreel.operators.skew import lookup, top_k, with_group_size
-from classreel.operators.taxonomy import tag_sets
+from classreel.operators.taxonomy import heavily_tagged, tag_sets
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize, materialize_and_measure
@@ -36,11 +37,18 @@ def similar_by_tags(
 
     The similarities are the true best ones. Among talks that tie for a list's last place, any may be chosen.
     """
-    sets = materialize(_ordered_sets(lookup(tag_sets(tags), talk_ids, "talk_id", "semi"), min_similarity), "tag-sets")
-    well_linked = candidates.groupBy("source_id").count().where(F.col("count") >= list_length)
-    linked = lookup(candidates, well_linked, "source_id", "anti").groupBy("source_id").agg(F.collect_list("id").alias("linked"))
-    sources = sets.toDF("source_id", "source_tags").join(well_linked, "source_id", "anti").join(linked, "source_id", "left")
-    sources = materialize(sources, "tag-sources")
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"the least similarity is a share above 0 and up to 1, not {min_similarity}")
+    linked = top_k(candidates, "source_id", ["id"], list_length).groupBy("source_id").agg(F.collect_list("id"))
+    talks = (
+        _ordered_sets(tags, min_similarity)
+        .join(talk_ids.toDF("id"), "id", "semi")
+        .join(linked.toDF("id", "linked"), "id", "left")
+        .withColumn("linked", or_empty("linked"))
+    )
+    talks = materialize(talks, "tag-sets")
+    sets = talks.drop("linked")
+    sources = talks.where(F.size("linked") < list_length).toDF("source_id", "source_tags", "linked")
 
     # A talk and its own candidates may be among a bucket's stand-ins, and a full list must remain without them.
     stand_ins = 2 * list_length
@@ -48,7 +56,8 @@ def similar_by_tags(
     floors = sources.select(F.col("source_id").alias("id"), F.lit(min_similarity - _SLACK).alias("floor"))
     found = []
     for depth in count(1):
-        entries = _enter_buckets(lookup(entries, sets, "id"), floors, depth, min_similarity, max_searchers)
+        entries = lookup(entries, sets.join(floors, "id", "left"), "id")
+        entries = _enter_buckets(entries, depth, min_similarity, max_searchers)
         entries, measured = materialize_and_measure(entries, "tag-buckets", crowded=F.count_if("is_crowded"))
         matches = _verify(_propose(entries, depth, stand_ins), sources, sets, min_similarity)
         merged = union_all([matches, *found]).distinct()
@@ -64,20 +73,27 @@ def similar_by_tags(
         entries = entries.where("is_crowded").select("id", "bucket", "skipped")
 
 
-def _ordered_sets(carried: DataFrame, min_similarity: float) -> DataFrame:
-    """Each talk's ``tags`` from rare to common. A talk so large that no other is near its size is never gathered."""
-    magnitude = F.floor(F.log(1 / min_similarity + _SLACK, "count")).alias("magnitude")
-    sizes = carried.groupBy("talk_id").count().select("talk_id", magnitude)
-    peers = sizes.selectExpr("explode(sequence(magnitude - 1, magnitude + 1)) AS magnitude").groupBy("magnitude").count()
-    comparable = lookup(sizes, peers.where("count > 1"), "magnitude", "semi").select("talk_id")
+def _ordered_sets(tags: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``id`` with the 64-bit hashes of its ``tags``, from rare to common."""
+    if heavily_tagged(tags) is not None:
+        tags = lookup(tags, _comparable_ids(tags, min_similarity), "id", "semi")
+    hashed = tags.where("id IS NOT NULL AND tag IS NOT NULL").select("id", F.xxhash64("tag").alias("tag"))
     return (
-        lookup(with_group_size(carried, "tag", "talks"), comparable, "talk_id", "semi")
-        .groupBy(F.col("talk_id").alias("id"))
-        .agg(F.sort_array(F.collect_list(F.struct("talks", "tag")))["tag"].alias("tags"))
+        with_group_size(hashed, "tag", "uses")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_set(F.struct("uses", "tag")))["tag"].alias("tags"))
     )
 
 
-def _enter_buckets(entries: DataFrame, floors: DataFrame, depth: int, min_similarity: float, max_searchers: int) -> DataFrame:
+def _comparable_ids(tags: DataFrame, min_similarity: float) -> DataFrame:
+    """The ids whose number of tags is near enough to another's for a match. A lone giant is thus never gathered."""
+    magnitude = F.floor(F.log(1 / min_similarity + _SLACK, "count")).alias("magnitude")
+    sizes = tag_sets(tags).groupBy(F.col("talk_id").alias("id")).count().select("id", magnitude)
+    near = sizes.selectExpr("explode(sequence(magnitude - 1, magnitude + 1)) AS magnitude")
+    return lookup(sizes, near.groupBy("magnitude").count().where("count > 1"), "magnitude", "semi").select("id")
+
+
+def _enter_buckets(entries: DataFrame, depth: int, min_similarity: float, max_searchers: int) -> DataFrame:
     """Extend each entry by every tag that can be the ``depth``-th one it shares with a similar talk.
 
     ``skipped`` counts the tags passed over so far, which a partner in that bucket does not share. ``floor`` is the
@@ -86,9 +102,9 @@ def _enter_buckets(entries: DataFrame, floors: DataFrame, depth: int, min_simila
     may_skip = F.floor(F.size("tags") * (1 - min_similarity) + _SLACK).cast("int")
     window = F.slice("tags", F.col("skipped") + depth, may_skip - F.col("skipped") + 1)
     extended = entries.select("*", F.posexplode(window).alias("passed", "tag")).selectExpr(
-        "id", "size(tags) AS size", "xxhash64(bucket, tag) AS bucket", "skipped + passed AS skipped"
+        "id", "floor", "size(tags) AS size", "xxhash64(bucket, tag) AS bucket", "skipped + passed AS skipped"
     )
-    extended = lookup(extended, floors, "id", "left").withColumn("floor", F.expr("if(1 - skipped / size > floor, floor, NULL)"))
+    extended = extended.withColumn("floor", F.expr("if(1 - skipped / size > floor, floor, NULL)"))
     buckets = (
         extended.groupBy("bucket")
         .agg(
@@ -122,7 +138,7 @@ def _propose(entries: DataFrame, depth: int, stand_ins: int) -> DataFrame:
 
 def _verify(pairs: DataFrame, sources: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     return (
-        lookup(lookup(pairs, sources, "source_id").where("array_contains(linked, id) IS NOT TRUE"), sets, "id")
+        lookup(lookup(pairs, sources, "source_id").where("NOT array_contains(linked, id)"), sets, "id")
         .withColumn("shared", F.size(F.array_intersect("source_tags", "tags")))
         .selectExpr("source_id", "id", "shared / (size(source_tags) + size(tags) - shared) AS similarity")
         .where(F.col("similarity") >= min_similarity)

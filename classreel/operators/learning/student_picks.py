@@ -1,18 +1,28 @@
-"""Personal recommendations from what other students liked."""
+"""Personal recommendations from what similar students watched and what all students liked.
+
+Each student belongs to up to three circles: their class, those who have the same favourite talk, and everyone. Each
+circle ranks the talks in a chart, and a student is offered the best unrated talks of their charts. The work is
+linear in the votes, since no two students and no two talks are ever compared.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.classroom_views import class_members
-from classreel.operators.skew import lookup, running_totals, top_k, with_next
+from classreel.functions.draws import uniform_draw
+from classreel.operators.classroom_views import class_members, class_videos
+from classreel.operators.skew import lookup, running_totals, spread, top_k
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize, materialize_and_measure
 
-# The model keeps this many favourites per class and followers per talk.
-NEIGHBOURS = 20
+REASONS = ("classmates", "same_favourite", "popular")
 # Shares and means of small groups are damped as if this many neutral observations were added.
 PRIOR = 5
+# A teacher's assignment says as much about what a class will watch as this many of its students' votes.
+ASSIGNMENT_VOTES = 2
+# Charts are read in pages of this many talks, and one task asks for at most this many pages for one student.
+PAGE_TALKS = 4
+BLOCK_PAGES = 4_096
 
 
 def recommend_to_students(
@@ -20,104 +30,101 @@ def recommend_to_students(
 ) -> DataFrame:
     """For every student who voted or is in a class, the unrated talks they are most likely to watch and like.
 
-    A student likes a talk if they rate it at least as well as they usually do. A talk's ``score`` adds three
-    shares, and ``reason`` names the largest:
-
-    * ``classmates``: of the student's class, who liked it;
-    * ``liked_next``: of all who liked a talk that the student liked, who liked this one next;
-    * ``popular``: of all students, who liked it. This ranks the whole catalog, so a list is short only if the
-      student has rated nearly everything.
+    ``score`` estimates that chance: the share of the circle and of all students who rated the talk, times the share
+    of its voters who rated it at least as well as they usually rate. ``reason`` names the circle. The chart of
+    everyone holds the whole catalog, so a list is short only if the student has rated nearly everything.
     """
-    opinions, found = materialize_and_measure(
+    opinions = (
         lookup(votes, talk_ids, "talk_id", "semi")
         .groupBy("student_id", "talk_id")
-        .agg(F.avg("rating").alias("rating"), F.min("seq").alias("seq")),
-        "opinions",
-        mean=F.avg("rating"),
-    )
-    members = class_members(classrooms)
-    usual = (F.sum("rating") + PRIOR * (found["mean"] or 0.0)) / (F.count("rating") + PRIOR)
-    students, found = materialize_and_measure(
-        union_all([opinions, votes.select("student_id"), members.select("student_id")])
-        .groupBy("student_id")
-        .agg(F.count("rating").alias("rated"), usual.alias("usual")),
-        "students",
-        students=F.count("*"),
-    )
-    likes = lookup(opinions, students, "student_id").where("rating >= usual").select("student_id", "talk_id", "seq")
-    likes = materialize(likes, "likes")
-    fans = talk_ids.join(likes.groupBy("talk_id").agg(F.count("*").alias("fans")), "talk_id", "left").fillna(0)
-
-    sources = {
-        "classmates": _class_favourites(likes, members),
-        "liked_next": _followers(likes, fans),
-        "popular": _popular(opinions, students, fans, found["students"], list_length),
-    }
-    offers = union_all(
-        rows.select("student_id", "talk_id", "share", F.lit(reason).alias("reason")) for reason, rows in sources.items()
-    )
-    shares = offers.groupBy("student_id", "talk_id").agg(
-        *(F.sum(F.when(F.col("reason") == reason, F.col("share"))).alias(reason) for reason in sources),
-        F.round(F.sum("share"), 12).alias("score"),
+        .agg(F.avg("rating").alias("rating"), F.max("seq").alias("seq"))
     )
-    unrated = shares.join(opinions, ["student_id", "talk_id"], "anti")
-    reason = F.coalesce(*(F.when(F.col(name) == F.greatest(*sources), name) for name in sources))
-    return top_k(unrated, "student_id", [F.desc("score"), "talk_id"], list_length).select(
-        "student_id", "rank", "talk_id", "score", reason.alias("reason")
+    opinions, found = materialize_and_measure(opinions, "opinions", mean=F.avg("rating"))
+    students = _describe_students(opinions, votes, classrooms, found["mean"] or 0.0)
+    students, found = materialize_and_measure(students, "students", students=F.count("*"))
+    charts = _charts(opinions, students, talk_ids, classrooms, found["students"])
+
+    scores = [F.max(F.when(F.col("kind") == kind, F.col("score"))).alias(name) for kind, name in enumerate(REASONS)]
+    offers = (
+        _read_charts(students, charts, list_length)
+        .groupBy("student_id", "talk_id")
+        .agg(F.max("score").alias("score"), *scores)
+        .join(opinions, ["student_id", "talk_id"], "anti")
     )
+    reason = F.coalesce(*(F.when(F.col(name) == F.col("score"), name) for name in REASONS))
+    offers = offers.select("student_id", "talk_id", "score", reason.alias("reason"))
+    best = top_k(offers, "student_id", [F.desc("score"), "talk_id"], list_length)
+    return best.select("student_id", "rank", "talk_id", "score", "reason")
 
 
-def _class_favourites(likes: DataFrame, members: DataFrame) -> DataFrame:
-    class_likes = lookup(likes, members, "student_id").groupBy("class_id", "talk_id").count()
-    favourites = (
-        top_k(class_likes, "class_id", [F.desc("count"), F.xxhash64("class_id", "talk_id")], NEIGHBOURS)
-        .join(members.groupBy("class_id").agg(F.count("*").alias("class_size")), "class_id")
-        .select("class_id", "talk_id", _share("class_size"))
-    )
-    return lookup(members, favourites.where("share > 0"), "class_id")
-
+def _circle(reason: str, key: Column) -> Column:
+    """A circle as its ``kind`` and a number; null for a null key."""
+    kind = F.lit(REASONS.index(reason))
+    return F.when(key.isNotNull(), F.struct(kind.alias("kind"), F.xxhash64(kind, key).alias("circle")))
 
-def _followers(likes: DataFrame, fans: DataFrame) -> DataFrame:
-    steps = (
-        with_next(likes, "student_id", "seq", "next_seq")
-        .selectExpr("talk_id AS liked", "next_seq AS seq")
-        .join(likes.select("seq", "talk_id"), "seq")
-        .groupBy("liked", "talk_id")
-        .count()
-    )
-    followers = (
-        top_k(steps, "liked", [F.desc("count"), "talk_id"], NEIGHBOURS)
-        .join(fans.withColumnRenamed("talk_id", "liked"), "liked")
-        .select("liked", "talk_id", _share("fans"))
-    )
-    return lookup(likes.selectExpr("student_id", "talk_id AS liked"), followers.where("share > 0"), "liked")
 
+def _describe_students(opinions: DataFrame, votes: DataFrame, classrooms: DataFrame, mean: float) -> DataFrame:
+    """Per student the number of talks ``rated``, the ``usual`` rating and the ``circles`` other than everyone.
 
-def _share(group_size: str) -> Column:
-    """``count`` as a share of its group. A single like may be chance, so one is always discounted."""
-    return ((F.col("count") - 1) / (F.col(group_size) + PRIOR)).alias("share")
+    A student who is listed in several classes counts towards one, so a shared account cannot colour them all.
+    """
+    favourite = F.max_by("talk_id", F.struct("rating", "seq"))
+    circles = F.array(_circle("classmates", F.min("class_id")), _circle("same_favourite", favourite))
+    return (
+        union_all([opinions, votes.select("student_id").distinct(), class_members(classrooms)])
+        .groupBy("student_id")
+        .agg(
+            F.count("rating").alias("rated"),
+            ((F.sum("rating") + PRIOR * mean) / (F.count("rating") + PRIOR)).alias("usual"),
+            F.array_compact(circles).alias("circles"),
+        )
+    )
 
 
-def _popular(opinions: DataFrame, students: DataFrame, fans: DataFrame, student_count: int, list_length: int) -> DataFrame:
-    """Enough of the overall ranking to give each student ``list_length`` unrated talks.
+def _charts(
+    opinions: DataFrame, students: DataFrame, talk_ids: DataFrame, classrooms: DataFrame, student_count: int
+) -> DataFrame:
+    """Each circle's talks with their ``score`` and their ``place`` from 1."""
+    judged = lookup(opinions, students, "student_id")
+    verdicts = judged.groupBy("talk_id").agg(F.count("*").alias("voters"), F.expr("count_if(rating >= usual) AS fans"))
+    talks = (
+        talk_ids.join(verdicts, "talk_id", "left")
+        .fillna(0)
+        .withColumn("reach", (F.col("voters") + 1) / (student_count + PRIOR))
+        .withColumn("appeal", (F.col("fans") + PRIOR / 2) / (F.col("voters") + PRIOR))
+    )
 
-    Those lie at the very top or closely behind a talk that the student has rated, and never further down than the
-    student's number of ratings plus ``list_length``.
-    """
-    # The fraction spreads talks with equally many fans, so that the ranking can be cut into blocks anywhere.
-    order = F.shiftrightunsigned(F.xxhash64("talk_id"), 11) / float(1 << 53) - F.col("fans")
-    chart = materialize(fans.withColumns({"chart": F.lit(0), "order": order}), "fans")
-    chart = running_totals(chart, "chart", "order", place=F.lit(1))
-    chart = materialize(chart.select("talk_id", "place", (F.col("fans") / max(student_count, 1)).alias("share")), "chart")
-    rated_places = (
-        lookup(lookup(opinions, chart, "talk_id"), students, "student_id")
-        .where(F.col("place") < F.col("rated") + list_length)
-        .select("student_id", "place")
+    watched = judged.select(F.inline("circles"), "talk_id", F.lit(1).alias("votes"))
+    assigned = class_videos(classrooms).select(
+        F.inline(F.array(_circle("classmates", F.col("class_id")))), "video_id", F.lit(ASSIGNMENT_VOTES)
+    )
+    # A single vote may be chance, so one is always discounted.
+    interest = watched.union(assigned).groupBy("kind", "circle", "talk_id").agg((F.sum("votes") - 1).alias("votes"))
+    sizes = students.select(F.inline("circles")).groupBy("circle").count()
+    shares = lookup(interest.where("votes > 0"), sizes, "circle").select(
+        "kind", "circle", "talk_id", (F.col("votes") / (F.col("count") + PRIOR)).alias("share")
     )
-    places = (
-        students.selectExpr("student_id", "0L AS place")
-        .union(rated_places)
-        .select("student_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + list_length)).alias("place"))
-        .distinct()
+
+    entries = union_all([lookup(shares, talks, "talk_id"), talks.select("*", F.inline(F.array(_everyone())))])
+    # The trace of noise parts talks with equal figures, so that a long chart can be cut into blocks anywhere.
+    score = F.expr("(coalesce(share, 0) + reach) * appeal") * (1 + 1e-9 * uniform_draw("talk_id"))
+    entries = materialize(entries.select("kind", "circle", "talk_id", score.alias("score")), "chart-entries")
+    placed = running_totals(entries.withColumn("order", -F.col("score")), "circle", "order", place=F.lit(1))
+    return materialize(placed.drop("order"), "charts")
+
+
+def _read_charts(students: DataFrame, charts: DataFrame, list_length: int) -> DataFrame:
+    """Each student's charts down to the place above which ``list_length`` unrated talks are sure to lie."""
+    readers = students.select("student_id", "rated", F.inline(F.array_append("circles", _everyone()))).drop("kind")
+    blocks = (
+        lookup(readers, charts.groupBy("circle").count(), "circle")
+        .selectExpr("student_id", "circle", f"(least(rated + {list_length}, count) - 1) div {PAGE_TALKS} AS last_page")
+        .selectExpr("*", f"explode(sequence(0, last_page, {BLOCK_PAGES})) AS first_page")
     )
-    return lookup(places, chart, "place")
+    page = f"explode(sequence(first_page, least(first_page + {BLOCK_PAGES - 1}, last_page))) AS page"
+    pages = spread(blocks, "student_id", "first_page").selectExpr("student_id", "circle", page)
+    return lookup(pages, charts.withColumn("page", F.expr(f"(place - 1) div {PAGE_TALKS}")), ["circle", "page"])
+
+
+def _everyone() -> Column:
+    return _circle("popular", F.lit(""))

@@ -41,7 +41,7 @@ def cluster_topics(descriptions: DataFrame, topics: int = TOPICS, seed: int = SE
     talks = spread(descriptions, "talk_id").select("talk_id", F.sort_array(F.array_distinct(hashed)).alias("features"))
     talks, found = materialize_and_measure(talks, "topic-talks", talks=F.count("*"))
     if not found["talks"]:
-        return talks.selectExpr("talk_id", "0 AS topic", "0L AS topic_size")
+        return talks.selectExpr("talk_id", "0 AS topic", "0L AS topic_size").limit(0)
 
     texts = materialize(talks.select("features").distinct(), "topic-texts")
     projection = _Projection.fit(texts, seed)

@@ -1,11 +1,10 @@
 """Predicting how a student will rate a talk."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.operators.learning.effects import fit_effects
 from classreel.operators.skew import lookup
-from classreel.operators.taxonomy import subject_members
 from classreel.operators.vote_log import MAX_RATING, MIN_RATING
 from classreel.sources.tables import union_all
 
@@ -18,57 +17,48 @@ EFFECT_TOLERANCE = 0.05
 def fit_vote_model(votes: DataFrame, subjects: DataFrame) -> DataFrame:
     """Learn ``mean + talk + student + taste``, where taste is a student's liking for the subjects of the talk.
 
-    The model is one table of ``value`` by ``term``, so it can be stored in one piece. Its ``subject`` rows say
-    which talk has which subjects.
+    The model is one table of ``value`` by ``term``, so it can be stored in one piece. The row of a ``talk`` also has
+    its ``subjects``, and the row of a ``student`` their ``tastes`` by subject.
     """
     effects = fit_effects(votes, EFFECT_PENALTY, EFFECT_TOLERANCE)
     mean = (MIN_RATING + MAX_RATING) / 2 if effects.mean is None else effects.mean
-    members = subject_members(subjects)
-    explained = lookup(lookup(votes, effects.talks, "talk_id"), effects.students, "student_id")
-    surprise = F.col("rating") - mean - F.col("talk_effect") - F.col("student_effect")
-    tastes = (
-        lookup(explained, members, "talk_id")
+    talks = effects.talks.join(subjects, "talk_id", "full").selectExpr("talk_id", "talk_effect AS value", "subjects")
+
+    taste = (F.col("excess") - F.col("votes") * F.col("student_effect")) / (F.col("votes") + TASTE_PENALTY)
+    tastes = F.collect_list(F.when(F.col("subject").isNotNull(), F.struct("subject", taste)))
+    students = (
+        lookup(votes, talks, "talk_id")
+        .withColumn("subject", F.explode_outer("subjects"))
         .groupBy("student_id", "subject")
-        .agg((F.sum(surprise) / (F.count("*") + TASTE_PENALTY)).alias("value"))
+        .agg(F.count("*").alias("votes"), F.sum(F.col("rating") - mean - F.col("value")).alias("excess"))
+        .join(effects.students, "student_id")
+        .groupBy("student_id", F.col("student_effect").alias("value"))
+        .agg(F.map_from_entries(tastes).alias("tastes"))
     )
-    terms = {
-        "mean": votes.sparkSession.range(1).select(F.lit(mean).alias("value")),
-        "talk": effects.talks.selectExpr("talk_id", "talk_effect AS value"),
-        "student": effects.students.withColumnRenamed("student_effect", "value"),
-        "taste": tastes,
-        "subject": members,
-    }
+    terms = {"mean": votes.sparkSession.range(1).select(F.lit(mean).alias("value")), "talk": talks, "student": students}
     return union_all(rows.withColumn("term", F.lit(term)) for term, rows in terms.items())
 
 
 def predict_ratings(model: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``predicted_rating`` to rows with a ``student_id`` and a ``talk_id``. What the model never saw counts as 0."""
-
-    def term(name: str, *keys: str) -> DataFrame:
-        return model.where(F.col("term") == name).select(*keys, F.col("value").alias(f"_{name}"))
-
-    tastes = (
-        lookup(pairs.select("student_id", "talk_id").distinct(), term("subject", "talk_id", "subject"), "talk_id")
-        .transform(lookup, term("taste", "student_id", "subject"), ["student_id", "subject"], "left")
-        .groupBy("student_id", "talk_id")
-        .agg(F.expr("avg(coalesce(_taste, 0))").alias("_taste"))
-    )
-    total = term("mean").scalar() + F.expr("coalesce(_talk, 0) + coalesce(_student, 0) + coalesce(_taste, 0)")
+    """Add ``predicted_rating`` to rows with ``student_id`` and ``talk_id``. What the model never saw counts as 0."""
+    talks = model.where("term = 'talk'").selectExpr("talk_id", "value AS _talk", "subjects AS _subjects")
+    students = model.where("term = 'student'").selectExpr("student_id", "value AS _student", "tastes AS _tastes")
+    taste = "aggregate(_subjects, 0D, (total, subject) -> total + coalesce(_tastes[subject], 0)) / size(_subjects)"
+    total = _mean(model) + F.expr(f"coalesce(_talk, 0) + coalesce(_student, 0) + coalesce({taste}, 0)")
     # Rounding hides the last digits, which depend on the order in which tasks finish.
     predicted = F.round(F.least(F.greatest(total, F.lit(MIN_RATING)), F.lit(MAX_RATING)), 6)
-    return (
-        lookup(pairs, term("talk", "talk_id"), "talk_id", "left")
-        .transform(lookup, term("student", "student_id"), "student_id", "left")
-        .transform(lookup, tastes, ["student_id", "talk_id"], "left")
-        .select(*pairs.columns, predicted.alias("predicted_rating"))
-    )
+    known = lookup(lookup(pairs, talks, "talk_id", "left"), students, "student_id", "left")
+    return known.select(*pairs.columns, predicted.alias("predicted_rating"))
 
 
 def prediction_errors(model: DataFrame, predicted: DataFrame) -> DataFrame:
     """A single row: the root mean squared error of the predictions, and that of always predicting the mean."""
-    mean = model.where("term = 'mean'").select("value").scalar()
-    return predicted.withColumn("mean", mean).selectExpr(
+    return predicted.withColumn("mean", _mean(model)).selectExpr(
         "count(*) AS votes",
         "sqrt(avg(pow(predicted_rating - rating, 2))) AS rmse",
         "sqrt(avg(pow(mean - rating, 2))) AS baseline_rmse",
     )
+
+
+def _mean(model: DataFrame) -> Column:
+    return model.where("term = 'mean'").select("value").scalar()

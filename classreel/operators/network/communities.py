@@ -71,7 +71,9 @@ def _singletons(edges: DataFrame) -> DataFrame:
     return nodes.withColumn("community", F.col("node"))
 
 
-def _sweep_repeatedly(edges: DataFrame, members: DataFrame, chance: float, sweeps: int, exact: bool = False) -> DataFrame:
+def _sweep_repeatedly(
+    edges: DataFrame, members: DataFrame, chance: float, sweeps: int, exact: bool = False
+) -> DataFrame:
     """Move nodes to the community in which their links exceed chance by the most.
 
     Unless ``exact``, gains are compared in whole links and ties follow one fixed order of the communities. Exact

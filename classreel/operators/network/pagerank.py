@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classreel.operators import skew
 from classreel.operators.skew import lookup
 from classreel.sources.workspace import materialize, materialize_and_measure
 
 DAMPING = 0.85
 # Power-iteration steps that are planned together and stored once.
 STEPS_PER_PASS = 6
+# A talk's targets are kept as lists of about this length.
+LIST_TARGETS = 1_000
 
 
 def pagerank(talk_ids: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = 0.003) -> DataFrame:
@@ -17,31 +20,49 @@ def pagerank(talk_ids: DataFrame, links: DataFrame, damping: float = DAMPING, to
     Talks without outgoing links pass their score to all talks alike. A pass shrinks the error by at least
     ``damping ** STEPS_PER_PASS``, so its largest relative change tells when every score is within ``tolerance``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"the damping is a share from 0 up to but not including 1, not {damping}")
     links = materialize(links, "links")
-    outgoing = links.groupBy("source").agg(F.count("*").alias("out_links"))
-    incoming = links.groupBy(F.col("target").alias("talk_id")).agg(F.count("*").alias("in_links"))
-    shares = lookup(links, outgoing, "source").select("source", "target", (damping / F.col("out_links")).alias("share"))
-    shares = materialize(shares, "link-shares")
+    talks, found = materialize_and_measure(_numbered(talk_ids, links), "nodes", widest=F.max("out_links"))
+    targets = materialize(_target_lists(talks, links), "target-lists")
+    # A plain join saves a shuffle in every step, but could not be split for a talk with very many links.
+    join = lookup if (found["widest"] or 0) > skew.MIN_HOT_ROWS else DataFrame.join
+
     measures = {
         "mean": F.avg("score"),
-        "stranded": F.avg(F.when(F.col("out_links") == 0, F.col("score")).otherwise(0)),
-        "change": F.max(F.abs(F.col("previous") / F.col("score") - 1)),
+        "stranded": F.expr("avg(if(out_links = 0, score, 0))"),
+        "change": F.expr("max(abs(previous / score - 1))"),
     }
-    talks = (
-        talk_ids.join(incoming, "talk_id", "left")
-        .join(outgoing.withColumnRenamed("source", "talk_id"), "talk_id", "left")
-        .fillna(0)
-        .withColumns({"previous": F.lit(0.0), "score": F.lit(1.0)})
-    )
     shrink = damping**STEPS_PER_PASS
+    nodes = talks.selectExpr("node", "out_links", "0D AS previous", "1D AS score")
     while True:
-        talks, found = materialize_and_measure(talks, "pagerank", **measures)
-        talks = talks.drop("previous").withColumn("score", F.col("score") / (found["mean"] or 1))
+        nodes, found = materialize_and_measure(nodes, "pagerank", **measures)
+        nodes = nodes.drop("previous").withColumn("score", F.col("score") / (found["mean"] or 1))
+        scores = nodes.select("node", "score")
         if not found["change"] or found["change"] * shrink / (1 - shrink) <= tolerance:
-            return talks
-        base = talks.select("talk_id", F.lit(1 - damping + damping * found["stranded"] / found["mean"]).alias("score"))
-        scores = talks.select("talk_id", "score")
+            return talks.join(scores, "node").drop("node")
+        base = scores.withColumn("score", F.lit(1 - damping + damping * found["stranded"] / found["mean"]))
         for _ in range(STEPS_PER_PASS):
-            passed = lookup(shares, scores.toDF("source", "score"), "source").selectExpr("target", "share * score")
-            scores = base.union(passed).groupBy("talk_id").agg(F.sum("score").alias("score"))
-        talks = talks.withColumnRenamed("score", "previous").join(scores, "talk_id")
+            share = damping * F.col("score") / F.col("out_links")
+            passed = join(targets, scores, "node").select(F.explode("targets"), share)
+            scores = base.union(passed).groupBy("node").agg(F.sum("score").alias("score"))
+        nodes = nodes.withColumnRenamed("score", "previous").join(scores, "node")
+
+
+def _numbered(talk_ids: DataFrame, links: DataFrame) -> DataFrame:
+    """Every talk with its link counts and a ``node`` number, which is far cheaper to shuffle than its id."""
+    incoming = links.groupBy(F.col("target").alias("talk_id")).agg(F.count("*").alias("in_links"))
+    outgoing = links.groupBy(F.col("source").alias("talk_id")).agg(F.count("*").alias("out_links"))
+    talks = talk_ids.join(incoming, "talk_id", "left").join(outgoing, "talk_id", "left").fillna(0)
+    return talks.withColumn("node", F.monotonically_increasing_id())
+
+
+def _target_lists(talks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``out_links`` and the nodes it links to, in one or more lists of ``targets``."""
+    from_nodes = lookup(links, talks.selectExpr("talk_id AS source", "node", "out_links"), "source")
+    return (
+        lookup(from_nodes, talks.selectExpr("talk_id AS target", "node AS target_node"), "target")
+        .groupBy("node", "out_links", F.pmod(F.xxhash64("target_node"), F.ceil(F.col("out_links") / LIST_TARGETS)))
+        .agg(F.collect_list("target_node").alias("targets"))
+        .select("node", "out_links", "targets")
+    )

@@ -1,7 +1,5 @@
 """Breadth-first searches from many talks at once."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,24 +8,41 @@ from classreel.operators.skew import lookup, top_k
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize, materialize_and_measure
 
+# A search that is not done after this many single hops tries to lengthen its stride.
+SINGLE_HOPS = 8
+# Jumps are doubled only if that joins at most twice as many pairs as there are links, or at most this many.
+MIN_JUMP_BUDGET = 1_000_000
+
 
 def nearest_origins(talk_ids: DataFrame, origins: DataFrame, links: DataFrame, least_only: bool) -> DataFrame:
     """``talk_id``, the ``hops`` from its nearest origins, and one row per such ``origin`` or only for the least.
 
-    A talk that cannot be reached has one row of nulls. Each pass takes one hop and carries on only with the talks
-    not reached yet; there is no limit on the passes. ``links`` is read in each, so it should be a stored table.
+    A talk that cannot be reached has one row of nulls. Each pass settles the next ring of talks and carries on with
+    the rest; there is no limit on the passes. ``links`` is read in each, so it should be a stored table.
+
+    What remains of a long search is thin, mostly chains. There the links are joined into jumps of twice the length,
+    pass after pass, so that a chain of n talks takes about log n passes.
     """
-    waiting, reached, levels = talk_ids, origins.selectExpr("talk_id", "talk_id AS origin"), []
-    for hops in count():
-        level, found = materialize_and_measure(
-            waiting.join(reached, "talk_id", "left"), "search-level", talks=F.count("*"), reached=F.count("origin")
+    waiting, reached = talk_ids, origins.selectExpr("talk_id", "0 AS hops", "talk_id AS origin")
+    jumps, stride, radius = links.select("source", "target"), 1, 0
+    rings: dict[int, DataFrame] = {}
+    while True:
+        ring, found = materialize_and_measure(
+            waiting.join(reached, "talk_id", "left"), "search-ring", talks=F.count("*"), reached=F.count("origin")
         )
-        frontier, waiting = level.where("origin IS NOT NULL"), level.where("origin IS NULL").select("talk_id")
-        levels.append(frontier.withColumn("hops", F.lit(hops)))
+        rings[radius], waiting = ring.where("origin IS NOT NULL"), ring.where("origin IS NULL").select("talk_id")
         if found["reached"] in (0, found["talks"]):
-            return union_all([*levels, waiting])
-        offers = lookup(links, frontier.toDF("source", "origin"), "source").selectExpr("target AS talk_id", "origin")
-        reached = offers.groupBy("talk_id").agg(F.min("origin").alias("origin")) if least_only else offers.distinct()
+            return union_all([*rings.values(), waiting])
+        if radius >= SINGLE_HOPS:
+            doubled = _double_jumps(jumps, waiting, budget=max(2 * links.count(), MIN_JUMP_BUDGET))
+            jumps, stride = (jumps, stride) if doubled is None else (doubled, 2 * stride)
+
+        # The shortest way to a talk of the next ring passes a settled talk exactly one stride before its end.
+        behind = radius - stride
+        frontier = union_all(ring for outer, ring in rings.items() if outer > behind).where(F.col("hops") > behind)
+        offers = lookup(jumps, frontier.withColumnRenamed("talk_id", "source"), "source")
+        reached = _nearest(offers.selectExpr("target AS talk_id", f"hops + {stride} AS hops", "origin"), least_only)
+        radius += stride
 
 
 def reachable_talks(talk_ids: DataFrame, assigned: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -62,6 +77,26 @@ def propagate_subjects(subjects: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _double_jumps(jumps: DataFrame, waiting: DataFrame, budget: int) -> DataFrame | None:
+    """The jumps of twice the length that end at a ``waiting`` talk; None if there would be more than ``budget``."""
+    first_halves = jumps.toDF("source", "middle")
+    second_halves = lookup(jumps.toDF("middle", "target"), waiting.toDF("target"), "target", "semi")
+    arriving, leaving = (halves.groupBy("middle").count() for halves in (first_halves, second_halves))
+    ways = arriving.join(leaving.toDF("middle", "onward"), "middle").selectExpr("sum(double(count) * onward)").first()
+    if (ways[0] or 0) > budget:
+        return None
+    joined = lookup(first_halves, second_halves, "middle").where("source != target")
+    return materialize(joined.select("source", "target").distinct(), "search-jumps")
+
+
+def _nearest(offers: DataFrame, least_only: bool) -> DataFrame:
+    """Each talk's offers with the fewest ``hops``."""
+    if least_only:
+        return offers.groupBy("talk_id").agg(F.min(F.struct("hops", "origin")).alias("way")).select("talk_id", "way.*")
+    fewest = offers.groupBy("talk_id").agg(F.min("hops").alias("hops"))
+    return lookup(offers.distinct(), fewest, ["talk_id", "hops"], "semi")
+
+
 def _count_contacts(routes: DataFrame, contacts: DataFrame) -> DataFrame:
     """The distinct contacts of each talk's gateways, counted in ``talks`` per subject and, under null, in all.
 

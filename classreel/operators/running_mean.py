@@ -90,6 +90,27 @@ def rating_drift(stored: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def retry_impact(stored: DataFrame, votes: DataFrame) -> DataFrame:
+    """For each talk with ``retries`` among its votes, its mean as it is and as it would be without them.
+
+    A retry repeats the talk, the rating and the exact ``received_at`` of an earlier vote. Requests carry no id of
+    their own, so the running mean counts it again. Votes without a time are never taken for retries.
+    """
+    undated_seq = F.when(F.col("received_at").isNull(), F.col("seq"))
+    originals = votes.groupBy("talk_id", "rating", "received_at", undated_seq).agg(F.min("seq").alias("seq"))
+    horizon = moving_votes(stored)
+    without = fold_ratings(stored, originals, horizon).selectExpr(
+        "talk_id", "votes_applied AS originals", "avg_rating AS avg_without_retries"
+    )
+    return (
+        fold_ratings(stored, votes, horizon)
+        .join(without, "talk_id")
+        .withColumn("retries", F.col("votes_applied") - F.col("originals"))
+        .where("retries > 0")
+        .select("talk_id", "votes_applied", "retries", "avg_rating", "avg_without_retries")
+    )
+
+
 def _mean_history(stored: DataFrame, votes: DataFrame, horizon: int) -> DataFrame:
     """Per voted talk its totals and ``means``: the stored mean, then the mean after each vote up to ``horizon``."""
     earliest = (

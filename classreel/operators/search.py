@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.text import is_digits, strip_blanks
 from classreel.operators.skew import lookup, with_group_size
-from classreel.operators.taxonomy import subject_members
+from classreel.sources.tables import union_all
+
+# The fields of a document that a detail page shows.
+PAGE_FIELDS = ("title", "description", "duration", "subjects", "url")
 
 
 @dataclass(frozen=True)
@@ -52,11 +55,10 @@ def talk_stats(requests: DataFrame, talk_ids: DataFrame, ratings: DataFrame) ->
     return lookup(requests, stats, "talk_id")
 
 
-def search_by_subject(subjects: DataFrame, titles: DataFrame) -> DataFrame:
+def search_by_subject(talks: DataFrame) -> DataFrame:
     """Every subject's talks with their titles, and the length of that list in ``subject_talks``."""
-    listed = subjects.join(titles, "talk_id", "left").select(
-        F.explode("subjects").alias("subject"), "talk_id", F.coalesce("title", F.lit(RESULT_LIST.title)).alias("title")
-    )
+    title = F.coalesce("title", F.lit(RESULT_LIST.title)).alias("title")
+    listed = talks.select(F.explode("subjects").alias("subject"), "talk_id", title)
     return with_group_size(listed, "subject", "subject_talks")
 
 
@@ -70,34 +72,42 @@ def search_texts(searches: DataFrame) -> DataFrame:
         searches.groupBy(strip_blanks(text).alias("search_text"))
         .agg(F.count("*").alias("searches"))
         .where(text != "")
-        .select(text, F.when(is_digits(text), "id").otherwise("subject").alias("kind"), "searches")
+        .select(text, _kind(text).alias("kind"), "searches")
     )
 
 
-def search_talks(searches: DataFrame, subjects: DataFrame, titles: DataFrame) -> DataFrame:
+def search_talks(searches: DataFrame, talks: DataFrame) -> DataFrame:
     """The talks that each distinct search text finds; a text that finds none gets one row that says so."""
-    texts, index, keys = search_texts(searches).drop("searches"), _search_index(subjects), ["search_text", "kind"]
+    texts, keys = search_texts(searches).drop("searches"), ["search_text", "kind"]
     by_id = F.col("kind") == "id"
+    title = F.coalesce("title", F.when(by_id, DETAIL_PAGE.title).otherwise(RESULT_LIST.title))
     # A popular subject has very many talks, so the index, not the list of texts, is the side to spread.
-    hits = lookup(index, texts, keys, "semi").join(titles, "talk_id", "left").select(
-        *keys,
-        F.lit("hit").alias("outcome"),
-        "talk_id",
-        F.coalesce("title", F.when(by_id, DETAIL_PAGE.title).otherwise(RESULT_LIST.title)).alias("title"),
+    hits = lookup(_search_index(talks), texts, keys, "semi")
+    misses = texts.join(hits.select(keys).distinct(), keys, "anti")
+    return union_all(
+        [
+            hits.select(*keys, F.lit("hit").alias("outcome"), "talk_id", title.alias("title")),
+            misses.withColumn("outcome", F.when(by_id, "not_found").otherwise("empty")),
+        ]
     )
-    misses = texts.join(index.select(keys).distinct(), keys, "anti")
-    misses = misses.withColumn("outcome", F.when(by_id, "not_found").otherwise("empty"))
-    return hits.unionByName(misses, allowMissingColumns=True)
+
+
+def findable_texts(subjects: DataFrame) -> DataFrame:
+    """Every ``search_text`` that finds talks, with its ``kind`` and number of ``hits``."""
+    hits = _search_index(subjects).groupBy("search_text", "kind").agg(F.count("*").alias("hits"))
+    return hits.where(F.col("kind") == _kind(F.col("search_text")))
 
 
 def search_hit_count(searches: DataFrame, subjects: DataFrame) -> DataFrame:
     """Each distinct search text with how often it was used and how many talks it ``hits``."""
-    hits = _search_index(subjects).groupBy("search_text", "kind").agg(F.count("*").alias("hits"))
-    return search_texts(searches).join(hits, ["search_text", "kind"], "left").fillna({"hits": 0})
+    return search_texts(searches).join(findable_texts(subjects), ["search_text", "kind"], "left").fillna({"hits": 0})
+
+
+def _kind(text: Column) -> Column:
+    return F.when(is_digits(text), "id").otherwise("subject")
 
 
-def _search_index(subjects: DataFrame) -> DataFrame:
-    """Every search text that finds a talk, with that talk."""
-    by_id = subjects.selectExpr("talk_id AS search_text", "'id' AS kind", "talk_id")
-    by_subject = subject_members(subjects).selectExpr("subject AS search_text", "'subject' AS kind", "talk_id")
-    return by_id.unionByName(by_subject)
+def _search_index(talks: DataFrame) -> DataFrame:
+    """Each talk once for every ``search_text`` that finds it, its id and its subjects, with that search's ``kind``."""
+    texts = F.posexplode(F.array_prepend("subjects", F.col("talk_id"))).alias("index", "search_text")
+    return talks.select("*", texts).withColumn("kind", F.expr("if(index = 0, 'id', 'subject')")).drop("index")

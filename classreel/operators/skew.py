@@ -1,5 +1,6 @@
 """Joins, rankings and running totals that stay parallel when one key holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -28,6 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution splits the hot partition,
     but only when both sides come straight from a shuffle, which a table that was just grouped by the key does
     not. Joining on ``<=>`` gives the join shuffle keys of its own and so keeps the split possible.
+
+    Two lookups in a row on the same key would share those keys and lose the split, so join their tables first.
     """
     aliases = {key: f"_lookup_{key}" for key in _as_list(on)}
     known = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in aliases)).withColumnsRenamed(aliases)
@@ -99,6 +102,13 @@ def with_next(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
     return blocked.join(next_blocks, [key, "_block"], "left").withColumn(name, following).drop("_block", "_start")
 
 
+def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -> DataFrame:
+    """Add the number of distinct ``cuts`` that a numeric ``column`` has reached, found by binary search."""
+    splits = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
+    return numbered.withColumn(name, F.col(name).cast("int"))
+
+
 def _with_blocks(rows: DataFrame, key: str, order: str) -> DataFrame | None:
     """Add ``_block``: a quantile range of ``order`` for rows of hot keys, -1 for others. None if no key is hot.
 
@@ -111,8 +121,8 @@ def _with_blocks(rows: DataFrame, key: str, order: str) -> DataFrame | None:
         return None
     is_hot = F.col(key).isin([row[key] for row in hot])
     cuts = rows.where(is_hot).approxQuantile(order, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
-    ranges = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol=order, outputCol="_block")
-    return ranges.transform(rows).withColumn("_block", F.when(is_hot, F.col("_block").cast("int")).otherwise(-1))
+    blocked = with_range_number(rows, order, cuts, "_block")
+    return blocked.withColumn("_block", F.when(is_hot, F.col("_block")).otherwise(-1))
 
 
 def _as_list(names: str | Sequence[str]) -> list[str]:

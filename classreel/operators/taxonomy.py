@@ -1,19 +1,17 @@
 """School subjects from tags, and the reports that help to keep the taxonomy complete."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classreel.functions.arrays import or_empty
 from classreel.operators.baskets import frequent_pairs
 from classreel.operators.skew import lookup, top_k, with_group_size
+from classreel.sources.workspace import materialize
 
 # The subject of a talk that none of its tags classifies.
 FALLBACK_SUBJECT = "Interdisciplinare"
-
-
-def talk_ids(talks: DataFrame) -> DataFrame:
-    """The talks that exist: the distinct non-null ids of the talks export, as ``talk_id``."""
-    return talks.where("id IS NOT NULL").selectExpr("id AS talk_id").distinct()
+# A talk's tags may travel through joins as a list, unless it has more tag rows than this.
+MAX_CARRIED_TAGS = 500
 
 
 def tag_sets(tags: DataFrame) -> DataFrame:
@@ -21,14 +19,20 @@ def tag_sets(tags: DataFrame) -> DataFrame:
     return tags.where("id IS NOT NULL AND tag IS NOT NULL").selectExpr("id AS talk_id", "tag").distinct()
 
 
+def heavily_tagged(tags: DataFrame, max_rows: int = MAX_CARRIED_TAGS) -> DataFrame | None:
+    """Each ``id`` with more than ``max_rows`` tag rows; None in the usual case that there is none."""
+    crowded = tags.groupBy("id").count().where(F.col("id").isNotNull() & (F.col("count") > max_rows)).select("id")
+    return None if crowded.isEmpty() else materialize(crowded, "heavily-tagged")
+
+
 def classify_subjects(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """``talk_id`` and its ``subjects`` in taxonomy order, for every id with a tag that some subject owns."""
-    places = taxonomy.groupBy("subject").agg(F.min("subject_ord").alias("place"))
-    owners = taxonomy.select("tag", "subject").join(places, "subject")
+    """``id`` and its ``subjects`` in taxonomy order, for every id with a tag that some subject owns."""
+    place = F.min("subject_ord").over(Window.partitionBy("subject"))
+    owners = taxonomy.select("tag", F.struct(place.alias("place"), "subject").alias("owner"))
     return (
         lookup(tags.where("id IS NOT NULL"), owners, "tag")
-        .groupBy(F.col("id").alias("talk_id"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "subject")))["subject"].alias("subjects"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_set("owner"))["subject"].alias("subjects"))
     )
 
 
@@ -37,16 +41,18 @@ def default_subject(subjects: Column, fallback: str = FALLBACK_SUBJECT) -> Colum
     return F.when(F.size(subjects) > 0, subjects).otherwise(F.array(F.lit(fallback)))
 
 
-def talk_subjects(
+def has_only_fallback(fallback: str = FALLBACK_SUBJECT) -> Column:
+    """True for a stored document that none of its tags classified."""
+    return F.col("subjects") == F.array(F.lit(fallback))
+
+
+def attach_subjects(
     talks: DataFrame, tags: DataFrame, taxonomy: DataFrame, fallback: str = FALLBACK_SUBJECT
 ) -> DataFrame:
-    """One row per talk: ``talk_id``, its ``subjects``, never empty, and ``is_fallback``."""
+    """Add ``subjects``, never empty, and ``is_fallback`` to one row per ``id``."""
     found = F.col("subjects")
-    return (
-        talk_ids(talks)
-        .join(classify_subjects(tags, taxonomy), "talk_id", "left")
-        .select("talk_id", default_subject(found, fallback).alias("subjects"), found.isNull().alias("is_fallback"))
-    )
+    classified = talks.join(classify_subjects(tags, taxonomy), "id", "left")
+    return classified.withColumns({"subjects": default_subject(found, fallback), "is_fallback": found.isNull()})
 
 
 def subject_members(subjects: DataFrame) -> DataFrame:
@@ -59,14 +65,15 @@ def distinct_tags(tags: DataFrame) -> DataFrame:
     return tags.groupBy("tag").agg(F.count("*").alias("uses"))
 
 
-def unmapped_tags(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """The tags that no subject owns, with their ``uses``."""
-    return distinct_tags(tags).join(taxonomy, "tag", "anti")
-
-
 def unmapped_tag_count(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """A single row with ``unmapped_total``, the number of distinct tags that no subject owns."""
-    return unmapped_tags(tags, taxonomy).agg(F.count("*").alias("unmapped_total"))
+    return distinct_tags(tags).join(taxonomy, "tag", "anti").agg(F.count("*").alias("unmapped_total"))
+
+
+def unmapped_tags(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The tags that no subject owns, with their ``uses`` and, in every row, their number."""
+    total = unmapped_tag_count(tags, taxonomy).scalar()
+    return distinct_tags(tags).join(taxonomy, "tag", "anti").withColumn("unmapped_total", total)
 
 
 def tag_vocabulary(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -89,9 +96,9 @@ def tag_vocabulary(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def tag_cooccurrence(talks: DataFrame, tags: DataFrame, min_talks: int = 5) -> DataFrame:
+def tag_cooccurrence(talk_ids: DataFrame, tags: DataFrame, min_talks: int = 5) -> DataFrame:
     """The pairs of tags that at least ``min_talks`` talks share, with their lift over chance."""
-    carried = lookup(tag_sets(tags), talk_ids(talks), "talk_id", "semi")
+    carried = lookup(tag_sets(tags), talk_ids, "talk_id", "semi")
     tagged_talks = carried.agg(F.count_distinct("talk_id")).scalar()
     usage = carried.groupBy("tag").count()
     pairs = frequent_pairs(carried.toDF("basket", "item"), min_talks).toDF("tag_a", "tag_b", "talks_both")

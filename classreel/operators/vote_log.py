@@ -71,7 +71,7 @@ def running_log_rating(votes: DataFrame, earlier_totals: DataFrame | None = None
 
 
 def answer_log_votes(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add to each validated request the talk's mean and count once its vote is in the log; null if it counts nowhere."""
+    """Add to each validated request the talk's mean and count after its vote; null if the vote counts nowhere."""
     requests = materialize(requests, "log-votes")
     counted = running_log_rating(valid_votes(requests), vote_totals(valid_votes(log), "talk_id"))
     return union_all([counted, requests.where(F.col("talk_id").isNull() | ~is_on_scale(F.col("rating")))])
@@ -92,24 +92,18 @@ def append_vote_log(log: DataFrame, votes: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def split_for_archive(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The log's rows with their ``vote_day``, split into those to keep and the others with a ``reason``.
+def first_submissions(log: DataFrame) -> DataFrame:
+    """The dated votes with their ``vote_day``. Of rows that are equal in all but ``seq``, only the first is kept."""
+    content = [name for name in log.columns if name != "seq"]
+    firsts = valid_votes(log, dated=True).groupBy(content).agg(F.min("seq").alias("seq"))
+    return firsts.select(*log.columns, _vote_day())
 
-    Rows that are equal in all but ``seq`` are one submission: the first is kept and the others are ``double``.
-    Rows without a talk, a time or a rating on the scale are ``invalid``.
-    """
-    rows = log.withColumn("vote_day", day_label(utc_date(F.col("voted_at"))))
-    is_usable = F.col("talk_id").isNotNull() & F.col("voted_at").isNotNull() & is_on_scale(F.col("rating"))
-    content = ["talk_id", "student_id", "rating", "voted_at"]
-    firsts = rows.where(is_usable).groupBy(*content, "vote_day").agg(F.min("seq").alias("seq"), F.count("*").alias("n"))
-    # As one struct, submissions without a student still equal each other.
-    submission = F.struct(*content).alias("submission")
-    repeated = firsts.where("n > 1").select(submission, F.col("seq").alias("first_seq"))
-    doubles = lookup(rows.where(is_usable).select("*", submission), repeated, "submission").where("seq > first_seq")
-    set_aside = doubles.select(*rows.columns, F.lit("double").alias("reason")).unionByName(
-        rows.where(~is_usable).withColumn("reason", F.lit("invalid"))
-    )
-    return firsts.select(rows.columns), set_aside
+
+def unarchived_rows(log: DataFrame, archived: DataFrame) -> DataFrame:
+    """The rows that ``first_submissions`` left out, with ``vote_day`` and a ``reason``: ``double`` or ``invalid``."""
+    is_vote = F.col("talk_id").isNotNull() & F.col("voted_at").isNotNull() & is_on_scale(F.col("rating"))
+    reason = F.when(is_vote, "double").otherwise("invalid").alias("reason")
+    return log.join(archived, "seq", "anti").select("*", _vote_day(), reason)
 
 
 def archive_summary(archived: DataFrame, set_aside: DataFrame) -> DataFrame:
@@ -125,3 +119,7 @@ def archive_summary(archived: DataFrame, set_aside: DataFrame) -> DataFrame:
             F.expr("max(seq) FILTER (WHERE reason IS NULL)").alias("last_seq"),
         )
     )
+
+
+def _vote_day() -> Column:
+    return day_label(utc_date(F.col("voted_at"))).alias("vote_day")

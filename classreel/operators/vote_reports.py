@@ -16,7 +16,8 @@ _SKETCH_SIZE_LOG2 = 14
 
 def subject_top_talks(votes: DataFrame, subjects: DataFrame, list_length: int = 10, min_votes: int = 5) -> DataFrame:
     """The best-rated talks of each subject among those with at least ``min_votes`` votes."""
-    rated = vote_totals(votes, "talk_id").where(F.col("total_votes") >= min_votes).withColumn("mean_rating", exact_mean())
+    qualified = vote_totals(votes, "talk_id").where(F.col("total_votes") >= min_votes)
+    rated = qualified.withColumn("mean_rating", exact_mean())
     order = [F.desc("mean_rating"), F.desc("total_votes"), "talk_id"]
     best = top_k(subject_members(subjects).join(rated, "talk_id"), "subject", order, list_length)
     return best.select("subject", "rank", "talk_id", "total_votes", "mean_rating")

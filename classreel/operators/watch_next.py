@@ -7,77 +7,88 @@ from classreel.functions.arrays import collect_in_order, or_empty
 from classreel.operators.baskets import shared_items
 from classreel.operators.requests import OK, validate_watch_requests
 from classreel.operators.skew import lookup, top_k
-from classreel.operators.taxonomy import tag_sets
+from classreel.operators.taxonomy import MAX_CARRIED_TAGS, heavily_tagged, tag_sets
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize
 
 LIST_LENGTH = 6
-# A talk's tags travel with each of its links as a list, unless it has more tag rows than this.
-MAX_CARRIED_TAGS = 500
+# The fields of a recommended talk's document that the app shows.
+SHOWN_FIELDS = ("title", "speakers", "main_image_url")
 
 # The reasons that the app shows under a recommendation.
 SHARED_SUBJECT_REASON = "Scelto perché affine a "
 COMMUNITY_REASON = "Consigliato dalla community"
 
 
-def related_candidates(talks: DataFrame, related: DataFrame) -> DataFrame:
-    """Distinct pairs of a link's ``source_id`` and the ``id`` of a talk with the linked slug.
+def related_candidates(catalog: DataFrame) -> DataFrame:
+    """Distinct pairs of a document's id, as ``source_id``, and the ``id`` on one of its cards, possibly its own."""
+    card_ids = F.array_distinct(F.array_compact("related_videos_data.id"))
+    return catalog.select(F.col("_id").alias("source_id"), F.explode(card_ids).alias("id"))
 
-    A talk may be its own candidate. Sources are not checked against the talks here.
-    """
+
+def linked_candidates(talks: DataFrame, related: DataFrame) -> DataFrame:
+    """The pairs of ``related_candidates`` straight from the exports. Sources that are no talk are still among them."""
     owners = talks.where("id IS NOT NULL").select("slug", "id").distinct()
     links = related.where("id IS NOT NULL").selectExpr("id AS source_id", "slug")
     return lookup(links, owners, "slug").select("source_id", "id").distinct()
 
 
 def overlap_scores(
-    candidates: DataFrame, subjects: DataFrame, tags: DataFrame, max_carried_tags: int = MAX_CARRIED_TAGS
+    candidates: DataFrame,
+    sources: DataFrame,
+    targets: DataFrame,
+    tags: DataFrame,
+    max_carried_tags: int = MAX_CARRIED_TAGS,
 ) -> DataFrame:
-    """Add ``subject_match``, ``tag_match`` and the first ``shared_subject`` to the pairs whose talks both exist.
+    """Add ``subject_match``, ``tag_match``, the first ``shared_subject`` and the target's columns to each pair.
 
+    ``sources`` and ``targets`` have one row per ``talk_id`` with its ``subjects``; pairs with other talks drop out.
     Tags are compared as lists. Pairs with a talk whose list is too long to copy to each of its links are counted
     by a join instead.
     """
-    crowded = tags.groupBy("id").count().where(f"id IS NOT NULL AND count > {max_carried_tags}").select("id")
-    if crowded.isEmpty():
-        return _compare_lists(candidates, subjects, tags)
+    crowded = heavily_tagged(tags, max_carried_tags)
+    if crowded is None:
+        return _compare_lists(candidates, sources, targets, tags)
 
-    crowded = materialize(crowded, "crowded-talks")
-    from_crowded = lookup(candidates, crowded.toDF("source_id"), "source_id", "semi")
-    touched = from_crowded.unionByName(lookup(candidates, crowded, "id", "semi")).distinct()
+    pair = ["source_id", "id"]
+    touched = union_all(lookup(candidates, crowded.toDF(end), end, "semi") for end in pair).distinct()
     carried = tag_sets(tags)
     shared = shared_items(touched, carried.toDF("source_id", "tag"), carried.toDF("id", "tag"), "tag")
     return (
-        _compare_lists(candidates, subjects, lookup(tags, crowded, "id", "anti"))
-        .join(materialize(shared.groupBy("source_id", "id").count(), "shared-tags"), ["source_id", "id"], "left")
+        _compare_lists(candidates, sources, targets, lookup(tags, crowded, "id", "anti"))
+        .join(materialize(shared.groupBy(pair).count(), "shared-tags"), pair, "left")
         .withColumn("tag_match", F.coalesce(F.col("count").cast("int"), "tag_match"))
         .drop("count")
     )
 
 
-def with_ratings(scored: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add each candidate's ``rating``; 0 if it has none."""
-    return lookup(scored, ratings.selectExpr("talk_id AS id", "avg_rating AS rating"), "id", "left").withColumn(
-        "rating", F.coalesce("rating", F.lit(0.0))
-    )
+def with_ratings(talks: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the ``rating`` that a talk competes with to one row per ``talk_id``; 0 if it has none."""
+    rated = talks.join(ratings.selectExpr("talk_id", "avg_rating AS rating"), "talk_id", "left")
+    return rated.withColumn("rating", F.coalesce("rating", F.lit(0.0)))
 
 
-def rank_candidates(scored: DataFrame, ratings: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Keep each source's best candidates under ``ratings``, with ``rating`` and ``rank``. Ties go to the least id."""
-    order = [F.desc("subject_match"), F.desc("rating"), F.desc("tag_match"), "id"]
-    return top_k(with_ratings(scored, ratings), "source_id", order, list_length)
+def rank_candidates(scored: DataFrame, list_length: int = LIST_LENGTH, rating: str = "rating") -> DataFrame:
+    """Keep each source's best candidates and number them in ``rank``. Full ties go to the least id."""
+    order = [F.desc("subject_match"), F.desc(rating), F.desc("tag_match"), "id"]
+    return top_k(scored, "source_id", order, list_length)
 
 
-def explain_recommendations(ranked: DataFrame, talks: DataFrame) -> DataFrame:
-    """Add what the app shows of each recommended talk, and the ``reason``.
-
-    ``talks`` has one row per ``talk_id`` with title, speakers, main image and subjects. It is joined after the
-    ranking, so that texts are not shuffled for candidates that lose.
-    """
-    shown = talks.selectExpr("talk_id AS id", "title", "speakers AS speaker", "main_image_url AS image", "subjects")
+def explain_recommendations(ranked: DataFrame) -> DataFrame:
+    """Turn ranked candidates that carry the ``SHOWN_FIELDS`` into the app's recommendations, each with a ``reason``."""
     reason = F.coalesce(F.concat(F.lit(SHARED_SUBJECT_REASON), "shared_subject"), F.lit(COMMUNITY_REASON))
-    return lookup(ranked, shown, "id", "left").select(
-        "source_id", "rank", *shown.columns, "rating", "subject_match", "tag_match", reason.alias("reason")
+    return ranked.select(
+        "source_id",
+        "rank",
+        "id",
+        "title",
+        F.col("speakers").alias("speaker"),
+        F.col("main_image_url").alias("image"),
+        "subjects",
+        "rating",
+        "subject_match",
+        "tag_match",
+        reason.alias("reason"),
     )
 
 
@@ -95,11 +106,11 @@ def answer_watch_requests(read_requests: DataFrame, talk_ids: DataFrame, recomme
     return validate_watch_requests(read_requests, answers).select("seq", "talk_id", "status", "error", cards)
 
 
-def exposure(talk_ids: DataFrame, scored: DataFrame, ranked: DataFrame, requested: DataFrame) -> DataFrame:
+def exposure(talk_ids: DataFrame, candidates: DataFrame, ranked: DataFrame, requested: DataFrame) -> DataFrame:
     """How often each talk is a candidate, is listed, comes first, and is shown for the ``requested`` talk ids."""
     demand = requested.groupBy(F.col("talk_id").alias("source_id")).agg(F.count("*").alias("requests"))
     listed = (
-        lookup(ranked, demand, "source_id", "left")
+        ranked.join(demand, "source_id", "left")
         .groupBy(F.col("id").alias("talk_id"))
         .agg(
             F.count("*").alias("listed_by"),
@@ -107,56 +118,54 @@ def exposure(talk_ids: DataFrame, scored: DataFrame, ranked: DataFrame, requeste
             F.sum("requests").alias("impressions"),
         )
     )
-    considered = scored.groupBy(F.col("id").alias("talk_id")).agg(F.count("*").alias("candidate_of"))
+    considered = (
+        lookup(candidates, talk_ids.toDF("source_id"), "source_id", "semi")
+        .groupBy(F.col("id").alias("talk_id"))
+        .agg(F.count("*").alias("candidate_of"))
+    )
     return talk_ids.join(considered, "talk_id", "left").join(listed, "talk_id", "left").fillna(0)
 
 
-def candidates_of_rerated_sources(scored: DataFrame, rerated: DataFrame) -> DataFrame:
-    """All candidates of the sources that have one among the ``rerated`` talks; only these lists can change."""
-    sources = lookup(scored, rerated.selectExpr("talk_id AS id"), "id", "semi").select("source_id").distinct()
-    return lookup(scored, sources, "source_id", "semi")
+def sources_listing(candidates: DataFrame, talks: DataFrame) -> DataFrame:
+    """The sources, as ``talk_id``, that have one of ``talks`` as a candidate."""
+    offering = lookup(candidates, talks.selectExpr("talk_id AS id"), "id", "semi")
+    return offering.selectExpr("source_id AS talk_id").distinct()
 
 
-def list_changes(scored: DataFrame, stored: DataFrame, folded: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """The candidates whose rank moves when the ``folded`` ratings replace the ``stored`` ones."""
-    ratings = (
-        stored.selectExpr("talk_id", "avg_rating AS old")
-        .join(folded.selectExpr("talk_id", "avg_rating AS new"), "talk_id", "full")
-        .selectExpr("talk_id", "coalesce(old, 0) AS old_rating", "coalesce(new, old, 0) AS new_rating")
+def list_changes(scored: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """The candidates whose rank moves when their ``new_rating`` replaces their ``old_rating``."""
+    ranks = (
+        rank_candidates(scored, list_length, f"{when}_rating").withColumnRenamed("rank", f"{when}_rank")
+        for when in ("old", "new")
     )
-    ratings = materialize(ratings, "rating-changes")
-    affected = candidates_of_rerated_sources(scored, ratings.where("old_rating != new_rating"))
-
-    def ranks(when: str) -> DataFrame:
-        ranked = rank_candidates(affected, ratings.withColumnRenamed(f"{when}_rating", "avg_rating"), list_length)
-        return ranked.select("source_id", "id", F.col("rank").alias(f"{when}_rank"))
-
     movement = (
         F.when(F.col("old_rank").isNull(), "entered")
         .when(F.col("new_rank").isNull(), "dropped")
         .when(F.col("new_rank") < F.col("old_rank"), "up")
         .otherwise("down")
     )
-    moved = (
-        union_all([ranks("old"), ranks("new")])
-        .groupBy("source_id", "id")
+    return (
+        union_all(ranks)
+        .groupBy("source_id", "id", "old_rating", "new_rating")
         .agg(F.min("old_rank").alias("old_rank"), F.min("new_rank").alias("new_rank"))
         .where("old_rank IS DISTINCT FROM new_rank")
-        .withColumn("movement", movement)
-    )
-    return lookup(moved, ratings.withColumnRenamed("talk_id", "id"), "id", "left").fillna(
-        {"old_rating": 0.0, "new_rating": 0.0}
+        .select("source_id", "id", "old_rank", "new_rank", movement.alias("movement"), "old_rating", "new_rating")
     )
 
 
-def _compare_lists(candidates: DataFrame, subjects: DataFrame, tags: DataFrame) -> DataFrame:
-    tag_lists = tags.where("id IS NOT NULL").groupBy(F.col("id").alias("talk_id")).agg(F.collect_set("tag").alias("tags"))
-    profiles = subjects.join(tag_lists, "talk_id", "left").select("talk_id", "subjects", or_empty("tags").alias("tags"))
-    pairs = lookup(candidates, profiles.toDF("source_id", "source_subjects", "source_tags"), "source_id")
-    return lookup(pairs, profiles.withColumnRenamed("talk_id", "id"), "id").selectExpr(
-        "source_id",
-        "id",
-        "size(array_intersect(subjects, source_subjects)) AS subject_match",
-        "size(array_intersect(tags, source_tags)) AS tag_match",
-        "get(array_intersect(subjects, source_subjects), 0) AS shared_subject",
-    )
+def _compare_lists(candidates: DataFrame, sources: DataFrame, targets: DataFrame, tags: DataFrame) -> DataFrame:
+    tag_lists = tags.where("id IS NOT NULL").groupBy("id").agg(F.collect_set("tag").alias("tags"))
+
+    def with_tags(talks: DataFrame) -> DataFrame:
+        tagged = talks.withColumnRenamed("talk_id", "id").join(tag_lists, "id", "left")
+        return tagged.withColumn("tags", or_empty("tags"))
+
+    origins = with_tags(sources.select("talk_id", "subjects")).toDF("source_id", "source_subjects", "source_tags")
+    shared_subjects = F.array_intersect("subjects", "source_subjects")
+    overlaps = {
+        "subject_match": F.size(shared_subjects),
+        "tag_match": F.size(F.array_intersect("tags", "source_tags")),
+        "shared_subject": F.get(shared_subjects, 0),
+    }
+    pairs = lookup(lookup(candidates, origins, "source_id"), with_tags(targets), "id")
+    return pairs.withColumns(overlaps).drop("tags", "source_subjects", "source_tags")

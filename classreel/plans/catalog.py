@@ -1,19 +1,12 @@
-"""Jobs that build the stored catalog and keep it up to date."""
-
-import logging
+"""Jobs that build the stored catalog, keep it up to date and describe it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classreel.operators import catalog, catalog_reports, catalog_updates, taxonomy, vote_log
-from classreel.operators.skew import lookup
-from classreel.plans.exports import scan_export_files
+from classreel.operators import catalog, catalog_reports, catalog_updates, vote_log
+from classreel.plans.catalog_store import CatalogStore
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
-from classreel.sources.csv_exports import read_csv_folder
-from classreel.sources.documents import write_documents
-from classreel.sources.tables import Exports
-from classreel.sources.workspace import materialize
 
 __all__ = [
     "catalog_build",
@@ -27,8 +20,6 @@ __all__ = [
     "speaker_profile",
 ]
 
-log = logging.getLogger(__name__)
-
 
 def catalog_build(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, file_format: str = "parquet"
@@ -39,7 +30,7 @@ def catalog_build(
     """
     inputs = Inputs(spark, input_dir, check_columns=True)
     documents = catalog.build_catalog(inputs.exports, inputs["taxonomy"])
-    return _publish(documents, inputs.exports, inputs["taxonomy"], Outputs(spark, output_dir), file_format)
+    return CatalogStore(inputs, Outputs(spark, output_dir)).replace(documents, file_format)
 
 
 def rated_catalog_build(
@@ -47,12 +38,18 @@ def rated_catalog_build(
     input_dir: str,
     output_dir: str | None = None,
     seed: int = catalog.DEFAULT_SEED,
+    csv_dir: str | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Build and store the catalog with random starting ratings that depend only on the seed and the talk's id."""
+    """Build and store the catalog with random starting ratings that depend only on the seed and the talk's id.
+
+    It is built from the CSV files in ``csv_dir``, or else from the loaded exports.
+    """
     inputs = Inputs(spark, input_dir, check_columns=True)
-    documents = catalog.build_rated_catalog(inputs.exports, inputs["taxonomy"], seed)
-    return _publish(documents, inputs.exports, inputs["taxonomy"], Outputs(spark, output_dir), file_format)
+    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    base = store.load_csv(csv_dir) if csv_dir else None
+    documents = catalog.build_rated_catalog(store.records(base), inputs["taxonomy"], seed)
+    return store.replace(documents, file_format, base, seed=seed)
 
 
 def catalog_from_csv(
@@ -63,10 +60,10 @@ def catalog_from_csv(
     file_format: str = "parquet",
 ) -> DataFrame:
     """Build and store the catalog straight from CSV: the files in ``csv_dir``, or else those in ``export_files``."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    exports = _load_csv(inputs, outputs, csv_dir)
-    documents = catalog.build_catalog(exports, inputs["taxonomy"])
-    return _publish(documents, exports, inputs["taxonomy"], outputs, file_format)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    base = store.load_csv(csv_dir)
+    return store.replace(catalog.build_catalog(store.records(base), inputs["taxonomy"]), file_format, base)
 
 
 def catalog_upsert(
@@ -77,10 +74,11 @@ def catalog_upsert(
     An incoming document replaces the stored one whole; ``action`` tells what happened to each. Cards inside other
     documents stay as they are, which ``catalog_refresh`` does better.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    incoming = catalog.build_catalog(_load_csv(inputs, outputs, csv_dir), inputs["taxonomy"])
-    merged = catalog_updates.upsert_documents(_stored_catalog(inputs, outputs), incoming)
-    return write_documents(merged, outputs["catalog"])
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    update = store.begin_update(csv_dir)
+    incoming = catalog.build_catalog(update.later, inputs["taxonomy"])
+    return store.finish_update(update, catalog_updates.upsert_documents(update.stored, incoming))
 
 
 def catalog_refresh(
@@ -88,30 +86,15 @@ def catalog_refresh(
 ) -> DataFrame:
     """Apply a later partial export to the stored catalog, refreshing embedded cards and keeping earned ratings.
 
-    Only the exported talks and the talks that link to them are rebuilt; ``change_kind`` tells what changed. The
-    records of all exports applied so far are kept in ``replacements``, so that one refresh can follow another.
+    Only the exported talks and the talks that link to them are rebuilt; ``change_kind`` tells what changed.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    stored = _stored_catalog(inputs, outputs)
-    later = _load_csv(inputs, outputs, csv_dir)
-
-    before, replacements = inputs.exports, later
-    applied = outputs["catalog"].latest().properties.get("replacements")
-    if applied is not None:
-        earlier = Exports.unstack(outputs["replacements"].read(applied))
-        before = catalog_updates.replace_talks(before, earlier)
-        replacements = catalog_updates.replace_talks(earlier, later)
-    number = outputs["replacements"].next_number()
-    outputs["replacements"].write(replacements.stack(), number=number)
-
-    after = catalog_updates.replace_talks(before, later)
-    former_rows = lookup(before.talks, later.talks.select("id").distinct(), "id", "semi")
-    affected = catalog_updates.affected_ids(later.talks, later.talks.unionByName(former_rows), before.related_videos)
-    rebuilt = catalog_updates.rebuild_documents(after, inputs["taxonomy"], materialize(affected, "affected-talks"))
-    refreshed = catalog_updates.refresh_documents(stored, rebuilt)
-    rated = refreshed.join(inputs["talk_ratings"].withColumnRenamed("talk_id", "_id"), "_id", "left")
-    rated = rated.select("_id", *catalog.DOCUMENT_FIELDS, "avg_rating", "num_votes", "change_kind")
-    return write_documents(rated, outputs["catalog"], properties={"replacements": number})
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    update = store.begin_update(csv_dir)
+    rebuilt = catalog_updates.rebuild_affected(update.before, update.later, inputs["taxonomy"])
+    refreshed = catalog.attach_ratings(catalog_updates.refresh_documents(update.stored, rebuilt), inputs.ratings)
+    columns = ["_id", *catalog.DOCUMENT_FIELDS, *catalog.RATING_FIELDS, "change_kind"]
+    return store.finish_update(update, refreshed.select(columns))
 
 
 def related_cards(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -123,43 +106,16 @@ def related_cards(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def subject_year_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how much material the catalog offers per subject and publication year, in talks and minutes."""
-    inputs = Inputs(spark, input_dir)
-    return catalog_reports.subject_year_profile(inputs.subjects.join(inputs.details, "talk_id", "left"))
+    return catalog_reports.subject_year_profile(Inputs(spark, input_dir).talks("subjects", "duration", "published_at"))
 
 
 def approx_duration_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the spread of talk lengths in each subject, for fitting talks into lessons."""
-    inputs = Inputs(spark, input_dir)
-    return catalog_reports.duration_quantiles(inputs.subjects.join(inputs.details, "talk_id"))
+    return catalog_reports.duration_quantiles(Inputs(spark, input_dir).talks("subjects", "duration"))
 
 
 def speaker_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarise each speaker's talks, the classes that use them and the students' verdict."""
     inputs = Inputs(spark, input_dir)
-    totals = vote_log.vote_totals(vote_log.valid_votes(inputs["vote_log"]), "talk_id")
-    return catalog_reports.speaker_profile(inputs.headlines, totals, inputs["classrooms"])
-
-
-def _load_csv(inputs: Inputs, outputs: Outputs, csv_dir: str | None) -> Exports:
-    """Parse the CSV exports once; a catalog build reads each of them several times."""
-    if csv_dir:
-        exports = read_csv_folder(outputs.spark, csv_dir)
-    else:
-        exports = Exports(**scan_export_files(inputs["export_files"], outputs))
-    return Exports.unstack(materialize(exports.stack(), "export-records"))
-
-
-def _stored_catalog(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The catalog in the output folder, built from the loaded exports first if there is none yet."""
-    if outputs["catalog"].latest() is None:
-        write_documents(catalog.build_catalog(inputs.exports, inputs["taxonomy"]), outputs["catalog"])
-    return outputs["catalog"].read()
-
-
-def _publish(documents: DataFrame, exports: Exports, subjects: DataFrame, outputs: Outputs, file_format: str) -> DataFrame:
-    unmapped = outputs["unmapped_tags"].write(taxonomy.unmapped_tags(exports.talk_tags, subjects))
-    unmapped_total = unmapped.count()
-    log.info("%d distinct tags belong to no subject", unmapped_total)
-    stored = write_documents(documents, outputs["catalog"], file_format, {"unmapped_tags": unmapped_total})
-    outputs["set_aside"].write(catalog.set_aside_rows(exports, stored))
-    return stored
+    totals = vote_log.vote_totals(vote_log.valid_votes(inputs.vote_log), "talk_id")
+    return catalog_reports.speaker_profile(inputs.talks("speakers"), totals, inputs.classrooms)

@@ -26,7 +26,7 @@ __all__ = [
 def assignment_request_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn raw assignment requests into typed rows, each with its status, error and target class."""
     inputs = Inputs(spark, input_dir)
-    validated = requests.validate_assignments(inputs["write_requests"], inputs["classrooms"])
+    validated = requests.validate_assignments(inputs["write_requests"], inputs.classrooms)
     return validated.select("seq", "class_name", *schemas.ASSIGNMENT.names, "status", "error", "class_id")
 
 
@@ -83,7 +83,7 @@ def classroom_request_replay(spark: SparkSession, input_dir: str, output_dir: st
 def classroom_documents_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the classrooms as JSON Lines to ``classroom_documents`` and load them back as the app does."""
     collection = Outputs(spark, output_dir)["classroom_documents"]
-    classrooms = Inputs(spark, input_dir, check_columns=True)["classrooms"]
+    classrooms = Inputs(spark, input_dir, check_columns=True).classrooms
     write_documents(classroom_views.to_documents(classrooms), collection, "json")
     return classroom_views.from_documents(scan_documents(collection, schemas.CLASSROOM_DOCUMENT))
 

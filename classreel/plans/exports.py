@@ -1,12 +1,12 @@
 """Jobs that read the CSV exports and check them before a catalog is built."""
 
-import time
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classreel.operators import catalog, catalog_reports
+from classreel.operators import catalog, catalog_reports, duplicates
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 from classreel.sources.csv_exports import land_files, read_landed
@@ -19,6 +19,7 @@ __all__ = [
     "export_integrity_report",
     "talks_with_details_and_images",
     "broken_related_links",
+    "duplicate_talks",
 ]
 
 
@@ -57,10 +58,15 @@ def broken_related_links(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog_reports.broken_links(inputs["related_videos"], inputs["talks"])
 
 
+def duplicate_talks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the ids that appear to be one talk, because they share a slug, a url, or title and speakers."""
+    return duplicates.duplicate_groups(Inputs(spark, input_dir)["talks"])
+
+
 def scan_export_files(
     files: DataFrame, outputs: Outputs, datasets: Sequence[str] = Exports._fields, number: int | None = None
 ) -> dict[str, DataFrame]:
     """Land CSV texts under ``landed`` and read them back by export. Unusable files go to ``rejected_files``."""
-    folder = f"{outputs.folder}/landed/{time.time_ns()}"
+    folder = f"{outputs.folder}/landed/{uuid4().hex}"
     outputs["rejected_files"].write(land_files(files, folder, datasets), number=number)
     return {name: read_landed(outputs.spark, folder, name) for name in datasets}

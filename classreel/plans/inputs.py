@@ -1,21 +1,30 @@
 """The input tables of a job, and the views of them that several jobs share."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classreel.operators import catalog, requests, taxonomy, watch_next
-from classreel.sources.tables import Exports, read_table
-from classreel.sources.workspace import materialize
+from classreel.session import side_by_side
+from classreel.sources import schemas
+from classreel.sources.tables import Exports, has_table, read_table
+from classreel.sources.versioned import VersionedTable
 
 
 class Inputs:
-    """The tables in one folder, by name. A table is opened when it is first asked for, so a job needs only its own."""
+    """The tables in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, check_columns: bool = False):
+    ``inputs[name]`` is a table as it was loaded. The other views also take in what jobs have stored since in
+    ``store_dir``, by default the same folder: the catalog, new ratings, appended votes and changed classrooms.
+    A table is opened when it is first asked for, so a job needs only its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, check_columns: bool = False, store_dir: str | None = None):
         self._spark = spark
         self._folder = folder
         self._check_columns = check_columns
+        self._store_dir = store_dir or folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -23,68 +32,102 @@ class Inputs:
             self._opened[name] = read_table(self._spark, self._folder, name, self._check_columns)
         return self._opened[name]
 
+    def stored(self, name: str) -> VersionedTable:
+        """The versions of a table that jobs have stored."""
+        return VersionedTable(self._spark, f"{self._store_dir}/{name}")
+
     @cached_property
     def exports(self) -> Exports:
-        return Exports._make(self[name] for name in Exports._fields)
+        """The five exports as loaded."""
+        return Exports._make(side_by_side(self._spark, *(partial(self.__getitem__, name) for name in Exports._fields)))
+
+    @cached_property
+    def catalog(self) -> DataFrame | None:
+        """The stored documents, if a catalog has been built."""
+        version = self.stored("catalog").latest()
+        return version.read(self._spark) if version else None
+
+    def talks(self, *fields: str) -> DataFrame:
+        """One row per talk: ``talk_id`` and the given fields of its document, or ``is_fallback``.
+
+        With a stored catalog this is a plain scan. Without one, just these fields are worked out from the exports.
+        """
+        if self.catalog is not None:
+            talks = self.catalog.withColumns({"id": F.col("_id"), "is_fallback": taxonomy.has_only_fallback()})
+            return talks.select(F.col("id").alias("talk_id"), *fields)
+
+        def needs(export: str) -> bool:
+            return any(name in fields for name in catalog.FIELDS_BY_EXPORT[export])
+
+        talks = catalog.winning_rows(self["talks"]) if needs("talks") else catalog.distinct_ids(self["talks"])
+        if needs("talk_details"):
+            talks = catalog.attach_details(talks, self["talk_details"])
+        if needs("talk_images"):
+            talks = catalog.attach_main_image(talks, self["talk_images"])
+        if "subjects" in fields or "is_fallback" in fields:
+            talks = taxonomy.attach_subjects(talks, self["talk_tags"], self["taxonomy"])
+        return talks.select(F.col("id").alias("talk_id"), *fields)
 
     @cached_property
     def talk_ids(self) -> DataFrame:
-        return taxonomy.talk_ids(self["talks"])
+        """The ``talk_id`` of every talk."""
+        return self.talks()
 
     @cached_property
     def subjects(self) -> DataFrame:
         """``talk_id``, ``subjects`` and ``is_fallback`` of every talk."""
-        return taxonomy.talk_subjects(self["talks"], self["talk_tags"], self["taxonomy"])
-
-    @cached_property
-    def headlines(self) -> DataFrame:
-        """``talk_id``, slug, speakers, title and url of every talk, as in its document."""
-        return catalog.winning_rows(self["talks"]).withColumnRenamed("id", "talk_id")
-
-    @cached_property
-    def details(self) -> DataFrame:
-        """Description, duration and publication time by ``talk_id``, as in the documents; also for unknown ids."""
-        return catalog.winning_rows(catalog.clean_description(self["talk_details"])).withColumnRenamed("id", "talk_id")
-
-    @cached_property
-    def talk_pages(self) -> DataFrame:
-        """Headline, details and subjects of every talk."""
-        return self.headlines.join(self.details, "talk_id", "left").join(self.subjects, "talk_id", "left")
+        return self.talks("subjects", "is_fallback")
 
     @cached_property
     def descriptions(self) -> DataFrame:
         """``talk_id`` and ``description`` of the talks that have one."""
-        described = self.details.where("description != ''").select("talk_id", "description")
-        return described.join(self.talk_ids, "talk_id", "semi")
+        return self.talks("description").where("description != ''")
 
     @cached_property
-    def candidates(self) -> DataFrame:
-        return watch_next.related_candidates(self["talks"], self["related_videos"])
+    def tags(self) -> DataFrame:
+        """Rows of ``id`` and ``tag``, with repeats, and possibly with nulls and ids that are no talk."""
+        if self.catalog is None:
+            return self["talk_tags"]
+        return self.catalog.selectExpr("_id AS id", "explode(tags) AS tag")
 
     @cached_property
-    def scored_candidates(self) -> DataFrame:
-        return watch_next.overlap_scores(self.candidates, self.subjects, self["talk_tags"])
+    def candidates(self) -> DataFrame:
+        """Distinct pairs of a ``source_id``, which need not be a talk, and the ``id`` of a talk that it links to."""
+        if self.catalog is None:
+            return watch_next.linked_candidates(self["talks"], self["related_videos"])
+        return watch_next.related_candidates(self.catalog)
 
-    def watch_lists(self, list_length: int = watch_next.LIST_LENGTH) -> DataFrame:
-        """Every talk's best candidates under the stored ratings."""
-        return watch_next.rank_candidates(self.scored_candidates, self["talk_ratings"], list_length)
+    @cached_property
+    def starting_ratings(self) -> DataFrame:
+        """The ratings before any request: the loaded table or, lacking that, those a rated catalog was built with."""
+        if not has_table(self._spark, self._folder, "talk_ratings"):
+            for version in self.stored("catalog").history():
+                if "seed" in version.properties:
+                    return version.read(self._spark).selectExpr("_id AS talk_id", "avg_rating", "num_votes")
+        return self["talk_ratings"]
 
-    def recommendations(self, list_length: int = watch_next.LIST_LENGTH) -> DataFrame:
-        """The ``watch_lists`` with everything that the app shows of them."""
-        images = catalog.winning_rows(self["talk_images"]).toDF("talk_id", "main_image_url")
-        talks = self.headlines.join(images, "talk_id", "left").join(self.subjects, "talk_id", "left")
-        return watch_next.explain_recommendations(self.watch_lists(list_length), talks)
+    @cached_property
+    def ratings(self) -> DataFrame:
+        """Each talk's current running mean and vote count."""
+        stored = self._snapshot("talk_ratings")
+        return self.starting_ratings if stored is None else stored
 
     @cached_property
-    def rating_requests(self) -> DataFrame:
-        """The validated ``submit_rating`` requests."""
-        return requests.validate_votes(self["write_requests"], self.talk_ids)
+    def classrooms(self) -> DataFrame:
+        """The classrooms as they are now."""
+        stored = self._snapshot("classrooms")
+        return self["classrooms"] if stored is None else stored
 
     @cached_property
-    def accepted_ratings(self) -> DataFrame:
-        """``seq``, ``talk_id`` and ``rating`` of the accepted rating requests, parsed once for all their readers."""
-        return materialize(requests.accepted(self.rating_requests).select("seq", "talk_id", "rating"), "accepted-ratings")
+    def vote_log(self) -> DataFrame:
+        """The loaded vote log and every piece that has been appended to it."""
+        pieces = self.stored("vote_log")
+        return self["vote_log"].unionByName(pieces.read_all()) if pieces.latest() else self["vote_log"]
 
     def asked(self, route: str, name: str) -> DataFrame:
         """``seq`` and the argument, as ``name``, of the read requests of one route."""
         return requests.read_arguments(self["read_requests"], route, name).drop("received_at")
+
+    def _snapshot(self, name: str) -> DataFrame | None:
+        version = self.stored(name).latest()
+        return version.read(self._spark).select(schemas.TABLES[name].names) if version else None

@@ -2,16 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classreel.operators import classroom_views, requests, search, traffic
+from classreel.operators import catalog, classroom_views, requests, search, traffic
+from classreel.operators.search_suggestions import MAX_EDITS, suggest_searches
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 
 __all__ = [
     "talk_detail_lookup",
+    "talk_document_lookup",
     "talk_stats_lookup",
     "search_talks",
     "search_by_subject",
     "search_hit_counts",
+    "search_suggestions",
     "class_video_ids",
     "class_assigned_talks",
     "request_outcomes_daily",
@@ -22,25 +25,40 @@ __all__ = [
 def talk_detail_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer every request for a talk's detail page, with placeholders for missing values."""
     inputs = Inputs(spark, input_dir)
-    return search.lookup_talks(inputs.asked("talk_detail", "talk_id"), search.talk_detail_view(inputs.talk_pages))
+    pages = search.talk_detail_view(inputs.talks(*search.PAGE_FIELDS))
+    return search.lookup_talks(inputs.asked("talk_detail", "talk_id"), pages)
+
+
+def talk_document_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Answer every request for a talk's details with its whole document and current rating, nulls included.
+
+    Without a stored catalog, only the requested documents are built.
+    """
+    inputs = Inputs(spark, input_dir)
+    asked, documents = inputs.asked("talk_detail", "talk_id"), inputs.catalog
+    if documents is None:
+        wanted = catalog.distinct_ids(asked.withColumnRenamed("talk_id", "id"))
+        documents = catalog.build_catalog(inputs.exports, inputs["taxonomy"], wanted)
+    rated = catalog.attach_ratings(documents.select("_id", *catalog.DOCUMENT_FIELDS), inputs.ratings)
+    return search.lookup_talks(asked, rated.withColumnRenamed("_id", "talk_id"))
 
 
 def talk_stats_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer every request for a known talk's stored running mean and vote count."""
     inputs = Inputs(spark, input_dir)
-    return search.talk_stats(inputs.asked("talk_stats", "talk_id"), inputs.talk_ids, inputs["talk_ratings"])
+    return search.talk_stats(inputs.asked("talk_stats", "talk_id"), inputs.talk_ids, inputs.ratings)
 
 
 def search_talks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Route teachers' search texts to an id lookup or a subject search and return the matching talks."""
     inputs = Inputs(spark, input_dir)
-    return search.search_talks(inputs.asked("search", "search_text"), inputs.subjects, inputs.headlines)
+    return search.search_talks(inputs.asked("search", "search_text"), inputs.talks("subjects", "title"))
 
 
 def search_by_subject(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the talks of every school subject in ``subject_lists``, one folder per subject."""
     inputs = Inputs(spark, input_dir, check_columns=True)
-    lists = search.search_by_subject(inputs.subjects, inputs.headlines)
+    lists = search.search_by_subject(inputs.talks("subjects", "title"))
     stored = Outputs(spark, output_dir)["subject_lists"].write(lists, partition_by=["subject"])
     # A folder name cannot tell empty text from null, and no subject is null.
     return stored.fillna({"subject": ""})
@@ -52,24 +70,30 @@ def search_hit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return search.search_hit_count(inputs.asked("search", "search_text"), inputs.subjects)
 
 
+def search_suggestions(spark: SparkSession, input_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Work out what teachers meant by the search texts that found nothing, so that the app can offer it."""
+    inputs = Inputs(spark, input_dir)
+    return suggest_searches(inputs.asked("search", "search_text"), inputs.subjects, inputs["taxonomy"], max_edits)
+
+
 def class_video_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer every request for the videos in a class's assignment list."""
     inputs = Inputs(spark, input_dir)
-    return classroom_views.class_video_ids(inputs.asked("class_videos", "class_id"), inputs["classrooms"])
+    return classroom_views.class_video_ids(inputs.asked("class_videos", "class_id"), inputs.classrooms)
 
 
 def class_assigned_talks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Answer every request for a class's set of assigned talks."""
     inputs = Inputs(spark, input_dir)
-    return classroom_views.class_assigned_talks(inputs.asked("class_talks", "class_id"), inputs["classrooms"])
+    return classroom_views.class_assigned_talks(inputs.asked("class_talks", "class_id"), inputs.classrooms)
 
 
 def request_outcomes_daily(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monitor rating, assignment and watch-next requests: how many earn each status per day."""
     inputs = Inputs(spark, input_dir)
     return traffic.daily_outcomes(
-        submit_rating=inputs.rating_requests,
-        assign_video=requests.validate_assignments(inputs["write_requests"], inputs["classrooms"]),
+        submit_rating=requests.validate_votes(inputs["write_requests"], inputs.talk_ids),
+        assign_video=requests.validate_assignments(inputs["write_requests"], inputs.classrooms),
         watch_next=requests.validate_watch_requests(inputs["read_requests"], inputs.talk_ids),
     )
 

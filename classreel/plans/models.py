@@ -15,6 +15,7 @@ from classreel.operators.learning import (
     topics,
     vote_model,
 )
+from classreel.operators.skew import spread
 from classreel.operators.vote_log import valid_votes
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.plans.inputs import Inputs
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 
 def bias_adjusted_ratings(spark: SparkSession, input_dir: str, penalty: float = effects.PENALTY) -> DataFrame:
     """Rate talks fairly, by discounting how strict or generous their voters are and distrusting few votes."""
-    return effects.adjusted_ratings(valid_votes(Inputs(spark, input_dir)["vote_log"], signed=True), penalty)
+    return effects.adjusted_ratings(valid_votes(Inputs(spark, input_dir).vote_log, signed=True), penalty)
 
 
 def vote_prediction(
@@ -47,7 +48,7 @@ def vote_prediction(
     Stores the ``vote_model``, for ``predict_ratings`` to score other pairs with, and ``vote_model_errors``.
     """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    votes = valid_votes(inputs["vote_log"], dated=True, signed=True)
+    votes = valid_votes(inputs.vote_log, dated=True, signed=True)
     is_held_out = utc_date(F.col("voted_at")) >= F.lit(test_from).cast("date")
     model = vote_model.fit_vote_model(votes.where(~is_held_out), inputs.subjects)
     model = outputs["vote_model"].write(model, partition_by=["term"])
@@ -61,16 +62,19 @@ def vote_prediction(
 def student_recommendations(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
     """Recommend to each student talks they have not rated, from what classmates and all other students liked."""
     inputs = Inputs(spark, input_dir)
-    votes = valid_votes(inputs["vote_log"], signed=True)
-    return student_picks.recommend_to_students(votes, inputs.talk_ids, inputs["classrooms"], list_length)
+    votes = valid_votes(inputs.vote_log, signed=True)
+    return student_picks.recommend_to_students(votes, inputs.talk_ids, inputs.classrooms, list_length)
 
 
 def similar_talks_by_tags(
-    spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH, min_similarity: float = similar_tags.MIN_SIMILARITY
+    spark: SparkSession,
+    input_dir: str,
+    list_length: int = LIST_LENGTH,
+    min_similarity: float = similar_tags.MIN_SIMILARITY,
 ) -> DataFrame:
     """Find further talks with much the same tags, to fill watch-next lists that have too few candidates."""
     inputs = Inputs(spark, input_dir)
-    return similar_tags.similar_by_tags(inputs.talk_ids, inputs["talk_tags"], inputs.candidates, list_length, min_similarity)
+    return similar_tags.similar_by_tags(inputs.talk_ids, inputs.tags, inputs.candidates, list_length, min_similarity)
 
 
 def similar_talks_by_description(
@@ -93,8 +97,9 @@ def subject_classifier(spark: SparkSession, input_dir: str, output_dir: str | No
     that it has not seen in ``subject_model_accuracy``.
     """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    labels = inputs.subjects.selectExpr("talk_id", "if(is_fallback, NULL, subjects) AS labels")
-    talks = materialize(inputs.descriptions.join(labels, "talk_id"), "labelled-talks")
+    described = inputs.talks("description", "subjects", "is_fallback").where("description != ''")
+    talks = described.selectExpr("talk_id", "description", "if(is_fallback, NULL, subjects) AS labels")
+    talks = materialize(spread(talks, "talk_id"), "labelled-talks")
     model = outputs["subject_model"].write(subject_model.fit_subject_model(talks))
     predicted = talks.selectExpr("talk_id", "labels IS NOT NULL AS is_labelled").join(
         subject_model.predict_subjects(model, talks), "talk_id"

@@ -6,6 +6,7 @@ from classreel.operators.classroom_views import class_videos
 from classreel.operators.network import communities, components, loops, pagerank, reach
 from classreel.operators.network.links import talk_links
 from classreel.plans.inputs import Inputs
+from classreel.plans.recommendations import watch_lists
 
 __all__ = [
     "related_pagerank",
@@ -38,8 +39,8 @@ def related_communities(spark: SparkSession, input_dir: str, resolution: float =
 def student_reachable_talks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the watch-next taps from the assigned talks, the students' only way into the catalog, to each talk."""
     inputs = Inputs(spark, input_dir)
-    assigned = class_videos(inputs["classrooms"]).selectExpr("video_id AS talk_id")
-    return reach.reachable_talks(inputs.talk_ids, assigned, inputs.watch_lists())
+    assigned = class_videos(inputs.classrooms).selectExpr("video_id AS talk_id")
+    return reach.reachable_talks(inputs.talk_ids, assigned, watch_lists(inputs))
 
 
 def subject_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,4 +52,4 @@ def subject_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
 def watch_next_loops(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show where a viewer ends up by always taking the first recommendation: in a dead end or in a loop."""
     inputs = Inputs(spark, input_dir)
-    return loops.walk_endings(inputs.talk_ids, inputs.watch_lists(list_length=1))
+    return loops.walk_endings(inputs.talk_ids, watch_lists(inputs, list_length=1))

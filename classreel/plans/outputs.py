@@ -1,20 +1,23 @@
 """The output folder of a job, and the bookkeeping that applies every request exactly once."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from classreel.operators.requests import OK
 from classreel.sources.versioned import VersionedTable
 from classreel.sources.workspace import scratch_folder
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job stored a version of a table while this one was working from the version before."""
+
+
 class Outputs:
-    """The versioned tables in one folder, by name."""
+    """The versioned tables in one folder, by name. Without a folder, a new scratch folder is used."""
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.spark = spark
@@ -23,9 +26,9 @@ class Outputs:
     def __getitem__(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
-    def checkpointed(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for the one stream that owns this folder, with its progress kept beside its tables."""
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+    def section(self, name: str) -> "Outputs":
+        """The tables in a sub-folder."""
+        return Outputs(self.spark, f"{self.folder}/{name}")
 
 
 def file_requests(validated: DataFrame, table: VersionedTable, number: int) -> DataFrame:
@@ -35,14 +38,13 @@ def file_requests(validated: DataFrame, table: VersionedTable, number: int) -> D
     parsed twice.
     """
     is_accepted = F.col("status") == OK
-    filed = validated.withColumns(
-        {"body": F.when(~is_accepted, F.col("body")), "outcome": F.when(is_accepted, "accepted").otherwise("rejected")}
-    )
+    outcome = F.when(is_accepted, "accepted").otherwise("rejected")
+    filed = validated.withColumns({"body": F.when(~is_accepted, F.col("body")), "outcome": outcome})
     return table.write(filed, number=number, partition_by=["outcome"])
 
 
 class RequestBatch:
-    """The requests of some routes that a stored table has not taken in yet.
+    """The ``requests`` of some routes that a stored table has not taken in yet, and the ``earlier`` ones.
 
     Each version of the table notes the last ``seq`` applied per route. That note becomes visible together with the
     data, so a run that stops anywhere can simply be started again.
@@ -53,24 +55,29 @@ class RequestBatch:
         self._routes = list(routes)
         self.previous = table.latest()
         self.number = self.previous.number + 1 if self.previous else 0
-        self._applied = self.previous.properties.get("last_seq", {}) if self.previous else {}
+        self._noted = self.previous.properties if self.previous else {}
+        self._applied = self._noted.get("last_seq", {})
 
         of_routes = write_requests.where(F.col("route").isin(self._routes))
         marks = [(F.col("route") == route) & (F.col("seq") <= seq) for route, seq in self._applied.items()]
         is_applied = reduce(or_, marks, F.lit(False))
         self.earlier = of_routes.where(is_applied)
         self.requests = of_routes.where(~is_applied)
-        self._reached = dict(self.requests.groupBy("route").agg(F.max("seq")).collect())
 
     @property
     def is_rerun(self) -> bool:
         """Whether the latest version is the result of this very job and nothing has arrived since."""
-        return not self._reached and self.previous is not None and self.previous.properties.get("routes") == self._routes
+        return self._noted.get("routes") == self._routes and not self._reached
 
     def commit(self, rows: DataFrame) -> DataFrame:
-        """Store the batch's result as the table's next version."""
+        """Store the batch's result as the table's next version, unless another job has got there first."""
+
+        def require_unchanged(_: DataFrame) -> None:
+            if self._table.next_number() != self.number:
+                raise ConcurrentWriteError(f"{self._table.path} has changed since this job read it; run the job again")
+
         properties = {"last_seq": self._applied | self._reached, "routes": self._routes}
-        return self._table.write(rows, number=self.number, properties=properties)
+        return self._table.write(rows, number=self.number, properties=properties, verify=require_unchanged)
 
     def apply(
         self,
@@ -85,7 +92,12 @@ class RequestBatch:
         request its status, and ``update(state, accepted)`` makes the next snapshot.
         """
         if self.is_rerun:
-            return self._table.read()
-        state = self._table.read().select(initial.columns) if self.previous else initial
+            return self.previous.read(self._table.spark)
+        state = self.previous.read(self._table.spark).select(initial.columns) if self.previous else initial
         filed = file_requests(validate(self.requests, state), request_log, self.number)
         return self.commit(update(state, filed.where("outcome = 'accepted'")))
+
+    @cached_property
+    def _reached(self) -> dict[str, int]:
+        """The last ``seq`` of each route that has new requests."""
+        return dict(self.requests.groupBy("route").agg(F.max("seq")).collect())

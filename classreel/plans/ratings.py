@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from classreel.operators import requests, running_mean
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
+from classreel.sources.workspace import materialize
 
-__all__ = ["vote_request_validation", "submit_ratings", "vote_receipts", "rating_model_drift"]
+__all__ = ["vote_request_validation", "submit_ratings", "vote_receipts", "rating_model_drift", "rating_retry_impact"]
 
 
 def vote_request_validation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn raw rating requests into typed votes, each with the status and error it earns."""
-    return Inputs(spark, input_dir).rating_requests.select("seq", "talk_id", "rating", "status", "error")
+    inputs = Inputs(spark, input_dir)
+    validated = requests.validate_votes(inputs["write_requests"], inputs.talk_ids)
+    return validated.select("seq", "talk_id", "rating", "status", "error")
 
 
 def submit_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,27 +23,43 @@ def submit_ratings(spark: SparkSession, input_dir: str, output_dir: str | None =
     The first run starts from the input table and later runs from the stored version. All requests are filed in
     ``rating_requests``, the rejected ones with status and error.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-
-    def update(stored: DataFrame, votes: DataFrame) -> DataFrame:
-        every_talk = inputs.talk_ids.join(stored, "talk_id", "left")
-        return running_mean.update_ratings(every_talk, running_mean.fold_ratings(stored, votes))
-
-    return RequestBatch(outputs["talk_ratings"], inputs["write_requests"], ["submit_rating"]).apply(
-        inputs["talk_ratings"],
-        outputs["rating_requests"],
-        lambda pending, _: requests.validate_votes(pending, inputs.talk_ids),
-        update,
-    )
+    return store_ratings(Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir))
 
 
 def vote_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every accepted rating request its receipt: the talk's mean before and after, and the new count."""
     inputs = Inputs(spark, input_dir)
-    return running_mean.vote_receipts(inputs["talk_ratings"], inputs.accepted_ratings)
+    return running_mean.vote_receipts(inputs.starting_ratings, accepted_votes(inputs, inputs["write_requests"]))
 
 
 def rating_model_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how far rounding after every vote has carried each talk's mean from the true mean of its votes."""
     inputs = Inputs(spark, input_dir)
-    return running_mean.rating_drift(inputs["talk_ratings"], inputs.accepted_ratings)
+    return running_mean.rating_drift(inputs.starting_ratings, accepted_votes(inputs, inputs["write_requests"]))
+
+
+def rating_retry_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the talks whose votes include requests that a client sent again, and what those did to the mean."""
+    inputs = Inputs(spark, input_dir)
+    return running_mean.retry_impact(inputs.starting_ratings, accepted_votes(inputs, inputs["write_requests"]))
+
+
+def accepted_votes(inputs: Inputs, write_requests: DataFrame) -> DataFrame:
+    """The accepted rating requests among ``write_requests``, parsed once for all their readers."""
+    accepted = requests.accepted(requests.validate_votes(write_requests, inputs.talk_ids))
+    return materialize(accepted.select("seq", "received_at", "talk_id", "rating"), "accepted-votes")
+
+
+def store_ratings(inputs: Inputs, outputs: Outputs) -> DataFrame:
+    """Move the table ``talk_ratings`` on by the rating requests that it has not taken in yet."""
+
+    def update(stored: DataFrame, votes: DataFrame) -> DataFrame:
+        every_talk = inputs.talk_ids.join(stored, "talk_id", "left")
+        return running_mean.update_ratings(every_talk, running_mean.fold_ratings(stored, votes))
+
+    return RequestBatch(outputs["talk_ratings"], inputs["write_requests"], ["submit_rating"]).apply(
+        inputs.starting_ratings,
+        outputs["rating_requests"],
+        lambda pending, _: requests.validate_votes(pending, inputs.talk_ids),
+        update,
+    )

@@ -1,41 +1,69 @@
 """Jobs that rank what to watch after each talk, serve those lists and watch over them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from classreel.operators import running_mean
 from classreel.operators import watch_next as ranking
+from classreel.operators.watch_next import LIST_LENGTH, SHOWN_FIELDS
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs
+from classreel.plans.outputs import Outputs, RequestBatch
+from classreel.plans.ratings import accepted_votes
+from classreel.sources.workspace import materialize
 
 __all__ = ["watch_next", "watch_next_requests", "recommendation_exposure", "watch_next_changes"]
 
 
 def watch_next(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, list_length: int = ranking.LIST_LENGTH
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, list_length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Rank every talk's related talks by shared subjects, rating and shared tags, and store the best with a reason.
-
-    The files of ``watch_next`` are sorted by ``source_id``, so a lookup skips nearly all of each.
-    """
-    lists = Inputs(spark, input_dir, check_columns=True).recommendations(list_length)
-    return Outputs(spark, output_dir)["watch_next"].write(lists.sortWithinPartitions("source_id", "rank"))
+    """Rank every talk's related talks by shared subjects, rating and shared tags, and store the best with a reason."""
+    return store_recommendations(Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir), list_length)
 
 
-def watch_next_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+def watch_next_requests(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
     """Answer every watch-next request with a status and the cards that the app shows."""
     inputs = Inputs(spark, input_dir)
-    return ranking.answer_watch_requests(inputs["read_requests"], inputs.talk_ids, inputs.recommendations())
+    requested = inputs.asked("watch_next", "talk_id").select("talk_id").distinct()
+    recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length, SHOWN_FIELDS, requested))
+    return ranking.answer_watch_requests(inputs["read_requests"], inputs.talk_ids, recommendations)
 
 
 def recommendation_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how often each talk is recommended, revealing talks that dominate and talks that are never shown."""
     inputs = Inputs(spark, input_dir)
     requested = inputs.asked("watch_next", "talk_id")
-    return ranking.exposure(inputs.talk_ids, inputs.scored_candidates, inputs.watch_lists(), requested)
+    return ranking.exposure(inputs.talk_ids, inputs.candidates, watch_lists(inputs), requested)
 
 
-def watch_next_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which recommendations the rating requests move, so that only those lists need publishing again."""
+def watch_next_changes(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
+    """Show which recommendations the waiting rating requests move, so that only those lists need publishing again."""
     inputs = Inputs(spark, input_dir)
-    folded = running_mean.fold_ratings(inputs["talk_ratings"], inputs.accepted_ratings)
-    return ranking.list_changes(inputs.scored_candidates, inputs["talk_ratings"], folded)
+    waiting = RequestBatch(inputs.stored("talk_ratings"), inputs["write_requests"], ["submit_rating"]).requests
+    folded = running_mean.fold_ratings(inputs.ratings, accepted_votes(inputs, waiting))
+    talks = (
+        ranking.with_ratings(inputs.subjects, inputs.ratings)
+        .join(folded, "talk_id", "left")
+        .selectExpr("talk_id", "subjects", "rating AS old_rating", "coalesce(avg_rating, rating) AS new_rating")
+    )
+    talks = materialize(talks, "rerated-talks")
+    affected = ranking.sources_listing(inputs.candidates, talks.where("old_rating != new_rating"))
+    scored = ranking.overlap_scores(inputs.candidates, talks.join(affected, "talk_id", "semi"), talks, inputs.tags)
+    return ranking.list_changes(scored, list_length)
+
+
+def watch_lists(
+    inputs: Inputs, list_length: int = LIST_LENGTH, fields: Sequence[str] = (), source_ids: DataFrame | None = None
+) -> DataFrame:
+    """The best candidates of every talk, or of the distinct ``source_ids``, with some ``fields`` of their documents."""
+    sources = inputs.subjects if source_ids is None else inputs.subjects.join(source_ids, "talk_id", "semi")
+    targets = ranking.with_ratings(inputs.talks("subjects", *fields), inputs.ratings)
+    scored = ranking.overlap_scores(inputs.candidates, sources, targets, inputs.tags)
+    return ranking.rank_candidates(scored, list_length)
+
+
+def store_recommendations(inputs: Inputs, outputs: Outputs, list_length: int) -> DataFrame:
+    """Write the table ``watch_next``. A source's rows lie together in one sorted file, so a lookup skips the rest."""
+    recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length, SHOWN_FIELDS))
+    return outputs["watch_next"].write(recommendations.sortWithinPartitions("source_id", "rank"))

@@ -16,8 +16,7 @@ def talk_subjects(spark: SparkSession, input_dir: str) -> DataFrame:
 def unmapped_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the tags that no subject owns, with their uses and their number, so that the taxonomy can be extended."""
     inputs = Inputs(spark, input_dir)
-    total = taxonomy.unmapped_tag_count(inputs["talk_tags"], inputs["taxonomy"]).scalar()
-    return taxonomy.unmapped_tags(inputs["talk_tags"], inputs["taxonomy"]).withColumn("unmapped_total", total)
+    return taxonomy.unmapped_tags(inputs["talk_tags"], inputs["taxonomy"])
 
 
 def tag_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -29,10 +28,10 @@ def tag_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
 def tag_cooccurrence(spark: SparkSession, input_dir: str, min_talks: int = 5) -> DataFrame:
     """Find the tags that appear together on talks, and how much more often than chance."""
     inputs = Inputs(spark, input_dir)
-    return taxonomy.tag_cooccurrence(inputs["talks"], inputs["talk_tags"], min_talks)
+    return taxonomy.tag_cooccurrence(inputs.talk_ids, inputs.tags, min_talks)
 
 
 def tag_subject_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest a subject for each unmapped tag from the talks that carry it, and count the talks it would classify."""
     inputs = Inputs(spark, input_dir)
-    return taxonomy.suggest_subjects(inputs.subjects, inputs["talk_tags"], inputs["taxonomy"])
+    return taxonomy.suggest_subjects(inputs.subjects, inputs.tags, inputs["taxonomy"])

@@ -7,6 +7,7 @@ from classreel.operators.vote_log import valid_votes
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
+from classreel.plans.recommendations import watch_lists
 
 __all__ = [
     "latest_assignments",
@@ -20,75 +21,89 @@ __all__ = [
     "assignment_audit",
     "assignment_models_reconcile",
     "teacher_monthly_activity",
+    "class_weekly_workload",
+    "unmatched_voters",
     "rating_at_assignment",
 ]
 
 
 def latest_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each class its assigned videos once, with the teacher and date of the last assignment."""
-    return classroom_views.latest_assignments(Inputs(spark, input_dir)["classrooms"])
+    return classroom_views.latest_assignments(Inputs(spark, input_dir).classrooms)
 
 
 def assigned_talk_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each class's assignments and the distinct videos among them, as its home screen does."""
-    return classroom_views.assigned_talk_count(Inputs(spark, input_dir)["classrooms"])
+    return classroom_views.assigned_talk_count(Inputs(spark, input_dir).classrooms)
 
 
 def class_home_feed(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each class's home list, its videos with the details that open from them, sorted for lookup by class."""
     inputs = Inputs(spark, input_dir, check_columns=True)
-    videos = classroom_views.latest_assignments(inputs["classrooms"]).drop("date_text")
-    pages = search.talk_detail_view(inputs.talk_pages, search.CLASS_HOME).drop("url")
-    feed = search.lookup_talks(videos, pages, "video_id").sortWithinPartitions("class_id", "list_pos")
-    return Outputs(spark, output_dir)["class_home_feed"].write(feed)
+    videos = classroom_views.latest_assignments(inputs.classrooms).drop("date_text")
+    pages = search.talk_detail_view(inputs.talks(*search.PAGE_FIELDS), search.CLASS_HOME).drop("url")
+    feed = search.lookup_talks(videos, pages, "video_id").hint("rebalance", "class_id")
+    return Outputs(spark, output_dir)["class_home_feed"].write(feed.sortWithinPartitions("class_id", "list_pos"))
 
 
 def class_participation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show teachers, for each assigned video, how many of the class's students rated it and how."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.class_participation(inputs["classrooms"], valid_votes(inputs["vote_log"], signed=True))
+    return classroom_reports.class_participation(inputs.classrooms, valid_votes(inputs.vote_log, signed=True))
 
 
 def student_pending_talks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each student the assigned videos that they have not rated yet."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.pending_talks(inputs["classrooms"], valid_votes(inputs["vote_log"], signed=True))
+    return classroom_reports.pending_talks(inputs.classrooms, valid_votes(inputs.vote_log, signed=True))
 
 
 def class_subject_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which school subjects each class's assigned talks cover, and which they leave out."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.subject_coverage(inputs["classrooms"], inputs.subjects, inputs["taxonomy"])
+    return classroom_reports.subject_coverage(inputs.classrooms, inputs.subjects, inputs["taxonomy"])
 
 
 def class_watch_next(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
     """Suggest talks for each class to take up next, from the watch-next lists of what it has been assigned."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.class_suggestions(inputs["classrooms"], inputs.watch_lists(), list_length)
+    return classroom_reports.class_suggestions(inputs.classrooms, watch_lists(inputs), list_length)
 
 
 def co_assigned_talks(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
     """For each video, list the videos most often assigned to the same classes."""
-    return classroom_reports.co_assigned(Inputs(spark, input_dir)["classrooms"], list_length)
+    return classroom_reports.co_assigned(Inputs(spark, input_dir).classrooms, list_length)
 
 
 def assignment_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find stored assignments with unknown videos, unreadable dates, wrong subjects, repeats or no teacher."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.audit_assignments(inputs["classrooms"], inputs.subjects)
+    return classroom_reports.audit_assignments(inputs.classrooms, inputs.subjects)
 
 
 def assignment_models_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each class's assignment list with its separate set of assigned talks, and merge them into one set."""
-    return classroom_views.reconcile_assignments(Inputs(spark, input_dir)["classrooms"])
+    return classroom_views.reconcile_assignments(Inputs(spark, input_dir).classrooms)
 
 
 def teacher_monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report each teacher's assignments per month, with the classes and videos involved."""
-    return classroom_reports.teacher_activity(Inputs(spark, input_dir)["classrooms"])
+    return classroom_reports.teacher_activity(Inputs(spark, input_dir).classrooms)
+
+
+def class_weekly_workload(spark: SparkSession, input_dir: str, max_minutes: float = 60.0) -> DataFrame:
+    """Add up the minutes of video that all teachers together give a class each week, and flag weeks with too many."""
+    inputs = Inputs(spark, input_dir)
+    return classroom_reports.weekly_workload(inputs.classrooms, inputs.talks("duration"), max_minutes)
+
+
+def unmatched_voters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the voters who are on no roster, and so get no credit, with the listed address they most likely meant."""
+    inputs = Inputs(spark, input_dir)
+    return classroom_reports.unmatched_voters(inputs.classrooms, valid_votes(inputs.vote_log, signed=True))
 
 
 def rating_at_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the students' rating that each talk had when a teacher assigned it."""
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.rating_at_assignment(inputs["classrooms"], valid_votes(inputs["vote_log"], dated=True))
+    return classroom_reports.rating_at_assignment(inputs.classrooms, valid_votes(inputs.vote_log, dated=True))

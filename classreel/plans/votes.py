@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classreel.operators import requests, vote_abuse, vote_log, vote_reports
+from classreel.operators.vote_abuse import Limits
 from classreel.operators.vote_log import valid_votes
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch, file_requests
@@ -25,36 +26,30 @@ __all__ = [
 def log_vote_append(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append students' new votes to the vote log, and answer each request with the talk's new mean and count.
 
-    Earlier rows are never rewritten or copied: each run adds one piece to ``vote_log`` in the output folder, and
-    ``stored_vote_log`` reads the whole. The answers are filed in ``log_vote_requests``.
+    Earlier rows are never rewritten or copied: each run adds one piece to ``vote_log`` in the output folder, which
+    ``Inputs.vote_log`` reads together with the loaded table. The answers are filed in ``log_vote_requests``.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
+    inputs = Inputs(spark, input_dir, check_columns=True, store_dir=outputs.folder)
     batch = RequestBatch(outputs["vote_log"], inputs["write_requests"], ["log_vote"])
     if batch.is_rerun:
         answers = outputs["log_vote_requests"].read(batch.previous.number)
     else:
-        log = stored_vote_log(spark, input_dir, outputs.folder)
-        answers = vote_log.answer_log_votes(log, requests.validate_log_votes(batch.requests))
+        answers = vote_log.answer_log_votes(inputs.vote_log, requests.validate_log_votes(batch.requests))
         answers = file_requests(answers, outputs["log_vote_requests"], batch.number)
-        batch.commit(vote_log.append_vote_log(log, requests.accepted(answers), F.current_timestamp()))
+        batch.commit(vote_log.append_vote_log(inputs.vote_log, requests.accepted(answers), F.current_timestamp()))
     return answers.select("seq", "talk_id", "student_id", "rating", "status", "avg_rating", "total_votes")
 
 
-def stored_vote_log(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """The whole vote log: the input table and every piece that ``log_vote_append`` has added."""
-    log, pieces = Inputs(spark, input_dir, check_columns=True)["vote_log"], Outputs(spark, output_dir)["vote_log"]
-    return log.unionByName(pieces.read_all()) if pieces.latest() else log
-
-
 def rating_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the vote count and plain mean, to one decimal, of every talk that was voted on or asked about."""
     inputs = Inputs(spark, input_dir)
-    return vote_log.rating_summary(inputs["vote_log"], inputs.asked("rating_summary", "talk_id"))
+    return vote_log.rating_summary(inputs.vote_log, inputs.asked("rating_summary", "talk_id"))
 
 
 def running_log_rating(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace how each talk's plain mean and vote count developed, vote by vote, in order of arrival."""
-    votes = valid_votes(Inputs(spark, input_dir)["vote_log"]).select("seq", "talk_id", "rating")
+    votes = valid_votes(Inputs(spark, input_dir).vote_log).select("seq", "talk_id", "rating")
     return vote_log.running_log_rating(votes).drop("rating")
 
 
@@ -63,43 +58,43 @@ def vote_log_archive(spark: SparkSession, input_dir: str, output_dir: str | None
 
     Unusable rows and double submissions go to ``votes_set_aside`` with the reason.
     """
-    outputs = Outputs(spark, output_dir)
-    kept, others = vote_log.split_for_archive(Inputs(spark, input_dir, check_columns=True)["vote_log"])
-    set_aside = outputs["votes_set_aside"].write(others)
+    log, outputs = Inputs(spark, input_dir, check_columns=True).vote_log, Outputs(spark, output_dir)
     # Rebalancing gives a quiet day one file and splits a busy day into several.
-    archived = outputs["vote_archive"].write(kept.hint("rebalance", "vote_day"), partition_by=["vote_day"])
+    submissions = vote_log.first_submissions(log).hint("rebalance", "vote_day")
+    archived = outputs["vote_archive"].write(submissions, partition_by=["vote_day"])
+    set_aside = outputs["votes_set_aside"].write(vote_log.unarchived_rows(log, archived))
     return vote_log.archive_summary(archived, set_aside)
 
 
 def subject_top_talks(spark: SparkSession, input_dir: str, list_length: int = 10, min_votes: int = 5) -> DataFrame:
     """List the talks that students rate best in each school subject."""
     inputs = Inputs(spark, input_dir)
-    return vote_reports.subject_top_talks(valid_votes(inputs["vote_log"]), inputs.subjects, list_length, min_votes)
+    return vote_reports.subject_top_talks(valid_votes(inputs.vote_log), inputs.subjects, list_length, min_votes)
 
 
 def one_vote_per_student(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rate each talk by every student's latest vote only, beside the plain mean that repeat voters can sway."""
-    return vote_reports.one_vote_per_student(valid_votes(Inputs(spark, input_dir)["vote_log"]))
+    return vote_reports.one_vote_per_student(valid_votes(Inputs(spark, input_dir).vote_log))
 
 
 def weekly_trending_talks(spark: SparkSession, input_dir: str, list_length: int = 10) -> DataFrame:
     """Find each week's talks with the largest rise in votes over the week before."""
-    return vote_reports.weekly_trending(valid_votes(Inputs(spark, input_dir)["vote_log"], dated=True), list_length)
+    return vote_reports.weekly_trending(valid_votes(Inputs(spark, input_dir).vote_log, dated=True), list_length)
 
 
 def student_voting_sessions(spark: SparkSession, input_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Group each student's votes into sittings, to see how long students stay and how much they rate at a time."""
-    votes = valid_votes(Inputs(spark, input_dir)["vote_log"], dated=True, signed=True)
+    votes = valid_votes(Inputs(spark, input_dir).vote_log, dated=True, signed=True)
     return vote_reports.voting_sessions(votes, gap_minutes)
 
 
 def approx_subject_audience(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many different students rate talks of each subject, per month and overall."""
     inputs = Inputs(spark, input_dir)
-    return vote_reports.subject_audience(valid_votes(inputs["vote_log"], dated=True, signed=True), inputs.subjects)
+    return vote_reports.subject_audience(valid_votes(inputs.vote_log, dated=True, signed=True), inputs.subjects)
 
 
-def suspicious_voters(spark: SparkSession, input_dir: str) -> DataFrame:
+def suspicious_voters(spark: SparkSession, input_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Flag accounts whose voting looks automated or meant to push a talk, with the evidence for a moderator."""
     inputs = Inputs(spark, input_dir)
-    return vote_abuse.suspicious_accounts(valid_votes(inputs["vote_log"], signed=True), inputs["classrooms"])
+    return vote_abuse.suspicious_accounts(valid_votes(inputs.vote_log, signed=True), inputs.classrooms, limits)

@@ -1,5 +1,11 @@
-"""The Spark session that the command line and the tests run on."""
+"""The Spark session that the command line and the tests run on, and running several actions on it at once."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; speed does.
@@ -8,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins hash instead of sort wherever every partition of one side was measured to be smaller than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -18,3 +26,15 @@ SETTINGS = {
 def build_session(app_name: str = "classreel", settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the library's settings; master and sizing come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at the same time and return their results in order.
+
+    One action's tasks then fill the executors that another leaves idle between its stages. The actions keep the
+    caller's job group and scratch scope. If one fails, its error is raised once the others have ended.
+    """
+    in_thread = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, in_thread(action)) for action in actions]
+    return [each.result() for each in running]

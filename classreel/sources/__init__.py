@@ -1 +1 @@
-"""Reading inputs and storing results. Nothing in this package deletes or overwrites a file."""
+"""Reading inputs and storing results. No input or stored result is ever overwritten or removed."""

@@ -22,6 +22,10 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        """Remove a folder and its contents. Only for scratch folders that the running job has made itself."""
+        self._hadoop.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):

@@ -40,9 +40,11 @@ class KeyedTable:
             changes.append(rows.withColumn("_batch", F.lit(version.number)))
         if not changes:
             return base
-        stacked = union_all(changes)
-        latest = stacked.groupBy(self._keys).agg(F.max_by(F.struct(stacked.drop("_batch").columns), "_batch").alias("row"))
-        return self._overlay(base, latest.select("row.*") if len(changes) > 1 else stacked.drop("_batch"))
+        latest = changes[0].drop("_batch")
+        if len(changes) > 1:
+            last_row = F.max_by(F.struct(latest.columns), "_batch").alias("row")
+            latest = union_all(changes).groupBy(self._keys).agg(last_row).select("row.*")
+        return self._overlay(base, latest)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch's new and changed rows and return what was written. Repeating a batch replaces its write."""

@@ -47,6 +47,9 @@ TABLES = EXPORTS | {
     "read_requests": _record(seq=LongType(), received_at=TimestampType(), route=_TEXT, arg=_TEXT),
 }
 
+# The tables that grow, and the unique column by which their rows arrive.
+ARRIVAL_ORDER = {"export_files": "file_id", "vote_log": "seq", "write_requests": "seq", "read_requests": "seq"}
+
 # A classroom and its assignments under the key names of the app's JSON documents and requests.
 ASSIGNMENT_DOCUMENT = _record(prof_email=_TEXT, subject=_TEXT, video_id=_TEXT, date=_TEXT)
 CLASSROOM_DOCUMENT = _record(

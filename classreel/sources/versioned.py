@@ -1,13 +1,12 @@
 """Output folders that can be replaced or extended safely with plain files.
 
-Every write goes to a new sub-folder and counts only once its small manifest is there. A job that stops halfway
-leaves the earlier versions readable, and a job may read the table that it is about to replace. One job at a time
-may write to a table.
+Every write goes to a new sub-folder, ``v<number>-<attempt>``, and counts only once a small manifest of the same name
+lies beside it. A job that stops halfway leaves the earlier versions readable, and a job may read the table that it
+is about to replace. One job at a time may write to a table.
 """
 
 import json
 import re
-import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -17,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from classreel.sources.filesystem import FileSystem
 
-_MANIFEST = "_version.json"
-_VERSION_FOLDER = re.compile(r"v(\d{10})-\d+")
+_ENTRY = re.compile(r"(?P<folder>v(?P<number>\d{10})-(?P<attempt>\d{4}))(?P<suffix>.*)")
+_MANIFEST = ".json"
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX"}}
 
 
@@ -39,7 +38,7 @@ class Version:
     properties: dict[str, Any]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan_files(spark, self.path, self.schema, self.file_format)
+        return scan_files(spark, self.path, self.schema, self.file_format).select(self.schema.names)
 
 
 class VersionedTable:
@@ -51,36 +50,34 @@ class VersionedTable:
         self._files = FileSystem(spark, path)
 
     def history(self, before: int | None = None) -> Iterator[Version]:
-        """Finished versions, newest first. Of several writes under one number the last counts."""
-        for name in reversed(self._files.names_in(self.path)):
-            match = _VERSION_FOLDER.fullmatch(name)
-            folder = f"{self.path}/{name}"
-            if match and (before is None or int(match[1]) < before) and self._files.exists(f"{folder}/{_MANIFEST}"):
-                before = int(match[1])
-                manifest = json.loads(self._files.read_text(f"{folder}/{_MANIFEST}"))
+        """Finished versions, newest first."""
+        for number, folder in reversed(self._finished().items()):
+            if before is None or number < before:
+                manifest = json.loads(self._files.read_text(folder + _MANIFEST))
                 schema = StructType.fromJson(manifest["schema"])
-                yield Version(before, folder, manifest["format"], schema, manifest["properties"])
+                yield Version(number, folder, manifest["format"], schema, manifest["properties"])
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
     def next_number(self) -> int:
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
+        return max(self._finished(), default=-1) + 1
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the latest version, or of the latest one up to ``number``."""
+    def version(self, number: int | None = None) -> Version:
+        """The latest version, or the latest one up to ``number``. There has to be one."""
         version = next(self.history(None if number is None else number + 1), None)
         if version is None:
             raise FileNotFoundError(f"{self.path} holds no finished version")
-        return version.read(self.spark)
+        return version
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of the latest version, or of the latest one up to ``number``."""
+        return self.version(number).read(self.spark)
 
     def read_all(self) -> DataFrame:
         """The rows of all versions together, for unpartitioned tables that grow by one piece per write."""
-        versions = list(self.history())
-        if not versions:
-            raise FileNotFoundError(f"{self.path} holds no finished version")
-        return scan_files(self.spark, [each.path for each in versions], versions[0].schema, versions[0].file_format)
+        latest = self.version()
+        return scan_files(self.spark, list(self._finished().values()), latest.schema, latest.file_format)
 
     def write(
         self,
@@ -97,12 +94,24 @@ class VersionedTable:
         Writing a ``number`` again supersedes the earlier write, so a repeated batch never counts twice.
         ``verify`` sees the written rows before anyone else and can refuse them by raising.
         """
-        folder = f"{self.path}/v{self.next_number() if number is None else number:010d}-{time.time_ns()}"
+        number = self.next_number() if number is None else number
+        tried = [int(entry["attempt"]) for entry in self._entries() if int(entry["number"]) == number]
+        folder = f"{self.path}/v{number:010d}-{max(tried, default=-1) + 1:04d}"
         options = _FORMAT_OPTIONS.get(file_format, {})
         rows.write.save(folder, format=file_format, partitionBy=list(partition_by) or None, **options)
-        stored = scan_files(self.spark, folder, rows.schema, file_format).select(rows.columns)
+
+        version = Version(number, folder, file_format, rows.schema, properties or {})
+        stored = version.read(self.spark)
         if verify:
             verify(stored)
-        manifest = {"format": file_format, "properties": properties or {}, "schema": rows.schema.jsonValue()}
-        self._files.publish_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        manifest = {"format": file_format, "properties": version.properties, "schema": rows.schema.jsonValue()}
+        self._files.publish_text(folder + _MANIFEST, json.dumps(manifest))
         return stored
+
+    def _entries(self) -> list[re.Match]:
+        return [entry for name in self._files.names_in(self.path) if (entry := _ENTRY.fullmatch(name))]
+
+    def _finished(self) -> dict[int, str]:
+        """The folder of each number's last finished attempt, in rising order."""
+        manifests = (entry for entry in self._entries() if entry["suffix"] == _MANIFEST)
+        return {int(entry["number"]): f"{self.path}/{entry['folder']}" for entry in manifests}

@@ -5,16 +5,41 @@ A written table cuts lineage, outlives any executor, and gives the next plan tru
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from classreel.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/classreel/{label}-{uuid.uuid4().hex}"
+    """The path of a new folder with a name of its own under ``spark.checkpoint.dir``."""
+    folder = f"{checkpoint_root(spark).rstrip('/')}/classreel/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the scratch folders that were made inside it, and nothing else.
+
+    A job's result may read from such folders, so it has to be stored or consumed within the block.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove_folder(folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -32,7 +57,8 @@ def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) ->
     return materialize(observed, label), observation.get
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session may go without one and gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as requests, votes and export files arrive.
 
 The ``keep_*`` functions take a streaming DataFrame from any source and return writers that are ready to start with
-any trigger. The ``stream_*`` jobs feed them from the input tables, wait until all rows are processed and return the
-stored result; run again on the same output folder, they resume and take in only new rows.
+any trigger. The ``stream_*`` jobs start them on a ``Feed``, wait until it is exhausted and return the stored result.
+Each job has a sub-folder of its own name in the output folder; run again, it resumes and takes in only new rows.
 """

@@ -3,28 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from classreel.operators import catalog, catalog_updates
+from classreel.operators.catalog import build_catalog, distinct_ids
+from classreel.operators.catalog_updates import affected_ids
 from classreel.operators.skew import lookup
 from classreel.plans.exports import scan_export_files
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.tables import Exports
-from classreel.streaming.feed import MIN_BATCHES, replay
+from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_catalog_ingest"]
 
 
 def stream_catalog_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the nested catalog equal to what the CSV files received so far give, whatever order they arrive in."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-
-    def keep(stream: DataFrame) -> DataStreamWriter:
-        return keep_catalog(stream, inputs["taxonomy"], outputs)
-
-    replay(inputs["export_files"], "file_id", outputs.folder, keep, batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_catalog_ingest")
+    feed.run(inputs, "export_files", outputs, lambda files: keep_catalog(files, inputs["taxonomy"], outputs))
     return live_catalog(outputs).read()
 
 
@@ -37,18 +35,16 @@ def keep_catalog(files: DataFrame, taxonomy: DataFrame, outputs: Outputs) -> Dat
     records, documents = outputs["export_records"], live_catalog(outputs)
 
     def ingest(batch_files: DataFrame, batch: int) -> None:
-        arrived = records.write(Exports(**scan_export_files(batch_files, outputs, number=batch)).stack(), number=batch)
-        exports = Exports.unstack(records.read_all())
-        if batch == 0:
-            documents.upsert(catalog.build_catalog(exports, taxonomy), batch)
-            return
-        with_new_card = arrived.where("dataset IN ('talks', 'talk_images')").select("id").distinct()
-        changed_slugs = lookup(exports.talks, with_new_card, "id", "semi")
-        affected = catalog_updates.affected_ids(arrived, changed_slugs, exports.related_videos)
-        affected = outputs["affected_talks"].write(affected, number=batch)
-        documents.upsert(catalog_updates.rebuild_documents(exports, taxonomy, affected), batch)
-
-    return outputs.checkpointed(files).foreachBatch(ingest)
+        parsed = Exports(**scan_export_files(batch_files, outputs, number=batch))
+        arrived = records.write(parsed.stack(), number=batch)
+        exports, affected = Exports.unstack(records.read_all()), None
+        if batch > 0:
+            with_new_card = distinct_ids(arrived.where("dataset IN ('talks', 'talk_images')"))
+            changed_cards = lookup(exports.talks, with_new_card, "id", "semi")
+            affected = affected_ids(arrived, changed_cards, exports.related_videos)
+        documents.upsert(build_catalog(exports, taxonomy, affected), batch)
+
+    return for_each_batch(files, outputs, ingest)
 
 
 def live_catalog(outputs: Outputs) -> KeyedTable:

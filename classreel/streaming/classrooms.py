@@ -1,5 +1,7 @@
 """Assignments, validated and stored as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,7 +10,7 @@ from classreel.operators import requests
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, file_requests
 from classreel.sources import schemas
-from classreel.streaming.feed import MIN_BATCHES, replay
+from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_assign_videos", "stream_assign_if_absent"]
 
@@ -17,28 +19,24 @@ SALTS = 16
 
 
 def stream_assign_videos(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Validate assignment requests as they arrive and append the accepted ones to ``assignment_log``."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-
-    def keep(stream: DataFrame) -> DataStreamWriter:
-        return keep_assignment_log(stream, inputs["classrooms"], outputs)
-
-    replay(inputs["write_requests"], "seq", outputs.folder, keep, batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_assign_videos")
+    keep = partial(keep_assignment_log, classrooms=inputs.classrooms, outputs=outputs)
+    feed.run(inputs, "write_requests", outputs, keep, route="assign_video")
     return outputs["assignment_log"].read_all()
 
 
 def stream_assign_if_absent(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Append each newly assigned pair of class and talk to ``new_assigned_talks`` exactly once."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-
-    def keep(stream: DataFrame) -> DataStreamWriter:
-        return keep_new_talks(stream, inputs["classrooms"], outputs)
-
-    replay(inputs["write_requests"], "seq", outputs.folder, keep, batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_assign_if_absent")
+    keep = partial(keep_new_talks, classrooms=inputs.classrooms, outputs=outputs)
+    feed.run(inputs, "write_requests", outputs, keep, route="assign_talk")
     return outputs["new_assigned_talks"].read_all()
 
 
@@ -48,9 +46,10 @@ def keep_assignment_log(write_requests: DataFrame, classrooms: DataFrame, output
 
     def append(batch_requests: DataFrame, batch: int) -> None:
         filed = file_requests(requests.validate_assignments(batch_requests, classrooms), request_log, batch)
-        assignment_log.write(requests.accepted(filed).select("seq", "class_id", *schemas.ASSIGNMENT.names), number=batch)
+        entries = requests.accepted(filed).select("seq", "class_id", *schemas.ASSIGNMENT.names)
+        assignment_log.write(entries, number=batch)
 
-    return outputs.checkpointed(write_requests).foreachBatch(append)
+    return for_each_batch(write_requests, outputs, append)
 
 
 def keep_new_talks(
@@ -74,4 +73,4 @@ def keep_new_talks(
         .join(stored, pair, "anti")
     )
     table = outputs["new_assigned_talks"]
-    return outputs.checkpointed(new_pairs).foreachBatch(lambda pairs, batch: table.write(pairs, number=batch))
+    return for_each_batch(new_pairs, outputs, lambda pairs, batch: table.write(pairs, number=batch))

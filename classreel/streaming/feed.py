@@ -1,23 +1,73 @@
-"""Feeding a stored table to a stream in order, for catching up on a backlog in batches of bounded size."""
+"""Where a stream gets its rows from, and how its batches are handed on."""
 
 import math
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+from uuid import uuid4
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from classreel.operators.skew import with_range_number
+from classreel.plans.inputs import Inputs
+from classreel.plans.outputs import Outputs
+from classreel.sources import schemas
 from classreel.sources.filesystem import FileSystem
+from classreel.sources.workspace import scratch_scope
 
-MIN_BATCHES = 3
 MAX_BATCH_ROWS = 1_000_000_000
+MAX_BATCH_BYTES = 100 << 30
+# A backlog is cut at some of these many quantiles of its order of arrival.
+_QUANTILES = 1_000
 
+Keeper = Callable[[DataFrame], DataStreamWriter]
 
-def replay(
-    rows: DataFrame, order: str, folder: str, keep: Callable[[DataFrame], DataStreamWriter], batches: int = MIN_BATCHES
-) -> None:
+
+@dataclass(frozen=True)
+class Feed:
+    """The source of a stream job.
+
+    With ``arrivals_dir``, the Parquet files that land there are read in place, oldest first: every ``interval``
+    (such as ``1 minute``) until the job is stopped, or without an interval until none is left. Otherwise the job's
+    input table is worked off as a backlog, in order of arrival and in at least ``batches`` batches.
+    """
+
+    batches: int = 3
+    arrivals_dir: str | None = None
+    interval: str | None = None
+
+    def run(self, inputs: Inputs, table: str, outputs: Outputs, keep: Keeper, route: str | None = None) -> None:
+        """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of one ``route``."""
+
+        def of_route(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("route") == route) if route else rows
+
+        if self.arrivals_dir:
+            arrivals = _file_stream(outputs.spark, self.arrivals_dir, schemas.TABLES[table], MAX_BATCH_BYTES)
+            trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+            keep(of_route(arrivals)).trigger(**trigger).start().awaitTermination()
+        else:
+            backlog = inputs.vote_log if table == "vote_log" else inputs[table]
+            replay(of_route(backlog), schemas.ARRIVAL_ORDER[table], outputs.folder, keep, self.batches)
+
+
+def for_each_batch(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], Any]) -> DataStreamWriter:
+    """A writer that passes each batch and its number to ``handle`` and keeps its progress beside its tables.
+
+    After a stop the last batch may come again under the same number. A batch's scratch tables go when it ends.
+    """
+
+    def handle_in_scope(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(outputs.spark):
+            handle(rows, batch)
+
+    return stream.writeStream.option("checkpointLocation", f"{outputs.folder}/checkpoint").foreachBatch(handle_in_scope)
+
+
+def replay(rows: DataFrame, order: str, folder: str, keep: Keeper, batches: int) -> None:
     """Run the stream that ``keep`` builds over all ``rows`` that ``<folder>/inbox`` has not received yet.
 
     ``order`` is a unique, rising number. A file source orders batches but not the files within a delivery, so each
@@ -26,36 +76,37 @@ def replay(
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
     files = FileSystem(spark, folder)
     files.make_folder(inbox)
-    writer = keep(spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox))
-
-    def catch_up() -> None:
-        writer.trigger(availableNow=True).start().awaitTermination()
+    writer = keep(_file_stream(spark, inbox, rows.schema)).trigger(availableNow=True)
 
     received = files.names_in(inbox)
     if received:
-        catch_up()
+        writer.start().awaitTermination()
         last = spark.read.schema(rows.schema).parquet(f"{inbox}/{received[-1]}").agg(F.max(order)).first()[0]
         rows = rows if last is None else rows.where(F.col(order) > last)
-    deliveries = _cut_deliveries(rows, order, f"{folder}/outbox/{time.time_ns()}", batches, not received)
+    deliveries = _cut_deliveries(rows, order, f"{folder}/outbox/{uuid4().hex}", batches, is_first=not received)
     for number, delivery in enumerate(deliveries, len(received)):
         files.rename(delivery, f"{inbox}/{number:010d}")
-        catch_up()
+        writer.start().awaitTermination()
+
+
+def _file_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
 
 
-def _cut_deliveries(rows: DataFrame, order: str, folder: str, batches: int, is_first: bool) -> Iterator[str]:
-    """Write ``rows`` in one pass as consecutive ranges of ``order`` of similar size, and yield their folders."""
-    row_count = rows.count()
+def _cut_deliveries(rows: DataFrame, order: str, folder: str, batches: int, is_first: bool) -> list[str]:
+    """Write ``rows`` in one pass as consecutive ranges of ``order`` of similar size, and return their folders."""
+    shares = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES))
+    row_count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({order}, array({shares}))").first()
     if row_count == 0:
+        if not is_first:
+            return []
         # One empty batch makes a new stream create its tables.
-        if is_first:
-            rows.write.parquet(folder)
-            yield folder
-        return
+        rows.write.parquet(folder)
+        return [folder]
     batches = max(batches, math.ceil(row_count / MAX_BATCH_ROWS))
-    cuts = rows.approxQuantile(order, [step / batches for step in range(batches)], 0.05 / batches)
-    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=order, outputCol="part")
-    parts = ranges.transform(rows).withColumn("part", F.format_string("%010d", F.col("part").cast("int")))
+    cuts = [quantiles[_QUANTILES * step // batches] for step in range(batches)]
+    parts = with_range_number(rows, order, cuts, "part").withColumn("part", F.lpad("part", 10, "0"))
     parts.write.partitionBy("part").parquet(folder)
-    for name in FileSystem(rows.sparkSession, folder).names_in(folder):
-        if name.startswith("part="):
-            yield f"{folder}/{name}"
+    names = FileSystem(rows.sparkSession, folder).names_in(folder)
+    return [f"{folder}/{name}" for name in names if name.startswith("part=")]

@@ -1,41 +1,45 @@
 """Running means, and the recommendations that depend on them, kept current as rating requests arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classreel.operators import requests, running_mean, watch_next
+from classreel.operators.skew import lookup
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, file_requests
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.workspace import materialize
-from classreel.streaming.feed import MIN_BATCHES, replay
+from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_submit_ratings", "stream_watch_next_refresh"]
 
 
 def stream_submit_ratings(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each talk's running mean and vote count current as rating requests arrive; return the voted talks."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    ratings = LiveRatings(inputs.talk_ids, inputs["talk_ratings"], outputs)
-    replay(inputs["write_requests"], "seq", outputs.folder, lambda stream: keep_ratings(stream, ratings, outputs), batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_submit_ratings")
+    ratings = LiveRatings(inputs.talk_ids, inputs.starting_ratings, outputs)
+    keep = partial(keep_ratings, ratings=ratings, outputs=outputs)
+    feed.run(inputs, "write_requests", outputs, keep, route="submit_rating")
     return ratings.table.read().where("last_seq IS NOT NULL")
 
 
 def stream_watch_next_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep every talk's recommendations current as rating requests change the candidates' means."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    ratings = LiveRatings(inputs.talk_ids, inputs["talk_ratings"], outputs)
-
-    def keep(stream: DataFrame) -> DataStreamWriter:
-        return keep_watch_lists(stream, inputs.scored_candidates, ratings, outputs)
-
-    replay(inputs["write_requests"], "seq", outputs.folder, keep, batches)
-    return watch_lists(outputs).read()
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_watch_next_refresh")
+    ratings = LiveRatings(inputs.talk_ids, inputs.starting_ratings, outputs)
+    scored = watch_next.overlap_scores(inputs.candidates, inputs.subjects, inputs.subjects, inputs.tags)
+    keep = partial(keep_watch_lists, scored=scored, ratings=ratings, outputs=outputs)
+    feed.run(inputs, "write_requests", outputs, keep, route="submit_rating")
+    return live_watch_lists(outputs).read()
 
 
 class LiveRatings:
@@ -46,7 +50,7 @@ class LiveRatings:
     """
 
     def __init__(self, talk_ids: DataFrame, stored: DataFrame, outputs: Outputs):
-        self._talk_ids = talk_ids
+        self._talk_ids = materialize(talk_ids, "talk-ids")
         self._request_log = outputs["rating_requests"]
         self._horizon = running_mean.moving_votes(stored)
         initial = stored.withColumn("last_seq", F.lit(None).cast("bigint"))
@@ -61,7 +65,7 @@ class LiveRatings:
 
 def keep_ratings(write_requests: DataFrame, ratings: LiveRatings, outputs: Outputs) -> DataStreamWriter:
     """Apply rating requests in ``seq`` order within a batch and in order of arrival between batches."""
-    return outputs.checkpointed(write_requests).foreachBatch(ratings.apply)
+    return for_each_batch(write_requests, outputs, ratings.apply)
 
 
 def keep_watch_lists(
@@ -71,18 +75,22 @@ def keep_watch_lists(
 
     Votes change no overlap, so the ``scored`` candidates are computed once.
     """
-    scored = materialize(scored.drop("shared_subject"), "scored-candidates")
-    lists = watch_lists(outputs)
+    scored = materialize(scored.select("source_id", "id", "subject_match", "tag_match"), "scored-candidates")
+    lists = live_watch_lists(outputs)
 
     def refresh(batch_requests: DataFrame, batch: int) -> None:
-        rerated = ratings.apply(batch_requests, batch)
-        candidates = watch_next.candidates_of_rerated_sources(scored, rerated) if batch else scored
-        ranked = watch_next.rank_candidates(candidates, ratings.table.read(before=batch + 1))
+        rerated, candidates = ratings.apply(batch_requests, batch), scored
+        if batch > 0:
+            affected = watch_next.sources_listing(scored, rerated)
+            candidates = lookup(scored, affected.toDF("source_id"), "source_id", "semi")
+        means = ratings.table.read(before=batch + 1).selectExpr("talk_id AS id", "avg_rating")
+        rated = lookup(candidates, means, "id", "left").withColumn("rating", F.coalesce("avg_rating", F.lit(0.0)))
+        ranked = watch_next.rank_candidates(rated)
         lists.upsert(ranked.select("source_id", "rank", "id", "subject_match", "rating", "tag_match"), batch)
 
-    return outputs.checkpointed(write_requests).foreachBatch(refresh)
+    return for_each_batch(write_requests, outputs, refresh)
 
 
-def watch_lists(outputs: Outputs) -> KeyedTable:
+def live_watch_lists(outputs: Outputs) -> KeyedTable:
     """The stored lists. A list never changes its length, so replacing rows by rank replaces it whole."""
     return KeyedTable(outputs["live_watch_next"], ["source_id", "rank"])

@@ -1,7 +1,2 @@
--- uses: scored_candidates, submit_ratings
-SELECT source_id,
-       row_number() OVER (PARTITION BY source_id
-                          ORDER BY subject_match DESC, coalesce(avg_rating, 0) DESC, tag_match DESC, id)::INT AS rank,
-       id, subject_match, coalesce(avg_rating, 0) AS rating, tag_match
-FROM scored_candidates JOIN submit_ratings ON talk_id = id
-QUALIFY rank <= 6
+-- uses: rerated_candidates
+SELECT source_id, rank, id, subject_match, rating, tag_match FROM rerated_candidates WHERE rank <= 6

@@ -12,37 +12,35 @@ from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.workspace import materialize
-from classreel.streaming.feed import MIN_BATCHES, replay
+from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_rating_summary", "stream_subject_daily_votes"]
 
 
 def stream_rating_summary(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep each talk's plain mean and vote count current as the vote log grows."""
-    log, outputs = Inputs(spark, input_dir, check_columns=True)["vote_log"], Outputs(spark, output_dir)
-    replay(log, "seq", outputs.folder, lambda stream: keep_rating_summary(stream, outputs), batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_rating_summary")
+    feed.run(inputs, "vote_log", outputs, lambda log: keep_rating_summary(log, outputs))
     return rating_summaries(outputs).read()
 
 
 def stream_subject_daily_votes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = MIN_BATCHES
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep daily vote counts and mean ratings per school subject current, correcting earlier days for late votes."""
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-
-    def keep(stream: DataFrame) -> DataStreamWriter:
-        return keep_subject_days(stream, inputs.subjects, outputs)
-
-    replay(inputs["vote_log"], "seq", outputs.folder, keep, batches)
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    outputs = Outputs(spark, output_dir).section("stream_subject_daily_votes")
+    feed.run(inputs, "vote_log", outputs, lambda log: keep_subject_days(log, inputs.subjects, outputs))
     return outputs["subject_daily_votes"].read().drop("rating_sum")
 
 
 def keep_rating_summary(log: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep a sum and a count per talk as stream state, and store the talks that each batch changes."""
     summary = vote_totals(valid_votes(log), "talk_id").select("talk_id", published_mean(), "total_votes")
-    return outputs.checkpointed(summary).outputMode("update").foreachBatch(rating_summaries(outputs).upsert)
+    return for_each_batch(summary, outputs, rating_summaries(outputs).upsert).outputMode("update")
 
 
 def rating_summaries(outputs: Outputs) -> KeyedTable:
@@ -53,7 +51,7 @@ def rating_summaries(outputs: Outputs) -> KeyedTable:
 def keep_subject_days(log: DataFrame, subjects: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Add each batch to ``subject_daily_votes``, which has only days times subjects rows and is rewritten whole.
 
-    A batch is reduced to totals per talk and day before it meets the subjects, so a popular talk cannot skew the join.
+    A batch is reduced to totals per talk and day before it meets the subjects, so no popular talk skews the join.
     """
     members = materialize(subject_members(subjects), "subject-members")
     table = outputs["subject_daily_votes"]
@@ -65,4 +63,4 @@ def keep_subject_days(log: DataFrame, subjects: DataFrame, outputs: Outputs) ->
             totals = totals.unionByName(table.read(batch - 1).drop("mean_rating"))
         table.write(add_totals(totals, "vote_date", "subject").withColumn("mean_rating", exact_mean()), number=batch)
 
-    return outputs.checkpointed(valid_votes(log, dated=True)).foreachBatch(add_batch)
+    return for_each_batch(valid_votes(log, dated=True), outputs, add_batch)

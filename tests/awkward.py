@@ -1,4 +1,4 @@
-"""Small input tables in which nulls, repeats, ties and near misses are the rule. All values are made up for the tests."""
+"""Small input tables in which nulls, repeats, ties and near misses are the rule. All are made up for the tests."""
 
 import json
 import random
@@ -132,16 +132,22 @@ def _popular_id(draw: random.Random) -> str | None:
 
 def _vote(draw: random.Random) -> tuple:
     rating = draw.choice([None, 0.75, 10.25, float("nan"), *[draw.randint(4, 40) / 4] * 20])
-    return _popular_id(draw), draw.choice(STUDENTS), rating, _instant(draw)
+    return _popular_id(draw), draw.choice([*STUDENTS, " S1@SCHOOL.example", "guest"]), rating, _instant(draw)
 
 
 def _write_request(draw: random.Random) -> tuple:
     pick, new_ids, names = draw.choice, [f"n{number}" for number in range(25)], [*CLASS_NAMES, "6D", 12]
     bad_ratings = [None, "7", True, 0, 11, [5]]
+    running_vote = {"id": _popular_id(draw), "rating": pick(bad_ratings + [draw.randint(10, 100) / 10] * 40)}
+    logged_vote = {
+        "talk_id": _popular_id(draw),
+        "student_id": pick(STUDENTS),
+        "rating": pick([*bad_ratings, 1, 10, 7.25, 8, 3.5]),
+    }
     route, class_id, fields = pick(
-        [("submit_rating", None, {"id": _popular_id(draw), "rating": pick(bad_ratings + [draw.randint(10, 100) / 10] * 40)})] * 20
+        [("submit_rating", None, running_vote)] * 20
         + [
-            ("log_vote", None, {"talk_id": _popular_id(draw), "student_id": pick(STUDENTS), "rating": pick([*bad_ratings, 1, 10, 7.25, 8, 3.5])}),
+            ("log_vote", None, logged_vote),
             ("assign_video", None, {"class_name": pick(names), **_entry(draw, "date")}),
             ("assign_talk", pick([*CLASS_IDS, *new_ids, None]), {"talk_id": pick(ANY_IDS)}),
         ]

@@ -6,6 +6,7 @@ import pytest
 
 from classreel.operators import skew
 from classreel.session import build_session
+from classreel.sources.workspace import scratch_scope
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -28,6 +30,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def tidy_scratch(spark):
+    """No test leaves intermediate tables behind."""
+    with scratch_scope(spark):
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -52,6 +61,12 @@ def split_hot_keys(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
 
 
+@pytest.fixture
+def large_table_plans(configure, split_hot_keys):
+    """Plan as for large tables: nothing is broadcast and hot keys are split."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,6 +2,7 @@
 
 import io
 import math
+from collections.abc import Iterable, Iterator
 from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
@@ -60,6 +61,15 @@ def first_half(folder: str, name: str, target: Path) -> str:
     return write_tables(target, **tables | {name: tables[name][: len(tables[name]) // 2]})
 
 
+def rings(start: Any, neighbours: dict[Any, Iterable]) -> Iterator[set]:
+    """The nodes at 0, 1, 2 and more steps from ``start``."""
+    seen, ring = set(), {start}
+    while ring:
+        yield ring
+        seen |= ring
+        ring = {other for node in ring for other in neighbours[node]} - seen
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution arrived at."""
     result.collect()

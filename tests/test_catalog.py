@@ -46,7 +46,7 @@ def test_unused_rows_are_set_aside_and_unmapped_tags_reported(spark, tmp_path):
             ("talk_tags", "null_id", "misc", 1),
         ],
     )
-    assert_same_rows(outputs["unmapped_tags"].read(), [(None, 1), ("misc", 1)])
+    assert_same_rows(outputs["unmapped_tags"].read(), [(None, 1, 2), ("misc", 1, 2)])
 
 
 def test_an_export_without_a_required_column_stops_the_build(spark, tmp_path):
@@ -124,7 +124,8 @@ def test_a_refresh_equals_a_full_build_on_the_changed_tables(spark, tables_dir,
     def change_kind(old, new):
         return "new" if old is None else "same" if old == new else "cards" if old[:-1] == new[:-1] else "updated"
 
-    expected = [(*row, *ratings.get(key, [None, None]), change_kind(before.get(key), row)) for key, row in after.items()]
+    unrated = [None, None]
+    expected = [(*row, *ratings.get(key, unrated), change_kind(before.get(key), row)) for key, row in after.items()]
     assert_same_rows(catalog.catalog_refresh(spark, tables_dir), expected)
 
 

@@ -99,5 +99,5 @@ def test_exported_documents_use_the_app_keys_and_leave_out_nulls(spark, tmp_path
     outputs = Outputs(spark, str(tmp_path / "out"))
     classrooms.classroom_documents_reload(spark, write_tables(tmp_path / "in", classrooms=[classroom]), outputs.folder)
     text = "".join(file.read_text() for file in Path(outputs["classroom_documents"].latest().path).glob("part-*"))
-    expected = {"_id": "c1", "name": "3A", "assignments": [{"video_id": "1", "date": "d"}, None], "assigned_talks": [None]}
-    assert json.loads(text) == expected
+    entries = [{"video_id": "1", "date": "d"}, None]
+    assert json.loads(text) == {"_id": "c1", "name": "3A", "assignments": entries, "assigned_talks": [None]}

@@ -23,6 +23,11 @@ def test_a_report_is_stored_under_its_name(spark, small_dir, tmp_path):
     assert_same_rows(Outputs(spark, str(tmp_path))["unmapped_tags"].read(), defined(small_dir, "unmapped_tags"))
 
 
+def test_the_fields_of_a_grouped_setting_are_options(small_dir, tmp_path):
+    cli.main(["stream_rating_summary", "--input", small_dir, "--output", str(tmp_path), "--batches", "2"])
+    assert len(list((tmp_path / "stream_rating_summary/checkpoint/commits").glob("[0-9]*"))) == 2
+
+
 def test_the_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.JOBS)

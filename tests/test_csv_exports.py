@@ -12,7 +12,8 @@ DETAILS_HEADER = "id,description,duration,publishedAt"
 @pytest.fixture
 def land(spark, tmp_path):
     def land_and_read(dataset, *texts, **options):
-        files = spark.createDataFrame([(i, dataset, text) for i, text in enumerate(texts)], schemas.TABLES["export_files"])
+        rows = [(file_id, dataset, text) for file_id, text in enumerate(texts)]
+        files = spark.createDataFrame(rows, schemas.TABLES["export_files"])
         rejected = csv_exports.land_files(files, str(tmp_path / "landed"), **options)
         return csv_exports.read_landed(spark, str(tmp_path / "landed"), dataset), rejected
 
@@ -39,7 +40,8 @@ def test_columns_are_found_by_name_in_every_file(land):
 
 
 def test_fields_span_lines_under_mixed_line_ends(land):
-    details, _ = land("talk_details", f'{DETAILS_HEADER}\n1,"a\r\n\nb",5,x\r\n\r\n2,c,6,y\n', f"{DETAILS_HEADER}\r\n3,d,7,z")
+    mixed = f'{DETAILS_HEADER}\n1,"a\r\n\nb",5,x\r\n\r\n2,c,6,y\n'
+    details, _ = land("talk_details", mixed, f"{DETAILS_HEADER}\r\n3,d,7,z")
     assert_same_rows(details, [("1", "a\r\n\nb", "5", "x"), ("2", "c", "6", "y"), ("3", "d", "7", "z")])
 
 

@@ -3,15 +3,26 @@
 import pytest
 
 from classreel import definitions
-from classreel.cli import JOBS
+from classreel.jobs import JOBS
 from tests.support import assert_same_rows, run_sql
 
+DEFINED = [name for name in JOBS if name in definitions.names()]
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in definitions.names()])
-def test_job_agrees_with_its_sql(spark, tables_dir, name):
-    expected = run_sql(tables_dir, definitions.statement(name))
+
+def assert_agrees_with_its_sql(spark, folder, name):
+    expected = run_sql(folder, definitions.statement(name))
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, tables_dir), expected)
+    assert_same_rows(JOBS[name](spark, folder), expected)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_agrees_with_its_sql_on_the_sample(spark, sample_dir, name):
+    assert_agrees_with_its_sql(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_agrees_with_its_sql_on_odd_rows_under_large_table_plans(spark, awkward_dir, large_table_plans, name):
+    assert_agrees_with_its_sql(spark, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -9,7 +9,15 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
-from classreel.operators.learning import effects, similar_descriptions, similar_tags, subject_model, topics, vote_model
+from classreel.operators.learning import (
+    effects,
+    similar_descriptions,
+    similar_tags,
+    student_picks,
+    subject_model,
+    topics,
+    vote_model,
+)
 from classreel.plans import models
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
@@ -30,8 +38,8 @@ def descriptions_of(folder):
 
 
 def labels_of(folder):
-    described = descriptions_of(folder)
-    return {talk: names for talk, names, fallback in defined(folder, "talk_subjects") if talk in described and not fallback}
+    described, subjects = descriptions_of(folder), defined(folder, "talk_subjects")
+    return {talk: names for talk, names, is_fallback in subjects if talk in described and not is_fallback}
 
 
 def commonest_share(labels):
@@ -69,7 +77,8 @@ def test_predicted_votes_beat_the_mean_and_the_stored_model_scores_strangers(spa
     votes = [row for row in defined(sample_dir, "valid_votes") if row[2] and row[4]]
     mean = np.mean([row[3] for row in votes if row[4] < APRIL])
     result = tuples(models.vote_prediction(spark, sample_dir, str(tmp_path)))
-    assert [row[:4] for row in result] == [(seq, who, talk, rating) for seq, talk, who, rating, at, _ in votes if at >= APRIL]
+    held_out = [(seq, who, talk, rating) for seq, talk, who, rating, at, _ in votes if at >= APRIL]
+    assert [row[:4] for row in result] == held_out
 
     actual, predicted = np.array([row[3:] for row in result]).T
     errors = [np.sqrt(np.mean((guess - actual) ** 2)) for guess in (predicted, mean)]
@@ -101,11 +110,49 @@ def test_every_student_gets_a_full_list_of_known_unrated_talks(spark, awkward_di
         assert len({row[2] for row in rows} & (talks - rated[student])) == len(rows)
 
 
+def scores_of_every_talk(folder):
+    """Each student's score for every talk they have not rated, with no chart cut short."""
+    talks, ratings, last = [talk for (talk,) in defined(folder, "talk_ids")], defaultdict(list), {}
+    votes = [row for row in defined(folder, "valid_votes") if row[2]]
+    for seq, talk, who, rating, *_ in votes:
+        if talk in talks:
+            ratings[who, talk].append(rating)
+            last[who, talk] = seq
+    opinion = {pair: np.mean(values) for pair, values in ratings.items()}
+    rated, classes = grouped(opinion), grouped(row[::-1] for row in defined(folder, "class_members"))
+    students, mean = {row[2] for row in votes} | set(classes), np.mean(list(opinion.values()))
+    usual = {who: np.mean([opinion[who, talk] for talk in seen] + [mean] * 5) for who, seen in rated.items()}
+    voters = Counter(talk for _, talk in opinion)
+    fans = Counter(talk for (who, talk), rating in opinion.items() if rating >= usual[who])
+
+    circles = {who: [("class", min(classes[who]))] if classes[who] else [] for who in students}
+    for who, seen in rated.items():
+        circles[who].append(("favourite", max((opinion[who, talk], last[who, talk], talk) for talk in seen)[2]))
+    sizes = Counter(circle for own in circles.values() for circle in own)
+    interest = Counter((circle, talk) for who, talk in opinion for circle in circles[who])
+    interest.update({(("class", class_id), video): 2 for class_id, video in defined(folder, "class_videos")})
+
+    def score(who, talk):
+        share = max([0, *((interest[circle, talk] - 1) / (sizes[circle] + 5) for circle in circles[who])])
+        return (share + (voters[talk] + 1) / (len(students) + 5)) * (fans[talk] + 2.5) / (voters[talk] + 5)
+
+    return {who: {talk: score(who, talk) for talk in talks if talk not in rated[who]} for who in students}
+
+
+def test_recommendations_are_the_best_of_all_unrated_talks(spark, awkward_dir, large_table_plans, monkeypatch):
+    monkeypatch.setattr(student_picks, "BLOCK_PAGES", 2)
+    scores = scores_of_every_talk(awkward_dir)
+    result = models.student_recommendations(spark, awkward_dir).toDF("source_id", "rank", "id", "similarity", "reason")
+    expected = {who: pytest.approx(values) for who, values in best_six(scores).items()}
+    assert checked_lists(result, scores) == expected
+
+
 def test_recommendations_foresee_later_likes_better_than_popularity(spark, sample_dir, tmp_path):
     votes = [row[:5] for row in defined(sample_dir, "valid_votes") if row[2] and row[4]]
     earlier = [row for row in votes if row[4] < APRIL]
     rated = grouped((who, talk) for _, talk, who, _, _ in earlier)
-    liked = {(who, talk) for _, talk, who, rating, at in votes if at >= APRIL and rating >= 7 and talk not in rated[who]}
+    later = [row for row in votes if row[4] >= APRIL]
+    liked = {(who, talk) for _, talk, who, rating, _ in later if rating >= 7 and talk not in rated[who]}
     chart = [talk for talk, _ in Counter(talk for talks in rated.values() for talk in talks).most_common()]
     by_popularity = sum(talk in [each for each in chart if each not in rated[who]][:6] for who, talk in liked)
     folder = write_tables(tmp_path, **read_tables(sample_dir) | {"vote_log": earlier})
@@ -134,7 +181,7 @@ def tag_similarities(folder):
         source: {
             other: value
             for other, theirs in tags.items()
-            if other != source and other not in linked[source] and (value := len(own & theirs) / len(own | theirs)) >= 0.5
+            if other not in {source, *linked[source]} and (value := len(own & theirs) / len(own | theirs)) >= 0.5
         }
         for source, own in tags.items()
         if len(linked[source]) < 6
@@ -162,19 +209,21 @@ def test_the_tag_search_stays_exact_when_buckets_are_split(spark, tmp_path):
 
 
 def description_similarities(folder):
-    bags = {talk: Counter(map(str.lower, re.findall(r"[^\W\d_]+", text))) for talk, text in descriptions_of(folder).items()}
-    bags = {talk: bag for talk, bag in bags.items() if bag}
+    words = {talk: re.findall(r"[^\W\d_]+", text) for talk, text in descriptions_of(folder).items()}
+    bags = {talk: Counter(map(str.lower, found)) for talk, found in words.items() if found}
     spread = Counter(word for bag in bags.values() for word in bag)
-    weights = {talk: {word: n * math.log(len(bags) / spread[word]) for word, n in bag.items()} for talk, bag in bags.items()}
+    rarity = {word: math.log(len(bags) / talks) for word, talks in spread.items()}
+    weights = {talk: {word: count * rarity[word] for word, count in bag.items()} for talk, bag in bags.items()}
     length = {talk: math.hypot(*vector.values()) for talk, vector in weights.items()}
-    return {
-        source: {
-            other: product / length[source] / length[other]
-            for other, theirs in weights.items()
-            if other != source and (product := sum(value * theirs.get(word, 0) for word, value in weights[source].items()))
-        }
-        for source in set(weights) - set(grouped(defined(folder, "scored_candidates")))
-    }
+
+    def similarities(source):
+        own = weights[source].items()
+        products = {other: sum(value * theirs.get(word, 0) for word, value in own) for other, theirs in weights.items()}
+        del products[source]
+        return {other: product / length[source] / length[other] for other, product in products.items() if product}
+
+    linked = grouped(defined(folder, "scored_candidates"))
+    return {source: similarities(source) for source in weights if source not in linked}
 
 
 def total(lists):
@@ -235,7 +284,7 @@ def test_topics_follow_the_subjects_without_seeing_them(spark, sample_dir, tmp_p
         assert 0 <= topic < 20 and size == sizes[topic]
         tallies[topic].update(labels.get(talk, []))
     assert [row[0] for row in result] == list(descriptions_of(sample_dir))
-    assert sum(max(each.values(), default=0) for each in tallies.values()) / len(labels) > commonest_share(labels) + 0.1
+    assert sum(max(each.values(), default=0) for each in tallies.values()) / len(labels) > commonest_share(labels) + 0.3
     for line in records(Outputs(spark, str(tmp_path))["topic_report"].read()):
         assert line["typical_words"] and line["topic_size"] == sizes[line["topic"]]
         assert tallies[line["topic"]][line["commonest_subject"]] == max(tallies[line["topic"]].values(), default=0)

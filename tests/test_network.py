@@ -7,8 +7,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from classreel.operators.network import pagerank, reach
 from classreel.plans import network
-from tests.support import assert_same_rows, defined, tuples, write_tables
+from tests.support import assert_same_rows, defined, rings, tuples, write_tables
 
 
 def write_network(folder, talks, links, **tables):
@@ -20,6 +21,10 @@ def write_network(folder, talks, links, **tables):
     )
 
 
+def class_with(talks):
+    return "c1", None, None, [(None, None, str(talk), None) for talk in talks], None, None
+
+
 @pytest.fixture(scope="module")
 def sparse_dir(tmp_path_factory):
     """A long chain into a loop, and a thin random network around an unclassified hub with few classified talks."""
@@ -33,11 +38,27 @@ def sparse_dir(tmp_path_factory):
         links,
         talk_tags=[(str(talk), draw.choice("abc")) for talk in range(300, 316) for _ in range(2)],
         taxonomy=[(0, "A", "a"), (1, "B", "b"), (2, "C", "c")],
-        classrooms=[("c1", None, None, [(None, None, str(talk), None) for talk in [*range(301, 330, 4), 999]], None, None)],
+        classrooms=[class_with([*range(301, 330, 4), 999])],
+    )
+
+
+@pytest.fixture(scope="module")
+def stringy_dir(tmp_path_factory):
+    """Long chains that part, meet again and take short cuts, with classified and assigned talks only at three ends."""
+    draw = random.Random(2)
+    links = [*pairwise(range(400)), *pairwise([*range(500, 650), 150]), *pairwise([*range(700, 760), 380])]
+    links += [(talk, talk + draw.randint(2, 9)) for talk in draw.sample(range(160, 370), 12)]
+    return write_network(
+        tmp_path_factory.mktemp("stringy"),
+        range(780),
+        [*links, *pairwise(range(420, 480))],
+        talk_tags=[("0", "b"), ("500", "a"), ("700", "b")],
+        taxonomy=[(0, "A", "a"), (1, "B", "b")],
+        classrooms=[class_with([0, 500, 700])],
     )
 
 
-@pytest.fixture(params=["sample", "awkward", "sparse"])
+@pytest.fixture(params=["sample", "awkward", "sparse", "stringy"])
 def folder(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
@@ -59,15 +80,6 @@ def watch_lists(folder):
     return lists
 
 
-def rings(start, neighbours):
-    """The talks at 0, 1, 2 and more steps from ``start``."""
-    seen, ring = set(), {start}
-    while ring:
-        yield ring
-        seen |= ring
-        ring = {other for talk in ring for other in neighbours[talk]} - seen
-
-
 def modularity(neighbours, communities):
     total = sum(map(len, neighbours.values()))
     volumes = Counter(communities[talk] for talk, others in neighbours.items() for _ in others)
@@ -85,6 +97,33 @@ def test_pagerank_is_close_to_the_exact_solution(spark, folder):
     assert [row[3] for row in result] == pytest.approx(exact, rel=0.005)
 
 
+def test_pagerank_is_the_same_when_long_lists_of_links_are_split(spark, awkward_dir, monkeypatch, request):
+    whole = tuples(network.related_pagerank(spark, awkward_dir))
+    request.getfixturevalue("large_table_plans")
+    monkeypatch.setattr(pagerank, "LIST_TARGETS", 2)
+    assert_same_rows(network.related_pagerank(spark, awkward_dir), whole)
+
+
+def test_a_very_long_chain_is_searched_in_few_passes(spark):
+    """One hop per pass would take hours."""
+    talks = spark.range(20_000).selectExpr("string(id) AS talk_id")
+    links = spark.range(19_999).selectExpr("string(id) AS source", "string(id + 1) AS target")
+    found = reach.nearest_origins(talks, talks.where("talk_id = '0'"), links, least_only=True)
+    assert found.where("hops = int(talk_id) AND origin = '0'").count() == 20_000
+
+
+def test_a_search_goes_on_hop_by_hop_where_jumps_would_multiply(spark, monkeypatch):
+    monkeypatch.setattr(reach, "SINGLE_HOPS", 1)
+    monkeypatch.setattr(reach, "MIN_JUMP_BUDGET", 0)
+    layers = [[f"{hops}{name}" for name in "abcdef"] for hops in range(8)]
+    talks = spark.createDataFrame([(talk,) for layer in layers for talk in layer], ["talk_id"])
+    links = [(source, target) for near, far in pairwise(layers) for source in near for target in far]
+    origins = talks.where("talk_id IN ('0a', '0b')")
+    found = reach.nearest_origins(talks, origins, spark.createDataFrame(links, ["source", "target"]), least_only=False)
+    expected = [(talk, hops, origin) for hops in range(1, 8) for talk in layers[hops] for origin in ("0a", "0b")]
+    assert_same_rows(found.where("hops > 0"), expected)
+
+
 def test_components_equal_a_flood_fill(spark, folder):
     neighbours, expected = links_of(folder, both_ways=True), {}
     for talk in neighbours:
@@ -140,7 +179,8 @@ def test_planted_communities_are_found_despite_a_hub(spark, tmp_path):
     links += [(a[0], b[1]) for a, b in pairwise(groups)] + [(talk, "hub") for talk in range(10, 70, 2)]
     folder = write_network(tmp_path, [*range(10, 70), "hub", "alone"], links)
     found = {row[0]: row[1:] for row in tuples(network.related_communities(spark, folder))}
-    assert [found[str(talk)][0] for group in groups for talk in group] == [str(group[0]) for group in groups for _ in group]
+    for group in groups:
+        assert {found[str(talk)][0] for talk in group} == {str(group[0])}
     assert found["alone"] == ("alone", 1, 0, 0)
 
 

@@ -8,9 +8,10 @@ import pytest
 
 from classreel.operators import running_mean, vote_reports
 from classreel.plans import ratings, votes
+from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
 from classreel.sources import schemas
-from tests.support import assert_same_rows, defined, first_half, tuples, write_tables
+from tests.support import assert_same_rows, defined, first_half, read_tables, tuples, write_tables
 
 NOON = datetime(2026, 5, 1, 12, tzinfo=UTC)
 
@@ -66,8 +67,27 @@ def test_ratings_continue_from_the_stored_version_and_apply_no_vote_twice(spark,
         assert_same_rows(result.drop("votes_applied"), [row[:3] for row in defined(awkward_dir, "submit_ratings")])
 
     filed = [version.read(spark) for version in outputs["rating_requests"].history()]
-    rejected = filed[0].union(filed[1]).where("outcome = 'rejected'").select("seq", "talk_id", "rating", "status", "error")
-    assert_same_rows(rejected, [row for row in defined(awkward_dir, "vote_request_validation") if row[3] != 200])
+    assert_same_rows(
+        filed[0].union(filed[1]).where("outcome = 'rejected'").select("seq", "talk_id", "rating", "status", "error"),
+        [row for row in defined(awkward_dir, "vote_request_validation") if row[3] != 200],
+    )
+
+
+def test_the_impact_of_retries_equals_submitting_the_requests_without_them(spark, tables_dir, tmp_path):
+    tables, seen, originals = read_tables(tables_dir), set(), []
+    accepted = {row[0]: row[1:3] for row in defined(tables_dir, "vote_request_validation") if row[3] == 200}
+    for seq, received_at, *rest in tables["write_requests"]:
+        if seq in accepted and (received_at is None or (received_at, accepted[seq]) not in seen):
+            seen.add((received_at, accepted[seq]))
+            originals.append((seq, received_at, *rest))
+    without = defined(write_tables(tmp_path, **tables | {"write_requests": originals}), "submit_ratings")
+    expected = [
+        (talk_id, applied, applied - once, mean, mean_once)
+        for (talk_id, mean, _, applied), (_, mean_once, _, once) in zip(defined(tables_dir, "submit_ratings"), without)
+        if applied > once
+    ]
+    assert expected
+    assert_same_rows(ratings.rating_retry_impact(spark, tables_dir), expected)
 
 
 @pytest.mark.parametrize("job", [votes.running_log_rating, votes.log_vote_append, ratings.vote_receipts])
@@ -84,7 +104,7 @@ def test_the_vote_log_grows_by_each_accepted_vote_once(spark, tmp_path):
         folder = write_tables(tmp_path / str(run), vote_log=log, write_requests=sent[:count])
         answers = votes.log_vote_append(spark, folder, output).select("status", "avg_rating", "total_votes")
         assert_same_rows(answers, [(200, 7.3, 2), (400, None, None)] if count == 2 else [(200, 8.2, 3)])
-    *earlier, stamped = tuples(votes.stored_vote_log(spark, folder, output))
+    *earlier, stamped = tuples(Inputs(spark, folder, store_dir=output).vote_log)
     assert earlier == [*log, (51, "1", None, 7.5, NOON)]
     assert stamped[:4] == (52, "1", None, 10.0) and stamped[4] >= started
 
@@ -111,8 +131,9 @@ def test_small_audiences_are_counted_exactly(spark, tables_dir):
 
 
 def test_large_audiences_are_estimated_closely_and_repeats_change_nothing(spark):
-    cast = spark.range(200_000).selectExpr("'1' AS talk_id", "string(id) AS student_id", "timestamp_seconds(0) AS voted_at")
-    subjects = spark.createDataFrame([("1", ["maths"])], ["talk_id", "subjects"])
+    columns = ["string(id % 2) AS talk_id", "string(id) AS student_id", "timestamp_seconds(0) AS voted_at"]
+    cast = spark.range(200_000).selectExpr(columns)
+    subjects = spark.createDataFrame([("0", ["maths"]), ("1", ["maths"])], ["talk_id", "subjects"])
     estimates = {
         row.students
         for rows in (cast.coalesce(1), cast.union(cast).repartition(5))
@@ -127,7 +148,7 @@ def test_planted_abuse_is_flagged_and_ordinary_use_is_not(spark, tmp_path):
     cast += [(str(i), "fast", 4 + i % 3, NOON + timedelta(seconds=i)) for i in range(9)]
     cast += [(str(i), "shared", 4 + i % 3, NOON + i * hour) for i in range(90)]
     cast += [(str(i), "monotone", 5, None) for i in range(25)]
-    cast += [(talk_id, name, rating, NOON + i * hour) for talk_id, name, rating in [("1", "fan", 10), ("2", "foe", 1)] for i in range(8)]
+    cast += [(*push, NOON + i * hour) for push in [("1", "fan", 10), ("2", "foe", 1)] for i in range(8)]
     cast += [("3", "retrying", 10, NOON)] * 30 + [("4", "agreeing", 5 + i % 2, NOON + i * hour) for i in range(8)]
     folder = write_tables(
         tmp_path,

@@ -61,7 +61,8 @@ def test_running_totals_in_blocks_equal_a_plain_window(skewed, split_hot_keys):
     so_far = Window.partitionBy("key").orderBy("seq")
     totals = running_totals(skewed, "key", "seq", n=F.lit(1), total=F.col("amount"))
     assert "_block" in executed_plan(totals)
-    assert_same_rows(totals, skewed.withColumns({"n": F.count("*").over(so_far), "total": F.sum("amount").over(so_far)}))
+    plain = skewed.withColumns({"n": F.count("*").over(so_far), "total": F.sum("amount").over(so_far)})
+    assert_same_rows(totals, plain)
 
 
 def test_next_in_blocks_equals_a_plain_window(skewed, split_hot_keys):
@@ -73,7 +74,8 @@ def test_next_in_blocks_equals_a_plain_window(skewed, split_hot_keys):
 def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets):
     draw = random.Random(min_baskets)
     contents = [sorted(draw.sample(range(40), size)) for size in [40, 38, 30, 30, 22, 15, 9, 5, 5, 4, 4, 3, 2, 1]]
-    members = spark.createDataFrame([(i, item) for i, items in enumerate(contents) for item in items], ["basket", "item"])
+    rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    members = spark.createDataFrame(rows, ["basket", "item"])
     counts = Counter(pair for items in contents for pair in combinations(items, 2))
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert_same_rows(baskets.frequent_pairs(members, min_baskets, chunk_items=4), expected)

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from classreel.plans.outputs import ConcurrentWriteError, RequestBatch
+from classreel.session import side_by_side
 from classreel.sources import workspace
 from classreel.sources.documents import DocumentKeyError, scan_documents, write_documents
 from classreel.sources.keyed import KeyedTable
@@ -29,7 +32,7 @@ def test_a_new_version_replaces_the_one_it_was_computed_from(spark, table):
 def test_a_failed_write_leaves_the_earlier_version_current(spark, table):
     table.write(spark.range(1))
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")))
+        table.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
     assert_same_rows(table.read(), [(0,)])
 
 
@@ -63,13 +66,36 @@ def test_keyed_rows_follow_their_last_change_across_snapshots_and_repeats(spark,
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 3
 
 
+def test_a_batch_is_refused_if_another_job_has_stored_a_version_meanwhile(spark, table):
+    sent = spark.createDataFrame([(1, "a"), (2, "b")], ["seq", "route"])
+    slow, quick = RequestBatch(table, sent, ["a"]), RequestBatch(table, sent, ["b"])
+    quick.commit(spark.range(1))
+    with pytest.raises(ConcurrentWriteError):
+        slow.commit(spark.range(2))
+    assert table.latest().properties["last_seq"] == {"b": 2}
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return Path(urlparse(workspace.materialize(spark.range(1), "test").inputFiles()[0]).path)
+
+    outside = scratch_file()
+    with pytest.raises(ZeroDivisionError), workspace.scratch_scope(spark):
+        inside = [scratch_file(), *side_by_side(spark, scratch_file, scratch_file)]
+        assert all(file.exists() for file in inside)
+        side_by_side(spark, lambda: 1 / 0)
+    assert outside.exists()
+    assert not any(file.parent.exists() for file in inside)
+
+
 def stand_in_session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: setting})
 
 
-def test_intermediate_tables_go_to_the_configured_folder():
-    assert workspace.scratch_folder(stand_in_session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/classreel/")
+def test_intermediate_tables_go_to_the_configured_folder(spark):
+    assert workspace.checkpoint_root(stand_in_session("yarn", "hdfs:///shared")) == "hdfs:///shared"
+    assert workspace.scratch_folder(spark, "x").startswith(workspace.checkpoint_root(spark))
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

@@ -1,10 +1,12 @@
 """Streams end in the state of their batch forms, wherever batches are cut and whenever they are stopped."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from classreel.sources.versioned import VersionedTable
 from classreel.streaming import catalog, classrooms, ratings, votes
+from classreel.streaming.feed import Feed
 from tests.support import assert_same_rows, defined, exported_tables, first_half, write_tables
 
 # Each stream with the table that it reads and the one that it writes last in a batch.
@@ -36,11 +38,20 @@ def stop_after_writing(monkeypatch, table_name, run):
 @pytest.mark.parametrize(("job", "source", "target"), STREAMS)
 def test_a_stopped_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, source, target):
     output = str(tmp_path / "out")
-    job(spark, first_half(awkward_dir, source, tmp_path / "half"), output, batches=1)
-    stop_after_writing(monkeypatch, target, lambda: job(spark, awkward_dir, output, batches=4))
+    job(spark, first_half(awkward_dir, source, tmp_path / "half"), output, Feed(batches=1))
+    stop_after_writing(monkeypatch, target, lambda: job(spark, awkward_dir, output, Feed(batches=4)))
     for _ in range(2):
-        assert_same_rows(job(spark, awkward_dir, output, batches=1), defined(awkward_dir, job.__name__))
-    assert len(list((tmp_path / "out/checkpoint/commits").glob("[0-9]*"))) == 3
+        assert_same_rows(job(spark, awkward_dir, output, Feed(batches=1)), defined(awkward_dir, job.__name__))
+    assert len(list((tmp_path / "out" / job.__name__ / "checkpoint/commits").glob("[0-9]*"))) == 3
+
+
+def test_files_are_streamed_where_they_arrive(spark, awkward_dir, empty_dir, tmp_path):
+    log, arrivals = pq.read_table(f"{awkward_dir}/vote_log.parquet"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    for name, part in {"early": log[:300], "late": log[300:]}.items():
+        pq.write_table(part, arrivals / f"{name}.parquet")
+        summary = votes.stream_rating_summary(spark, empty_dir, str(tmp_path / "out"), Feed(arrivals_dir=str(arrivals)))
+    assert_same_rows(summary, defined(awkward_dir, "stream_rating_summary"))
 
 
 def catalog_of_files(folder, scratch):
@@ -53,7 +64,7 @@ def test_the_live_catalog_equals_the_catalog_of_all_files(spark, sample_dir, tmp
 
 def test_the_live_catalog_is_right_in_between_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     def ingest(folder, batches):
-        return catalog.stream_catalog_ingest(spark, folder, str(tmp_path / "out"), batches)
+        return catalog.stream_catalog_ingest(spark, folder, str(tmp_path / "out"), Feed(batches))
 
     half = first_half(awkward_dir, "export_files", tmp_path / "half")
     assert_same_rows(ingest(half, 2), catalog_of_files(half, tmp_path / "so far"))

@@ -54,10 +54,11 @@ def test_subjects_outrank_rating_which_outranks_tags(spark, folder):
 
 
 def test_the_list_length_can_be_chosen(spark, folder):
-    assert_same_rows(watch_next(spark, folder, list_length=1).select("source_id", "id"), [("1", "2"), ("2", "1"), ("7", "9")])
+    first_choices = watch_next(spark, folder, list_length=1)
+    assert_same_rows(first_choices.select("source_id", "id"), [("1", "2"), ("2", "1"), ("7", "9")])
 
 
 def test_talks_with_too_many_tags_to_carry_score_the_same(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    by_join = overlap_scores(inputs.candidates, inputs.subjects, inputs["talk_tags"], max_carried_tags=3)
-    assert_same_rows(by_join, inputs.scored_candidates)
+    tables = (inputs.candidates, inputs.subjects, inputs.subjects, inputs.tags)
+    assert_same_rows(overlap_scores(*tables, max_carried_tags=3), overlap_scores(*tables))

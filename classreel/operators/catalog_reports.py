@@ -18,6 +18,8 @@ QUANTILE_ACCURACY = 2_000
 def export_integrity(exports: Exports) -> DataFrame:
     """One row per export with its null ids, repeated rows, orphans, conflicting ids and the talks it lacks."""
     talks = distinct_ids(exports.talks).withColumn("is_talk", F.lit(True))
+    # Descriptions only have to be told apart, which a digest does without shuffling them.
+    exports = exports._replace(talk_details=exports.talk_details.withColumn("description", F.md5("description")))
     per_id = union_all(
         rows.groupBy(rows.columns)
         .count()

@@ -12,6 +12,8 @@ from classreel.operators.vote_log import exact_mean, vote_totals
 
 # Distinct students are counted exactly up to 2 ** 14 and with a standard error of 0.8% beyond.
 _SKETCH_SIZE_LOG2 = 14
+# The sketches of one subject and month, of which every task makes one, are merged in this many parts first.
+_MERGE_PARTS = 256
 
 
 def subject_top_talks(votes: DataFrame, subjects: DataFrame, list_length: int = 10, min_votes: int = 5) -> DataFrame:
@@ -78,7 +80,8 @@ def subject_audience(votes: DataFrame, subjects: DataFrame) -> DataFrame:
     dated = votes.select("talk_id", "student_id", month_label(utc_date(F.col("voted_at"))).alias("month"))
     return (
         lookup(dated, subject_members(subjects), "talk_id")
-        .groupBy("subject", "month")
+        .withColumn("part", F.spark_partition_id() % _MERGE_PARTS)
+        .groupBy("subject", "month", "part")
         .agg(F.count("*").alias("votes"), F.theta_sketch_agg("student_id", _SKETCH_SIZE_LOG2).alias("sketch"))
         .withColumn("vote_month", F.explode(F.array("month", F.lit(ALL))))
         .groupBy("subject", "vote_month")

@@ -10,7 +10,9 @@ from classreel.sources.filesystem import FileSystem
 from classreel.sources.tables import Exports, empty_table, require_columns, union_all
 
 # Small files are landed in packs of about this size, so that the number of files follows the volume of data.
-PACK_BYTES = 16 << 20
+PACK_BYTES = 32 << 20
+# Packs shrink down to this size if there would otherwise be fewer packs than cores.
+MIN_PACK_BYTES = 2 << 20
 
 # Header names of each export, in the order of its table's columns.
 HEADERS = {
@@ -21,8 +23,12 @@ HEADERS = {
     "related_videos": ["id", "slug"],
 }
 
-_HEADER_LINE = r"\A\x{FEFF}?[\r\n]*+([^\r\n]*+)"
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# Spark fails on a record with more fields than this, so the limit lies far beyond what a broken line has.
+_MAX_FIELDS = 1 << 20
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_HEADER_LINE = r"\A\x{FEFF}?[\r\n]*+([^\r\n]*+)(?:\r?\n)*+"
+_QUOTED_FIELD = r'(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"'
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -30,17 +36,18 @@ def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
     Files with different headers are an error, because Spark would otherwise mix up their columns silently.
     """
-    return spark.read.csv(path, header=True, enforceSchema=False, recursiveFileLookup=True, **options)
+    reader = spark.read.options(header=True, enforceSchema=False, recursiveFileLookup=True, maxColumns=_MAX_FIELDS)
+    return reader.csv(path, **options)
 
 
-def scan_csv_quoted(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_quoted(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files in which a quote inside a quoted field is doubled."""
-    return scan_csv(spark, path, escape='"')
+    return scan_csv(spark, path, **_DOUBLED_QUOTES, **options)
 
 
-def scan_csv_multiline(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_multiline(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files with doubled quotes whose fields may span lines. Such a file is read by one task."""
-    return scan_csv(spark, path, escape='"', multiLine=True)
+    return scan_csv_quoted(spark, path, multiLine=True, **options)
 
 
 SCANNERS = {
@@ -52,9 +59,9 @@ SCANNERS = {
 }
 
 
-def read_export(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, dataset: str, **options) -> DataFrame:
     """Read one export from a file or folder in its dialect, picking its columns by header name."""
-    records = SCANNERS[dataset](spark, path)
+    records = SCANNERS[dataset](spark, path, **options)
     require_columns(records, HEADERS[dataset], path)
     return records.select(HEADERS[dataset]).toDF(*schemas.EXPORTS[dataset].names)
 
@@ -67,8 +74,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> Exports:
 def read_landed(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """Read one export from a folder that ``land_files`` filled."""
     root = f"{folder}/dataset={dataset}"
-    layouts = [read_export(spark, f"{root}/{name}", dataset) for name in FileSystem(spark, root).names_in(root)]
-    return union_all(layouts) if layouts else empty_table(spark, schemas.EXPORTS[dataset])
+    layouts = FileSystem(spark, root).names_in(root)
+    if not layouts:
+        return empty_table(spark, schemas.EXPORTS[dataset])
+    return union_all(read_export(spark, f"{root}/{layout}", dataset, lineSep="\n") for layout in layouts)
 
 
 def land_files(
@@ -76,16 +85,17 @@ def land_files(
 ) -> DataFrame:
     """Write the ``csv_text`` of ``files`` as UTF-8 CSV files into a new folder, and return the unusable ones.
 
-    There is one sub-folder per export and order of columns. A file whose header lacks a needed column is not
-    landed; it is returned with its ``missing_columns``. Large files are landed alone, and so are files whose
-    unclosed quote would swallow the records of the next file in a pack.
+    There is one sub-folder per export and order of columns, and all records end in LF. A file whose header lacks a
+    needed column is not landed; it is returned with its ``missing_columns``. Large files are landed alone, and so
+    are files whose unclosed quote would swallow the records of the next file in a pack.
     """
     described = _with_header(files.where(F.col("dataset").isin(*datasets) & F.col("csv_text").isNotNull()))
     is_usable = F.size("missing_columns") == 0
     usable = _with_records(described.where(is_usable))
 
     size = F.octet_length("csv_text")
-    pack_count = described.agg(F.floor(F.sum(size) / pack_bytes) + 1).scalar()
+    for_all_cores = F.least(F.sum(size) / MIN_PACK_BYTES, F.lit(files.sparkSession.sparkContext.defaultParallelism))
+    pack_count = described.agg(F.floor(F.greatest(F.sum(size) / pack_bytes, for_all_cores)) + 1).scalar()
     pack = F.concat(F.lit("pack-"), F.pmod(F.xxhash64("file_id"), pack_count))
     alone = F.concat(F.lit("file-"), F.col("file_id"))
     (
@@ -119,17 +129,17 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _with_records(files: DataFrame) -> DataFrame:
-    """Add ``records``, the text from the header's line end on, and ``has_stray_quote``."""
-    body = F.regexp_replace("csv_text", _HEADER_LINE, "")
+    """Add ``records``, the text after the header, and ``has_stray_quote``. The header and all records end in LF."""
+    body = F.concat(F.regexp_replace("csv_text", _HEADER_LINE, ""), F.lit("\n"))
     spans_lines = F.col("dataset").isin([name for name, scan in SCANNERS.items() if scan is scan_csv_multiline])
-    quoted = rf"(?<=[,\n]){_QUOTED_FIELD}"
-    # The multi-line reader takes the first line end of a file for the only kind in it.
-    with_lf_ends = F.regexp_replace(body, rf"({quoted})|\r(?=\n)", "$1")
-    # The line reader skips a line of only spaces, although it is a record.
-    with_blanks_quoted = F.regexp_replace(body, r"\n([ \t]++)(?=[\r\n]|\z)", '\n"$1"')
+    multiline_records = F.regexp_replace(body, rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
+    # The line reader skips a line of only blanks, although it is a record. An empty last field prevents that.
+    line_records = F.regexp_replace(body, r"(?<!\A)(?:\r?\n)++", ",\n")
+    unquoted = F.regexp_replace(body, rf"{_QUOTED_FIELD}(?=[,\r\n])", "")
     return files.withColumns(
         {
-            "records": F.when(spans_lines, with_lf_ends).otherwise(with_blanks_quoted),
-            "has_stray_quote": spans_lines & F.regexp_replace(body, rf"{quoted}(?=[,\r\n]|\z)", "").contains('"'),
+            "header": F.concat("header", F.when(spans_lines, "\n").otherwise(",line_end\n")),
+            "records": F.when(spans_lines, multiline_records).otherwise(line_records),
+            "has_stray_quote": spans_lines & unquoted.contains('"'),
         }
     )

@@ -1,10 +1,13 @@
 """The three CSV dialects, and landing files. The broken files here are made up for the tests."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from classreel.sources import csv_exports, schemas
 from classreel.sources.tables import MissingColumnsError
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 DETAILS_HEADER = "id,description,duration,publishedAt"
 
@@ -45,6 +48,39 @@ def test_fields_span_lines_under_mixed_line_ends(land):
     assert_same_rows(details, [("1", "a\r\n\nb", "5", "x"), ("2", "c", "6", "y"), ("3", "d", "7", "z")])
 
 
+@pytest.mark.parametrize(
+    ("dataset", "inner_quote", "special"),
+    [("talks", '""', ["\\"]), ("talk_details", '""', ["\\", "\n", "\r\n"]), ("talk_tags", '\\"', [])],
+)
+def test_any_records_come_back_as_they_were_written(land, dataset, inner_quote, special):
+    draw, header = random.Random(0), csv_exports.HEADERS[dataset]
+    pieces = [*special, *'"",, #\'\t\f\0aé\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}', "\rb", "null"]
+
+    def field(value):
+        must_quote = set(value) & set('",\n')
+        return '"' + value.replace('"', inner_quote) + '"' if must_quote or draw.random() < 0.2 else value
+
+    texts, expected = [], []
+    for _ in range(40):
+        lines = [",".join(header)]
+        for _ in range(25):
+            values = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.randint(1, 6))]
+            lines.append(",".join(map(field, values)))
+            padded = [value or None for value in values] + [None] * len(header)
+            expected += [tuple(padded[: len(header)])] if lines[-1] else []
+        line_end = draw.choice(["\n", "\r\n"])
+        texts.append(line_end.join(lines) + draw.choice(["", line_end]))
+    assert Counter(tuples(land(dataset, *texts)[0])) == Counter(expected)
+
+
+@pytest.mark.parametrize("dataset", ["talks", "talk_details", "talk_tags"])
+def test_garbage_never_fails_the_scan(land, dataset):
+    draw, header = random.Random(0), ",".join(csv_exports.HEADERS[dataset])
+    bodies = ["".join(draw.choices('""",,\\\\ a\r\n', k=200)) for _ in range(20)] + ["," * 30_000, "sound"]
+    records, _ = land(dataset, *(f"{header}\n{body}" for body in bodies))
+    assert [row[0] for row in tuples(records)].count("sound") == 1
+
+
 def test_an_unclosed_quote_harms_no_other_file(land):
     sound = [f'{DETAILS_HEADER}\n{number},"fine",5,x' for number in range(6)]
     details, _ = land("talk_details", *sound[:3], f'{DETAILS_HEADER}\nbad,"never closed,5,x\n', *sound[3:])

@@ -1,5 +1,8 @@
 """What raw request bodies are taken to mean. The corrupted bodies are made up for the tests."""
 
+import json
+import random
+
 from classreel.operators import requests
 from classreel.sources import schemas
 from tests.support import tuples
@@ -43,6 +46,39 @@ def test_only_exactly_one_strict_json_object_is_well_formed(spark):
     assert judge_votes(spark, bodies) == dict.fromkeys(bodies, (None, None, 500))
 
 
+def judged_by_python(body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        fields = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return None, None, 500
+    if not isinstance(fields, dict):
+        return None, None, 500
+    talk_id = str(fields["id"]) if type(fields.get("id")) in (str, int) else None
+    rating = float(fields["rating"]) if type(fields.get("rating")) in (int, float) else None
+    if not talk_id or fields.get("rating") is None:
+        return talk_id, rating, 400
+    if rating is None:
+        return talk_id, rating, 500
+    return talk_id, rating, 400 if not 1 <= rating <= 10 else 200 if talk_id == "1" else 404
+
+
+def test_damaged_bodies_are_judged_as_a_strict_parser_judges_them(spark):
+    draw = random.Random(0)
+    ids = ["1", '"1"', '"\\u0031"', "-0", "1e0", "10.0", "99999999999999999999", "[1]", '{"id":1,"id":2}', '"é\\n"']
+    ratings = ["7", "7.35", "1e1", "0.1e1", "1e999", "-0.0", "9.99999999999999999999", '"7"', "null", "false", "{}"]
+    bodies = set()
+    while len(bodies) < 4000:
+        body = f'{{"id": {draw.choice(ids)},"x":[{{"a":null,"a":"b"}}],"rating":{draw.choice(ratings)}}}'
+        for _ in range(draw.randrange(3)):
+            at = draw.randrange(len(body) + 1)
+            body = body[:at] + draw.choice(["", *'{}[]",:\\ \t\n\f01.e-+/']) + body[at + draw.randrange(2) :]
+        bodies.add(body)
+    assert judge_votes(spark, sorted(bodies)) == {body: judged_by_python(body) for body in bodies}
+
+
 def test_only_an_absent_date_gets_the_default(spark):
     bodies = ["{}", '{"date":null}', '{"date":""}', '{"date":20260301}', '{"date":[]}', "{"]
     parsed = requests.parse_assignments(sent(spark, "assign_video", bodies)).select("seq", "date_text")

@@ -1,13 +1,20 @@
-"""Exact overlap counts between sets (a talk's tags, a class's videos) when a few of the sets are huge."""
+"""Exact overlap counts between sets (a talk's tags, a class's videos) when some sets are huge or often copied.
 
-from pyspark.sql import DataFrame
+Two items are paired only within a basket that holds both, and never in the basket that would cost the most: pairs
+that matter are met elsewhere, and the large basket is merely asked whether it holds them too.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.operators.skew import lookup, spread, top_k, with_group_size
+from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize
 
 # Baskets are paired up in chunks of about this many items.
 CHUNK_ITEMS = 64
+# In a search for best partners, baskets beyond this size are not paired up item by item at all.
+GIANT_ITEMS = 2_000
 
 
 def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str) -> DataFrame:
@@ -29,23 +36,21 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str)
 def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """The pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with the exact count ``baskets``.
 
-    ``members`` holds distinct rows of ``basket`` and ``item``. Rare items are dropped first. Every item then sits
-    out its ``min_baskets - 1`` largest oversized baskets: a frequent pair still meets in the smallest basket it
-    shares (prefix filtering), so one giant basket proposes no pairs at all. The baskets that were sat out are
-    probed afterwards, for the proposed pairs only.
+    ``members`` holds distinct rows of ``basket`` and ``item``. Rare items are dropped first, and copies of a basket
+    are counted instead of paired again. Every item then sits out its ``min_baskets - 1`` largest oversized baskets:
+    a frequent pair still meets in the smallest basket it shares (prefix filtering), so one giant basket proposes no
+    pairs at all. The baskets that were sat out are probed afterwards, for the proposed pairs only.
     """
     frequent = with_group_size(members, "item", "support").where(F.col("support") >= min_baskets).drop("support")
-    frequent = materialize(frequent, "basket-members")
-    oversized = frequent.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > chunk_items)
-    in_oversized = lookup(frequent, oversized, "basket")
+    frequent = materialize(frequent, "frequent-members")
+    members = materialize(lookup(frequent, _weighted_baskets(frequent, min_baskets), "basket"), "basket-members")
+
+    in_oversized = members.where(F.col("size") > chunk_items)
     largest = top_k(in_oversized, "item", [F.desc("size"), "basket"], min_baskets)
     sat_out = largest.where(F.col("rank") < min_baskets).select("basket", "item")
+    proposed = _count_pairs(members.join(sat_out, ["basket", "item"], "anti"), chunk_items)
 
-    taking_part = lookup(frequent.join(sat_out, ["basket", "item"], "anti"), oversized, "basket", "left")
-    proposed = _count_pairs(taking_part, chunk_items)
-
-    both_ways = "inline(array(struct(item_a AS item, item_b AS other), struct(item_b AS item, item_a AS other)))"
-    probes = lookup(proposed.selectExpr("item_a", "item_b", both_ways), sat_out, "item")
+    probes = lookup(_from_both_sides(proposed), sat_out, "item")
     confirmed = (
         lookup(probes, in_oversized.selectExpr("basket", "item AS other"), ["basket", "other"], "semi")
         .groupBy("item_a", "item_b")
@@ -58,11 +63,66 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUN
     )
 
 
+def best_partners(members: DataFrame, k: int, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
+    """For each ``item``, the ``k`` ``other`` items with which it shares most ``baskets``, by ``rank``.
+
+    They must share at least ``min_baskets``; ties go to the least item. As long as there are fewer giant baskets
+    than that, the frequent pairs are few enough to list. Otherwise all items of the giants are frequent partners of
+    each other, and only the best of them are ever named.
+    """
+    giants = members.groupBy("basket").count().where(F.col("count") > giant_items).select("basket")
+    if giants.count() < min_baskets:
+        partners = _from_both_sides(frequent_pairs(members, min_baskets))
+    else:
+        partners = _partners_despite_giants(members, materialize(giants, "giant-baskets"), k)
+    partners = partners.select("item", "other", "baskets").where(F.col("baskets") >= min_baskets)
+    return top_k(partners, "item", [F.desc("baskets"), "other"], k)
+
+
+def _partners_despite_giants(members: DataFrame, giants: DataFrame, k: int) -> DataFrame:
+    """Exact counts for each item's partners in ordinary baskets and for its ``k`` best by the giants alone.
+
+    Items that lie in the same giants are one ``kind``, and the giants cannot tell them apart. So the giants pair up
+    kinds, not items, and each kind is stood for by its least items.
+    """
+    in_giants = lookup(members, giants, "basket", "semi")
+    kinds = materialize(in_giants.groupBy("item").agg(_fingerprint("basket").alias("kind")), "item-kinds")
+    kind_members = materialize(lookup(in_giants, kinds, "item").select("basket", "kind").distinct(), "kind-members")
+    across = _from_both_sides(frequent_pairs(kind_members.toDF("basket", "item"), 1))
+    within = kind_members.groupBy("kind").count().selectExpr("kind AS item", "kind AS other", "count AS baskets")
+    overlaps = union_all([across, within]).selectExpr("item AS kind", "other AS other_kind", "baskets AS giants")
+    overlaps = materialize(overlaps, "kind-overlaps")
+
+    # One spare place makes up for the item itself.
+    stand_ins = top_k(kinds, "kind", ["item"], k + 1).selectExpr("kind AS other_kind", "item AS other")
+    best = top_k(lookup(overlaps, stand_ins, "other_kind"), "kind", [F.desc("giants"), "other"], k + 1)
+    by_giants = lookup(kinds, best, "kind").where("item != other")
+    by_others = (
+        _from_both_sides(frequent_pairs(lookup(members, giants, "basket", "anti"), 1))
+        .transform(lookup, kinds, "item", "left")
+        .transform(lookup, kinds.toDF("other", "other_kind"), "other", "left")
+        .transform(lookup, overlaps, ["kind", "other_kind"], "left")
+    )
+    shared = F.expr("max(coalesce(baskets, 0) + coalesce(giants, 0))").alias("baskets")
+    return union_all([by_giants, by_others]).groupBy("item", "other").agg(shared)
+
+
+def _weighted_baskets(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The baskets that hold a pair, with ``size`` and ``weight``.
+
+    Of equal baskets only ``min_baskets`` are kept. The last of those, which no item sits out, weighs for the rest.
+    """
+    baskets = members.groupBy("basket").agg(F.count("*").alias("size"), _fingerprint("item").alias("content"))
+    copied = with_group_size(baskets.where("size > 1"), "content", "copies")
+    weight = F.when(F.col("rank") == min_baskets, F.col("copies") - min_baskets + 1).otherwise(1)
+    return top_k(copied, "content", ["basket"], min_baskets).select("basket", "size", weight.alias("weight"))
+
+
 def _count_pairs(members: DataFrame, chunk_items: int) -> DataFrame:
     """Count co-occurrences in tiles of one chunk against another, so a large basket is shared among tasks."""
     chunks = (
-        members.withColumn("chunks", F.ceil(F.coalesce("size", F.lit(1)) / chunk_items))
-        .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
+        members.withColumn("chunks", F.ceil(F.col("size") / chunk_items))
+        .groupBy("basket", "weight", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
         .agg(F.collect_list("item").alias("items"))
     )
     tiles = (
@@ -71,10 +131,19 @@ def _count_pairs(members: DataFrame, chunk_items: int) -> DataFrame:
         .transform(spread, "basket", "chunk", "partner")
     )
     counts = (
-        tiles.selectExpr("chunk = partner AS is_diagonal", "explode(items) AS item", "others")
-        .selectExpr("is_diagonal", "item", "explode(others) AS other")
+        tiles.selectExpr("weight", "chunk = partner AS is_diagonal", "explode(items) AS item", "others")
+        .selectExpr("weight", "is_diagonal", "item", "explode(others) AS other")
         .where("NOT is_diagonal OR item < other")
         .groupBy(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
-        .agg(F.count("*").alias("baskets"))
+        .agg(F.sum("weight").alias("baskets"))
     )
     return materialize(counts, "basket-pairs")
+
+
+def _from_both_sides(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("*", "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
+
+
+def _fingerprint(column: str) -> Column:
+    """Aggregate a group's distinct values into 128 bits that are equal for equal sets."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in ("high", "low")))

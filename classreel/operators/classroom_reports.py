@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classreel.functions.dates import calendar_date, month_label, utc_date
 from classreel.functions.text import duration_seconds, is_filled
-from classreel.operators.baskets import frequent_pairs, shared_items
+from classreel.operators.baskets import best_partners, shared_items
 from classreel.operators.classroom_views import (
     UNKNOWN_TEACHER,
     assignment_entries,
@@ -16,7 +16,7 @@ from classreel.operators.classroom_views import (
     student_ids,
     video_ids,
 )
-from classreel.operators.skew import lookup, top_k
+from classreel.operators.skew import lookup, spread, top_k
 from classreel.operators.taxonomy import FALLBACK_SUBJECT
 from classreel.operators.vote_log import exact_mean, vote_totals
 from classreel.operators.watch_next import LIST_LENGTH
@@ -49,10 +49,16 @@ def class_participation(classrooms: DataFrame, votes: DataFrame) -> DataFrame:
 
 def pending_talks(classrooms: DataFrame, votes: DataFrame) -> DataFrame:
     """For each student, the videos ``assigned`` in all their classes, how many they ``rated``, and the rest."""
-    due = lookup(class_members(classrooms), class_videos(classrooms), "class_id", "left").drop("class_id").distinct()
-    rated = votes.selectExpr("student_id", "talk_id AS video_id", "true AS is_rated").distinct()
+    # A large class's students are dealt out before each of them is paired with its videos.
+    members = spread(class_members(classrooms), "class_id", "student_id")
+    lists = classrooms.select("class_id", F.array_distinct(video_ids()).alias("videos"))
+    due = lookup(members, lists, "class_id").selectExpr("student_id", "explode_outer(videos) AS video_id")
+    rated = votes.selectExpr("student_id", "talk_id AS video_id", "true AS is_rated")
     return (
-        due.join(rated, ["student_id", "video_id"], "left")
+        union_all([due.withColumn("is_due", F.lit(True)), rated])
+        .groupBy("student_id", "video_id")
+        .agg(F.max("is_due").alias("is_due"), F.max("is_rated").alias("is_rated"))
+        .where("is_due")
         .groupBy("student_id")
         .agg(
             F.count("video_id").alias("assigned"),
@@ -103,14 +109,10 @@ def class_suggestions(classrooms: DataFrame, ranked: DataFrame, list_length: int
 def co_assigned(classrooms: DataFrame, list_length: int = LIST_LENGTH, min_classes: int = 2) -> DataFrame:
     """For each video, the videos that share the most classes with it, and at least ``min_classes``."""
     videos = class_videos(classrooms)
-    pairs = frequent_pairs(videos.toDF("basket", "item"), min_classes)
-    partners = pairs.selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (video_id, other_id)", "baskets AS shared_classes"
-    )
     return (
-        top_k(partners, "video_id", [F.desc("shared_classes"), "other_id"], list_length)
+        best_partners(videos.toDF("basket", "item"), list_length, min_classes)
+        .selectExpr("item AS video_id", "rank", "other AS other_id", "baskets AS shared_classes")
         .join(videos.groupBy("video_id").agg(F.count("*").alias("video_classes")), "video_id")
-        .select("video_id", "rank", "other_id", "shared_classes", "video_classes")
     )
 
 

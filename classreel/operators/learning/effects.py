@@ -14,11 +14,15 @@ PENALTY = 5.0
 
 @dataclass(frozen=True)
 class Effects:
-    """A rating is about ``mean + talk_effect + student_effect``. ``talks`` also has ``total_votes``."""
+    """A rating is about ``mean + talk_effect + student_effect``. ``talks`` also has ``total_votes``.
+
+    ``cells`` is what they were fitted to: per talk and student, ``n`` votes and their summed ``excess`` over the mean.
+    """
 
     mean: float | None
     talks: DataFrame
     students: DataFrame
+    cells: DataFrame
 
 
 def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0.004) -> Effects:
@@ -81,7 +85,7 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
         )
 
     talks = talks.select("talk_id", "total_votes", "talk_effect")
-    return Effects(found["mean"], talks, student_means(talks, "excess - n * talk_effect"))
+    return Effects(found["mean"], talks, student_means(talks, "excess - n * talk_effect"), cells)
 
 
 def adjusted_ratings(votes: DataFrame, penalty: float = PENALTY) -> DataFrame:

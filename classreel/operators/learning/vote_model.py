@@ -27,10 +27,10 @@ def fit_vote_model(votes: DataFrame, subjects: DataFrame) -> DataFrame:
     taste = (F.col("excess") - F.col("votes") * F.col("student_effect")) / (F.col("votes") + TASTE_PENALTY)
     tastes = F.collect_list(F.when(F.col("subject").isNotNull(), F.struct("subject", taste)))
     students = (
-        lookup(votes, talks, "talk_id")
+        lookup(effects.cells, talks, "talk_id")
         .withColumn("subject", F.explode_outer("subjects"))
         .groupBy("student_id", "subject")
-        .agg(F.count("*").alias("votes"), F.sum(F.col("rating") - mean - F.col("value")).alias("excess"))
+        .agg(F.sum("n").alias("votes"), F.expr("sum(excess - n * value)").alias("excess"))
         .join(effects.students, "student_id")
         .groupBy("student_id", F.col("student_effect").alias("value"))
         .agg(F.map_from_entries(tastes).alias("tastes"))

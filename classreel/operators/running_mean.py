@@ -20,12 +20,8 @@ _HALF_TENTH = 0.05
 
 
 def moving_votes(stored: DataFrame) -> int:
-    """How many of a talk's next votes can change its mean at most: 202 unless a stored mean is far off the scale."""
-    mean = F.col("avg_rating")
-    finite = stored.where(F.abs(mean) < math.inf)
-    widest = finite.agg(F.max(F.greatest(mean - MIN_RATING, MAX_RATING - mean))).first()[0]
-    gap = max(widest or 0, MAX_RATING) + _HALF_TENTH
-    return math.floor(min(gap / _HALF_TENTH + 1, 2**31 - 1))
+    """How many of any talk's next votes can change its mean at most: 202 unless a stored mean is off the scale."""
+    return stored.agg(F.coalesce(F.max(_horizon(F.col("avg_rating"))), _horizon(F.lit(0.0)))).first()[0]
 
 
 def fold_ratings(stored: DataFrame, votes: DataFrame, horizon: int | None = None) -> DataFrame:
@@ -56,16 +52,15 @@ def update_ratings(stored: DataFrame, folded: DataFrame) -> DataFrame:
 
 def vote_receipts(stored: DataFrame, votes: DataFrame) -> DataFrame:
     """For each vote, the talk's mean before (``old_avg``) and after it (``new_avg``), and the new count."""
-    horizon = moving_votes(stored)
-    # Step horizon + 1 stands for all later votes, which leave the last mean as it is.
-    transitions = "transform(means, (mean, i) -> struct(i + 1L, mean, coalesce(get(means, i + 1), mean)))"
-    steps = _mean_history(stored, votes, horizon).selectExpr(
-        "talk_id", "stored_votes", f"inline({transitions}) AS (step, old_avg, new_avg)"
-    )
+    histories = _mean_history(stored, votes, moving_votes(stored)).select("talk_id", "stored_votes", "means")
     numbered = running_totals(votes.select("seq", "talk_id"), "talk_id", "seq", position=F.lit(1))
-    numbered = numbered.withColumn("step", F.least("position", F.lit(horizon + 1)))
-    return lookup(numbered, steps, ["talk_id", "step"]).selectExpr(
-        "seq", "talk_id", "old_avg", "new_avg", "stored_votes + position AS total_votes"
+    # Votes beyond the end of a history leave its last mean as it is.
+    return lookup(numbered, histories, "talk_id").selectExpr(
+        "seq",
+        "talk_id",
+        "means[least(position - 1, size(means) - 1)] AS old_avg",
+        "means[least(position, size(means) - 1)] AS new_avg",
+        "stored_votes + position AS total_votes",
     )
 
 
@@ -111,12 +106,25 @@ def retry_impact(stored: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def _horizon(mean: Column) -> Column:
+    """The number of votes after which no vote can move a mean that starts out as ``mean``."""
+    distance = F.when(F.abs(mean) < math.inf, F.greatest(mean - MIN_RATING, MAX_RATING - mean))
+    widest_gap = F.greatest(distance, F.lit(MAX_RATING)) + _HALF_TENTH
+    return F.least(widest_gap / _HALF_TENTH + 1, F.lit(2**31 - 1)).cast("int")
+
+
 def _mean_history(stored: DataFrame, votes: DataFrame, horizon: int) -> DataFrame:
-    """Per voted talk its totals and ``means``: the stored mean, then the mean after each vote up to ``horizon``."""
+    """Per voted talk its totals and ``means``: the stored mean, then the mean after each vote that can move it."""
     earliest = (
         top_k(votes.select("talk_id", "seq", "rating"), "talk_id", ["seq"], horizon)
+        .join(stored.select("talk_id", "avg_rating", "num_votes"), "talk_id", "left")
+        .where(F.col("rank") <= _horizon(F.col("avg_rating")))
         .groupBy("talk_id")
-        .agg(collect_in_order(F.col("rating"), "seq").alias("ratings"))
+        .agg(
+            F.coalesce(F.first("avg_rating"), F.lit(0.0)).alias("stored_mean"),
+            F.greatest(F.first("num_votes"), F.lit(0)).alias("stored_votes"),
+            collect_in_order(F.col("rating"), "seq").alias("ratings"),
+        )
     )
     totals = votes.groupBy("talk_id").agg(
         F.count("*").alias("votes_applied"), F.sum("rating").alias("rating_sum"), F.max("seq").alias("last_seq")
@@ -126,10 +134,5 @@ def _mean_history(stored: DataFrame, votes: DataFrame, horizon: int) -> DataFram
         count = F.col("stored_votes") + F.size(means)
         return F.concat(means, F.array(round_half_even((F.element_at(means, -1) * (count - 1) + rating) / count)))
 
-    opening = F.array(F.coalesce("avg_rating", F.lit(0.0))).cast("array<double>")
-    return (
-        earliest.join(stored.select("talk_id", "avg_rating", "num_votes"), "talk_id", "left")
-        .withColumn("stored_votes", F.greatest("num_votes", F.lit(0)))
-        .select("talk_id", "stored_votes", F.aggregate("ratings", opening, apply_vote).alias("means"))
-        .join(totals, "talk_id", "left")
-    )
+    means = F.aggregate("ratings", F.array("stored_mean").cast("array<double>"), apply_vote)
+    return earliest.select("talk_id", "stored_votes", means.alias("means")).join(totals, "talk_id", "left")

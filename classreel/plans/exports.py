@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from classreel.operators import catalog, catalog_reports, duplicates
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
-from classreel.sources.csv_exports import land_files, read_landed
+from classreel.session import side_by_side
+from classreel.sources.csv_landing import land_files, read_landed, unusable_files
 from classreel.sources.tables import Exports, union_all
 
 __all__ = [
@@ -68,5 +69,9 @@ def scan_export_files(
 ) -> dict[str, DataFrame]:
     """Land CSV texts under ``landed`` and read them back by export. Unusable files go to ``rejected_files``."""
     folder = f"{outputs.folder}/landed/{uuid4().hex}"
-    outputs["rejected_files"].write(land_files(files, folder, datasets), number=number)
+    side_by_side(
+        outputs.spark,
+        lambda: land_files(files, folder, datasets),
+        lambda: outputs["rejected_files"].write(unusable_files(files, datasets), number=number),
+    )
     return {name: read_landed(outputs.spark, folder, name) for name in datasets}

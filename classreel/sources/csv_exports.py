@@ -1,18 +1,9 @@
-"""The five CSV exports: their three dialects, and landing files that arrive as rows of a table."""
+"""The five CSV exports and their three dialects."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from classreel.sources import schemas
-from classreel.sources.filesystem import FileSystem
-from classreel.sources.tables import Exports, empty_table, require_columns, union_all
-
-# Small files are landed in packs of about this size, so that the number of files follows the volume of data.
-PACK_BYTES = 32 << 20
-# Packs shrink down to this size if there would otherwise be fewer packs than cores.
-MIN_PACK_BYTES = 2 << 20
+from classreel.sources.tables import Exports, require_columns
 
 # Header names of each export, in the order of its table's columns.
 HEADERS = {
@@ -25,10 +16,6 @@ HEADERS = {
 
 # Spark fails on a record with more fields than this, so the limit lies far beyond what a broken line has.
 _MAX_FIELDS = 1 << 20
-_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-_HEADER_LINE = r"\A\x{FEFF}?[\r\n]*+([^\r\n]*+)(?:\r?\n)*+"
-_QUOTED_FIELD = r'(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"'
 
 
 def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -42,7 +29,7 @@ def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def scan_csv_quoted(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read CSV files in which a quote inside a quoted field is doubled."""
-    return scan_csv(spark, path, **_DOUBLED_QUOTES, **options)
+    return scan_csv(spark, path, escape='"', charToEscapeQuoteEscaping='"', **options)
 
 
 def scan_csv_multiline(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -69,77 +56,3 @@ def read_export(spark: SparkSession, path: str, dataset: str, **options) -> Data
 def read_csv_folder(spark: SparkSession, folder: str) -> Exports:
     """Read the five exports from ``<folder>/<export name>.csv``, each a file or a folder of files."""
     return Exports._make(read_export(spark, f"{folder}/{name}.csv", name) for name in Exports._fields)
-
-
-def read_landed(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """Read one export from a folder that ``land_files`` filled."""
-    root = f"{folder}/dataset={dataset}"
-    layouts = FileSystem(spark, root).names_in(root)
-    if not layouts:
-        return empty_table(spark, schemas.EXPORTS[dataset])
-    return union_all(read_export(spark, f"{root}/{layout}", dataset, lineSep="\n") for layout in layouts)
-
-
-def land_files(
-    files: DataFrame, folder: str, datasets: Sequence[str] = Exports._fields, pack_bytes: int = PACK_BYTES
-) -> DataFrame:
-    """Write the ``csv_text`` of ``files`` as UTF-8 CSV files into a new folder, and return the unusable ones.
-
-    There is one sub-folder per export and order of columns, and all records end in LF. A file whose header lacks a
-    needed column is not landed; it is returned with its ``missing_columns``. Large files are landed alone, and so
-    are files whose unclosed quote would swallow the records of the next file in a pack.
-    """
-    described = _with_header(files.where(F.col("dataset").isin(*datasets) & F.col("csv_text").isNotNull()))
-    is_usable = F.size("missing_columns") == 0
-    usable = _with_records(described.where(is_usable))
-
-    size = F.octet_length("csv_text")
-    for_all_cores = F.least(F.sum(size) / MIN_PACK_BYTES, F.lit(files.sparkSession.sparkContext.defaultParallelism))
-    pack_count = described.agg(F.floor(F.greatest(F.sum(size) / pack_bytes, for_all_cores)) + 1).scalar()
-    pack = F.concat(F.lit("pack-"), F.pmod(F.xxhash64("file_id"), pack_count))
-    alone = F.concat(F.lit("file-"), F.col("file_id"))
-    (
-        usable.withColumn("file", F.when(F.col("has_stray_quote") | (size >= pack_bytes), alone).otherwise(pack))
-        .groupBy("dataset", "header", "file")
-        .agg(F.concat("header", F.concat_ws("", F.collect_list("records"))).alias("text"))
-        .select("dataset", F.md5("header").alias("layout"), "file", "text")
-        .write.partitionBy("dataset", "layout", "file")
-        .text(folder)
-    )
-    return described.where(~is_usable).select("file_id", "dataset", "missing_columns", "csv_text")
-
-
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add ``missing_columns`` and a ``header`` in which the columns that nobody reads have neutral names."""
-    line = F.concat(F.regexp_extract("csv_text", _HEADER_LINE, 1), F.lit(","))
-    fields = F.regexp_extract_all(line, F.lit(r'("(?:\\"|""|[^"])*+"|[^,]*+),'))
-    needed = F.coalesce(*(F.when(F.col("dataset") == name, F.lit(names)) for name, names in HEADERS.items()))
-    named = files.withColumns({"names": F.transform(fields, lambda name: F.btrim(name, F.lit('"'))), "needed": needed})
-
-    def landed_name(name: Column, index: Column) -> Column:
-        is_read = F.array_contains("needed", name) & (F.array_position("names", name) == index + 1)
-        return F.when(is_read, name).otherwise(F.concat(F.lit("extra_"), index))
-
-    return named.withColumns(
-        {
-            "header": F.array_join(F.transform("names", landed_name), ","),
-            "missing_columns": F.array_except("needed", "names"),
-        }
-    )
-
-
-def _with_records(files: DataFrame) -> DataFrame:
-    """Add ``records``, the text after the header, and ``has_stray_quote``. The header and all records end in LF."""
-    body = F.concat(F.regexp_replace("csv_text", _HEADER_LINE, ""), F.lit("\n"))
-    spans_lines = F.col("dataset").isin([name for name, scan in SCANNERS.items() if scan is scan_csv_multiline])
-    multiline_records = F.regexp_replace(body, rf"({_QUOTED_FIELD})|\r(?=\n)", "$1")
-    # The line reader skips a line of only blanks, although it is a record. An empty last field prevents that.
-    line_records = F.regexp_replace(body, r"(?<!\A)(?:\r?\n)++", ",\n")
-    unquoted = F.regexp_replace(body, rf"{_QUOTED_FIELD}(?=[,\r\n])", "")
-    return files.withColumns(
-        {
-            "header": F.concat("header", F.when(spans_lines, "\n").otherwise(",line_end\n")),
-            "records": F.when(spans_lines, multiline_records).otherwise(line_records),
-            "has_stray_quote": spans_lines & unquoted.contains('"'),
-        }
-    )

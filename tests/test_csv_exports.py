@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from classreel.sources import csv_exports, schemas
+from classreel.sources import csv_exports, csv_landing, schemas
 from classreel.sources.tables import MissingColumnsError
 from tests.support import assert_same_rows, tuples
 
@@ -17,8 +17,8 @@ def land(spark, tmp_path):
     def land_and_read(dataset, *texts, **options):
         rows = [(file_id, dataset, text) for file_id, text in enumerate(texts)]
         files = spark.createDataFrame(rows, schemas.TABLES["export_files"])
-        rejected = csv_exports.land_files(files, str(tmp_path / "landed"), **options)
-        return csv_exports.read_landed(spark, str(tmp_path / "landed"), dataset), rejected
+        csv_landing.land_files(files, str(tmp_path / "landed"), **options)
+        return csv_landing.read_landed(spark, str(tmp_path / "landed"), dataset), csv_landing.unusable_files(files)
 
     return land_and_read
 

@@ -70,17 +70,40 @@ def test_next_in_blocks_equals_a_plain_window(skewed, split_hot_keys):
     assert_same_rows(with_next(skewed, "key", "seq", "next"), plain)
 
 
-@pytest.mark.parametrize("min_baskets", [1, 2, 5])
-def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets):
-    draw = random.Random(min_baskets)
+def random_baskets(spark, seed):
+    """Baskets of all sizes, some of them copied, and the number of baskets that hold each pair."""
+    draw = random.Random(seed)
     contents = [sorted(draw.sample(range(40), size)) for size in [40, 38, 30, 30, 22, 15, 9, 5, 5, 4, 4, 3, 2, 1]]
+    contents += [contents[2]] + [contents[5]] * 7 + [contents[9]] * 3 + [[40, 41]] * 2
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
-    members = spark.createDataFrame(rows, ["basket", "item"])
     counts = Counter(pair for items in contents for pair in combinations(items, 2))
+    return spark.createDataFrame(rows, ["basket", "item"]), counts
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 5])
+def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_baskets):
+    members, counts = random_baskets(spark, min_baskets)
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
     assert_same_rows(baskets.frequent_pairs(members, min_baskets, chunk_items=4), expected)
 
 
+@pytest.mark.parametrize("giant_items", [10, 25])
+def test_best_partners_equal_a_ranking_of_all_pairs(spark, giant_items):
+    members, counts = random_baskets(spark, giant_items)
+    expected = []
+    for item in range(42):
+        ranking = sorted((-count, a + b - item) for (a, b), count in counts.items() if item in (a, b) and count >= 2)
+        expected += [(item, other, -count, rank) for rank, (count, other) in enumerate(ranking[:3], 1)]
+    assert_same_rows(baskets.best_partners(members, 3, min_baskets=2, giant_items=giant_items), expected)
+
+
+def test_best_partners_are_found_in_two_giants_without_pairing_them_up(spark):
+    """Their five billion frequent pairs would never finish."""
+    members = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
+    best = baskets.best_partners(members, 1, min_baskets=2)
+    assert_same_rows(best.groupBy("other", "baskets").count(), [(0, 2, 99_999), (1, 2, 1)])
+
+
 def test_a_giant_basket_is_counted_without_pairing_it_up(spark):
     """Its five billion pairs would never finish."""
     giant = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")

@@ -99,28 +99,44 @@ def attach_ratings(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     return documents.drop(*RATING_FIELDS).join(current, "_id", "left")
 
 
-def build_catalog(
-    exports: Exports, taxonomy: DataFrame, ids: DataFrame | None = None, fallback: str = FALLBACK_SUBJECT
+def records_of(exports: Exports, ids: DataFrame) -> Exports:
+    """The records whose id is one of the distinct ``ids``."""
+    return exports.map(lambda rows: lookup(rows, ids, "id", "semi"))
+
+
+def assemble_documents(
+    records: Exports, cards: DataFrame, taxonomy: DataFrame, fallback: str = FALLBACK_SUBJECT
 ) -> DataFrame:
-    """One document per talk, keyed by ``_id``, or only for the talks among the distinct ``ids``.
+    """One document, keyed by ``_id``, per talk in ``records``. Links resolve against ``cards``.
 
     Every export is reduced to one row per id before it is joined, so the joins share one partitioning and no
-    repeated id can skew them. Tags and links of ids that get no document are dropped before lists are gathered.
+    repeated id can skew them.
     """
-    wanted = distinct_ids(exports.talks) if ids is None else distinct_ids(exports.talks).join(ids, "id", "semi")
-    own = exports.map(lambda rows: lookup(rows, wanted, "id", "semi"))
-    single = exports if ids is None else own
     return (
-        winning_rows(single.talks)
-        .transform(attach_details, single.talk_details)
-        .transform(attach_main_image, single.talk_images)
-        .transform(attach_subjects, single.talk_tags, taxonomy, fallback)
-        .transform(attach_tags, own.talk_tags)
-        .transform(attach_related, resolve_related(own.related_videos, talk_cards(exports.talks, exports.talk_images)))
+        winning_rows(records.talks)
+        .transform(attach_details, records.talk_details)
+        .transform(attach_main_image, records.talk_images)
+        .transform(attach_subjects, records.talk_tags, taxonomy, fallback)
+        .transform(attach_tags, records.talk_tags)
+        .transform(attach_related, resolve_related(records.related_videos, cards))
         .select(F.col("id").alias("_id"), *DOCUMENT_FIELDS)
     )
 
 
+def build_catalog(
+    exports: Exports, taxonomy: DataFrame, ids: DataFrame | None = None, fallback: str = FALLBACK_SUBJECT
+) -> DataFrame:
+    """The documents of all talks, or only of the talks among the distinct ``ids``."""
+    talks = distinct_ids(exports.talks)
+    if ids is None:
+        # No lists are gathered for an id that is no talk, such as a placeholder that very many records carry.
+        own = records_of(exports, talks)
+        records = exports._replace(talk_tags=own.talk_tags, related_videos=own.related_videos)
+    else:
+        records = records_of(exports, talks.join(ids, "id", "semi"))
+    return assemble_documents(records, talk_cards(exports.talks, exports.talk_images), taxonomy, fallback)
+
+
 def seed_ratings(catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add uniform starting values: ``avg_rating`` from 1.0 to 10.0 and, independently, ``num_votes`` from 0 to 50.
 

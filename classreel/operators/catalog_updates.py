@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.catalog import DOCUMENT_FIELDS, OWN_FIELDS, build_catalog, distinct_ids
+from classreel.operators.catalog import (
+    DOCUMENT_FIELDS,
+    OWN_FIELDS,
+    assemble_documents,
+    build_catalog,
+    distinct_ids,
+    records_of,
+    talk_cards,
+)
 from classreel.operators.skew import lookup
 from classreel.sources.tables import Exports, union_all
 from classreel.sources.workspace import materialize
@@ -42,26 +50,32 @@ def refresh_documents(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
 def replace_talks(exports: Exports, later: Exports) -> Exports:
     """Give every talk of a later export the records it has there, in all five tables, even if those are none."""
     replaced = distinct_ids(later.talks)
-    return Exports._make(
-        lookup(old, replaced, "id", "anti").unionByName(lookup(new, replaced, "id", "semi"))
-        for old, new in zip(exports, later)
-    )
+    return exports.map(lambda rows: lookup(rows, replaced, "id", "anti")).union(records_of(later, replaced))
 
 
-def affected_ids(changed: DataFrame, changed_cards: DataFrame, related: DataFrame) -> DataFrame:
-    """The ids whose documents may differ: those in ``changed`` and those that link to a slug in ``changed_cards``.
+def linking_ids(talks: DataFrame, related: DataFrame) -> DataFrame:
+    """The ids that link to a slug of the given ``talks`` rows, and whose documents therefore embed their cards."""
+    return distinct_ids(lookup(related, talks.select("slug").distinct(), "slug", "semi"))
 
-    They come as a stored table, whose known size lets a small update pick its records without shuffling the others.
-    """
-    linking = lookup(related, changed_cards.select("slug").distinct(), "slug", "semi")
-    return materialize(distinct_ids(changed.select("id").unionByName(linking.select("id"))), "affected-talks")
 
+def rebuild_extended(exports: Exports, added: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The new documents of the talks that the stacked records ``added``, already part of ``exports``, can change."""
+    with_new_card = distinct_ids(added.where("dataset IN ('talks', 'talk_images')"))
+    linking = linking_ids(lookup(exports.talks, with_new_card, "id", "semi"), exports.related_videos)
+    affected = materialize(distinct_ids(added.select("id").union(linking)), "affected-talks")
+    return build_catalog(exports, taxonomy, affected)
 
-def rebuild_affected(before: Exports, later: Exports, taxonomy: DataFrame) -> DataFrame:
+
+def rebuild_replaced(before: Exports, later: Exports, taxonomy: DataFrame) -> DataFrame:
     """The new documents of the talks in a ``later`` export and of the talks that link to their old or new slugs."""
-    former_rows = lookup(before.talks, distinct_ids(later.talks), "id", "semi")
-    affected = affected_ids(later.talks, later.talks.unionByName(former_rows), before.related_videos)
-    return build_catalog(replace_talks(before, later), taxonomy, affected)
+    replaced = distinct_ids(later.talks)
+    former_rows = lookup(before.talks, replaced, "id", "semi")
+    linking = linking_ids(later.talks.unionByName(former_rows), before.related_videos)
+    linking = linking.join(distinct_ids(before.talks), "id", "semi").join(replaced, "id", "anti")
+    # With its size known, a short list of ids picks its records without shuffling the others.
+    records = records_of(before, materialize(linking, "linking-talks")).union(records_of(later, replaced))
+    after = replace_talks(before, later)
+    return assemble_documents(records, talk_cards(after.talks, after.talk_images), taxonomy)
 
 
 def _agree_on(fields: Sequence[str]) -> Column:

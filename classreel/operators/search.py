@@ -83,7 +83,7 @@ def search_talks(searches: DataFrame, talks: DataFrame) -> DataFrame:
     title = F.coalesce("title", F.when(by_id, DETAIL_PAGE.title).otherwise(RESULT_LIST.title))
     # A popular subject has very many talks, so the index, not the list of texts, is the side to spread.
     hits = lookup(_search_index(talks), texts, keys, "semi")
-    misses = texts.join(hits.select(keys).distinct(), keys, "anti")
+    misses = texts.join(findable_texts(talks), keys, "anti")
     return union_all(
         [
             hits.select(*keys, F.lit("hit").alias("outcome"), "talk_id", title.alias("title")),

@@ -109,17 +109,22 @@ def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name:
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def _with_blocks(rows: DataFrame, key: str, order: str) -> DataFrame | None:
-    """Add ``_block``: a quantile range of ``order`` for rows of hot keys, -1 for others. None if no key is hot.
+def hot_key_test(rows: DataFrame, key: str) -> Column | None:
+    """A condition that holds for the rows of keys too frequent for one task; None if there is no such key.
 
-    A key is hot if it has more than one block's share of all rows, so there are fewer hot keys than blocks.
+    A key is hot if it has more than half a task's share of all rows, so there are fewer hot keys than twice the
+    tasks. ``key`` must not be null.
     """
-    blocks = 2 * parallelism(rows.sparkSession)
-    fair_share = rows.agg(F.count("*") / blocks).scalar()
-    hot = rows.groupBy(key).count().where(F.col("count") > F.greatest(fair_share, F.lit(MIN_HOT_ROWS))).collect()
-    if not hot:
+    half_share = rows.agg(F.count("*") / (2 * parallelism(rows.sparkSession))).scalar()
+    hot = rows.groupBy(key).count().where(F.col("count") > F.greatest(half_share, F.lit(MIN_HOT_ROWS))).collect()
+    return F.col(key).isin([row[key] for row in hot]) if hot else None
+
+
+def _with_blocks(rows: DataFrame, key: str, order: str) -> DataFrame | None:
+    """Add ``_block``: a quantile range of ``order`` for rows of hot keys, -1 for others. None if no key is hot."""
+    is_hot, blocks = hot_key_test(rows, key), 2 * parallelism(rows.sparkSession)
+    if is_hot is None:
         return None
-    is_hot = F.col(key).isin([row[key] for row in hot])
     cuts = rows.where(is_hot).approxQuantile(order, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
     blocked = with_range_number(rows, order, cuts, "_block")
     return blocked.withColumn("_block", F.when(is_hot, F.col("_block")).otherwise(-1))

@@ -1,12 +1,12 @@
-"""Reports on students' votes. Each reduces the votes to totals first, so a popular talk or busy account is harmless."""
+"""Reports on students' votes. None of them sends all votes on a popular talk or by a busy account to one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classreel.functions.dates import month_label, time_slot, utc_date
 from classreel.functions.text import is_filled
 from classreel.operators.catalog_reports import ALL
-from classreel.operators.skew import lookup, top_k
+from classreel.operators.skew import hot_key_test, lookup, top_k
 from classreel.operators.taxonomy import subject_members
 from classreel.operators.vote_log import exact_mean, vote_totals
 
@@ -51,28 +51,22 @@ def weekly_trending(votes: DataFrame, list_length: int = 10) -> DataFrame:
 def voting_sessions(votes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each student's sittings: a vote starts a new one if it comes ``gap_minutes`` or more after the last.
 
-    Time is cut into slots as long as the gap, so no sitting can end inside a slot. Only a student's slots, which
-    the calendar bounds, are put in order; the votes themselves are merely aggregated.
+    An ordinary student's votes are simply put in order. For a very busy account, time is cut into slots as long as
+    the gap, so that no sitting can end inside a slot, and only the slots, which the calendar bounds, are ordered.
     """
-    slotted = votes.withColumn("slot", time_slot(F.col("voted_at"), gap_minutes * 60))
-    in_order = Window.partitionBy("student_id").orderBy("slot")
-    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
-    starts = (
-        slotted.groupBy("student_id", "slot")
-        .agg(F.min("voted_at").alias("first_at"), F.max("voted_at").alias("last_at"))
-        .withColumn("opening", F.when(pause < gap_minutes * 60_000_000, None).otherwise(F.col("first_at")))
-        .select("student_id", "slot", F.max("opening").over(in_order).alias("started_at"))
-    )
-    return (
-        lookup(slotted, starts, ["student_id", "slot"])
-        .groupBy("student_id", "started_at")
-        .agg(
-            F.max("voted_at").alias("ended_at"),
-            F.count("*").alias("total_votes"),
-            F.count_distinct("talk_id").alias("talk_count"),
-            F.avg("rating").alias("mean_rating"),
-        )
-    )
+    if gap_minutes < 1:
+        raise ValueError(f"the gap between sittings is at least one minute, not {gap_minutes}")
+    at = F.col("voted_at")
+    spans = votes.withColumns({"first_at": at, "last_at": at, "total_votes": F.lit(1), "rating_sum": F.col("rating")})
+    is_busy = hot_key_test(votes, "student_id")
+    if is_busy is None:
+        return _sittings(_with_sitting_start(spans, gap_minutes))
+
+    slot = time_slot(F.col("first_at"), gap_minutes * 60).alias("slot")
+    by_talk = _merge_spans(spans.where(is_busy), "student_id", slot, "talk_id")
+    starts = _with_sitting_start(_merge_spans(by_talk, "student_id", "slot"), gap_minutes)
+    busy = lookup(by_talk, starts.select("student_id", "slot", "started_at"), ["student_id", "slot"])
+    return _sittings(_with_sitting_start(spans.where(~is_busy), gap_minutes)).union(_sittings(busy))
 
 
 def subject_audience(votes: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -90,3 +84,29 @@ def subject_audience(votes: DataFrame, subjects: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_SIZE_LOG2)).alias("students"),
         )
     )
+
+
+def _merge_spans(spans: DataFrame, *keys: Column | str) -> DataFrame:
+    """Join spans of votes, each with its first and last time and its totals, into one per key."""
+    return spans.groupBy(*keys).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("total_votes").alias("total_votes"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+
+
+def _with_sitting_start(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    in_order = Window.partitionBy("student_id").orderBy("first_at")
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    opening = F.when(pause < gap_minutes * 60_000_000, None).otherwise(F.col("first_at"))
+    return spans.withColumn("opening", opening).withColumn("started_at", F.max("opening").over(in_order))
+
+
+def _sittings(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("student_id", "started_at").agg(
+        F.max("last_at").alias("ended_at"),
+        F.sum("total_votes").alias("total_votes"),
+        F.count_distinct("talk_id").alias("talk_count"),
+        (F.sum("rating_sum") / F.sum("total_votes")).alias("mean_rating"),
+    )

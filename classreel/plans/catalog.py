@@ -91,7 +91,7 @@ def catalog_refresh(
     inputs = Inputs(spark, input_dir, check_columns=True)
     store = CatalogStore(inputs, Outputs(spark, output_dir))
     update = store.begin_update(csv_dir)
-    rebuilt = catalog_updates.rebuild_affected(update.before, update.later, inputs["taxonomy"])
+    rebuilt = catalog_updates.rebuild_replaced(update.before, update.later, inputs["taxonomy"])
     refreshed = catalog.attach_ratings(catalog_updates.refresh_documents(update.stored, rebuilt), inputs.ratings)
     columns = ["_id", *catalog.DOCUMENT_FIELDS, *catalog.RATING_FIELDS, "change_kind"]
     return store.finish_update(update, refreshed.select(columns))

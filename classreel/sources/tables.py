@@ -70,6 +70,10 @@ class Exports(NamedTuple):
         """Apply the same change to every export."""
         return self._make(change(rows) for rows in self)
 
+    def union(self, other: Self) -> Self:
+        """The records of both."""
+        return self._make(mine.unionByName(theirs) for mine, theirs in zip(self, other))
+
     def stack(self) -> DataFrame:
         """All records in one table, with the export's name in ``dataset``, so that one write stores them all."""
         return union_all(rows.select(F.lit(name).alias("dataset"), "*") for name, rows in self.items())

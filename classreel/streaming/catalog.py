@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from classreel.operators.catalog import build_catalog, distinct_ids
-from classreel.operators.catalog_updates import affected_ids
-from classreel.operators.skew import lookup
+from classreel.operators.catalog import build_catalog
+from classreel.operators.catalog_updates import rebuild_extended
 from classreel.plans.exports import scan_export_files
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
@@ -37,12 +36,9 @@ def keep_catalog(files: DataFrame, taxonomy: DataFrame, outputs: Outputs) -> Dat
     def ingest(batch_files: DataFrame, batch: int) -> None:
         parsed = Exports(**scan_export_files(batch_files, outputs, number=batch))
         arrived = records.write(parsed.stack(), number=batch)
-        exports, affected = Exports.unstack(records.read_all()), None
-        if batch > 0:
-            with_new_card = distinct_ids(arrived.where("dataset IN ('talks', 'talk_images')"))
-            changed_cards = lookup(exports.talks, with_new_card, "id", "semi")
-            affected = affected_ids(arrived, changed_cards, exports.related_videos)
-        documents.upsert(build_catalog(exports, taxonomy, affected), batch)
+        exports = Exports.unstack(records.read_all())
+        changed = rebuild_extended(exports, arrived, taxonomy) if batch > 0 else build_catalog(exports, taxonomy)
+        documents.upsert(changed, batch)
 
     return for_each_batch(files, outputs, ingest)
 

@@ -1,12 +1,12 @@
 """The two rating models, and the jobs that store them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from classreel.operators import running_mean, vote_reports
+from classreel.operators import running_mean, skew, vote_reports
 from classreel.plans import ratings, votes
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
@@ -109,6 +109,12 @@ def test_the_vote_log_grows_by_each_accepted_vote_once(spark, tmp_path):
     assert stamped[:4] == (52, "1", None, 10.0) and stamped[4] >= started
 
 
+def test_sittings_are_the_same_for_ordinary_and_busy_accounts(spark, awkward_dir, monkeypatch):
+    counts = sorted(Counter(row[2] for row in defined(awkward_dir, "valid_votes") if row[2] and row[4]).values())
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", counts[len(counts) // 2])
+    assert_same_rows(votes.student_voting_sessions(spark, awkward_dir), defined(awkward_dir, "student_voting_sessions"))
+
+
 def test_one_archived_day_can_be_read_alone(spark, tmp_path):
     vote = ("1", None, 7.0, NOON)
     log = [(1, *vote), (2, *vote), (3, "1", "a", 7.0, NOON + timedelta(days=1)), (4, "1", "a", 0.0, NOON)]

@@ -1,18 +1,29 @@
-"""Densely linked groups of talks, by modularity optimisation in levels (Blondel et al., 2008)."""
+"""Densely linked groups of talks, by modularity optimisation in levels (Blondel et al., 2008).
+
+In a sweep, all nodes at once move to the community in which their links exceed chance by the most. After a few
+sweeps the communities become the nodes of the next level, for as long as that pays. In the end the talks themselves
+choose again, since many were merely swept along with their first small group.
+"""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classreel.functions.draws import uniform_draw
 from classreel.operators.network.links import both_ways
 from classreel.operators.skew import lookup
 from classreel.sources.workspace import materialize, materialize_and_measure
 
-SWEEPS_PER_LEVEL = 4
-# Some nodes sit out each sweep; otherwise two neighbours would trade places for ever.
-MOVING_PERCENT = 85
-MIN_LEVEL_GAIN = 0.02
+FIRST_SWEEPS = 4
+SWEEPS_PER_LEVEL = 3
+# Only a share of the nodes may move in a sweep; otherwise two neighbours would trade places for ever.
+MOVING_TALKS = 0.9
+MOVING_GROUPS = 0.5
+MIN_LEVEL_GAIN = 0.05
+# The final sweeps end once no more than this share of the talks moves.
+SETTLED_SHARE = 0.02
 
 log = logging.getLogger(__name__)
 
@@ -20,23 +31,19 @@ log = logging.getLogger(__name__)
 def find_communities(talk_ids: DataFrame, links: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every talk with its community's least id and size, its ``links``, and the ``inner_links`` among them.
 
-    Direction is ignored. Within a level, nodes move to the community that raises modularity most; the communities
-    then become the nodes of the next level, for as long as that pays. A higher ``resolution`` gives smaller groups.
-    A talk without links is a community of its own, and ``inner_links`` can order a playlist from its centre outwards.
+    Direction is ignored, and a higher ``resolution`` gives smaller groups. A talk without links is a community of
+    its own. ``inner_links`` can order a playlist from its centre outwards.
     """
-    edges = both_ways(links).withColumn("weight", F.lit(1).cast("bigint"))
+    edges = _with_degrees(both_ways(links).withColumn("weight", F.lit(1).cast("bigint")))
     edges, found = materialize_and_measure(edges, "edges", total=F.count("*"))
-    members = _singletons(edges)
-    if found["total"]:
-        members = _optimise(edges, found["total"], resolution)
+    members = _optimise(edges, found["total"], resolution) if found["total"] else _singletons(edges)
 
-    labels = members.select("node", "community")
-    inner = _between_communities(edges, labels).where("community = other_community")
+    inner = _between_communities(edges, members).where("community = other_community").groupBy("source").count()
     talks = (
         talk_ids.join(members.withColumnRenamed("node", "talk_id"), "talk_id", "left")
-        .join(inner.groupBy(F.col("source").alias("talk_id")).count(), "talk_id", "left")
+        .join(inner.withColumnRenamed("source", "talk_id"), "talk_id", "left")
     )
-    groups = labels.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    groups = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
     return lookup(talks, groups, "community", "left").selectExpr(
         "talk_id",
         "coalesce(least, talk_id) AS community_id",
@@ -48,76 +55,87 @@ def find_communities(talk_ids: DataFrame, links: DataFrame, resolution: float =
 
 def _optimise(edges: DataFrame, total_weight: int, resolution: float) -> DataFrame:
     """``node``, ``degree`` and ``community`` of every linked talk."""
-    chance = resolution / total_weight
-    level_edges, members, modularity = edges, None, -resolution
-    while True:
-        moved = _sweep_repeatedly(level_edges, _singletons(level_edges), chance, SWEEPS_PER_LEVEL)
-        level_edges = materialize(_contract(level_edges, moved), "community-edges")
-        gain = _modularity(level_edges, total_weight, resolution) - modularity
-        if members is None:
-            members = moved
-        elif gain > 0:
-            merged = lookup(members, moved.selectExpr("node AS community", "community AS merged"), "community")
-            members = merged.selectExpr("node", "degree", "merged AS community")
-        modularity += max(gain, 0)
+    chance, seeds = resolution / total_weight, count()
+    members = _singletons(edges)
+    for _ in range(FIRST_SWEEPS):
+        members, _ = _sweep(edges, members, chance, next(seeds), MOVING_TALKS, in_whole_links=True)
+
+    level_edges, modularity = _contract(edges, members, total_weight, chance)
+    gain = MIN_LEVEL_GAIN
+    while gain >= MIN_LEVEL_GAIN:
+        groups = _singletons(level_edges)
+        for _ in range(SWEEPS_PER_LEVEL):
+            groups, _ = _sweep(level_edges, groups, chance, next(seeds), MOVING_GROUPS)
+        level_edges, reached = _contract(level_edges, groups, total_weight, chance)
+        gain = reached - modularity
+        if gain > 0:
+            merged = lookup(members, groups.selectExpr("node AS community", "community AS merged"), "community")
+            members = materialize(merged.selectExpr("node", "degree", "merged AS community"), "communities")
+            modularity = reached
         log.info("modularity is %.3f after another level", modularity)
-        if gain < MIN_LEVEL_GAIN:
-            # Talks that were swept along with their first small group get to choose again on their own.
-            return _sweep_repeatedly(edges, materialize(members, "communities"), chance, 2, exact=True)
+
+    moved_before = 1.0
+    while True:
+        members, moved = _sweep(edges, members, chance, next(seeds), MOVING_TALKS)
+        if not SETTLED_SHARE < moved < moved_before:
+            return members
+        moved_before = moved
+
+
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    return lookup(edges, edges.groupBy("source").agg(F.sum("weight").alias("degree")), "source")
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    return nodes.withColumn("community", F.col("node"))
+    return edges.selectExpr("source AS node", "degree").distinct().withColumn("community", F.col("node"))
 
 
-def _sweep_repeatedly(
-    edges: DataFrame, members: DataFrame, chance: float, sweeps: int, exact: bool = False
-) -> DataFrame:
-    """Move nodes to the community in which their links exceed chance by the most.
+def _sweep(
+    edges: DataFrame, members: DataFrame, chance: float, seed: int, moving: float, in_whole_links: bool = False
+) -> tuple[DataFrame, float]:
+    """Let a ``moving`` share of the nodes choose their community; return the members and the share that changed.
 
-    Unless ``exact``, gains are compared in whole links and ties follow one fixed order of the communities. Exact
-    gains would favour the smallest community in every tie, and groups would take many more sweeps to grow.
+    Gains can be compared ``in_whole_links``, with ties following one fixed order of the communities. At the start,
+    exact gains would favour the smallest community in every tie, and groups would take many more sweeps to grow.
     """
-    gain = F.col("weight") - chance * F.col("degree") * F.expr("volume - if(option = community, degree, 0)")
-    merit = [gain, F.col("option") == F.col("community")] if exact else [F.rint(gain)]
-    preference = F.struct(*merit, F.xxhash64("option"), "option")
-    neighbours = edges.where("source != target").withColumnRenamed("source", "node")
-    for sweep in range(sweeps):
-        offered = lookup(neighbours, members.selectExpr("node AS target", "community AS option"), "target")
-        options = (
-            offered.select("node", "option", "weight")
-            .union(members.selectExpr("node", "community", "0L"))
-            .groupBy("node", "option")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = members.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-        may_move = F.pmod(F.xxhash64(F.lit(sweep), "node", "degree"), F.lit(100)) < MOVING_PERCENT
-        chosen = (
-            lookup(lookup(options, volumes, "option"), members, "node")
-            .groupBy("node", "degree", "community")
-            .agg(F.max(preference)["option"].alias("best"))
-            .select("node", "degree", F.when(may_move, F.col("best")).otherwise(F.col("community")).alias("community"))
-        )
-        members = materialize(chosen, "communities")
-    return members
-
-
-def _between_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    offered = lookup(
+        edges.where((F.col("source") != F.col("target")) & (uniform_draw(F.lit(seed), "source") < moving)),
+        members.selectExpr("node AS target", "community"),
+        "target",
+    )
+    options = (
+        offered.selectExpr("source AS node", "degree", "community", "weight", "false AS is_own")
+        .union(members.selectExpr("node", "degree", "community", "0L", "true"))
+        .groupBy("node", "degree", "community")
+        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
+    )
+    gain = F.col("weight") - chance * F.col("degree") * F.expr("volume - if(is_own, degree, 0)")
+    merit = [F.rint(gain)] if in_whole_links else [gain, F.col("is_own").alias("stays")]
+    chosen = (
+        lookup(options, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+        .groupBy("node", "degree")
+        .agg(F.max(F.struct(*merit, F.xxhash64("community"), "community", "is_own")).alias("best"))
+        .select("node", "degree", "best.community", "best.is_own")
+    )
+    chosen, found = materialize_and_measure(chosen, "communities", moved=F.expr("avg(int(NOT is_own))"))
+    return chosen.drop("is_own"), found["moved"]
+
+
+def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
+    labels = members.select("node", "community")
     labelled = lookup(edges, labels.toDF("source", "community"), "source")
     return lookup(labelled, labels.toDF("target", "other_community"), "target")
 
 
-def _contract(edges: DataFrame, members: DataFrame) -> DataFrame:
-    return (
-        _between_communities(edges, members.select("node", "community"))
-        .groupBy("community", "other_community")
-        .agg(F.sum("weight"))
-        .toDF("source", "target", "weight")
+def _contract(edges: DataFrame, members: DataFrame, total_weight: int, chance: float) -> tuple[DataFrame, float]:
+    """The edges between communities, with a loop at each, and the modularity of that grouping."""
+    contracted = (
+        _between_communities(edges, members)
+        .selectExpr("community AS source", "other_community AS target", "weight")
+        .union(members.selectExpr("community", "community", "0L"))
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-
-
-def _modularity(contracted: DataFrame, total_weight: int, resolution: float) -> float:
-    inside = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)) / total_weight
-    by_chance = resolution * (F.sum("weight") / total_weight) ** 2
-    return contracted.groupBy("source").agg((inside - by_chance).alias("part")).agg(F.sum("part")).first()[0]
+    beyond_chance = F.when(F.col("source") == F.col("target"), F.col("weight") - chance * F.col("degree") ** 2)
+    contracted, found = materialize_and_measure(_with_degrees(contracted), "group-edges", excess=F.sum(beyond_chance))
+    return contracted, found["excess"] / total_weight

@@ -121,5 +121,16 @@ def archive_summary(archived: DataFrame, set_aside: DataFrame) -> DataFrame:
     )
 
 
+def grown_days(log: DataFrame, summary: DataFrame) -> list[str]:
+    """The days on which the log has more rows than an earlier ``archive_summary`` accounts for."""
+    counts = log.groupBy(_vote_day()).count().join(summary, "vote_day", "left")
+    return sorted(row.vote_day for row in counts.where("count > coalesce(log_rows, 0)").collect())
+
+
+def rows_of_days(log: DataFrame, days: list[str]) -> DataFrame:
+    """The rows of the log whose ``vote_day`` would be one of ``days``."""
+    return log.where(_vote_day().isin(days))
+
+
 def _vote_day() -> Column:
     return day_label(utc_date(F.col("voted_at"))).alias("vote_day")

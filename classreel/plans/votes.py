@@ -8,6 +8,7 @@ from classreel.operators.vote_abuse import Limits
 from classreel.operators.vote_log import valid_votes
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch, file_requests
+from classreel.sources.partitioned import PartitionedTable
 
 __all__ = [
     "log_vote_append",
@@ -56,14 +57,24 @@ def running_log_rating(spark: SparkSession, input_dir: str) -> DataFrame:
 def vote_log_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the vote log as ``vote_archive``, one folder per day, and account for every row by day.
 
-    Unusable rows and double submissions go to ``votes_set_aside`` with the reason.
+    Unusable rows and double submissions go to ``votes_set_aside`` with the reason. A later run replaces only the
+    days that have gained rows, however late those came.
     """
     log, outputs = Inputs(spark, input_dir, check_columns=True).vote_log, Outputs(spark, output_dir)
-    # Rebalancing gives a quiet day one file and splits a busy day into several.
-    submissions = vote_log.first_submissions(log).hint("rebalance", "vote_day")
-    archived = outputs["vote_archive"].write(submissions, partition_by=["vote_day"])
-    set_aside = outputs["votes_set_aside"].write(vote_log.unarchived_rows(log, archived))
-    return vote_log.archive_summary(archived, set_aside)
+    set_aside, summaries = outputs["votes_set_aside"], outputs["vote_archive_summary"]
+    if summaries.latest() is None:
+        archived = vote_archive(outputs).replace(vote_log.first_submissions(log))
+        left_out = set_aside.write(vote_log.unarchived_rows(log, archived))
+        return summaries.write(vote_log.archive_summary(archived, left_out))
+
+    days = vote_log.grown_days(log, summaries.read())
+    if not days:
+        return summaries.read()
+    log, is_redone = vote_log.rows_of_days(log, days), F.col("vote_day").isin(days)
+    archived = vote_archive(outputs).replace(vote_log.first_submissions(log), days)
+    left_out = set_aside.write(set_aside.read().where(~is_redone).union(vote_log.unarchived_rows(log, archived)))
+    summary = vote_log.archive_summary(archived, left_out.where(is_redone))
+    return summaries.write(summaries.read().where(~is_redone).union(summary))
 
 
 def subject_top_talks(spark: SparkSession, input_dir: str, list_length: int = 10, min_votes: int = 5) -> DataFrame:
@@ -98,3 +109,8 @@ def suspicious_voters(spark: SparkSession, input_dir: str, limits: Limits = Limi
     """Flag accounts whose voting looks automated or meant to push a talk, with the evidence for a moderator."""
     inputs = Inputs(spark, input_dir)
     return vote_abuse.suspicious_accounts(valid_votes(inputs.vote_log, signed=True), inputs.classrooms, limits)
+
+
+def vote_archive(outputs: Outputs) -> PartitionedTable:
+    """The archive that ``vote_log_archive`` maintains."""
+    return PartitionedTable(outputs["vote_archive"], "vote_day")

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -121,11 +121,23 @@ def test_one_archived_day_can_be_read_alone(spark, tmp_path):
     folder, outputs = write_tables(tmp_path / "in", vote_log=log), Outputs(spark, str(tmp_path / "out"))
     for _ in range(2):
         votes.vote_log_archive(spark, folder, outputs.folder)
-    day = spark.read.parquet(f"{outputs['vote_archive'].latest().path}/vote_day=2026-05-01")
-    assert_same_rows(day, [log[0]])
+    assert_same_rows(spark.read.parquet(f"{outputs['vote_archive'].latest().path}/vote_day=2026-05-01"), [log[0]])
+    assert_same_rows(votes.vote_archive(outputs).read(), [(*log[0], "2026-05-01"), (*log[2], "2026-05-02")])
     assert_same_rows(outputs["votes_set_aside"].read().select("seq", "reason"), [(2, "double"), (4, "invalid")])
 
 
+def test_a_later_archive_run_replaces_only_the_days_that_gained_rows(spark, tmp_path):
+    first, second, third = (("1", "a", 7.0, NOON + timedelta(days=days)) for days in range(3))
+    arrived = [first, second, second, ("1", "a", 7.0, None), third, first, ("2", "b", 5.0, NOON)]
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    for count in (4, 7):
+        folder = write_tables(tmp_path / str(count), vote_log=[(seq, *row) for seq, row in enumerate(arrived[:count])])
+        assert_same_rows(votes.vote_log_archive(spark, folder, outputs.folder), defined(folder, "vote_log_archive"))
+    assert_same_rows(outputs["vote_archive"].read().select("seq"), [(0,), (4,), (6,)])
+    assert_same_rows(votes.vote_archive(outputs).read().select("seq"), [(0,), (1,), (4,), (6,)])
+    assert_same_rows(outputs["votes_set_aside"].read().select("seq"), [(2,), (3,), (5,)])
+
+
 def test_small_audiences_are_counted_exactly(spark, tables_dir):
     subjects, seen = {row[0]: row[1] for row in defined(tables_dir, "talk_subjects")}, defaultdict(list)
     for _, talk_id, student, _, _, day in defined(tables_dir, "valid_votes"):

@@ -1,5 +1,8 @@
 """Streams end in the state of their batch forms, wherever batches are cut and whenever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -54,6 +57,25 @@ def test_files_are_streamed_where_they_arrive(spark, awkward_dir, empty_dir, tmp
     assert_same_rows(summary, defined(awkward_dir, "stream_rating_summary"))
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir, empty_dir, tmp_path):
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "out")
+    arrivals.mkdir()
+    pq.write_table(pq.read_table(f"{awkward_dir}/vote_log.parquet"), tmp_path / "votes.parquet")
+    feed = Feed(arrivals_dir=str(arrivals), interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(votes.stream_rating_summary, spark, empty_dir, output, feed)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
+            (tmp_path / "votes.parquet").rename(arrivals / "votes.parquet")
+            # The first wait may end with a look into the folder that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            stream.stop()
+    assert_same_rows(job.result(), defined(awkward_dir, "stream_rating_summary"))
+
+
 def catalog_of_files(folder, scratch):
     return defined(write_tables(scratch, **exported_tables(folder)), "catalog_build")
 

@@ -1,15 +1,23 @@
-"""The talks whose tag sets are most alike, found exactly and without comparing everyone who shares a tag.
+"""The talks whose tag sets are most alike, found without comparing everyone who shares a tag.
 
 Tags are ordered from rare to common. Two similar talks must share one of their first few tags (prefix filtering,
-Bayardo et al., 2007), so talks meet in one bucket per such tag. A bucket with few searching talks is compared in
-full. A crowded one is split by the next shared tag, and so on. Talks that share nothing beyond a crowded bucket's
-tags are the more alike the fewer tags they have, so its smallest members stand in for all of those. A talk stops
-searching a bucket once that cannot beat its list, which ends the splitting quickly among near copies.
+Bayardo et al., 2007), so *searchers* meet the *members* they may match in one bucket per such tag. A bucket with few
+searchers is compared in full. A crowded one is split by the next shared tag, and so on.
+
+Three things end the splitting early, even among very many near copies:
+
+* Members that agree in all tags after a bucket's are the more alike to anyone the fewer tags they have, so the
+  smallest few stand in for the rest. The same goes for all members that share nothing beyond the bucket's tags.
+* A searcher leaves a bucket once that cannot beat the list it has so far.
+* A member leaves a bucket once it has skipped more tags than any searcher there can afford.
+
+A long set can skip tags in very many ways. Its list is therefore started with near copies found by min-hashing
+(Broder, 1997), and it searches on only for matches that are clearly better than those it has.
 """
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.arrays import or_empty
@@ -21,7 +29,13 @@ from classreel.sources.workspace import materialize, materialize_and_measure
 
 MIN_SIMILARITY = 0.5
 # A bucket in which more talks than this are searching is split.
-MAX_SEARCHERS = 48
+MAX_SEARCHERS = 24
+# Sets from this size on start with the near copies that min-hash keys of these lengths find.
+PRIMED_TAGS = 12
+KEY_LENGTHS = (3, 4, 6, 8, 11, 15, 20, 28) * 3
+# Sets beyond this size are content with this share of the best possible similarity.
+EXACT_TAGS = 16
+GOOD_ENOUGH = 0.92
 _SLACK = 1e-9
 
 
@@ -35,7 +49,8 @@ def similar_by_tags(
 ) -> DataFrame:
     """For talks with fewer than ``list_length`` candidates, the other talks of highest Jaccard ``similarity``.
 
-    The similarities are the true best ones. Among talks that tie for a list's last place, any may be chosen.
+    The similarity at each rank is the true best one, or for a talk with more than ``EXACT_TAGS`` tags at least
+    ``GOOD_ENOUGH`` times that. Among talks that tie for a list's last place, any may be chosen.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"the least similarity is a share above 0 and up to 1, not {min_similarity}")
@@ -47,30 +62,59 @@ def similar_by_tags(
         .withColumn("linked", or_empty("linked"))
     )
     talks = materialize(talks, "tag-sets")
-    sets = talks.drop("linked")
-    sources = talks.where(F.size("linked") < list_length).toDF("source_id", "source_tags", "linked")
+    sets, sources = talks.drop("linked"), talks.where(F.size("linked") < list_length)
 
-    # A talk and its own candidates may be among a bucket's stand-ins, and a full list must remain without them.
+    # A talk and its own candidates may be among the stand-ins, and a full list must remain without them.
     stand_ins = 2 * list_length
-    entries = sets.selectExpr("id", "0L AS bucket", "0 AS skipped")
-    floors = sources.select(F.col("source_id").alias("id"), F.lit(min_similarity - _SLACK).alias("floor"))
-    found = []
+    lists = _Lists(sources, sets, list_length, min_similarity)
+    lists.consider(_near_copies(sources, sets, list_length))
+
+    outset = {"bucket": F.lit(0).cast("bigint"), "skipped": F.lit(0)}
+    searchers, members = lists.needs().withColumns(outset), sets.withColumns(outset | {"allowance": F.size("tags")})
+    member_limit = F.least("allowance", _affordable_skips(F.lit(min_similarity - _SLACK)))
     for depth in count(1):
-        entries = lookup(entries, sets.join(floors, "id", "left"), "id")
-        entries = _enter_buckets(entries, depth, min_similarity, max_searchers)
-        entries, measured = materialize_and_measure(entries, "tag-buckets", crowded=F.count_if("is_crowded"))
-        matches = _verify(_propose(entries, depth, stand_ins), sources, sets, min_similarity)
-        merged = union_all([matches, *found]).distinct()
-        best = materialize(top_k(merged, "source_id", [F.desc("similarity"), "id"], list_length), "tag-matches")
+        searchers = materialize(_descend(searchers, depth, _affordable_skips(F.col("floor")), "floor"), "tag-searchers")
+        buckets = _describe_buckets(searchers, max_searchers)
+        members = lookup(_descend(members, depth, member_limit), buckets, "bucket").where("skipped < allowance")
+        members = top_k(members, ["bucket", "rest"], ["size", "id"], stand_ins).drop("rank")
+        members, measured = materialize_and_measure(members, "tag-members", crowded=F.count_if("is_crowded"))
+        lists.consider(_propose(searchers, members, depth, stand_ins))
         if not measured["crowded"]:
-            return best.select("source_id", "id", "rank", "similarity")
-        found = [best.drop("rank")]
-        last_places = best.where(F.col("rank") == list_length).select("source_id", "similarity")
-        floors = sources.join(last_places, "source_id", "left").select(
-            F.col("source_id").alias("id"),
-            F.coalesce(F.col("similarity") + _SLACK, F.lit(min_similarity - _SLACK)).alias("floor"),
+            return lists.best.select("source_id", "id", "rank", "similarity")
+        crowding = lookup(searchers.drop("floor"), buckets.where("is_crowded"), "bucket", "semi")
+        searchers, members = lookup(crowding, lists.needs(), "id"), lookup(members.where("is_crowded"), sets, "id")
+
+
+class _Lists:
+    """The ``best`` matches found so far for each of the ``sources`` among all ``sets``."""
+
+    def __init__(self, sources: DataFrame, sets: DataFrame, length: int, min_similarity: float):
+        self._sources = sources
+        self._sets = sets
+        self._length = length
+        self._min_similarity = min_similarity
+        self.best: DataFrame | None = None
+
+    def consider(self, pairs: DataFrame) -> None:
+        """Measure pairs of ``source_id`` and ``id`` and let them compete for the lists."""
+        sources = self._sources.selectExpr("id AS source_id", "tags AS source_tags", "linked")
+        allowed = lookup(pairs.where("source_id != id").select("source_id", "id").distinct(), sources, "source_id")
+        matches = (
+            lookup(allowed.where("NOT array_contains(linked, id)"), self._sets, "id")
+            .withColumn("shared", F.size(F.array_intersect("source_tags", "tags")))
+            .selectExpr("source_id", "id", "shared / (size(source_tags) + size(tags) - shared) AS similarity")
+            .where(F.col("similarity") >= self._min_similarity)
         )
-        entries = entries.where("is_crowded").select("id", "bucket", "skipped")
+        if self.best is not None:
+            matches = matches.union(self.best.drop("rank")).distinct()
+        self.best = materialize(top_k(matches, "source_id", [F.desc("similarity"), "id"], self._length), "tag-matches")
+
+    def needs(self) -> DataFrame:
+        """Each source's ``id`` and ``tags``, and the ``floor`` that a further match has to exceed."""
+        last_places = self.best.where(F.col("rank") == self._length).selectExpr("source_id AS id", "similarity")
+        content_with = F.when(F.size("tags") > EXACT_TAGS, GOOD_ENOUGH).otherwise(1)
+        floor = F.coalesce(F.col("similarity") / content_with + _SLACK, F.lit(self._min_similarity - _SLACK))
+        return self._sources.join(last_places, "id", "left").select("id", "tags", floor.alias("floor"))
 
 
 def _ordered_sets(tags: DataFrame, min_similarity: float) -> DataFrame:
@@ -93,53 +137,66 @@ def _comparable_ids(tags: DataFrame, min_similarity: float) -> DataFrame:
     return lookup(sizes, near.groupBy("magnitude").count().where("count > 1"), "magnitude", "semi").select("id")
 
 
-def _enter_buckets(entries: DataFrame, depth: int, min_similarity: float, max_searchers: int) -> DataFrame:
-    """Extend each entry by every tag that can be the ``depth``-th one it shares with a similar talk.
+def _near_copies(sources: DataFrame, sets: DataFrame, per_key: int) -> DataFrame:
+    """Pairs of long sets that begin with the same tags when all tags are shuffled in one of several ways."""
+
+    def key(length: Column, shuffle: Column) -> Column:
+        shuffled = F.sort_array(F.transform("tags", lambda tag: F.xxhash64(shuffle, tag)))
+        return F.xxhash64(F.slice(shuffled, 1, length))
+
+    def keyed(talks: DataFrame) -> DataFrame:
+        keys = F.transform(F.lit(list(KEY_LENGTHS)), key)
+        return talks.where(F.size("tags") >= PRIMED_TAGS).select("id", F.explode(keys).alias("key"))
+
+    holders = top_k(keyed(sets), "key", [F.xxhash64("key", "id")], per_key)
+    return lookup(keyed(sources).toDF("source_id", "key"), holders, "key")
+
+
+def _affordable_skips(floor: Column) -> Column:
+    """A talk that has this many tags which its partner lacks cannot be more similar to it than ``floor``."""
+    return F.size("tags") * (1 - floor)
 
-    ``skipped`` counts the tags passed over so far, which a partner in that bucket does not share. ``floor`` is the
-    similarity that a searching talk still needs, and null for a talk that is only there to be found.
+
+def _descend(entries: DataFrame, depth: int, skip_limit: Column, *kept: str) -> DataFrame:
+    """Move each entry into one bucket per tag that can be the ``depth``-th it shares with a partner.
+
+    ``skipped`` counts the tags passed over, which a partner in that bucket lacks, and stays below ``skip_limit``.
+    ``rest`` is a hash of the tags that follow.
     """
-    may_skip = F.floor(F.size("tags") * (1 - min_similarity) + _SLACK).cast("int")
-    window = F.slice("tags", F.col("skipped") + depth, may_skip - F.col("skipped") + 1)
-    extended = entries.select("*", F.posexplode(window).alias("passed", "tag")).selectExpr(
-        "id", "floor", "size(tags) AS size", "xxhash64(bucket, tag) AS bucket", "skipped + passed AS skipped"
+    start = F.col("skipped") + depth
+    choices = F.slice("tags", start, F.greatest(F.ceil(skip_limit) - F.col("skipped"), F.lit(0)))
+    return entries.select("*", F.posexplode(choices).alias("passed", "tag")).select(
+        "id",
+        F.size("tags").alias("size"),
+        F.xxhash64("bucket", "tag").alias("bucket"),
+        F.xxhash64(F.slice("tags", start + F.col("passed") + 1, F.size("tags"))).alias("rest"),
+        (F.col("skipped") + F.col("passed")).alias("skipped"),
+        *kept,
     )
-    extended = extended.withColumn("floor", F.expr("if(1 - skipped / size > floor, floor, NULL)"))
-    buckets = (
-        extended.groupBy("bucket")
-        .agg(
-            (F.count("floor") > max_searchers).alias("is_crowded"),
-            F.expr("count(*) > 1 AND max((size - skipped) / floor - size) > min(skipped)").alias("is_promising"),
-        )
-        .where("is_promising")
+
+
+def _describe_buckets(searchers: DataFrame, max_searchers: int) -> DataFrame:
+    """Per bucket ``is_crowded``, and the ``allowance`` of skipped tags from which a member can beat no ``floor``."""
+    return searchers.groupBy("bucket").agg(
+        (F.count("*") > max_searchers).alias("is_crowded"),
+        F.expr("max((size - skipped) / floor - size)").alias("allowance"),
     )
-    return lookup(extended, buckets.drop("is_promising"), "bucket")
 
 
-def _propose(entries: DataFrame, depth: int, stand_ins: int) -> DataFrame:
-    """The pairs worth measuring. No entry is paired with more than a fixed number of searching talks or stand-ins."""
-    searchers = entries.where("floor IS NOT NULL").withColumnRenamed("id", "source_id").drop("is_crowded")
-    members = entries.drop("floor").selectExpr("*", "size AS other_size", "skipped AS other_skipped")
+def _propose(searchers: DataFrame, members: DataFrame, depth: int, stand_ins: int) -> DataFrame:
+    """The pairs worth measuring. Nobody is paired with more than a fixed number of searchers or stand-ins."""
+    searchers = searchers.withColumnRenamed("id", "source_id")
+    members = members.withColumnsRenamed({"size": "other_size", "skipped": "other_skipped"})
     crowd = members.where("is_crowded")
-    smallest = top_k(crowd, "bucket", ["size", "id"], stand_ins).drop("size", "skipped")
-    # Members of the same shape are likely near copies; finding those early raises the floors.
-    shape = ["bucket", "size", "skipped"]
+    smallest = top_k(crowd, "bucket", ["other_size", "id"], stand_ins).drop("rest")
     pairs = union_all(
         [
-            lookup(members.where("NOT is_crowded").drop("size", "skipped"), searchers, "bucket"),
+            lookup(members.where("NOT is_crowded").drop("rest"), searchers, "bucket"),
             lookup(searchers, smallest, "bucket").where(f"{depth} / (size + other_size - {depth}) > floor"),
-            lookup(searchers, top_k(crowd, shape, ["id"], stand_ins), shape),
+            # Further splitting would find these too, but finding them now raises the floors.
+            lookup(searchers, crowd, ["bucket", "rest"]),
         ]
     )
     most_shared = F.least(F.col("size") - F.col("skipped"), F.col("other_size") - F.col("other_skipped"))
     could_place = most_shared / (F.col("size") + F.col("other_size") - most_shared) > F.col("floor")
-    return pairs.where(could_place).where("source_id != id").select("source_id", "id").distinct()
-
-
-def _verify(pairs: DataFrame, sources: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    return (
-        lookup(lookup(pairs, sources, "source_id").where("NOT array_contains(linked, id)"), sets, "id")
-        .withColumn("shared", F.size(F.array_intersect("source_tags", "tags")))
-        .selectExpr("source_id", "id", "shared / (size(source_tags) + size(tags) - shared) AS similarity")
-        .where(F.col("similarity") >= min_similarity)
-    )
+    return pairs.where(could_place)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 25_000
 # Up to this k, Spark trims every group to its best k before the shuffle.
 _GROUP_LIMIT = 1_000
+_SAMPLES_PER_BLOCK = 100
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -109,23 +111,24 @@ def with_range_number(rows: DataFrame, column: str, cuts: Sequence[float], name:
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A condition that holds for the rows of keys too frequent for one task; None if there is no such key.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of ``key``, which must not be null, that are too frequent for one task, with their numbers of rows.
 
-    A key is hot if it has more than half a task's share of all rows, so there are fewer hot keys than twice the
-    tasks. ``key`` must not be null.
+    A key is hot if it has more than half a task's share of all rows, so there are fewer than two per task.
     """
     half_share = rows.agg(F.count("*") / (2 * parallelism(rows.sparkSession))).scalar()
-    hot = rows.groupBy(key).count().where(F.col("count") > F.greatest(half_share, F.lit(MIN_HOT_ROWS))).collect()
-    return F.col(key).isin([row[key] for row in hot]) if hot else None
+    return dict(rows.groupBy(key).count().where(F.col("count") > F.greatest(half_share, F.lit(MIN_HOT_ROWS))).collect())
 
 
 def _with_blocks(rows: DataFrame, key: str, order: str) -> DataFrame | None:
     """Add ``_block``: a quantile range of ``order`` for rows of hot keys, -1 for others. None if no key is hot."""
-    is_hot, blocks = hot_key_test(rows, key), 2 * parallelism(rows.sparkSession)
-    if is_hot is None:
+    hot, blocks = hot_keys(rows, key), 2 * parallelism(rows.sparkSession)
+    if not hot:
         return None
-    cuts = rows.where(is_hot).approxQuantile(order, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
+    is_hot = F.col(key).isin(list(hot))
+    # The sample decides only where blocks begin, as it does when Spark sorts.
+    sample = rows.where(is_hot).select(order).sample(min(_SAMPLES_PER_BLOCK * blocks / sum(hot.values()), 1.0), seed=0)
+    cuts = sample.approxQuantile(order, [step / blocks for step in range(blocks)], 0.25 / blocks)
     blocked = with_range_number(rows, order, cuts, "_block")
     return blocked.withColumn("_block", F.when(is_hot, F.col("_block")).otherwise(-1))
 

@@ -46,6 +46,7 @@ def suspicious_accounts(votes: DataFrame, classrooms: DataFrame, limits: Limits
             (F.max("highest") - F.min("lowest")).alias("rating_range"),
         )
     )
+    accounts = materialize(accounts, "accounts")
     typical_volume = accounts.agg(F.percentile_approx("total_votes", 0.9)).scalar()
     reasons = {
         "burst": F.col("peak_votes_per_minute") >= limits.votes_per_minute,

@@ -8,7 +8,6 @@ from classreel.functions.rounding import round_half_up
 from classreel.functions.text import is_filled
 from classreel.operators.skew import lookup, running_totals
 from classreel.sources.tables import union_all
-from classreel.sources.workspace import materialize
 
 MIN_RATING, MAX_RATING = 1, 10
 
@@ -72,7 +71,6 @@ def running_log_rating(votes: DataFrame, earlier_totals: DataFrame | None = None
 
 def answer_log_votes(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each validated request the talk's mean and count after its vote; null if the vote counts nowhere."""
-    requests = materialize(requests, "log-votes")
     counted = running_log_rating(valid_votes(requests), vote_totals(valid_votes(log), "talk_id"))
     return union_all([counted, requests.where(F.col("talk_id").isNull() | ~is_on_scale(F.col("rating")))])
 

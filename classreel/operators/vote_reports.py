@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from classreel.functions.dates import month_label, time_slot, utc_date
 from classreel.functions.text import is_filled
 from classreel.operators.catalog_reports import ALL
-from classreel.operators.skew import hot_key_test, lookup, top_k
+from classreel.operators.skew import hot_keys, lookup, top_k
 from classreel.operators.taxonomy import subject_members
 from classreel.operators.vote_log import exact_mean, vote_totals
 
@@ -58,10 +58,11 @@ def voting_sessions(votes: DataFrame, gap_minutes: int = 30) -> DataFrame:
         raise ValueError(f"the gap between sittings is at least one minute, not {gap_minutes}")
     at = F.col("voted_at")
     spans = votes.withColumns({"first_at": at, "last_at": at, "total_votes": F.lit(1), "rating_sum": F.col("rating")})
-    is_busy = hot_key_test(votes, "student_id")
-    if is_busy is None:
+    busy_accounts = hot_keys(votes, "student_id")
+    if not busy_accounts:
         return _sittings(_with_sitting_start(spans, gap_minutes))
 
+    is_busy = F.col("student_id").isin(list(busy_accounts))
     slot = time_slot(F.col("first_at"), gap_minutes * 60).alias("slot")
     by_talk = _merge_spans(spans.where(is_busy), "student_id", slot, "talk_id")
     starts = _with_sitting_start(_merge_spans(by_talk, "student_id", "slot"), gap_minutes)

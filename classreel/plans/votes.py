@@ -28,18 +28,19 @@ def log_vote_append(spark: SparkSession, input_dir: str, output_dir: str | None
     """Append students' new votes to the vote log, and answer each request with the talk's new mean and count.
 
     Earlier rows are never rewritten or copied: each run adds one piece to ``vote_log`` in the output folder, which
-    ``Inputs.vote_log`` reads together with the loaded table. The answers are filed in ``log_vote_requests``.
+    ``Inputs.vote_log`` reads together with the loaded table. All requests are filed in ``log_vote_requests``, the
+    rejected ones with their body, and the answers in ``log_vote_answers``.
     """
     outputs = Outputs(spark, output_dir)
     inputs = Inputs(spark, input_dir, check_columns=True, store_dir=outputs.folder)
     batch = RequestBatch(outputs["vote_log"], inputs["write_requests"], ["log_vote"])
     if batch.is_rerun:
-        answers = outputs["log_vote_requests"].read(batch.previous.number)
-    else:
-        answers = vote_log.answer_log_votes(inputs.vote_log, requests.validate_log_votes(batch.requests))
-        answers = file_requests(answers, outputs["log_vote_requests"], batch.number)
-        batch.commit(vote_log.append_vote_log(inputs.vote_log, requests.accepted(answers), F.current_timestamp()))
-    return answers.select("seq", "talk_id", "student_id", "rating", "status", "avg_rating", "total_votes")
+        return outputs["log_vote_answers"].read(batch.previous.number)
+    filed = file_requests(requests.validate_log_votes(batch.requests), outputs["log_vote_requests"], batch.number)
+    asked = filed.select("seq", "talk_id", "student_id", "rating", "status")
+    answers = outputs["log_vote_answers"].write(vote_log.answer_log_votes(inputs.vote_log, asked), number=batch.number)
+    batch.commit(vote_log.append_vote_log(inputs.vote_log, requests.accepted(filed), F.current_timestamp()))
+    return answers
 
 
 def rating_summary(spark: SparkSession, input_dir: str) -> DataFrame:

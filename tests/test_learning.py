@@ -197,6 +197,7 @@ def test_the_tag_search_stays_exact_when_buckets_are_split(spark, tmp_path):
     draw = random.Random(0)
     sets = [draw.sample(range(14), draw.randint(1, 7)) for _ in range(300)]
     sets += [range(20, 50)] * 40 + [[*range(50, 70), 100 + own % 25] for own in range(75)] + [range(3000)]
+    sets += [[*draw.sample(range(70, 80), 8), *draw.sample(range(200, 260), own % 3)] for own in range(200)]
     folder = write_tables(
         tmp_path,
         talks=[(str(talk), str(talk), None, None, None) for talk in range(len(sets))],
@@ -208,6 +209,20 @@ def test_the_tag_search_stays_exact_when_buckets_are_split(spark, tmp_path):
     assert checked_lists(result, similarity) == best_six(similarity)
 
 
+def test_long_tag_sets_that_differ_at_random_get_nearly_their_best_matches(spark, tmp_path):
+    """Each of them can skip tags in millions of ways."""
+    draw = random.Random(0)
+    folder = write_tables(
+        tmp_path,
+        talks=[(str(talk), None, None, None, None) for talk in range(400)],
+        talk_tags=[(str(talk), str(tag)) for talk in range(400) for tag in draw.sample(range(30), 27)],
+    )
+    similarity = tag_similarities(folder)
+    found = checked_lists(models.similar_talks_by_tags(spark, folder), similarity)
+    for source, best in best_six(similarity).items():
+        assert all(got >= 0.92 * wanted for got, wanted in zip(found[source], best, strict=True))
+
+
 def description_similarities(folder):
     words = {talk: re.findall(r"[^\W\d_]+", text) for talk, text in descriptions_of(folder).items()}
     bags = {talk: Counter(map(str.lower, found)) for talk, found in words.items() if found}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.functions.dates import day_label, utc_date
+from classreel.functions.dates import UNKNOWN_PERIOD, day_label, utc_date
 from classreel.functions.rounding import round_half_up
 from classreel.functions.text import is_filled
 from classreel.operators.skew import lookup, running_totals
@@ -127,6 +127,10 @@ def grown_days(log: DataFrame, summary: DataFrame) -> list[str]:
 
 def rows_of_days(log: DataFrame, days: list[str]) -> DataFrame:
     """The rows of the log whose ``vote_day`` would be one of ``days``."""
+    if UNKNOWN_PERIOD not in days:
+        # A plain bound on the time lets Parquet skip the older files.
+        midnights = F.lit([f"{day} 00:00:00Z" for day in days]).cast("array<timestamp>")
+        log = log.where(F.col("voted_at") >= F.array_min(midnights))
     return log.where(_vote_day().isin(days))
 
 

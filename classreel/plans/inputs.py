@@ -53,8 +53,8 @@ class Inputs:
         With a stored catalog this is a plain scan. Without one, just these fields are worked out from the exports.
         """
         if self.catalog is not None:
-            talks = self.catalog.withColumns({"id": F.col("_id"), "is_fallback": taxonomy.has_only_fallback()})
-            return talks.select(F.col("id").alias("talk_id"), *fields)
+            documents = self.catalog.withColumn("is_fallback", taxonomy.has_only_fallback())
+            return documents.select(F.col("_id").alias("talk_id"), *fields)
 
         def needs(export: str) -> bool:
             return any(name in fields for name in catalog.FIELDS_BY_EXPORT[export])

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classreel.operators.requests import OK
@@ -58,11 +58,10 @@ class RequestBatch:
         self._noted = self.previous.properties if self.previous else {}
         self._applied = self._noted.get("last_seq", {})
 
-        of_routes = write_requests.where(F.col("route").isin(self._routes))
-        marks = [(F.col("route") == route) & (F.col("seq") <= seq) for route, seq in self._applied.items()]
-        is_applied = reduce(or_, marks, F.lit(False))
-        self.earlier = of_routes.where(is_applied)
-        self.requests = of_routes.where(~is_applied)
+        # Put this way, the filter lets Parquet skip the files that hold only earlier requests.
+        is_new = reduce(or_, ((F.col("route") == route) & self._is_beyond_mark(route) for route in self._routes))
+        self.requests = write_requests.where(is_new)
+        self.earlier = write_requests.where(F.col("route").isin(self._routes) & ~is_new)
 
     @property
     def is_rerun(self) -> bool:
@@ -97,6 +96,9 @@ class RequestBatch:
         filed = file_requests(validate(self.requests, state), request_log, self.number)
         return self.commit(update(state, filed.where("outcome = 'accepted'")))
 
+    def _is_beyond_mark(self, route: str) -> Column:
+        return F.col("seq") > self._applied[route] if route in self._applied else F.lit(True)
+
     @cached_property
     def _reached(self) -> dict[str, int]:
         """The last ``seq`` of each route that has new requests."""

@@ -19,15 +19,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="classreel", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        purpose = inspect.getdoc(job).replace("``", "")
+        purpose = _description(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", required=True, help="folder with the input tables")
         command.add_argument("--output", required=True, help="folder for the job's tables; may be the input folder")
         for setting, default in _settings(job).items():
-            fields = dataclasses.asdict(default) if dataclasses.is_dataclass(default) else {setting: default}
-            for field, value in fields.items():
-                kind = str if value is None else type(value)
-                command.add_argument(f"--{field.replace('_', '-')}", type=kind, default=value, help=f"default: {value}")
+            _add_options(command, setting, default)
     return parser
 
 
@@ -47,14 +44,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log.info("%s is done; its tables are in %s", options.job, options.output)
 
 
+def _description(documented: Any) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _settings(job: Callable) -> dict[str, Any]:
     """The defaults of a job's own parameters."""
     parameters = inspect.signature(job).parameters.values()
     return {each.name: each.default for each in parameters if each.name not in ("spark", "input_dir", "output_dir")}
 
 
+def _add_options(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """One option for a setting, or a group with an option per field if the setting is a dataclass."""
+    group, fields = command, {name: default}
+    if dataclasses.is_dataclass(default):
+        group, fields = command.add_argument_group(name, _description(default)), dataclasses.asdict(default)
+    for field, value in fields.items():
+        details = {} if value is None else {"type": type(value), "default": value, "help": f"default: {value}"}
+        group.add_argument(f"--{field.replace('_', '-')}", **details)
+
+
 def _chosen(options: argparse.Namespace, name: str, default: Any) -> Any:
-    """A setting's value. One that is a dataclass has an option for each of its fields."""
     if dataclasses.is_dataclass(default):
         return type(default)(**{field: getattr(options, field) for field in dataclasses.asdict(default)})
     return getattr(options, name)

@@ -64,6 +64,7 @@ def describe_topics(assigned: DataFrame, descriptions: DataFrame, subjects: Data
         .groupBy("topic", "topic_size", "word")
         .agg(F.count("*").alias("here"))
     )
+    usage = materialize(usage, "topic-words")
     usage = lookup(usage, usage.groupBy("word").agg(F.sum("here").alias("anywhere")), "word")
     lift = F.col("here") / F.col("topic_size") * assigned.agg(F.count("*")).scalar() / F.col("anywhere")
     typical = (
@@ -100,7 +101,10 @@ class _Projection:
 
     @classmethod
     def fit(cls, texts: DataFrame, seed: int) -> "_Projection":
-        """Approach the leading singular vectors of the matrix of texts by subspace iteration (Halko et al., 2011)."""
+        """Approach the leading singular vectors of the matrix of texts by subspace iteration (Halko et al., 2011).
+
+        The texts stay where they are; each pass fetches at most ``FEATURES`` rows of sums.
+        """
         usage = texts.select(F.explode("features").alias("feature")).groupBy("feature").count()
         # A word of a single text cannot relate it to another.
         shared = usage.where("count > 1").toArrow()

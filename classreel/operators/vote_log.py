@@ -120,7 +120,7 @@ def archive_summary(archived: DataFrame, set_aside: DataFrame) -> DataFrame:
 
 
 def grown_days(log: DataFrame, summary: DataFrame) -> list[str]:
-    """The days on which the log has more rows than an earlier ``archive_summary`` accounts for."""
+    """The days, which the calendar bounds, with more rows than an earlier ``archive_summary`` accounts for."""
     counts = log.groupBy(_vote_day()).count().join(summary, "vote_day", "left")
     return sorted(row.vote_day for row in counts.where("count > coalesce(log_rows, 0)").collect())
 

@@ -98,19 +98,28 @@ def catalog_refresh(
 
 
 def related_cards(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Resolve each related-video link from its slug to the display card of every talk row with that slug."""
+    """Resolve each related-video link from its slug to the display card of every talk row with that slug.
+
+    These are the cards that the catalog embeds. Repeated links, slugs and images each give further rows.
+    """
     inputs = Inputs(spark, input_dir)
     cards = catalog.talk_cards(inputs["talks"], inputs["talk_images"])
     return catalog.resolve_related(inputs["related_videos"], cards).select(F.col("id").alias("source_id"), "card.*")
 
 
 def subject_year_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how much material the catalog offers per subject and publication year, in talks and minutes."""
+    """Show how much material the catalog offers per subject and publication year, in talks and minutes.
+
+    Totals are labelled ``(all)`` and count each talk once. Only durations given as plain seconds add to the minutes.
+    """
     return catalog_reports.subject_year_profile(Inputs(spark, input_dir).talks("subjects", "duration", "published_at"))
 
 
 def approx_duration_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the spread of talk lengths in each subject, for fitting talks into lessons."""
+    """Estimate the spread of talk lengths in each subject, for fitting talks into lessons.
+
+    The quantiles are real durations in seconds, off by at most one rank in 2,000.
+    """
     return catalog_reports.duration_quantiles(Inputs(spark, input_dir).talks("subjects", "duration"))
 
 

@@ -24,14 +24,21 @@ __all__ = [
 
 
 def assignment_request_validation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn raw assignment requests into typed rows, each with its status, error and target class."""
+    """Turn raw assignment requests into typed rows, each with its status, error and target class.
+
+    Class name, video and teacher are required; the video need not be a known talk. Of several classes with the name,
+    the one with the least id is the target.
+    """
     inputs = Inputs(spark, input_dir)
     validated = requests.validate_assignments(inputs["write_requests"], inputs.classrooms)
     return validated.select("seq", "class_name", *schemas.ASSIGNMENT.names, "status", "error", "class_id")
 
 
 def assign_videos(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append teachers' assignment requests, in order of arrival, to the list of the class they name."""
+    """Append teachers' assignment requests, in order of arrival, to the list of the class they name.
+
+    Repeats stay in the list. ``appended`` counts the entries that this run added.
+    """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_video"]).apply(
         _first_snapshot(inputs),
@@ -43,7 +50,10 @@ def assign_videos(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def assign_talks_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add requested talks to each class's set of assigned talks, unless they are there already."""
+    """Add requested talks to each class's set of assigned talks, unless they are there already.
+
+    New talks come last, in order of their first request. ``added`` counts those of this run.
+    """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_talk"]).apply(
         _first_snapshot(inputs),
@@ -55,7 +65,10 @@ def assign_talks_if_absent(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def replace_classrooms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load class rosters: each incoming class takes the place of all classes with its name."""
+    """Load class rosters: each incoming class takes the place of all classes with its name.
+
+    The last roster of a name wins, and ``is_new`` marks the classes that came from one.
+    """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     return RequestBatch(outputs["classrooms"], inputs["write_requests"], ["replace_class"]).apply(
         _first_snapshot(inputs),
@@ -66,7 +79,11 @@ def replace_classrooms(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def classroom_request_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recover the classrooms by replaying all roster and assignment requests together over the last snapshot."""
+    """Recover the classrooms by replaying all roster and assignment requests together over the last snapshot.
+
+    Each request meets the classes as they were at its arrival, so a roster discards what was assigned to the class it
+    replaces. Prefer this job to the three single ones where rosters and assignments arrive mixed.
+    """
     inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
     routes = ["replace_class", "assign_video", "assign_talk"]
     batch = RequestBatch(outputs["classrooms"], inputs["write_requests"], routes)

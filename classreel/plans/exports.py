@@ -25,7 +25,11 @@ __all__ = [
 
 
 def csv_scan_talks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the talks export from its CSV files, in which a quote inside a field is doubled."""
+    """Read the talks export from its CSV files, in which a quote inside a field is doubled.
+
+    Like the other scans, it writes the texts out under ``landed``, picks columns by header name and keeps files that
+    lack one in ``rejected_files``. Empty fields are null; nothing is trimmed.
+    """
     return scan_export_files(Inputs(spark, input_dir)["export_files"], Outputs(spark, output_dir), ["talks"])["talks"]
 
 
@@ -43,7 +47,10 @@ def csv_scan_lists(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def export_integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count each export's null ids, repeated rows, orphans, conflicting ids and missing talks."""
+    """Count each export's null ids, repeated rows, orphans, conflicting ids and missing talks.
+
+    An orphan is a row whose id is no talk. Run it before a build to see how much the catalog will have to leave out.
+    """
     return catalog_reports.export_integrity(Inputs(spark, input_dir, check_columns=True).exports)
 
 
@@ -54,7 +61,11 @@ def talks_with_details_and_images(spark: SparkSession, input_dir: str) -> DataFr
 
 
 def broken_related_links(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the related-video links that the catalog drops, multiplies or points back at their own talk."""
+    """List the related-video links that the catalog drops, multiplies or points back at their own talk.
+
+    The ``problem`` is the first that applies of ``unknown_source``, ``unknown_slug``, ``ambiguous_slug``,
+    ``self_link`` and ``repeated``.
+    """
     inputs = Inputs(spark, input_dir)
     return catalog_reports.broken_links(inputs["related_videos"], inputs["talks"])
 

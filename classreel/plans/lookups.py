@@ -50,7 +50,11 @@ def talk_stats_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def search_talks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Route teachers' search texts to an id lookup or a subject search and return the matching talks."""
+    """Route teachers' search texts to an id lookup or a subject search and return the matching talks.
+
+    A text of digits, once outer blanks are gone, is an id. The ``outcome`` is ``hit``, or else ``not_found`` for an
+    id and ``empty`` for a subject.
+    """
     inputs = Inputs(spark, input_dir)
     return search.search_talks(inputs.asked("search", "search_text"), inputs.talks("subjects", "title"))
 
@@ -77,13 +81,19 @@ def search_suggestions(spark: SparkSession, input_dir: str, max_edits: int = MAX
 
 
 def class_video_ids(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer every request for the videos in a class's assignment list."""
+    """Answer every request for the videos in a class's assignment list.
+
+    Order and repeats are kept. An unknown class earns 404.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_views.class_video_ids(inputs.asked("class_videos", "class_id"), inputs.classrooms)
 
 
 def class_assigned_talks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer every request for a class's set of assigned talks."""
+    """Answer every request for a class's set of assigned talks.
+
+    The set comes as it is stored. An unknown class earns 404.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_views.class_assigned_talks(inputs.asked("class_talks", "class_id"), inputs.classrooms)
 
@@ -99,5 +109,8 @@ def request_outcomes_daily(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_hot_talks(spark: SparkSession, input_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Find the talks that draw a large share of all lookups, as candidates for caching."""
+    """Find the talks that draw a large share of all lookups, as candidates for caching.
+
+    Every id with at least ``min_share`` of the lookups is listed, whether or not it is a known talk.
+    """
     return traffic.hot_talks(Inputs(spark, input_dir)["read_requests"], min_share)

@@ -36,7 +36,10 @@ log = logging.getLogger(__name__)
 
 
 def bias_adjusted_ratings(spark: SparkSession, input_dir: str, penalty: float = effects.PENALTY) -> DataFrame:
-    """Rate talks fairly, by discounting how strict or generous their voters are and distrusting few votes."""
+    """Rate talks fairly, by discounting how strict or generous their voters are and distrusting few votes.
+
+    The ``penalty`` acts like that many average votes added to every talk and every student.
+    """
     return effects.adjusted_ratings(valid_votes(Inputs(spark, input_dir).vote_log, signed=True), penalty)
 
 
@@ -60,7 +63,11 @@ def vote_prediction(
 
 
 def student_recommendations(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Recommend to each student talks they have not rated, from what classmates and all other students liked."""
+    """Recommend to each student talks they have not rated, from what classmates and all other students liked.
+
+    ``score`` estimates the chance that the student watches and likes the talk. The ``reason`` is ``classmates``,
+    ``same_favourite`` (students who rated the same talk best) or ``popular``.
+    """
     inputs = Inputs(spark, input_dir)
     votes = valid_votes(inputs.vote_log, signed=True)
     return student_picks.recommend_to_students(votes, inputs.talk_ids, inputs.classrooms, list_length)
@@ -72,7 +79,10 @@ def similar_talks_by_tags(
     list_length: int = LIST_LENGTH,
     min_similarity: float = similar_tags.MIN_SIMILARITY,
 ) -> DataFrame:
-    """Find further talks with much the same tags, to fill watch-next lists that have too few candidates."""
+    """Find further talks with much the same tags, to fill watch-next lists that have too few candidates.
+
+    The ``similarity`` is the share of both talks' tags that they have in common.
+    """
     inputs = Inputs(spark, input_dir)
     return similar_tags.similar_by_tags(inputs.talk_ids, inputs.tags, inputs.candidates, list_length, min_similarity)
 
@@ -83,7 +93,11 @@ def similar_talks_by_description(
     list_length: int = LIST_LENGTH,
     target_quality: float = similar_descriptions.TARGET_QUALITY,
 ) -> DataFrame:
-    """Recommend by description for talks that have no related videos at all."""
+    """Recommend by description for talks that have no related videos at all.
+
+    The ``similarity`` is the true cosine of the TF-IDF weights. The search may miss talks, and goes deeper until a
+    check on some talks finds ``target_quality`` of what an exhaustive search would.
+    """
     inputs = Inputs(spark, input_dir)
     linked = inputs.candidates.selectExpr("source_id AS talk_id").distinct()
     unlinked = inputs.talk_ids.join(linked, "talk_id", "anti")

@@ -19,37 +19,55 @@ __all__ = [
 
 
 def related_pagerank(spark: SparkSession, input_dir: str, damping: float = pagerank.DAMPING) -> DataFrame:
-    """Score how central each talk is among the related-video links, a sign of popularity that needs no votes."""
+    """Score how central each talk is among the related-video links, a sign of popularity that needs no votes.
+
+    Scores average 1 and are within about 0.3% of the exact PageRank.
+    """
     inputs = Inputs(spark, input_dir)
     return pagerank.pagerank(inputs.talk_ids, talk_links(inputs.candidates, inputs.talk_ids), damping)
 
 
 def related_components(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the islands of the related-video network, which no chain of recommendations can enter or leave."""
+    """Find the islands of the related-video network, which no chain of recommendations can enter or leave.
+
+    Links count in both directions, and an island is named after its least talk id.
+    """
     inputs = Inputs(spark, input_dir)
     return components.connected_components(inputs.talk_ids, talk_links(inputs.candidates, inputs.talk_ids))
 
 
 def related_communities(spark: SparkSession, input_dir: str, resolution: float = 1.0) -> DataFrame:
-    """Split the related-video network into densely linked groups that teachers can use as themed playlists."""
+    """Split the related-video network into densely linked groups that teachers can use as themed playlists.
+
+    A higher ``resolution`` gives smaller groups. Talks with the most ``inner_links`` lie at the centre of theirs.
+    """
     inputs = Inputs(spark, input_dir)
     return communities.find_communities(inputs.talk_ids, talk_links(inputs.candidates, inputs.talk_ids), resolution)
 
 
 def student_reachable_talks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the watch-next taps from the assigned talks, the students' only way into the catalog, to each talk."""
+    """Count the watch-next taps from the assigned talks, the students' only way into the catalog, to each talk.
+
+    ``entry_id`` is the nearest assigned talk. It and ``hops`` are null for a talk that no student can get to.
+    """
     inputs = Inputs(spark, input_dir)
     assigned = class_videos(inputs.classrooms).selectExpr("video_id AS talk_id")
     return reach.reachable_talks(inputs.talk_ids, assigned, watch_lists(inputs))
 
 
 def subject_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Suggest a subject for each unclassified talk from the nearest classified talks in the network."""
+    """Suggest a subject for each unclassified talk from the nearest classified talks in the network.
+
+    Of the ``nearest_talks``, all ``hops`` links away, ``supporting_talks`` have the suggested subject.
+    """
     inputs = Inputs(spark, input_dir)
     return reach.propagate_subjects(inputs.subjects, talk_links(inputs.candidates, inputs.talk_ids))
 
 
 def watch_next_loops(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show where a viewer ends up by always taking the first recommendation: in a dead end or in a loop."""
+    """Show where a viewer ends up by always taking the first recommendation: in a dead end or in a loop.
+
+    ``end_id`` is the talk without a list, or the least id on the loop.
+    """
     inputs = Inputs(spark, input_dir)
     return loops.walk_endings(inputs.talk_ids, watch_lists(inputs, list_length=1))

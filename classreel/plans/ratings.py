@@ -11,7 +11,11 @@ __all__ = ["vote_request_validation", "submit_ratings", "vote_receipts", "rating
 
 
 def vote_request_validation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn raw rating requests into typed votes, each with the status and error it earns."""
+    """Turn raw rating requests into typed votes, each with the status and error it earns.
+
+    In this order: a body that is no JSON object earns 500, a missing id or rating 400, a rating that is no number
+    500, one off the scale 400, and an unknown talk 404.
+    """
     inputs = Inputs(spark, input_dir)
     validated = requests.validate_votes(inputs["write_requests"], inputs.talk_ids)
     return validated.select("seq", "talk_id", "rating", "status", "error")
@@ -33,7 +37,10 @@ def vote_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rating_model_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how far rounding after every vote has carried each talk's mean from the true mean of its votes."""
+    """Measure how far rounding after every vote has carried each talk's mean from the true mean of its votes.
+
+    ``frozen_votes`` counts a talk's last votes in a row that left its mean unchanged.
+    """
     inputs = Inputs(spark, input_dir)
     return running_mean.rating_drift(inputs.starting_ratings, accepted_votes(inputs, inputs["write_requests"]))
 

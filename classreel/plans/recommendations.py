@@ -18,12 +18,19 @@ __all__ = ["watch_next", "watch_next_requests", "recommendation_exposure", "watc
 def watch_next(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, list_length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Rank every talk's related talks by shared subjects, rating and shared tags, and store the best with a reason."""
+    """Rank every talk's related talks by shared subjects, rating and shared tags, and store the best with a reason.
+
+    The lists go to the table ``watch_next``, sorted by ``source_id``. A talk without related talks has no rows, and
+    one without a rating competes with 0.
+    """
     return store_recommendations(Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir), list_length)
 
 
 def watch_next_requests(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Answer every watch-next request with a status and the cards that the app shows."""
+    """Answer every watch-next request with a status and the cards that the app shows.
+
+    A missing id earns 400 and an unknown one 404. Only the lists of the requested talks are ranked.
+    """
     inputs = Inputs(spark, input_dir)
     requested = inputs.asked("watch_next", "talk_id").select("talk_id").distinct()
     recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length, SHOWN_FIELDS, requested))
@@ -31,14 +38,21 @@ def watch_next_requests(spark: SparkSession, input_dir: str, list_length: int =
 
 
 def recommendation_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how often each talk is recommended, revealing talks that dominate and talks that are never shown."""
+    """Measure how often each talk is recommended, revealing talks that dominate and talks that are never shown.
+
+    ``impressions`` counts the watch-next requests whose answer included the talk.
+    """
     inputs = Inputs(spark, input_dir)
     requested = inputs.asked("watch_next", "talk_id")
     return ranking.exposure(inputs.talk_ids, inputs.candidates, watch_lists(inputs), requested)
 
 
 def watch_next_changes(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Show which recommendations the waiting rating requests move, so that only those lists need publishing again."""
+    """Show which recommendations the waiting rating requests move, so that only those lists need publishing again.
+
+    The ``movement`` is ``entered``, ``dropped``, ``up`` or ``down``. No rating is stored; ``submit_ratings`` does
+    that.
+    """
     inputs = Inputs(spark, input_dir)
     waiting = RequestBatch(inputs.stored("talk_ratings"), inputs["write_requests"], ["submit_rating"]).requests
     folded = running_mean.fold_ratings(inputs.ratings, accepted_votes(inputs, waiting))

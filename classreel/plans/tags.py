@@ -20,13 +20,20 @@ def unmapped_tags(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def tag_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every tag with its talks and subjects, exposing tags that differ only in case or outer spaces."""
+    """List every tag with its talks and subjects, exposing tags that differ only in case or outer spaces.
+
+    A tag ``is_near_miss`` if no subject owns it but one owns its ``plain_tag``, so that tidying it would classify
+    talks.
+    """
     inputs = Inputs(spark, input_dir)
     return taxonomy.tag_vocabulary(inputs["talk_tags"], inputs["taxonomy"])
 
 
 def tag_cooccurrence(spark: SparkSession, input_dir: str, min_talks: int = 5) -> DataFrame:
-    """Find the tags that appear together on talks, and how much more often than chance."""
+    """Find the tags that appear together on talks, and how much more often than chance.
+
+    A pair is listed if at least ``min_talks`` talks have both tags. A ``lift`` of 1 is what chance alone gives.
+    """
     inputs = Inputs(spark, input_dir)
     return taxonomy.tag_cooccurrence(inputs.talk_ids, inputs.tags, min_talks)
 

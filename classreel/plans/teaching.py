@@ -28,7 +28,10 @@ __all__ = [
 
 
 def latest_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show each class its assigned videos once, with the teacher and date of the last assignment."""
+    """Show each class its assigned videos once, with the teacher and date of the last assignment.
+
+    Videos are listed in the order in which they were first assigned.
+    """
     return classroom_views.latest_assignments(Inputs(spark, input_dir).classrooms)
 
 
@@ -47,36 +50,54 @@ def class_home_feed(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def class_participation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show teachers, for each assigned video, how many of the class's students rated it and how."""
+    """Show teachers, for each assigned video, how many of the class's students rated it and how.
+
+    ``participation`` is the share of the class's students with at least one vote on the video, whenever cast.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.class_participation(inputs.classrooms, valid_votes(inputs.vote_log, signed=True))
 
 
 def student_pending_talks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each student the assigned videos that they have not rated yet."""
+    """Give each student the assigned videos that they have not rated yet.
+
+    A student who is listed in several classes has the videos of all of them.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.pending_talks(inputs.classrooms, valid_votes(inputs.vote_log, signed=True))
 
 
 def class_subject_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which school subjects each class's assigned talks cover, and which they leave out."""
+    """Show which school subjects each class's assigned talks cover, and which they leave out.
+
+    Every class has a row for every subject. The subjects are those of the talks, not what the teacher typed.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.subject_coverage(inputs.classrooms, inputs.subjects, inputs["taxonomy"])
 
 
 def class_watch_next(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Suggest talks for each class to take up next, from the watch-next lists of what it has been assigned."""
+    """Suggest talks for each class to take up next, from the watch-next lists of what it has been assigned.
+
+    A talk ranks the higher the more of the class's talks list it (``sources``), then by its best place there.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.class_suggestions(inputs.classrooms, watch_lists(inputs), list_length)
 
 
 def co_assigned_talks(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:
-    """For each video, list the videos most often assigned to the same classes."""
+    """For each video, list the videos most often assigned to the same classes.
+
+    Two videos must share at least two classes.
+    """
     return classroom_reports.co_assigned(Inputs(spark, input_dir).classrooms, list_length)
 
 
 def assignment_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find stored assignments with unknown videos, unreadable dates, wrong subjects, repeats or no teacher."""
+    """Find stored assignments with unknown videos, unreadable dates, wrong subjects, repeats or no teacher.
+
+    Requests are not checked for these faults, so they gather in the stored lists. Sound entries give no row.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.audit_assignments(inputs.classrooms, inputs.subjects)
 
@@ -87,7 +108,10 @@ def assignment_models_reconcile(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def teacher_monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each teacher's assignments per month, with the classes and videos involved."""
+    """Report each teacher's assignments per month, with the classes and videos involved.
+
+    Addresses that differ only in case or outer spaces are one teacher.
+    """
     return classroom_reports.teacher_activity(Inputs(spark, input_dir).classrooms)
 
 
@@ -104,6 +128,9 @@ def unmatched_voters(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def rating_at_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show the students' rating that each talk had when a teacher assigned it."""
+    """Show the students' rating that each talk had when a teacher assigned it.
+
+    Only votes from before the day of the assignment count. Assignments without a real date are left out.
+    """
     inputs = Inputs(spark, input_dir)
     return classroom_reports.rating_at_assignment(inputs.classrooms, valid_votes(inputs.vote_log, dated=True))

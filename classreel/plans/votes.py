@@ -44,7 +44,10 @@ def log_vote_append(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def rating_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the vote count and plain mean, to one decimal, of every talk that was voted on or asked about."""
+    """Give the vote count and plain mean, to one decimal, of every talk that was voted on or asked about.
+
+    Every vote counts, also a student's repeated ones. A talk without votes has 0 for both.
+    """
     inputs = Inputs(spark, input_dir)
     return vote_log.rating_summary(inputs.vote_log, inputs.asked("rating_summary", "talk_id"))
 
@@ -79,7 +82,10 @@ def vote_log_archive(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def subject_top_talks(spark: SparkSession, input_dir: str, list_length: int = 10, min_votes: int = 5) -> DataFrame:
-    """List the talks that students rate best in each school subject."""
+    """List the talks that students rate best in each school subject.
+
+    A talk needs ``min_votes`` votes to compete. Equal means are ordered by number of votes, then by id.
+    """
     inputs = Inputs(spark, input_dir)
     return vote_reports.subject_top_talks(valid_votes(inputs.vote_log), inputs.subjects, list_length, min_votes)
 
@@ -90,24 +96,37 @@ def one_vote_per_student(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def weekly_trending_talks(spark: SparkSession, input_dir: str, list_length: int = 10) -> DataFrame:
-    """Find each week's talks with the largest rise in votes over the week before."""
+    """Find each week's talks with the largest rise in votes over the week before.
+
+    Weeks start on Monday, and a vote belongs to the week in which it was cast, however late it arrived.
+    """
     return vote_reports.weekly_trending(valid_votes(Inputs(spark, input_dir).vote_log, dated=True), list_length)
 
 
 def student_voting_sessions(spark: SparkSession, input_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Group each student's votes into sittings, to see how long students stay and how much they rate at a time."""
+    """Group each student's votes into sittings, to see how long students stay and how much they rate at a time.
+
+    A pause of ``gap_minutes`` or more ends a sitting.
+    """
     votes = valid_votes(Inputs(spark, input_dir).vote_log, dated=True, signed=True)
     return vote_reports.voting_sessions(votes, gap_minutes)
 
 
 def approx_subject_audience(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how many different students rate talks of each subject, per month and overall."""
+    """Estimate how many different students rate talks of each subject, per month and overall.
+
+    Audiences of up to 16,384 students are exact; larger ones have a standard error of 0.8%.
+    """
     inputs = Inputs(spark, input_dir)
     return vote_reports.subject_audience(valid_votes(inputs.vote_log, dated=True, signed=True), inputs.subjects)
 
 
 def suspicious_voters(spark: SparkSession, input_dir: str, limits: Limits = Limits()) -> DataFrame:
-    """Flag accounts whose voting looks automated or meant to push a talk, with the evidence for a moderator."""
+    """Flag accounts whose voting looks automated or meant to push a talk, with the evidence for a moderator.
+
+    The ``reasons`` are ``burst`` (too many votes in a minute), ``volume`` (far more votes than a busy student),
+    ``same_rating`` (a long series without variation) and ``pushing`` (repeated votes that moved one talk's mean).
+    """
     inputs = Inputs(spark, input_dir)
     return vote_abuse.suspicious_accounts(valid_votes(inputs.vote_log, signed=True), inputs.classrooms, limits)
 

@@ -1,5 +1,8 @@
 """Every job whose result is also stated in SQL gives exactly those rows, and every job copes with empty tables."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from classreel import definitions
@@ -7,6 +10,7 @@ from classreel.jobs import JOBS
 from tests.support import assert_same_rows, run_sql
 
 DEFINED = [name for name in JOBS if name in definitions.names()]
+JOB_GUIDE = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
 
 
 def assert_agrees_with_its_sql(spark, folder, name):
@@ -26,5 +30,8 @@ def test_job_agrees_with_its_sql_on_odd_rows_under_large_table_plans(spark, awkw
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (5 if name == "export_integrity_report" else 0)
+def test_job_gives_its_documented_columns_even_on_empty_tables(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    assert len(result.collect()) == (5 if name == "export_integrity_report" else 0)
+    documented = re.search(rf"^### {name}\n.*?^Result: (.*?)$", JOB_GUIDE, re.MULTILINE | re.DOTALL)[1]
+    assert result.dtypes == re.findall(r"`(\S+) (\S+)`", documented)

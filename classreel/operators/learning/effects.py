@@ -33,6 +33,8 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
     votes on one talk very often. The system is diagonally dominant, so its residual divided by its row sums bounds
     the error of every effect, and iteration stops when that bound is below ``tolerance`` rating points.
     """
+    if penalty <= 0:
+        raise ValueError(f"the effects are unique only under a positive penalty, not {penalty}")
     cells, found = materialize_and_measure(
         vote_totals(votes, "talk_id", "student_id").withColumnRenamed("total_votes", "n"),
         "vote-cells",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from classreel.operators import catalog, requests, taxonomy, watch_next
 from classreel.session import side_by_side
 from classreel.sources import schemas
-from classreel.sources.tables import Exports, has_table, read_table
+from classreel.sources.csv_exports import CSV_TABLES, read_csv_table
+from classreel.sources.filesystem import FileSystem
+from classreel.sources.tables import Exports, read_table
 from classreel.sources.versioned import VersionedTable
 
 
@@ -23,13 +25,14 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str, check_columns: bool = False, store_dir: str | None = None):
         self._spark = spark
         self._folder = folder
+        self._files = FileSystem(spark, folder)
         self._check_columns = check_columns
         self._store_dir = store_dir or folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self._spark, self._folder, name, self._check_columns)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def stored(self, name: str) -> VersionedTable:
@@ -100,7 +103,7 @@ class Inputs:
     @cached_property
     def starting_ratings(self) -> DataFrame:
         """The ratings before any request: the loaded table or, lacking that, those a rated catalog was built with."""
-        if not has_table(self._spark, self._folder, "talk_ratings"):
+        if not self._has_file("talk_ratings.parquet"):
             for version in self.stored("catalog").history():
                 if "seed" in version.properties:
                     return version.read(self._spark).selectExpr("_id AS talk_id", "avg_rating", "num_votes")
@@ -128,6 +131,14 @@ class Inputs:
         """``seq`` and the argument, as ``name``, of the read requests of one route."""
         return requests.read_arguments(self["read_requests"], route, name).drop("received_at")
 
+    def _open(self, name: str) -> DataFrame:
+        if name in CSV_TABLES and not self._has_file(f"{name}.parquet") and self._has_file(f"{name}.csv"):
+            return read_csv_table(self._spark, self._folder, name)
+        return read_table(self._spark, self._folder, name, self._check_columns)
+
+    def _has_file(self, name: str) -> bool:
+        return self._files.exists(f"{self._folder}/{name}")
+
     def _snapshot(self, name: str) -> DataFrame | None:
         version = self.stored(name).latest()
         return version.read(self._spark).select(schemas.TABLES[name].names) if version else None

@@ -58,15 +58,20 @@ def accepted_votes(inputs: Inputs, write_requests: DataFrame) -> DataFrame:
 
 
 def store_ratings(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Move the table ``talk_ratings`` on by the rating requests that it has not taken in yet."""
+    """Move the table ``talk_ratings`` on by the rating requests that it has not taken in yet; return the talks' rows.
+
+    Ratings of ids that are no talk stay in the table, since the talk may come, or come back, with a later export.
+    """
 
     def update(stored: DataFrame, votes: DataFrame) -> DataFrame:
-        every_talk = inputs.talk_ids.join(stored, "talk_id", "left")
-        return running_mean.update_ratings(every_talk, running_mean.fold_ratings(stored, votes))
+        every_id = inputs.talk_ids.selectExpr("talk_id", "true AS is_talk").join(stored, "talk_id", "full")
+        updated = running_mean.update_ratings(every_id, running_mean.fold_ratings(stored, votes))
+        return updated.fillna({"is_talk": False})
 
-    return RequestBatch(outputs["talk_ratings"], inputs["write_requests"], ["submit_rating"]).apply(
+    ratings = RequestBatch(outputs["talk_ratings"], inputs["write_requests"], ["submit_rating"]).apply(
         inputs.starting_ratings,
         outputs["rating_requests"],
         lambda pending, _: requests.validate_votes(pending, inputs.talk_ids),
         update,
     )
+    return ratings.where("is_talk").drop("is_talk")

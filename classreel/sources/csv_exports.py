@@ -13,6 +13,8 @@ HEADERS = {
     "talk_tags": ["id", "tag"],
     "related_videos": ["id", "slug"],
 }
+# The tables that may be given as CSV: the exports, and the taxonomy, which people edit by hand.
+CSV_TABLES = (*HEADERS, "taxonomy")
 
 # Spark fails on a record with more fields than this, so the limit lies far beyond what a broken line has.
 _MAX_FIELDS = 1 << 20
@@ -53,6 +55,16 @@ def read_export(spark: SparkSession, path: str, dataset: str, **options) -> Data
     return records.select(HEADERS[dataset]).toDF(*schemas.EXPORTS[dataset].names)
 
 
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one of the ``CSV_TABLES`` from ``<folder>/<name>.csv``, a file or a folder of files."""
+    path, schema = f"{folder}/{name}.csv", schemas.TABLES[name]
+    if name in HEADERS:
+        return read_export(spark, path, name)
+    records = scan_csv_quoted(spark, path)
+    require_columns(records, schema.names, path)
+    return records.select(*(records[field.name].cast(field.dataType) for field in schema))
+
+
 def read_csv_folder(spark: SparkSession, folder: str) -> Exports:
-    """Read the five exports from ``<folder>/<export name>.csv``, each a file or a folder of files."""
-    return Exports._make(read_export(spark, f"{folder}/{name}.csv", name) for name in Exports._fields)
+    """Read the five exports from their CSV files in ``folder``."""
+    return Exports._make(read_csv_table(spark, folder, name) for name in Exports._fields)

@@ -48,9 +48,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store one batch's new and changed rows and return what was written. Repeating a batch replaces its write."""
-        is_snapshot = (batch + 1) % self._snapshot_every == 0
-        written = self._overlay(self.read(before=batch), rows) if is_snapshot else rows
-        return self._versions.write(written, number=batch, properties={"is_snapshot": is_snapshot})
+        if (batch + 1) % self._snapshot_every == 0:
+            return self.replace(self._overlay(self.read(before=batch), rows), batch)
+        return self._versions.write(rows, number=batch)
+
+    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Like ``upsert``, but ``rows`` are all that the table holds from this batch on."""
+        return self._versions.write(rows, number=batch, properties={"is_snapshot": True})
 
     def _overlay(self, base: DataFrame | None, changes: DataFrame) -> DataFrame:
         if base is None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classreel.sources import schemas
-from classreel.sources.filesystem import FileSystem
 
 
 class MissingColumnsError(ValueError):
@@ -38,11 +37,6 @@ def read_table(spark: SparkSession, folder: str, name: str, check_columns: bool
     return spark.read.schema(schema).parquet(path)
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``read_table`` would find anything."""
-    return FileSystem(spark, folder).exists(f"{folder}/{name}.parquet")
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows that the optimizer recognises as empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

@@ -39,6 +39,10 @@ class Feed:
     arrivals_dir: str | None = None
     interval: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.interval and not self.arrivals_dir:
+            raise ValueError("a stream can keep running only on a folder of arriving files")
+
     def run(self, inputs: Inputs, table: str, outputs: Outputs, keep: Keeper, route: str | None = None) -> None:
         """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of one ``route``."""
 
@@ -91,7 +95,9 @@ def replay(rows: DataFrame, order: str, folder: str, keep: Keeper, batches: int)
 
 def _file_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(folder)
+    # By default Spark ignores a file that is a week older than the newest, such as one moved in from an archive.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    return reader.schema(schema).parquet(folder)
 
 
 def _cut_deliveries(rows: DataFrame, order: str, folder: str, batches: int, is_first: bool) -> list[str]:

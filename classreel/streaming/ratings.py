@@ -16,6 +16,8 @@ from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_submit_ratings", "stream_watch_next_refresh"]
 
+_LIST_COLUMNS = ["source_id", "rank", "id", "subject_match", "rating", "tag_match"]
+
 
 def stream_submit_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
@@ -73,24 +75,30 @@ def keep_watch_lists(
 ) -> DataStreamWriter:
     """Apply rating requests, then rank again only the lists in which a rerated talk is a candidate.
 
-    Votes change no overlap, so the ``scored`` candidates are computed once.
+    Votes change no overlap, so the ``scored`` candidates are computed once. They may differ from those of an earlier
+    run, so the first batch that this writer gets replaces all lists.
     """
     scored = materialize(scored.select("source_id", "id", "subject_match", "tag_match"), "scored-candidates")
-    lists = live_watch_lists(outputs)
+    lists, are_current = live_watch_lists(outputs), False
 
-    def refresh(batch_requests: DataFrame, batch: int) -> None:
-        rerated, candidates = ratings.apply(batch_requests, batch), scored
-        if batch > 0:
-            affected = watch_next.sources_listing(scored, rerated)
-            candidates = lookup(scored, affected.toDF("source_id"), "source_id", "semi")
+    def ranked(candidates: DataFrame, batch: int) -> DataFrame:
         means = ratings.table.read(before=batch + 1).selectExpr("talk_id AS id", "avg_rating")
         rated = lookup(candidates, means, "id", "left").withColumn("rating", F.coalesce("avg_rating", F.lit(0.0)))
-        ranked = watch_next.rank_candidates(rated)
-        lists.upsert(ranked.select("source_id", "rank", "id", "subject_match", "rating", "tag_match"), batch)
+        return watch_next.rank_candidates(rated).select(_LIST_COLUMNS)
+
+    def refresh(batch_requests: DataFrame, batch: int) -> None:
+        nonlocal are_current
+        rerated = ratings.apply(batch_requests, batch)
+        if are_current:
+            affected = watch_next.sources_listing(scored, rerated).toDF("source_id")
+            lists.upsert(ranked(lookup(scored, affected, "source_id", "semi"), batch), batch)
+        else:
+            lists.replace(ranked(scored, batch), batch)
+            are_current = True
 
     return for_each_batch(write_requests, outputs, refresh)
 
 
 def live_watch_lists(outputs: Outputs) -> KeyedTable:
-    """The stored lists. A list never changes its length, so replacing rows by rank replaces it whole."""
+    """The stored lists. Votes never change a list's length, so replacing rows by rank replaces it whole."""
     return KeyedTable(outputs["live_watch_next"], ["source_id", "rank"])

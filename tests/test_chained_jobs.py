@@ -54,6 +54,14 @@ def test_recommendations_follow_the_stored_ratings(spark, folder):
     assert_same_rows(ratings.vote_receipts(spark, folder), defined(folder, "vote_receipts"))
 
 
+def test_a_talk_that_is_missing_for_a_while_keeps_its_rating(spark, tmp_path):
+    sent = [(seq, None, "submit_rating", None, f'{{"id":{seq},"rating":9}}') for seq in (1, 2)]
+    for count, expected in [(1, [("1", 9.0, 1, 1)]), (2, [("1", 9.0, 1, 0), ("2", 7.0, 2, 1)])]:
+        talks = [(talk_id, None, None, None, None) for talk_id in "12"[:count]]
+        folder = write_tables(tmp_path, talks=talks, talk_ratings=[("2", 5.0, 1)], write_requests=sent[:count])
+        assert_same_rows(ratings.submit_ratings(spark, folder, folder), expected)
+
+
 def test_class_views_follow_the_stored_classrooms(spark, folder, tmp_path):
     replaced = [row[:-1] for row in tuples(classrooms.replace_classrooms(spark, folder, folder))]
     expected = defined(write_tables(tmp_path / "after", classrooms=replaced), "latest_assignments")
@@ -81,6 +89,14 @@ def write_csv_exports(folder, talks, links=""):
     return str(folder)
 
 
+def test_exports_and_taxonomy_may_be_csv_files_in_the_input_folder(spark, tmp_path):
+    folder = write_csv_exports(tmp_path / "in", "1,a,One\n2,b,Two")
+    Path(folder, "talk_tags.csv").write_text("tag,id\nrome,1\nlogic,1")
+    Path(folder, "taxonomy.csv").write_text("tag,subject,subject_ord\nrome,history,10\nlogic,maths,9")
+    expected = [("1", ["maths", "history"], False), ("2", ["Interdisciplinare"], True)]
+    assert_same_rows(JOBS["talk_subjects"](spark, folder), expected)
+
+
 def test_a_launch_needs_only_csv_files_a_taxonomy_and_requests(spark, tmp_path):
     vote = (1, None, "submit_rating", None, '{"id":"2","rating":10}')
     source, folder = write_tables(tmp_path / "source", write_requests=[vote]), tmp_path / "shared"

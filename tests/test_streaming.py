@@ -1,5 +1,6 @@
 """Streams end in the state of their batch forms, wherever batches are cut and whenever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -48,11 +49,21 @@ def test_a_stopped_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
     assert len(list((tmp_path / "out" / job.__name__ / "checkpoint/commits").glob("[0-9]*"))) == 3
 
 
+def test_a_restarted_stream_of_lists_follows_a_changed_catalog(spark, tmp_path):
+    talks = [(talk_id, talk_id, None, None, None) for talk_id in "123"]
+    sent = [(seq, None, "submit_rating", None, '{"id":1,"rating":9}') for seq in (1, 2)]
+    for count, links in [(1, [("1", "2"), ("1", "3")]), (2, [("1", "3"), ("2", "3")])]:
+        folder = write_tables(tmp_path / str(count), talks=talks, related_videos=links, write_requests=sent[:count])
+        lists = ratings.stream_watch_next_refresh(spark, folder, str(tmp_path / "out"))
+        assert_same_rows(lists.select("source_id", "id"), links)
+
+
 def test_files_are_streamed_where_they_arrive(spark, awkward_dir, empty_dir, tmp_path):
     log, arrivals = pq.read_table(f"{awkward_dir}/vote_log.parquet"), tmp_path / "arrivals"
     arrivals.mkdir()
-    for name, part in {"early": log[:300], "late": log[300:]}.items():
-        pq.write_table(part, arrivals / f"{name}.parquet")
+    for days_old, part in [(0, log[:300]), (30, log[300:])]:
+        pq.write_table(part, arrivals / f"{days_old}.parquet")
+        os.utime(arrivals / f"{days_old}.parquet", (time.time() - days_old * 86_400,) * 2)
         summary = votes.stream_rating_summary(spark, empty_dir, str(tmp_path / "out"), Feed(arrivals_dir=str(arrivals)))
     assert_same_rows(summary, defined(awkward_dir, "stream_rating_summary"))
 

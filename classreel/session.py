@@ -45,7 +45,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     One action's tasks then fill the executors that another leaves idle between its stages. The actions keep the
     caller's job group and scratch scope. If one fails, its error is raised once the others have ended.
     """
-    in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(copy_context().run, in_thread(action)) for action in actions]
+    # A wrapper holds one mutable copy of the caller's job properties, so threads must not share it.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [each.result() for each in running]

@@ -1,5 +1,7 @@
 """The few file operations that jobs need beside Spark's readers and writers, on any Hadoop file system."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class FileSystem:
     """The file system that holds ``location``, reached with the session's own Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._class = partial(getattr, spark._jvm)
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -17,7 +20,10 @@ class FileSystem:
         """Sorted names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
+        # One text for all entries, since a call into the JVM for each would be slow for a long-lived table.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._hadoop.listStatus(self._path(folder)))
+        listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))

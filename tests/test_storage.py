@@ -1,5 +1,6 @@
 """Stored tables survive stops, reruns and repeated batches."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -88,6 +89,18 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert not any(file.parent.exists() for file in inside)
 
 
+def test_actions_side_by_side_inherit_job_properties_without_sharing_them(spark):
+    context, both_have_written = spark.sparkContext, threading.Barrier(2, timeout=30)
+
+    def extend(suffix):
+        context.setLocalProperty("test.label", context.getLocalProperty("test.label") + suffix)
+        both_have_written.wait()
+        return context.getLocalProperty("test.label")
+
+    context.setLocalProperty("test.label", "job")
+    assert side_by_side(spark, lambda: extend(" a"), lambda: extend(" b")) == ["job a", "job b"]
+
+
 def stand_in_session(master, setting):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: setting})

@@ -4,9 +4,10 @@ Two items are paired only within a basket that holds both, and never in the bask
 that matter are met elsewhere, and the large basket is merely asked whether it holds them too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classreel.functions.hashing import set_fingerprint
 from classreel.operators.skew import lookup, spread, top_k, with_group_size
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize
@@ -86,7 +87,7 @@ def _partners_despite_giants(members: DataFrame, giants: DataFrame, k: int) -> D
     kinds, not items, and each kind is stood for by its least items.
     """
     in_giants = lookup(members, giants, "basket", "semi")
-    kinds = materialize(in_giants.groupBy("item").agg(_fingerprint("basket").alias("kind")), "item-kinds")
+    kinds = materialize(in_giants.groupBy("item").agg(set_fingerprint("basket").alias("kind")), "item-kinds")
     kind_members = materialize(lookup(in_giants, kinds, "item").select("basket", "kind").distinct(), "kind-members")
     across = _from_both_sides(frequent_pairs(kind_members.toDF("basket", "item"), 1))
     within = kind_members.groupBy("kind").count().selectExpr("kind AS item", "kind AS other", "count AS baskets")
@@ -112,7 +113,7 @@ def _weighted_baskets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     Of equal baskets only ``min_baskets`` are kept. The last of those, which no item sits out, weighs for the rest.
     """
-    baskets = members.groupBy("basket").agg(F.count("*").alias("size"), _fingerprint("item").alias("content"))
+    baskets = members.groupBy("basket").agg(F.count("*").alias("size"), set_fingerprint("item").alias("content"))
     copied = with_group_size(baskets.where("size > 1"), "content", "copies")
     weight = F.when(F.col("rank") == min_baskets, F.col("copies") - min_baskets + 1).otherwise(1)
     return top_k(copied, "content", ["basket"], min_baskets).select("basket", "size", weight.alias("weight"))
@@ -142,8 +143,3 @@ def _count_pairs(members: DataFrame, chunk_items: int) -> DataFrame:
 
 def _from_both_sides(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
-
-
-def _fingerprint(column: str) -> Column:
-    """Aggregate a group's distinct values into 128 bits that are equal for equal sets."""
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), column)).alias(half) for half in ("high", "low")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.functions.draws import uniform_draw
+from classreel.functions.hashing import uniform_draw
 from classreel.functions.text import tidy_whitespace
 from classreel.operators.skew import lookup, top_k
 from classreel.operators.taxonomy import FALLBACK_SUBJECT, attach_subjects

@@ -8,7 +8,7 @@ linear in the votes, since no two students and no two talks are ever compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.functions.draws import uniform_draw
+from classreel.functions.hashing import uniform_draw
 from classreel.operators.classroom_views import class_members, class_videos
 from classreel.operators.skew import lookup, running_totals, spread, top_k
 from classreel.operators.watch_next import LIST_LENGTH

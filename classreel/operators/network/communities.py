@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classreel.functions.draws import uniform_draw
+from classreel.functions.hashing import uniform_draw
 from classreel.operators.network.links import both_ways
 from classreel.operators.skew import lookup
 from classreel.sources.workspace import materialize, materialize_and_measure

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classreel.functions.hashing import set_fingerprint
 from classreel.operators.network.links import both_ways
 from classreel.operators.skew import lookup, top_k
 from classreel.sources.tables import union_all
@@ -12,6 +13,8 @@ from classreel.sources.workspace import materialize, materialize_and_measure
 SINGLE_HOPS = 8
 # Jumps are doubled only if that joins at most twice as many pairs as there are links, or at most this many.
 MIN_JUMP_BUDGET = 1_000_000
+# A gateway that touches more classified talks than this is a hub.
+HUB_CONTACTS = 2_000
 
 
 def nearest_origins(talk_ids: DataFrame, origins: DataFrame, links: DataFrame, least_only: bool) -> DataFrame:
@@ -100,8 +103,8 @@ def _nearest(offers: DataFrame, least_only: bool) -> DataFrame:
 def _count_contacts(routes: DataFrame, contacts: DataFrame) -> DataFrame:
     """The distinct contacts of each talk's gateways, counted in ``talks`` per subject and, under null, in all.
 
-    A talk takes over the ready counts of its largest gateway and adds only what its other gateways have beyond that,
-    so a hub's contacts are never copied to the talks behind it.
+    A talk's ``core`` is its largest gateway together with any further hubs. Each core is counted once, and a talk
+    adds only what its other gateways have beyond that, so a hub's contacts are never copied to the talks behind it.
     """
 
     def tally(rows: DataFrame, key: str) -> DataFrame:
@@ -109,9 +112,14 @@ def _count_contacts(routes: DataFrame, contacts: DataFrame) -> DataFrame:
         return counted.groupBy(key, "subject").agg(F.count("*").alias("talks"))
 
     sized = lookup(routes, contacts.groupBy("origin").count(), "origin")
-    largest = top_k(sized, "talk_id", [F.desc("count"), "origin"], 1).selectExpr("talk_id", "origin AS largest")
-    others = lookup(lookup(routes, largest, "talk_id").where("origin != largest"), contacts, "origin")
-    beyond = lookup(others, contacts.selectExpr("origin AS largest", "contact"), ["largest", "contact"], "anti")
-    inherited = lookup(largest, tally(contacts, "origin").withColumnRenamed("origin", "largest"), "largest")
+    largest = top_k(sized, "talk_id", [F.desc("count"), "origin"], 1).drop("rank")
+    in_core = materialize(largest.union(sized.where(F.col("count") > HUB_CONTACTS)).distinct(), "core-gateways")
+    cores = in_core.groupBy("talk_id").agg(set_fingerprint("origin").alias("core"))
+    core_gateways = lookup(in_core, cores, "talk_id").select("core", "origin").distinct()
+    core_contacts = lookup(contacts, core_gateways, "origin").drop("origin").distinct()
+
+    others = lookup(routes.join(in_core, ["talk_id", "origin"], "anti"), cores, "talk_id")
+    beyond = lookup(lookup(others, contacts, "origin"), core_contacts, ["core", "contact"], "anti")
+    inherited = lookup(cores, tally(core_contacts, "core"), "core")
     added = tally(beyond.select("talk_id", "contact", "subjects").distinct(), "talk_id")
     return union_all([inherited, added]).groupBy("talk_id", "subject").agg(F.sum("talks").alias("talks"))

@@ -143,7 +143,7 @@ def test_reach_equals_a_search_from_every_assigned_talk(spark, folder):
     assert_same_rows(network.student_reachable_talks(spark, folder), expected)
 
 
-def test_propagation_equals_a_search_from_every_unclassified_talk(spark, folder):
+def suggestions_by_search(folder):
     neighbours = links_of(folder, both_ways=True)
     classified = {talk: subjects for talk, subjects, is_fallback in defined(folder, "talk_subjects") if not is_fallback}
 
@@ -154,8 +154,26 @@ def test_propagation_equals_a_search_from_every_unclassified_talk(spark, folder)
                 return talk, hops, len(nearest), *min(support.items(), key=lambda item: (-item[1], item[0]))
         return talk, None, 0, None, 0
 
-    expected = [suggestion(talk) for talk in neighbours if talk not in classified]
-    assert_same_rows(network.subject_propagation(spark, folder), expected)
+    return [suggestion(talk) for talk in neighbours if talk not in classified]
+
+
+def test_propagation_equals_a_search_from_every_unclassified_talk(spark, folder):
+    assert_same_rows(network.subject_propagation(spark, folder), suggestions_by_search(folder))
+
+
+def test_propagation_counts_contacts_once_behind_several_hubs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reach, "HUB_CONTACTS", 10)
+    draw, sizes = random.Random(3), {"p": 25, "q": 20, "r": 12, "s": 6, "t": 3}
+    links = [(gateway, talk) for gateway, size in sizes.items() for talk in draw.sample(range(40), size)]
+    links += [(talk, gateway) for talk in range(40, 90) for gateway in draw.sample(list(sizes), draw.randint(1, 4))]
+    folder = write_network(
+        tmp_path,
+        [*range(90), *sizes],
+        links,
+        talk_tags=[(str(talk), draw.choice("ab")) for talk in range(40)],
+        taxonomy=[(0, "A", "a"), (1, "B", "b")],
+    )
+    assert_same_rows(network.subject_propagation(spark, folder), suggestions_by_search(folder))
 
 
 def test_endings_equal_walking_step_by_step(spark, folder):

@@ -1,40 +1,65 @@
-"""The islands of the network, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""The islands of a network, by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classreel.operators.network.links import both_ways
 from classreel.operators.skew import lookup
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
+
+# Once a network is measured to have no more links than this, a shuffle costs more than the pass that it would spread.
+FEW_LINKS = 50_000
 
 
 def connected_components(talk_ids: DataFrame, links: DataFrame) -> DataFrame:
-    """Every talk with the least id (``component_id``) and the size of its component, ignoring direction.
+    """Every talk with the least id (``component_id``) and the size of its component, ignoring direction."""
+    linked = linked_components(links).toDF("talk_id", "component", "size")
+    return talk_ids.join(linked, "talk_id", "left").selectExpr(
+        "talk_id", "coalesce(component, talk_id) AS component_id", "coalesce(size, 1) AS component_size"
+    )
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Every ``node`` at an end of ``links`` with the least node (``component``) and ``size`` of its component.
 
-    In each pass every node merges into the neighbour with the least hash, and the links among merged nodes vanish.
-    The network shrinks by a steady factor, so even one long chain takes a logarithmic number of passes.
+    Nodes are of any type that has an order. In each pass every node merges into the neighbour with the least hash,
+    and the links among merged nodes vanish. The network shrinks by a steady factor, so even one long chain takes a
+    logarithmic number of passes.
     """
-    merges = []
-    while True:
-        links, found = materialize_and_measure(both_ways(links), "contracted-links", links=F.count("*"))
-        if not found["links"]:
-            break
-        # Each hash serves two passes: a hub takes its best neighbour's name in one and absorbs the rest in the next.
-        leaders = materialize(_leaders(links, seed=len(merges) // 2), "merges")
-        merges.append(leaders)
-        links = lookup(lookup(links, leaders.toDF("source", "a"), "source"), leaders.toDF("target", "b"), "target")
-        links = links.where("a != b").selectExpr("a AS source", "b AS target")
+    merges = _contract(links)
+    if not merges:
+        return links.selectExpr("source AS node", "source AS component", "0L AS size").limit(0)
 
     # Composing from the last merge backwards keeps all joins but one small.
-    labels = None
-    for step in reversed([talk_ids.selectExpr("talk_id AS node", "talk_id AS leader"), *merges]):
+    labels, few = None, False
+    for leaders, few_here in reversed(merges):
         if labels is not None:
-            step = lookup(step, labels.toDF("leader", "final"), "leader", "left")
-            step = step.selectExpr("node", "coalesce(final, leader) AS leader")
-        labels = step
+            leaders = lookup(leaders, _side(labels, few).toDF("leader", "final"), "leader", "left")
+            leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
+        labels, few = leaders, few_here
     labels = materialize(labels, "components")
-    components = labels.groupBy("leader").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
-    return lookup(labels, components, "leader").selectExpr("node AS talk_id", "component_id", "component_size")
+    release(*(leaders for leaders, _ in merges))
+    named = _gathered(labels, few).groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labels, _side(named, few), "leader").select("node", "component", "size")
+
+
+def _contract(links: DataFrame) -> list[tuple[DataFrame, bool]]:
+    """For each pass, the ``leader`` that every ``node`` merges into, and whether the pass had few links."""
+    merges, stored, few = [], None, False
+    while True:
+        previous = stored
+        stored, found = materialize_and_measure(both_ways(_gathered(links, few)), "contracted", links=F.count("*"))
+        release(previous)
+        if not found["links"]:
+            release(stored)
+            return merges
+        few = found["links"] <= FEW_LINKS
+        # Each hash serves two passes: a hub takes its best neighbour's name in one and absorbs the rest in the next.
+        leaders = materialize(_leaders(_gathered(stored, few), seed=len(merges) // 2), "merges")
+        merges.append((leaders, few))
+        links = lookup(stored.where("source < target"), _side(leaders, few).toDF("source", "a"), "source")
+        links = lookup(links, _side(leaders, few).toDF("target", "b"), "target")
+        links = links.where("a != b").selectExpr("a AS source", "b AS target")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -43,3 +68,11 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     best = links.groupBy("source").agg(F.min(drawn("target")).alias("neighbour"))
     return best.select(F.col("source").alias("node"), F.least("neighbour", drawn("source"))["node"].alias("leader"))
+
+
+def _gathered(rows: DataFrame, few: bool) -> DataFrame:
+    return rows.coalesce(1) if few else rows
+
+
+def _side(rows: DataFrame, few: bool) -> DataFrame:
+    return F.broadcast(rows) if few else rows

@@ -3,20 +3,25 @@
 A written table cuts lineage, outlives any executor, and gives the next plan true sizes to choose joins by.
 """
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from classreel.sources.filesystem import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleanup_switch = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -46,24 +51,48 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _freeing_shuffle_files(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
 
 
-def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return aggregates over all rows, taken during the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, label), observation.get
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named), label), observation.get
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Anything else is left alone."""
+    for table in tables:
+        if table is not None and (folder := _folders.pop(table, None)):
+            FileSystem(table.sparkSession, folder).remove_folder(folder)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder that the session names. Only a local session may go without one and gets a temporary one."""
+    """The shared folder that the session names, or else a folder in its warehouse."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    warehouse = spark.conf.get(WAREHOUSE_SETTING, "file:spark-warehouse")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="classreel-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/checkpoints"
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, instead of at some later garbage collection."""
+    with _cleanup_switch:
+        switched_here = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if switched_here:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if switched_here:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)

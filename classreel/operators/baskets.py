@@ -15,7 +15,7 @@ from classreel.sources.workspace import materialize
 # Baskets are paired up in chunks of about this many items.
 CHUNK_ITEMS = 64
 # In a search for best partners, baskets beyond this size are not paired up item by item at all.
-GIANT_ITEMS = 2_000
+GIANT_ITEMS = 256
 
 
 def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str) -> DataFrame:
@@ -67,45 +67,55 @@ def frequent_pairs(members: DataFrame, min_baskets: int, chunk_items: int = CHUN
 def best_partners(members: DataFrame, k: int, min_baskets: int, giant_items: int = GIANT_ITEMS) -> DataFrame:
     """For each ``item``, the ``k`` ``other`` items with which it shares most ``baskets``, by ``rank``.
 
-    They must share at least ``min_baskets``; ties go to the least item. As long as there are fewer giant baskets
-    than that, the frequent pairs are few enough to list. Otherwise all items of the giants are frequent partners of
-    each other, and only the best of them are ever named.
+    They must share at least ``min_baskets``; ties go to the least item. Items that lie in the same baskets differ only
+    in name, so the least ``k + 1`` of them stand in for all. The others have the list of the last stand-in, which is
+    on none of theirs.
     """
+    kinds = materialize(_kinds(members), "item-kinds")
+    stand_ins = materialize(top_k(kinds, "kind", ["item"], k + 1), "stand-ins")
+    members = materialize(lookup(members, stand_ins, "item", "semi"), "stand-in-members")
     giants = members.groupBy("basket").count().where(F.col("count") > giant_items).select("basket")
     if giants.count() < min_baskets:
         partners = _from_both_sides(frequent_pairs(members, min_baskets))
     else:
-        partners = _partners_despite_giants(members, materialize(giants, "giant-baskets"), k)
+        partners = _partners_despite_giants(members, materialize(giants, "giant-baskets"), k, min_baskets)
     partners = partners.select("item", "other", "baskets").where(F.col("baskets") >= min_baskets)
-    return top_k(partners, "item", [F.desc("baskets"), "other"], k)
+    lists = materialize(top_k(partners, "item", [F.desc("baskets"), "other"], k), "partner-lists")
 
+    handed_down = lists.join(stand_ins.where(F.col("rank") > k).drop("rank"), "item").drop("item")
+    return lists.unionByName(lookup(kinds.join(stand_ins, "item", "anti"), handed_down, "kind").drop("kind"))
 
-def _partners_despite_giants(members: DataFrame, giants: DataFrame, k: int) -> DataFrame:
+
+def _kinds(members: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``kind``, which is the same for items in the same baskets."""
+    return members.groupBy("item").agg(set_fingerprint("basket").alias("kind"))
+
+
+def _partners_despite_giants(members: DataFrame, giants: DataFrame, k: int, min_baskets: int) -> DataFrame:
     """Exact counts for each item's partners in ordinary baskets and for its ``k`` best by the giants alone.
 
-    Items that lie in the same giants are one ``kind``, and the giants cannot tell them apart. So the giants pair up
-    kinds, not items, and each kind is stood for by its least items.
+    The giants cannot tell apart items that lie in the same ones of them. So they pair up such kinds, not items, and
+    each kind is stood for by its least items. A pair needs fewer than ``min_baskets`` ordinary baskets only if both
+    its items lie in a giant.
     """
-    in_giants = lookup(members, giants, "basket", "semi")
-    kinds = materialize(in_giants.groupBy("item").agg(set_fingerprint("basket").alias("kind")), "item-kinds")
+    in_giants, ordinary = (lookup(members, giants, "basket", how) for how in ("semi", "anti"))
+    kinds = materialize(_kinds(in_giants), "giant-kinds")
     kind_members = materialize(lookup(in_giants, kinds, "item").select("basket", "kind").distinct(), "kind-members")
-    across = _from_both_sides(frequent_pairs(kind_members.toDF("basket", "item"), 1))
+    across = _from_both_sides(frequent_pairs(kind_members.toDF("basket", "item"), min_baskets))
     within = kind_members.groupBy("kind").count().selectExpr("kind AS item", "kind AS other", "count AS baskets")
-    overlaps = union_all([across, within]).selectExpr("item AS kind", "other AS other_kind", "baskets AS giants")
-    overlaps = materialize(overlaps, "kind-overlaps")
+    overlaps = union_all([across, within]).selectExpr("item AS kind", "other AS other_kind", "baskets")
 
     # One spare place makes up for the item itself.
     stand_ins = top_k(kinds, "kind", ["item"], k + 1).selectExpr("kind AS other_kind", "item AS other")
-    best = top_k(lookup(overlaps, stand_ins, "other_kind"), "kind", [F.desc("giants"), "other"], k + 1)
+    best = top_k(lookup(overlaps, stand_ins, "other_kind"), "kind", [F.desc("baskets"), "other"], k + 1)
     by_giants = lookup(kinds, best, "kind").where("item != other")
-    by_others = (
-        _from_both_sides(frequent_pairs(lookup(members, giants, "basket", "anti"), 1))
-        .transform(lookup, kinds, "item", "left")
-        .transform(lookup, kinds.toDF("other", "other_kind"), "other", "left")
-        .transform(lookup, overlaps, ["kind", "other_kind"], "left")
-    )
-    shared = F.expr("max(coalesce(baskets, 0) + coalesce(giants, 0))").alias("baskets")
-    return union_all([by_giants, by_others]).groupBy("item", "other").agg(shared)
+
+    met = frequent_pairs(lookup(ordinary, kinds, "item", "semi"), 1)
+    sides = [in_giants.withColumnRenamed("item", name) for name in ("item_a", "item_b")]
+    also_in_giants = shared_items(met.drop("baskets"), *sides, "basket").selectExpr("item_a", "item_b", "1L")
+    by_both = met.union(also_in_giants).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    by_others = _from_both_sides(by_both.union(frequent_pairs(ordinary, min_baskets)))
+    return union_all([by_giants, by_others]).groupBy("item", "other").agg(F.max("baskets").alias("baskets"))
 
 
 def _weighted_baskets(members: DataFrame, min_baskets: int) -> DataFrame:

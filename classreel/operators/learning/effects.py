@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classreel.operators.skew import lookup
 from classreel.operators.vote_log import vote_totals
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 PENALTY = 5.0
 
@@ -58,7 +58,8 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
             F.expr("sum(excess - n / weight * student_excess)").alias("residual"),
         )
     )
-    talks = materialize(talks, "talk-effects").withColumns({"talk_effect": F.lit(0.0), "direction": F.lit(0.0)})
+    stored = materialize(talks, "talk-effects")
+    talks = stored.withColumns({"talk_effect": F.lit(0.0), "direction": F.lit(0.0)})
 
     previous_size = None
     while True:
@@ -78,7 +79,8 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
             "talk-effects",
             curvature=F.expr("sum(direction * response)"),
         )
-        step, previous_size = size / found_step["curvature"], size
+        release(stored)
+        stored, step, previous_size = talks, size / found_step["curvature"], size
         talks = talks.withColumns(
             {
                 "talk_effect": F.col("talk_effect") + step * F.col("direction"),

@@ -1,18 +1,18 @@
 """The talks whose descriptions are most alike, by the cosine of their TF-IDF weights.
 
-Nearly any two descriptions share a word, so an exhaustive search is quadratic. This one files each text under its
-words and under the pairs of its heaviest words, looks only at the texts that weigh most under each such key, and
-then measures the most promising texts exactly. How deep it must look depends on the corpus, so it checks itself
-against an exhaustive search for a fixed number of talks and goes deeper until it finds nearly as much. There is no
-limit to the depth; at the far end the search is exhaustive.
+Nearly any two descriptions share a word, so comparing all that do is quadratic. This search has two passes:
+
+1. A cheap look at the texts that weigh most under each word gives every source a list, whose last place is a floor.
+   It decides only how much the second pass can skip.
+2. Words are ordered from rare to common. From a shared word on, two texts can gain no more than the product of the
+   lengths of what is left of them (Anastasiu and Karypis, 2014), nor more than each word's greatest weight allows
+   (Turtle and Flood, 1995). A source for which those bounds rule out every text is done. For the others, products are
+   summed over the rarer words only, and texts are measured if that sum and the bound on the rest exceed the floor.
 
 Words are represented by 64-bit hashes throughout.
 """
 
-import logging
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classreel.functions.text import letter_runs
@@ -20,27 +20,19 @@ from classreel.operators.skew import lookup, spread, top_k
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.workspace import materialize, materialize_and_measure
 
-# The share of the best possible sum of similarities that the audited talks must get.
-TARGET_QUALITY = 0.9
-AUDITED_TALKS = 64
-# The first attempt looks at this many texts per key, and pairs up this many words of each text.
-FIRST_DEPTH = 8
-FIRST_PAIRED_WORDS = 8
 _SLACK = 1e-9
 
-log = logging.getLogger(__name__)
-
 
 def similar_by_description(
-    descriptions: DataFrame,
-    source_ids: DataFrame,
-    list_length: int = LIST_LENGTH,
-    target_quality: float = TARGET_QUALITY,
-    first_depth: int = FIRST_DEPTH,
+    descriptions: DataFrame, source_ids: DataFrame, list_length: int = LIST_LENGTH, quality: float = 1.0
 ) -> DataFrame:
-    """For each of ``source_ids``, other talks with ``rank`` and their true, positive ``similarity``."""
-    if not 0 < target_quality <= 1:
-        raise ValueError(f"the target quality is a share above 0 and up to 1, not {target_quality}")
+    """For each of ``source_ids``, other talks with ``rank`` and their true, positive ``similarity``.
+
+    The similarity at each rank is at least ``quality`` times the true best one, so by default it is that. Among talks
+    that tie for a list's last place, any may be chosen.
+    """
+    if not 0 < quality <= 1:
+        raise ValueError(f"the quality is a share above 0 and up to 1, not {quality}")
     # Talks with equal descriptions bear one text, which is searched for and found once.
     talks = spread(descriptions.where(F.col("description").rlike(r"\p{L}")), "talk_id").select(
         "talk_id",
@@ -49,27 +41,28 @@ def similar_by_description(
     )
     talks = talks.join(source_ids.withColumn("is_source", F.lit(True)), "talk_id", "left")
     talks, found = materialize_and_measure(talks, "described-talks", talks=F.count("*"))
-    vectors = materialize(_unit_vectors(talks, found["talks"]), "text-vectors")
     sources = talks.where("is_source").selectExpr("talk_id AS source_id", "text AS query")
-    audited = materialize(sources.orderBy(F.xxhash64("source_id"), "source_id").limit(AUDITED_TALKS), "audited-talks")
-
-    attainable = None
-    for attempt in count():
-        depth = first_depth * 4**attempt
-        scored = _search(sources, vectors, depth, paired_words=FIRST_PAIRED_WORDS + 4 * attempt)
-        lists = materialize(_talk_lists(sources, scored, talks, list_length), "similar-talks")
-        audited_lists = lists.join(audited, "source_id")
-        if attainable is None:
-            best = _search_exhaustively(audited, vectors, audited_lists.where(F.col("rank") == list_length))
-            attainable = _total(_talk_lists(audited, best, talks, list_length))
-        attained = _total(audited_lists)
-        log.info("at depth %d the audited talks get similarities of %.3f out of %.3f", depth, attained, attainable)
-        if attained >= target_quality * attainable - _SLACK:
-            return lists
-
-
-def _unit_vectors(talks: DataFrame, talk_count: int) -> DataFrame:
-    """Per ``text`` its ``words`` and their positive ``weights``, heaviest first and scaled to length 1."""
+    weights = materialize(_unit_weights(talks, found["talks"]), "word-weights")
+    postings = materialize(_postings(weights), "word-postings")
+    vectors = postings.groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("own"))
+    vectors = materialize(vectors, "text-vectors")
+
+    asked = sources.select("query").distinct()
+    terms = postings.selectExpr("text AS query", "word", "weight AS query_weight", "rest AS query_rest", "attainable")
+    terms = terms.join(asked, "query", "semi")
+    # Its own text matters to a talk that has copies.
+    itself = asked.join(weights.selectExpr("text AS query"), "query", "semi").selectExpr("query", "query", "1D")
+    scored = materialize(_measured(_promising(terms, postings, list_length + 1), vectors).union(itself), "first-scores")
+
+    last_places = _talk_lists(sources, scored, talks, list_length).where(F.col("rank") == list_length)
+    floors = last_places.join(sources, "source_id").groupBy("query").agg((F.min("similarity") / quality).alias("floor"))
+    terms = terms.join(floors, "query", "left").withColumn("floor", F.coalesce(F.col("floor") + _SLACK, F.lit(0.0)))
+    contenders = _contenders(terms, postings).join(scored, ["query", "text"], "anti")
+    return _talk_lists(sources, scored.union(_measured(contenders, vectors)), talks, list_length)
+
+
+def _unit_weights(talks: DataFrame, talk_count: int) -> DataFrame:
+    """Each ``word`` of each ``text`` with its ``rarity`` and its positive ``weight``, scaled to texts of length 1."""
     rarities = (
         talks.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
@@ -77,70 +70,58 @@ def _unit_vectors(talks: DataFrame, talk_count: int) -> DataFrame:
         .where("rarity > 0")
     )
     words = top_k(talks, "text", ["talk_id"], 1).select("text", F.explode("words").alias("word"))
+    counted = lookup(words.groupBy("text", "word").count(), materialize(rarities, "word-rarities"), "word")
+    weight = F.col("count") * F.col("rarity")
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("text")))
+    return counted.select("text", "word", "rarity", (weight / length).alias("weight"))
+
+
+def _postings(weights: DataFrame) -> DataFrame:
+    """The weights of words that several texts have, each with two bounds over it and the text's commoner words.
+
+    ``rest`` is their length, and ``attainable`` the most that they can add to a similarity with any text.
+    """
+    words = weights.groupBy("word").agg(F.max("weight").alias("heaviest"), F.count("*").alias("texts"))
+    commoner = Window.partitionBy("text").orderBy("rarity", "word").rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(commoner))
+    attainable = F.sum(F.col("weight") * F.col("heaviest")).over(commoner)
+    shared = lookup(weights, words.where("texts > 1"), "word")
+    return shared.select("text", "word", "weight", rest.alias("rest"), attainable.alias("attainable"))
+
+
+def _promising(terms: DataFrame, postings: DataFrame, per_word: int) -> DataFrame:
+    """For each ``query``, the texts that score best on the words under which they are among the heaviest."""
+    index = top_k(postings.select("text", "word", "weight"), "word", [F.desc("weight"), "text"], per_word)
+    met = lookup(spread(terms, "query"), index, "word").where("query != text")
+    hints = met.groupBy("query", "text").agg(F.expr("round(sum(query_weight * weight), 9)").alias("hint"))
+    return top_k(hints, "query", [F.desc("hint"), "text"], 4 * per_word).select("query", "text")
+
+
+def _contenders(terms: DataFrame, postings: DataFrame) -> DataFrame:
+    """Every pair of ``query`` and ``text`` whose similarity may exceed the query's ``floor``."""
+    terms = lookup(terms, postings.groupBy("word").agg(F.max("rest").alias("longest_rest")), "word")
+    terms = terms.withColumn("bound", F.expr("least(attainable, query_rest * longest_rest)"))
+    # What is left unsummed stays below this allowance. A larger one would mean fewer sums but more texts to measure.
+    allowance = F.expr("greatest(floor / 2, 2 * floor - 1)")
+    is_open = F.max("bound").over(Window.partitionBy("query")) > F.col("floor")
+    terms = terms.withColumns({"allowance": allowance, "is_open": is_open}).where("is_open AND bound > allowance")
+    terms = materialize(terms.select("query", "word", "query_weight", "query_rest", "floor", "allowance"), "open-terms")
     return (
-        lookup(words.groupBy("text", "word").count(), materialize(rarities, "word-rarities"), "word")
-        .withColumn("weight", F.col("count") * F.col("rarity"))
-        .groupBy("text")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("entries"),
-            F.expr("sqrt(sum(weight * weight))").alias("length"),
-        )
-        .selectExpr("text", "entries.word AS words", "transform(entries.weight, weight -> weight / length) AS weights")
-    )
-
-
-def _query_vectors(sources: DataFrame, vectors: DataFrame) -> DataFrame:
-    return vectors.join(sources.selectExpr("query AS text").distinct(), "text", "semi")
-
-
-def _postings(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("text", "inline(arrays_zip(words, weights)) AS (key, weight)")
-
-
-def _keys(vectors: DataFrame, paired_words: int) -> DataFrame:
-    """Each ``text`` with its ``weight`` under every ``key``: its words, and the pairs of its heaviest words."""
-    pairs = (
-        vectors.selectExpr("text", f"slice(arrays_zip(words, weights), 1, {paired_words}) AS heaviest")
-        .selectExpr("text", "heaviest", "posexplode(heaviest) AS (index, one)")
-        .selectExpr("text", "one", "explode(slice(heaviest, 1, index)) AS other")
-        .selectExpr("text", "one.words ^ other.words AS key", "(one.weights + other.weights) / sqrt(2) AS weight")
-    )
-    return _postings(vectors).union(pairs)
-
-
-def _search(sources: DataFrame, vectors: DataFrame, depth: int, paired_words: int) -> DataFrame:
-    """The true ``similarity`` of each ``query`` to the texts that score best on the ``depth`` heaviest of each key."""
-    queries = _query_vectors(sources, vectors)
-    index = top_k(_keys(vectors, paired_words), "key", [F.desc("weight"), "text"], depth).drop("rank")
-    hints = (
-        lookup(_keys(spread(queries, "text"), paired_words).toDF("query", "key", "query_weight"), index, "key")
-        .where("query != text")
-        .groupBy("query", "text")
-        .agg(F.expr("round(sum(query_weight * weight), 9)").alias("hint"))
-    )
-    promising = top_k(hints, "query", [F.desc("hint"), "text"], 4 * depth).select("query", "text")
-    cosine = """aggregate(array_intersect(words, query_words), 0D, (total, word) -> total
-        + weights[array_position(words, word) - 1] * query_weights[array_position(query_words, word) - 1])"""
-    measured = (
-        lookup(promising, vectors, "text")
-        .transform(lookup, queries.toDF("query", "query_words", "query_weights"), "query")
-        .selectExpr("query", "text", f"{cosine} AS similarity")
+        lookup(spread(postings.drop("attainable"), "text"), terms, "word")
+        .where("query != text AND query_rest * rest > allowance")
+        .groupBy("text", "query")
+        .agg(F.expr("sum(query_weight * weight) + max(allowance - floor)").alias("margin"))
+        .where("margin > 0")
+        .select("query", "text")
     )
-    # Its own text matters to a talk that has copies.
-    return measured.union(queries.selectExpr("text AS query", "text", "1D AS similarity"))
 
 
-def _search_exhaustively(sources: DataFrame, vectors: DataFrame, last_places: DataFrame) -> DataFrame:
-    """Like ``_search``, but over all texts. Those below a query's row in ``last_places`` cannot matter."""
-    floors = last_places.groupBy("query").agg(F.min("similarity").alias("floor"))
-    words = _postings(_query_vectors(sources, vectors)).toDF("query", "key", "query_weight")
-    words = materialize(words.join(floors, "query", "left").fillna({"floor": 0.0}), "audited-words")
-    return (
-        lookup(_postings(spread(vectors, "text")), words, "key")
-        .groupBy("text", "query", "floor")
-        .agg(F.expr("sum(query_weight * weight)").alias("similarity"))
-        .where(F.col("similarity") > F.col("floor") - _SLACK)
-    )
+def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The true ``similarity`` of each ``query`` and ``text``, in time linear in their words."""
+    both = lookup(lookup(pairs, vectors, "text"), vectors.toDF("query", "asked"), "query")
+    products = F.map_values(F.map_zip_with("own", "asked", lambda _, one, other: F.coalesce(one * other, F.lit(0.0))))
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return both.select("query", "text", cosine.alias("similarity"))
 
 
 def _talk_lists(sources: DataFrame, scored: DataFrame, talks: DataFrame, list_length: int) -> DataFrame:
@@ -152,7 +133,3 @@ def _talk_lists(sources: DataFrame, scored: DataFrame, talks: DataFrame, list_le
     best = top_k(lookup(scored, bearers, "text"), "query", order, list_length + 1).where("similarity > 0").drop("rank")
     others = lookup(sources, best, "query").where("source_id != id")
     return top_k(others, "source_id", order, list_length).select("source_id", "id", "rank", "similarity")
-
-
-def _total(lists: DataFrame) -> float:
-    return lists.agg(F.sum("similarity")).first()[0] or 0.0

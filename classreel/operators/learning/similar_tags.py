@@ -12,7 +12,8 @@ Three things end the splitting early, even among very many near copies:
 * A member leaves a bucket once it has skipped more tags than any searcher there can afford.
 
 A long set can skip tags in very many ways. Its list is therefore started with near copies found by min-hashing
-(Broder, 1997), and it searches on only for matches that are clearly better than those it has.
+(Broder, 1997). A searcher for whom further splitting would cost more than comparing its first buckets in full does
+that instead. Either way no match that could enter a list is missed.
 """
 
 from itertools import count
@@ -33,9 +34,8 @@ MAX_SEARCHERS = 24
 # Sets from this size on start with the near copies that min-hash keys of these lengths find.
 PRIMED_TAGS = 12
 KEY_LENGTHS = (3, 4, 6, 8, 11, 15, 20, 28) * 3
-# Sets beyond this size are content with this share of the best possible similarity.
-EXACT_TAGS = 16
-GOOD_ENOUGH = 0.92
+# Following a searcher into one bucket costs about as much as this many comparisons.
+BUCKET_COST = 16
 _SLACK = 1e-9
 
 
@@ -49,8 +49,7 @@ def similar_by_tags(
 ) -> DataFrame:
     """For talks with fewer than ``list_length`` candidates, the other talks of highest Jaccard ``similarity``.
 
-    The similarity at each rank is the true best one, or for a talk with more than ``EXACT_TAGS`` tags at least
-    ``GOOD_ENOUGH`` times that. Among talks that tie for a list's last place, any may be chosen.
+    The similarity at each rank is the true best one. Among talks that tie for a list's last place, any may be chosen.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"the least similarity is a share above 0 and up to 1, not {min_similarity}")
@@ -82,7 +81,11 @@ def similar_by_tags(
         if not measured["crowded"]:
             return lists.best.select("source_id", "id", "rank", "similarity")
         crowding = lookup(searchers.drop("floor"), buckets.where("is_crowded"), "bucket", "semi")
-        searchers, members = lookup(crowding, lists.needs(), "id"), lookup(members.where("is_crowded"), sets, "id")
+        members = members.where("is_crowded")
+        if depth == 1:
+            first_buckets = _FirstBuckets(crowding, members)
+        searchers = first_buckets.finish_costly(lookup(crowding, lists.needs(), "id"), lists)
+        members = lookup(members, sets, "id")
 
 
 class _Lists:
@@ -112,11 +115,32 @@ class _Lists:
     def needs(self) -> DataFrame:
         """Each source's ``id`` and ``tags``, and the ``floor`` that a further match has to exceed."""
         last_places = self.best.where(F.col("rank") == self._length).selectExpr("source_id AS id", "similarity")
-        content_with = F.when(F.size("tags") > EXACT_TAGS, GOOD_ENOUGH).otherwise(1)
-        floor = F.coalesce(F.col("similarity") / content_with + _SLACK, F.lit(self._min_similarity - _SLACK))
+        floor = F.coalesce(F.col("similarity") + _SLACK, F.lit(self._min_similarity - _SLACK))
         return self._sources.join(last_places, "id", "left").select("id", "tags", floor.alias("floor"))
 
 
+class _FirstBuckets:
+    """The ``searchers`` and ``members`` of the crowded buckets before any split."""
+
+    def __init__(self, searchers: DataFrame, members: DataFrame):
+        self._searchers = searchers
+        self._members = members
+        met = lookup(searchers, members.groupBy("bucket").count(), "bucket")
+        self._costs = materialize(met.groupBy("id").agg(F.sum("count").alias("comparisons")), "tag-costs")
+
+    def finish_costly(self, searchers: DataFrame, lists: _Lists) -> DataFrame:
+        """Complete the lists for which that is cheaper than another split, and return the other ``searchers``."""
+        ways = F.greatest(F.ceil(_affordable_skips(F.col("floor"))) - F.col("skipped"), F.lit(0))
+        loads = searchers.groupBy("id", "floor").agg((F.sum(ways) * BUCKET_COST).alias("load"))
+        costly = loads.join(self._costs, "id").where("load > comparisons").select("id", "floor")
+        costly, found = materialize_and_measure(costly, "costly-searchers", searchers=F.count("*"))
+        if not found["searchers"]:
+            return searchers
+        entries = lookup(self._searchers, costly, "id").withColumnRenamed("id", "source_id")
+        lists.consider(lookup(_as_others(self._members).drop("rest"), entries, "bucket").where(_could_place()))
+        return lookup(searchers, costly, "id", "anti")
+
+
 def _ordered_sets(tags: DataFrame, min_similarity: float) -> DataFrame:
     """Each ``id`` with the 64-bit hashes of its ``tags``, from rare to common."""
     if heavily_tagged(tags) is not None:
@@ -186,7 +210,7 @@ def _describe_buckets(searchers: DataFrame, max_searchers: int) -> DataFrame:
 def _propose(searchers: DataFrame, members: DataFrame, depth: int, stand_ins: int) -> DataFrame:
     """The pairs worth measuring. Nobody is paired with more than a fixed number of searchers or stand-ins."""
     searchers = searchers.withColumnRenamed("id", "source_id")
-    members = members.withColumnsRenamed({"size": "other_size", "skipped": "other_skipped"})
+    members = _as_others(members)
     crowd = members.where("is_crowded")
     smallest = top_k(crowd, "bucket", ["other_size", "id"], stand_ins).drop("rest")
     pairs = union_all(
@@ -197,6 +221,14 @@ def _propose(searchers: DataFrame, members: DataFrame, depth: int, stand_ins: in
             lookup(searchers, crowd, ["bucket", "rest"]),
         ]
     )
+    return pairs.where(_could_place())
+
+
+def _as_others(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"size": "other_size", "skipped": "other_skipped"})
+
+
+def _could_place() -> Column:
+    """Whether a member would exceed a searcher's floor if they shared every tag that neither has skipped."""
     most_shared = F.least(F.col("size") - F.col("skipped"), F.col("other_size") - F.col("other_skipped"))
-    could_place = most_shared / (F.col("size") + F.col("other_size") - most_shared) > F.col("floor")
-    return pairs.where(could_place)
+    return most_shared / (F.col("size") + F.col("other_size") - most_shared) > F.col("floor")

@@ -1,8 +1,9 @@
 """Personal recommendations from what similar students watched and what all students liked.
 
-Each student belongs to up to three circles: their class, those who have the same favourite talk, and everyone. Each
-circle ranks the talks in a chart, and a student is offered the best unrated talks of their charts. The work is
-linear in the votes, since no two students and no two talks are ever compared.
+Each student belongs to three kinds of circles: their classes, those who have the same favourite talk, and everyone.
+Each circle ranks the talks in a chart, and a student is offered the best unrated talks of all their charts. A student
+in n classes counts as 1/n of a student in each, so a shared account cannot colour them all. No two students and no
+two talks are ever compared.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ ASSIGNMENT_VOTES = 2
 # Charts are read in pages of this many talks, and one task asks for at most this many pages for one student.
 PAGE_TALKS = 4
 BLOCK_PAGES = 4_096
+# The votes of a member who weighs less than this are looked up where they matter instead of copied to every circle.
+LIGHT_MEMBER = 1 / 4
 
 
 def recommend_to_students(
@@ -42,11 +45,12 @@ def recommend_to_students(
     opinions, found = materialize_and_measure(opinions, "opinions", mean=F.avg("rating"))
     students = _describe_students(opinions, votes, classrooms, found["mean"] or 0.0)
     students, found = materialize_and_measure(students, "students", students=F.count("*"))
-    charts = _charts(opinions, students, talk_ids, classrooms, found["students"])
+    members = materialize(_memberships(students, classrooms), "memberships")
+    charts = _charts(opinions, students, members, talk_ids, classrooms, found["students"])
 
     scores = [F.max(F.when(F.col("kind") == kind, F.col("score"))).alias(name) for kind, name in enumerate(REASONS)]
     offers = (
-        _read_charts(students, charts, list_length)
+        _read_charts(students, members, charts, list_length)
         .groupBy("student_id", "talk_id")
         .agg(F.max("score").alias("score"), *scores)
         .join(opinions, ["student_id", "talk_id"], "anti")
@@ -64,25 +68,58 @@ def _circle(reason: str, key: Column) -> Column:
 
 
 def _describe_students(opinions: DataFrame, votes: DataFrame, classrooms: DataFrame, mean: float) -> DataFrame:
-    """Per student the number of talks ``rated``, the ``usual`` rating and the ``circles`` other than everyone.
-
-    A student who is listed in several classes counts towards one, so a shared account cannot colour them all.
-    """
-    favourite = F.max_by("talk_id", F.struct("rating", "seq"))
-    circles = F.array(_circle("classmates", F.min("class_id")), _circle("same_favourite", favourite))
+    """Per student the number of talks ``rated``, the ``usual`` rating, the ``favourite`` talk and ``classes``."""
     return (
         union_all([opinions, votes.select("student_id").distinct(), class_members(classrooms)])
         .groupBy("student_id")
         .agg(
             F.count("rating").alias("rated"),
             ((F.sum("rating") + PRIOR * mean) / (F.count("rating") + PRIOR)).alias("usual"),
-            F.array_compact(circles).alias("circles"),
+            F.max_by("talk_id", F.struct("rating", "seq")).alias("favourite"),
+            F.count("class_id").alias("classes"),
         )
     )
 
 
+def _memberships(students: DataFrame, classrooms: DataFrame) -> DataFrame:
+    """Each student's circles other than everyone, with the student's ``weight`` there."""
+
+    def placed(rows: DataFrame, reason: str, key: str, weight: Column) -> DataFrame:
+        circle = F.inline(F.array(_circle(reason, F.col(key))))
+        return rows.select("student_id", "rated", circle, weight.alias("weight"))
+
+    in_classes = lookup(class_members(classrooms), students, "student_id")
+    by_class = placed(in_classes, "classmates", "class_id", 1 / F.col("classes"))
+    return by_class.union(placed(students.where("favourite IS NOT NULL"), "same_favourite", "favourite", F.lit(1.0)))
+
+
+def _interest(opinions: DataFrame, members: DataFrame, classrooms: DataFrame) -> DataFrame:
+    """Each circle's weighted ``votes`` per talk, less one, since a single vote may be chance.
+
+    Light members who together weigh no more than that one vote can only add to what others have voted for.
+    """
+    is_light, entry = F.col("weight") < LIGHT_MEMBER, ["kind", "circle", "talk_id"]
+    light_totals = members.where(is_light).groupBy("circle").agg(F.sum("weight").alias("light_total"))
+    members = lookup(members, light_totals, "circle", "left")
+    only_adds = is_light & (F.col("light_total") <= 1)
+
+    watched = lookup(opinions, members.where(~only_adds), "student_id").select(*entry, "weight")
+    assigned = class_videos(classrooms).select(
+        F.inline(F.array(_circle("classmates", F.col("class_id")))), "video_id", F.lit(float(ASSIGNMENT_VOTES))
+    )
+    named = materialize(watched.union(assigned).groupBy(entry).agg(F.sum("weight").alias("weight")), "interest")
+    seconded = lookup(named.drop("kind", "weight"), members.where(only_adds), "circle")
+    seconded = lookup(seconded, opinions, ["student_id", "talk_id"], "semi").select(*entry, "weight")
+    return named.union(seconded).groupBy(entry).agg((F.sum("weight") - 1).alias("votes")).where("votes > 1e-9")
+
+
 def _charts(
-    opinions: DataFrame, students: DataFrame, talk_ids: DataFrame, classrooms: DataFrame, student_count: int
+    opinions: DataFrame,
+    students: DataFrame,
+    members: DataFrame,
+    talk_ids: DataFrame,
+    classrooms: DataFrame,
+    student_count: int,
 ) -> DataFrame:
     """Each circle's talks with their ``score`` and their ``place`` from 1."""
     judged = lookup(opinions, students, "student_id")
@@ -94,15 +131,9 @@ def _charts(
         .withColumn("appeal", (F.col("fans") + PRIOR / 2) / (F.col("voters") + PRIOR))
     )
 
-    watched = judged.select(F.inline("circles"), "talk_id", F.lit(1).alias("votes"))
-    assigned = class_videos(classrooms).select(
-        F.inline(F.array(_circle("classmates", F.col("class_id")))), "video_id", F.lit(ASSIGNMENT_VOTES)
-    )
-    # A single vote may be chance, so one is always discounted.
-    interest = watched.union(assigned).groupBy("kind", "circle", "talk_id").agg((F.sum("votes") - 1).alias("votes"))
-    sizes = students.select(F.inline("circles")).groupBy("circle").count()
-    shares = lookup(interest.where("votes > 0"), sizes, "circle").select(
-        "kind", "circle", "talk_id", (F.col("votes") / (F.col("count") + PRIOR)).alias("share")
+    sizes = members.groupBy("circle").agg(F.sum("weight").alias("size"))
+    shares = lookup(_interest(opinions, members, classrooms), sizes, "circle").select(
+        "kind", "circle", "talk_id", (F.col("votes") / (F.col("size") + PRIOR)).alias("share")
     )
 
     entries = union_all([lookup(shares, talks, "talk_id"), talks.select("*", F.inline(F.array(_everyone())))])
@@ -113,9 +144,10 @@ def _charts(
     return materialize(placed.drop("order"), "charts")
 
 
-def _read_charts(students: DataFrame, charts: DataFrame, list_length: int) -> DataFrame:
+def _read_charts(students: DataFrame, members: DataFrame, charts: DataFrame, list_length: int) -> DataFrame:
     """Each student's charts down to the place above which ``list_length`` unrated talks are sure to lie."""
-    readers = students.select("student_id", "rated", F.inline(F.array_append("circles", _everyone()))).drop("kind")
+    readers = students.select("student_id", "rated", _everyone()["circle"].alias("circle"))
+    readers = readers.union(members.select("student_id", "rated", "circle"))
     blocks = (
         lookup(readers, charts.groupBy("circle").count(), "circle")
         .selectExpr("student_id", "circle", f"(least(rated + {list_length}, count) - 1) div {PAGE_TALKS} AS last_page")

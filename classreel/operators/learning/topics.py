@@ -2,6 +2,7 @@
 
 Two short descriptions on one theme share hardly a word, so clustering them by their words does little better than
 chance. They are first projected onto the few directions along which words occur together across all descriptions.
+Every word has its own row in a table of vectors that is joined to the texts, so the vocabulary may have any size.
 """
 
 from collections.abc import Iterator
@@ -10,46 +11,49 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classreel.functions.arrays import collect_in_order, or_empty
+from classreel.functions.hashing import uniform_draw
 from classreel.functions.text import distinct_words
 from classreel.operators.skew import lookup, spread, top_k, with_group_size
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 TOPICS = 20
 SEED = 42
-# Words are hashed to this many features, which fixes the size of the projection that every task receives.
-FEATURES = 1 << 15
 DIMENSIONS = 24
-PROJECTION_PASSES = 5
-K_MEANS_PASSES = 12
+# The directions have settled once a pass adds less than this share to what they explain, and the topics once no
+# centre moves further than this. Nothing else limits the number of passes.
+TOLERANCE = 0.02
 # Added to each word's number of texts, so that very rare words do not outweigh all others.
 RARITY_DAMPING = 5
 
-_AXES = [f"axis_{number}" for number in range(DIMENSIONS)]
 
-
-def cluster_topics(descriptions: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
+def cluster_topics(
+    descriptions: DataFrame, topics: int = TOPICS, seed: int = SEED, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Give each described talk a ``topic`` from 0 to ``topics - 1`` and that topic's size.
 
     The topic depends only on the set of words, whatever their case. Each such set is learned from once, so
     boilerplate cannot claim topics by repetition.
     """
-    hashed = F.transform(distinct_words(F.col("description")), lambda word: F.pmod(F.hash(word), FEATURES))
-    talks = spread(descriptions, "talk_id").select("talk_id", F.sort_array(F.array_distinct(hashed)).alias("features"))
-    talks, found = materialize_and_measure(talks, "topic-talks", talks=F.count("*"))
+    if tolerance <= 0:
+        raise ValueError(f"the search ends only under a positive tolerance, not {tolerance}")
+    words = F.sort_array(F.transform(distinct_words(F.col("description")), lambda word: F.xxhash64(word)))
+    talks = spread(descriptions, "talk_id").select("talk_id", words.alias("words"))
+    talks, found = materialize_and_measure(talks.withColumn("text", F.xxhash64("words")), "talks", talks=F.count("*"))
     if not found["talks"]:
         return talks.selectExpr("talk_id", "0 AS topic", "0L AS topic_size").limit(0)
 
-    texts = materialize(talks.select("features").distinct(), "topic-texts")
-    projection = _Projection.fit(texts, seed)
+    texts = top_k(talks, "text", ["talk_id"], 1)
+    placed = texts.select("text").join(_coordinates(_weighted_words(texts), seed, tolerance), "text", "left")
+    placed = placed.select("text", _unit_length(F.coalesce("vector", F.lit([0.0] * DIMENSIONS))).alias("vector"))
+    positions = materialize(spread(placed, "text").sortWithinPartitions("text"), "text-positions")
+    positions = positions.select("text", array_to_vector("vector").alias("features"))
     # Spark's block solver fails if there are fewer distinct positions than topics.
-    k_means = KMeans(
-        k=topics, maxIter=K_MEANS_PASSES, seed=seed, solver="row", featuresCol="position", predictionCol="topic"
-    )
-    assigned = k_means.fit(projection.place(texts)).transform(projection.place(talks))
+    k_means = KMeans(k=topics, maxIter=2**31 - 1, tol=tolerance, seed=seed, solver="row", predictionCol="topic")
+    assigned = lookup(talks, k_means.fit(positions).transform(positions).drop("features"), "text")
     return with_group_size(materialize(assigned.select("talk_id", "topic"), "topics"), "topic", "topic_size")
 
 
@@ -92,65 +96,62 @@ def describe_topics(assigned: DataFrame, descriptions: DataFrame, subjects: Data
     )
 
 
-class _Projection:
-    """A weight per feature and ``DIMENSIONS`` directions in the space of weighted features."""
-
-    def __init__(self, weights: np.ndarray, directions: np.ndarray):
-        self._weights = weights
-        self._directions = np.ascontiguousarray(directions, dtype=np.float32)
-
-    @classmethod
-    def fit(cls, texts: DataFrame, seed: int) -> "_Projection":
-        """Approach the leading singular vectors of the matrix of texts by subspace iteration (Halko et al., 2011).
-
-        The texts stay where they are; each pass fetches at most ``FEATURES`` rows of sums.
-        """
-        usage = texts.select(F.explode("features").alias("feature")).groupBy("feature").count()
-        # A word of a single text cannot relate it to another.
-        shared = usage.where("count > 1").toArrow()
-        weights = np.zeros(FEATURES)
-        weights[shared["feature"].to_numpy()] = (shared["count"].to_numpy() + RARITY_DAMPING) ** -0.5
-
-        projection = cls(weights, np.random.default_rng(seed).normal(size=(DIMENSIONS, FEATURES)))
-        for _ in range(PROJECTION_PASSES):
-            sums = projection._multiply(texts, and_back=True).groupBy("feature").sum(*_AXES).toArrow()
-            product = np.zeros((DIMENSIONS, FEATURES))
-            product[:, sums["feature"].to_numpy()] = [axis.to_numpy() for axis in sums.columns[1:]]
-            projection = cls(weights, np.linalg.qr(product.T).Q.T)
-        return projection
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Replace each row's ``features`` by its ``position``, a vector of length 1, or 0 if it shares no word."""
-        position = array_to_vector(F.array(_AXES))
-        return self._multiply(rows, and_back=False).withColumn("position", position).drop(*_AXES)
-
-    def _multiply(self, rows: DataFrame, and_back: bool) -> DataFrame:
-        """Multiply the sparse matrix of ``rows`` by the directions.
-
-        Gives each row's coordinates, scaled to length 1. With ``and_back``, the coordinates are multiplied by the
-        transposed matrix instead, and each task gives its partial sums by ``feature``.
-        """
-        shared = rows.sparkSession.sparkContext.broadcast((self._weights, self._directions))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights, directions = shared.value
-            sums = np.zeros(directions.shape)
-            for batch in batches:
-                feature = batch["features"].flatten().to_numpy().astype(np.intp)
-                row = np.repeat(np.arange(len(batch)), batch["features"].value_lengths().to_numpy())
-                lengths = np.sqrt(np.bincount(row, weights[feature] ** 2, len(batch)))
-                value = weights[feature] / np.maximum(lengths, 1e-12)[row]
-                axes = np.array([np.bincount(row, value * each[feature], len(batch)) for each in directions], float)
-                if and_back:
-                    sums += [np.bincount(feature, value * axis[row], FEATURES) for axis in axes]
-                else:
-                    axes /= np.maximum(np.linalg.norm(axes, axis=0), 1e-12)
-                    others = batch.drop_columns("features")
-                    yield pa.record_batch([*others.columns, *axes], [*others.schema.names, *_AXES])
-            if and_back:
-                used = np.flatnonzero(sums.any(axis=0))
-                yield pa.record_batch([used, *sums[:, used]], ["feature", *_AXES])
-
-        keys = [("feature", "bigint")] if and_back else rows.drop("features").dtypes
-        columns = [f"{name} {kind}" for name, kind in keys] + [f"{axis} double" for axis in _AXES]
-        return rows.mapInArrow(multiply, ", ".join(columns))
+def _weighted_words(texts: DataFrame) -> DataFrame:
+    """The sparse matrix of ``text``, ``word`` and ``value``, in which rarer words weigh more and rows have length 1."""
+    entries = with_group_size(texts.select("text", F.explode("words").alias("word")), "word", "texts")
+    weight = (F.col("texts") + RARITY_DAMPING) ** -0.5
+    value = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("text")))
+    # A word of a single text cannot relate it to another.
+    shared = spread(entries.where("texts > 1"), "text")
+    return materialize(shared.select("text", "word", value.alias("value")), "text-words")
+
+
+def _coordinates(matrix: DataFrame, seed: int, tolerance: float) -> DataFrame:
+    """Each ``text``'s ``vector`` along the leading singular directions, by subspace iteration (Halko et al., 2011)."""
+    noise = F.array(*(uniform_draw(F.lit(seed), F.lit(axis), "text") - 0.5 for axis in range(DIMENSIONS)))
+    texts, explained = matrix.select("text").distinct().withColumn("vector", noise), 0.0
+    while True:
+        words = materialize(_multiply(matrix, texts, "text", "word"), "word-vectors")
+        earlier, moved = texts, _multiply(matrix, _orthonormal(words), "word", "text")
+        texts, found = materialize_and_measure(moved, "text-vectors", explained=F.sum(_square(F.col("vector"))))
+        release(earlier, words)
+        if (found["explained"] or 0.0) <= explained * (1 + tolerance):
+            return texts
+        explained = found["explained"]
+
+
+def _multiply(matrix: DataFrame, vectors: DataFrame, key: str, by: str) -> DataFrame:
+    sums = ", ".join(f"sum(value * vector[{axis}])" for axis in range(DIMENSIONS))
+    return lookup(matrix, vectors, key).groupBy(by).agg(F.expr(f"array({sums})").alias("vector"))
+
+
+def _orthonormal(words: DataFrame) -> DataFrame:
+    """Turn the axes of the word vectors until they are orthogonal and of length 1. Axes that add nothing become 0."""
+
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch["vector"].flatten().to_numpy().reshape(-1, DIMENSIONS)
+            yield pa.record_batch({"cell": np.arange(DIMENSIONS**2), "product": (vectors.T @ vectors).ravel()})
+
+    products = np.zeros(DIMENSIONS**2)
+    partial = words.select("vector").mapInArrow(partial_products, "cell bigint, product double")
+    for cell, product in partial.groupBy("cell").sum("product").collect():
+        products[cell] = product
+    spreads, axes = np.linalg.eigh(products.reshape(DIMENSIONS, DIMENSIONS))
+    turn = axes / np.sqrt(np.where(spreads > 1e-10 * spreads[-1], spreads, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def turned(vectors: pa.Array) -> pa.Array:
+        values = vectors.flatten().to_numpy().reshape(-1, DIMENSIONS) @ turn
+        return pa.FixedSizeListArray.from_arrays(values.ravel(), DIMENSIONS).cast(pa.list_(pa.float64()))
+
+    return words.withColumn("vector", turned("vector"))
+
+
+def _square(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, axis: total + axis * axis)
+
+
+def _unit_length(vector: Column) -> Column:
+    lengths = F.array_repeat(F.greatest(F.sqrt(_square(vector)), F.lit(1e-12)), DIMENSIONS)
+    return F.zip_with(vector, lengths, lambda axis, length: axis / length)

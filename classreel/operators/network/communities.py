@@ -1,141 +1,159 @@
 """Densely linked groups of talks, by modularity optimisation in levels (Blondel et al., 2008).
 
-In a sweep, all nodes at once move to the community in which their links exceed chance by the most. After a few
-sweeps the communities become the nodes of the next level, for as long as that pays. In the end the talks themselves
-choose again, since many were merely swept along with their first small group.
+In a sweep, many nodes at once move to the community in which their links exceed chance by the most. Once modularity
+stops rising, the communities become the nodes of the next level, for as long as that pays. Then the talks themselves
+choose again, since many were merely swept along with their first small group. In the end each community is split
+into its connected parts, which can only raise modularity further.
 """
 
 import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.hashing import uniform_draw
-from classreel.operators.network.links import both_ways
+from classreel.operators.network.components import linked_components
+from classreel.operators.network.links import are_few, both_ways, gathered, join_side
 from classreel.operators.skew import lookup
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
-FIRST_SWEEPS = 4
-SWEEPS_PER_LEVEL = 3
+# Sweeps and levels go on while they raise modularity by more than this.
+TOLERANCE = 0.002
 # Only a share of the nodes may move in a sweep; otherwise two neighbours would trade places for ever.
 MOVING_TALKS = 0.9
 MOVING_GROUPS = 0.5
-MIN_LEVEL_GAIN = 0.05
-# The final sweeps end once no more than this share of the talks moves.
-SETTLED_SHARE = 0.02
+# Simultaneous moves can cancel out, so a rise that is still on offer is given up only after this many idle sweeps.
+PATIENCE = 3
 
 log = logging.getLogger(__name__)
 
 
-def find_communities(talk_ids: DataFrame, links: DataFrame, resolution: float = 1.0) -> DataFrame:
+def find_communities(
+    talk_ids: DataFrame, links: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Every talk with its community's least id and size, its ``links``, and the ``inner_links`` among them.
 
-    Direction is ignored, and a higher ``resolution`` gives smaller groups. A talk without links is a community of
-    its own. ``inner_links`` can order a playlist from its centre outwards.
+    Direction is ignored, and a higher ``resolution`` gives smaller groups. Every community is connected, and a talk
+    without links is one of its own. ``inner_links`` can order a playlist from its centre outwards.
     """
+    if tolerance <= 0:
+        raise ValueError(f"the search ends only under a positive tolerance, not {tolerance}")
     edges = _with_degrees(both_ways(links).withColumn("weight", F.lit(1).cast("bigint")))
     edges, found = materialize_and_measure(edges, "edges", total=F.count("*"))
-    members = _optimise(edges, found["total"], resolution) if found["total"] else _singletons(edges)
-
-    inner = _between_communities(edges, members).where("community = other_community").groupBy("source").count()
-    talks = (
-        talk_ids.join(members.withColumnRenamed("node", "talk_id"), "talk_id", "left")
-        .join(inner.withColumnRenamed("source", "talk_id"), "talk_id", "left")
-    )
-    groups = members.groupBy("community").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-    return lookup(talks, groups, "community", "left").selectExpr(
-        "talk_id",
-        "coalesce(least, talk_id) AS community_id",
-        "coalesce(size, 1) AS community_size",
-        "coalesce(degree, 0) AS links",
-        "coalesce(count, 0) AS inner_links",
+    network = _Level(edges, are_few(found["total"]), found["total"], resolution, tolerance, count())
+    members = _optimise(network) if found["total"] else network.singletons()
+
+    inner = network.labelled(members).where("community = other_community").select("source", "target")
+    inner = materialize(inner, "inner-links")
+    return (
+        talk_ids.join(members.selectExpr("node AS talk_id", "degree"), "talk_id", "left")
+        .join(inner.groupBy(F.col("source").alias("talk_id")).count(), "talk_id", "left")
+        .join(linked_components(inner).withColumnRenamed("node", "talk_id"), "talk_id", "left")
+        .selectExpr(
+            "talk_id",
+            "coalesce(component, talk_id) AS community_id",
+            "coalesce(size, 1) AS community_size",
+            "coalesce(degree, 0) AS links",
+            "coalesce(count, 0) AS inner_links",
+        )
     )
 
 
-def _optimise(edges: DataFrame, total_weight: int, resolution: float) -> DataFrame:
+@dataclass(frozen=True)
+class _Level:
+    """Weighted ``edges`` in both directions, each with its source's ``degree``, between talks or groups of them."""
+
+    edges: DataFrame
+    few: bool
+    total_weight: int
+    resolution: float
+    tolerance: float
+    seeds: Iterator[int]
+
+    def singletons(self) -> DataFrame:
+        """Each ``node`` with its ``degree``, in a ``community`` of its own."""
+        nodes = gathered(self.edges, self.few).selectExpr("source AS node", "degree").distinct()
+        return nodes.withColumn("community", F.col("node"))
+
+    def labelled(self, members: DataFrame) -> DataFrame:
+        """The edges with the ``community`` of their source and the ``other_community`` of their target."""
+        labels = join_side(members.select("node", "community"), self.few)
+        from_source = lookup(self.edges, labels.toDF("source", "community"), "source")
+        return lookup(from_source, labels.toDF("target", "other_community"), "target")
+
+    def contracted(self, members: DataFrame) -> Self:
+        """The next level, whose nodes are the communities of this one."""
+        between = self.labelled(members).selectExpr("community AS source", "other_community AS target", "weight")
+        edges = _with_degrees(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        edges, found = materialize_and_measure(edges, "group-edges", edges=F.count("*"))
+        return _Level(edges, are_few(found["edges"]), self.total_weight, self.resolution, self.tolerance, self.seeds)
+
+    def settle(self, members: DataFrame, moving: float, in_whole_links: bool = False) -> tuple[DataFrame, float]:
+        """Sweep until modularity stops rising. Returns the best members seen and their modularity."""
+        best, highest, idle = members, -math.inf, 0
+        while True:
+            moved, modularity, on_offer = self._sweep(members, moving, in_whole_links)
+            idle = 0 if modularity > highest + self.tolerance else idle + 1
+            earlier, (best, highest) = best, (members, modularity) if modularity > highest else (best, highest)
+            release(*(table for table in (earlier, members) if table is not best))
+            if on_offer <= self.tolerance or idle >= (1 if in_whole_links else PATIENCE):
+                release(moved)
+                return best, highest
+            members = moved
+
+    def _sweep(self, members: DataFrame, moving: float, in_whole_links: bool) -> tuple[DataFrame, float, float]:
+        """Let a ``moving`` share of the nodes choose their community.
+
+        Returns the new members, the modularity of the old ones, and the sum of what every node could add to that by
+        moving alone. Gains can be compared ``in_whole_links``, with ties following one fixed order of the communities.
+        At the start, exact gains would favour the smallest community in every tie, and groups would grow slowly.
+        """
+        members, is_loop = gathered(members, self.few), F.col("source") == F.col("target")
+        targets = join_side(members.selectExpr("node AS target", "community"), self.few)
+        offered = lookup(self.edges, targets, "target").select(
+            "source", "degree", "community", F.when(~is_loop, F.col("weight")), F.when(is_loop, F.col("weight"))
+        )
+        own = members.selectExpr("node", "degree", "community", "0L AS weight", "0L AS loop")
+        options = gathered(own.union(offered), self.few).groupBy("node", "degree", "community")
+        options = options.agg(F.sum("weight").alias("weight"), F.sum("loop").alias("loop"))
+
+        is_own, chance = F.isnotnull("loop"), self.resolution / self.total_weight * F.col("degree")
+        gain = F.col("weight") - chance * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
+        merit = [F.rint(gain)] if in_whole_links else [gain, is_own]
+        may_move = uniform_draw(F.lit(next(self.seeds)), "node") < moving
+        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+        chosen = lookup(options, join_side(volumes, self.few), "community").groupBy("node", "degree")
+        chosen = chosen.agg(
+            F.max(F.when(may_move | is_own, F.struct(*merit, F.xxhash64("community"), "community"))).alias("best"),
+            F.sum(F.col("weight") + F.col("loop") - chance * F.col("volume")).alias("excess"),
+            (F.max(gain) - F.max(F.when(is_own, gain))).alias("on_offer"),
+        )
+        chosen = chosen.select("node", "degree", "best.community", "excess", "on_offer")
+        chosen, found = materialize_and_measure(chosen, "communities", excess=F.sum("excess"), gain=F.sum("on_offer"))
+        return chosen, found["excess"] / self.total_weight, 2 * found["gain"] / self.total_weight
+
+
+def _optimise(talks: _Level) -> DataFrame:
     """``node``, ``degree`` and ``community`` of every linked talk."""
-    chance, seeds = resolution / total_weight, count()
-    members = _singletons(edges)
-    for _ in range(FIRST_SWEEPS):
-        members, _ = _sweep(edges, members, chance, next(seeds), MOVING_TALKS, in_whole_links=True)
-
-    level_edges, modularity = _contract(edges, members, total_weight, chance)
-    gain = MIN_LEVEL_GAIN
-    while gain >= MIN_LEVEL_GAIN:
-        groups = _singletons(level_edges)
-        for _ in range(SWEEPS_PER_LEVEL):
-            groups, _ = _sweep(level_edges, groups, chance, next(seeds), MOVING_GROUPS)
-        level_edges, reached = _contract(level_edges, groups, total_weight, chance)
-        gain = reached - modularity
-        if gain > 0:
-            merged = lookup(members, groups.selectExpr("node AS community", "community AS merged"), "community")
-            members = materialize(merged.selectExpr("node", "degree", "merged AS community"), "communities")
-            modularity = reached
-        log.info("modularity is %.3f after another level", modularity)
-
-    moved_before = 1.0
+    members, modularity = talks.settle(talks.singletons(), MOVING_TALKS, in_whole_links=True)
+    level = talks.contracted(members)
     while True:
-        members, moved = _sweep(edges, members, chance, next(seeds), MOVING_TALKS)
-        if not SETTLED_SHARE < moved < moved_before:
-            return members
-        moved_before = moved
+        groups, reached = level.settle(level.singletons(), MOVING_GROUPS)
+        log.info("modularity is %.3f after another level", reached)
+        if reached <= modularity + talks.tolerance:
+            release(groups, level.edges)
+            return talks.settle(members, MOVING_TALKS)[0]
+        merged = lookup(members, groups.selectExpr("node AS community", "community AS merged"), "community")
+        spent = [members, groups, level.edges]
+        members = materialize(merged.selectExpr("node", "degree", "merged AS community"), "communities")
+        level, modularity = level.contracted(groups), reached
+        release(*spent)
 
 
 def _with_degrees(edges: DataFrame) -> DataFrame:
     return lookup(edges, edges.groupBy("source").agg(F.sum("weight").alias("degree")), "source")
-
-
-def _singletons(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("source AS node", "degree").distinct().withColumn("community", F.col("node"))
-
-
-def _sweep(
-    edges: DataFrame, members: DataFrame, chance: float, seed: int, moving: float, in_whole_links: bool = False
-) -> tuple[DataFrame, float]:
-    """Let a ``moving`` share of the nodes choose their community; return the members and the share that changed.
-
-    Gains can be compared ``in_whole_links``, with ties following one fixed order of the communities. At the start,
-    exact gains would favour the smallest community in every tie, and groups would take many more sweeps to grow.
-    """
-    offered = lookup(
-        edges.where((F.col("source") != F.col("target")) & (uniform_draw(F.lit(seed), "source") < moving)),
-        members.selectExpr("node AS target", "community"),
-        "target",
-    )
-    options = (
-        offered.selectExpr("source AS node", "degree", "community", "weight", "false AS is_own")
-        .union(members.selectExpr("node", "degree", "community", "0L", "true"))
-        .groupBy("node", "degree", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-    )
-    gain = F.col("weight") - chance * F.col("degree") * F.expr("volume - if(is_own, degree, 0)")
-    merit = [F.rint(gain)] if in_whole_links else [gain, F.col("is_own").alias("stays")]
-    chosen = (
-        lookup(options, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(*merit, F.xxhash64("community"), "community", "is_own")).alias("best"))
-        .select("node", "degree", "best.community", "best.is_own")
-    )
-    chosen, found = materialize_and_measure(chosen, "communities", moved=F.expr("avg(int(NOT is_own))"))
-    return chosen.drop("is_own"), found["moved"]
-
-
-def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
-    labels = members.select("node", "community")
-    labelled = lookup(edges, labels.toDF("source", "community"), "source")
-    return lookup(labelled, labels.toDF("target", "other_community"), "target")
-
-
-def _contract(edges: DataFrame, members: DataFrame, total_weight: int, chance: float) -> tuple[DataFrame, float]:
-    """The edges between communities, with a loop at each, and the modularity of that grouping."""
-    contracted = (
-        _between_communities(edges, members)
-        .selectExpr("community AS source", "other_community AS target", "weight")
-        .union(members.selectExpr("community", "community", "0L"))
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    beyond_chance = F.when(F.col("source") == F.col("target"), F.col("weight") - chance * F.col("degree") ** 2)
-    contracted, found = materialize_and_measure(_with_degrees(contracted), "group-edges", excess=F.sum(beyond_chance))
-    return contracted, found["excess"] / total_weight

@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.network.links import both_ways
+from classreel.operators.network.links import are_few, both_ways, gathered, join_side
 from classreel.operators.skew import lookup
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
-# Once a network is measured to have no more links than this, a shuffle costs more than the pass that it would spread.
-FEW_LINKS = 50_000
-
 
 def connected_components(talk_ids: DataFrame, links: DataFrame) -> DataFrame:
     """Every talk with the least id (``component_id``) and the size of its component, ignoring direction."""
@@ -34,13 +31,13 @@ def linked_components(links: DataFrame) -> DataFrame:
     labels, few = None, False
     for leaders, few_here in reversed(merges):
         if labels is not None:
-            leaders = lookup(leaders, _side(labels, few).toDF("leader", "final"), "leader", "left")
+            leaders = lookup(leaders, join_side(labels, few).toDF("leader", "final"), "leader", "left")
             leaders = leaders.selectExpr("node", "coalesce(final, leader) AS leader")
         labels, few = leaders, few_here
     labels = materialize(labels, "components")
     release(*(leaders for leaders, _ in merges))
-    named = _gathered(labels, few).groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(labels, _side(named, few), "leader").select("node", "component", "size")
+    named = gathered(labels, few).groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(labels, join_side(named, few), "leader").select("node", "component", "size")
 
 
 def _contract(links: DataFrame) -> list[tuple[DataFrame, bool]]:
@@ -48,17 +45,17 @@ def _contract(links: DataFrame) -> list[tuple[DataFrame, bool]]:
     merges, stored, few = [], None, False
     while True:
         previous = stored
-        stored, found = materialize_and_measure(both_ways(_gathered(links, few)), "contracted", links=F.count("*"))
+        stored, found = materialize_and_measure(both_ways(gathered(links, few)), "contracted", links=F.count("*"))
         release(previous)
         if not found["links"]:
             release(stored)
             return merges
-        few = found["links"] <= FEW_LINKS
+        few = are_few(found["links"])
         # Each hash serves two passes: a hub takes its best neighbour's name in one and absorbs the rest in the next.
-        leaders = materialize(_leaders(_gathered(stored, few), seed=len(merges) // 2), "merges")
+        leaders = materialize(_leaders(gathered(stored, few), seed=len(merges) // 2), "merges")
         merges.append((leaders, few))
-        links = lookup(stored.where("source < target"), _side(leaders, few).toDF("source", "a"), "source")
-        links = lookup(links, _side(leaders, few).toDF("target", "b"), "target")
+        links = lookup(stored.where("source < target"), join_side(leaders, few).toDF("source", "a"), "source")
+        links = lookup(links, join_side(leaders, few).toDF("target", "b"), "target")
         links = links.where("a != b").selectExpr("a AS source", "b AS target")
 
 
@@ -68,11 +65,3 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     best = links.groupBy("source").agg(F.min(drawn("target")).alias("neighbour"))
     return best.select(F.col("source").alias("node"), F.least("neighbour", drawn("source"))["node"].alias("leader"))
-
-
-def _gathered(rows: DataFrame, few: bool) -> DataFrame:
-    return rows.coalesce(1) if few else rows
-
-
-def _side(rows: DataFrame, few: bool) -> DataFrame:
-    return F.broadcast(rows) if few else rows

@@ -1,9 +1,13 @@
 """The links between talks as an edge table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from classreel.operators.skew import lookup
 
+# Once a network is measured to have no more links than this, a shuffle costs more than the pass that it would spread.
+FEW_LINKS = 50_000
+
 
 def talk_links(candidates: DataFrame, talk_ids: DataFrame) -> DataFrame:
     """Distinct links from a ``source`` talk to a different ``target`` talk."""
@@ -14,3 +18,18 @@ def talk_links(candidates: DataFrame, talk_ids: DataFrame) -> DataFrame:
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link once in each direction."""
     return links.selectExpr("stack(2, source, target, target, source) AS (source, target)").distinct()
+
+
+def are_few(n_links: int) -> bool:
+    """Whether a network of this measured size is best worked on without shuffles."""
+    return n_links <= FEW_LINKS
+
+
+def gathered(rows: DataFrame, few: bool) -> DataFrame:
+    """The rows of a network with ``few`` links in one partition; those of any other as they are."""
+    return rows.coalesce(1) if few else rows
+
+
+def join_side(rows: DataFrame, few: bool) -> DataFrame:
+    """The nodes of a network with ``few`` links marked for broadcast; those of any other as they are."""
+    return F.broadcast(rows) if few else rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.operators.skew import lookup
-from classreel.sources.workspace import materialize_and_measure
+from classreel.sources.workspace import materialize_and_measure, release
 
 
 def walk_endings(talk_ids: DataFrame, first_choices: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def _talks_on_loops(jumps: DataFrame, size: int) -> DataFrame:
     while True:
         landed_on = jumps.join(jumps.selectExpr("ahead AS talk_id").distinct(), "talk_id", "semi")
         doubled = lookup(landed_on, jumps.toDF("ahead", "further"), "ahead").selectExpr("talk_id", "further AS ahead")
-        jumps, found = materialize_and_measure(doubled, "jumps", talks=F.count("*"))
+        earlier, (jumps, found) = jumps, materialize_and_measure(doubled, "jumps", talks=F.count("*"))
+        release(earlier)
         if found["talks"] == size:
             return jumps
         size = found["talks"]
@@ -50,6 +51,7 @@ def _follow(starts: DataFrame) -> DataFrame:
     A row sums up the stretch from its talk to ``ahead``. Stretches are joined end to end until no summary changes.
     """
     walks = starts.selectExpr("talk_id", "ahead", "bigint(end_id IS NULL) AS lead_in", "end_id")
+    stored = None
     while True:
         doubled = lookup(walks, walks.toDF("ahead", "further", "later_lead_in", "later_end_id"), "ahead").selectExpr(
             "talk_id",
@@ -58,7 +60,8 @@ def _follow(starts: DataFrame) -> DataFrame:
             "least(end_id, later_end_id) AS end_id",
             "later_lead_in > 0 OR later_end_id < end_id OR end_id IS NULL AS has_changed",
         )
-        walks, found = materialize_and_measure(doubled, "walks", changed=F.count_if("has_changed"))
-        walks = walks.drop("has_changed")
+        earlier, (stored, found) = stored, materialize_and_measure(doubled, "walks", changed=F.count_if("has_changed"))
+        release(earlier)
+        walks = stored.drop("has_changed")
         if not found["changed"]:
             return walks

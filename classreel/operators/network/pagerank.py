@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classreel.operators import skew
 from classreel.operators.skew import lookup
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 DAMPING = 0.85
 # Power-iteration steps that are planned together and stored once.
@@ -35,9 +35,11 @@ def pagerank(talk_ids: DataFrame, links: DataFrame, damping: float = DAMPING, to
     }
     shrink = damping**STEPS_PER_PASS
     nodes = talks.selectExpr("node", "out_links", "0D AS previous", "1D AS score")
+    stored = None
     while True:
-        nodes, found = materialize_and_measure(nodes, "pagerank", **measures)
-        nodes = nodes.drop("previous").withColumn("score", F.col("score") / (found["mean"] or 1))
+        earlier, (stored, found) = stored, materialize_and_measure(nodes, "pagerank", **measures)
+        release(earlier)
+        nodes = stored.drop("previous").withColumn("score", F.col("score") / (found["mean"] or 1))
         scores = nodes.select("node", "score")
         if not found["change"] or found["change"] * shrink / (1 - shrink) <= tolerance:
             return talks.join(scores, "node").drop("node")

@@ -1,5 +1,7 @@
 """Breadth-first searches from many talks at once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,22 @@ SINGLE_HOPS = 8
 MIN_JUMP_BUDGET = 1_000_000
 # A gateway that touches more classified talks than this is a hub.
 HUB_CONTACTS = 2_000
+# A talk passes on at most this many gateways. Further ones are fused into one, which loses no contact.
+MAX_GATEWAYS = 16
 
 
-def nearest_origins(talk_ids: DataFrame, origins: DataFrame, links: DataFrame, least_only: bool) -> DataFrame:
+def nearest_origins(
+    talk_ids: DataFrame,
+    origins: DataFrame,
+    links: DataFrame,
+    least_only: bool,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``talk_id``, the ``hops`` from its nearest origins, and one row per such ``origin`` or only for the least.
 
     A talk that cannot be reached has one row of nulls. Each pass settles the next ring of talks and carries on with
     the rest; there is no limit on the passes. ``links`` is read in each, so it should be a stored table.
+    ``condense`` may put fewer origins in the place of a ring's before they are passed on.
 
     What remains of a long search is thin, mostly chains. There the links are joined into jumps of twice the length,
     pass after pass, so that a chain of n talks takes about log n passes.
@@ -34,6 +45,8 @@ def nearest_origins(talk_ids: DataFrame, origins: DataFrame, links: DataFrame, l
             waiting.join(reached, "talk_id", "left"), "search-ring", talks=F.count("*"), reached=F.count("origin")
         )
         rings[radius], waiting = ring.where("origin IS NOT NULL"), ring.where("origin IS NULL").select("talk_id")
+        if condense and radius and found["reached"]:
+            rings[radius] = condense(rings[radius])
         if found["reached"] in (0, found["talks"]):
             return union_all([*rings.values(), waiting])
         if radius >= SINGLE_HOPS:
@@ -66,10 +79,10 @@ def propagate_subjects(subjects: DataFrame, links: DataFrame) -> DataFrame:
     inward = lookup(both_ways(links), unclassified.toDF("target"), "target", "semi")
     inward = materialize(lookup(inward, subjects.withColumnRenamed("talk_id", "source"), "source"), "inward-links")
     contacts = inward.where("NOT is_fallback").selectExpr("target AS origin", "source AS contact", "subjects")
-    gateways = contacts.selectExpr("origin AS talk_id").distinct()
-    routes = nearest_origins(unclassified, gateways, inward.where("is_fallback"), least_only=False)
+    origins, gateways = contacts.selectExpr("origin AS talk_id").distinct(), _Gateways(contacts)
+    routes = nearest_origins(unclassified, origins, inward.where("is_fallback"), False, gateways.condense)
 
-    support = materialize(_count_contacts(routes.drop("hops"), contacts), "subject-support")
+    support = materialize(_count_contacts(routes.drop("hops"), gateways.contacts), "subject-support")
     best = top_k(support.where("subject IS NOT NULL"), "talk_id", [F.desc("talks"), "subject"], 1)
     return (
         routes.groupBy("talk_id")
@@ -80,6 +93,29 @@ def propagate_subjects(subjects: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+class _Gateways:
+    """The ``contacts`` of all gateways, and of the sets of gateways that have been fused into one."""
+
+    def __init__(self, contacts: DataFrame):
+        self.contacts = contacts
+
+    def condense(self, ring: DataFrame) -> DataFrame:
+        """Leave each talk its largest gateways and fuse the rest. A set's contacts are stored once, under its hash."""
+        crowded = ring.groupBy("talk_id").count().where(F.col("count") > MAX_GATEWAYS).select("talk_id")
+        if crowded.isEmpty():
+            return ring
+        sized = lookup(lookup(ring, crowded, "talk_id", "semi"), self.contacts.groupBy("origin").count(), "origin")
+        largest = top_k(sized, "talk_id", [F.desc("count"), "origin"], MAX_GATEWAYS - 1)
+        rest = materialize(sized.join(largest, ["talk_id", "origin"], "anti"), "lesser-gateways")
+        sets = rest.groupBy("talk_id", "hops").agg(set_fingerprint("origin").cast("string").alias("fused"))
+        parts = lookup(rest, sets.drop("hops"), "talk_id").select("fused", "origin").distinct()
+        parts = lookup(parts, self.contacts.selectExpr("origin AS fused").distinct(), "fused", "anti")
+        fused = lookup(self.contacts, parts, "origin").selectExpr("fused AS origin", "contact", "subjects").distinct()
+        self.contacts = self.contacts.union(materialize(fused, "fused-contacts"))
+        kept = ring.join(rest, ["talk_id", "origin"], "anti")
+        return materialize(kept.unionByName(sets.withColumnRenamed("fused", "origin")), "search-ring")
+
+
 def _double_jumps(jumps: DataFrame, waiting: DataFrame, budget: int) -> DataFrame | None:
     """The jumps of twice the length that end at a ``waiting`` talk; None if there would be more than ``budget``."""
     first_halves = jumps.toDF("source", "middle")

@@ -8,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from classreel.sources.workspace import materialize
+
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 25_000
 # Up to this k, Spark trims every group to its best k before the shuffle.
@@ -88,6 +90,19 @@ def running_totals(rows: DataFrame, key: str, order: str, **amounts: Column) ->
     return blocked.join(carried, [key, "_block"], "left").withColumns(totals).drop("_block", "_carry")
 
 
+def running_max(rows: DataFrame, order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+    """Add the greatest non-null ``value`` among this row and all rows before it in ``order``.
+
+    Ranges of the order are scanned in parallel, and each then takes in the greatest value of the ranges before it.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy("_range").agg(F.max(F.max(value)).over(earlier).alias("_carry"))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    greatest = F.greatest(F.max(value).over(so_far), "_carry")
+    return ranged.join(carried, "_range").withColumn(name, greatest).drop("_range", "_carry")
+
+
 def with_next(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
     """Add the next greater ``order`` of the same key, null for a key's last row. Hot keys are cut into blocks."""
     blocked = _with_blocks(rows, key, order)

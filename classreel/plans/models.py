@@ -88,20 +88,17 @@ def similar_talks_by_tags(
 
 
 def similar_talks_by_description(
-    spark: SparkSession,
-    input_dir: str,
-    list_length: int = LIST_LENGTH,
-    target_quality: float = similar_descriptions.TARGET_QUALITY,
+    spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH, quality: float = 1.0
 ) -> DataFrame:
     """Recommend by description for talks that have no related videos at all.
 
-    The ``similarity`` is the true cosine of the TF-IDF weights. The search may miss talks, and goes deeper until a
-    check on some talks finds ``target_quality`` of what an exhaustive search would.
+    The ``similarity`` is the true cosine of the TF-IDF weights, and by default the best there is. A lower ``quality``
+    saves work and still guarantees that share of the best similarity at every rank.
     """
     inputs = Inputs(spark, input_dir)
     linked = inputs.candidates.selectExpr("source_id AS talk_id").distinct()
     unlinked = inputs.talk_ids.join(linked, "talk_id", "anti")
-    return similar_descriptions.similar_by_description(inputs.descriptions, unlinked, list_length, target_quality)
+    return similar_descriptions.similar_by_description(inputs.descriptions, unlinked, list_length, quality)
 
 
 def subject_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,13 +36,17 @@ def related_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return components.connected_components(inputs.talk_ids, talk_links(inputs.candidates, inputs.talk_ids))
 
 
-def related_communities(spark: SparkSession, input_dir: str, resolution: float = 1.0) -> DataFrame:
-    """Split the related-video network into densely linked groups that teachers can use as themed playlists.
+def related_communities(
+    spark: SparkSession, input_dir: str, resolution: float = 1.0, tolerance: float = communities.TOLERANCE
+) -> DataFrame:
+    """Split the related-video network into connected, densely linked groups that teachers can use as playlists.
 
-    A higher ``resolution`` gives smaller groups. Talks with the most ``inner_links`` lie at the centre of theirs.
+    A higher ``resolution`` gives smaller groups. The search goes on while it raises modularity by more than
+    ``tolerance``. Talks with the most ``inner_links`` lie at the centre of theirs.
     """
     inputs = Inputs(spark, input_dir)
-    return communities.find_communities(inputs.talk_ids, talk_links(inputs.candidates, inputs.talk_ids), resolution)
+    links = talk_links(inputs.candidates, inputs.talk_ids)
+    return communities.find_communities(inputs.talk_ids, links, resolution, tolerance)
 
 
 def student_reachable_talks(spark: SparkSession, input_dir: str) -> DataFrame:

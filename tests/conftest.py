@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from classreel.operators import skew
@@ -49,13 +50,26 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scratch_rows(configure, tmp_path):
+    """Give a test its own checkpoint folder, and a function that tells how many rows each table in it has."""
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path / "scratch")})
+
+    def count() -> dict[str, int]:
+        tables = (tmp_path / "scratch/classreel").iterdir()
+        return {each.name: sum(pq.read_metadata(file).num_rows for file in each.rglob("*.parquet")) for each in tables}
+
+    return count
+
+
 @pytest.fixture
 def split_hot_keys(monkeypatch):
     """Treat frequent keys as hot however few rows they have, so that small tables take the path of large ones."""
@@ -69,13 +83,18 @@ def large_table_plans(configure, split_hot_keys):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("set TEST_DATA_DIR to the folder with the sample tables")
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples):
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -125,11 +125,13 @@ def scores_of_every_talk(folder):
     voters = Counter(talk for _, talk in opinion)
     fans = Counter(talk for (who, talk), rating in opinion.items() if rating >= usual[who])
 
-    circles = {who: [("class", min(classes[who]))] if classes[who] else [] for who in students}
-    for who, seen in rated.items():
-        circles[who].append(("favourite", max((opinion[who, talk], last[who, talk], talk) for talk in seen)[2]))
-    sizes = Counter(circle for own in circles.values() for circle in own)
-    interest = Counter((circle, talk) for who, talk in opinion for circle in circles[who])
+    circles = {who: {("class", each): 1 / len(classes[who]) for each in classes[who]} for who in students}
+    sizes, interest = Counter(), Counter()
+    for who, own in circles.items():
+        if rated[who]:
+            own["favourite", max((opinion[who, talk], last[who, talk], talk) for talk in rated[who])[2]] = 1
+        sizes.update(own)
+        interest.update({(circle, talk): weight for circle, weight in own.items() for talk in rated[who]})
     interest.update({(("class", class_id), video): 2 for class_id, video in defined(folder, "class_videos")})
 
     def score(who, talk):
@@ -147,6 +149,21 @@ def test_recommendations_are_the_best_of_all_unrated_talks(spark, awkward_dir, l
     assert checked_lists(result, scores) == expected
 
 
+def test_a_student_in_many_classes_gets_picks_from_all_and_weighs_little_in_each(spark, tmp_path):
+    classes = [(f"c{n}", None, ["everywhere", f"s{n}"], [(None, None, str(n), None)], None, None) for n in range(6)]
+    folder = write_tables(
+        tmp_path,
+        talks=[(str(talk), None, None, None, None) for talk in range(20)],
+        classrooms=classes,
+        vote_log=[(1, "0", "everywhere", 9.0, None), (2, "9", "everywhere", 5.0, None), (3, "9", "s1", 7.0, None)],
+    )
+    scores = scores_of_every_talk(folder)
+    result = models.student_recommendations(spark, folder).toDF("source_id", "rank", "id", "similarity", "reason")
+    assert checked_lists(result, scores) == {who: pytest.approx(values) for who, values in best_six(scores).items()}
+    from_classes = result.where("source_id = 'everywhere' AND reason = 'classmates'")
+    assert_same_rows(from_classes.select("id"), [(talk,) for talk in "12345"])
+
+
 def test_recommendations_foresee_later_likes_better_than_popularity(spark, sample_dir, tmp_path):
     votes = [row[:5] for row in defined(sample_dir, "valid_votes") if row[2] and row[4]]
     earlier = [row for row in votes if row[4] < APRIL]
@@ -209,7 +226,7 @@ def test_the_tag_search_stays_exact_when_buckets_are_split(spark, tmp_path):
     assert checked_lists(result, similarity) == best_six(similarity)
 
 
-def test_long_tag_sets_that_differ_at_random_get_nearly_their_best_matches(spark, tmp_path):
+def test_long_tag_sets_that_differ_at_random_get_their_best_matches(spark, tmp_path):
     """Each of them can skip tags in millions of ways."""
     draw = random.Random(0)
     folder = write_tables(
@@ -218,9 +235,7 @@ def test_long_tag_sets_that_differ_at_random_get_nearly_their_best_matches(spark
         talk_tags=[(str(talk), str(tag)) for talk in range(400) for tag in draw.sample(range(30), 27)],
     )
     similarity = tag_similarities(folder)
-    found = checked_lists(models.similar_talks_by_tags(spark, folder), similarity)
-    for source, best in best_six(similarity).items():
-        assert all(got >= 0.92 * wanted for got, wanted in zip(found[source], best, strict=True))
+    assert checked_lists(models.similar_talks_by_tags(spark, folder), similarity) == best_six(similarity)
 
 
 def description_similarities(folder):
@@ -241,22 +256,19 @@ def description_similarities(folder):
     return {source: similarities(source) for source in weights if source not in linked}
 
 
-def total(lists):
-    return sum(map(sum, lists.values()))
-
-
-def test_the_description_search_finds_nearly_the_best(spark, tables_dir):
+def test_the_description_search_finds_the_true_best_similarities(spark, tables_dir):
     similarity = description_similarities(tables_dir)
     found = checked_lists(models.similar_talks_by_description(spark, tables_dir), similarity)
-    assert total(found) >= 0.9 * total(best_six(similarity)) > 0
+    assert found == {source: pytest.approx(values) for source, values in best_six(similarity).items()} != {}
 
 
-def test_the_description_search_deepens_until_it_is_good_enough(spark, small_dir):
+def test_a_lower_quality_still_holds_at_every_rank(spark, small_dir, large_table_plans):
     similarity = description_similarities(small_dir)
     sources = spark.createDataFrame([(talk,) for talk in similarity], ["talk_id"])
-    descriptions = Inputs(spark, small_dir).descriptions
-    result = similar_descriptions.similar_by_description(descriptions, sources, target_quality=1.0, first_depth=1)
-    assert total(checked_lists(result, similarity)) == pytest.approx(total(best_six(similarity)))
+    result = similar_descriptions.similar_by_description(Inputs(spark, small_dir).descriptions, sources, quality=0.6)
+    found = checked_lists(result, similarity)
+    for source, best in best_six(similarity).items():
+        assert all(got >= 0.6 * wanted for got, wanted in zip(found[source], best, strict=True))
 
 
 def test_the_classifier_beats_the_commonest_subject_and_reports_it(spark, sample_dir, tmp_path):

@@ -176,6 +176,21 @@ def test_propagation_counts_contacts_once_behind_several_hubs(spark, tmp_path, m
     assert_same_rows(network.subject_propagation(spark, folder), suggestions_by_search(folder))
 
 
+def test_the_gateways_of_a_hub_are_not_copied_to_the_talks_behind_it(spark, tmp_path, scratch_rows):
+    links = [(f"g{n}", contact) for n in range(200) for contact in (n % 50, n % 7)]
+    links += [("hub", f"{side}{n}") for n in range(200) for side in "gb"]
+    links += [("second hub", f"g{n}") for n in range(150, 190)] + [("second hub", "b0"), ("b0", "far")]
+    folder = write_network(
+        tmp_path / "in",
+        {talk for link in links for talk in link},
+        links,
+        talk_tags=[(str(talk), "ab"[talk % 3 > 0]) for talk in range(50)],
+        taxonomy=[(0, "A", "a"), (1, "B", "b")],
+    )
+    assert_same_rows(network.subject_propagation(spark, folder), suggestions_by_search(folder))
+    assert max(scratch_rows().values()) < 20 * 200
+
+
 def test_endings_equal_walking_step_by_step(spark, folder):
     lists = watch_lists(folder)
 
@@ -202,7 +217,7 @@ def test_planted_communities_are_found_despite_a_hub(spark, tmp_path):
     assert found["alone"] == ("alone", 1, 0, 0)
 
 
-def test_communities_of_the_sample_are_dense_and_described_truly(spark, sample_dir):
+def test_communities_of_the_sample_are_dense_connected_and_described_truly(spark, sample_dir, scratch_rows):
     neighbours = links_of(sample_dir, both_ways=True)
     result = tuples(network.related_communities(spark, sample_dir))
     communities = {row[0]: row[1] for row in result}
@@ -212,3 +227,6 @@ def test_communities_of_the_sample_are_dense_and_described_truly(spark, sample_d
         (sizes[communities[talk]], len(others), sum(communities[other] == communities[talk] for other in others))
         for talk, others in neighbours.items()
     ]
+    inner = {talk: [n for n in others if communities[n] == communities[talk]] for talk, others in neighbours.items()}
+    assert all(sum(map(len, rings(community, inner))) == size for community, size in sizes.items())
+    assert len(scratch_rows()) <= 4

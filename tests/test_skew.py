@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from classreel.operators import baskets
-from classreel.operators.skew import lookup, running_totals, top_k, with_next
+from classreel.operators.skew import lookup, running_max, running_totals, top_k, with_next
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -70,6 +70,13 @@ def test_next_in_blocks_equals_a_plain_window(skewed, split_hot_keys):
     assert_same_rows(with_next(skewed, "key", "seq", "next"), plain)
 
 
+def test_a_running_maximum_over_ranges_equals_a_plain_window(skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    value = F.when(F.col("seq") % 500 == 0, F.xxhash64("seq"))
+    plain = skewed.withColumn("most", F.max(value).over(Window.orderBy("key", "seq")))
+    assert_same_rows(running_max(skewed, ["key", "seq"], value, "most"), plain)
+
+
 def random_baskets(spark, seed):
     """Baskets of all sizes, some of them copied, and the number of baskets that hold each pair."""
     draw = random.Random(seed)
@@ -104,6 +111,13 @@ def test_best_partners_are_found_in_two_giants_without_pairing_them_up(spark):
     assert_same_rows(best.groupBy("other", "baskets").count(), [(0, 2, 99_999), (1, 2, 1)])
 
 
+@pytest.mark.parametrize("size", [200, 2_000])
+def test_items_in_the_same_baskets_are_not_paired_up_at_any_size(spark, scratch_rows, size):
+    members = spark.range(2 * size).selectExpr("id % 2 AS basket", "id div 2 AS item")
+    assert baskets.best_partners(members, 6, min_baskets=2).count() == 6 * size
+    assert max(scratch_rows().values()) <= size
+
+
 def test_a_giant_basket_is_counted_without_pairing_it_up(spark):
     """Its five billion pairs would never finish."""
     giant = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")

@@ -40,11 +40,17 @@ def json_string(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))
 
 
-def json_text(field: Column) -> Column:
-    """A JSON string as it is, or an integer as text, since clients send ids both ways; otherwise null."""
-    # Integers beyond 64 bits are typed as whole decimals.
-    is_text = F.schema_of_variant(field).rlike(r"\A(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z")
-    return F.when(is_text, field.try_cast("string"))
+def json_text(field: Column, body: Column, key: str) -> Column:
+    """A JSON string as it is, or an integer as text, since clients send ids both ways; otherwise null.
+
+    ``field`` is the value of ``key`` in ``body``. A variant does not keep how a number beyond 64 bits was written, so
+    such a number is read again as a token.
+    """
+    kind = F.schema_of_variant(field)
+    token = F.from_json(body, f"`{key}` string")[key]
+    long_integer = F.regexp_substr(token, F.lit(r"\A-?[0-9]+\z"))
+    plain = F.when(kind.isin("STRING", "BIGINT"), field.try_cast("string"))
+    return plain.when(kind.rlike(r"\A(DECIMAL|DOUBLE)"), long_integer)
 
 
 def json_number(field: Column) -> Column:

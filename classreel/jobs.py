@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from classreel.plans import (
     catalog,
     classrooms,
+    dumps,
     exports,
     lookups,
     models,
@@ -18,6 +19,7 @@ from classreel.plans import (
     teaching,
     votes,
 )
+from classreel.streaming import app_state as live_state
 from classreel.streaming import catalog as live_catalog
 from classreel.streaming import classrooms as live_classrooms
 from classreel.streaming import ratings as live_ratings
@@ -29,6 +31,7 @@ _MODULES = (
     tags,
     recommendations,
     publishing,
+    dumps,
     lookups,
     ratings,
     votes,
@@ -40,6 +43,7 @@ _MODULES = (
     live_ratings,
     live_votes,
     live_classrooms,
+    live_state,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from classreel.functions.hashing import uniform_draw
 from classreel.functions.text import tidy_whitespace
+from classreel.operators import skew
 from classreel.operators.skew import lookup, top_k
-from classreel.operators.taxonomy import FALLBACK_SUBJECT, attach_subjects
+from classreel.operators.taxonomy import FALLBACK_SUBJECT, default_subject, tag_owners
 from classreel.sources.tables import Exports
 from classreel.sources.workspace import materialize
 
@@ -51,9 +52,15 @@ def join_main_image(talks: DataFrame, images: DataFrame, how: str = "left") -> D
     return lookup(talks, images.withColumnRenamed("url", "main_image_url"), "id", how)
 
 
-def collect_tags(tags: DataFrame) -> DataFrame:
-    """Each id's non-null ``tags`` in ascending order, repeats kept."""
-    return tags.where("id IS NOT NULL").groupBy("id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+def collect_tags(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each id's non-null ``tags`` in ascending order, repeats kept, and in the same shuffle their ``subjects``."""
+    owners = tag_owners(taxonomy).groupBy("tag").agg(F.collect_list("owner").alias("owners"))
+    subjects = F.sort_array(F.array_distinct(F.flatten(F.collect_set("owners"))))["subject"]
+    return (
+        lookup(tags.where("id IS NOT NULL"), owners, "tag", "left")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"), subjects.alias("subjects"))
+    )
 
 
 def talk_cards(talks: DataFrame, images: DataFrame) -> DataFrame:
@@ -83,9 +90,10 @@ def attach_main_image(talks: DataFrame, images: DataFrame) -> DataFrame:
     return talks.join(images.groupBy("id").agg(F.min("url").alias("main_image_url")), "id", "left")
 
 
-def attach_tags(talks: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add ``tags``: null, not empty, for a talk without any tag row."""
-    return talks.join(collect_tags(tags), "id", "left")
+def attach_tags(talks: DataFrame, tags: DataFrame, taxonomy: DataFrame, fallback: str = FALLBACK_SUBJECT) -> DataFrame:
+    """Add ``tags``, which are null, not empty, for a talk without any tag row, and ``subjects``, never empty."""
+    tagged = talks.join(collect_tags(tags, taxonomy), "id", "left")
+    return tagged.withColumn("subjects", default_subject(F.col("subjects"), fallback))
 
 
 def attach_related(talks: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -104,6 +112,18 @@ def records_of(exports: Exports, ids: DataFrame) -> Exports:
     return exports.map(lambda rows: lookup(rows, ids, "id", "semi"))
 
 
+def without_placeholders(exports: Exports) -> Exports:
+    """Keep long lists from being gathered for an id that is no talk, such as a placeholder on very many records.
+
+    Dropping such records shuffles the two largest exports once more, so it is done only if some id has that many.
+    """
+    listed = exports.talk_tags.select("id").union(exports.related_videos.select("id")).where("id IS NOT NULL")
+    if listed.groupBy("id").count().where(F.col("count") > skew.MIN_HOT_ROWS).isEmpty():
+        return exports
+    own = records_of(exports, distinct_ids(exports.talks))
+    return exports._replace(talk_tags=own.talk_tags, related_videos=own.related_videos)
+
+
 def assemble_documents(
     records: Exports, cards: DataFrame, taxonomy: DataFrame, fallback: str = FALLBACK_SUBJECT
 ) -> DataFrame:
@@ -116,8 +136,7 @@ def assemble_documents(
         winning_rows(records.talks)
         .transform(attach_details, records.talk_details)
         .transform(attach_main_image, records.talk_images)
-        .transform(attach_subjects, records.talk_tags, taxonomy, fallback)
-        .transform(attach_tags, records.talk_tags)
+        .transform(attach_tags, records.talk_tags, taxonomy, fallback)
         .transform(attach_related, resolve_related(records.related_videos, cards))
         .select(F.col("id").alias("_id"), *DOCUMENT_FIELDS)
     )
@@ -127,13 +146,10 @@ def build_catalog(
     exports: Exports, taxonomy: DataFrame, ids: DataFrame | None = None, fallback: str = FALLBACK_SUBJECT
 ) -> DataFrame:
     """The documents of all talks, or only of the talks among the distinct ``ids``."""
-    talks = distinct_ids(exports.talks)
     if ids is None:
-        # No lists are gathered for an id that is no talk, such as a placeholder that very many records carry.
-        own = records_of(exports, talks)
-        records = exports._replace(talk_tags=own.talk_tags, related_videos=own.related_videos)
+        records = without_placeholders(exports)
     else:
-        records = records_of(exports, talks.join(ids, "id", "semi"))
+        records = records_of(exports, distinct_ids(exports.talks).join(ids, "id", "semi"))
     return assemble_documents(records, talk_cards(exports.talks, exports.talk_images), taxonomy, fallback)
 
 

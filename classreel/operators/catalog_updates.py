@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from classreel.operators.catalog import (
     DOCUMENT_FIELDS,
     OWN_FIELDS,
+    RATING_FIELDS,
     assemble_documents,
-    build_catalog,
     distinct_ids,
     records_of,
     talk_cards,
@@ -22,7 +22,7 @@ from classreel.sources.workspace import materialize
 def upsert_documents(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge by ``_id``: an incoming document replaces the stored one whole, and nothing is deleted.
 
-    ``action`` is ``inserted``, ``kept``, ``unchanged`` or ``replaced``.
+    Stored ratings, if there are any, stay. ``action`` is ``inserted``, ``kept``, ``unchanged`` or ``replaced``.
     """
     action = (
         F.when(F.col("old").isNull(), "inserted")
@@ -53,24 +53,28 @@ def replace_talks(exports: Exports, later: Exports) -> Exports:
     return exports.map(lambda rows: lookup(rows, replaced, "id", "anti")).union(records_of(later, replaced))
 
 
+def records_behind(documents: DataFrame) -> Exports:
+    """Export records from which the given documents can be built, for a catalog that came without its own."""
+    talks = documents.withColumnRenamed("_id", "id")
+    return Exports(
+        talks.select("id", "slug", "speakers", "title", "url"),
+        talks.select("id", "description", "duration", "published_at"),
+        talks.where("main_image_url IS NOT NULL").selectExpr("id", "main_image_url AS url"),
+        talks.selectExpr("id", "explode(tags) AS tag"),
+        talks.selectExpr("id", "explode(array_distinct(related_videos_data.slug)) AS slug"),
+    )
+
+
 def linking_ids(talks: DataFrame, related: DataFrame) -> DataFrame:
     """The ids that link to a slug of the given ``talks`` rows, and whose documents therefore embed their cards."""
     return distinct_ids(lookup(related, talks.select("slug").distinct(), "slug", "semi"))
 
 
-def rebuild_extended(exports: Exports, added: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """The new documents of the talks that the stacked records ``added``, already part of ``exports``, can change."""
-    with_new_card = distinct_ids(added.where("dataset IN ('talks', 'talk_images')"))
-    linking = linking_ids(lookup(exports.talks, with_new_card, "id", "semi"), exports.related_videos)
-    affected = materialize(distinct_ids(added.select("id").union(linking)), "affected-talks")
-    return build_catalog(exports, taxonomy, affected)
-
-
-def rebuild_replaced(before: Exports, later: Exports, taxonomy: DataFrame) -> DataFrame:
-    """The new documents of the talks in a ``later`` export and of the talks that link to their old or new slugs."""
+def rebuild_replaced(stored: DataFrame, before: Exports, later: Exports, taxonomy: DataFrame) -> DataFrame:
+    """The new documents of the talks in a ``later`` export, and of those that show their cards or link to them."""
     replaced = distinct_ids(later.talks)
-    former_rows = lookup(before.talks, replaced, "id", "semi")
-    linking = linking_ids(later.talks.unionByName(former_rows), before.related_videos)
+    showing = lookup(stored.selectExpr("_id", "explode(related_videos_data.id) AS id"), replaced, "id", "semi")
+    linking = linking_ids(later.talks, before.related_videos).union(showing.select("_id")).distinct()
     linking = linking.join(distinct_ids(before.talks), "id", "semi").join(replaced, "id", "anti")
     # With its size known, a short list of ids picks its records without shuffling the others.
     records = records_of(before, materialize(linking, "linking-talks")).union(records_of(later, replaced))
@@ -84,8 +88,9 @@ def _agree_on(fields: Sequence[str]) -> Column:
 
 def _merge(stored: DataFrame, incoming: DataFrame, verdict: Column) -> DataFrame:
     """A full outer join, written as a left join because that need not shuffle ``stored`` if little comes in."""
-    old = stored.select("_id", F.struct(*DOCUMENT_FIELDS).alias("old"))
+    ratings = [name for name in RATING_FIELDS if name in stored.columns]
+    old = stored.select("_id", F.struct(*DOCUMENT_FIELDS).alias("old"), *ratings)
     new = materialize(incoming, "incoming-documents").select("_id", F.struct(*DOCUMENT_FIELDS).alias("new"))
     newcomers = new.select("_id").join(stored, "_id", "anti")
     fields = [F.expr(f"coalesce(new, old).{name} AS {name}") for name in DOCUMENT_FIELDS]
-    return union_all([old, newcomers]).join(new, "_id", "left").select("_id", *fields, verdict)
+    return union_all([old, newcomers]).join(new, "_id", "left").select("_id", *fields, *ratings, verdict)

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from classreel.functions.arrays import collect_in_order, or_empty
 from classreel.operators import requests as rules
-from classreel.operators.skew import lookup, top_k, with_next
+from classreel.operators.skew import lookup, running_totals, top_k, with_next
 from classreel.sources import schemas
 from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize
 
 
 def append_assignments(classrooms: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Append ``assignments`` in ``seq`` order to the list of their ``class_id``, and count them in ``appended``."""
+    """Append ``assignments`` in ``seq`` order to the list of their ``class_id``."""
     entries = collect_in_order(F.struct(*schemas.ASSIGNMENT.names), "seq")
-    changes = {
-        "assignments": F.coalesce(F.concat(or_empty("assignments"), "incoming"), "assignments"),
-        "appended": F.size(or_empty("incoming")).cast("bigint"),
-    }
     incoming = assignments.groupBy("class_id").agg(entries.alias("incoming"))
-    return classrooms.join(incoming, "class_id", "left").withColumns(changes).drop("incoming")
+    extended = F.coalesce(F.concat(or_empty("assignments"), "incoming"), "assignments")
+    return classrooms.join(incoming, "class_id", "left").withColumn("assignments", extended).drop("incoming")
 
 
 def assign_if_absent(classrooms: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add each requested ``talk_id`` that a class lacks to its ``assigned_talks``, and count them in ``added``.
+    """Add each requested ``talk_id`` that a class lacks to its ``assigned_talks``.
 
     New ids come in order of their first request. Stored elements stay as they are, repeats and nulls included.
     """
@@ -34,12 +31,25 @@ def assign_if_absent(classrooms: DataFrame, additions: DataFrame) -> DataFrame:
         .agg(collect_in_order(F.col("talk_id"), "seq").alias("incoming"))
     )
     stored = or_empty("assigned_talks")
-    return (
-        classrooms.join(requested, "class_id", "left")
-        .withColumn("incoming", F.array_except(or_empty("incoming"), stored))
-        .withColumns({"assigned_talks": F.concat(stored, "incoming"), "added": F.size("incoming").cast("bigint")})
-        .drop("incoming")
-    )
+    extended = F.concat(stored, F.array_except(or_empty("incoming"), stored))
+    return classrooms.join(requested, "class_id", "left").withColumn("assigned_talks", extended).drop("incoming")
+
+
+def new_talks(classrooms: DataFrame, additions: DataFrame) -> DataFrame:
+    """The pairs of ``class_id`` and ``talk_id`` that ``assign_if_absent`` adds, with the ``seq`` that adds each."""
+    requested = additions.groupBy("class_id", "talk_id").agg(F.min("seq").alias("seq"))
+    asked = classrooms.join(requested.select("class_id").distinct(), "class_id", "semi")
+    present = asked.select("class_id", F.explode(F.array_distinct("assigned_talks")).alias("talk_id"))
+    return requested.join(present, ["class_id", "talk_id"], "anti")
+
+
+def addition_receipts(classrooms: DataFrame, additions: DataFrame) -> DataFrame:
+    """Add to each accepted request whether its talk ``was_added``, and the ``list_size`` of its class afterwards."""
+    adding = new_talks(classrooms, additions).selectExpr("seq", "true AS was_added")
+    marked = materialize(additions.join(adding, "seq", "left").fillna({"was_added": False}), "talk-additions")
+    counted = running_totals(marked, "class_id", "seq", list_size=F.col("was_added").cast("bigint"))
+    sizes = classrooms.select("class_id", F.size(or_empty("assigned_talks")).alias("stored"))
+    return lookup(counted, sizes, "class_id").withColumn("list_size", F.expr("list_size + stored")).drop("stored")
 
 
 def replace_classrooms(classrooms: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ def replay_requests(classrooms: DataFrame, requests: DataFrame) -> DataFrame:
     )
     lasting = lookup(by_name.drop("class_id"), targets, "class_name").where("last_roster IS NULL OR last_roster < seq")
     replayed = assign_if_absent(append_assignments(survivors, lasting), by_id)
-    return replayed.withColumn("assignments", or_empty("assignments")).drop("appended", "added")
+    return replayed.withColumn("assignments", or_empty("assignments"))
 
 
 def _validate_roster_ids(write_requests: DataFrame, classrooms: DataFrame, retired_ids: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ LOG_RATING_OFF_SCALE = "Rating deve essere 1-10"
 UNKNOWN_TALK = "Talk non trovato"
 UNKNOWN_CLASS = "Classe non trovata"
 CLASS_ID_TAKEN = "class id already used"
+# The answer that clients expect when a talk is in a class's set.
+TALK_ASSIGNED = "Talk assegnato con successo"
 
 # The date of an assignment whose request has no date key.
 DEFAULT_ASSIGNMENT_DATE = "2026-01-06"
@@ -82,7 +84,7 @@ def validate_votes(write_requests: DataFrame, talk_ids: DataFrame) -> DataFrame:
     """The ``submit_rating`` requests with ``talk_id`` and ``rating``. The talk must exist."""
     rating = F.col("fields.rating")
     votes = ingest_requests(write_requests, "submit_rating", ["id", "rating"]).withColumns(
-        {"talk_id": json_text(F.col("fields.id")), "rating": json_number(rating)}
+        {"talk_id": _text("id"), "rating": json_number(rating)}
     )
     checked = with_status(
         votes,
@@ -107,7 +109,7 @@ def parse_assignments(write_requests: DataFrame, default_date: str = DEFAULT_ASS
     """The ``assign_video`` requests with ``class_name`` and an assignment's fields, before the class is looked up."""
     names = ("class_name", "prof_email", "subject", "video_id")
     date = F.col("fields.date")
-    date_text = F.when(F.col("fields").isNotNull() & date.isNull(), default_date).otherwise(json_text(date))
+    date_text = F.when(F.col("fields").isNotNull() & date.isNull(), default_date).otherwise(_text("date"))
     assignments = ingest_requests(write_requests, "assign_video", [*names, "date"]).withColumns(
         _texts(*names) | {"date_text": date_text}
     )
@@ -169,5 +171,9 @@ def validate_watch_requests(read_requests: DataFrame, talks: DataFrame) -> DataF
     return flag_unknown_keys(checked, talks, "talk_id", UNKNOWN_TALK)
 
 
+def _text(key: str) -> Column:
+    return json_text(F.col("fields")[key], F.col("body"), key)
+
+
 def _texts(*keys: str) -> dict[str, Column]:
-    return {key: json_text(F.col("fields")[key]) for key in keys}
+    return {key: _text(key) for key in keys}

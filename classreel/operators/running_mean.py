@@ -3,7 +3,8 @@
 Because of the rounding, order matters and partial results cannot be combined. The same rounding bounds the
 sequential work, though: the n-th vote moves the mean by at most 10/n, so from about the 200th on the mean always
 rounds back to where it was. Only a talk's earliest votes are therefore applied one by one. The others are counted,
-which is exact and needs no order, however many votes one talk draws.
+which is exact and needs no order, however many votes one talk draws. A stored mean that is far off the scale moves
+for longer. Such a talk is followed by itself until it comes to rest, and does not change the plan for any other.
 """
 
 import math
@@ -15,72 +16,77 @@ from classreel.functions.arrays import collect_in_order
 from classreel.functions.rounding import round_half_even
 from classreel.operators.skew import lookup, running_totals, top_k
 from classreel.operators.vote_log import MAX_RATING, MIN_RATING
+from classreel.sources.tables import union_all
+from classreel.sources.workspace import materialize, materialize_and_measure
 
 _HALF_TENTH = 0.05
+# Votes are applied in stretches of this many. A mean on the scale is at rest after one.
+STRETCH = 202
+# A mean that still moves gets at most this many further stretches in one pass.
+STRETCHES_PER_PASS = 256
 
 
-def moving_votes(stored: DataFrame) -> int:
-    """How many of any talk's next votes can change its mean at most: 202 unless a stored mean is off the scale."""
-    return stored.agg(F.coalesce(F.max(_horizon(F.col("avg_rating"))), _horizon(F.lit(0.0)))).first()[0]
-
-
-def fold_ratings(stored: DataFrame, votes: DataFrame, horizon: int | None = None) -> DataFrame:
+def fold_ratings(stored: DataFrame, votes: DataFrame) -> DataFrame:
     """Apply ``votes`` in ``seq`` order to the ``stored`` ratings.
 
     Returns, for each talk with votes, its new ``avg_rating`` and ``num_votes``, ``votes_applied`` and ``last_seq``.
-    Callers that fold batch after batch can pass ``moving_votes`` of their first state as ``horizon``.
     """
-    return _mean_history(stored, votes, horizon or moving_votes(stored)).selectExpr(
+    last, _ = _stretches(stored, votes)
+    return last.join(_totals(votes), "talk_id", "left").select(
         "talk_id",
-        "element_at(means, -1) AS avg_rating",
-        "stored_votes + votes_applied AS num_votes",
+        _final_mean().alias("avg_rating"),
+        F.expr("stored_votes + votes_applied AS num_votes"),
         "votes_applied",
         "last_seq",
     )
 
 
 def update_ratings(stored: DataFrame, folded: DataFrame) -> DataFrame:
-    """The rows of ``stored`` with the ratings of ``folded`` and ``votes_applied``. No row is added."""
-    changes = folded.select("talk_id", F.struct("avg_rating", "num_votes", "votes_applied").alias("new"))
+    """The rows of ``stored`` with the ratings of ``folded``, ``votes_applied`` and ``last_seq``. No row is added."""
+    changes = folded.select("talk_id", F.struct("avg_rating", "num_votes", "votes_applied", "last_seq").alias("new"))
     updated = {
         "avg_rating": F.coalesce("new.avg_rating", "avg_rating"),
         "num_votes": F.coalesce("new.num_votes", "num_votes"),
         "votes_applied": F.coalesce("new.votes_applied", F.lit(0)),
+        "last_seq": F.coalesce("new.last_seq", "last_seq" if "last_seq" in stored.columns else F.lit(None)),
     }
     return stored.join(changes, "talk_id", "left").withColumns(updated).drop("new")
 
 
 def vote_receipts(stored: DataFrame, votes: DataFrame) -> DataFrame:
     """For each vote, the talk's mean before (``old_avg``) and after it (``new_avg``), and the new count."""
-    histories = _mean_history(stored, votes, moving_votes(stored)).select("talk_id", "stored_votes", "means")
+    last, earlier = _stretches(stored, votes)
     numbered = running_totals(votes.select("seq", "talk_id"), "talk_id", "seq", position=F.lit(1))
-    # Votes beyond the end of a history leave its last mean as it is.
-    return lookup(numbered, histories, "talk_id").selectExpr(
+    placed = lookup(numbered, _histories(last), "talk_id").where("position > skipped")
+    if earlier is not None:
+        numbered = numbered.withColumn("skipped", F.expr(f"(position - 1) DIV {STRETCH} * {STRETCH}"))
+        placed = placed.unionByName(numbered.join(_histories(earlier), ["talk_id", "skipped"]))
+    # Votes beyond the end of the last history leave its last mean as it is.
+    return placed.selectExpr(
         "seq",
         "talk_id",
-        "means[least(position - 1, size(means) - 1)] AS old_avg",
-        "means[least(position, size(means) - 1)] AS new_avg",
+        "means[least(position - skipped - 1, size(means) - 1)] AS old_avg",
+        "means[least(position - skipped, size(means) - 1)] AS new_avg",
         "stored_votes + position AS total_votes",
     )
 
 
 def rating_drift(stored: DataFrame, votes: DataFrame) -> DataFrame:
     """Each voted talk's running mean beside the true mean of the same votes, and its final run of idle votes."""
-    last_move = "array_max(transform(means, (mean, i) -> if(mean != get(means, i - 1), i, 0)))"
+    last_move = "array_max(transform(means, (mean, i) -> if(mean != get(means, i - 1), skipped + i, 0)))"
     return (
-        _mean_history(stored, votes, moving_votes(stored))
-        .selectExpr(
-            "*",
-            "element_at(means, -1) AS running_avg",
-            "(means[0] * stored_votes + rating_sum) / (stored_votes + votes_applied) AS true_avg",
-        )
+        _histories(union_all(each for each in _stretches(stored, votes) if each is not None))
+        .groupBy("talk_id", "stored_mean", "stored_votes")
+        .agg(F.expr("max_by(element_at(means, -1), skipped) AS running_avg"), F.expr(f"max({last_move}) AS last_move"))
+        .join(_totals(votes), "talk_id", "left")
+        .selectExpr("*", "(stored_mean * stored_votes + rating_sum) / (stored_votes + votes_applied) AS true_avg")
         .selectExpr(
             "talk_id",
             "votes_applied",
             "running_avg",
             "true_avg",
             "try_divide(running_avg, true_avg) AS drift_ratio",
-            f"votes_applied - {last_move} AS frozen_votes",
+            "votes_applied - last_move AS frozen_votes",
         )
     )
 
@@ -93,12 +99,11 @@ def retry_impact(stored: DataFrame, votes: DataFrame) -> DataFrame:
     """
     undated_seq = F.when(F.col("received_at").isNull(), F.col("seq"))
     originals = votes.groupBy("talk_id", "rating", "received_at", undated_seq).agg(F.min("seq").alias("seq"))
-    horizon = moving_votes(stored)
-    without = fold_ratings(stored, originals, horizon).selectExpr(
+    without = fold_ratings(stored, originals).selectExpr(
         "talk_id", "votes_applied AS originals", "avg_rating AS avg_without_retries"
     )
     return (
-        fold_ratings(stored, votes, horizon)
+        fold_ratings(stored, votes)
         .join(without, "talk_id")
         .withColumn("retries", F.col("votes_applied") - F.col("originals"))
         .where("retries > 0")
@@ -106,33 +111,106 @@ def retry_impact(stored: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
-def _horizon(mean: Column) -> Column:
-    """The number of votes after which no vote can move a mean that starts out as ``mean``."""
+def _can_move(mean: Column, count: Column) -> Column:
+    """Whether a vote on the scale may still change a mean that stands for ``count`` votes."""
     distance = F.when(F.abs(mean) < math.inf, F.greatest(mean - MIN_RATING, MAX_RATING - mean))
-    widest_gap = F.greatest(distance, F.lit(MAX_RATING)) + _HALF_TENTH
-    return F.least(widest_gap / _HALF_TENTH + 1, F.lit(2**31 - 1)).cast("int")
+    return (distance + _HALF_TENTH) / _HALF_TENTH > count
 
 
-def _mean_history(stored: DataFrame, votes: DataFrame, horizon: int) -> DataFrame:
-    """Per voted talk its totals and ``means``: the stored mean, then the mean after each vote that can move it."""
-    earliest = (
-        top_k(votes.select("talk_id", "seq", "rating"), "talk_id", ["seq"], horizon)
-        .join(stored.select("talk_id", "avg_rating", "num_votes"), "talk_id", "left")
-        .where(F.col("rank") <= _horizon(F.col("avg_rating")))
-        .groupBy("talk_id")
-        .agg(
-            F.coalesce(F.first("avg_rating"), F.lit(0.0)).alias("stored_mean"),
-            F.greatest(F.first("num_votes"), F.lit(0)).alias("stored_votes"),
-            collect_in_order(F.col("rating"), "seq").alias("ratings"),
-        )
-    )
-    totals = votes.groupBy("talk_id").agg(
+def _after_vote(mean: Column, count: Column, rating: Column) -> Column:
+    return round_half_even((mean * count + rating) / (count + 1))
+
+
+def _after_votes(mean: Column, count: Column, ratings: Column) -> Column:
+    def apply_vote(state: Column, rating: Column) -> Column:
+        moved = _after_vote(state["mean"], state["count"], rating)
+        return F.struct(moved.alias("mean"), (state["count"] + 1).alias("count"))
+
+    return F.aggregate(ratings, F.struct(mean, count).cast("struct<mean: double, count: bigint>"), apply_vote)["mean"]
+
+
+def _votes_before() -> Column:
+    return F.col("stored_votes") + F.col("skipped")
+
+
+def _final_mean() -> Column:
+    return _after_votes(F.col("mean"), _votes_before(), F.col("ratings"))
+
+
+def _totals(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("talk_id").agg(
         F.count("*").alias("votes_applied"), F.sum("rating").alias("rating_sum"), F.max("seq").alias("last_seq")
     )
 
+
+def _histories(stretches: DataFrame) -> DataFrame:
+    """Each stretch with its ``means``: the one before it, then the one after each of its votes."""
+
     def apply_vote(means: Column, rating: Column) -> Column:
-        count = F.col("stored_votes") + F.size(means)
-        return F.concat(means, F.array(round_half_even((F.element_at(means, -1) * (count - 1) + rating) / count)))
+        moved = _after_vote(F.element_at(means, -1), _votes_before() + F.size(means) - 1, rating)
+        return F.concat(means, F.array(moved))
+
+    means = F.aggregate("ratings", F.array("mean").cast("array<double>"), apply_vote)
+    return stretches.select("talk_id", "stored_mean", "stored_votes", "skipped", means.alias("means"))
+
+
+def _stretches(stored: DataFrame, votes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Each voted talk's last stretch of votes that can move its mean, and all earlier ones, if any can exist.
+
+    A stretch has its ``ratings`` in order, the number of new votes ``skipped`` before it and the ``mean`` after those.
+    """
+    votes = votes.select("talk_id", "seq", "rating")
+    stored_mean, stored_votes = F.coalesce("avg_rating", F.lit(0.0)), F.greatest("num_votes", F.lit(0))
+    first = (
+        _earliest(votes, STRETCH)
+        .join(stored.select("talk_id", "avg_rating", "num_votes"), "talk_id", "left")
+        .select("talk_id", "ratings", "until", stored_mean.alias("stored_mean"), stored_votes.alias("stored_votes"))
+        .withColumns({"skipped": F.lit(0).cast("bigint"), "mean": F.col("stored_mean")})
+    )
+    if stored.where(_can_move(stored_mean, stored_votes + STRETCH)).isEmpty():
+        return first, None
+
+    passes = [materialize(first, "vote-stretches")]
+    while (following := _next_stretches(passes[-1], votes)) is not None:
+        passes.append(following)
+    if len(passes) == 1:
+        return passes[0], None
+    ends = union_all(passes[1:]).groupBy("talk_id").agg(F.max("skipped").alias("end"))
+    stretches = lookup(union_all(passes), ends, "talk_id", "left")
+    return stretches.where("end IS NULL OR skipped = end"), stretches.where("skipped < end")
+
+
+def _earliest(votes: DataFrame, count: int) -> DataFrame:
+    """Each talk's first ``count`` ``ratings`` in order, and the ``seq`` that they reach ``until``."""
+    ratings = collect_in_order(F.col("rating"), "seq").alias("ratings")
+    return top_k(votes, "talk_id", ["seq"], count).groupBy("talk_id").agg(ratings, F.max("seq").alias("until"))
+
+
+def _next_stretches(previous: DataFrame, votes: DataFrame) -> DataFrame | None:
+    """Further stretches for the talks whose mean can move after the ``previous`` ones; None if there are none."""
+    ends = previous.where(f"until IS NOT NULL AND size(ratings) = {STRETCH}")
+    ends = ends.withColumns({"mean": _final_mean(), "skipped": F.col("skipped") + STRETCH}).drop("ratings")
+    moving = ends.where(_can_move(F.col("mean"), _votes_before()))
+    later = lookup(votes, moving.select("talk_id", "until"), "talk_id").where("seq > until").drop("until")
+    runs = moving.drop("until").join(_earliest(later, STRETCH * STRETCHES_PER_PASS), "talk_id")
+
+    def ratings_of(number: Column) -> Column:
+        return F.slice("ratings", number * STRETCH + 1, STRETCH)
+
+    def apply_stretch(means: Column, number: Column) -> Column:
+        after = _after_votes(F.element_at(means, -1), _votes_before() + number * STRETCH, ratings_of(number))
+        return F.concat(means, F.array(after))
+
+    def stretch(mean: Column, number: Column) -> Column:
+        return F.struct(
+            mean.alias("mean"),
+            (F.col("skipped") + number * STRETCH).alias("skipped"),
+            ratings_of(number).alias("ratings"),
+            F.when(number == STRETCHES_PER_PASS - 1, F.col("until")).alias("until"),
+        )
 
-    means = F.aggregate("ratings", F.array("stored_mean").cast("array<double>"), apply_vote)
-    return earliest.select("talk_id", "stored_votes", means.alias("means")).join(totals, "talk_id", "left")
+    numbers = F.sequence(F.lit(0), F.lit(STRETCHES_PER_PASS - 1))
+    means = F.aggregate(numbers, F.array("mean").cast("array<double>"), apply_stretch)
+    stretches = runs.select("talk_id", "stored_mean", "stored_votes", F.inline(F.transform(means, stretch)))
+    stretches, found = materialize_and_measure(stretches.where("size(ratings) > 0"), "vote-stretches", n=F.count("*"))
+    return stretches if found["n"] else None

@@ -25,17 +25,32 @@ def heavily_tagged(tags: DataFrame, max_rows: int = MAX_CARRIED_TAGS) -> DataFra
     return None if crowded.isEmpty() else materialize(crowded, "heavily-tagged")
 
 
+def tag_owners(taxonomy: DataFrame) -> DataFrame:
+    """Each ``tag`` with each ``owner``: a struct that sorts in the order of subjects and holds the ``subject``."""
+    place = F.min("subject_ord").over(Window.partitionBy("subject"))
+    return taxonomy.select("tag", F.struct(place.alias("place"), "subject").alias("owner"))
+
+
 def classify_subjects(tags: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """``id`` and its ``subjects`` in taxonomy order, for every id with a tag that some subject owns."""
-    place = F.min("subject_ord").over(Window.partitionBy("subject"))
-    owners = taxonomy.select("tag", F.struct(place.alias("place"), "subject").alias("owner"))
     return (
-        lookup(tags.where("id IS NOT NULL"), owners, "tag")
+        lookup(tags.where("id IS NOT NULL"), tag_owners(taxonomy), "tag")
         .groupBy("id")
         .agg(F.sort_array(F.collect_set("owner"))["subject"].alias("subjects"))
     )
 
 
+def reclassify(documents: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Catalog documents with the ``subjects`` that their tags have under ``taxonomy``. Nothing else changes."""
+    found = classify_subjects(documents.selectExpr("_id AS id", "explode(tags) AS tag"), taxonomy).toDF("_id", "found")
+    return documents.join(found, "_id", "left").withColumn("subjects", default_subject(F.col("found"))).drop("found")
+
+
+def fingerprint(taxonomy: DataFrame) -> str:
+    """A text that is equal for taxonomies with the same rows."""
+    return str(taxonomy.agg(F.sum(F.xxhash64("subject_ord", "subject", "tag").cast("decimal(38)"))).first()[0])
+
+
 def default_subject(subjects: Column, fallback: str = FALLBACK_SUBJECT) -> Column:
     """The subjects, or only the fallback where there are none."""
     return F.when(F.size(subjects) > 0, subjects).otherwise(F.array(F.lit(fallback)))
@@ -124,3 +139,11 @@ def suggest_subjects(subjects: DataFrame, tags: DataFrame, taxonomy: DataFrame)
         "coalesce(count, 0) AS supporting_talks",
         "try_divide(count, classified_talks) AS share",
     )
+
+
+def extend_taxonomy(taxonomy: DataFrame, suggestions: DataFrame, min_talks: int, min_share: float) -> DataFrame:
+    """The taxonomy and, marked in ``is_added``, the tags of ``suggest_subjects`` that have enough support."""
+    supported = suggestions.where((F.col("supporting_talks") >= min_talks) & (F.col("share") >= min_share))
+    added = supported.join(taxonomy.groupBy("subject").agg(F.min("subject_ord").alias("subject_ord")), "subject")
+    added = added.select(*taxonomy.columns, F.lit(True).alias("is_added"))
+    return taxonomy.withColumn("is_added", F.lit(False)).unionByName(added)

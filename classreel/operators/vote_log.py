@@ -30,6 +30,14 @@ def vote_totals(votes: DataFrame, *keys: Column | str) -> DataFrame:
     return votes.groupBy(*keys).agg(F.count("*").alias("total_votes"), F.sum("rating").alias("rating_sum"))
 
 
+def log_totals(log: DataFrame) -> DataFrame:
+    """The ``vote_totals`` of every ``talk_id`` in the log, the null id included, and the ``last_seq`` of its rows."""
+    rating = F.when(is_on_scale(F.col("rating")), F.col("rating"))
+    return log.groupBy("talk_id").agg(
+        F.count(rating).alias("total_votes"), F.sum(rating).alias("rating_sum"), F.max("seq").alias("last_seq")
+    )
+
+
 def add_totals(totals: DataFrame, *keys: Column | str) -> DataFrame:
     """Add up rows of ``vote_totals`` by other keys."""
     return totals.groupBy(*keys).agg(F.sum("total_votes").alias("total_votes"), F.sum("rating_sum").alias("rating_sum"))
@@ -69,25 +77,22 @@ def running_log_rating(votes: DataFrame, earlier_totals: DataFrame | None = None
     return running.select(*votes.columns, published_mean(), "total_votes")
 
 
-def answer_log_votes(log: DataFrame, requests: DataFrame) -> DataFrame:
+def answer_log_votes(earlier_totals: DataFrame, requests: DataFrame) -> DataFrame:
     """Add to each validated request the talk's mean and count after its vote; null if the vote counts nowhere."""
-    counted = running_log_rating(valid_votes(requests), vote_totals(valid_votes(log), "talk_id"))
+    counted = running_log_rating(valid_votes(requests), earlier_totals)
     return union_all([counted, requests.where(F.col("talk_id").isNull() | ~is_on_scale(F.col("rating")))])
 
 
-def append_vote_log(log: DataFrame, votes: DataFrame, now: Column) -> DataFrame:
-    """The rows that accepted requests add to the log, stamped with their arrival or else ``now``.
+def append_vote_log(log_end: int | None, votes: DataFrame, now: Column) -> tuple[DataFrame, int | None]:
+    """The rows that accepted requests add to a log whose last ``seq`` is ``log_end``, and the log's new end.
 
-    Requests are numbered apart from the log, so their ``seq`` is moved behind the log's last where necessary.
+    Votes are stamped with their arrival or else ``now``. Requests are numbered apart from the log, so their ``seq`` is
+    moved behind its end where necessary.
     """
-    overlap = log.agg(F.max("seq")).scalar() - votes.agg(F.min("seq")).scalar() + 1
-    return votes.select(
-        (F.col("seq") + F.greatest(overlap, F.lit(0))).alias("seq"),
-        "talk_id",
-        "student_id",
-        "rating",
-        F.coalesce("received_at", now).alias("voted_at"),
-    )
+    first, last = votes.agg(F.min("seq"), F.max("seq")).first()
+    shift = 0 if first is None or log_end is None else max(log_end - first + 1, 0)
+    seq, voted_at = (F.col("seq") + shift).alias("seq"), F.coalesce("received_at", now).alias("voted_at")
+    return votes.select(seq, "talk_id", "student_id", "rating", voted_at), log_end if last is None else last + shift
 
 
 def first_submissions(log: DataFrame) -> DataFrame:

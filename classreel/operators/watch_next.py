@@ -34,28 +34,23 @@ def linked_candidates(talks: DataFrame, related: DataFrame) -> DataFrame:
 
 
 def overlap_scores(
-    candidates: DataFrame,
-    sources: DataFrame,
-    targets: DataFrame,
-    tags: DataFrame,
-    max_carried_tags: int = MAX_CARRIED_TAGS,
+    candidates: DataFrame, talks: DataFrame, tags: DataFrame, max_carried_tags: int = MAX_CARRIED_TAGS
 ) -> DataFrame:
     """Add ``subject_match``, ``tag_match``, the first ``shared_subject`` and the target's columns to each pair.
 
-    ``sources`` and ``targets`` have one row per ``talk_id`` with its ``subjects``; pairs with other talks drop out.
-    Tags are compared as lists. Pairs with a talk whose list is too long to copy to each of its links are counted
-    by a join instead.
+    ``talks`` has one row per ``talk_id`` with its ``subjects``; pairs with other ids drop out. Tags are compared as
+    lists. Pairs with a talk whose list is too long to copy to each of its links are counted by a join instead.
     """
     crowded = heavily_tagged(tags, max_carried_tags)
     if crowded is None:
-        return _compare_lists(candidates, sources, targets, tags)
+        return _compare_lists(candidates, talks, tags)
 
     pair = ["source_id", "id"]
     touched = union_all(lookup(candidates, crowded.toDF(end), end, "semi") for end in pair).distinct()
     carried = tag_sets(tags)
     shared = shared_items(touched, carried.toDF("source_id", "tag"), carried.toDF("id", "tag"), "tag")
     return (
-        _compare_lists(candidates, sources, targets, lookup(tags, crowded, "id", "anti"))
+        _compare_lists(candidates, talks, lookup(tags, crowded, "id", "anti"))
         .join(materialize(shared.groupBy(pair).count(), "shared-tags"), pair, "left")
         .withColumn("tag_match", F.coalesce(F.col("count").cast("int"), "tag_match"))
         .drop("count")
@@ -74,10 +69,13 @@ def rank_candidates(scored: DataFrame, list_length: int = LIST_LENGTH, rating: s
     return top_k(scored, "source_id", order, list_length)
 
 
-def explain_recommendations(ranked: DataFrame) -> DataFrame:
-    """Turn ranked candidates that carry the ``SHOWN_FIELDS`` into the app's recommendations, each with a ``reason``."""
+def explain_recommendations(ranked: DataFrame, shown: DataFrame) -> DataFrame:
+    """Turn ranked candidates into the app's recommendations, each with a ``reason``.
+
+    ``shown`` has each talk's ``SHOWN_FIELDS``. They join only now, so they take no part in the shuffles of ranking.
+    """
     reason = F.coalesce(F.concat(F.lit(SHARED_SUBJECT_REASON), "shared_subject"), F.lit(COMMUNITY_REASON))
-    return ranked.select(
+    return lookup(ranked, shown.withColumnRenamed("talk_id", "id"), "id").select(
         "source_id",
         "rank",
         "id",
@@ -99,6 +97,12 @@ def recommendation_cards(recommendations: DataFrame) -> DataFrame:
     return recommendations.groupBy(F.col("source_id").alias("talk_id")).agg(cards)
 
 
+def with_list_ids(talks: DataFrame, ranked: DataFrame, name: str) -> DataFrame:
+    """Add to one row per ``talk_id`` the ids on its list in order, none if it has no list."""
+    lists = ranked.groupBy(F.col("source_id").alias("talk_id")).agg(collect_in_order(F.col("id"), "rank").alias(name))
+    return talks.join(lists, "talk_id", "left").withColumn(name, or_empty(name))
+
+
 def answer_watch_requests(read_requests: DataFrame, talk_ids: DataFrame, recommendations: DataFrame) -> DataFrame:
     """Each watch-next request with its status and, for a known talk, its cards, which may be none."""
     answers = talk_ids.join(recommendation_cards(recommendations), "talk_id", "left")
@@ -153,19 +157,17 @@ def list_changes(scored: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame
     )
 
 
-def _compare_lists(candidates: DataFrame, sources: DataFrame, targets: DataFrame, tags: DataFrame) -> DataFrame:
+def _compare_lists(candidates: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:
+    """Both ends of a pair are looked up in one stored profile per talk."""
     tag_lists = tags.where("id IS NOT NULL").groupBy("id").agg(F.collect_set("tag").alias("tags"))
-
-    def with_tags(talks: DataFrame) -> DataFrame:
-        tagged = talks.withColumnRenamed("talk_id", "id").join(tag_lists, "id", "left")
-        return tagged.withColumn("tags", or_empty("tags"))
-
-    origins = with_tags(sources.select("talk_id", "subjects")).toDF("source_id", "source_subjects", "source_tags")
+    profiles = talks.withColumnRenamed("talk_id", "id").join(tag_lists, "id", "left")
+    profiles = materialize(profiles.withColumn("tags", or_empty("tags")), "talk-profiles")
+    origins = profiles.selectExpr("id AS source_id", "subjects AS source_subjects", "tags AS source_tags")
     shared_subjects = F.array_intersect("subjects", "source_subjects")
     overlaps = {
         "subject_match": F.size(shared_subjects),
         "tag_match": F.size(F.array_intersect("tags", "source_tags")),
         "shared_subject": F.get(shared_subjects, 0),
     }
-    pairs = lookup(lookup(candidates, origins, "source_id"), with_tags(targets), "id")
+    pairs = lookup(lookup(candidates, origins, "source_id"), profiles, "id")
     return pairs.withColumns(overlaps).drop("tags", "source_subjects", "source_tags")

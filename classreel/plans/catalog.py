@@ -29,8 +29,8 @@ def catalog_build(
     Beside ``catalog``, the output folder gets the rows that were ``set_aside`` and the ``unmapped_tags``.
     """
     inputs = Inputs(spark, input_dir, check_columns=True)
-    documents = catalog.build_catalog(inputs.exports, inputs["taxonomy"])
-    return CatalogStore(inputs, Outputs(spark, output_dir)).replace(documents, file_format)
+    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    return store.replace(catalog.build_catalog(inputs.exports, store.taxonomy), file_format)
 
 
 def rated_catalog_build(
@@ -48,7 +48,7 @@ def rated_catalog_build(
     inputs = Inputs(spark, input_dir, check_columns=True)
     store = CatalogStore(inputs, Outputs(spark, output_dir))
     base = store.load_csv(csv_dir) if csv_dir else None
-    documents = catalog.build_rated_catalog(store.records(base), inputs["taxonomy"], seed)
+    documents = catalog.build_rated_catalog(store.records(base), store.taxonomy, seed)
     return store.replace(documents, file_format, base, seed=seed)
 
 
@@ -63,7 +63,7 @@ def catalog_from_csv(
     inputs = Inputs(spark, input_dir, check_columns=True)
     store = CatalogStore(inputs, Outputs(spark, output_dir))
     base = store.load_csv(csv_dir)
-    return store.replace(catalog.build_catalog(store.records(base), inputs["taxonomy"]), file_format, base)
+    return store.replace(catalog.build_catalog(store.records(base), store.taxonomy), file_format, base)
 
 
 def catalog_upsert(
@@ -71,14 +71,14 @@ def catalog_upsert(
 ) -> DataFrame:
     """Build documents from a later CSV export and merge them by id into a new version of the stored catalog.
 
-    An incoming document replaces the stored one whole; ``action`` tells what happened to each. Cards inside other
-    documents stay as they are, which ``catalog_refresh`` does better.
+    An incoming document replaces the stored one whole, apart from its ratings; ``action`` tells what happened to each.
+    Cards inside other documents stay as they are until the next ``catalog_refresh``.
     """
-    inputs = Inputs(spark, input_dir, check_columns=True)
-    store = CatalogStore(inputs, Outputs(spark, output_dir))
+    store = CatalogStore(Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir))
     update = store.begin_update(csv_dir)
-    incoming = catalog.build_catalog(update.later, inputs["taxonomy"])
-    return store.finish_update(update, catalog_updates.upsert_documents(update.stored, incoming))
+    merged = catalog_updates.upsert_documents(update.stored, catalog.build_catalog(update.later, store.taxonomy))
+    store.finish_update(update, merged.drop("action"), has_stale_cards=True)
+    return merged.drop(*catalog.RATING_FIELDS)
 
 
 def catalog_refresh(
@@ -91,10 +91,11 @@ def catalog_refresh(
     inputs = Inputs(spark, input_dir, check_columns=True)
     store = CatalogStore(inputs, Outputs(spark, output_dir))
     update = store.begin_update(csv_dir)
-    rebuilt = catalog_updates.rebuild_replaced(update.before, update.later, inputs["taxonomy"])
+    rebuilt = catalog_updates.rebuild_replaced(update.stored, update.before, update.unsettled, store.taxonomy)
     refreshed = catalog.attach_ratings(catalog_updates.refresh_documents(update.stored, rebuilt), inputs.ratings)
-    columns = ["_id", *catalog.DOCUMENT_FIELDS, *catalog.RATING_FIELDS, "change_kind"]
-    return store.finish_update(update, refreshed.select(columns))
+    columns = ["_id", *catalog.DOCUMENT_FIELDS, *catalog.RATING_FIELDS]
+    store.finish_update(update, refreshed.select(columns), has_stale_cards=False)
+    return refreshed.select(*columns, "change_kind")
 
 
 def related_cards(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from classreel.operators import catalog, taxonomy
-from classreel.operators.catalog_updates import replace_talks
+from classreel.operators.catalog_updates import records_behind, replace_talks
 from classreel.plans.exports import scan_export_files
-from classreel.plans.inputs import Inputs
+from classreel.plans.inputs import Inputs, classified_by, with_stored_additions
 from classreel.plans.outputs import Outputs
 from classreel.session import side_by_side
 from classreel.sources.csv_exports import read_csv_folder
@@ -22,11 +22,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CatalogUpdate:
-    """The ``stored`` documents, the records they were built from (``before``) and those of a ``later`` export."""
+    """The ``stored`` documents, the records they were built from (``before``) and those of a ``later`` export.
+
+    ``unsettled`` are the records of all talks whose cards may be out of date: ``later`` and any that upserts brought.
+    """
 
     stored: DataFrame
     before: Exports
     later: Exports
+    unsettled: Exports
+    file_format: str
     properties: dict[str, Any]
 
 
@@ -35,7 +40,8 @@ class CatalogStore:
 
     Parsed CSV exports are kept in ``export_records``. Each version of the catalog names two versions of that table:
     its ``base``, unless it was built from the loaded exports, and the ``replacements`` that all later exports add
-    up to. Updates can therefore follow one another, and any kind of build.
+    up to. It also notes which taxonomy its subjects follow, and whether an upsert has left cards out of date. Updates
+    can therefore follow one another in any order, and any kind of build.
     """
 
     def __init__(self, inputs: Inputs, outputs: Outputs):
@@ -44,6 +50,11 @@ class CatalogStore:
         self._documents = outputs["catalog"]
         self._records = outputs["export_records"]
 
+    @property
+    def taxonomy(self) -> DataFrame:
+        """The taxonomy that new documents are classified by."""
+        return with_stored_additions(self._inputs.taxonomy, self._outputs["taxonomy"])
+
     def load_csv(self, csv_dir: str | None) -> int:
         """Parse the files in ``csv_dir``, or else those in ``export_files``, and return their records' number."""
         if csv_dir:
@@ -57,10 +68,10 @@ class CatalogStore:
     def replace(self, documents: DataFrame, file_format: str, base: int | None = None, **properties: Any) -> DataFrame:
         """Store a whole catalog built from the records ``base``, with ``set_aside`` rows and ``unmapped_tags``."""
         exports, outputs = self.records(base), self._outputs
-        unmapped = taxonomy.unmapped_tags(exports.talk_tags, self._inputs["taxonomy"])
+        unmapped = taxonomy.unmapped_tags(exports.talk_tags, self.taxonomy)
         stored, _, unmapped_total = side_by_side(
             outputs.spark,
-            lambda: write_documents(documents, self._documents, file_format, {"base": base, **properties}),
+            lambda: self._write(documents, file_format, {"base": base, **properties}),
             lambda: outputs["set_aside"].write(catalog.set_aside_rows(exports)),
             lambda: outputs["unmapped_tags"].write(unmapped).count(),
         )
@@ -70,22 +81,35 @@ class CatalogStore:
     def current(self) -> Version:
         """The latest catalog, which is built from the loaded exports first if there is none yet."""
         if self._documents.latest() is None:
-            write_documents(catalog.build_catalog(self._inputs.exports, self._inputs["taxonomy"]), self._documents)
+            self._write(catalog.build_catalog(self._inputs.exports, self.taxonomy), "parquet", {})
         return self._documents.version()
 
     def begin_update(self, csv_dir: str | None) -> CatalogUpdate:
         """Read a later export. Nothing changes for the catalog's readers until ``finish_update``."""
         version, number = side_by_side(self._outputs.spark, self.current, lambda: self.load_csv(csv_dir))
         base, applied = version.properties.get("base"), version.properties.get("replacements")
+        if version.properties.get("is_imported"):
+            base = self._keep(records_behind(version.read(self._outputs.spark)))
         before, later = self.records(base), self.records(number)
         if applied is not None:
             before = replace_talks(before, self.records(applied))
             number = self._keep(replace_talks(self.records(applied), later))
-        return CatalogUpdate(version.read(self._outputs.spark), before, later, {"base": base, "replacements": number})
-
-    def finish_update(self, update: CatalogUpdate, documents: DataFrame) -> DataFrame:
-        """Store the updated ``documents`` as the next version."""
-        return write_documents(documents, self._documents, properties=update.properties)
+        unsettled = self.records(number) if version.properties.get("has_stale_cards") else later
+        stored, properties = classified_by(version, self.taxonomy), {"base": base, "replacements": number}
+        return CatalogUpdate(stored, before, later, unsettled, version.file_format, properties)
+
+    def finish_update(self, update: CatalogUpdate, documents: DataFrame, has_stale_cards: bool) -> None:
+        """Store the updated ``documents`` as the next version, in the format of the last."""
+        self._write(documents, update.file_format, update.properties | {"has_stale_cards": has_stale_cards})
+
+    def reclassify(self) -> DataFrame:
+        """Store the catalog anew with the subjects of the current taxonomy, and return it as stored."""
+        version = self.current()
+        return self._write(classified_by(version, self.taxonomy), version.file_format, version.properties)
+
+    def _write(self, documents: DataFrame, file_format: str, properties: dict[str, Any]) -> DataFrame:
+        properties = properties | {"taxonomy": taxonomy.fingerprint(self.taxonomy)}
+        return write_documents(documents, self._documents, file_format, properties)
 
     def _keep(self, exports: Exports) -> int:
         number = self._records.next_number()

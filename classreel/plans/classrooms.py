@@ -6,17 +6,23 @@ table if there is none, and applies only requests that no earlier run has. All r
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from classreel.functions.arrays import or_empty
 from classreel.operators import classroom_updates, classroom_views, requests
+from classreel.plans.app_state import LAST_PIECE, AppState
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs, RequestBatch
+from classreel.plans.outputs import Outputs
 from classreel.sources import schemas
 from classreel.sources.documents import scan_documents, write_documents
+from classreel.sources.tables import union_all
+from classreel.sources.workspace import materialize
 
 __all__ = [
     "assignment_request_validation",
     "assign_videos",
     "assign_talks_if_absent",
+    "assign_talk_receipts",
     "replace_classrooms",
     "classroom_request_replay",
     "classroom_documents_reload",
@@ -39,14 +45,10 @@ def assign_videos(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Repeats stay in the list. ``appended`` counts the entries that this run added.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_video"]).apply(
-        _first_snapshot(inputs),
-        outputs["classroom_requests"],
-        requests.validate_assignments,
-        classroom_updates.append_assignments,
-    )
-    return updated.select("class_id", "class_name", "assignments", "appended")
+    state, sent = _open(spark, input_dir, output_dir)
+    state.assign_videos(sent)
+    classes = state.classrooms.read().select("class_id", "class_name", "assignments")
+    return _with_count(classes, state.assignment_log(LAST_PIECE), "appended")
 
 
 def assign_talks_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,14 +56,26 @@ def assign_talks_if_absent(spark: SparkSession, input_dir: str, output_dir: str
 
     New talks come last, in order of their first request. ``added`` counts those of this run.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    updated = RequestBatch(outputs["classrooms"], inputs["write_requests"], ["assign_talk"]).apply(
-        _first_snapshot(inputs),
-        outputs["classroom_requests"],
-        requests.validate_talk_additions,
-        classroom_updates.assign_if_absent,
-    )
-    return updated.select("class_id", "assigned_talks", "added")
+    state, sent = _open(spark, input_dir, output_dir)
+    state.assign_talks(sent)
+    classes = state.classrooms.read().select("class_id", or_empty("assigned_talks").alias("assigned_talks"))
+    return _with_count(classes, state.new_assigned_talks(LAST_PIECE), "added")
+
+
+def assign_talk_receipts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Answer every request to add a talk to a class's set: its status, whether it added the talk, and the set's size.
+
+    Like ``vote_receipts``, it answers all requests from the loaded classrooms on and stores nothing.
+    """
+    inputs = Inputs(spark, input_dir)
+    validated = requests.validate_talk_additions(inputs["write_requests"], inputs["classrooms"])
+    validated = materialize(validated.select("seq", "class_id", "talk_id", "status"), "talk-requests")
+    receipts = classroom_updates.addition_receipts(inputs["classrooms"], requests.accepted(validated))
+    status = F.col("status")
+    message = F.when(status == requests.OK, requests.TALK_ASSIGNED)
+    message = message.when(status == requests.NOT_FOUND, requests.UNKNOWN_CLASS)
+    answers = union_all([receipts, validated.where(status != requests.OK)]).fillna({"was_added": False})
+    return answers.select(*validated.columns, message.alias("message"), "was_added", "list_size")
 
 
 def replace_classrooms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,32 +83,20 @@ def replace_classrooms(spark: SparkSession, input_dir: str, output_dir: str | No
 
     The last roster of a name wins, and ``is_new`` marks the classes that came from one.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    return RequestBatch(outputs["classrooms"], inputs["write_requests"], ["replace_class"]).apply(
-        _first_snapshot(inputs),
-        outputs["classroom_requests"],
-        lambda pending, _: requests.validate_rosters(pending),
-        classroom_updates.replace_classrooms,
-    )
+    state, sent = _open(spark, input_dir, output_dir)
+    state.replace_classes(sent)
+    return state.classrooms.read()
 
 
 def classroom_request_replay(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the classrooms by replaying all roster and assignment requests together over the last snapshot.
 
     Each request meets the classes as they were at its arrival, so a roster discards what was assigned to the class it
-    replaces. Prefer this job to the three single ones where rosters and assignments arrive mixed.
+    replaces. What the three single jobs have applied since the last replay is put into that order too.
     """
-    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
-    routes = ["replace_class", "assign_video", "assign_talk"]
-    batch = RequestBatch(outputs["classrooms"], inputs["write_requests"], routes)
-    claimed = batch.earlier.where("route = 'replace_class'").select("class_id")
-    retired_ids = claimed.unionByName(inputs["classrooms"].select("class_id"))
-    return batch.apply(
-        _first_snapshot(inputs),
-        outputs["classroom_requests"],
-        lambda pending, classrooms: classroom_updates.validate_in_order(pending, classrooms, retired_ids),
-        classroom_updates.replay_requests,
-    )
+    state, sent = _open(spark, input_dir, output_dir)
+    state.replay_class_requests(sent)
+    return state.classrooms.read().withColumns({name: or_empty(name) for name in ("assignments", "assigned_talks")})
 
 
 def classroom_documents_reload(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,5 +107,11 @@ def classroom_documents_reload(spark: SparkSession, input_dir: str, output_dir:
     return classroom_views.from_documents(scan_documents(collection, schemas.CLASSROOM_DOCUMENT))
 
 
-def _first_snapshot(inputs: Inputs) -> DataFrame:
-    return inputs["classrooms"].selectExpr("*", "false AS is_new")
+def _open(spark: SparkSession, input_dir: str, output_dir: str | None) -> tuple[AppState, DataFrame]:
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    return AppState(inputs, Outputs(spark, output_dir)), inputs["write_requests"]
+
+
+def _with_count(classes: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+    counts = changes.groupBy("class_id").agg(F.count("*").alias(name))
+    return classes.join(counts, "class_id", "left").fillna({name: 0})

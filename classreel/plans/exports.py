@@ -1,7 +1,6 @@
 """Jobs that read the CSV exports and check them before a catalog is built."""
 
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from classreel.plans.outputs import Outputs
 from classreel.session import side_by_side
 from classreel.sources.csv_landing import land_files, read_landed, unusable_files
 from classreel.sources.tables import Exports, union_all
+from classreel.sources.workspace import scratch_folder
 
 __all__ = [
     "csv_scan_talks",
@@ -27,7 +27,7 @@ __all__ = [
 def csv_scan_talks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the talks export from its CSV files, in which a quote inside a field is doubled.
 
-    Like the other scans, it writes the texts out under ``landed``, picks columns by header name and keeps files that
+    Like the other scans, it writes the texts out as scratch files, picks columns by header name and keeps files that
     lack one in ``rejected_files``. Empty fields are null; nothing is trimmed.
     """
     return scan_export_files(Inputs(spark, input_dir)["export_files"], Outputs(spark, output_dir), ["talks"])["talks"]
@@ -78,8 +78,8 @@ def duplicate_talks(spark: SparkSession, input_dir: str) -> DataFrame:
 def scan_export_files(
     files: DataFrame, outputs: Outputs, datasets: Sequence[str] = Exports._fields, number: int | None = None
 ) -> dict[str, DataFrame]:
-    """Land CSV texts under ``landed`` and read them back by export. Unusable files go to ``rejected_files``."""
-    folder = f"{outputs.folder}/landed/{uuid4().hex}"
+    """Land CSV texts as scratch files and read them back by export. Unusable files go to ``rejected_files``."""
+    folder = scratch_folder(outputs.spark, "landed")
     side_by_side(
         outputs.spark,
         lambda: land_files(files, folder, datasets),

@@ -10,8 +10,9 @@ from classreel.session import side_by_side
 from classreel.sources import schemas
 from classreel.sources.csv_exports import CSV_TABLES, read_csv_table
 from classreel.sources.filesystem import FileSystem
+from classreel.sources.keyed import KeyedTable
 from classreel.sources.tables import Exports, read_table
-from classreel.sources.versioned import VersionedTable
+from classreel.sources.versioned import Version, VersionedTable
 
 
 class Inputs:
@@ -35,6 +36,14 @@ class Inputs:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a loaded table of this name."""
+        return self._has_file(f"{name}.parquet") or name in CSV_TABLES and self._has_file(f"{name}.csv")
+
+    def signature(self, name: str) -> list[int]:
+        """A value that changes when the files of a loaded Parquet table do."""
+        return self._files.signature(f"{self._folder}/{name}.parquet")
+
     def stored(self, name: str) -> VersionedTable:
         """The versions of a table that jobs have stored."""
         return VersionedTable(self._spark, f"{self._store_dir}/{name}")
@@ -44,11 +53,18 @@ class Inputs:
         """The five exports as loaded."""
         return Exports._make(side_by_side(self._spark, *(partial(self.__getitem__, name) for name in Exports._fields)))
 
+    @cached_property
+    def taxonomy(self) -> DataFrame:
+        """The loaded taxonomy and the tags that a rollout has added to it."""
+        return with_stored_additions(self["taxonomy"], self.stored("taxonomy"))
+
     @cached_property
     def catalog(self) -> DataFrame | None:
-        """The stored documents, if a catalog has been built."""
+        """The stored documents, if a catalog has been built, with the subjects that the current taxonomy gives."""
         version = self.stored("catalog").latest()
-        return version.read(self._spark) if version else None
+        if version is None:
+            return None
+        return classified_by(version, self.taxonomy) if self.has("taxonomy") else version.read(self._spark)
 
     def talks(self, *fields: str) -> DataFrame:
         """One row per talk: ``talk_id`` and the given fields of its document, or ``is_fallback``.
@@ -68,7 +84,7 @@ class Inputs:
         if needs("talk_images"):
             talks = catalog.attach_main_image(talks, self["talk_images"])
         if "subjects" in fields or "is_fallback" in fields:
-            talks = taxonomy.attach_subjects(talks, self["talk_tags"], self["taxonomy"])
+            talks = taxonomy.attach_subjects(talks, self["talk_tags"], self.taxonomy)
         return talks.select(F.col("id").alias("talk_id"), *fields)
 
     @cached_property
@@ -102,10 +118,10 @@ class Inputs:
 
     @cached_property
     def starting_ratings(self) -> DataFrame:
-        """The ratings before any request: the loaded table or, lacking that, those a rated catalog was built with."""
+        """The ratings before any request: the loaded table or else those of the last rated or imported catalog."""
         if not self._has_file("talk_ratings.parquet"):
             for version in self.stored("catalog").history():
-                if "seed" in version.properties:
+                if "seed" in version.properties or "is_imported" in version.properties:
                     return version.read(self._spark).selectExpr("_id AS talk_id", "avg_rating", "num_votes")
         return self["talk_ratings"]
 
@@ -124,8 +140,16 @@ class Inputs:
     @cached_property
     def vote_log(self) -> DataFrame:
         """The loaded vote log and every piece that has been appended to it."""
-        pieces = self.stored("vote_log")
-        return self["vote_log"].unionByName(pieces.read_all()) if pieces.latest() else self["vote_log"]
+        return self.log_with(self.stored("vote_log"))
+
+    def log_with(self, pieces: VersionedTable) -> DataFrame:
+        """The loaded vote log and the ``pieces`` appended to it. An imported piece takes the place of all before it."""
+        latest = pieces.latest()
+        if latest is None:
+            return self["vote_log"]
+        imported = latest.properties.get("imported_piece")
+        appended = pieces.read_pieces(range(imported or 0, latest.number + 1), schemas.TABLES["vote_log"])
+        return self["vote_log"].unionByName(appended) if imported is None else appended
 
     def asked(self, route: str, name: str) -> DataFrame:
         """``seq`` and the argument, as ``name``, of the read requests of one route."""
@@ -140,5 +164,20 @@ class Inputs:
         return self._files.exists(f"{self._folder}/{name}")
 
     def _snapshot(self, name: str) -> DataFrame | None:
-        version = self.stored(name).latest()
-        return version.read(self._spark).select(schemas.TABLES[name].names) if version else None
+        columns = schemas.TABLES[name].names
+        rows = KeyedTable(self.stored(name), columns[:1]).read()
+        return None if rows is None else rows.select(columns)
+
+
+def with_stored_additions(loaded: DataFrame, stored: VersionedTable) -> DataFrame:
+    """A taxonomy with the tags that the latest ``stored`` one added. A tag that ``loaded`` maps itself stays so."""
+    if stored.latest() is None:
+        return loaded
+    return loaded.unionByName(stored.read().where("is_added").drop("is_added").join(loaded, "tag", "anti"))
+
+
+def classified_by(documents: Version, owners: DataFrame) -> DataFrame:
+    """A stored catalog under the taxonomy ``owners``. It is classified again if it was built under another one."""
+    stored = documents.read(owners.sparkSession)
+    is_current = documents.properties.get("taxonomy") == taxonomy.fingerprint(owners)
+    return stored if is_current else taxonomy.reclassify(stored, owners)

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from classreel.operators import catalog, classroom_views, requests, search, traffic
+from classreel.operators import catalog, classroom_views, history, requests, search, traffic, watch_next
 from classreel.operators.search_suggestions import MAX_EDITS, suggest_searches
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
+from classreel.plans.ratings import accepted_votes
+from classreel.session import side_by_side
+from classreel.sources.tables import union_all
+from classreel.sources.workspace import materialize
 
 __all__ = [
     "talk_detail_lookup",
@@ -19,6 +23,7 @@ __all__ = [
     "class_assigned_talks",
     "request_outcomes_daily",
     "approx_hot_talks",
+    "traffic_replay",
 ]
 
 
@@ -38,7 +43,7 @@ def talk_document_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     asked, documents = inputs.asked("talk_detail", "talk_id"), inputs.catalog
     if documents is None:
         wanted = catalog.distinct_ids(asked.withColumnRenamed("talk_id", "id"))
-        documents = catalog.build_catalog(inputs.exports, inputs["taxonomy"], wanted)
+        documents = catalog.build_catalog(inputs.exports, inputs.taxonomy, wanted)
     rated = catalog.attach_ratings(documents.select("_id", *catalog.DOCUMENT_FIELDS), inputs.ratings)
     return search.lookup_talks(asked, rated.withColumnRenamed("_id", "talk_id"))
 
@@ -77,7 +82,7 @@ def search_hit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def search_suggestions(spark: SparkSession, input_dir: str, max_edits: int = MAX_EDITS) -> DataFrame:
     """Work out what teachers meant by the search texts that found nothing, so that the app can offer it."""
     inputs = Inputs(spark, input_dir)
-    return suggest_searches(inputs.asked("search", "search_text"), inputs.subjects, inputs["taxonomy"], max_edits)
+    return suggest_searches(inputs.asked("search", "search_text"), inputs.subjects, inputs.taxonomy, max_edits)
 
 
 def class_video_ids(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -114,3 +119,22 @@ def approx_hot_talks(spark: SparkSession, input_dir: str, min_share: float = 0.0
     Every id with at least ``min_share`` of the lookups is listed, whether or not it is a known talk.
     """
     return traffic.hot_talks(Inputs(spark, input_dir)["read_requests"], min_share)
+
+
+def traffic_replay(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Reconstruct the answer that each lookup got at its moment, as votes and assignments changed the loaded tables.
+
+    A lookup sees the writes before the first one that was received after it, and ``last_write`` is the last of those.
+    It fills ``avg_rating`` and ``total_votes``, ``next_ids`` or ``list_size``, according to its route.
+    """
+    inputs = Inputs(spark, input_dir)
+    writes = inputs["write_requests"]
+    reads, scored, *events = side_by_side(
+        spark,
+        lambda: materialize(history.visible_writes(inputs["read_requests"], writes), "lookups"),
+        lambda: materialize(watch_next.overlap_scores(inputs.candidates, inputs.subjects, inputs.tags), "candidates"),
+        lambda: history.rating_events(inputs.talk_ids, inputs.starting_ratings, accepted_votes(inputs, writes)),
+        lambda: history.log_events(inputs["vote_log"], writes),
+        lambda: history.class_events(inputs["classrooms"], writes),
+    )
+    return history.replay_lookups(reads, materialize(union_all(events), "events"), scored)

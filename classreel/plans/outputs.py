@@ -3,13 +3,25 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import or_
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from classreel.operators.requests import OK
+from classreel.sources.keyed import is_change
 from classreel.sources.versioned import VersionedTable
-from classreel.sources.workspace import scratch_folder
+from classreel.sources.workspace import materialize, scratch_folder
+
+# Where the requests of each route are filed.
+REQUEST_LOGS = {
+    "submit_rating": "rating_requests",
+    "log_vote": "log_vote_requests",
+    "replace_class": "classroom_requests",
+    "assign_video": "classroom_requests",
+    "assign_talk": "classroom_requests",
+}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -31,75 +43,101 @@ class Outputs:
         return Outputs(self.spark, f"{self.folder}/{name}")
 
 
-def file_requests(validated: DataFrame, table: VersionedTable, number: int) -> DataFrame:
-    """Store validated requests under ``outcome=accepted`` and ``outcome=rejected`` and return them as stored.
-
-    Rejected requests keep their body for whoever looks into them. Later steps read the stored rows, so no body is
-    parsed twice.
-    """
-    is_accepted = F.col("status") == OK
-    outcome = F.when(is_accepted, "accepted").otherwise("rejected")
-    filed = validated.withColumns({"body": F.when(~is_accepted, F.col("body")), "outcome": outcome})
-    return table.write(filed, number=number, partition_by=["outcome"])
+def committed_log(table: VersionedTable, name: str, schema: StructType | str, pieces: slice = slice(None)) -> DataFrame:
+    """The rows that the finished batches of ``table`` appended to the log ``name``, or those of some ``pieces``."""
+    latest = table.latest()
+    count = latest.properties.get("pieces", {}).get(name, 0) if latest else 0
+    return table.sibling(name).read_pieces(range(count)[pieces], schema)
 
 
 class RequestBatch:
-    """The ``requests`` of some routes that a stored table has not taken in yet, and the ``earlier`` ones.
+    """The ``requests`` of some routes that a stored table has not taken in yet, whether a job or a stream brings them.
 
-    Each version of the table notes the last ``seq`` applied per route. That note becomes visible together with the
-    data, so a run that stops anywhere can simply be started again.
+    Each version of the table notes what it has taken in and which pieces of the logs beside it count. That note
+    becomes visible together with the data, so a run that stops anywhere can simply be started again. A request that
+    arrives after a higher ``seq`` was applied is applied when it arrives.
     """
 
     def __init__(self, table: VersionedTable, write_requests: DataFrame, routes: Sequence[str]):
         self._table = table
         self._routes = list(routes)
+        self._log = REQUEST_LOGS.get(routes[0], "requests")
+        self._sent = write_requests.where(F.col("route").isin(self._routes))
         self.previous = table.latest()
         self.number = self.previous.number + 1 if self.previous else 0
-        self._noted = self.previous.properties if self.previous else {}
-        self._applied = self._noted.get("last_seq", {})
+        self.noted: dict[str, Any] = self.previous.properties if self.previous else {}
+        self.pieces: dict[str, int] = dict(self.noted.get("pieces", {}))
 
-        # Put this way, the filter lets Parquet skip the files that hold only earlier requests.
-        is_new = reduce(or_, ((F.col("route") == route) & self._is_beyond_mark(route) for route in self._routes))
-        self.requests = write_requests.where(is_new)
-        self.earlier = write_requests.where(F.col("route").isin(self._routes) & ~is_new)
+    @property
+    def requests(self) -> DataFrame:
+        return self._waiting[0] if self.previous else self._sent
+
+    @property
+    def is_idle(self) -> bool:
+        """Whether the table exists and no request is waiting."""
+        return self.previous is not None and not self._waiting[1]
 
     @property
     def is_rerun(self) -> bool:
-        """Whether the latest version is the result of this very job and nothing has arrived since."""
-        return self._noted.get("routes") == self._routes and not self._reached
+        """Whether the latest version is the whole result of this very job and nothing has arrived since."""
+        return self.noted.get("routes") == self._routes and not is_change(self.previous) and self.is_idle
 
-    def commit(self, rows: DataFrame) -> DataFrame:
+    def file(self, validated: DataFrame, keep_bodies: bool = False) -> DataFrame:
+        """Log validated requests under ``outcome=accepted`` and ``outcome=rejected`` and return them as stored.
+
+        Rejected requests always keep their body, for whoever looks into them. Later steps read the stored rows, so no
+        body is parsed twice.
+        """
+        is_accepted = F.col("status") == OK
+        filed = validated.withColumn("outcome", F.when(is_accepted, "accepted").otherwise("rejected"))
+        if not keep_bodies:
+            filed = filed.withColumn("body", F.when(~is_accepted, F.col("body")))
+        return self.append(self._log, filed, partition_by=["outcome"])
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add a piece to a log beside the table and return it as stored. It counts once the batch is committed."""
+        number = self.pieces.get(name, 0)
+        self.pieces[name] = number + 1
+        return self._table.sibling(name).write(rows, number=number, partition_by=partition_by)
+
+    def commit(self, rows: DataFrame, write: Callable[..., DataFrame] | None = None, **notes: Any) -> DataFrame:
         """Store the batch's result as the table's next version, unless another job has got there first."""
 
         def require_unchanged(_: DataFrame) -> None:
             if self._table.next_number() != self.number:
                 raise ConcurrentWriteError(f"{self._table.path} has changed since this job read it; run the job again")
 
-        properties = {"last_seq": self._applied | self._reached, "routes": self._routes}
-        return self._table.write(rows, number=self.number, properties=properties, verify=require_unchanged)
+        last_seq, taken = dict(self.noted.get("last_seq", {})), dict(self.noted.get("taken", {}))
+        for tally in self._waiting[1]:
+            requests, checksum = taken.get(tally.route, (0, 0))
+            taken[tally.route] = [requests + tally.requests, checksum ^ tally.checksum]
+            last_seq[tally.route] = max(tally.last, last_seq.get(tally.route, tally.last))
+        notes |= {"last_seq": last_seq, "taken": taken, "pieces": self.pieces, "routes": self._routes}
+        write = write or self._table.write
+        return write(rows, number=self.number, properties=self.noted | notes, verify=require_unchanged)
 
-    def apply(
-        self,
-        initial: DataFrame,
-        request_log: VersionedTable,
-        validate: Callable[[DataFrame, DataFrame], DataFrame],
-        update: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Move a table of snapshots on by this batch and return the new snapshot.
+    @cached_property
+    def _waiting(self) -> tuple[DataFrame, list[Row]]:
+        """The waiting requests and their tallies by route.
 
-        The state is the latest snapshot, or ``initial`` before the first. ``validate(requests, state)`` gives each
-        request its status, and ``update(state, accepted)`` makes the next snapshot.
+        All beyond a route's last ``seq`` are waiting. The others are looked up in the log only if their number and
+        checksum differ from those of the requests taken in, so normally just their ``seq`` and route are read.
         """
-        if self.is_rerun:
-            return self.previous.read(self._table.spark)
-        state = self.previous.read(self._table.spark).select(initial.columns) if self.previous else initial
-        filed = file_requests(validate(self.requests, state), request_log, self.number)
-        return self.commit(update(state, filed.where("outcome = 'accepted'")))
+        is_new = reduce(or_, ((F.col("route") == route) & self._is_beyond_mark(route) for route in self._routes))
+        tallies, taken = _tallies(self._sent, is_new), self.noted.get("taken", {})
+        waiting, found = self._sent.where(is_new), [each for each in tallies if each.is_new]
+        old = [each for each in tallies if not each.is_new]
+        if all([each.requests, each.checksum] == taken.get(each.route) for each in old):
+            return waiting, found
+        logged = committed_log(self._table, self._log, "seq bigint").where(F.col("seq") >= min(e.first for e in old))
+        late = materialize(self._sent.where(~is_new).join(logged, "seq", "anti"), "late-requests")
+        return waiting.unionByName(late), found + _tallies(late, F.lit(False))
 
     def _is_beyond_mark(self, route: str) -> Column:
-        return F.col("seq") > self._applied[route] if route in self._applied else F.lit(True)
+        marks = self.noted.get("last_seq", {})
+        return F.col("seq") > marks[route] if route in marks else F.lit(True)
 
-    @cached_property
-    def _reached(self) -> dict[str, int]:
-        """The last ``seq`` of each route that has new requests."""
-        return dict(self.requests.groupBy("route").agg(F.max("seq")).collect())
+
+def _tallies(requests: DataFrame, is_new: Column) -> list[Row]:
+    figures = ["count(*) AS requests", "bit_xor(xxhash64(seq)) AS checksum", "min(seq) AS first", "max(seq) AS last"]
+    return requests.groupBy("route", is_new.alias("is_new")).agg(*map(F.expr, figures)).collect()

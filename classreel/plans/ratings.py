@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from classreel.operators import requests, running_mean
+from classreel.plans.app_state import AppState
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs, RequestBatch
+from classreel.plans.outputs import Outputs
 from classreel.sources.workspace import materialize
 
 __all__ = ["vote_request_validation", "submit_ratings", "vote_receipts", "rating_model_drift", "rating_retry_impact"]
@@ -58,20 +59,7 @@ def accepted_votes(inputs: Inputs, write_requests: DataFrame) -> DataFrame:
 
 
 def store_ratings(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Move the table ``talk_ratings`` on by the rating requests that it has not taken in yet; return the talks' rows.
-
-    Ratings of ids that are no talk stay in the table, since the talk may come, or come back, with a later export.
-    """
-
-    def update(stored: DataFrame, votes: DataFrame) -> DataFrame:
-        every_id = inputs.talk_ids.selectExpr("talk_id", "true AS is_talk").join(stored, "talk_id", "full")
-        updated = running_mean.update_ratings(every_id, running_mean.fold_ratings(stored, votes))
-        return updated.fillna({"is_talk": False})
-
-    ratings = RequestBatch(outputs["talk_ratings"], inputs["write_requests"], ["submit_rating"]).apply(
-        inputs.starting_ratings,
-        outputs["rating_requests"],
-        lambda pending, _: requests.validate_votes(pending, inputs.talk_ids),
-        update,
-    )
-    return ratings.where("is_talk").drop("is_talk")
+    """Move the table ``talk_ratings`` on by the requests that it has not taken in yet, and return the talks' rows."""
+    state = AppState(inputs, outputs)
+    state.submit_ratings(inputs["write_requests"], inputs.talk_ids)
+    return state.ratings.read().where("is_talk").select("talk_id", "avg_rating", "num_votes", "votes_applied")

@@ -1,11 +1,10 @@
 """Jobs that rank what to watch after each talk, serve those lists and watch over them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from classreel.operators import running_mean
 from classreel.operators import watch_next as ranking
+from classreel.operators.skew import lookup
 from classreel.operators.watch_next import LIST_LENGTH, SHOWN_FIELDS
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
@@ -33,7 +32,8 @@ def watch_next_requests(spark: SparkSession, input_dir: str, list_length: int =
     """
     inputs = Inputs(spark, input_dir)
     requested = inputs.asked("watch_next", "talk_id").select("talk_id").distinct()
-    recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length, SHOWN_FIELDS, requested))
+    ranked = watch_lists(inputs, list_length, requested)
+    recommendations = ranking.explain_recommendations(ranked, inputs.talks(*SHOWN_FIELDS))
     return ranking.answer_watch_requests(inputs["read_requests"], inputs.talk_ids, recommendations)
 
 
@@ -63,21 +63,28 @@ def watch_next_changes(spark: SparkSession, input_dir: str, list_length: int = L
     )
     talks = materialize(talks, "rerated-talks")
     affected = ranking.sources_listing(inputs.candidates, talks.where("old_rating != new_rating"))
-    scored = ranking.overlap_scores(inputs.candidates, talks.join(affected, "talk_id", "semi"), talks, inputs.tags)
+    scored = ranking.overlap_scores(_candidates_of(inputs, affected), talks, inputs.tags)
     return ranking.list_changes(scored, list_length)
 
 
 def watch_lists(
-    inputs: Inputs, list_length: int = LIST_LENGTH, fields: Sequence[str] = (), source_ids: DataFrame | None = None
+    inputs: Inputs,
+    list_length: int = LIST_LENGTH,
+    source_ids: DataFrame | None = None,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
-    """The best candidates of every talk, or of the distinct ``source_ids``, with some ``fields`` of their documents."""
-    sources = inputs.subjects if source_ids is None else inputs.subjects.join(source_ids, "talk_id", "semi")
-    targets = ranking.with_ratings(inputs.talks("subjects", *fields), inputs.ratings)
-    scored = ranking.overlap_scores(inputs.candidates, sources, targets, inputs.tags)
-    return ranking.rank_candidates(scored, list_length)
+    """The best candidates of every talk, or of the distinct ``source_ids``, under the current or other ``ratings``."""
+    candidates = inputs.candidates if source_ids is None else _candidates_of(inputs, source_ids)
+    talks = ranking.with_ratings(inputs.subjects, inputs.ratings if ratings is None else ratings)
+    return ranking.rank_candidates(ranking.overlap_scores(candidates, talks, inputs.tags), list_length)
 
 
 def store_recommendations(inputs: Inputs, outputs: Outputs, list_length: int) -> DataFrame:
-    """Write the table ``watch_next``. A source's rows lie together in one sorted file, so a lookup skips the rest."""
-    recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length, SHOWN_FIELDS))
-    return outputs["watch_next"].write(recommendations.sortWithinPartitions("source_id", "rank"))
+    """Write the table ``watch_next``. Each file holds one sorted range of sources, so a lookup skips the others."""
+    recommendations = ranking.explain_recommendations(watch_lists(inputs, list_length), inputs.talks(*SHOWN_FIELDS))
+    ordered = recommendations.repartitionByRange("source_id").sortWithinPartitions("source_id", "rank")
+    return outputs["watch_next"].write(ordered)
+
+
+def _candidates_of(inputs: Inputs, source_ids: DataFrame) -> DataFrame:
+    return lookup(inputs.candidates, source_ids.toDF("source_id"), "source_id", "semi")

@@ -1,11 +1,21 @@
 """Jobs that classify talks by their tags and help to maintain the taxonomy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from classreel.operators import taxonomy
-from classreel.plans.inputs import Inputs
+from classreel.operators import taxonomy, watch_next
+from classreel.plans.catalog_store import CatalogStore
+from classreel.plans.inputs import Inputs, classified_by
+from classreel.plans.outputs import Outputs
 
-__all__ = ["talk_subjects", "unmapped_tags", "tag_vocabulary", "tag_cooccurrence", "tag_subject_suggestions"]
+__all__ = [
+    "talk_subjects",
+    "unmapped_tags",
+    "tag_vocabulary",
+    "tag_cooccurrence",
+    "tag_subject_suggestions",
+    "taxonomy_rollout",
+]
 
 
 def talk_subjects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -16,7 +26,7 @@ def talk_subjects(spark: SparkSession, input_dir: str) -> DataFrame:
 def unmapped_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the tags that no subject owns, with their uses and their number, so that the taxonomy can be extended."""
     inputs = Inputs(spark, input_dir)
-    return taxonomy.unmapped_tags(inputs["talk_tags"], inputs["taxonomy"])
+    return taxonomy.unmapped_tags(inputs["talk_tags"], inputs.taxonomy)
 
 
 def tag_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,7 +36,7 @@ def tag_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
     talks.
     """
     inputs = Inputs(spark, input_dir)
-    return taxonomy.tag_vocabulary(inputs["talk_tags"], inputs["taxonomy"])
+    return taxonomy.tag_vocabulary(inputs["talk_tags"], inputs.taxonomy)
 
 
 def tag_cooccurrence(spark: SparkSession, input_dir: str, min_talks: int = 5) -> DataFrame:
@@ -41,4 +51,35 @@ def tag_cooccurrence(spark: SparkSession, input_dir: str, min_talks: int = 5) ->
 def tag_subject_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Suggest a subject for each unmapped tag from the talks that carry it, and count the talks it would classify."""
     inputs = Inputs(spark, input_dir)
-    return taxonomy.suggest_subjects(inputs.subjects, inputs.tags, inputs["taxonomy"])
+    return taxonomy.suggest_subjects(inputs.subjects, inputs.tags, inputs.taxonomy)
+
+
+def taxonomy_rollout(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_talks: int = 5, min_share: float = 0.8
+) -> DataFrame:
+    """Add well-supported unmapped tags to the taxonomy, store the catalog under it, and show what that changes.
+
+    A tag joins its suggested subject if at least ``min_talks`` and ``min_share`` of its classified talks have that.
+    Suggestions always start from the loaded taxonomy, so a rerun does not build on its own additions. The new
+    ``taxonomy`` marks them in ``is_added``. A talk's ``change_kind`` is ``same``, ``extended``, or ``rescued`` from
+    the fallback.
+    """
+    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    store, loaded = CatalogStore(inputs, outputs), inputs["taxonomy"]
+    old = classified_by(store.current(), loaded)
+    tags = old.selectExpr("_id AS id", "explode(tags) AS tag")
+    subjects = old.select(F.col("_id").alias("talk_id"), "subjects", taxonomy.has_only_fallback().alias("is_fallback"))
+    suggestions = taxonomy.suggest_subjects(subjects, tags, loaded)
+    outputs["taxonomy"].write(taxonomy.extend_taxonomy(loaded, suggestions, min_talks, min_share))
+
+    def with_lists(documents: DataFrame, age: str) -> DataFrame:
+        talks = documents.selectExpr("_id AS talk_id", "subjects")
+        rated = watch_next.with_ratings(talks, inputs.ratings)
+        ranked = watch_next.rank_candidates(watch_next.overlap_scores(watch_next.related_candidates(old), rated, tags))
+        return watch_next.with_list_ids(talks.withColumnRenamed("subjects", f"{age}_subjects"), ranked, f"{age}_next")
+
+    both = with_lists(old, "old").join(with_lists(store.reclassify(), "new"), "talk_id")
+    change_kind = F.when(F.col("old_subjects") == F.col("new_subjects"), "same")
+    change_kind = change_kind.when(F.col("old_subjects") == F.lit([taxonomy.FALLBACK_SUBJECT]), "rescued")
+    both = both.withColumn("change_kind", change_kind.otherwise("extended"))
+    return both.select("talk_id", "old_subjects", "new_subjects", "change_kind", "old_next", "new_next")

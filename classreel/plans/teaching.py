@@ -45,7 +45,7 @@ def class_home_feed(spark: SparkSession, input_dir: str, output_dir: str | None
     inputs = Inputs(spark, input_dir, check_columns=True)
     videos = classroom_views.latest_assignments(inputs.classrooms).drop("date_text")
     pages = search.talk_detail_view(inputs.talks(*search.PAGE_FIELDS), search.CLASS_HOME).drop("url")
-    feed = search.lookup_talks(videos, pages, "video_id").hint("rebalance", "class_id")
+    feed = search.lookup_talks(videos, pages, "video_id").repartitionByRange("class_id", "list_pos")
     return Outputs(spark, output_dir)["class_home_feed"].write(feed.sortWithinPartitions("class_id", "list_pos"))
 
 
@@ -73,7 +73,7 @@ def class_subject_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     Every class has a row for every subject. The subjects are those of the talks, not what the teacher typed.
     """
     inputs = Inputs(spark, input_dir)
-    return classroom_reports.subject_coverage(inputs.classrooms, inputs.subjects, inputs["taxonomy"])
+    return classroom_reports.subject_coverage(inputs.classrooms, inputs.subjects, inputs.taxonomy)
 
 
 def class_watch_next(spark: SparkSession, input_dir: str, list_length: int = LIST_LENGTH) -> DataFrame:

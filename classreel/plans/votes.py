@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classreel.operators import requests, vote_abuse, vote_log, vote_reports
+from classreel.operators import vote_abuse, vote_log, vote_reports
 from classreel.operators.vote_abuse import Limits
 from classreel.operators.vote_log import valid_votes
+from classreel.plans.app_state import AppState
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs, RequestBatch, file_requests
+from classreel.plans.outputs import Outputs
 from classreel.sources.partitioned import PartitionedTable
 
 __all__ = [
@@ -32,15 +33,9 @@ def log_vote_append(spark: SparkSession, input_dir: str, output_dir: str | None
     rejected ones with their body, and the answers in ``log_vote_answers``.
     """
     outputs = Outputs(spark, output_dir)
-    inputs = Inputs(spark, input_dir, check_columns=True, store_dir=outputs.folder)
-    batch = RequestBatch(outputs["vote_log"], inputs["write_requests"], ["log_vote"])
-    if batch.is_rerun:
-        return outputs["log_vote_answers"].read(batch.previous.number)
-    filed = file_requests(requests.validate_log_votes(batch.requests), outputs["log_vote_requests"], batch.number)
-    asked = filed.select("seq", "talk_id", "student_id", "rating", "status")
-    answers = outputs["log_vote_answers"].write(vote_log.answer_log_votes(inputs.vote_log, asked), number=batch.number)
-    batch.commit(vote_log.append_vote_log(inputs.vote_log, requests.accepted(filed), F.current_timestamp()))
-    return answers
+    inputs = Inputs(spark, input_dir, check_columns=True)
+    AppState(inputs, outputs).log_votes(inputs["write_requests"])
+    return outputs["log_vote_answers"].read(outputs["vote_log"].version().number)
 
 
 def rating_summary(spark: SparkSession, input_dir: str) -> DataFrame:

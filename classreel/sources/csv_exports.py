@@ -1,9 +1,13 @@
 """The five CSV exports and their three dialects."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from classreel.sources import schemas
-from classreel.sources.tables import Exports, require_columns
+from classreel.sources.tables import Exports, require_columns, union_all
 
 # Header names of each export, in the order of its table's columns.
 HEADERS = {
@@ -20,7 +24,7 @@ CSV_TABLES = (*HEADERS, "taxonomy")
 _MAX_FIELDS = 1 << 20
 
 
-def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Read CSV files in which a backslash escapes a quote. All columns are text, named by the header.
 
     Files with different headers are an error, because Spark would otherwise mix up their columns silently.
@@ -29,12 +33,12 @@ def scan_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     return reader.csv(path, **options)
 
 
-def scan_csv_quoted(spark: SparkSession, path: str, **options) -> DataFrame:
+def scan_csv_quoted(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Read CSV files in which a quote inside a quoted field is doubled."""
     return scan_csv(spark, path, escape='"', charToEscapeQuoteEscaping='"', **options)
 
 
-def scan_csv_multiline(spark: SparkSession, path: str, **options) -> DataFrame:
+def scan_csv_multiline(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Read CSV files with doubled quotes whose fields may span lines. Such a file is read by one task."""
     return scan_csv_quoted(spark, path, multiLine=True, **options)
 
@@ -48,23 +52,41 @@ SCANNERS = {
 }
 
 
-def read_export(spark: SparkSession, path: str, dataset: str, **options) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str], dataset: str, **options) -> DataFrame:
     """Read one export from a file or folder in its dialect, picking its columns by header name."""
     records = SCANNERS[dataset](spark, path, **options)
-    require_columns(records, HEADERS[dataset], path)
+    require_columns(records, HEADERS[dataset], path if isinstance(path, str) else path[0])
     return records.select(HEADERS[dataset]).toDF(*schemas.EXPORTS[dataset].names)
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the ``CSV_TABLES`` from ``<folder>/<name>.csv``, a file or a folder of files."""
+    """Read one of the ``CSV_TABLES`` from ``<folder>/<name>.csv``, a file or a folder of files with any headers."""
     path, schema = f"{folder}/{name}.csv", schemas.TABLES[name]
-    if name in HEADERS:
-        return read_export(spark, path, name)
-    records = scan_csv_quoted(spark, path)
-    require_columns(records, schema.names, path)
-    return records.select(*(records[field.name].cast(field.dataType) for field in schema))
+
+    def read(files: list[str]) -> DataFrame:
+        if name in HEADERS:
+            return read_export(spark, files, name)
+        records = scan_csv_quoted(spark, files)
+        require_columns(records, schema.names, files[0])
+        return records.select(*(records[field.name].cast(field.dataType) for field in schema))
+
+    return union_all(map(read, _files_by_header(spark, path)))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> Exports:
     """Read the five exports from their CSV files in ``folder``."""
     return Exports._make(read_csv_table(spark, folder, name) for name in Exports._fields)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, grouped by their first line that is not blank."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    opening = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line_no"))
+    headers = opening.groupBy("file_path").agg(F.min_by(F.xxhash64("value"), "line_no").alias("header"))
+    groups = [row[1] for row in headers.groupBy("header").agg(F.collect_list("file_path")).collect()]
+    if len(groups) < 2:
+        return [[path]]
+    return [[re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files] for files in groups]

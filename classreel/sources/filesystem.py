@@ -25,6 +25,14 @@ class FileSystem:
         listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def signature(self, path: str) -> list[int]:
+        """Numbers that change when a file, or the set of files in a folder, does; none if nothing is there."""
+        if not self.exists(path):
+            return []
+        contents = self._hadoop.getContentSummary(self._path(path))
+        status = self._hadoop.getFileStatus(self._path(path))
+        return [contents.getFileCount(), contents.getLength(), status.getModificationTime()]
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 

@@ -1,16 +1,22 @@
 """A stored table whose rows are replaced by key, batch after batch."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.sources.tables import union_all
-from classreel.sources.versioned import VersionedTable
+from classreel.sources.versioned import Version, VersionedTable
 
 SNAPSHOT_EVERY = 16
 
 
+def is_change(version: Version) -> bool:
+    """Whether a version holds only the rows that changed, rather than all."""
+    return version.properties.get("is_change", False)
+
+
 class KeyedTable:
     """Each version holds only the rows that its batch changed; now and then one holds all, which keeps reads short.
 
@@ -24,7 +30,7 @@ class KeyedTable:
         initial: DataFrame | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        self._versions = versions
+        self.versions = versions
         self._keys = list(keys)
         self._initial = initial
         self._snapshot_every = snapshot_every
@@ -32,31 +38,51 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame | None:
         """The current row of every key, or the one it had ``before`` a batch; None if there is nothing yet."""
         base, changes = self._initial, []
-        for version in self._versions.history(before):
-            rows = version.read(self._versions.spark)
-            if version.properties.get("is_snapshot"):
+        for version in self.versions.history(before):
+            rows = version.read(self.versions.spark)
+            if not is_change(version):
                 base = rows
                 break
             changes.append(rows.withColumn("_batch", F.lit(version.number)))
         if not changes:
             return base
-        latest = changes[0].drop("_batch")
+        latest = union_all(changes)
         if len(changes) > 1:
             last_row = F.max_by(F.struct(latest.columns), "_batch").alias("row")
-            latest = union_all(changes).groupBy(self._keys).agg(last_row).select("row.*")
-        return self._overlay(base, latest)
+            latest = latest.groupBy(self._keys).agg(last_row).select("row.*")
+        return self._overlay(base, latest.drop("_batch"))
 
-    def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store one batch's new and changed rows and return what was written. Repeating a batch replaces its write."""
-        if (batch + 1) % self._snapshot_every == 0:
-            return self.replace(self._overlay(self.read(before=batch), rows), batch)
-        return self._versions.write(rows, number=batch)
+    def upsert(
+        self,
+        rows: DataFrame,
+        number: int,
+        removed: DataFrame | None = None,
+        properties: dict[str, Any] | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Store a batch's new and changed rows and its ``removed`` keys. Repeating a batch replaces its write."""
+        if removed is not None:
+            rows = union_all([rows, removed.select(*self._keys, F.lit(True).alias("_is_removed"))])
+        if (number + 1) % self._snapshot_every == 0:
+            return self.replace(self._overlay(self.read(before=number), rows), number, properties, verify)
+        properties = (properties or {}) | {"is_change": True}
+        return self.versions.write(rows, number=number, properties=properties, verify=verify)
 
-    def replace(self, rows: DataFrame, batch: int) -> DataFrame:
+    def replace(
+        self,
+        rows: DataFrame,
+        number: int,
+        properties: dict[str, Any] | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         """Like ``upsert``, but ``rows`` are all that the table holds from this batch on."""
-        return self._versions.write(rows, number=batch, properties={"is_snapshot": True})
+        properties = (properties or {}) | {"is_change": False}
+        return self.versions.write(rows, number=number, properties=properties, verify=verify)
 
     def _overlay(self, base: DataFrame | None, changes: DataFrame) -> DataFrame:
+        present = changes
+        if "_is_removed" in changes.columns:
+            present = changes.where("_is_removed IS NULL").drop("_is_removed")
         if base is None:
-            return changes
-        return base.join(changes, self._keys, "anti").select(base.columns).unionByName(changes)
+            return present
+        return union_all([base.join(changes, self._keys, "anti").select(base.columns), present])

@@ -60,3 +60,15 @@ CLASSROOM_DOCUMENT = _record(
     assigned_talks=ArrayType(_TEXT),
     created_at=TimestampType(),
 )
+
+# A talk and a vote under the key names of the app's JSON documents.
+CARD = _record(id=_TEXT, title=_TEXT, slug=_TEXT, url=_TEXT, speaker=_TEXT, image_url=_TEXT)
+TALK_DOCUMENT = _record(
+    **dict.fromkeys("_id slug speakers title url description duration publishedAt main_image_url".split(), _TEXT),
+    tags=ArrayType(_TEXT),
+    subjects=ArrayType(_TEXT),
+    related_videos_data=ArrayType(CARD),
+    avg_rating=DoubleType(),
+    num_votes=LongType(),
+)
+VOTE_DOCUMENT = _record(_id=_TEXT, talk_id=_TEXT, student_id=_TEXT, rating=DoubleType(), timestamp=TimestampType())

@@ -21,9 +21,11 @@ _MANIFEST = ".json"
 _FORMAT_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXXXX"}}
 
 
-def scan_files(spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str) -> DataFrame:
+def scan_files(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str, **options: Any
+) -> DataFrame:
     """Read files with a declared schema. A field that a record lacks is null; an unreadable record is an error."""
-    options = _FORMAT_OPTIONS.get(file_format, {})
+    options |= _FORMAT_OPTIONS.get(file_format, {})
     return spark.read.load(paths, format=file_format, schema=schema, mode="FAILFAST", **options)
 
 
@@ -79,6 +81,15 @@ class VersionedTable:
         latest = self.version()
         return scan_files(self.spark, list(self._finished().values()), latest.schema, latest.file_format)
 
+    def read_pieces(self, numbers: range, schema: StructType | str) -> DataFrame:
+        """The rows of some Parquet versions together, which may be none, without the columns that name folders."""
+        folders = [folder for number, folder in self._finished().items() if number in numbers]
+        return scan_files(self.spark, folders, schema, "parquet", recursiveFileLookup=True)
+
+    def sibling(self, name: str) -> "VersionedTable":
+        """Another table in the same folder."""
+        return VersionedTable(self.spark, f"{self.path.rpartition('/')[0]}/{name}")
+
     def write(
         self,
         rows: DataFrame,

@@ -2,5 +2,6 @@
 
 The ``keep_*`` functions take a streaming DataFrame from any source and return writers that are ready to start with
 any trigger. The ``stream_*`` jobs start them on a ``Feed``, wait until it is exhausted and return the stored result.
-Each job has a sub-folder of its own name in the output folder; run again, it resumes and takes in only new rows.
+Streams of requests update the same ratings, vote log and classrooms as the batch jobs. A job's progress and any
+tables of its own are in a sub-folder with its name; run again, it resumes and takes in only rows that are new to it.
 """

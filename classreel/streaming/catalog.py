@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from classreel.operators.catalog import build_catalog
-from classreel.operators.catalog_updates import rebuild_extended
+from classreel.operators.catalog import assemble_documents, build_catalog, talk_cards, without_placeholders
+from classreel.operators.skew import lookup
 from classreel.plans.exports import scan_export_files
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
+from classreel.session import side_by_side
+from classreel.sources.bucketed import BucketedLog
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.tables import Exports
+from classreel.sources.workspace import materialize
 from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_catalog_ingest"]
@@ -21,7 +24,7 @@ def stream_catalog_ingest(
     """Keep the nested catalog equal to what the CSV files received so far give, whatever order they arrive in."""
     inputs = Inputs(spark, input_dir, check_columns=True)
     outputs = Outputs(spark, output_dir).section("stream_catalog_ingest")
-    feed.run(inputs, "export_files", outputs, lambda files: keep_catalog(files, inputs["taxonomy"], outputs))
+    feed.run(inputs, "export_files", outputs, lambda files: keep_catalog(files, inputs.taxonomy, outputs))
     return live_catalog(outputs).read()
 
 
@@ -31,18 +34,50 @@ def keep_catalog(files: DataFrame, taxonomy: DataFrame, outputs: Outputs) -> Dat
     Records are kept for good, so one that precedes its talk, or a link that precedes its target, takes effect
     when that talk arrives.
     """
-    records, documents = outputs["export_records"], live_catalog(outputs)
+    records, documents = ReceivedRecords(outputs), live_catalog(outputs)
 
     def ingest(batch_files: DataFrame, batch: int) -> None:
-        parsed = Exports(**scan_export_files(batch_files, outputs, number=batch))
-        arrived = records.write(parsed.stack(), number=batch)
-        exports = Exports.unstack(records.read_all())
-        changed = rebuild_extended(exports, arrived, taxonomy) if batch > 0 else build_catalog(exports, taxonomy)
+        arrived = materialize(Exports(**scan_export_files(batch_files, outputs, number=batch)).stack(), "records")
+        records.add(arrived, batch)
+        changed = records.rebuild(arrived, taxonomy) if batch else build_catalog(Exports.unstack(arrived), taxonomy)
         documents.upsert(changed, batch)
 
     return for_each_batch(files, outputs, ingest)
 
 
+class ReceivedRecords:
+    """All records so far by id, and the talks and links also by slug, so that a batch reads only what it touches."""
+
+    def __init__(self, outputs: Outputs):
+        self._spark = outputs.spark
+        self._by_id = BucketedLog(outputs["export_records"], "id")
+        self._by_slug = BucketedLog(outputs["records_by_slug"], "slug")
+
+    def add(self, arrived: DataFrame, batch: int) -> None:
+        """Keep one batch's stacked records."""
+        side_by_side(
+            self._spark,
+            lambda: self._by_id.append(arrived, batch),
+            lambda: self._by_slug.append(arrived.where("slug IS NOT NULL"), batch),
+        )
+
+    def rebuild(self, arrived: DataFrame, taxonomy: DataFrame) -> DataFrame:
+        """The documents of the talks that have just gained records, and of those that link to a changed card."""
+        added = Exports.unstack(arrived)
+        new_cards = added.talks.union(Exports.unstack(_matching(self._by_id, added.talk_images)).talks)
+        links = Exports.unstack(_matching(self._by_slug, new_cards)).related_videos
+        affected = _matching(self._by_id, arrived.select("id").union(links.select("id")))
+        records = Exports.unstack(materialize(affected, "affected-records"))
+        targets = materialize(Exports.unstack(_matching(self._by_slug, records.related_videos)).talks, "link-targets")
+        cards = talk_cards(targets, Exports.unstack(_matching(self._by_id, targets)).talk_images)
+        return assemble_documents(without_placeholders(records), cards, taxonomy)
+
+
 def live_catalog(outputs: Outputs) -> KeyedTable:
     """The documents that ``keep_catalog`` maintains."""
     return KeyedTable(outputs["live_catalog"], ["_id"])
+
+
+def _matching(log: BucketedLog, wanted: DataFrame) -> DataFrame:
+    keys = wanted.select(log.key).distinct()
+    return lookup(log.buckets_of(keys), keys, log.key, "semi")

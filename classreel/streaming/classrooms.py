@@ -1,76 +1,46 @@
-"""Assignments, validated and stored as they arrive."""
+"""Assignments, validated and applied to the stored classrooms as they arrive."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from classreel.operators import requests
+from classreel.plans.app_state import AppState
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs, file_requests
-from classreel.sources import schemas
+from classreel.plans.outputs import Outputs
 from classreel.streaming.feed import Feed, for_each_batch
 
 __all__ = ["stream_assign_videos", "stream_assign_if_absent"]
 
-# Over how many tasks the requests for one class, or the repeats of one request, are spread.
-SALTS = 16
-
 
 def stream_assign_videos(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Validate assignment requests as they arrive and append the accepted ones to ``assignment_log``."""
-    inputs = Inputs(spark, input_dir, check_columns=True)
-    outputs = Outputs(spark, output_dir).section("stream_assign_videos")
-    keep = partial(keep_assignment_log, classrooms=inputs.classrooms, outputs=outputs)
-    feed.run(inputs, "write_requests", outputs, keep, route="assign_video")
-    return outputs["assignment_log"].read_all()
+    """Validate assignment requests as they arrive; append the accepted ones to their class and ``assignment_log``."""
+    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    state, own = AppState(inputs, outputs, changes_only=True), outputs.section("stream_assign_videos")
+    feed.run(inputs, "write_requests", own, partial(keep_assignment_log, state=state, progress=own), ["assign_video"])
+    return state.assignment_log()
 
 
 def stream_assign_if_absent(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Append each newly assigned pair of class and talk to ``new_assigned_talks`` exactly once."""
-    inputs = Inputs(spark, input_dir, check_columns=True)
-    outputs = Outputs(spark, output_dir).section("stream_assign_if_absent")
-    keep = partial(keep_new_talks, classrooms=inputs.classrooms, outputs=outputs)
-    feed.run(inputs, "write_requests", outputs, keep, route="assign_talk")
-    return outputs["new_assigned_talks"].read_all()
-
-
-def keep_assignment_log(write_requests: DataFrame, classrooms: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """File each batch's requests in ``classroom_requests`` and add one piece to the log."""
-    request_log, assignment_log = outputs["classroom_requests"], outputs["assignment_log"]
+    """Add each newly assigned talk to its class's set, and the pair to ``new_assigned_talks``, exactly once."""
+    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    state, own = AppState(inputs, outputs, changes_only=True), outputs.section("stream_assign_if_absent")
+    feed.run(inputs, "write_requests", own, partial(keep_new_talks, state=state, progress=own), ["assign_talk"])
+    return state.new_assigned_talks()
 
-    def append(batch_requests: DataFrame, batch: int) -> None:
-        filed = file_requests(requests.validate_assignments(batch_requests, classrooms), request_log, batch)
-        entries = requests.accepted(filed).select("seq", "class_id", *schemas.ASSIGNMENT.names)
-        assignment_log.write(entries, number=batch)
 
-    return for_each_batch(write_requests, outputs, append)
+def keep_assignment_log(write_requests: DataFrame, state: AppState, progress: Outputs) -> DataStreamWriter:
+    """File each batch's requests in ``classroom_requests``, add one piece to the log and store the changed classes."""
+    return for_each_batch(write_requests, progress, lambda sent, _: state.assign_videos(sent))
 
 
-def keep_new_talks(
-    write_requests: DataFrame, classrooms: DataFrame, outputs: Outputs, salts: int = SALTS
-) -> DataStreamWriter:
-    """Remember every pair as stream state, without expiry, and append those that the class does not have yet.
+def keep_new_talks(write_requests: DataFrame, state: AppState, progress: Outputs) -> DataStreamWriter:
+    """Reduce each batch to distinct pairs and hold those against the sets of just that batch's classes.
 
-    A stateful stream runs without adaptive execution, so hot keys are salted by hand: requests find their class and
-    lose their repeats within a salt first, and at most ``salts`` copies of a pair meet in the end.
+    The stored classes are the only memory of what was assigned, so there is no stream state to grow.
     """
-    pair = ["class_id", "talk_id"]
-    classes = classrooms.select("class_id", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    stored = classrooms.select("class_id", F.explode(F.array_distinct("assigned_talks")).alias("talk_id"))
-    new_pairs = (
-        requests.accepted(requests.parse_talk_additions(write_requests))
-        .select(*pair, F.pmod(F.hash("seq"), F.lit(salts)).alias("salt"))
-        .join(classes, ["class_id", "salt"], "semi")
-        .dropDuplicates()
-        .select(pair)
-        .dropDuplicates()
-        .join(stored, pair, "anti")
-    )
-    table = outputs["new_assigned_talks"]
-    return for_each_batch(new_pairs, outputs, lambda pairs, batch: table.write(pairs, number=batch))
+    return for_each_batch(write_requests, progress, lambda sent, _: state.assign_talks(sent))

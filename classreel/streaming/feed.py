@@ -1,7 +1,7 @@
 """Where a stream gets its rows from, and how its batches are handed on."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -16,6 +16,7 @@ from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 from classreel.sources import schemas
 from classreel.sources.filesystem import FileSystem
+from classreel.sources.tables import union_all
 from classreel.sources.workspace import scratch_scope
 
 MAX_BATCH_ROWS = 1_000_000_000
@@ -43,11 +44,11 @@ class Feed:
         if self.interval and not self.arrivals_dir:
             raise ValueError("a stream can keep running only on a folder of arriving files")
 
-    def run(self, inputs: Inputs, table: str, outputs: Outputs, keep: Keeper, route: str | None = None) -> None:
-        """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of one ``route``."""
+    def run(self, inputs: Inputs, table: str, outputs: Outputs, keep: Keeper, routes: Sequence[str] = ()) -> None:
+        """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of some ``routes``."""
 
         def of_route(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("route") == route) if route else rows
+            return rows.where(F.col("route").isin(*routes)) if routes else rows
 
         if self.arrivals_dir:
             arrivals = _file_stream(outputs.spark, self.arrivals_dir, schemas.TABLES[table], MAX_BATCH_BYTES)
@@ -55,7 +56,7 @@ class Feed:
             keep(of_route(arrivals)).trigger(**trigger).start().awaitTermination()
         else:
             backlog = inputs.vote_log if table == "vote_log" else inputs[table]
-            replay(of_route(backlog), schemas.ARRIVAL_ORDER[table], outputs.folder, keep, self.batches)
+            replay(of_route(backlog), schemas.ARRIVAL_ORDER[table], outputs, keep, self.batches)
 
 
 def for_each_batch(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], Any]) -> DataStreamWriter:
@@ -71,26 +72,39 @@ def for_each_batch(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFr
     return stream.writeStream.option("checkpointLocation", f"{outputs.folder}/checkpoint").foreachBatch(handle_in_scope)
 
 
-def replay(rows: DataFrame, order: str, folder: str, keep: Keeper, batches: int) -> None:
-    """Run the stream that ``keep`` builds over all ``rows`` that ``<folder>/inbox`` has not received yet.
+def replay(rows: DataFrame, order: str, outputs: Outputs, keep: Keeper, batches: int) -> None:
+    """Run the stream that ``keep`` builds over all ``rows`` that it has not received yet, in the unique ``order``.
 
-    ``order`` is a unique, rising number. A file source orders batches but not the files within a delivery, so each
-    delivery is processed to its end before the next one is made; a delivery itself may be any number of files.
+    A file source orders batches but not the files within a delivery, so each delivery to the ``inbox`` is processed
+    to its end before the next one is made. Afterwards only the rows' numbers are kept, in ``delivered``. They are
+    compared one by one, so a row that turns up behind higher numbers is delivered like any other.
     """
-    spark, inbox = rows.sparkSession, f"{folder}/inbox"
-    files = FileSystem(spark, folder)
+    spark, inbox, outbox = outputs.spark, f"{outputs.folder}/inbox", f"{outputs.folder}/outbox-{uuid4().hex}"
+    files, delivered = FileSystem(spark, inbox), outputs["delivered"]
     files.make_folder(inbox)
     writer = keep(_file_stream(spark, inbox, rows.schema)).trigger(availableNow=True)
 
-    received = files.names_in(inbox)
-    if received:
-        writer.start().awaitTermination()
-        last = spark.read.schema(rows.schema).parquet(f"{inbox}/{received[-1]}").agg(F.max(order)).first()[0]
-        rows = rows if last is None else rows.where(F.col(order) > last)
-    deliveries = _cut_deliveries(rows, order, f"{folder}/outbox/{uuid4().hex}", batches, is_first=not received)
-    for number, delivery in enumerate(deliveries, len(received)):
-        files.rename(delivery, f"{inbox}/{number:010d}")
+    def numbers_in(folders: list[str]) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(*folders).select(order)
+
+    received = [delivered.read_all()] if delivered.latest() else []
+    if left_over := [f"{inbox}/{name}" for name in files.names_in(inbox)]:
         writer.start().awaitTermination()
+        received.append(numbers_in(left_over))
+    if received:
+        rows = rows.join(union_all(received), order, "anti")
+    try:
+        made = []
+        for delivery in _cut_deliveries(rows, order, outbox, batches, is_first=not received):
+            made.append(f"{inbox}/{uuid4().hex}")
+            files.rename(delivery, made[-1])
+            writer.start().awaitTermination()
+    finally:
+        files.remove_folder(outbox)
+    if made:
+        delivered.write(numbers_in(made))
+    for folder in made:
+        files.remove_folder(folder)
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from classreel.operators import requests, running_mean, watch_next
+from classreel.operators import watch_next
 from classreel.operators.skew import lookup
+from classreel.plans.app_state import AppState
 from classreel.plans.inputs import Inputs
-from classreel.plans.outputs import Outputs, file_requests
-from classreel.sources.keyed import KeyedTable
+from classreel.plans.outputs import Outputs
+from classreel.sources.keyed import KeyedTable, is_change
 from classreel.sources.workspace import materialize
 from classreel.streaming.feed import Feed, for_each_batch
 
@@ -22,83 +23,73 @@ _LIST_COLUMNS = ["source_id", "rank", "id", "subject_match", "rating", "tag_matc
 def stream_submit_ratings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep each talk's running mean and vote count current as rating requests arrive; return the voted talks."""
-    inputs = Inputs(spark, input_dir, check_columns=True)
-    outputs = Outputs(spark, output_dir).section("stream_submit_ratings")
-    ratings = LiveRatings(inputs.talk_ids, inputs.starting_ratings, outputs)
-    keep = partial(keep_ratings, ratings=ratings, outputs=outputs)
-    feed.run(inputs, "write_requests", outputs, keep, route="submit_rating")
-    return ratings.table.read().where("last_seq IS NOT NULL")
+    """Keep the running means in ``talk_ratings`` current as rating requests arrive, and return the voted talks."""
+    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    state, own = AppState(inputs, outputs, changes_only=True), outputs.section("stream_submit_ratings")
+    keep = partial(keep_ratings, talk_ids=inputs.talk_ids, state=state, progress=own)
+    feed.run(inputs, "write_requests", own, keep, ["submit_rating"])
+    return state.ratings.read().where("last_seq IS NOT NULL").select("talk_id", "avg_rating", "num_votes", "last_seq")
 
 
 def stream_watch_next_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep every talk's recommendations current as rating requests change the candidates' means."""
-    inputs = Inputs(spark, input_dir, check_columns=True)
-    outputs = Outputs(spark, output_dir).section("stream_watch_next_refresh")
-    ratings = LiveRatings(inputs.talk_ids, inputs.starting_ratings, outputs)
-    scored = watch_next.overlap_scores(inputs.candidates, inputs.subjects, inputs.subjects, inputs.tags)
-    keep = partial(keep_watch_lists, scored=scored, ratings=ratings, outputs=outputs)
-    feed.run(inputs, "write_requests", outputs, keep, route="submit_rating")
-    return live_watch_lists(outputs).read()
+    """Keep ``talk_ratings`` and every talk's recommendations current as rating requests arrive."""
+    inputs, outputs = Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir)
+    state, own = AppState(inputs, outputs, changes_only=True), outputs.section("stream_watch_next_refresh")
+    lists = LiveLists(watch_next.overlap_scores(inputs.candidates, inputs.subjects, inputs.tags), state.ratings, own)
+    keep = partial(keep_ratings, talk_ids=inputs.talk_ids, state=state, progress=own, lists=lists)
+    feed.run(inputs, "write_requests", own, keep, ["submit_rating"])
+    lists.refresh()
+    return lists.table.read()
 
 
-class LiveRatings:
-    """The table ``live_ratings``: the ``stored`` ratings with the votes of every batch so far folded in.
+class LiveLists:
+    """The table ``live_watch_next``, which follows the stored ``ratings``.
 
-    The state is a table rather than per-key stream state, so a batch uses the same fold as the batch job and never
-    sends all votes on a popular talk to one task.
+    Votes change no overlap, so the ``scored`` candidates are computed once. They never change a list's length either,
+    so replacing rows by rank replaces a list whole.
     """
 
-    def __init__(self, talk_ids: DataFrame, stored: DataFrame, outputs: Outputs):
-        self._talk_ids = materialize(talk_ids, "talk-ids")
-        self._request_log = outputs["rating_requests"]
-        self._horizon = running_mean.moving_votes(stored)
-        initial = stored.withColumn("last_seq", F.lit(None).cast("bigint"))
-        self.table = KeyedTable(outputs["live_ratings"], ["talk_id"], initial)
-
-    def apply(self, write_requests: DataFrame, batch: int) -> DataFrame:
-        """Fold one batch into the state from before it, so that repeating it is harmless; return the rows written."""
-        filed = file_requests(requests.validate_votes(write_requests, self._talk_ids), self._request_log, batch)
-        folded = running_mean.fold_ratings(self.table.read(before=batch), requests.accepted(filed), self._horizon)
-        return self.table.upsert(folded.drop("votes_applied"), batch)
-
-
-def keep_ratings(write_requests: DataFrame, ratings: LiveRatings, outputs: Outputs) -> DataStreamWriter:
-    """Apply rating requests in ``seq`` order within a batch and in order of arrival between batches."""
-    return for_each_batch(write_requests, outputs, ratings.apply)
+    def __init__(self, scored: DataFrame, ratings: KeyedTable, outputs: Outputs):
+        self._scored = materialize(scored.select("source_id", "id", "subject_match", "tag_match"), "scored-candidates")
+        self._ratings = ratings
+        self._ranked_under: int | None = None
+        self.table = KeyedTable(outputs["live_watch_next"], ["source_id", "rank"])
+
+    def refresh(self) -> None:
+        """Rank again the lists in which a talk that the last batch rerated is a candidate.
+
+        The first time, when the candidates may differ from those of an earlier run, all lists are ranked.
+        """
+        latest, number = self._ratings.versions.version(), self.table.versions.next_number()
+        if self._ranked_under == latest.number - 1 and is_change(latest):
+            affected = watch_next.sources_listing(self._scored, latest.read(self._scored.sparkSession))
+            candidates = lookup(self._scored, affected.toDF("source_id"), "source_id", "semi")
+            self.table.upsert(self._ranked(candidates), number)
+        elif self._ranked_under != latest.number:
+            self.table.replace(self._ranked(self._scored), number)
+        self._ranked_under = latest.number
+
+    def _ranked(self, candidates: DataFrame) -> DataFrame:
+        means = self._ratings.read().selectExpr("talk_id AS id", "avg_rating")
+        rated = lookup(candidates, means, "id", "left").withColumn("rating", F.coalesce("avg_rating", F.lit(0.0)))
+        return watch_next.rank_candidates(rated).select(_LIST_COLUMNS)
 
 
-def keep_watch_lists(
-    write_requests: DataFrame, scored: DataFrame, ratings: LiveRatings, outputs: Outputs
+def keep_ratings(
+    write_requests: DataFrame, talk_ids: DataFrame, state: AppState, progress: Outputs, lists: LiveLists | None = None
 ) -> DataStreamWriter:
-    """Apply rating requests, then rank again only the lists in which a rerated talk is a candidate.
+    """Apply rating requests in ``seq`` order within a batch and in order of arrival between batches.
 
-    Votes change no overlap, so the ``scored`` candidates are computed once. They may differ from those of an earlier
-    run, so the first batch that this writer gets replaces all lists.
+    The state is a table rather than per-key stream state, so a batch uses the same fold as the batch job and never
+    sends all votes on a popular talk to one task.
     """
-    scored = materialize(scored.select("source_id", "id", "subject_match", "tag_match"), "scored-candidates")
-    lists, are_current = live_watch_lists(outputs), False
-
-    def ranked(candidates: DataFrame, batch: int) -> DataFrame:
-        means = ratings.table.read(before=batch + 1).selectExpr("talk_id AS id", "avg_rating")
-        rated = lookup(candidates, means, "id", "left").withColumn("rating", F.coalesce("avg_rating", F.lit(0.0)))
-        return watch_next.rank_candidates(rated).select(_LIST_COLUMNS)
-
-    def refresh(batch_requests: DataFrame, batch: int) -> None:
-        nonlocal are_current
-        rerated = ratings.apply(batch_requests, batch)
-        if are_current:
-            affected = watch_next.sources_listing(scored, rerated).toDF("source_id")
-            lists.upsert(ranked(lookup(scored, affected, "source_id", "semi"), batch), batch)
-        else:
-            lists.replace(ranked(scored, batch), batch)
-            are_current = True
-
-    return for_each_batch(write_requests, outputs, refresh)
+    talk_ids = materialize(talk_ids, "talk-ids")
 
+    def apply(sent: DataFrame, _: int) -> None:
+        state.submit_ratings(sent, talk_ids)
+        if lists:
+            lists.refresh()
 
-def live_watch_lists(outputs: Outputs) -> KeyedTable:
-    """The stored lists. Votes never change a list's length, so replacing rows by rank replaces it whole."""
-    return KeyedTable(outputs["live_watch_next"], ["source_id", "rank"])
+    return for_each_batch(write_requests, progress, apply)

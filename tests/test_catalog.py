@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from classreel.operators.catalog import seed_ratings
-from classreel.plans import catalog
+from classreel.plans import catalog, tags
 from classreel.plans.outputs import Outputs
 from classreel.sources.tables import MissingColumnsError
 from tests.support import assert_same_rows, defined, exported_tables, read_tables, tuples, write_tables
@@ -129,6 +129,57 @@ def test_a_refresh_equals_a_full_build_on_the_changed_tables(spark, tables_dir,
     assert_same_rows(catalog.catalog_refresh(spark, tables_dir), expected)
 
 
+def test_a_refresh_after_an_upsert_equals_a_refresh_alone(spark, tables_dir, tmp_path):
+    catalog.catalog_upsert(spark, tables_dir, str(tmp_path))
+    after_upsert, alone = (catalog.catalog_refresh(spark, tables_dir, output) for output in (str(tmp_path), None))
+    assert_same_rows(after_upsert.drop("change_kind"), alone.drop("change_kind"))
+
+
+def test_an_upsert_keeps_ratings_and_format_and_stores_no_verdict(spark, tmp_path):
+    talks = [(talk_id, talk_id, None, "old", None) for talk_id in "12"]
+    folder = write_tables(tmp_path, talks=talks, export_files=[talks_file("2,2,new", "3,3,new")])
+    rated = catalog.rated_catalog_build(spark, folder, folder, file_format="json")
+    catalog.catalog_upsert(spark, folder, folder)
+    stored, ratings = Outputs(spark, folder)["catalog"], ["_id", "avg_rating", "num_votes"]
+    assert (stored.latest().file_format, stored.read().columns) == ("json", rated.columns)
+    assert_same_rows(stored.read().select(ratings), [*tuples(rated.select(ratings)), ("3", None, None)])
+
+
+def test_a_changed_taxonomy_reaches_every_stored_talk(spark, tmp_path):
+    tables = {"talks": [(key, key, None, None, None) for key in "12"], "talk_tags": [("1", "x"), ("2", "x")]}
+    tables["export_files"] = [talks_file("2,2,new"), (1, "talk_tags", "id,tag\n2,x")]
+    folder = write_tables(tmp_path, **tables)
+    catalog.catalog_build(spark, folder, folder)
+    write_tables(tmp_path, **tables, taxonomy=[(0, "arte", "x")])
+    assert_same_rows(tags.talk_subjects(spark, folder), [("1", ["arte"], False), ("2", ["arte"], False)])
+    catalog.catalog_refresh(spark, folder, folder)
+    assert_same_rows(Outputs(spark, folder)["catalog"].read().select("subjects"), [(["arte"],)] * 2)
+
+
+def test_a_rollout_adds_supported_tags_once_and_shows_the_lists_that_move(spark, tmp_path):
+    carried = {"1": "paint oil", "2": "paint oil", "3": "oil rare", "4": "rome oil", "5": "rare"}
+    folder = write_tables(
+        tmp_path,
+        talks=[(key, key, None, None, None) for key in carried],
+        talk_tags=[(key, tag) for key, own in carried.items() for tag in own.split()],
+        related_videos=[("1", "3"), ("1", "5")],
+        talk_ratings=[("5", 9.0, 1)],
+        taxonomy=[(0, "arte", "paint"), (1, "storia", "rome")],
+    )
+    fallback = ["Interdisciplinare"]
+    expected = [
+        ("1", ["arte"], ["arte"], "same", ["5", "3"], ["3", "5"]),
+        ("2", ["arte"], ["arte"], "same", [], []),
+        ("3", fallback, ["arte"], "rescued", [], []),
+        ("4", ["storia"], ["arte", "storia"], "extended", [], []),
+        ("5", fallback, fallback, "same", [], []),
+    ]
+    for _ in range(2):
+        assert_same_rows(tags.taxonomy_rollout(spark, folder, folder, min_talks=2, min_share=0.6), expected)
+    assert_same_rows(tags.talk_subjects(spark, folder).drop("is_fallback"), [(row[0], row[2]) for row in expected])
+    assert_same_rows(tags.unmapped_tags(spark, folder), [("rare", 2, 1)])
+
+
 def test_a_refresh_builds_on_earlier_refreshes(spark, tmp_path):
     def refresh(name, line):
         folder = write_tables(

@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from classreel.plans import classrooms
 from classreel.plans.outputs import Outputs
 from classreel.sources import schemas
@@ -28,7 +30,10 @@ def as_list(value):
 
 
 def replayed_one_by_one(folder):
-    tables = read_tables(folder)
+    return classes_after(read_tables(folder))
+
+
+def classes_after(tables):
     classes = {
         class_id: (name, students, list(entries or []), list(talks or []), created_at, False)
         for class_id, name, students, entries, talks, created_at in tables["classrooms"]
@@ -69,6 +74,42 @@ def test_a_replay_resumes_where_it_stopped(spark, awkward_dir, tmp_path, split_h
     assert outputs["classrooms"].latest().number == 1
 
 
+@pytest.mark.parametrize("names", [["assign_videos", "replace_classrooms"], ["assign_talks_if_absent"]])
+def test_a_replay_puts_what_the_single_jobs_applied_into_order(spark, awkward_dir, tmp_path, names):
+    output = str(tmp_path / "out")
+    if len(names) == 1:
+        classrooms.classroom_request_replay(spark, first_half(awkward_dir, "write_requests", tmp_path / "half"), output)
+    for name in names:
+        getattr(classrooms, name)(spark, awkward_dir, output)
+    assert_same_rows(classrooms.classroom_request_replay(spark, awkward_dir, output), replayed_one_by_one(awkward_dir))
+
+
+def test_each_request_for_a_talk_is_told_whether_it_added_it(spark, tmp_path, split_hot_keys):
+    sent = [("c1", '{"talk_id":1}'), ("c1", '{"talk_id":"2"}'), ("c2", '{"talk_id":""}'), ("c1", '{"talk_id":2}')]
+    sent += [("c9", '{"talk_id":1}'), ("c9", '{"talk_id":1.0}'), ("c1", f'{{"talk_id":{10**40}}}')]
+    sent += [("c1", '{"talk_id":1000000000000000000.0}'), (None, "{")]
+    folder = write_tables(
+        tmp_path,
+        classrooms=[("c1", "3A", None, None, ["1", None, "1"], None), ("c2", "4B", None, None, None, None)],
+        write_requests=[(seq, None, "assign_talk", *request) for seq, request in enumerate(sent)],
+    )
+    done, refused = (200, "Talk assegnato con successo"), (None, 400, None, False, None)
+    assert_same_rows(
+        classrooms.assign_talk_receipts(spark, folder),
+        [
+            (0, "c1", "1", *done, False, 3),
+            (1, "c1", "2", *done, True, 4),
+            (2, "c2", "", *done, True, 1),
+            (3, "c1", "2", *done, False, 4),
+            (4, "c9", "1", 404, "Classe non trovata", False, None),
+            (5, "c9", *refused),
+            (6, "c1", str(10**40), *done, True, 5),
+            (7, "c1", *refused),
+            (8, None, *refused),
+        ],
+    )
+
+
 def test_the_three_jobs_share_one_store_and_repeat_nothing(spark, tmp_path):
     first = ("a@school.example", "maths", "1", "2026-01-05")
     assignment = '{"class_name":"3A","prof_email":"b@school.example","video_id":99}'
@@ -90,6 +131,8 @@ def test_the_three_jobs_share_one_store_and_repeat_nothing(spark, tmp_path):
             ("c3", "4B", None, None, [], None),
         ],
     )
+    stored_columns = {tuple(version.schema.names) for version in outputs["classrooms"].history()}
+    assert stored_columns == {(*schemas.TABLES["classrooms"].names, "is_new")}
     rejected = outputs["classroom_requests"].read(1).where("outcome = 'rejected'")
     assert_same_rows(rejected.select("seq", "status", "body"), [(4, 400, "{}"), (5, 404, '{"talk_id":1}')])
 

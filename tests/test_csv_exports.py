@@ -97,3 +97,11 @@ def test_a_file_on_disk_must_have_the_required_columns(spark, tmp_path):
     (tmp_path / "tags.csv").write_text("id,label\n1,a\n")
     with pytest.raises(MissingColumnsError, match="tag"):
         csv_exports.read_export(spark, str(tmp_path / "tags.csv"), "talk_tags")
+
+
+def test_the_files_of_one_table_may_order_their_columns_differently(spark, tmp_path):
+    texts = {"a [1].csv": "id,tag\n1,x\n", "b%20.csv": "\ntag,more,id\r\ny,,2\r\n", "c": "id,tag\n3,z", "d": ""}
+    (tmp_path / "talk_tags.csv").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "talk_tags.csv" / name).write_text(text)
+    assert_same_rows(csv_exports.read_csv_table(spark, str(tmp_path), "talk_tags"), list(zip("123", "xyz")))

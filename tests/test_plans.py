@@ -1,13 +1,18 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from itertools import pairwise
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from classreel.jobs import JOBS
+from classreel.operators.catalog import build_catalog
 from classreel.plans import catalog
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
+from classreel.plans.recommendations import watch_lists
 from tests.support import executed_plan
 
 
@@ -62,3 +67,27 @@ def test_a_later_batch_does_not_read_the_requests_already_applied(spark, small_d
     last_seq = table.latest().properties["last_seq"]["log_vote"]
     plan = final_plan(RequestBatch(table, sent, ["log_vote"]).requests)
     assert f"EqualTo(route,log_vote), GreaterThan(seq,{last_seq})" in plan
+
+
+def test_the_catalog_and_the_ranking_read_each_large_export_once(spark, small_dir, final_plan):
+    inputs = Inputs(spark, small_dir)
+    documents, ranked = final_plan(build_catalog(inputs.exports, inputs.taxonomy)), final_plan(watch_lists(inputs))
+    assert shuffles(documents) <= 13 and shuffles(ranked) <= 9
+    assert [documents.count(f"/{name}.parquet") for name in ("talk_tags", "related_videos", "talks")] == [1, 1, 2]
+    assert ranked.count("/talks.parquet") == 1 and "title" not in ranked
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        ("catalog_build", "catalog", "_id"),
+        ("watch_next", "watch_next", "source_id"),
+        ("class_home_feed", "class_home_feed", "class_id"),
+    ],
+)
+def test_a_lookup_table_has_one_range_of_keys_per_file(spark, small_dir, tmp_path, configure, job, table, key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    JOBS[job](spark, small_dir, str(tmp_path))
+    files = Path(Outputs(spark, str(tmp_path))[table].latest().path).glob("*.parquet")
+    keys = sorted(pq.read_table(file)[key].to_pylist() for file in files)
+    assert len(keys) > 3 and all(max(lower) <= min(upper) for lower, upper in pairwise(keys))

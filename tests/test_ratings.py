@@ -8,6 +8,7 @@ import pytest
 
 from classreel.operators import running_mean, skew, vote_reports
 from classreel.plans import ratings, votes
+from classreel.plans.app_state import AppState
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch
 from classreel.sources import schemas
@@ -35,8 +36,9 @@ def test_the_running_mean_depends_on_order_and_can_freeze(spark):
 
 
 @pytest.mark.parametrize("means", [[None, 1.0, 5.55, 10.0], [-400.0, 5.0, 3000.0]])
-def test_counting_late_votes_equals_applying_every_vote(spark, split_hot_keys, means):
+def test_counting_late_votes_equals_applying_every_vote(spark, split_hot_keys, monkeypatch, means):
     """Each series holds the mean at one end for as long as it can still move, then pulls it to the other."""
+    monkeypatch.setattr(running_mean, "STRETCHES_PER_PASS", 8)
     draw, stored, cast = random.Random(0), [], []
     for mean in means:
         for count in [0, 30, 175]:
@@ -54,6 +56,15 @@ def test_counting_late_votes_equals_applying_every_vote(spark, split_hot_keys, m
     tables = stored_and_cast(spark, stored, cast)
     assert tuples(running_mean.vote_receipts(*tables)) == receipts
     assert {row[0]: row[1:3] for row in tuples(running_mean.fold_ratings(*tables))} == state
+    last_moves = {cast[seq][0]: total for seq, old, new, total in receipts if old != new}
+    idle = [(talk_id, state[talk_id][1] - last_moves.get(talk_id, count)) for talk_id, _, count in stored]
+    assert_same_rows(running_mean.rating_drift(*tables).select("talk_id", "frozen_votes"), idle)
+
+
+def test_a_mean_far_off_the_scale_leaves_other_talks_votes_ungathered(spark, scratch_rows):
+    tables = stored_and_cast(spark, [("orphan", 1e9, 3), ("hot", 5.0, 100)], [("hot", 10)] * 5_000)
+    assert_same_rows(running_mean.fold_ratings(*tables), [("hot", 5.0, 5_100, 5_000, 4_999)])
+    assert sum(scratch_rows().values()) == 1
 
 
 def test_ratings_continue_from_the_stored_version_and_apply_no_vote_twice(spark, awkward_dir, tmp_path, monkeypatch):
@@ -109,6 +120,18 @@ def test_the_vote_log_grows_by_each_accepted_vote_once(spark, tmp_path):
     assert stamped[:4] == (52, "1", None, 10.0) and stamped[4] >= started
 
 
+def test_a_later_batch_of_votes_is_answered_without_reading_the_log(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path, vote_log=[(50, "1", "a", 7.0, NOON), (60, None, "a", 7.0, NOON)])
+    state = AppState(Inputs(spark, folder), Outputs(spark, folder))
+    for seq, expected in [(1, (8.0, 2)), (2, (8.3, 3)), (3, (8.5, 4))]:
+        sent = [(seq, NOON, "log_vote", None, '{"talk_id":1,"rating":9}')]
+        state.log_votes(spark.createDataFrame(sent, schemas.TABLES["write_requests"]))
+        answers = Outputs(spark, folder)["log_vote_answers"].read()
+        assert_same_rows(answers.select("avg_rating", "total_votes"), [expected])
+        monkeypatch.setattr(Inputs, "log_with", lambda *_: pytest.fail("the whole log was opened"))
+    assert_same_rows(Outputs(spark, folder)["vote_log"].read_all().select("seq"), [(61,), (62,), (63,)])
+
+
 def test_sittings_are_the_same_for_ordinary_and_busy_accounts(spark, awkward_dir, monkeypatch):
     counts = sorted(Counter(row[2] for row in defined(awkward_dir, "valid_votes") if row[2] and row[4]).values())
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", counts[len(counts) // 2])

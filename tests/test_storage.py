@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classreel.plans.outputs import ConcurrentWriteError, RequestBatch
 from classreel.session import side_by_side
-from classreel.sources import workspace
+from classreel.sources import bucketed, workspace
 from classreel.sources.documents import DocumentKeyError, scan_documents, write_documents
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.versioned import VersionedTable
@@ -67,6 +67,29 @@ def test_keyed_rows_follow_their_last_change_across_snapshots_and_repeats(spark,
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 3
 
 
+def test_a_removed_key_stays_away_until_it_is_written_again(spark, table):
+    def ids(*bounds):
+        return spark.range(*bounds).select("id")
+
+    keyed = KeyedTable(table, ["id"], snapshot_every=4)
+    keyed.replace(ids(4), 0)
+    keyed.upsert(ids(4, 6), 1, removed=ids(2))
+    keyed.upsert(ids(1), 2, removed=ids(5, 6))
+    assert_same_rows(keyed.read(), [(0,), (2,), (3,), (4,)])
+    assert_same_rows(keyed.upsert(ids(0), 3, removed=ids(3)), [(3,), (4,)])
+
+
+def test_a_few_keys_are_read_from_a_few_buckets_of_a_few_pieces(spark, table, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(bucketed, "MAX_PIECES", 2)
+    log = bucketed.BucketedLog(table, "id")
+    for batch, size in [(0, 1_000), (1, 10), (2, 10), (2, 10), (3, 10)]:
+        log.append(spark.range(size).withColumn("batch", F.lit(batch)), batch)
+    read = log.buckets_of(spark.range(7, 8))
+    assert_same_rows(read.where("id = 7"), [(7, batch) for batch in range(4)])
+    assert read.count() < 100 and len({Path(file).parent for file in read.inputFiles()}) == 2
+
+
 def test_a_batch_is_refused_if_another_job_has_stored_a_version_meanwhile(spark, table):
     sent = spark.createDataFrame([(1, "a"), (2, "b")], ["seq", "route"])
     slow, quick = RequestBatch(table, sent, ["a"]), RequestBatch(table, sent, ["b"])
@@ -101,9 +124,23 @@ def test_actions_side_by_side_inherit_job_properties_without_sharing_them(spark)
     assert side_by_side(spark, lambda: extend(" a"), lambda: extend(" b")) == ["job a", "job b"]
 
 
-def stand_in_session(master, setting):
+def test_only_a_table_that_was_made_as_scratch_can_be_released(spark, table, scratch_rows):
+    stored, scratch = table.write(spark.range(2)), workspace.materialize(spark.range(3), "numbers")
+    workspace.release(stored, scratch.select("id"), None)
+    assert stored.count() == 2 and list(scratch_rows().values()) == [3]
+    workspace.release(scratch)
+    assert not scratch_rows()
+
+
+def stand_in_session(master, setting, warehouse="file:/warehouse"):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(sparkContext=context, conf={workspace.CHECKPOINT_SETTING: setting})
+    settings = {workspace.CHECKPOINT_SETTING: setting, workspace.WAREHOUSE_SETTING: warehouse}
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs:///warehouse"), ("local[2]", "file:/warehouse")])
+def test_without_that_setting_intermediate_tables_go_to_the_warehouse(master, warehouse):
+    assert workspace.checkpoint_root(stand_in_session(master, None, warehouse)) == f"{warehouse}/checkpoints"
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from classreel.sources import bucketed
 from classreel.sources.versioned import VersionedTable
 from classreel.streaming import catalog, classrooms, ratings, votes
 from classreel.streaming.feed import Feed
-from tests.support import assert_same_rows, defined, exported_tables, first_half, write_tables
+from tests.support import assert_same_rows, defined, exported_tables, first_half, read_tables, write_tables
 
-# Each stream with the table that it reads and the one that it writes last in a batch.
+# Each stream with the table that it reads and one that it writes in every batch.
 STREAMS = [
-    (ratings.stream_submit_ratings, "write_requests", "live_ratings"),
+    (ratings.stream_submit_ratings, "write_requests", "talk_ratings"),
     (ratings.stream_watch_next_refresh, "write_requests", "live_watch_next"),
     (votes.stream_rating_summary, "vote_log", "rating_summary"),
     (votes.stream_subject_daily_votes, "vote_log", "subject_daily_votes"),
@@ -49,6 +50,19 @@ def test_a_stopped_stream_loses_and_repeats_nothing(spark, awkward_dir, tmp_path
     assert len(list((tmp_path / "out" / job.__name__ / "checkpoint/commits").glob("[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize(("job", "source"), [stream[:2] for stream in STREAMS[2:]])
+def test_rows_that_turn_up_behind_higher_numbers_are_taken_in(spark, awkward_dir, tmp_path, job, source):
+    output = tmp_path / "out"
+    job(spark, every_other_row(awkward_dir, source, tmp_path / "some"), str(output), Feed(batches=1))
+    assert_same_rows(job(spark, awkward_dir, str(output), Feed(batches=1)), defined(awkward_dir, job.__name__))
+    assert not list((output / job.__name__).glob("*box*/*"))
+
+
+def every_other_row(folder, name, target):
+    tables = read_tables(folder)
+    return write_tables(target, **tables | {name: tables[name][::-2]})
+
+
 def test_a_restarted_stream_of_lists_follows_a_changed_catalog(spark, tmp_path):
     talks = [(talk_id, talk_id, None, None, None) for talk_id in "123"]
     sent = [(seq, None, "submit_rating", None, '{"id":1,"rating":9}') for seq in (1, 2)]
@@ -103,3 +117,11 @@ def test_the_live_catalog_is_right_in_between_and_after_a_stop(spark, awkward_di
     assert_same_rows(ingest(half, 2), catalog_of_files(half, tmp_path / "so far"))
     stop_after_writing(monkeypatch, "export_records", lambda: ingest(awkward_dir, 2))
     assert_same_rows(ingest(awkward_dir, 1), catalog_of_files(awkward_dir, tmp_path / "all"))
+
+
+def test_the_live_catalog_takes_in_lower_file_ids_across_buckets_and_merges(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "BUCKET_ROWS", 40)
+    monkeypatch.setattr(bucketed, "MAX_PIECES", 1)
+    for folder, batches in [(every_other_row(awkward_dir, "export_files", tmp_path / "some"), 1), (awkward_dir, 2)]:
+        documents = catalog.stream_catalog_ingest(spark, folder, str(tmp_path / "out"), Feed(batches))
+    assert_same_rows(documents, catalog_of_files(awkward_dir, tmp_path / "all"))

@@ -60,5 +60,5 @@ def test_the_list_length_can_be_chosen(spark, folder):
 
 def test_talks_with_too_many_tags_to_carry_score_the_same(spark, awkward_dir):
     inputs = Inputs(spark, awkward_dir)
-    tables = (inputs.candidates, inputs.subjects, inputs.subjects, inputs.tags)
+    tables = (inputs.candidates, inputs.subjects, inputs.tags)
     assert_same_rows(overlap_scores(*tables, max_carried_tags=3), overlap_scores(*tables))

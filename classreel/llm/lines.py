@@ -10,6 +10,7 @@ are fetched.
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 
@@ -25,9 +26,10 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # At first a line is compared with this many lines that follow it in each of its buckets, sorted by fingerprint.
 NEIGHBOURS = 2
 # A larger bucket is salted into pieces of about this many lines for that comparison.
-PIECE_LINES = 256
+PIECE_LINES = 64
 # Bucket keys have this many bits more than it takes to number the distinct lines, so few lines meet by chance.
 _SPARE_KEY_BITS = 4
+_SIGN_BIT = -(1 << 63)
 
 
 def remove_repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -61,8 +63,8 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     forms = occurrences.groupBy("form", "fingerprint").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
     forms, found = materialize_and_measure(forms, "line-forms", forms=F.count("*"))
 
-    members = _bucket_members(forms, block_masks(found["forms"], max_distance), max_distance)
-    groups = _connect(docs, members, max_distance, min_similarity)
+    buckets = _buckets(forms, block_masks(found["forms"], max_distance), max_distance)
+    groups = _connect(docs, buckets, max_distance, min_similarity)
     shared = forms.join(groups, "line", "left").where("copies > 1 OR keeper IS NOT NULL")
     keepers = shared.select("form", "fingerprint", F.coalesce("keeper", "line").alias("keeper"))
     return lookup(occurrences, keepers, ["form", "fingerprint"]).where("line != keeper").select("line", "keeper")
@@ -92,8 +94,9 @@ def simhash(words: Column) -> Column:
     """
 
     def majority(hashes: Column) -> Column:
-        narrow = [F.when(F.size(hashes) < 2**width - 1, _majority(hashes, width)) for width in (4, 8, 16)]
-        return F.coalesce(*narrow, _majority(hashes, 32))
+        runs = F.transform(F.sequence(F.lit(0), F.size(hashes), F.lit(15)), lambda at: F.slice(hashes, at + 1, 15))
+        n = F.size(hashes)
+        return let(runs, lambda bound: F.when(n < 255, _majority(bound, n, 8)).otherwise(_majority(bound, n, 32)))
 
     return let(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), majority)
 
@@ -146,51 +149,83 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.select("line", form.alias("form"), simhash(F.col("words")).alias("fingerprint"))
 
 
-def _majority(hashes: Column, width: int) -> Column:
-    """The bitwise majority of fewer than ``2 ** width - 1`` hashes.
+def _majority(runs: Column, n_hashes: Column, width: int) -> Column:
+    """The bitwise majority of fewer than ``2 ** width - 1`` hashes, which come in ``runs`` of at most 15.
 
-    One long holds ``64 / width`` counters, so ``width`` sums count all bits. Each counter starts so high that just a
-    majority carries into its top bit. The sign bit is flipped meanwhile, which keeps the sum from overflowing.
+    A long holds many counters side by side: of 4 bits for one run, then of ``width`` bits for all runs. The wide ones
+    start so high that just a majority carries into their top bit.
     """
-    ones, sign = sum(1 << bit for bit in range(0, 64, width)), F.lit(_signed(1 << 63))
-    start = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)).cast("long") * ones + sign
+    ones = sum(1 << bit for bit in range(0, 64, width))
+    start = (2 ** (width - 1) - 1 - F.shiftright(n_hashes, 1)).cast("long") * ones
 
-    def every_nth_bit(first: int) -> Column:
-        counters = F.aggregate(hashes, start, lambda sums, each: sums + F.shiftright(each, first).bitwiseAND(ones))
-        return F.shiftleft(F.shiftright(counters.bitwiseXOR(sign), width - 1).bitwiseAND(ones), first)
+    def summed(values: Column, shift: int, mask: int, start: Column) -> Column:
+        # The sign bit is flipped meanwhile, which keeps the sum from overflowing.
+        sums = F.aggregate(values, start + _SIGN_BIT, lambda sums, x: sums + F.shiftright(x, shift).bitwiseAND(mask))
+        return sums.bitwiseXOR(_SIGN_BIT)
 
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(every_nth_bit, range(width)))
+    def every_fourth_bit(first: int) -> Column:
+        def decided(counts: Column) -> Column:
+            wide = {shift: summed(counts, shift, 15 * ones, start) for shift in range(0, width, 4)}
+            tops = {shift: F.shiftright(each, width - 1).bitwiseAND(ones) for shift, each in wide.items()}
+            return _any_bits(F.shiftleft(top, first + shift) for shift, top in tops.items())
 
+        nibbles, zero = int("1" * 16, 16), F.lit(0).cast("long")
+        return let(F.transform(runs, lambda run: summed(run, first, nibbles, zero)), decided)
 
-def _bucket_members(forms: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """Each form's first ``line`` and ``fingerprint`` in each ``bucket`` that may hold a link, with its ``size``."""
+    return _any_bits(map(every_fourth_bit, range(4)))
+
+
+def _buckets(forms: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """The pieces of each ``bucket`` that may hold a link: their ``members`` by fingerprint, and ``is_crowded``.
+
+    Most lines that share a bucket do so by chance. Up to three fingerprints follow from their least, greatest and
+    exclusive or, so such buckets are ruled out while counting. In others that fit one piece, only members that are
+    close to another stay.
+    """
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     postings = forms.select("line", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(
-        F.count("*").alias("size"), _distance(F.min("fingerprint"), F.max("fingerprint")).alias("distance")
+    size, least, greatest = F.count("*"), F.min("fingerprint"), F.max("fingerprint")
+    third = F.when(size == 3, F.bit_xor("fingerprint").bitwiseXOR(least).bitwiseXOR(greatest))
+    nearest = F.least(*(_distance(*pair) for pair in combinations([least, greatest, third], 2)))
+    sizes = postings.groupBy("bucket").agg(size.alias("size"), nearest.alias("nearest"))
+    sizes = sizes.where(f"size > 3 OR size > 1 AND nearest <= {max_distance}").drop("nearest")
+    sizes, found = materialize_and_measure(sizes, "bucket-sizes", buckets=F.count("*"))
+
+    def has_partner(member: Column) -> Column:
+        def is_partner(other: Column) -> Column:
+            return (_distance(member["fingerprint"], other["fingerprint"]) <= max_distance) & (member != other)
+
+        return is_split | F.exists("members", is_partner)
+
+    is_split = F.col("size") > PIECE_LINES
+    pieces = (
+        postings.join(broadcast_if_few(sizes, found["buckets"]), "bucket")
+        .groupBy("bucket", "size", F.pmod(F.xxhash64("bucket", "line"), F.ceil(F.col("size") / PIECE_LINES)))
+        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "line"))).alias("members"))
+        .withColumn("members", F.filter("members", has_partner))
+        .select("bucket", "members", (is_split | (F.size("members") > NEIGHBOURS + 1)).alias("is_crowded"))
     )
-    buckets = buckets.where(f"size > 2 OR size = 2 AND distance <= {max_distance}").drop("distance")
-    buckets, found = materialize_and_measure(buckets, "line-buckets", buckets=F.count("*"))
-    members = materialize(postings.join(broadcast_if_few(buckets, found["buckets"]), "bucket"), "bucket-members")
-    release(buckets)
-    return members
+    pieces = materialize(pieces, "line-buckets")
+    release(sizes)
+    return pieces
 
 
-def _connect(docs: DataFrame, members: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _connect(docs: DataFrame, buckets: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """The first ``line`` of every linked form with the ``keeper`` of its group.
 
     A group needs far fewer links than it has. Sorted neighbours, a linear number of pairs, connect nearly all of it.
     After that only close pairs in different groups matter: the nearest ones for as long as there are many and they
     keep merging groups, and in the end all that remain. So the groups are exactly those of all links.
     """
-    pairs = materialize(_sorted_neighbours(members, max_distance), "line-pairs")
-    crowded = members.where(F.col("size") > NEIGHBOURS + 1)
+    pairs = materialize(_sorted_neighbours(buckets, max_distance), "line-pairs")
+    crowded = buckets.where("is_crowded").select("bucket", F.inline("members"))
     wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).union(crowded.select("line"))
-    words, fetched = materialize_and_measure(_fetch_words(docs, wanted), "line-words", lines=F.count("*"))
+    forms, fetched = materialize_and_measure(_fetch_forms(docs, wanted), "line-texts", lines=F.count("*"))
 
     def verified(candidates: DataFrame) -> tuple[DataFrame, int]:
-        both = candidates.join(words.toDF("source", "left"), "source").join(words.toDF("target", "right"), "target")
-        links = both.where(similar(F.col("left"), F.col("right"), min_similarity)).select("source", "target")
+        both = candidates.join(forms.toDF("source", "left"), "source").join(forms.toDF("target", "right"), "target")
+        words = F.array(F.split("left", " "), F.split("right", " "))
+        links = both.where(let(words, lambda two: similar(two[0], two[1], min_similarity))).select("source", "target")
         links, found = materialize_and_measure(links, "line-links", links=F.count("*"))
         return links, found["links"]
 
@@ -211,18 +246,19 @@ def _connect(docs: DataFrame, members: DataFrame, max_distance: int, min_similar
                 earlier, groups = groups, grouped(links.union(groups.where("line != keeper")))
                 release(earlier)
         release(placed, gaps, links)
-    release(members, words)
+    release(buckets, forms)
     return groups
 
 
-def _sorted_neighbours(members: DataFrame, max_distance: int) -> DataFrame:
-    """The close pairs among lines that stand near each other in a bucket. In small buckets these are all pairs."""
-    piece = F.pmod(F.xxhash64("bucket", "line"), F.ceil(F.col("size") / PIECE_LINES))
-    in_order = Window.partitionBy("bucket", piece).orderBy("fingerprint", "line")
-    following = [F.lead(F.struct("line", "fingerprint"), step + 1).over(in_order) for step in range(NEIGHBOURS)]
-    met = members.withColumn("others", F.array(*following)).withColumn("other", F.explode("others"))
-    close = met.where(_distance(F.col("fingerprint"), F.col("other.fingerprint")) <= max_distance)
-    return _distinct_pairs(close, "line", "other.line")
+def _sorted_neighbours(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """The close pairs among members that stand near each other. In a bucket that is not crowded these are all."""
+
+    def close_pairs(step: int) -> Column:
+        pairs = F.arrays_zip("members", F.slice("members", step + 1, F.size("members")).alias("other"))
+        return F.filter(pairs, lambda two: _distance(two.members.fingerprint, two.other.fingerprint) <= max_distance)
+
+    close = buckets.select(F.inline(F.concat(*map(close_pairs, range(1, NEIGHBOURS + 1)))))
+    return _distinct_pairs(close, "members.line", "other.line")
 
 
 def _gaps(placed: DataFrame, max_distance: int) -> DataFrame:
@@ -252,17 +288,18 @@ def _pairs_across(gaps: DataFrame, placed: DataFrame, nearest_only: bool) -> Dat
     return _distinct_pairs(met, "line", "partner")
 
 
-def _fetch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``words`` of each wanted ``line``."""
+def _fetch_forms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The normal ``form`` of each wanted ``line``."""
     numbers = wanted.groupBy("line.doc").agg(F.collect_set("line.line_no").alias("numbers"))
     numbers, found = materialize_and_measure(numbers, "wanted-lines", lines=F.sum(F.size("numbers")))
 
     def chosen(lines: Column) -> Column:
-        return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), line_words(lines[at]).alias("words")))
+        return F.transform("numbers", lambda at: F.struct(at.alias("line_no"), lines[at].alias("text")))
 
     texts = keyed_texts(docs).join(broadcast_if_few(numbers, found["lines"] or 0), "doc")
     lines = texts.select("doc", F.inline(let(F.split("text", "\n"), chosen)))
-    return lines.select(F.struct("doc", "line_no").alias("line"), "words").dropDuplicates(["line"])
+    form = F.array_join(line_words(F.col("text")), " ")
+    return lines.select(F.struct("doc", "line_no").alias("line"), form.alias("form")).dropDuplicates(["line"])
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -273,5 +310,9 @@ def _distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
+def _any_bits(values: Iterable[Column]) -> Column:
+    return reduce(lambda bits, more: bits.bitwiseOR(more), values)
+
+
 def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)

@@ -99,7 +99,7 @@ def usual_form(mention: Mention) -> int:
 
 
 def validity(mention: Mention) -> int:
-    """For or against by check digits and ranges, where the kind has any."""
+    """For or against by check digits, ranges and the variety of a secret's characters."""
     value = mention.value
     match mention.kind:
         case "card":
@@ -111,6 +111,8 @@ def validity(mention: Mention) -> int:
             return 1 if (is_ipv4(value) if "." in value else _is_ipv6(value)) else -1
         case "national_id":
             return -1 if re.match("000|666|9|...-00|.{7}0000", value) else 0
+        case "secret":
+            return -1 if len(set(value)) < 4 else 0
     return 0
 
 
@@ -155,6 +157,11 @@ def counter_cue(mention: Mention) -> int:
     return -int(not _COUNTER_CUES.isdisjoint(mention.lead))
 
 
+def unannounced(mention: Mention) -> int:
+    """Against a date or a random-looking value that nothing marks as a birth date or a secret."""
+    return -int(mention.kind in ("birth_date", "secret") and not cue(mention) and not known_start(mention))
+
+
 def sentence_start(mention: Mention) -> int:
     """Against a name that has its first capital only because it opens a sentence."""
     opens = re.search(r"(\A|\n|[.!?] )\Z", mention.before)
@@ -164,7 +171,7 @@ def sentence_start(mention: Mention) -> int:
 LABELERS: tuple[Callable[[Mention], int], ...] = (
     *(usual_form, validity, placeholder, fragment),
     *(known_start, known_end, common_word),
-    *(cue, counter_cue, sentence_start),
+    *(cue, counter_cue, unannounced, sentence_start),
 )
 
 

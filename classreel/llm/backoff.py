@@ -7,6 +7,7 @@ No n-gram is pruned. N-grams are told apart by 64-bit hashes.
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,9 @@ def backoff_scores(
         raise ValueError("order must be at least 1, and discount above 0 and at most 1")
     is_counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"), is_counted.alias("is_counted"))
-    chunks, table = deal_chunks(texts, chunk_bytes)
+    texts, table = deal_chunks(texts, chunk_bytes)
+    # The texts wait in their shuffle files for as long as the counts do, so they are packed more tightly than usual.
+    chunks = texts.withColumn("text", F.arrow_udf(_compressed, "binary")("text")).groupBy("part")
 
     def count(key: tuple, chunk: pa.Table) -> pa.Table:
         return table.blocks(key[0].as_py(), _Ngrams(chunk, order).tally)
@@ -68,7 +71,8 @@ class _Ngrams:
     """The exploded n-grams of a chunk. The empty n-gram is among them, once per word, to count the corpus' words."""
 
     def __init__(self, chunk: pa.Table, order: int):
-        self.words = Words.of(chunk["text"], LOWER_ALPHANUMERIC)
+        texts = map(zstandard.ZstdDecompressor().decompress, chunk["text"].to_pylist())
+        self.words = Words.of(pa.array(texts, pa.large_binary()), LOWER_ALPHANUMERIC)
         self.owners = self.words.owners()
         self.is_counted = chunk["is_counted"].to_numpy()
         self.starts = [self.words.window_starts(n + 1).astype(np.int32) for n in range(order)]
@@ -92,6 +96,11 @@ class _Ngrams:
         return counts
 
 
+def _compressed(texts: pa.Array) -> pa.Array:
+    compressor = zstandard.ZstdCompressor()
+    return pa.array((compressor.compress(text.as_py()) for text in texts), pa.binary())
+
+
 def _word_scores(words: Words, counts: list[np.ndarray], discount: float) -> tuple[np.ndarray, np.ndarray]:
     """The log10 score of each word, and the length of the n-gram that gave it."""
     shares, lengths = 1 / (counts[0] + 1), np.zeros(len(words), np.int64)

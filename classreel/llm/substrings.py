@@ -57,7 +57,8 @@ def remove_repeated_passages(
     if window_words < 1 or not (width_bits is None or 1 <= width_bits <= 63):
         raise ValueError("a window needs at least one word, and width_bits must lie between 1 and 63")
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    chunks, table = deal_chunks(texts, chunk_bytes)
+    texts, table = deal_chunks(texts, chunk_bytes)
+    chunks = texts.groupBy("part")
     sketch = CountMin(width_bits or (table.n_parts * chunk_bytes).bit_length())
 
     def count_in_sketch(key: tuple, chunk: pa.Table) -> pa.Table:

@@ -16,7 +16,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.sources.workspace import materialize
@@ -114,8 +114,8 @@ class CountTable:
         return parts.cogroup(later.groupBy("part")).applyInArrow(answer, TOTALS)
 
 
-def deal_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[GroupedData, CountTable]:
-    """Group rows of ``doc_id`` and ``text`` into chunks of about ``chunk_bytes``, and lay out their count table."""
+def deal_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, CountTable]:
+    """Give rows of ``doc_id`` and ``text`` a chunk of about ``chunk_bytes`` in ``part``, and lay out a count table."""
     alike = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
         F.sum(F.octet_length("text") + 64).alias("bytes"), F.count("*").alias("rows")
     )
@@ -127,7 +127,7 @@ def deal_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> tuple[Group
         draw = F.xxhash64("row_no")
     cores = texts.sparkSession.sparkContext.defaultParallelism
     table = CountTable.with_at_least(max(math.ceil((total or 0) / chunk_bytes), cores))
-    return texts.withColumn("part", F.pmod(draw, F.lit(table.n_parts))).groupBy("part"), table
+    return texts.withColumn("part", F.pmod(draw, F.lit(table.n_parts))), table
 
 
 def _merged(blocks: pa.Table) -> tuple[Tally, list[int]]:
@@ -144,8 +144,11 @@ def _addressed(parts: list[int], sender: int, **columns: list[bytes]) -> pa.Tabl
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers. Their bytes are grouped by significance, so leading zeros cost next to nothing."""
-    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress 64-bit numbers. Bytes of each significance are coded apart, so leading zeros cost next to nothing."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    coded = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*coded, stream.flush()])
 
 
 def _unpack(block: bytes) -> np.ndarray:

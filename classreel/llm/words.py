@@ -71,8 +71,10 @@ class Words:
 
         Where a text has fewer than n words left, the value means nothing.
         """
-        numbers = np.arange(len(self))
-        single = np.fromiter(map(xxhash.xxh3_64_intdigest, self.spans(numbers, numbers + 1)), np.uint64, len(self))
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.joined)]
+        coded = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
+        distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+        single = np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
         grams = [single]
         for step in range(1, longest):
             stirred = grams[-1] * _MIXER

@@ -14,6 +14,7 @@ from classreel.operators import classroom_updates, requests, running_mean, vote_
 from classreel.operators.skew import lookup
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs, RequestBatch, committed_log
+from classreel.session import side_by_side
 from classreel.sources import schemas
 from classreel.sources.keyed import KeyedTable
 from classreel.sources.tables import union_all
@@ -42,7 +43,7 @@ class AppState:
 
     def submit_ratings(self, sent: DataFrame, talk_ids: DataFrame) -> None:
         """Fold votes into the running means. Ratings of ids that are no talk stay, since the talk may come later."""
-        batch = RequestBatch(self.ratings.versions, sent, ["submit_rating"])
+        batch = RequestBatch(self.ratings.versions, sent, ["submit_rating"], self._changes_only)
         if self._can_skip(batch):
             return
         stored = self.ratings.read() if batch.previous else self._inputs.starting_ratings
@@ -60,7 +61,7 @@ class AppState:
         ``vote_totals`` keeps every talk's sum and count, so the log is read only the first time, and again if the
         loaded log has changed.
         """
-        batch = RequestBatch(self._outputs["vote_log"], sent, ["log_vote"])
+        batch = RequestBatch(self._outputs["vote_log"], sent, ["log_vote"], self._changes_only)
         if self._can_skip(batch):
             return
         filed = batch.file(requests.validate_log_votes(batch.requests))
@@ -76,14 +77,18 @@ class AppState:
             end = found["end"]
 
         asked = filed.select("seq", "talk_id", "student_id", "rating", "status")
-        self._outputs["log_vote_answers"].write(vote_log.answer_log_votes(earlier, asked), number=batch.number)
-        store_totals(vote_log.add_totals(earlier.unionByName(added), "talk_id"), batch.number)
-        rows, end = vote_log.append_vote_log(end, votes, F.current_timestamp())
+        answers = self._outputs["log_vote_answers"]
+        _, _, (rows, end) = side_by_side(
+            self._outputs.spark,
+            lambda: answers.write(vote_log.answer_log_votes(earlier, asked), number=batch.number),
+            lambda: store_totals(vote_log.add_totals(earlier.unionByName(added), "talk_id"), batch.number),
+            partial(vote_log.append_vote_log, end, votes, F.current_timestamp()),
+        )
         batch.commit(rows, loaded_log=self._loaded_log, log_end=end)
 
     def assign_videos(self, sent: DataFrame) -> None:
         """Append assignments to their classes' lists and to ``assignment_log``."""
-        batch = RequestBatch(self.classrooms.versions, sent, ["assign_video"])
+        batch = RequestBatch(self.classrooms.versions, sent, ["assign_video"], self._changes_only)
         if not self._can_skip(batch):
             classes = self._classes_before(batch.number)
             filed = batch.file(requests.validate_assignments(batch.requests, classes), keep_bodies=True)
@@ -92,7 +97,7 @@ class AppState:
 
     def assign_talks(self, sent: DataFrame) -> None:
         """Add the talks that classes lack to their sets, and each such pair to ``new_assigned_talks``."""
-        batch = RequestBatch(self.classrooms.versions, sent, ["assign_talk"])
+        batch = RequestBatch(self.classrooms.versions, sent, ["assign_talk"], self._changes_only)
         if not self._can_skip(batch):
             classes = self._classes_before(batch.number)
             filed = batch.file(requests.validate_talk_additions(batch.requests, classes), keep_bodies=True)
@@ -101,7 +106,7 @@ class AppState:
 
     def replace_classes(self, sent: DataFrame) -> None:
         """Let rosters take the place of the classes with their names."""
-        batch = RequestBatch(self.classrooms.versions, sent, ["replace_class"])
+        batch = RequestBatch(self.classrooms.versions, sent, ["replace_class"], self._changes_only)
         if not self._can_skip(batch):
             rosters = _accepted(batch.file(requests.validate_rosters(batch.requests), keep_bodies=True))
             replaced = classroom_updates.replace_classrooms(self._classes_before(batch.number), rosters)
@@ -113,7 +118,7 @@ class AppState:
         The three methods above run ahead of each other's routes. So this one goes back to the last version that it
         made itself, and applies what they have filed since together with the waiting requests.
         """
-        batch = RequestBatch(self.classrooms.versions, sent, CLASS_ROUTES)
+        batch = RequestBatch(self.classrooms.versions, sent, CLASS_ROUTES, self._changes_only)
         n_versions, n_pieces = batch.noted.get("in_order", (0, 0))
         if n_versions == batch.number and batch.is_idle:
             return

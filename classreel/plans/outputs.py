@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classreel.operators.requests import OK
-from classreel.sources.keyed import is_change
 from classreel.sources.versioned import VersionedTable
 from classreel.sources.workspace import materialize, scratch_folder
 
@@ -55,11 +54,13 @@ class RequestBatch:
 
     Each version of the table notes what it has taken in and which pieces of the logs beside it count. That note
     becomes visible together with the data, so a run that stops anywhere can simply be started again. A request that
-    arrives after a higher ``seq`` was applied is applied when it arrives.
+    arrives after a higher ``seq`` was applied is applied when it arrives. A ``streamed`` batch is only a step, and is
+    never taken for a job's whole result.
     """
 
-    def __init__(self, table: VersionedTable, write_requests: DataFrame, routes: Sequence[str]):
+    def __init__(self, table: VersionedTable, write_requests: DataFrame, routes: Sequence[str], streamed: bool = False):
         self._table = table
+        self._streamed = streamed
         self._routes = list(routes)
         self._log = REQUEST_LOGS.get(routes[0], "requests")
         self._sent = write_requests.where(F.col("route").isin(self._routes))
@@ -80,7 +81,7 @@ class RequestBatch:
     @property
     def is_rerun(self) -> bool:
         """Whether the latest version is the whole result of this very job and nothing has arrived since."""
-        return self.noted.get("routes") == self._routes and not is_change(self.previous) and self.is_idle
+        return self.noted.get("routes") == self._routes and self.is_idle
 
     def file(self, validated: DataFrame, keep_bodies: bool = False) -> DataFrame:
         """Log validated requests under ``outcome=accepted`` and ``outcome=rejected`` and return them as stored.
@@ -112,7 +113,8 @@ class RequestBatch:
             requests, checksum = taken.get(tally.route, (0, 0))
             taken[tally.route] = [requests + tally.requests, checksum ^ tally.checksum]
             last_seq[tally.route] = max(tally.last, last_seq.get(tally.route, tally.last))
-        notes |= {"last_seq": last_seq, "taken": taken, "pieces": self.pieces, "routes": self._routes}
+        routes = None if self._streamed else self._routes
+        notes |= {"last_seq": last_seq, "taken": taken, "pieces": self.pieces, "routes": routes}
         write = write or self._table.write
         return write(rows, number=self.number, properties=self.noted | notes, verify=require_unchanged)
 

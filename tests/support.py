@@ -36,8 +36,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(statement).to_arrow_table()
 
 

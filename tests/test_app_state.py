@@ -2,11 +2,14 @@
 
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
-from classreel.plans import classrooms, lookups, ratings, recommendations, teaching, votes
+from classreel.plans import app_state, classrooms, lookups, ratings, recommendations, teaching, votes
 from classreel.plans.inputs import Inputs
+from classreel.sources.keyed import KeyedTable
 from classreel.streaming import classrooms as live_classrooms
 from classreel.streaming import ratings as live_ratings
 from classreel.streaming.app_state import stream_app_state
@@ -58,7 +61,9 @@ def test_one_stream_continues_from_the_batch_jobs_through_a_stop(spark, awkward_
     assert_same_rows(stored, [(row[0], row[4]) for row in read_tables(final)["classrooms"]])
 
 
-def test_a_streamed_vote_builds_on_stored_ones_and_reaches_the_readers_once(spark, tmp_path):
+@pytest.mark.parametrize("snapshot_every", [2, 16])
+def test_a_streamed_vote_builds_on_stored_ones_and_reaches_readers_once(spark, tmp_path, monkeypatch, snapshot_every):
+    monkeypatch.setattr(app_state, "KeyedTable", partial(KeyedTable, snapshot_every=snapshot_every))
     tables = {"talks": TALKS, "related_videos": [("3", "1"), ("3", "2")]}
     tables["talk_ratings"] = [("1", 5.0, 1), ("2", 7.0, 1)]
     sent = [rating(1, 1, 10), rating(2, 1, 10), rating(3, 1, 1)]

@@ -56,7 +56,7 @@ def test_counting_late_votes_equals_applying_every_vote(spark, split_hot_keys, m
     tables = stored_and_cast(spark, stored, cast)
     assert tuples(running_mean.vote_receipts(*tables)) == receipts
     assert {row[0]: row[1:3] for row in tuples(running_mean.fold_ratings(*tables))} == state
-    last_moves = {cast[seq][0]: total for seq, old, new, total in receipts if old != new}
+    last_moves = {talk_id: total for _, talk_id, old, new, total in receipts if old != new}
     idle = [(talk_id, state[talk_id][1] - last_moves.get(talk_id, count)) for talk_id, _, count in stored]
     assert_same_rows(running_mean.rating_drift(*tables).select("talk_id", "frozen_votes"), idle)
 

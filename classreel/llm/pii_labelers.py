@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple, Self
 
-from classreel.llm.pii_patterns import KEY_PREFIXES, Span, digits_of, is_ipv4, passes_luhn
+from classreel.llm.pii_patterns import KEY_PREFIXES, Span, is_ipv4, passes_luhn
 
 _CONTEXT_CHARS = 48
 _CONTEXT_WORDS = 3

@@ -22,7 +22,8 @@ WITH texts AS (
     ) JOIN item_windows USING (passage)
 )
 SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT hits.item_id) AS n_items,
-    sha256(coalesce(string_agg(DISTINCT hits.item_id::VARCHAR, ',' ORDER BY hits.item_id::VARCHAR), '')) AS items_sha256,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id::VARCHAR, ',' ORDER BY hits.item_id::VARCHAR), ''))
+        AS items_sha256,
     count(hit) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (row_no)
 WHERE NOT is_item

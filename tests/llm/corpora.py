@@ -6,13 +6,12 @@ import string
 from collections.abc import Hashable, Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from classreel import definitions
-from tests.support import tuples
+from tests.support import run_sql, tuples
 
 # Names that the operators use for their own columns.
 CLASHING = "doc row row_no part rank score size digest content fingerprint line salt words count n_words spans".split()
@@ -109,10 +108,7 @@ def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
 
 def stated_in_sql(folder: str, name: str) -> pa.Table:
     """The result of one of the package's SQL definitions on a corpus."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        return connection.sql(definitions.statement(name)).to_arrow_table()
+    return run_sql(folder, definitions.statement(name))
 
 
 def blank_separated(text: str | None, lower: bool = False) -> list[str]:

@@ -34,7 +34,8 @@ def test_the_hits_agree_with_sql(spark, corpus):
 def test_hits_are_extended_to_whole_spans_and_one_word_less_is_no_hit(spark):
     docs = documents(spark, ["x B-c d, e! y y hi there", "b c x d e", "there hi", None])
     found = contamination(docs, items(spark, ["a b c d e f", "Hi there", ""]), window_words=3, gram_words=2)
-    assert_same_rows(found, [(0, 9, 6, [(1, 5), (7, 9)], [0, 1]), (1, 5, 0, [], []), (2, 2, 0, [], []), (3, 0, 0, [], [])])
+    clean = [(1, 5, 0, [], []), (2, 2, 0, [], []), (3, 0, 0, [], [])]
+    assert_same_rows(found, [(0, 9, 6, [(1, 5), (7, 9)], [0, 1]), *clean])
 
 
 @pytest.mark.parametrize(("gram_words", "sieve_bits"), [(2, 6), (4, 27)])

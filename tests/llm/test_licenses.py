@@ -22,7 +22,7 @@ NOTICES = [
     ("SPDX-License-Identifier: Made-Up", ["other"]),
     ("Distributed under the Imaginary Friends Licence", ["other"]),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ["mit"]),
-    ("Copyright (c) 2021 Nobody. Tous droits réservés. GPLv2 or MPL 2.0", ["copyright", "reserved", "gpl-2.0", "mpl-2.0"]),
+    ("Copyright (c) 2021. Tous droits réservés. GPLv2 or MPL 2.0", ["copyright", "reserved", "gpl-2.0", "mpl-2.0"]),
     ("This is not licensed under the MIT License.", []),
     ("Wir fahren mit dem Zug, submit license fees, apache helicopters, cc byte", []),
 ]
@@ -30,7 +30,7 @@ NOTICES = [
 
 def base_columns(doc_id, text):
     words, phrases = alphanumeric(text), [(rule.pattern.split(), rule.label) for rule in BASE_RULES]
-    places = [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    places = [(at, label) for at in range(len(words)) for run, label in phrases if words[at : at + len(run)] == run]
     first, last = (places[0][0], places[-1][0]) if places else (None, None)
     return doc_id, len(words), len(places), first, last, ",".join(sorted({label for _, label in places}))
 

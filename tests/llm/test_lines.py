@@ -33,7 +33,7 @@ def brute_force(rows, max_distance=3, min_similarity=0.8):
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     forms = {row: [normal_form(line) for line in (row[1] or "").split("\n")] for row in distinct}
     prints = {form: fingerprint_of(form) for own in forms.values() for form in own if form}
-    close = (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= max_distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
     groups = groups_of(prints, (pair for pair in close if similarity(*pair) >= min_similarity - 1e-12))
     seen, results = set(), {}
     for (doc_id, text), own in forms.items():

@@ -20,7 +20,7 @@ def fingerprint_of(text):
 
 
 def close_groups(prints, max_distance):
-    return groups_of(prints, (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= max_distance))
+    return groups_of(prints, ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_distance))
 
 
 def brute_force(folder):

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from classreel.llm.corpus import whole_text
 from classreel.llm.tallies import BLOCKS, CHUNK_BYTES, Tally, deal_chunks
-from classreel.llm.words import UNCHANGED, Words, lists
+from classreel.llm.words import UNCHANGED, Words, lists, stirred
 
 SKETCH_DEPTH = 2
+_ROW_BITS = (SKETCH_DEPTH - 1).bit_length()
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,12 @@ class CountMin:
     width_bits: int
 
     def count(self, hashes: np.ndarray) -> Tally:
-        """The sketch of some windows. Each half of a window's hash picks its counter in one row."""
-        spare = np.uint64(64 - self.width_bits)
+        """The sketch of some windows. Each row picks a window's counter by another hash."""
+        spare, picks = np.uint64(64 - self.width_bits), [stirred(hashes)]
+        while len(picks) < SKETCH_DEPTH:
+            picks.append(stirred(picks[-1]))
         rows = np.arange(SKETCH_DEPTH, dtype=np.uint64)[:, None]
-        counters = (hashes >> spare << spare) | (rows << (spare - np.uint64(1)))
+        counters = (np.array(picks) >> spare << spare) | (rows << (spare - np.uint64(_ROW_BITS)))
         return Tally.of(counters.reshape(1, -1))
 
     def estimates(self, hashes: np.ndarray, merged: pa.Table) -> np.ndarray:
@@ -61,21 +64,25 @@ def remove_repeated_passages(
     chunks = texts.groupBy("part")
     sketch = CountMin(width_bits or (table.n_parts * chunk_bytes).bit_length())
 
+    def suspects(words: Words, merged: pa.Table) -> tuple[np.ndarray, Tally]:
+        """Where the windows start that may be repeated, and their exact counts in this chunk."""
+        starts = words.window_starts(window_words)[sketch.estimates(words.window_hashes(window_words), merged) > 1]
+        digests = np.fromiter(map(xxhash.xxh3_128_digest, words.spans(starts, starts + window_words)), "S16")
+        return starts, Tally.of(np.ascontiguousarray(digests.view("<u8").reshape(-1, 2).T))
+
     def count_in_sketch(key: tuple, chunk: pa.Table) -> pa.Table:
-        _, _, hashes = _windows(chunk, window_words)
+        hashes = Words.of(chunk["text"], UNCHANGED).window_hashes(window_words)
         return table.blocks(key[0].as_py(), sketch.count(hashes))
 
     def count_suspects(key: tuple, chunk: pa.Table, merged: pa.Table) -> pa.Table:
-        _, _, hashes = _windows(chunk, window_words)
-        return table.blocks(key[0].as_py(), Tally.of(hashes[:, sketch.estimates(hashes, merged) > 1]))
+        _, counted = suspects(Words.of(chunk["text"], UNCHANGED), merged)
+        return table.blocks(key[0].as_py(), counted)
 
     def cut(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        words, starts, hashes = _windows(chunk, window_words)
-        is_exact = totals["is_exact"].to_numpy()
-        suspects = np.flatnonzero(sketch.estimates(hashes, totals.filter(~is_exact)) > 1)
-        repeated = suspects[Tally.of(hashes[:, suspects]).joined(totals.filter(is_exact)) > 1]
-        n_suspects = np.diff(np.searchsorted(starts[suspects], words.firsts))
-        kept = _without_windows(words, starts[repeated], window_words)
+        words, is_exact = Words.of(chunk["text"], UNCHANGED), totals["is_exact"].to_numpy()
+        starts, counted = suspects(words, totals.filter(~is_exact))
+        kept = _without_windows(words, starts[counted.joined(totals.filter(is_exact)) > 1], window_words)
+        n_suspects = np.diff(np.searchsorted(starts, words.firsts))
         return pa.table({"doc_id": chunk["doc_id"], **kept, "n_suspects": n_suspects})
 
     merged = table.totals(chunks.applyInArrow(count_in_sketch, BLOCKS))
@@ -89,14 +96,6 @@ def remove_repeated_passages(
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _windows(chunk: pa.Table, width: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """A chunk's words, the words at which windows start, and the two halves of each window's hash."""
-    words = Words.of(chunk["text"], UNCHANGED)
-    starts = words.window_starts(width)
-    digests = np.fromiter(map(xxhash.xxh3_128_digest, words.spans(starts, starts + width)), "S16", len(starts))
-    return words, starts, np.ascontiguousarray(digests.view("<u8").reshape(-1, 2).T)
-
-
 def _without_windows(words: Words, starts: np.ndarray, width: int) -> dict[str, np.ndarray | pa.Array]:
     """Per text, what is left and what is lost if the windows at the ascending ``starts`` go."""
     owners, n_texts = words.owners()[starts], len(words.firsts) - 1

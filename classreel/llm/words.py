@@ -71,15 +71,29 @@ class Words:
 
         Where a text has fewer than n words left, the value means nothing.
         """
+        grams = [self._word_hashes()]
+        for step in range(1, longest):
+            grams.append(stirred(grams[-1]) + np.roll(grams[0], -step))
+        return grams
+
+    def window_hashes(self, width: int) -> np.ndarray:
+        """A 64-bit hash of the words at each of ``window_starts``, made of ever longer, overlapping runs."""
+        hashes, length = self._word_hashes(), 1
+        while step := min(length, width - length):
+            hashes, length = stirred(hashes) + np.roll(hashes, -step), length + step
+        return hashes[self.window_starts(width)]
+
+    def _word_hashes(self) -> np.ndarray:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.joined)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).dictionary_encode()
         distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        single = np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
-        grams = [single]
-        for step in range(1, longest):
-            stirred = grams[-1] * _MIXER
-            grams.append((stirred ^ (stirred >> np.uint64(32))) * _MIXER + np.roll(single, -step))
-        return grams
+        return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+
+
+def stirred(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes of the same things, equal exactly where these are."""
+    spread = hashes * _MIXER
+    return (spread ^ (spread >> np.uint64(32))) * _MIXER
 
 
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from classreel.operators.skew import top_k
 from classreel.sources.tables import require_columns
+from classreel.sources.workspace import materialize
 
 REQUIRED_COLUMNS = {"documents": ["doc_id", "text"], "labels": ["doc_id", "quality"], "benchmark": ["item_id", "text"]}
 # A measured table of short keys up to this many rows is broadcast; a longer one is joined through a shuffle.
@@ -45,10 +46,19 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def keyed_like(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with exactly the type of key that ``other`` has, in which a stored table's fields are all nullable.
+
+    Spark would otherwise cast the key in the join, and shuffle rows again that were just grouped by it.
+    """
+    return rows.withColumn("doc", F.col("doc").cast(other.schema["doc"].dataType))
+
+
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``doc`` in ``keys``. Of rows with the same key, the same one stays in every run."""
-    distinct = top_k(keyed_rows(docs), "doc", [F.xxhash64(F.col("row").cast("string"))], 1)
-    return distinct.join(keys.select("doc"), "doc", "semi").select("row.*")
+    keys = materialize(keys.select("doc"), "kept-documents")
+    distinct = top_k(keyed_like(keyed_rows(docs), keys), "doc", [F.xxhash64(F.col("row").cast("string"))], 1)
+    return distinct.join(keys, "doc", "semi").select("row.*")
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:

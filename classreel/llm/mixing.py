@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classreel.llm.corpus import document_key, keyed_texts, let, whole_text
+from classreel.llm.corpus import document_key, keyed_like, keyed_texts, let, whole_text
 from classreel.operators.skew import lookup, spread
 from classreel.sources.workspace import materialize
 
@@ -122,7 +122,8 @@ class Mix:
 
             return F.transform("cuts", passage)
 
-        texts = keyed_texts(self._docs).dropDuplicates(["doc"]).join(materialize(cuts, "cuts"), "doc")
+        cuts = materialize(cuts, "cuts")
+        texts = keyed_like(keyed_texts(self._docs), cuts).dropDuplicates(["doc"]).join(cuts, "doc")
         words = F.regexp_extract_all("text", F.lit(WORD), 0)
         pieces = texts.select("doc.doc_id", F.col("source.name").alias("source"), F.inline(let(words, passages)))
         in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "passage")))

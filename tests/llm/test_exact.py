@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from classreel.llm import exact, queries
 from tests.llm.corpora import documents, stated_in_sql
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def test_the_groups_agree_with_sql(spark, corpus):
@@ -29,8 +29,9 @@ def test_texts_with_the_same_digest_are_not_merged(spark, large_table_plans):
     assert_same_rows(found, [(0, 0, 1), (1, 2, 2), (2, 2, 2), (3, 3, 1), *((n, 4, 40) for n in range(4, 44))])
 
 
-def test_dropping_copies_leaves_one_whole_row_per_text(odd_corpus, odd_docs):
+def test_dropping_copies_leaves_one_whole_row_per_text_and_shuffles_it_once(odd_corpus, odd_docs, large_table_plans):
     kept = exact.drop_exact_copies(odd_docs)
+    assert executed_plan(kept).partition("== Initial Plan ==")[0].count("- Exchange ") == 2
     assert kept.columns == odd_docs.columns
     assert set(tuples(kept)) < set(tuples(odd_docs))
     winners = [row[:1] for row in tuples(stated_in_sql(odd_corpus, "exact_dedup")) if row[3]]

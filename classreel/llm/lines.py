@@ -29,6 +29,8 @@ NEIGHBOURS = 2
 PIECE_LINES = 64
 # Bucket keys have this many bits more than it takes to number the distinct lines, so few lines meet by chance.
 _SPARE_KEY_BITS = 4
+# Long lines are first compared in sections of about this many words, the shortest sections first.
+_SECTION_WORDS = (32, 256, 2_048, 16_384)
 _SIGN_BIT = -(1 << 63)
 
 
@@ -104,8 +106,9 @@ def simhash(words: Column) -> Column:
 def similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether two lists of words, joined by spaces, have at least this edit similarity.
 
-    Levenshtein distance is quadratic in the length. So replacing word by word, which bounds it from above, is tried
-    first, and otherwise it is computed between the first and the last word that differ.
+    Levenshtein distance is quadratic in the length, so two linear bounds from above are tried first: replacing word
+    by word, and editing section by section, which also tolerates inserted words. Only if both are too high is the
+    distance computed whole, between the first and the last word that differ.
     """
     longer = F.greatest(F.length(F.array_join(left, " ")), F.length(F.array_join(right, " ")))
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
@@ -119,14 +122,39 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
 
     def middles_are_close(start: Column) -> Column:
         end = F.least(shared_start(F.reverse(left), F.reverse(right)), F.size(left) - start, F.size(right) - start)
-        middles = [F.slice(words, start + 1, F.size(words) - start - end) for words in (left, right)]
-        texts = [F.array_join(F.array_append(words, ""), " ") for words in middles]
-        return F.call_function("levenshtein", *texts, allowed) >= 0
+        middles = F.array(*(F.slice(words, start + 1, F.size(words) - start - end) for words in (left, right)))
+        return let(middles, lambda two: _within_edits(two[0], two[1], allowed))
 
     bound = F.aggregate(F.zip_with(left, right, replacement), F.lit(0), lambda total, cost: total + cost)
     return F.when(bound <= allowed, True).otherwise(let(shared_start(left, right), middles_are_close))
 
 
+def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether ``allowed`` edits turn one list of words into the other.
+
+    Both are cut into equally many sections. The edits of all sections together do it, so their sum is an upper bound.
+    """
+
+    def spelled(words: Column) -> Column:
+        return F.array_join(F.array_append(words, ""), " ")
+
+    def suffice_in_sections(n_sections: Column) -> Column:
+        def section(words: Column, number: Column) -> Column:
+            first, end = (F.floor(at * F.size(words) / n_sections).cast("int") for at in (number - 1, number))
+            return spelled(F.slice(words, first + 1, end - first))
+
+        def spend(spare: Column, number: Column) -> Column:
+            edits = F.levenshtein(section(left, number), section(right, number))
+            return F.when(spare < 0, spare).otherwise(spare - edits)
+
+        return F.aggregate(F.sequence(F.lit(1), n_sections), allowed, spend) >= 0
+
+    most_words = F.greatest(F.size(left), F.size(right))
+    counts = F.filter(F.array(*(F.floor(most_words / words) for words in _SECTION_WORDS)), lambda count: count > 3)
+    whole = F.call_function("levenshtein", spelled(left), spelled(right), allowed) >= 0
+    return F.when(F.exists(counts, suffice_in_sections), True).otherwise(whole)
+
+
 def _cleaned(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """Every ``row`` with its ``removed_lines`` and the ``text`` that is left."""
     removed = repeated_lines(docs, max_distance, min_similarity).select("line.*")

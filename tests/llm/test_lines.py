@@ -85,6 +85,26 @@ def test_the_short_cuts_decide_as_levenshtein_distance_does(spark, least):
         assert verdict == (similarity(" ".join(one), " ".join(other)) >= least - 1e-12), (one, other)
 
 
+def test_comparing_by_sections_decides_as_levenshtein_distance_does(spark, monkeypatch):
+    monkeypatch.setattr(lines, "_SECTION_WORDS", (1, 4, 16))
+    draw, pairs = random.Random(3), []
+    for seed in range(300):
+        words = prose(seed, draw.randint(4, 120)).split()
+        at, inserted = draw.randrange(len(words)), prose(-seed, draw.randrange(len(words) // 2)).split()
+        pairs.append((words, ["first", *words[:at], *inserted, *words[at + draw.randrange(4) :], "last"]))
+    rows = spark.createDataFrame(pairs, "one array<string>, other array<string>")
+    verdicts = tuples(rows.withColumn("verdict", lines.similar(rows.one, rows.other, 0.8)))
+    assert 50 < sum(verdict for *_, verdict in verdicts) < 250
+    for one, other, verdict in verdicts:
+        assert verdict == (similarity(" ".join(one), " ".join(other)) >= 0.8 - 1e-12), (one, other)
+
+
+def test_a_very_long_line_matches_its_copy_with_words_added_at_both_ends(spark):
+    line = prose(4, 100_000)
+    report = lines.line_report(documents(spark, [line, f"ne ri so {line} lu"]))
+    assert_same_rows(report.select("doc_id", "removed_lines"), [(0, []), (1, [0])])
+
+
 @pytest.mark.parametrize("n_forms", [0, 10**6, 10**11])
 def test_close_fingerprints_agree_under_some_mask_that_few_others_share(n_forms):
     masks = [mask % 2**64 for mask in lines.block_masks(n_forms, 3)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from classreel.llm.corpus import keyed_rows, keyed_texts, let, whole_text
 from classreel.llm.words import LOWER_ALPHANUMERIC, Words, lists, pieces
 from classreel.operators.skew import lookup
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 # A bitmap of the items' fingerprints keeps most others out of the join. It has at most 2 ** 27 bits, 16 MB; with a
 # benchmark that fills it, more fingerprints reach the join and the result is the same.
@@ -31,8 +31,9 @@ _MARKS = "n_words long, marks array<struct<width: long, fingerprint: long, start
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item, with all their columns. Texts without words stay."""
-    _, hits = _hits(docs, benchmark, window_words, gram_words)
-    contaminated = materialize(hits.select("doc").distinct(), "contaminated")
+    marked, item_windows = _fingerprinted(docs, benchmark, window_words, gram_words)
+    contaminated = materialize(_hits(marked, item_windows).select("doc").distinct(), "contaminated")
+    release(marked, item_windows)
     return keyed_rows(docs).join(contaminated, "doc", "anti").select("row.*")
 
 
@@ -45,12 +46,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     id that several items share is listed once; an item with a null id hits words but is not listed.
     ``gram_words`` affects only the cost.
     """
-    marked, hits = _hits(docs, benchmark, window_words, gram_words)
+    marked, item_windows = _fingerprinted(docs, benchmark, window_words, gram_words)
+    hits = materialize(_hits(marked, item_windows), "benchmark-hits")
     windows = F.collect_set(F.sequence("start", F.col("start") + F.col("width") - 1))
-    found = hits.groupBy("doc").agg(
-        F.sort_array(F.array_distinct(F.flatten(windows))).alias("words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    words = hits.groupBy("doc").agg(F.sort_array(F.array_distinct(F.flatten(windows))).alias("words"))
+    found = words.join(_items_hit(hits, item_windows), "doc", "left")
     rows = lookup(marked.select("doc", "n_words"), found, "doc", "left")
     hit_words = F.coalesce("words", F.array())
     return rows.select(
@@ -62,8 +62,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     )
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc`` and ``n_words``; and ``doc``, ``start``, ``width`` and ``item_id`` of every occurrence."""
+def _fingerprinted(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc``, ``n_words`` and ``marks``; and each ``window`` of an ``item_id`` by ``fingerprint``."""
     if window_words < 1 or gram_words < 1:
         raise ValueError("windows and k-grams need at least one word")
     items = _marked(benchmark.select("item_id", whole_text()), partial(_mark_items, window_words, gram_words))
@@ -72,11 +74,21 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words:
     )
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve(items, found["marks"]))
     marked = _marked(keyed_texts(docs), partial(_mark_documents, sorted(found["widths"]), gram_words, sieve))
-    marked = materialize(marked, "document-marks")
+    item_windows = materialize(_extended(items).drop("start").distinct(), "item-windows")
+    release(items)
+    return materialize(marked, "document-marks"), item_windows
+
+
+def _hits(marked: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The ``doc``, ``start`` and ``width`` of every occurrence of a ``window``, once however many items have it."""
+    shared = marked.select("doc", F.inline("marks")).join(item_windows, ["width", "fingerprint"], "semi")
+    return _extended(shared).join(item_windows, ["fingerprint", "window"], "semi").drop("fingerprint")
+
 
-    shared = marked.select("doc", F.inline("marks")).join(items, ["width", "fingerprint"], "semi")
-    item_windows = _extended(items).select("fingerprint", "window", "item_id").distinct()
-    return marked, _extended(shared).join(item_windows, ["fingerprint", "window"])
+def _items_hit(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each ``doc`` with its sorted ``item_ids``. A window meets its items once per document, not per occurrence."""
+    met = lookup(hits.select("doc", "window").distinct(), item_windows.select("window", "item_id"), "window")
+    return met.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _marked(texts: DataFrame, mark: partial) -> DataFrame:

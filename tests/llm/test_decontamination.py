@@ -48,6 +48,12 @@ def test_winnowing_misses_no_window_in_repetitive_text(spark, monkeypatch, large
     assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), list(brute_force(texts, item_texts, 7)))
 
 
+def test_a_preamble_of_all_items_that_a_document_keeps_repeating_is_not_paired_up(spark, large_table_plans):
+    preamble, many = "read the question below and then choose the best answer", 20_000
+    found = contamination(documents(spark, [f"{preamble} " * many, "clean"]), items(spark, [preamble] * many))
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(0, 10 * many, list(range(many))), (1, 0, [])])
+
+
 def test_only_contaminated_rows_are_dropped(spark, odd_corpus, odd_docs):
     kept = drop_contaminated(odd_docs, spark.read.parquet(f"{odd_corpus}/benchmark.parquet"))
     clean = [row[:1] for row in tuples(stated_in_sql(odd_corpus, "benchmark_overlap")) if not row[-1]]

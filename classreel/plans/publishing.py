@@ -9,21 +9,26 @@ from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
 from classreel.plans.ratings import store_ratings
 from classreel.plans.recommendations import store_recommendations
-from classreel.sources.documents import write_documents
+from classreel.sources.documents import Sink, write_documents
 
 __all__ = ["catalog_documents_export", "watch_next_from_catalog"]
 
 
-def catalog_documents_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_documents_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sink: Sink = Sink()
+) -> DataFrame:
     """Apply the waiting rating requests and export the catalog with its current ratings for a document database.
 
-    ``catalog_documents`` holds JSON Lines under the app's key names, with null fields left out.
+    ``catalog_documents`` holds JSON Lines under the app's key names, with null fields left out. Once they are stored
+    and their keys checked, the documents also go to the ``sink``.
     """
     outputs = Outputs(spark, output_dir)
     inputs = _up_to_date(input_dir, outputs)
     documents = catalog.attach_ratings(inputs.catalog.select("_id", *catalog.DOCUMENT_FIELDS), inputs.ratings)
     documents = documents.withColumnRenamed("published_at", "publishedAt")
-    return write_documents(documents, outputs["catalog_documents"], "json")
+    stored = write_documents(documents, outputs["catalog_documents"], "json")
+    sink.send(stored)
+    return stored
 
 
 def watch_next_from_catalog(

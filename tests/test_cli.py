@@ -1,5 +1,7 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from classreel import cli
@@ -28,6 +30,21 @@ def test_the_fields_of_a_grouped_setting_are_options(small_dir, tmp_path):
     assert len(list((tmp_path / "stream_rating_summary/checkpoint/commits").glob("[0-9]*"))) == 2
 
 
+def test_the_export_passes_writer_options_on_to_its_sink(spark, awkward_dir, tmp_path):
+    store, target = str(tmp_path / "store"), tmp_path / "target"
+    sink = ["--sink-format", "parquet", "--sink-options", json.dumps({"path": str(target), "compression": "gzip"})]
+    cli.main(["catalog_documents_export", "--input", awkward_dir, "--output", store, *sink])
+    assert list(target.glob("*.gz.parquet"))
+    assert_same_rows(spark.read.parquet(str(target)), Outputs(spark, store)["catalog_documents"].read())
+
+
+@pytest.mark.parametrize("sink", [["--sink-options", '{"path": "x"}'], ["--sink-format=json", "--sink-options=[]"]])
+def test_unusable_sink_options_are_refused_before_anything_is_written(awkward_dir, tmp_path, sink):
+    with pytest.raises(ValueError, match="sink_options"):
+        cli.main(["catalog_documents_export", "--input", awkward_dir, "--output", str(tmp_path), *sink])
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.JOBS)

@@ -40,7 +40,8 @@ class Version:
     properties: dict[str, Any]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return scan_files(spark, self.path, self.schema, self.file_format).select(self.schema.names)
+        quoted = ["`" + name.replace("`", "``") + "`" for name in self.schema.names]
+        return scan_files(spark, self.path, self.schema, self.file_format).select(quoted)
 
 
 class VersionedTable:

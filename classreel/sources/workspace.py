@@ -5,7 +5,7 @@ A written table cuts lineage, outlives any executor, and gives the next plan tru
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -49,13 +49,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like ``materialize`` for what ``step`` returns. The scratch folders that it makes on the way are removed."""
     path = scratch_folder(spark, label)
-    with _freeing_shuffle_files(spark):
-        rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _folders[table] = path
-    return table
+    with scratch_scope(spark):
+        return _store(step(), path)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -84,6 +85,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/checkpoints"
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with _freeing_shuffle_files(spark):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files as it ends, instead of at some later garbage collection."""

@@ -152,3 +152,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.scratch_folder(stand_in_session(master, None), "x")
+
+
+def test_a_step_leaves_only_its_result(spark, scratch_rows):
+    def step():
+        return workspace.materialize(spark.range(5), "working-table").where("id < 2")
+
+    assert_same_rows(workspace.materialize_step(spark, step, "result"), [(0,), (1,)])
+    assert list(scratch_rows().values()) == [2]
+
+
+def test_columns_may_have_dots_and_backticks_in_their_names(spark, table):
+    stored = table.write(spark.createDataFrame([(1, 2)], ["meta.url", "a`b"]))
+    assert stored.first().asDict() == {"meta.url": 1, "a`b": 2}

@@ -1,9 +1,10 @@
 """Line deduplication that also catches lines with small edits. It runs entirely in the JVM.
 
 Lines end at a line feed. A line's normal form is its words, runs of letters and digits, in lower case and joined by
-spaces. Two forms are linked if their SimHash fingerprints differ in at most ``max_distance`` bits and their edit
-similarity, 1 - Levenshtein distance / length of the longer, is at least ``min_similarity``. Of each connected group
-of lines, the first occurrence in the corpus stays, by ``doc_id`` and then by position.
+spaces, with zeros for its digits if it has only a few. Two forms are linked if their SimHash fingerprints differ in at
+most ``max_distance`` bits and their edit similarity, 1 - Levenshtein distance / length of the longer, is at least
+``min_similarity``. Of each connected group of lines, the first occurrence in the corpus stays, by ``doc_id`` and then
+by position.
 
 Text never travels with the search: lines are grouped and bucketed by hash, and only those that reach verification
 are fetched.
@@ -61,7 +62,7 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     """Every ``line`` that goes and the ``keeper`` that stays for it, each a struct of ``doc`` and ``line_no``."""
     if not 0 <= max_distance <= 8 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must lie between 0 and 8, and min_similarity between 0 and 1")
-    occurrences = materialize(_occurrences(docs), "lines").where("form IS NOT NULL")
+    occurrences = materialize(_occurrences(docs, min_similarity), "lines").where("form IS NOT NULL")
     forms = occurrences.groupBy("form", "fingerprint").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
     forms, found = materialize_and_measure(forms, "line-forms", forms=F.count("*"))
 
@@ -84,9 +85,19 @@ def block_masks(n_forms: int, max_distance: int) -> list[int]:
     return [_signed(sum(chosen)) for chosen in combinations(blocks, n_blocks - max_distance)]
 
 
-def line_words(line: Column) -> Column:
-    """The words of a line's normal form."""
-    return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
+def line_words(line: Column, min_similarity: float) -> Column:
+    """The words of a line's normal form.
+
+    A changed date or counter moves the fingerprint of a short line too far. So the digits 0-9 all count as 0 where
+    changing every one of them would still leave the line similar to itself. Rows of figures keep their digits.
+    """
+
+    def words(text: Column) -> Column:
+        return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+    allowed = _allowed_edits(F.length(F.array_join(words(line), " ")), min_similarity)
+    has_few_digits = line.rlike("[1-9]") & (F.regexp_count(line, F.lit("[0-9]")) <= allowed)
+    return words(F.when(has_few_digits, F.regexp_replace(line, "[1-9]", "0")).otherwise(line))
 
 
 def simhash(words: Column) -> Column:
@@ -111,7 +122,7 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
     distance computed whole, between the first and the last word that differ.
     """
     longer = F.greatest(F.length(F.array_join(left, " ")), F.length(F.array_join(right, " ")))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
 
     def replacement(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
@@ -129,6 +140,10 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
     return F.when(bound <= allowed, True).otherwise(let(shared_start(left, right), middles_are_close))
 
 
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
+    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
     """Whether ``allowed`` edits turn one list of words into the other.
 
@@ -169,10 +184,11 @@ def _cleaned(docs: DataFrame, max_distance: int, min_similarity: float) -> DataF
     return rows.select("row", F.coalesce("removed_lines", F.array()).alias("removed_lines"), text.alias("text"))
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
     """Every ``line`` with the hash of its normal ``form``, null if it has no word, and its ``fingerprint``."""
     lines = keyed_texts(docs).select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.select(F.struct("doc", "line_no").alias("line"), line_words(F.col("text")).alias("words"))
+    words = line_words(F.col("text"), min_similarity)
+    lines = lines.select(F.struct("doc", "line_no").alias("line"), words.alias("words"))
     form = F.when(F.size("words") > 0, F.xxhash64("words"))
     return lines.select("line", form.alias("form"), simhash(F.col("words")).alias("fingerprint"))
 
@@ -248,7 +264,8 @@ def _connect(docs: DataFrame, buckets: DataFrame, max_distance: int, min_similar
     pairs = materialize(_sorted_neighbours(buckets, max_distance), "line-pairs")
     crowded = buckets.where("is_crowded").select("bucket", F.inline("members"))
     wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).union(crowded.select("line"))
-    forms, fetched = materialize_and_measure(_fetch_forms(docs, wanted), "line-texts", lines=F.count("*"))
+    forms = _fetch_forms(docs, wanted, min_similarity)
+    forms, fetched = materialize_and_measure(forms, "line-texts", lines=F.count("*"))
 
     def verified(candidates: DataFrame) -> tuple[DataFrame, int]:
         both = candidates.join(forms.toDF("source", "left"), "source").join(forms.toDF("target", "right"), "target")
@@ -316,7 +333,7 @@ def _pairs_across(gaps: DataFrame, placed: DataFrame, nearest_only: bool) -> Dat
     return _distinct_pairs(met, "line", "partner")
 
 
-def _fetch_forms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _fetch_forms(docs: DataFrame, wanted: DataFrame, min_similarity: float) -> DataFrame:
     """The normal ``form`` of each wanted ``line``."""
     numbers = wanted.groupBy("line.doc").agg(F.collect_set("line.line_no").alias("numbers"))
     numbers, found = materialize_and_measure(numbers, "wanted-lines", lines=F.sum(F.size("numbers")))
@@ -326,7 +343,7 @@ def _fetch_forms(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     texts = keyed_texts(docs).join(broadcast_if_few(numbers, found["lines"] or 0), "doc")
     lines = texts.select("doc", F.inline(let(F.split("text", "\n"), chosen)))
-    form = F.array_join(line_words(F.col("text")), " ")
+    form = F.array_join(line_words(F.col("text"), min_similarity), " ")
     return lines.select(F.struct("doc", "line_no").alias("line"), form.alias("form")).dropDuplicates(["line"])
 
 

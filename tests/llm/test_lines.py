@@ -14,8 +14,14 @@ from tests.llm.corpora import CLASHING, bitwise_majority, documents, edited, gro
 from tests.support import assert_same_rows, tuples
 
 
-def normal_form(line):
-    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+def normal_form(line, min_similarity):
+    form = " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+    zeroed, n_digits = regex.subn("[0-9]", "0", form)
+    return zeroed if n_digits <= len(form) * (1 - min_similarity) + 1e-9 else form
+
+
+def lettered(number):
+    return "".join(chr(ord("a") + int(digit)) for digit in str(number))
 
 
 def fingerprint_of(form):
@@ -31,7 +37,7 @@ def similarity(one, other):
 
 def brute_force(rows, max_distance=3, min_similarity=0.8):
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
-    forms = {row: [normal_form(line) for line in (row[1] or "").split("\n")] for row in distinct}
+    forms = {row: [normal_form(line, min_similarity) for line in (row[1] or "").split("\n")] for row in distinct}
     prints = {form: fingerprint_of(form) for own in forms.values() for form in own if form}
     close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
     groups = groups_of(prints, (pair for pair in close if similarity(*pair) >= min_similarity - 1e-12))
@@ -54,7 +60,7 @@ def test_crowds_of_near_copies_and_of_reordered_words_form_exactly_the_groups_of
     monkeypatch.setattr(lines, "PIECE_LINES", 4)
     draw, line = random.Random(1), prose(1, 70)
     orders = [line, *(" ".join(draw.sample(line.split(), 70)) for _ in range(3))]
-    texts = [edited(draw.choice(orders), draw.randrange(70), f"w{n}") for n in range(120)]
+    texts = [edited(draw.choice(orders), draw.randrange(70), f"w{lettered(n)}") for n in range(120)]
     texts += [edited(text, draw.randrange(70), "two words") for text in texts[:40]]
     report = lines.line_report(documents(spark, texts)).withColumn("removed_lines", F.size("removed_lines"))
     expected = brute_force(list(enumerate(texts)))
@@ -70,6 +76,16 @@ def test_documents_keep_their_columns_and_go_only_if_they_lose_all_words(spark):
     assert set(tuples(cleaned.select(CLASHING))) == {tuple(f"own {name}" for name in CLASHING)}
 
 
+@pytest.mark.parametrize(("least", "removed"), [(0.8, [0, 2]), (1.0, [])])
+def test_boilerplate_goes_whatever_its_numbers_and_rows_of_figures_stay(spark, least, removed):
+    texts = [
+        "Copyright 2019 Example Press\n1999 12.5 408\nPage 3 of 9\nTotal: 1250",
+        "Copyright 2024 Example Press\n2001 77.3 961\nPage 4 of 7\nTotal: 9381",
+    ]
+    report = lines.line_report(documents(spark, texts), min_similarity=least)
+    assert_same_rows(report.select("doc_id", "removed_lines"), [(0, []), (1, removed)])
+
+
 def test_fingerprints_are_right_at_every_width_of_counter(spark):
     forms = [" ".join(f"w{n}" for n in range(size)) for size in (1, 2, 13, 14, 15, 253, 254, 255, 65_534, 65_535)]
     found = documents(spark, forms).select("doc_id", lines.simhash(F.split("text", " ")))

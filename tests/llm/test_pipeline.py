@@ -1,5 +1,7 @@
 """The whole way from documents to training blocks."""
 
+from functools import partial
+
 import corpus_pipeline
 import pyarrow.parquet as pq
 import pytest
@@ -62,6 +64,45 @@ def test_an_empty_corpus_gives_an_empty_mix_from_the_command_line(spark, empty_c
     assert blocks.num_rows == 0
 
 
+@pytest.fixture
+def stand_in_stages(monkeypatch):
+    """Three stages that only store what they get. Returns the names of those started, and a set of those to stop."""
+    started, stopping = [], set()
+
+    def stage(name, spark, docs, folder):
+        started.append(name)
+        working_table = materialize(docs, "working-table")
+        if name in stopping:
+            raise RuntimeError("stopped for the test")
+        return working_table
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    return started, stopping
+
+
+def test_a_run_leaves_only_its_result(spark, odd_corpus, stand_in_stages, scratch_rows):
+    corpus_pipeline.run(spark, odd_corpus)
+    assert list(scratch_rows().values()) == [len(odd_documents())]
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_it_was_in(spark, odd_corpus, odd_docs, stand_in_stages, tmp_path):
+    started, stopping = stand_in_stages
+    stopping.add("b")
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        corpus_pipeline.resume(spark, odd_corpus, str(tmp_path))
+    stopping.clear()
+    for _ in range(2):
+        assert_same_rows(corpus_pipeline.resume(spark, odd_corpus, str(tmp_path)), odd_docs.toArrow())
+    assert started == ["a", "b", "b", "c"]
+
+
+def test_stored_stages_are_not_used_once_the_input_has_changed(spark, stand_in_stages, tmp_path):
+    for rows in ([(1, "one", "a")], [(1, "one", "a"), (2, "two", "a")]):
+        folder = write_corpus(tmp_path, rows, odd_labels(), [])
+        kept = corpus_pipeline.resume(spark, folder, str(tmp_path / "stages"))
+        assert_same_rows(kept.select("doc_id", "text", "source"), rows)
+
+
 @pytest.mark.parametrize("query", [queries.substring_dedup, queries.exact_dedup, queries.source_mix])
 def test_an_operator_survives_lost_shuffle_output(spark, odd_corpus, large_table_plans, query):
     undisturbed = query(spark, odd_corpus).toArrow()

@@ -1,8 +1,8 @@
 """A quality filter that learns to rank documents from preferences (Bradley and Terry, 1952).
 
 A document's strength is a weighted sum of statistics of its whole text, and one document beats another with the
-logistic of the difference of their strengths. The weights minimise the logistic loss on pairs of a good and a bad
-document. That fixes only an order, so the threshold is a quantile of the strengths of the whole corpus.
+logistic of the difference of their strengths. The weights minimise the logistic loss on pairs: judged ones, or those
+of a good and a bad document. That fixes only an order, so the threshold is a quantile of the whole corpus' strengths.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from classreel.llm.corpus import whole_text
 from classreel.llm.logistic import fit_logistic, logit, sigmoid
-from classreel.operators.skew import lookup
+from classreel.operators.skew import lookup, top_k
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 # Scores are scaled so that the threshold has this value.
@@ -52,9 +52,10 @@ _MAX_STRENGTH = 128.0
 class Training:
     """How the model is fitted.
 
-    At most ``max_labelled`` labelled rows, chosen by hash, each meet ``opponents`` rows with the other label. The
-    weakest ``reject_share`` of the corpus falls below the threshold. If that is None, it is the share of the corpus
-    expected to be bad, judging each document by how often labelled ones of its strength are.
+    It learns from at most ``max_labelled`` labelled rows or judged pairs, chosen by hash. Each labelled row meets
+    ``opponents`` rows with the other label. The weakest ``reject_share`` of the corpus falls below the threshold. If
+    that is None, it is the share of the corpus expected to be bad, judging each document by how often labelled ones
+    of its strength are.
     """
 
     max_labelled: int = 20_000
@@ -98,6 +99,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: Training = Trai
     ``labels`` has ``doc_id`` and ``quality``, 1 or 0. Null labels and ids teach nothing, and an id with several
     labels takes their majority, or none on a tie. Without both a good and a bad example every document passes. A
     score depends on the text alone, so equal texts tie and pass or fail together; null counts as empty.
+
+    ``labels`` without ``quality`` are judged pairs of a ``winner_id`` and a ``loser_id``; see ``fit_to_preferences``.
     """
     measured = _measured(docs)
     scored = measured.withColumn("score", fit_quality_model(measured, labels, training).score(F.col("features")))
@@ -106,9 +109,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
 def fit_quality_model(measured: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
     """Learn the weights from a sample of the labelled rows of ``measured``, and the threshold from all its rows."""
+    if "quality" not in labels.columns:
+        return fit_to_preferences(measured, labels, training)
     features, is_good = _labelled_sample(measured, labels, training)
     if is_good.all() or not is_good.any():
-        return QualityModel((0.0,) * features.shape[1], threshold=-1.0)
+        return _passing_all(features)
     winners, losers = preference_pairs(is_good, training)
     weights = fit_logistic(features[winners] - features[losers], np.ones(len(winners)), training.penalty)
     ranker = QualityModel(tuple(weights.tolist()))
@@ -123,6 +128,31 @@ def fit_quality_model(measured: DataFrame, labels: DataFrame, training: Training
     return QualityModel(ranker.weights, quantile_threshold(strengths, counts, share))
 
 
+def fit_to_preferences(measured: DataFrame, preferences: DataFrame, training: Training) -> QualityModel:
+    """Learn from judgements that a ``winner_id`` is better than a ``loser_id``, such as those of human raters.
+
+    They do not tell how much of the corpus is bad, so ``reject_share`` must be set. A pair that was judged several
+    times counts once, with each side's share of the wins. Pairs with a null, unknown or twice the same id teach
+    nothing, one text stands for an id that has several, and if nothing is learned every document passes.
+    """
+    if training.reject_share is None:
+        raise ValueError("judged pairs fix only an order, so reject_share must be set")
+    pair = [F.least("winner_id", "loser_id").alias("one"), F.greatest("winner_id", "loser_id").alias("other")]
+    won = F.avg(F.expr("double(winner_id < loser_id)")).alias("target")
+    matches = preferences.where("winner_id != loser_id").groupBy(pair).agg(won)
+    players = top_k(measured, "doc_id", ["features"], 1).select("doc_id", "features")
+    matches = lookup(lookup(matches, players.toDF("one", "own"), "one"), players.toDF("other", "opposed"), "other")
+    lead = F.zip_with("own", "opposed", lambda own, opposed: own - opposed).alias("features")
+    draw = F.xxhash64(F.lit(training.seed), "one", "other").alias("draw")
+    leads, wins = _sample(matches.select(draw, lead, "target"), training.max_labelled)
+
+    ranker = QualityModel(tuple(fit_logistic(leads, wins, training.penalty).tolist()))
+    if not any(ranker.weights):
+        return _passing_all(leads)
+    strengths, counts = _histogram(measured, ranker.strength(F.col("features")))
+    return QualityModel(ranker.weights, quantile_threshold(strengths, counts, training.reject_share))
+
+
 def preference_pairs(is_good: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The winners and losers of matches in which every row meets random rows with the other label."""
     draw = np.random.default_rng(training.seed)
@@ -174,17 +204,27 @@ def _measured(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", text_features(whole_text()).alias("features")), "text-features")
 
 
+def _passing_all(features: np.ndarray) -> QualityModel:
+    return QualityModel((0.0,) * features.shape[1], threshold=-1.0)
+
+
 def _labelled_sample(measured: DataFrame, labels: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The features of at most ``max_labelled`` labelled rows in a fixed order, and which of them are good."""
     grades = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("grade")).where("grade != 0.5")
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "features").alias("draw")
-    labelled = lookup(measured, grades, "doc_id").select(draw, "features", F.expr("grade > 0.5 AS is_good"))
-    labelled, found = materialize_and_measure(labelled, "labelled", rows=F.count("*"))
-    chosen = labelled.where(F.pmod("draw", F.lit(max(found["rows"], 1))) < training.max_labelled)
-    sample = chosen.orderBy("draw").limit(training.max_labelled).toArrow()
-    release(labelled)
+    labelled = lookup(measured, grades, "doc_id").select(draw, "features", F.expr("grade > 0.5 AS target"))
+    features, is_good = _sample(labelled, training.max_labelled)
+    return features, is_good.astype(bool)
+
+
+def _sample(examples: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and ``target`` of at most ``max_rows`` examples, chosen and ordered by their ``draw``."""
+    examples, found = materialize_and_measure(examples, "examples", rows=F.count("*"))
+    chosen = examples.where(F.pmod("draw", F.lit(max(found["rows"], 1))) < max_rows)
+    sample = chosen.orderBy("draw").limit(max_rows).toArrow()
+    release(examples)
     features = sample["features"].combine_chunks().flatten().to_numpy().astype(float)
-    return features.reshape(-1, len(_statistics(b""))), sample["is_good"].to_numpy().astype(bool)
+    return features.reshape(-1, len(_statistics(b""))), sample["target"].to_numpy()
 
 
 def _histogram(measured: DataFrame, strength: Column) -> tuple[np.ndarray, np.ndarray]:

@@ -50,6 +50,29 @@ def test_without_a_bad_example_everything_passes(spark):
     assert_same_rows(quality.drop_low_quality(docs, labels), docs)
 
 
+def judged(spark, pairs):
+    return spark.createDataFrame(pairs, "winner_id long, loser_id long")
+
+
+def test_judged_pairs_rank_documents_that_nobody_judged(spark):
+    texts = [prose(n, 80) for n in range(15)] + [prose(n, 80).upper().replace(" ", "!! ") for n in range(15, 20)]
+    pairs = [(good, bad) for good in range(10) for bad in (15, 16, 17)]
+    pairs += [(0, 15)] * 8 + [(15, 0), (1, 1), (None, 2), (3, None), (99, 4)]
+    kept = quality.drop_low_quality(documents(spark, texts), judged(spark, pairs), quality.Training(reject_share=0.25))
+    assert_same_rows(kept.select("doc_id"), [(n,) for n in range(15)])
+
+
+@pytest.mark.parametrize("pairs", [[], [(100, 200), (200, 100)]])
+def test_everything_passes_if_the_judges_teach_nothing(spark, odd_docs, pairs):
+    kept = quality.drop_low_quality(odd_docs, judged(spark, pairs), quality.Training(reject_share=0.9))
+    assert_same_rows(kept, odd_docs)
+
+
+def test_judged_pairs_need_a_share_to_reject(spark, odd_docs):
+    with pytest.raises(ValueError, match="reject_share"):
+        quality.quality_scores(odd_docs, judged(spark, [(100, 200)]))
+
+
 def test_strengths_are_recovered_from_noisy_preferences():
     draw, weights = np.random.default_rng(1), np.array([2.0, -1.0, 0.0])
     differences = draw.normal(size=(20_000, 3))

@@ -27,7 +27,7 @@ def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages of 35 words or more, and a digest of the rest."""
-    cleaned = substrings.remove_repeated_passages(_documents(spark, input_dir), window_words=35)
+    cleaned = substrings.passage_report(_documents(spark, input_dir), window_words=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

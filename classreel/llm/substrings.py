@@ -13,15 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from classreel.llm.corpus import whole_text
+from classreel.llm.corpus import keyed_rows, keyed_texts, let, whole_text, with_text
 from classreel.llm.tallies import BLOCKS, CHUNK_BYTES, Tally, deal_chunks
 from classreel.llm.words import UNCHANGED, Words, lists, stirred
+from classreel.sources.workspace import materialize
 
 SKETCH_DEPTH = 2
 _ROW_BITS = (SKETCH_DEPTH - 1).bit_length()
+_CUTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text binary, n_suspects long"
+_BLANKS = r"\x20\x09-\x0D"
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,20 @@ class CountMin:
         return self.count(hashes).joined(merged).reshape(SKETCH_DEPTH, -1).min(axis=0)
 
 
-def remove_repeated_passages(
+def remove_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
+    """``docs`` without the words that ``passage_report`` finds repeated, each with the whitespace that follows it.
+
+    All other whitespace stays, so a text without such a passage does not change, and null stays null. All rows and
+    columns stay too, even if no word is left, and ``n_chars``, if there is one, follows a changed text.
+    """
+    report = passage_report(keyed_texts(docs).withColumnRenamed("doc", "doc_id"), window_words)
+    cuts = report.where("n_removed > 0").selectExpr("doc_id AS doc", "removed").distinct()
+    rows, text = keyed_rows(docs).join(materialize(cuts, "removed-passages"), "doc", "left"), F.col("row.text")
+    rows = rows.withColumn("text", F.when(F.isnull("removed"), text).otherwise(_without_spans(text, F.col("removed"))))
+    return rows.select(F.inline(F.array(with_text(docs, F.col("text")))))
+
+
+def passage_report(
     docs: DataFrame, window_words: int = 35, width_bits: int | None = None, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Cut every word inside a window of ``window_words`` words that also starts anywhere else in the input.
@@ -88,14 +105,23 @@ def remove_repeated_passages(
     merged = table.totals(chunks.applyInArrow(count_in_sketch, BLOCKS))
     exact = table.totals(chunks.cogroup(merged.groupBy("part")).applyInArrow(count_suspects, BLOCKS))
     totals = merged.withColumn("is_exact", F.lit(False)).union(exact.withColumn("is_exact", F.lit(True)))
-    schema = (
-        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, "
-        "removed array<struct<start: long, end: long>>, text binary, n_suspects long"
-    )
+    schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_CUTS)])
     cleaned = chunks.cogroup(totals.groupBy("part")).applyInArrow(cut, schema)
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
+def _without_spans(text: Column, spans: Column) -> Column:
+    """A text without some ascending ``spans`` of its words."""
+
+    def rest(words: Column) -> Column:
+        begins, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
+        kept = F.zip_with(begins, ends, lambda begin, end: F.slice(words, begin + 1, end - begin))
+        return F.array_join(F.flatten(kept), "")
+
+    spaced_words = F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]+[{_BLANKS}]*"), 0)
+    return F.concat(F.regexp_extract(text, rf"\A[{_BLANKS}]*", 0), let(spaced_words, rest))
+
+
 def _without_windows(words: Words, starts: np.ndarray, width: int) -> dict[str, np.ndarray | pa.Array]:
     """Per text, what is left and what is lost if the windows at the ascending ``starts`` go."""
     owners, n_texts = words.owners()[starts], len(words.firsts) - 1

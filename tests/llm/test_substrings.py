@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 
 from classreel.llm import queries, tallies
-from classreel.llm.substrings import remove_repeated_passages
-from tests.llm.corpora import documents, prose, stated_in_sql
+from classreel.llm.substrings import passage_report, remove_repeated_passages
+from tests.llm.corpora import blank_separated, documents, prose, stated_in_sql
 from tests.support import assert_same_rows, executed_plan, tuples
 
 
@@ -26,7 +26,7 @@ def test_the_cuts_agree_with_sql(spark, corpus):
 
 def test_every_occurrence_goes_and_no_window_spans_two_texts(spark):
     texts = ["x a b c y", "a  b\nc", "q r q r q z", "A b c", "y a", None]
-    cleaned = remove_repeated_passages(documents(spark, texts), window_words=3).drop("n_suspects")
+    cleaned = passage_report(documents(spark, texts), window_words=3).drop("n_suspects")
     assert_same_rows(
         cleaned,
         [(0, 5, 3, [(1, 4)], "x y"), (1, 3, 3, [(0, 3)], ""), (2, 6, 5, [(0, 5)], "z")]
@@ -34,17 +34,34 @@ def test_every_occurrence_goes_and_no_window_spans_two_texts(spark):
     )
 
 
+def test_cleaned_documents_keep_their_line_breaks_and_indentation(spark):
+    texts = [" x\n\na b c\n  y\tz\n", "a  b\nc", "p\nq a b c r\ns a b c", "left  as\r\nit is ", None]
+    cleaned = remove_repeated_passages(documents(spark, texts), window_words=3)
+    expected = [(0, " x\n\ny\tz\n", 8), (1, "", 0), (2, "p\nq r\ns ", 8), (3, texts[3], 16), (4, None, None)]
+    assert_same_rows(cleaned.select("doc_id", "text", "n_chars"), expected)
+
+
+def test_cleaned_documents_have_all_their_columns_and_the_words_of_the_report(spark, corpus):
+    def words(rows):
+        return [(doc_id, " ".join(blank_separated(text))) for doc_id, text in tuples(rows.select(["doc_id", "text"]))]
+
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    cleaned = remove_repeated_passages(docs).toArrow()
+    assert_same_rows(cleaned.drop_columns(["text", "n_chars"]), docs.drop("text", "n_chars"))
+    assert Counter(words(cleaned)) == Counter(words(passage_report(docs)))
+
+
 @pytest.mark.parametrize(("width_bits", "fan"), [(3, 512), (12, 3)])
 def test_neither_a_crowded_sketch_nor_several_hops_change_the_cuts(spark, monkeypatch, width_bits, fan):
     monkeypatch.setattr(tallies, "MAX_FAN", fan)
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcdefgh", k=draw.randrange(60))) for _ in range(80)]
-    cleaned = remove_repeated_passages(documents(spark, texts), 5, width_bits)
+    cleaned = passage_report(documents(spark, texts), 5, width_bits)
     assert_same_rows(cleaned.select("doc_id", "n_removed", "text"), list(brute_force(texts, 5)))
 
 
 def test_the_sketch_rules_out_nearly_all_unique_windows_and_text_is_shuffled_once(spark, small_dir):
-    unique = remove_repeated_passages(documents(spark, [prose(n, 500) for n in range(40)]), chunk_bytes=8_000)
+    unique = passage_report(documents(spark, [prose(n, 500) for n in range(40)]), chunk_bytes=8_000)
     assert sum(count for (count,) in tuples(unique.select("n_suspects"))) < 0.05 * 40 * 466
     plan = executed_plan(queries.substring_dedup(spark, small_dir)).partition("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1 and "Broadcast" not in plan

@@ -52,14 +52,14 @@ _USUAL_FORMS = {
     "phone": r"(\+[0-9]{1,3} ?)?(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
     "iban": r"[A-Z]{2}[0-9]{2}( ?[A-Z0-9]{4}){3,}.*",
     "national_id": r".+",
-    "secret": r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[\w+=.-]{16,}|[A-Z0-9]{20}",
+    "secret": r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[\w+=.-]{16,}|[A-Z0-9]{20}|[\w+/]{40}|-----BEGIN (?s:.+)",
     "address": r"[1-9][0-9]{0,3}[a-z]? \w+ (\w+ )?(Street|Road|Avenue|Lane|Drive|Boulevard)",
 }
 # How values of a kind begin: card networks, countries with IBANs, and services' keys.
 _KNOWN_PREFIXES = {
     "card": ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65"),
     "iban": tuple("AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT RO SE".split()),
-    "secret": KEY_PREFIXES,
+    "secret": (*KEY_PREFIXES, "-----BEGIN"),
 }
 # Words that announce each kind, and words that announce a number of no personal meaning.
 _CUES = {

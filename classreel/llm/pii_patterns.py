@@ -26,6 +26,8 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _EMAIL_FROM_RUN_START = re.compile(f"(?<!{_LOCAL_PART}){_EMAIL.pattern}")
 _DIGITS = tuple(string.digits)
+_BASE64 = r"""[A-Za-z0-9+][A-Za-z0-9+/]{19,}+={0,2}+(?=\.?(?![^\s"',;]))"""
+_KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----"
 _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]++"
 
 
@@ -62,7 +64,8 @@ _CANDIDATES: list[tuple[str, tuple[str, ...], re.Pattern]] = [
         ("phone", _DIGITS, r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9]{2})[0-9]{1,4}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4}\b"),
         ("iban", _DIGITS, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
         ("national_id", _DIGITS, r"[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{6}[0-9]{2}[A-Z][0-9]{2}[A-Z][0-9]{3}[A-Z]"),
-        ("secret", ("=", ":"), r"""[=:](?<=[\w "'].) ?["']?(?P<value>[^\s"',;/]{8,}+)"""),
+        ("secret", ("=", ":"), rf"""[=:](?<=[\w "'].) ?["']?(?P<value>{_BASE64}|[^\s"',;/]{{8,}}+)"""),
+        ("secret", ("PRIVATE KEY",), f"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"),
         ("secret", KEY_PREFIXES, rf"(?:{'|'.join(KEY_PREFIXES)})[A-Za-z0-9_-]{{16,}}+(?:\.[A-Za-z0-9_-]+)*"),
         ("name", (" ",), rf"{_CAPITAL}(?<!\w.)({_SMALL})(?= (?!.\1\b)(?P<rest>{_CAPITAL}{_SMALL})\b)"),
         ("name", ("Mr", "Ms", "Dr", "Prof"), rf"(?:Mrs?|Ms|Dr|Prof)\.? (?P<value>{_CAPITAL}{_SMALL})\b(?! {_CAPITAL})"),

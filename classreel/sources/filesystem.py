@@ -25,6 +25,10 @@ class FileSystem:
         listing = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def signature(self, path: str) -> list[int]:
         """Numbers that change when a file, or the set of files in a folder, does; none if nothing is there."""
         if not self.exists(path):

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -33,7 +34,7 @@ class Feed:
 
     With ``arrivals_dir``, the Parquet files that land there are read in place, oldest first: every ``interval``
     (such as ``1 minute``) until the job is stopped, or without an interval until none is left. Otherwise the job's
-    input table is worked off as a backlog, in order of arrival and in at least ``batches`` batches.
+    input table is worked off as a backlog in about ``batches`` batches, or in more if it is very large.
     """
 
     batches: int = 3
@@ -41,11 +42,24 @@ class Feed:
     interval: str | None = None
 
     def __post_init__(self) -> None:
+        if self.batches < 1:
+            raise ValueError(f"a backlog needs at least one batch, not {self.batches}")
         if self.interval and not self.arrivals_dir:
             raise ValueError("a stream can keep running only on a folder of arriving files")
 
-    def run(self, inputs: Inputs, table: str, outputs: Outputs, keep: Keeper, routes: Sequence[str] = ()) -> None:
-        """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of some ``routes``."""
+    def run(
+        self,
+        inputs: Inputs,
+        table: str,
+        outputs: Outputs,
+        keep: Keeper,
+        routes: Sequence[str] = (),
+        in_order: bool = True,
+    ) -> None:
+        """Run the stream that ``keep`` builds over the rows of ``table``, or over its requests of some ``routes``.
+
+        A stream that does not need its backlog ``in_order`` of arrival gets it faster.
+        """
 
         def of_route(rows: DataFrame) -> DataFrame:
             return rows.where(F.col("route").isin(*routes)) if routes else rows
@@ -56,7 +70,7 @@ class Feed:
             keep(of_route(arrivals)).trigger(**trigger).start().awaitTermination()
         else:
             backlog = inputs.vote_log if table == "vote_log" else inputs[table]
-            replay(of_route(backlog), schemas.ARRIVAL_ORDER[table], outputs, keep, self.batches)
+            replay(of_route(backlog), schemas.ARRIVAL_ORDER[table], outputs, keep, self.batches, in_order)
 
 
 def for_each_batch(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], Any]) -> DataStreamWriter:
@@ -72,33 +86,45 @@ def for_each_batch(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFr
     return stream.writeStream.option("checkpointLocation", f"{outputs.folder}/checkpoint").foreachBatch(handle_in_scope)
 
 
-def replay(rows: DataFrame, order: str, outputs: Outputs, keep: Keeper, batches: int) -> None:
-    """Run the stream that ``keep`` builds over all ``rows`` that it has not received yet, in the unique ``order``.
+def replay(rows: DataFrame, order: str, outputs: Outputs, keep: Keeper, batches: int, in_order: bool = True) -> None:
+    """Run the stream that ``keep`` builds over all ``rows``, numbered in ``order``, that it has not received yet.
 
-    A file source orders batches but not the files within a delivery, so each delivery to the ``inbox`` is processed
-    to its end before the next one is made. Afterwards only the rows' numbers are kept, in ``delivered``. They are
+    A file source orders batches but not the files within a delivery. So to go ``in_order``, each delivery to the
+    ``inbox`` is processed to its end before the next one is made. Otherwise there is one delivery, which a single
+    query takes in batches of equal size. Afterwards only the rows' numbers are kept, in ``delivered``. They are
     compared one by one, so a row that turns up behind higher numbers is delivered like any other.
     """
     spark, inbox, outbox = outputs.spark, f"{outputs.folder}/inbox", f"{outputs.folder}/outbox-{uuid4().hex}"
     files, delivered = FileSystem(spark, inbox), outputs["delivered"]
     files.make_folder(inbox)
-    writer = keep(_file_stream(spark, inbox, rows.schema)).trigger(availableNow=True)
+
+    @cache
+    def writer(batch_bytes: int | None) -> DataStreamWriter:
+        return keep(_file_stream(spark, inbox, rows.schema, batch_bytes)).trigger(availableNow=True)
+
+    def work_off(folder: str) -> None:
+        batch_bytes = None if in_order else min(math.ceil(files.size(folder) / batches), MAX_BATCH_BYTES)
+        writer(batch_bytes).start().awaitTermination()
 
     def numbers_in(folders: list[str]) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(*folders).select(order)
 
     received = [delivered.read_all()] if delivered.latest() else []
     if left_over := [f"{inbox}/{name}" for name in files.names_in(inbox)]:
-        writer.start().awaitTermination()
+        work_off(inbox)
         received.append(numbers_in(left_over))
     if received:
         rows = rows.join(union_all(received), order, "anti")
     try:
-        made = []
-        for delivery in _cut_deliveries(rows, order, outbox, batches, is_first=not received):
+        made, deliveries = [], (_cut_ranges if in_order else _deal_files)(rows, order, f"{outbox}/rows", batches)
+        if not deliveries and not received:
+            # One empty batch makes a new stream create its tables.
+            deliveries = [f"{outbox}/empty"]
+            rows.limit(0).write.parquet(deliveries[0])
+        for delivery in deliveries:
             made.append(f"{inbox}/{uuid4().hex}")
             files.rename(delivery, made[-1])
-            writer.start().awaitTermination()
+            work_off(made[-1])
     finally:
         files.remove_folder(outbox)
     if made:
@@ -114,19 +140,24 @@ def _file_stream(spark: SparkSession, folder: str, schema: StructType, batch_byt
     return reader.schema(schema).parquet(folder)
 
 
-def _cut_deliveries(rows: DataFrame, order: str, folder: str, batches: int, is_first: bool) -> list[str]:
+def _deal_files(rows: DataFrame, order: str, folder: str, batches: int) -> list[str]:
+    """Write ``rows`` without a shuffle as one delivery with files enough for all batches; none if there is no row."""
+    return [folder] if _write_parts(rows.withColumn("part", F.pmod(F.xxhash64(order), F.lit(batches))), folder) else []
+
+
+def _cut_ranges(rows: DataFrame, order: str, folder: str, batches: int) -> list[str]:
     """Write ``rows`` in one pass as consecutive ranges of ``order`` of similar size, and return their folders."""
     shares = ", ".join(str(step / _QUANTILES) for step in range(_QUANTILES))
     row_count, quantiles = rows.selectExpr("count(*)", f"percentile_approx({order}, array({shares}))").first()
     if row_count == 0:
-        if not is_first:
-            return []
-        # One empty batch makes a new stream create its tables.
-        rows.write.parquet(folder)
-        return [folder]
+        return []
     batches = max(batches, math.ceil(row_count / MAX_BATCH_ROWS))
     cuts = [quantiles[_QUANTILES * step // batches] for step in range(batches)]
     parts = with_range_number(rows, order, cuts, "part").withColumn("part", F.lpad("part", 10, "0"))
-    parts.write.partitionBy("part").parquet(folder)
+    return _write_parts(parts, folder)
+
+
+def _write_parts(rows: DataFrame, folder: str) -> list[str]:
+    rows.write.partitionBy("part").parquet(folder)
     names = FileSystem(rows.sparkSession, folder).names_in(folder)
     return [f"{folder}/{name}" for name in names if name.startswith("part=")]

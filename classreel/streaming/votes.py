@@ -23,7 +23,7 @@ def stream_rating_summary(
     """Keep each talk's plain mean and vote count current as the vote log grows."""
     inputs = Inputs(spark, input_dir, check_columns=True)
     outputs = Outputs(spark, output_dir).section("stream_rating_summary")
-    feed.run(inputs, "vote_log", outputs, lambda log: keep_rating_summary(log, outputs))
+    feed.run(inputs, "vote_log", outputs, lambda log: keep_rating_summary(log, outputs), in_order=False)
     return rating_summaries(outputs).read()
 
 
@@ -33,7 +33,7 @@ def stream_subject_daily_votes(
     """Keep daily vote counts and mean ratings per school subject current, correcting earlier days for late votes."""
     inputs = Inputs(spark, input_dir, check_columns=True)
     outputs = Outputs(spark, output_dir).section("stream_subject_daily_votes")
-    feed.run(inputs, "vote_log", outputs, lambda log: keep_subject_days(log, inputs.subjects, outputs))
+    feed.run(inputs, "vote_log", outputs, lambda log: keep_subject_days(log, inputs.subjects, outputs), in_order=False)
     return outputs["subject_daily_votes"].read().drop("rating_sum")
 
 

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from classreel.sources import bucketed
 from classreel.sources.versioned import VersionedTable
@@ -58,6 +59,19 @@ def test_rows_that_turn_up_behind_higher_numbers_are_taken_in(spark, awkward_dir
     assert not list((output / job.__name__).glob("*box*/*"))
 
 
+@pytest.mark.parametrize("job", [votes.stream_rating_summary, votes.stream_subject_daily_votes])
+def test_a_backlog_of_votes_takes_one_query_with_several_batches(spark, awkward_dir, tmp_path, monkeypatch, job):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path), Feed(batches=3)), defined(awkward_dir, job.__name__))
+    assert [query.lastProgress.batchId for query in queries] == [2]
+
+
 def every_other_row(folder, name, target):
     tables = read_tables(folder)
     return write_tables(target, **tables | {name: tables[name][::-2]})

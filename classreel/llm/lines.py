@@ -11,8 +11,6 @@ are fetched.
 """
 
 import math
-from collections.abc import Iterable
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +22,8 @@ from classreel.operators.skew import lookup, spread, top_k
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# Words and the spaces between them. Splitting such phrases is much faster than matching every word by itself.
+_PHRASE = r"(?:[a-z ]+|[\p{L}\p{M}\p{N}])++"
 # At first a line is compared with this many lines that follow it in each of its buckets, sorted by fingerprint.
 NEIGHBOURS = 2
 # A larger bucket is salted into pieces of about this many lines for that comparison.
@@ -32,7 +32,9 @@ PIECE_LINES = 64
 _SPARE_KEY_BITS = 4
 # Long lines are first compared in sections of about this many words, the shortest sections first.
 _SECTION_WORDS = (32, 256, 2_048, 16_384)
-_SIGN_BIT = -(1 << 63)
+# So many hashes can be counted in sixteen 4-bit counters without reaching the sign bit of the long that holds them.
+_RUN = 7
+_HALVES = 1 << 32 | 1
 
 
 def remove_repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
@@ -68,7 +70,9 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
 
     buckets = _buckets(forms, block_masks(found["forms"], max_distance), max_distance)
     groups = _connect(docs, buckets, max_distance, min_similarity)
-    shared = forms.join(groups, "line", "left").where("copies > 1 OR keeper IS NOT NULL")
+    # Spark sorts by a number much faster than by a struct.
+    forms, groups = (table.withColumn("line_hash", F.xxhash64("line")) for table in (forms, groups))
+    shared = forms.join(groups, ["line_hash", "line"], "left").where("copies > 1 OR keeper IS NOT NULL")
     keepers = shared.select("form", "fingerprint", F.coalesce("keeper", "line").alias("keeper"))
     return lookup(occurrences, keepers, ["form", "fingerprint"]).where("line != keeper").select("line", "keeper")
 
@@ -93,25 +97,44 @@ def line_words(line: Column, min_similarity: float) -> Column:
     """
 
     def words(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+        phrases = F.regexp_extract_all(F.lower(text), F.lit(_PHRASE), 0)
+        return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
     allowed = _allowed_edits(F.length(F.array_join(words(line), " ")), min_similarity)
     has_few_digits = line.rlike("[1-9]") & (F.regexp_count(line, F.lit("[0-9]")) <= allowed)
     return words(F.when(has_few_digits, F.regexp_replace(line, "[1-9]", "0")).otherwise(line))
 
 
-def simhash(words: Column) -> Column:
-    """The bits that are set in more than half of the hashes of the distinct ``words``.
+def simhashes(lines: DataFrame) -> DataFrame:
+    """Replace ``words`` by a ``fingerprint``: the bits that are set in more than half of the distinct words' hashes.
 
-    Counting a word once keeps the commonest words from drawing all long lines towards one fingerprint.
+    Counting a word once keeps the commonest words from drawing all long lines towards one fingerprint. The other
+    columns must tell different lines apart; wholly repeated rows may come back as one.
+
+    Bits are counted by an aggregation, which Spark compiles, unlike a fold over the array. A long holds counters side
+    by side: sixteen for a run of hashes, and two for a whole line. Only one row per line is shuffled.
     """
+    keys = lines.drop("words").columns
+    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    # Copies of a row are summed task by task, so that even billions of them do not overflow a counter.
+    runs = lines.select(*keys, hashes.alias("hashes")).withColumn("task", F.spark_partition_id())
+    runs = runs.selectExpr("*", f"explode(sequence(0, size(hashes), {_RUN})) AS at")
+    runs = runs.selectExpr("*", *(f"coalesce(get(hashes, at + {n}), 0L) AS hash{n}" for n in range(_RUN)))
+
+    def of_run(first_bit: int) -> str:
+        every_fourth = (f"(shiftright(hash{n}, {first_bit}) & {int('1' * 16, 16)}L)" for n in range(_RUN))
+        return f"{' + '.join(every_fourth)} AS run{first_bit}"
 
-    def majority(hashes: Column) -> Column:
-        runs = F.transform(F.sequence(F.lit(0), F.size(hashes), F.lit(15)), lambda at: F.slice(hashes, at + 1, 15))
-        n = F.size(hashes)
-        return let(runs, lambda bound: F.when(n < 255, _majority(bound, n, 8)).otherwise(_majority(bound, n, 32)))
+    def of_line(bit: int) -> Column:
+        return F.expr(f"sum(shiftright(run{bit % 4}, {bit - bit % 4}) & {15 * _HALVES}L) AS total{bit}")
 
-    return let(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), majority)
+    def majorities(bit: int) -> str:
+        return f"shiftleft(shiftright(total{bit} + lift, 30) & {_HALVES}L, {bit})"
+
+    # Adding this carries just a majority into a counter's bit 30. Comparing all 64 is too much code for the JIT.
+    lift = F.expr(f"({2**30 - 1} - sum(least(size(hashes) - at, {_RUN})) DIV 2) * {_HALVES}L AS lift")
+    totals = runs.selectExpr("*", *map(of_run, range(4))).groupBy(*keys, "task").agg(lift, *map(of_line, range(32)))
+    return totals.selectExpr(*keys, f"{' | '.join(map(majorities, range(32)))} AS fingerprint")
 
 
 def similar(left: Column, right: Column, min_similarity: float) -> Column:
@@ -136,7 +159,8 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
         middles = F.array(*(F.slice(words, start + 1, F.size(words) - start - end) for words in (left, right)))
         return let(middles, lambda two: _within_edits(two[0], two[1], allowed))
 
-    bound = F.aggregate(F.zip_with(left, right, replacement), F.lit(0), lambda total, cost: total + cost)
+    costs = F.array_remove(F.zip_with(left, right, replacement), 0)
+    bound = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
     return F.when(bound <= allowed, True).otherwise(let(shared_start(left, right), middles_are_close))
 
 
@@ -190,33 +214,7 @@ def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
     words = line_words(F.col("text"), min_similarity)
     lines = lines.select(F.struct("doc", "line_no").alias("line"), words.alias("words"))
     form = F.when(F.size("words") > 0, F.xxhash64("words"))
-    return lines.select("line", form.alias("form"), simhash(F.col("words")).alias("fingerprint"))
-
-
-def _majority(runs: Column, n_hashes: Column, width: int) -> Column:
-    """The bitwise majority of fewer than ``2 ** width - 1`` hashes, which come in ``runs`` of at most 15.
-
-    A long holds many counters side by side: of 4 bits for one run, then of ``width`` bits for all runs. The wide ones
-    start so high that just a majority carries into their top bit.
-    """
-    ones = sum(1 << bit for bit in range(0, 64, width))
-    start = (2 ** (width - 1) - 1 - F.shiftright(n_hashes, 1)).cast("long") * ones
-
-    def summed(values: Column, shift: int, mask: int, start: Column) -> Column:
-        # The sign bit is flipped meanwhile, which keeps the sum from overflowing.
-        sums = F.aggregate(values, start + _SIGN_BIT, lambda sums, x: sums + F.shiftright(x, shift).bitwiseAND(mask))
-        return sums.bitwiseXOR(_SIGN_BIT)
-
-    def every_fourth_bit(first: int) -> Column:
-        def decided(counts: Column) -> Column:
-            wide = {shift: summed(counts, shift, 15 * ones, start) for shift in range(0, width, 4)}
-            tops = {shift: F.shiftright(each, width - 1).bitwiseAND(ones) for shift, each in wide.items()}
-            return _any_bits(F.shiftleft(top, first + shift) for shift, top in tops.items())
-
-        nibbles, zero = int("1" * 16, 16), F.lit(0).cast("long")
-        return let(F.transform(runs, lambda run: summed(run, first, nibbles, zero)), decided)
-
-    return _any_bits(map(every_fourth_bit, range(4)))
+    return simhashes(lines.select("line", form.alias("form"), "words"))
 
 
 def _buckets(forms: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
@@ -355,9 +353,5 @@ def _distance(one: Column, other: Column) -> Column:
     return F.bit_count(one.bitwiseXOR(other))
 
 
-def _any_bits(values: Iterable[Column]) -> Column:
-    return reduce(lambda bits, more: bits.bitwiseOR(more), values)
-
-
 def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)

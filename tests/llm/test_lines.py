@@ -86,9 +86,16 @@ def test_boilerplate_goes_whatever_its_numbers_and_rows_of_figures_stay(spark, l
     assert_same_rows(report.select("doc_id", "removed_lines"), [(0, []), (1, removed)])
 
 
+def test_words_are_found_in_any_script_and_in_very_long_phrases(spark):
+    texts = ["", " ,, ", "  Ünï  cöde\tДА-нет\u00a0字 e\u0301 ½", "дом and " * 100_000]
+    found = documents(spark, texts).select("doc_id", lines.line_words(F.col("text"), 0.8))
+    assert [list(words) for _, words in tuples(found)] == [normal_form(text, 0.8).split() for text in texts]
+
+
 def test_fingerprints_are_right_at_every_width_of_counter(spark):
-    forms = [" ".join(f"w{n}" for n in range(size)) for size in (1, 2, 13, 14, 15, 253, 254, 255, 65_534, 65_535)]
-    found = documents(spark, forms).select("doc_id", lines.simhash(F.split("text", " ")))
+    sizes = (1, 2, 6, 7, 8, 13, 14, 15, 253, 254, 255, 65_534, 65_535)
+    forms = [" ".join(f"w{n}" for n in range(size)) for size in sizes]
+    found = lines.simhashes(documents(spark, forms).select("doc_id", F.split("text", " ").alias("words")))
     assert [bits % 2**64 for _, bits in tuples(found)] == list(map(fingerprint_of, forms))
 
 

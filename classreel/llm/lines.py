@@ -1,22 +1,29 @@
 """Line deduplication that also catches lines with small edits. It runs entirely in the JVM.
 
 Lines end at a line feed. A line's normal form is its words, runs of letters and digits, in lower case and joined by
-spaces, with zeros for its digits if it has only a few. Two forms are linked if their SimHash fingerprints differ in at
-most ``max_distance`` bits and their edit similarity, 1 - Levenshtein distance / length of the longer, is at least
-``min_similarity``. Of each connected group of lines, the first occurrence in the corpus stays, by ``doc_id`` and then
-by position.
+spaces, with zeros for its digits if it has only a few. Two forms are linked if they are compared and their edit
+similarity, 1 - Levenshtein distance / length of the longer, is at least ``min_similarity``. Of each connected group of
+lines, the first occurrence in the corpus stays, by ``doc_id`` and then by position.
 
-Text never travels with the search: lines are grouped and bucketed by hash, and only those that reach verification
-are fetched.
+Similar forms are certain to be compared if both are short, or if their SimHash fingerprints differ in at most
+``max_distance`` bits. All others are searched for by their characters, as ``line_sketches`` describes. That search
+rests on chance: it can miss a copy whose edits are both many and spread over the whole line.
+
+Text is shuffled once, to sketch each distinct form. After that lines are bucketed by hash, and only those that reach
+verification are fetched.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classreel.llm import line_sketches
 from classreel.llm.corpus import broadcast_if_few, keyed_rows, keyed_texts, let, with_text
+from classreel.llm.line_sketches import allowed_edits, unequal_bytes
 from classreel.operators.network.components import linked_components
 from classreel.operators.skew import lookup, spread, top_k
 from classreel.sources.workspace import materialize, materialize_and_measure, release
@@ -24,10 +31,12 @@ from classreel.sources.workspace import materialize, materialize_and_measure, re
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Words and the spaces between them. Splitting such phrases is much faster than matching every word by itself.
 _PHRASE = r"(?:[a-z ]+|[\p{L}\p{M}\p{N}])++"
-# At first a line is compared with this many lines that follow it in each of its buckets, sorted by fingerprint.
+# At first a line is compared with this many of the close lines in its buckets: the nearest, and others drawn by hash.
 NEIGHBOURS = 2
-# A larger bucket is salted into pieces of about this many lines for that comparison.
+# A larger bucket is salted into pieces of about this many lines to choose those.
 PIECE_LINES = 64
+# Bands are searched a few at a time to save disk, or more of them if that makes no more postings than this.
+PASS_BANDS, PASS_POSTINGS = 8, 10_000_000
 # Bucket keys have this many bits more than it takes to number the distinct lines, so few lines meet by chance.
 _SPARE_KEY_BITS = 4
 # Long lines are first compared in sections of about this many words, the shortest sections first.
@@ -36,6 +45,8 @@ _SECTION_WORDS = (32, 256, 2_048, 16_384)
 _RUN = 7
 _HALVES = 1 << 32 | 1
 
+_Gate = Callable[[Column, Column], Column]
+
 
 def remove_repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """``docs`` without repeated lines, and without the documents that lose every line that has a word.
@@ -64,12 +75,15 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, min_similarity: float
     """Every ``line`` that goes and the ``keeper`` that stays for it, each a struct of ``doc`` and ``line_no``."""
     if not 0 <= max_distance <= 8 or not 0 <= min_similarity <= 1:
         raise ValueError("max_distance must lie between 0 and 8, and min_similarity between 0 and 1")
-    occurrences = materialize(_occurrences(docs, min_similarity), "lines").where("form IS NOT NULL")
+    occurrences = materialize(simhashes(_normal_forms(docs, min_similarity)), "lines").where("form IS NOT NULL")
     forms = occurrences.groupBy("form", "fingerprint").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
     forms, found = materialize_and_measure(forms, "line-forms", forms=F.count("*"))
 
-    buckets = _buckets(forms, block_masks(found["forms"], max_distance), max_distance)
-    groups = _connect(docs, buckets, max_distance, min_similarity)
+    profiles = materialize(_profiles(docs, forms, min_similarity), "line-profiles")
+    is_close = partial(_is_close, max_distance=max_distance, min_similarity=min_similarity)
+    passes = [_members(profiles, keys, is_close) for keys in _bucket_keys(found["forms"], max_distance, min_similarity)]
+    groups = _connect(docs, forms, profiles, reduce(DataFrame.union, passes), is_close, min_similarity)
+    release(profiles, *passes)
     # Spark sorts by a number much faster than by a struct.
     forms, groups = (table.withColumn("line_hash", F.xxhash64("line")) for table in (forms, groups))
     shared = forms.join(groups, ["line_hash", "line"], "left").where("copies > 1 OR keeper IS NOT NULL")
@@ -100,7 +114,7 @@ def line_words(line: Column, min_similarity: float) -> Column:
         phrases = F.regexp_extract_all(F.lower(text), F.lit(_PHRASE), 0)
         return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
-    allowed = _allowed_edits(F.length(F.array_join(words(line), " ")), min_similarity)
+    allowed = allowed_edits(F.length(F.array_join(words(line), " ")), min_similarity)
     has_few_digits = line.rlike("[1-9]") & (F.regexp_count(line, F.lit("[0-9]")) <= allowed)
     return words(F.when(has_few_digits, F.regexp_replace(line, "[1-9]", "0")).otherwise(line))
 
@@ -145,7 +159,7 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
     distance computed whole, between the first and the last word that differ.
     """
     longer = F.greatest(F.length(F.array_join(left, " ")), F.length(F.array_join(right, " ")))
-    allowed = _allowed_edits(longer, min_similarity)
+    allowed = allowed_edits(longer, min_similarity)
 
     def replacement(one: Column, other: Column) -> Column:
         return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
@@ -164,10 +178,6 @@ def similar(left: Column, right: Column, min_similarity: float) -> Column:
     return F.when(bound <= allowed, True).otherwise(let(shared_start(left, right), middles_are_close))
 
 
-def _allowed_edits(length: Column, min_similarity: float) -> Column:
-    return F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
-
-
 def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
     """Whether ``allowed`` edits turn one list of words into the other.
 
@@ -208,65 +218,94 @@ def _cleaned(docs: DataFrame, max_distance: int, min_similarity: float) -> DataF
     return rows.select("row", F.coalesce("removed_lines", F.array()).alias("removed_lines"), text.alias("text"))
 
 
-def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """Every ``line`` with the hash of its normal ``form``, null if it has no word, and its ``fingerprint``."""
+def _normal_forms(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Every ``line`` with the ``words`` of its normal form, and their hash in ``form``, null if there are none."""
     lines = keyed_texts(docs).select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     words = line_words(F.col("text"), min_similarity)
     lines = lines.select(F.struct("doc", "line_no").alias("line"), words.alias("words"))
     form = F.when(F.size("words") > 0, F.xxhash64("words"))
-    return simhashes(lines.select("line", form.alias("form"), "words"))
+    return lines.select("line", form.alias("form"), "words")
 
 
-def _buckets(forms: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
-    """The pieces of each ``bucket`` that may hold a link: their ``members`` by fingerprint, and ``is_crowded``.
+def _profiles(docs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """The sketches of every ``form``, each with its ``fingerprint``."""
+    texts = _normal_forms(docs, min_similarity).select("form", F.array_join("words", " ").alias("text"))
+    sketches = line_sketches.sketches(texts.dropDuplicates(["form"]), min_similarity)
+    # For an inner join Spark would filter out null forms at the source, and find every line's words again to do so.
+    return sketches.join(forms.select("form", "fingerprint"), "form", "left")
+
+
+def _is_close(one: Column, other: Column, max_distance: int, min_similarity: float) -> Column:
+    """Whether two profiles that share a bucket are worth comparing by their text."""
+    longer = F.greatest(one["length"], other["length"])
+    return (F.abs(one["length"] - other["length"]) <= allowed_edits(longer, min_similarity)) & (
+        (longer <= line_sketches.SHORT_CHARS)
+        | (F.bit_count(one["fingerprint"].bitwiseXOR(other["fingerprint"])) <= max_distance)
+        | (unequal_bytes(one, other) <= line_sketches.MAX_UNEQUAL)
+    )
 
-    Most lines that share a bucket do so by chance. Up to three fingerprints follow from their least, greatest and
-    exclusive or, so such buckets are ruled out while counting. In others that fit one piece, only members that are
-    close to another stay.
-    """
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    postings = forms.select("line", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    size, least, greatest = F.count("*"), F.min("fingerprint"), F.max("fingerprint")
-    third = F.when(size == 3, F.bit_xor("fingerprint").bitwiseXOR(least).bitwiseXOR(greatest))
-    nearest = F.least(*(_distance(*pair) for pair in combinations([least, greatest, third], 2)))
-    sizes = postings.groupBy("bucket").agg(size.alias("size"), nearest.alias("nearest"))
-    sizes = sizes.where(f"size > 3 OR size > 1 AND nearest <= {max_distance}").drop("nearest")
-    sizes, found = materialize_and_measure(sizes, "bucket-sizes", buckets=F.count("*"))
 
-    def has_partner(member: Column) -> Column:
-        def is_partner(other: Column) -> Column:
-            return (_distance(member["fingerprint"], other["fingerprint"]) <= max_distance) & (member != other)
+def _bucket_keys(n_forms: int, max_distance: int, min_similarity: float) -> list[Column]:
+    """For each pass of the search, the buckets that a profile goes into."""
+    masks = block_masks(n_forms, max_distance)
+    blocks = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
+    bands, step = line_sketches.BANDS, max(PASS_BANDS, PASS_POSTINGS // (n_forms + 1))
+    return [
+        F.when(F.col("width") == line_sketches.shingle_width(F.col("length")), blocks),
+        line_sketches.deletion_keys(F.col("short"), min_similarity),
+        *(line_sketches.band_keys(bands[first : first + step]) for first in range(0, len(bands), step)),
+    ]
 
-        return is_split | F.exists("members", is_partner)
 
-    is_split = F.col("size") > PIECE_LINES
-    pieces = (
-        postings.join(broadcast_if_few(sizes, found["buckets"]), "bucket")
-        .groupBy("bucket", "size", F.pmod(F.xxhash64("bucket", "line"), F.ceil(F.col("size") / PIECE_LINES)))
-        .agg(F.sort_array(F.collect_list(F.struct("fingerprint", "line"))).alias("members"))
-        .withColumn("members", F.filter("members", has_partner))
-        .select("bucket", "members", (is_split | (F.size("members") > NEIGHBOURS + 1)).alias("is_crowded"))
+def _members(profiles: DataFrame, keys: Column, is_close: _Gate) -> DataFrame:
+    """Each ``bucket`` with the ``form`` and ``width`` of the members that may have a link in it.
+
+    Most lines that share a bucket do so by chance. In a bucket that fits one piece, only members that are close to
+    another stay. ``partner`` is the nearest close member of the piece with a lesser form, at ``distance``.
+    """
+    postings = profiles.select("form", "width", F.explode(keys).alias("bucket"))
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sizes, found = materialize_and_measure(sizes, "bucket-sizes", buckets=F.count("*"))
+    shared = postings.join(broadcast_if_few(sizes, found["buckets"]), "bucket")
+    met = (
+        _with_profile(shared, profiles)
+        .groupBy("bucket", "size", F.pmod(F.xxhash64("bucket", "form"), F.ceil(F.col("size") / PIECE_LINES)))
+        .agg(F.collect_list(F.struct("form", "width", "profile.*")).alias("members"))
+        .withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode("members"))
     )
-    pieces = materialize(pieces, "line-buckets")
+    one, other = F.col("one"), F.col("other")
+    close = met.where(F.when(one["form"] == other["form"], F.col("size") > PIECE_LINES).otherwise(is_close(one, other)))
+    close = close.withColumn("distance", F.when(other["form"] < one["form"], unequal_bytes(one, other)))
+    members = close.groupBy("bucket", "one.form", "one.width").agg(
+        F.min_by("other.form", "distance").alias("partner"), F.min("distance").alias("distance")
+    )
+    members = materialize(members, "line-buckets")
     release(sizes)
-    return pieces
+    return members
+
 
+def _with_profile(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    profile = F.struct("fingerprint", "length", *line_sketches.SKETCH_FIELDS)
+    return members.join(profiles.select("form", "width", profile.alias("profile")), ["form", "width"])
 
-def _connect(docs: DataFrame, buckets: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+
+def _connect(
+    docs: DataFrame, forms: DataFrame, profiles: DataFrame, members: DataFrame, is_close: _Gate, min_similarity: float
+) -> DataFrame:
     """The first ``line`` of every linked form with the ``keeper`` of its group.
 
-    A group needs far fewer links than it has. Sorted neighbours, a linear number of pairs, connect nearly all of it.
-    After that only close pairs in different groups matter: the nearest ones for as long as there are many and they
-    keep merging groups, and in the end all that remain. So the groups are exactly those of all links.
+    A group needs far fewer links than it has. Neighbours, a linear number of pairs, connect nearly all of it.
+    After that only close pairs in different groups matter: the nearest ones for as long as many are likely links and
+    they keep merging groups, and in the end all that remain. So the groups are exactly those of all links.
     """
-    pairs = materialize(_sorted_neighbours(buckets, max_distance), "line-pairs")
-    crowded = buckets.where("is_crowded").select("bucket", F.inline("members"))
-    wanted = pairs.select(F.explode(F.array("source", "target")).alias("line")).union(crowded.select("line"))
-    forms = _fetch_forms(docs, wanted, min_similarity)
-    forms, fetched = materialize_and_measure(forms, "line-texts", lines=F.count("*"))
+    wanted = forms.join(members.select("form").distinct(), "form").select("form", "line")
+    wanted = materialize(wanted, "bucketed-lines")
+    texts = _fetch_forms(docs, wanted, min_similarity)
+    texts, fetched = materialize_and_measure(texts, "line-texts", lines=F.count("*"))
 
     def verified(candidates: DataFrame) -> tuple[DataFrame, int]:
-        both = candidates.join(forms.toDF("source", "left"), "source").join(forms.toDF("target", "right"), "target")
+        both = candidates.join(texts.toDF("source", "left"), "source").join(texts.toDF("target", "right"), "target")
         words = F.array(F.split("left", " "), F.split("right", " "))
         links = both.where(let(words, lambda two: similar(two[0], two[1], min_similarity))).select("source", "target")
         links, found = materialize_and_measure(links, "line-links", links=F.count("*"))
@@ -275,50 +314,60 @@ def _connect(docs: DataFrame, buckets: DataFrame, max_distance: int, min_similar
     def grouped(links: DataFrame) -> DataFrame:
         return materialize(linked_components(links).selectExpr("node AS line", "component AS keeper"), "line-groups")
 
-    links, _ = verified(pairs)
+    links, _ = verified(_neighbours(members, wanted))
     groups, merging, exhausted = grouped(links), True, False
-    release(pairs, links)
+    release(links)
+    is_likely = F.col("distance") <= line_sketches.MAX_UNEQUAL // 2
     while not exhausted:
-        placed = lookup(crowded, groups, "line", "left").withColumn("keeper", F.coalesce("keeper", "line"))
-        placed = materialize(placed.select("bucket", "line", F.struct("fingerprint", "keeper").alias("cell")), "placed")
-        gaps, left = materialize_and_measure(_gaps(placed, max_distance), "line-gaps", pairs=F.sum("pairs"))
-        exhausted = not merging or (left["pairs"] or 0) <= NEIGHBOURS * fetched["lines"]
+        placed = _with_profile(unsettled := _unsettled(members, wanted, groups), profiles)
+        placed = materialize(placed.select("bucket", "line", F.struct("profile", "keeper").alias("cell")), "placed")
+        counts = {"pairs": F.sum("pairs"), "likely": F.sum(F.when(is_likely, F.col("pairs")))}
+        gaps, left = materialize_and_measure(_gaps(placed, is_close), "line-gaps", **counts)
+        exhausted = not merging or (left["likely"] or 0) <= NEIGHBOURS * fetched["lines"]
         if left["pairs"]:
-            links, merging = verified(_pairs_across(gaps, placed, nearest_only=not exhausted))
+            due = gaps if exhausted else gaps.where(is_likely)
+            links, merging = verified(_pairs_across(due, placed, nearest_only=not exhausted))
             if merging:
                 earlier, groups = groups, grouped(links.union(groups.where("line != keeper")))
                 release(earlier)
-        release(placed, gaps, links)
-    release(buckets, forms)
+        release(unsettled, placed, gaps, links)
+    release(wanted, texts)
     return groups
 
 
-def _sorted_neighbours(buckets: DataFrame, max_distance: int) -> DataFrame:
-    """The close pairs among members that stand near each other. In a bucket that is not crowded these are all."""
+def _neighbours(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs of each of the ``lines`` with at most ``NEIGHBOURS`` of its partners in all buckets."""
+    ranks = [F.col("distance"), *(F.xxhash64(F.lit(draw), "bucket", "form") for draw in range(1, NEIGHBOURS))]
+    partners = F.array(*(F.min_by("partner", rank) for rank in ranks))
+    chosen = members.where("partner IS NOT NULL").groupBy("form").agg(partners.alias("partners")).join(lines, "form")
+    met = chosen.select("line", F.explode("partners").alias("form")).join(lines.toDF("form", "partner"), "form")
+    return _distinct_pairs(met, "line", "partner")
 
-    def close_pairs(step: int) -> Column:
-        pairs = F.arrays_zip("members", F.slice("members", step + 1, F.size("members")).alias("other"))
-        return F.filter(pairs, lambda two: _distance(two.members.fingerprint, two.other.fingerprint) <= max_distance)
 
-    close = buckets.select(F.inline(F.concat(*map(close_pairs, range(1, NEIGHBOURS + 1)))))
-    return _distinct_pairs(close, "members.line", "other.line")
+def _unsettled(members: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold more than one group, each with its ``line`` and ``keeper``."""
+    keepers = lines.join(groups, "line", "left").withColumn("keeper", F.coalesce("keeper", "line"))
+    placed, group = members.select("bucket", "form", "width").join(keepers, "form"), F.xxhash64("keeper")
+    mixed = placed.groupBy("bucket").agg((F.min(group) < F.max(group)).alias("is_mixed")).where("is_mixed")
+    left = lookup(members.select("bucket", "form", "width"), mixed.select("bucket"), "bucket")
+    return materialize(left.join(keepers, "form"), "unsettled-lines")
 
 
-def _gaps(placed: DataFrame, max_distance: int) -> DataFrame:
+def _gaps(placed: DataFrame, is_close: _Gate) -> DataFrame:
     """Each ``cell`` and ``other`` cell that are close but in different groups, with their number of line ``pairs``.
 
-    A cell is the lines of one group with one fingerprint. A bucket's largest group never looks for partners, it is
+    A cell is the lines of one group with one profile. A bucket's largest group never looks for partners, it is
     only found, so a bucket full of near copies costs as much as its few outsiders.
     """
     cells = placed.groupBy("bucket", "cell").agg(F.count("*").alias("lines"))
     shares = cells.groupBy("bucket", "cell.keeper").count()
     largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "keeper"))["keeper"].alias("largest"))
     outsiders = spread(lookup(cells, largest, "bucket").where("cell.keeper != largest"), "cell")
-    distance = _distance(F.col("cell.fingerprint"), F.col("other.fingerprint"))
+    both = F.col("cell.profile"), F.col("other.profile")
     met = outsiders.join(cells.toDF("bucket", "other", "other_lines"), "bucket")
-    met = met.where((F.col("cell.keeper") != F.col("other.keeper")) & (distance <= max_distance))
+    met = met.where(is_close(*both) & (F.col("cell.keeper") != F.col("other.keeper")))
     pairs = F.col("lines").cast("double") * F.col("other_lines")
-    return met.select("cell", "other", distance.alias("distance"), pairs.alias("pairs")).distinct()
+    return met.select("cell", "other", unequal_bytes(*both).alias("distance"), pairs.alias("pairs")).distinct()
 
 
 def _pairs_across(gaps: DataFrame, placed: DataFrame, nearest_only: bool) -> DataFrame:
@@ -349,9 +398,5 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("source"), F.greatest(one, other).alias("target")).distinct()
 
 
-def _distance(one: Column, other: Column) -> Column:
-    return F.bit_count(one.bitwiseXOR(other))
-
-
 def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)

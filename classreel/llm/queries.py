@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
-    report = lines.line_report(_documents(spark, input_dir), max_distance=3, min_similarity=0.8)
+    report = lines.line_report(_documents(spark, input_dir), min_similarity=0.8)
     return report.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
 
 

@@ -1,6 +1,8 @@
 """Fuzzy line deduplication against a comparison of all pairs."""
 
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import duckdb
@@ -32,15 +34,30 @@ def similarity(one, other):
     """DuckDB counts edits of bytes, so every character is first given a byte of its own."""
     bytewise = {ord(letter): number + 1 for number, letter in enumerate(set(one + other))}
     texts = [one.translate(bytewise), other.translate(bytewise)]
-    return 1 - duckdb.execute("SELECT levenshtein(?, ?)", texts).fetchone()[0] / max(len(one), len(other))
+    return 1 - duckdb.cursor().execute("SELECT levenshtein(?, ?)", texts).fetchone()[0] / max(len(one), len(other))
 
 
-def brute_force(rows, max_distance=3, min_similarity=0.8):
+def similar_pairs(forms, min_similarity):
+    """All pairs with this edit similarity. An edit spoils at most three trigrams, which rules out most others."""
+    counted = {form: Counter(form[at : at + 3] for at in range(len(form) - 2)) for form in forms}
+    grams = {form: {f"{gram}{n}" for gram in own for n in range(own[gram])} for form, own in counted.items()}
+
+    def is_possible(one, other):
+        longer = max(len(one), len(other))
+        edits = int(longer * (1 - min_similarity) + 1e-9)
+        return abs(len(one) - len(other)) <= edits and len(grams[one] & grams[other]) >= longer - 2 - 3 * edits
+
+    pairs = [pair for pair in combinations(forms, 2) if is_possible(*pair)]
+    with ThreadPoolExecutor() as pool:
+        scores = pool.map(lambda pair: similarity(*pair), pairs)
+    return [pair for pair, score in zip(pairs, scores) if score >= min_similarity - 1e-12]
+
+
+def brute_force(rows, min_similarity=0.8):
     distinct = sorted(set(rows), key=lambda row: (row[0] is None, row[0]))
     forms = {row: [normal_form(line, min_similarity) for line in (row[1] or "").split("\n")] for row in distinct}
-    prints = {form: fingerprint_of(form) for own in forms.values() for form in own if form}
-    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    groups = groups_of(prints, (pair for pair in close if similarity(*pair) >= min_similarity - 1e-12))
+    worded = {form for own in forms.values() for form in own if form}
+    groups = groups_of(worded, similar_pairs(worded, min_similarity))
     seen, results = set(), {}
     for (doc_id, text), own in forms.items():
         kept = []
@@ -56,6 +73,20 @@ def test_the_cleaned_texts_agree_with_brute_force(spark, corpus):
     assert_same_rows(queries.line_dedup(spark, corpus), brute_force(read_rows(corpus, "documents", "doc_id", "text")))
 
 
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    pairs = [("house", "mouse"), ("home", "homes"), ("newsletter", "newslettre"), ("山川草木花鳥風月雪雲", "山川草本花鳥風月雨雲")]
+    for seed, n_words in enumerate([12, 20, 40, 80, 160]):
+        one, two, three = (prose(10 * seed + n, n_words) for n in range(3))
+        replaced = ("new" if at % 8 == 7 else word for at, word in enumerate(two.split()))
+        misspelt = (f"x{word}" if at % 4 == 0 else word for at, word in enumerate(three.split()))
+        pairs += [(one, edited(one, 3, "other")), (two, " ".join(replaced)), (three, " ".join(misspelt))]
+    texts = ["\n".join(own) for own in zip(*pairs)]
+    expected = brute_force(list(enumerate(texts)))
+    assert [text for *_, text in expected] == [texts[0], ""]
+    report = lines.line_report(documents(spark, texts))
+    assert_same_rows(report.withColumn("removed_lines", F.size("removed_lines")), expected)
+
+
 def test_crowds_of_near_copies_and_of_reordered_words_form_exactly_the_groups_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(lines, "PIECE_LINES", 4)
     draw, line = random.Random(1), prose(1, 70)

@@ -8,7 +8,7 @@ import pytest
 
 from classreel.llm import queries
 from classreel.sources.workspace import materialize
-from tests.llm.corpora import blank_separated, odd_documents, odd_labels, prose, write_corpus
+from tests.llm.corpora import blank_separated, edited, odd_documents, odd_labels, prose, write_corpus
 from tests.support import assert_same_rows, records, tuples
 from tests.test_lost_executors import losing_shuffle_output
 
@@ -43,6 +43,14 @@ def test_each_stage_catches_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sum(len(blank_separated(block["text"])) for block in blocks) == pytest.approx(words, abs=1.5)
 
 
+def test_a_copy_with_a_word_changed_in_several_lines_leaves_no_remnant(spark, tmp_path):
+    article = [prose(20 + n, n_words) for n, n_words in enumerate([15, 20, 25, 30, 40, 60, 35, 50])]
+    copy = [edited(line, 5, "other") for line in article[:6]] + article[6:]
+    folder = write_corpus(tmp_path, [(1, "\n".join(article), "a"), (2, "\n".join(copy), "b")])
+    kept = corpus_pipeline.deduplicate_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "\n".join(article))])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_filter_hands_on_the_columns_of_odd_rows(spark, odd_corpus, odd_docs, name, stage):
     kept = stage(spark, odd_docs, odd_corpus)

@@ -99,6 +99,23 @@ def test_crowds_of_near_copies_and_of_reordered_words_form_exactly_the_groups_of
     assert_same_rows(report, expected)
 
 
+def test_a_search_in_slices_finds_all_links_and_leaves_no_working_tables(spark, monkeypatch, scratch_rows):
+    slices, counts = lines._slices, {}
+
+    def in_two(key, load, room):
+        halves = slices(key, load, ((load or 1) + 1) // 2)
+        counts[key] = max(counts.get(key, 0), len(halves))
+        return halves
+
+    monkeypatch.setattr(lines, "_slices", in_two)
+    monkeypatch.setattr(lines, "_neighbours", lambda _, own: own.selectExpr("line source", "line target").limit(0))
+    texts = [edited(prose(n % 3, 40), n, f"w{lettered(n)}") for n in range(12)]
+    report = lines.line_report(documents(spark, texts)).withColumn("removed_lines", F.size("removed_lines"))
+    assert_same_rows(report, brute_force(list(enumerate(texts))))
+    assert list(counts.values()) == [2, 2, 2]
+    assert [(name.rpartition("-")[0], rows) for name, rows in scratch_rows().items()] == [("removed-lines", 9)]
+
+
 def test_documents_keep_their_columns_and_go_only_if_they_lose_all_words(spark):
     texts = ["Home | About\n\nfirst\nhome, about", "HOME about\r\n---\nsecond", "first!\n***", "***", None]
     cleaned = lines.remove_repeated_lines(documents(spark, texts)).toArrow()

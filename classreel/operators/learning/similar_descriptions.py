@@ -1,35 +1,28 @@
 """The talks whose descriptions are most alike, by the cosine of their TF-IDF weights.
 
-Nearly any two descriptions share a word, so comparing all that do is quadratic. This search has two passes:
-
-1. A cheap look at the texts that weigh most under each word gives every source a list, whose last place is a floor.
-   It decides only how much the second pass can skip.
-2. Words are ordered from rare to common. From a shared word on, two texts can gain no more than the product of the
-   lengths of what is left of them (Anastasiu and Karypis, 2014), nor more than each word's greatest weight allows
-   (Turtle and Flood, 1995). A source for which those bounds rule out every text is done. For the others, products are
-   summed over the rarer words only, and texts are measured if that sum and the bound on the rest exceed the floor.
+Nearly any two descriptions share a word, and a talk's best matches are often too weak for bounds to rule the others
+out. So every source is scored against every distinct text, in the bounded tiles of ``cosines``.
 
 Words are represented by 64-bit hashes throughout.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classreel.functions.text import letter_runs
+from classreel.operators.learning.cosines import best_cosines
 from classreel.operators.skew import lookup, spread, top_k
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.workspace import materialize, materialize_and_measure
 
-_SLACK = 1e-9
-
 
 def similar_by_description(
     descriptions: DataFrame, source_ids: DataFrame, list_length: int = LIST_LENGTH, quality: float = 1.0
 ) -> DataFrame:
     """For each of ``source_ids``, other talks with ``rank`` and their true, positive ``similarity``.
 
-    The similarity at each rank is at least ``quality`` times the true best one, so by default it is that. Among talks
-    that tie for a list's last place, any may be chosen.
+    The similarity at each rank is the true best one, which meets any ``quality``, the least share of it to accept.
+    Among talks that tie for a list's last place, any may be chosen.
     """
     if not 0 < quality <= 1:
         raise ValueError(f"the quality is a share above 0 and up to 1, not {quality}")
@@ -42,27 +35,15 @@ def similar_by_description(
     talks = talks.join(source_ids.withColumn("is_source", F.lit(True)), "talk_id", "left")
     talks, found = materialize_and_measure(talks, "described-talks", talks=F.count("*"))
     sources = talks.where("is_source").selectExpr("talk_id AS source_id", "text AS query")
-    weights = materialize(_unit_weights(talks, found["talks"]), "word-weights")
-    postings = materialize(_postings(weights), "word-postings")
-    vectors = postings.groupBy("text").agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("own"))
-    vectors = materialize(vectors, "text-vectors")
-
-    asked = sources.select("query").distinct()
-    terms = postings.selectExpr("text AS query", "word", "weight AS query_weight", "rest AS query_rest", "attainable")
-    terms = terms.join(asked, "query", "semi")
-    # Its own text matters to a talk that has copies.
-    itself = asked.join(weights.selectExpr("text AS query"), "query", "semi").selectExpr("query", "query", "1D")
-    scored = materialize(_measured(_promising(terms, postings, list_length + 1), vectors).union(itself), "first-scores")
-
-    last_places = _talk_lists(sources, scored, talks, list_length).where(F.col("rank") == list_length)
-    floors = last_places.join(sources, "source_id").groupBy("query").agg((F.min("similarity") / quality).alias("floor"))
-    terms = terms.join(floors, "query", "left").withColumn("floor", F.coalesce(F.col("floor") + _SLACK, F.lit(0.0)))
-    contenders = _contenders(terms, postings).join(scored, ["query", "text"], "anti")
-    return _talk_lists(sources, scored.union(_measured(contenders, vectors)), talks, list_length)
+    vectors = materialize(_unit_vectors(talks, found["talks"]), "text-vectors")
+    asked = materialize(vectors.join(sources.selectExpr("query AS text"), "text", "semi"), "asked-vectors")
+    # A query finds its own text too, which matters to a talk that has copies.
+    scored = materialize(best_cosines(asked, vectors, list_length + 1), "text-scores")
+    return _talk_lists(sources, scored, talks, list_length)
 
 
-def _unit_weights(talks: DataFrame, talk_count: int) -> DataFrame:
-    """Each ``word`` of each ``text`` with its ``rarity`` and its positive ``weight``, scaled to texts of length 1."""
+def _unit_vectors(talks: DataFrame, talk_count: int) -> DataFrame:
+    """Each ``text`` with its ``words`` of positive weight and their ``weights``, scaled to length 1."""
     rarities = (
         talks.select(F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
@@ -71,65 +52,16 @@ def _unit_weights(talks: DataFrame, talk_count: int) -> DataFrame:
     )
     words = top_k(talks, "text", ["talk_id"], 1).select("text", F.explode("words").alias("word"))
     counted = lookup(words.groupBy("text", "word").count(), materialize(rarities, "word-rarities"), "word")
-    weight = F.col("count") * F.col("rarity")
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("text")))
-    return counted.select("text", "word", "rarity", (weight / length).alias("weight"))
-
-
-def _postings(weights: DataFrame) -> DataFrame:
-    """The weights of words that several texts have, each with two bounds over it and the text's commoner words.
-
-    ``rest`` is their length, and ``attainable`` the most that they can add to a similarity with any text.
-    """
-    words = weights.groupBy("word").agg(F.max("weight").alias("heaviest"), F.count("*").alias("texts"))
-    commoner = Window.partitionBy("text").orderBy("rarity", "word").rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.sqrt(F.sum(F.col("weight") ** 2).over(commoner))
-    attainable = F.sum(F.col("weight") * F.col("heaviest")).over(commoner)
-    shared = lookup(weights, words.where("texts > 1"), "word")
-    return shared.select("text", "word", "weight", rest.alias("rest"), attainable.alias("attainable"))
-
-
-def _promising(terms: DataFrame, postings: DataFrame, per_word: int) -> DataFrame:
-    """For each ``query``, the texts that score best on the words under which they are among the heaviest."""
-    index = top_k(postings.select("text", "word", "weight"), "word", [F.desc("weight"), "text"], per_word)
-    met = lookup(spread(terms, "query"), index, "word").where("query != text")
-    hints = met.groupBy("query", "text").agg(F.expr("round(sum(query_weight * weight), 9)").alias("hint"))
-    return top_k(hints, "query", [F.desc("hint"), "text"], 4 * per_word).select("query", "text")
-
-
-def _contenders(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Every pair of ``query`` and ``text`` whose similarity may exceed the query's ``floor``."""
-    terms = lookup(terms, postings.groupBy("word").agg(F.max("rest").alias("longest_rest")), "word")
-    terms = terms.withColumn("bound", F.expr("least(attainable, query_rest * longest_rest)"))
-    # What is left unsummed stays below this allowance. A larger one would mean fewer sums but more texts to measure.
-    allowance = F.expr("greatest(floor / 2, 2 * floor - 1)")
-    is_open = F.max("bound").over(Window.partitionBy("query")) > F.col("floor")
-    terms = terms.withColumns({"allowance": allowance, "is_open": is_open}).where("is_open AND bound > allowance")
-    terms = materialize(terms.select("query", "word", "query_weight", "query_rest", "floor", "allowance"), "open-terms")
-    return (
-        lookup(spread(postings.drop("attainable"), "text"), terms, "word")
-        .where("query != text AND query_rest * rest > allowance")
-        .groupBy("text", "query")
-        .agg(F.expr("sum(query_weight * weight) + max(allowance - floor)").alias("margin"))
-        .where("margin > 0")
-        .select("query", "text")
-    )
-
-
-def _measured(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The true ``similarity`` of each ``query`` and ``text``, in time linear in their words."""
-    both = lookup(lookup(pairs, vectors, "text"), vectors.toDF("query", "asked"), "query")
-    products = F.map_values(F.map_zip_with("own", "asked", lambda _, one, other: F.coalesce(one * other, F.lit(0.0))))
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return both.select("query", "text", cosine.alias("similarity"))
+    entries = F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("entries")
+    weights = counted.selectExpr("text", "word", "count * rarity AS weight").repartition("text")
+    vectors = weights.groupBy("text").agg(entries, F.expr("sqrt(sum(weight * weight)) AS length"))
+    return vectors.selectExpr("text", "entries.word AS words", "transform(entries, e -> e.weight / length) AS weights")
 
 
 def _talk_lists(sources: DataFrame, scored: DataFrame, talks: DataFrame, list_length: int) -> DataFrame:
     """Turn similarities between texts into ranked lists of talks. One spare place makes up for the source itself."""
     order = [F.desc("similarity"), "id"]
     bearers = top_k(talks.selectExpr("text", "talk_id AS id"), "text", ["id"], list_length + 1).drop("rank")
-    # Rounding hides the last digits, which depend on the order in which tasks finish.
-    scored = scored.select("query", "text", F.round("similarity", 12).alias("similarity"))
     best = top_k(lookup(scored, bearers, "text"), "query", order, list_length + 1).where("similarity > 0").drop("rank")
     others = lookup(sources, best, "query").where("source_id != id")
     return top_k(others, "source_id", order, list_length).select("source_id", "id", "rank", "similarity")

@@ -92,8 +92,8 @@ def similar_talks_by_description(
 ) -> DataFrame:
     """Recommend by description for talks that have no related videos at all.
 
-    The ``similarity`` is the true cosine of the TF-IDF weights, and by default the best there is. A lower ``quality``
-    saves work and still guarantees that share of the best similarity at every rank.
+    The ``similarity`` is the true cosine of the TF-IDF weights, and the best there is at every rank. That meets any
+    ``quality``, the least share of the best similarity to accept.
     """
     inputs = Inputs(spark, input_dir)
     linked = inputs.candidates.selectExpr("source_id AS talk_id").distinct()

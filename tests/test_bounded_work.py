@@ -5,12 +5,15 @@ All rows here are made up for the tests.
 
 import random
 
+import duckdb
 import pytest
 
 from classreel.operators.learning import cosines
 from classreel.plans import models
+from classreel.plans.dumps import dump_import
+from classreel.sources.versioned import VersionedTable
 from tests import test_learning as learned
-from tests.support import write_tables
+from tests.support import assert_same_rows, executed_plan, write_tables
 
 
 def test_descriptions_in_many_small_tiles_get_their_true_best_matches(spark, tmp_path, monkeypatch):
@@ -27,3 +30,26 @@ def test_descriptions_in_many_small_tiles_get_their_true_best_matches(spark, tmp
     similarity = learned.description_similarities(folder)
     found = learned.checked_lists(models.similar_talks_by_description(spark, folder), similarity)
     assert found == {source: pytest.approx(values) for source, values in learned.best_six(similarity).items()}
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan behind each stored version, by the name of its table."""
+    plans, write = {}, VersionedTable.write
+
+    def noting(table, rows, **options):
+        plans.setdefault(table.path.rpartition("/")[2], []).append(executed_plan(rows))
+        return write(table, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "write", noting)
+    return plans
+
+
+def test_dumped_talks_with_distinct_ids_are_stored_without_a_shuffle(spark, tmp_path, stored_plans):
+    (tmp_path / "talks.json").write_text('{"_id":"1","title":"One"}\n{"_id":"3","title":"Three"}\nbroken')
+    listed = dump_import(spark, str(tmp_path), str(tmp_path / "store"))
+    assert_same_rows(listed.select("doc_id", "name"), [("1", "One"), ("3", "Three")])
+    assert "Exchange" not in stored_plans["catalog"][0]
+    probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe(?, '_id', ?)"
+    files = f"{tmp_path}/store/catalog/*/*.parquet"
+    assert [duckdb.execute(probe, [files, key]).fetchone()[0] for key in "123"] == [False, True, False]

@@ -14,6 +14,9 @@ Three things end the splitting early, even among very many near copies:
 A long set can skip tags in very many ways. Its list is therefore started with near copies found by min-hashing
 (Broder, 1997). A searcher for whom further splitting would cost more than comparing its first buckets in full does
 that instead. Either way no match that could enter a list is missed.
+
+Most talks that meet share little else. A 64-bit signature of each set shows that on the spot (Sandes et al., 2020), so
+only pairs with a chance of a place are shuffled to be measured.
 """
 
 from itertools import count
@@ -26,7 +29,7 @@ from classreel.operators.skew import lookup, top_k, with_group_size
 from classreel.operators.taxonomy import heavily_tagged, tag_sets
 from classreel.operators.watch_next import LIST_LENGTH
 from classreel.sources.tables import union_all
-from classreel.sources.workspace import materialize, materialize_and_measure
+from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 MIN_SIMILARITY = 0.5
 # A bucket in which more talks than this are searching is split.
@@ -60,7 +63,7 @@ def similar_by_tags(
         .join(linked.toDF("id", "linked"), "id", "left")
         .withColumn("linked", or_empty("linked"))
     )
-    talks = materialize(talks, "tag-sets")
+    talks = materialize(talks.withColumn("signature", _signature()), "tag-sets")
     sets, sources = talks.drop("linked"), talks.where(F.size("linked") < list_length)
 
     # A talk and its own candidates may be among the stand-ins, and a full list must remain without them.
@@ -73,19 +76,19 @@ def similar_by_tags(
     member_limit = F.least("allowance", _affordable_skips(F.lit(min_similarity - _SLACK)))
     for depth in count(1):
         searchers = materialize(_descend(searchers, depth, _affordable_skips(F.col("floor")), "floor"), "tag-searchers")
-        buckets = _describe_buckets(searchers, max_searchers)
+        buckets = materialize(_describe_buckets(searchers, max_searchers), "tag-buckets")
+        crowding = materialize(lookup(searchers, buckets.where("is_crowded"), "bucket", "semi"), "crowding-searchers")
         members = lookup(_descend(members, depth, member_limit), buckets, "bucket").where("skipped < allowance")
         members = top_k(members, ["bucket", "rest"], ["size", "id"], stand_ins).drop("rank")
         members, measured = materialize_and_measure(members, "tag-members", crowded=F.count_if("is_crowded"))
-        lists.consider(_propose(searchers, members, depth, stand_ins))
+        lists.consider(_propose(searchers, crowding, members, depth, stand_ins))
         if not measured["crowded"]:
             return lists.best.select("source_id", "id", "rank", "similarity")
-        crowding = lookup(searchers.drop("floor"), buckets.where("is_crowded"), "bucket", "semi")
-        members = members.where("is_crowded")
+        crowding, members = crowding.drop("floor"), members.where("is_crowded")
         if depth == 1:
             first_buckets = _FirstBuckets(crowding, members)
-        searchers = first_buckets.finish_costly(lookup(crowding, lists.needs(), "id"), lists)
-        members = lookup(members, sets, "id")
+        searchers = first_buckets.finish_costly(lookup(crowding.drop("signature"), lists.needs(), "id"), lists)
+        members = lookup(members.drop("signature"), sets, "id")
 
 
 class _Lists:
@@ -101,7 +104,12 @@ class _Lists:
     def consider(self, pairs: DataFrame) -> None:
         """Measure pairs of ``source_id`` and ``id`` and let them compete for the lists."""
         sources = self._sources.selectExpr("id AS source_id", "tags AS source_tags", "linked")
-        allowed = lookup(pairs.where("source_id != id").select("source_id", "id").distinct(), sources, "source_id")
+        pairs = pairs.where("source_id != id").select("source_id", "id").distinct()
+        # With their number known, a few pairs fetch their tags without a shuffle of all sets.
+        pairs, found = materialize_and_measure(pairs, "tag-pairs", pairs=F.count("*"))
+        if not found["pairs"] and self.best is not None:
+            return release(pairs)
+        allowed = lookup(pairs, sources, "source_id")
         matches = (
             lookup(allowed.where("NOT array_contains(linked, id)"), self._sets, "id")
             .withColumn("shared", F.size(F.array_intersect("source_tags", "tags")))
@@ -111,12 +119,13 @@ class _Lists:
         if self.best is not None:
             matches = matches.union(self.best.drop("rank")).distinct()
         self.best = materialize(top_k(matches, "source_id", [F.desc("similarity"), "id"], self._length), "tag-matches")
+        release(pairs)
 
     def needs(self) -> DataFrame:
-        """Each source's ``id`` and ``tags``, and the ``floor`` that a further match has to exceed."""
+        """Each source's ``id``, ``tags`` and ``signature``, and the ``floor`` that a further match has to exceed."""
         last_places = self.best.where(F.col("rank") == self._length).selectExpr("source_id AS id", "similarity")
         floor = F.coalesce(F.col("similarity") + _SLACK, F.lit(self._min_similarity - _SLACK))
-        return self._sources.join(last_places, "id", "left").select("id", "tags", floor.alias("floor"))
+        return self._sources.join(last_places, "id", "left").select("id", "tags", "signature", floor.alias("floor"))
 
 
 class _FirstBuckets:
@@ -176,6 +185,11 @@ def _near_copies(sources: DataFrame, sets: DataFrame, per_key: int) -> DataFrame
     return lookup(keyed(sources).toDF("source_id", "key"), holders, "key")
 
 
+def _signature() -> Column:
+    """One bit for each of the ``tags``. Each bit in which two signatures differ stands for a tag that one set lacks."""
+    return F.expr("aggregate(tags, 0L, (bits, tag) -> bits | shiftleft(1L, int(tag & 63)))")
+
+
 def _affordable_skips(floor: Column) -> Column:
     """A talk that has this many tags which its partner lacks cannot be more similar to it than ``floor``."""
     return F.size("tags") * (1 - floor)
@@ -191,6 +205,7 @@ def _descend(entries: DataFrame, depth: int, skip_limit: Column, *kept: str) ->
     choices = F.slice("tags", start, F.greatest(F.ceil(skip_limit) - F.col("skipped"), F.lit(0)))
     return entries.select("*", F.posexplode(choices).alias("passed", "tag")).select(
         "id",
+        "signature",
         F.size("tags").alias("size"),
         F.xxhash64("bucket", "tag").alias("bucket"),
         F.xxhash64(F.slice("tags", start + F.col("passed") + 1, F.size("tags"))).alias("rest"),
@@ -207,28 +222,36 @@ def _describe_buckets(searchers: DataFrame, max_searchers: int) -> DataFrame:
     )
 
 
-def _propose(searchers: DataFrame, members: DataFrame, depth: int, stand_ins: int) -> DataFrame:
-    """The pairs worth measuring. Nobody is paired with more than a fixed number of searchers or stand-ins."""
-    searchers = searchers.withColumnRenamed("id", "source_id")
+def _propose(searchers: DataFrame, crowding: DataFrame, members: DataFrame, depth: int, stand_ins: int) -> DataFrame:
+    """The pairs worth measuring. Nobody is paired with more than a fixed number of searchers or stand-ins.
+
+    ``crowding`` are the searchers in crowded buckets.
+    """
+    searchers, crowding = (each.withColumnRenamed("id", "source_id") for each in (searchers, crowding))
     members = _as_others(members)
     crowd = members.where("is_crowded")
-    smallest = top_k(crowd, "bucket", ["other_size", "id"], stand_ins).drop("rest")
+    smallest = top_k(crowd, "bucket", ["other_size", "id"], stand_ins)
+    met = lookup(union_all([members.where("NOT is_crowded"), smallest]).drop("rest"), searchers, "bucket")
     pairs = union_all(
         [
-            lookup(members.where("NOT is_crowded").drop("rest"), searchers, "bucket"),
-            lookup(searchers, smallest, "bucket").where(f"{depth} / (size + other_size - {depth}) > floor"),
+            met.where(f"NOT is_crowded OR {depth} / (size + other_size - {depth}) > floor"),
             # Further splitting would find these too, but finding them now raises the floors.
-            lookup(searchers, crowd, ["bucket", "rest"]),
+            lookup(crowding, crowd, ["bucket", "rest"]),
         ]
     )
     return pairs.where(_could_place())
 
 
 def _as_others(members: DataFrame) -> DataFrame:
-    return members.withColumnsRenamed({"size": "other_size", "skipped": "other_skipped"})
+    return members.withColumnsRenamed({name: f"other_{name}" for name in ("size", "skipped", "signature")})
 
 
 def _could_place() -> Column:
-    """Whether a member would exceed a searcher's floor if they shared every tag that neither has skipped."""
+    """Whether a member would exceed a searcher's floor if they shared every tag that neither has skipped.
+
+    Their signatures must also allow at least a tie with the list's last place.
+    """
+    sizes, floor = F.col("size") + F.col("other_size"), F.col("floor")
     most_shared = F.least(F.col("size") - F.col("skipped"), F.col("other_size") - F.col("other_skipped"))
-    return most_shared / (F.col("size") + F.col("other_size") - most_shared) > F.col("floor")
+    by_signature = F.floor((sizes - F.bit_count(F.col("signature").bitwiseXOR(F.col("other_signature")))) / 2)
+    return (most_shared / (sizes - most_shared) > floor) & (by_signature / (sizes - by_signature) > floor - 2 * _SLACK)

@@ -8,12 +8,12 @@ import random
 import duckdb
 import pytest
 
-from classreel.operators.learning import cosines
+from classreel.operators.learning import cosines, similar_tags
 from classreel.plans import models
 from classreel.plans.dumps import dump_import
 from classreel.sources.versioned import VersionedTable
 from tests import test_learning as learned
-from tests.support import assert_same_rows, executed_plan, write_tables
+from tests.support import assert_same_rows, executed_plan, tuples, write_tables
 
 
 def test_descriptions_in_many_small_tiles_get_their_true_best_matches(spark, tmp_path, monkeypatch):
@@ -53,3 +53,20 @@ def test_dumped_talks_with_distinct_ids_are_stored_without_a_shuffle(spark, tmp_
     probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe(?, '_id', ?)"
     files = f"{tmp_path}/store/catalog/*/*.parquet"
     assert [duckdb.execute(probe, [files, key]).fetchone()[0] for key in "123"] == [False, True, False]
+
+
+def test_talks_that_share_only_their_rarest_tag_are_not_measured(spark, monkeypatch):
+    sets = {"one": ["rare", *"abcde"], "copy": ["rare", *"abcde"], "other": ["rare", *"fghij"]}
+    sets |= {f"linked{n}": [*"abcdefghij", *"klmnopqrst"] for n in range(4)}
+    tags = spark.createDataFrame([(talk, tag) for talk, own in sets.items() for tag in own], ["id", "tag"])
+    candidates = spark.createDataFrame([(f"linked{n}", "one") for n in range(4)], ["source_id", "id"])
+    measured, consider = set(), similar_tags._Lists.consider
+
+    def noting(lists, pairs):
+        measured.update(tuples(pairs.where("source_id != id").select("source_id", "id")))
+        consider(lists, pairs)
+
+    monkeypatch.setattr(similar_tags._Lists, "consider", noting)
+    result = similar_tags.similar_by_tags(tags.select("id").distinct(), tags, candidates, list_length=1)
+    assert_same_rows(result, [("one", "copy", 1, 1.0), ("copy", "one", 1, 1.0)])
+    assert measured == {("one", "copy"), ("copy", "one")}

@@ -9,6 +9,7 @@ into its connected parts, which can only raise modularity further.
 import logging
 import math
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import count
 from typing import Self
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from classreel.functions.hashing import uniform_draw
 from classreel.operators.network.components import linked_components
 from classreel.operators.network.links import are_few, both_ways, gathered, join_side
-from classreel.operators.skew import lookup
+from classreel.operators.skew import Placed, lookup
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 # Sweeps and levels go on while they raise modularity by more than this.
@@ -96,39 +97,49 @@ class _Level:
     def settle(self, members: DataFrame, moving: float, in_whole_links: bool = False) -> tuple[DataFrame, float]:
         """Sweep until modularity stops rising. Returns the best members seen and their modularity."""
         best, highest, idle = members, -math.inf, 0
-        while True:
-            moved, modularity, on_offer = self._sweep(members, moving, in_whole_links)
-            idle = 0 if modularity > highest + self.tolerance else idle + 1
-            earlier, (best, highest) = best, (members, modularity) if modularity > highest else (best, highest)
-            release(*(table for table in (earlier, members) if table is not best))
-            if on_offer <= self.tolerance or idle >= (1 if in_whole_links else PATIENCE):
-                release(moved)
-                return best, highest
-            members = moved
-
-    def _sweep(self, members: DataFrame, moving: float, in_whole_links: bool) -> tuple[DataFrame, float, float]:
+        with nullcontext() if self.few else Placed(self.edges, "target") as placed:
+            while True:
+                moved, modularity, on_offer = self._sweep(placed, members, moving, in_whole_links)
+                idle = 0 if modularity > highest + self.tolerance else idle + 1
+                earlier, (best, highest) = best, (members, modularity) if modularity > highest else (best, highest)
+                release(*(table for table in (earlier, members) if table is not best))
+                if on_offer <= self.tolerance or idle >= (1 if in_whole_links else PATIENCE):
+                    release(moved)
+                    return best, highest
+                members = moved
+
+    def _options(self, placed: Placed | None, members: DataFrame) -> DataFrame:
+        """Each node's ``weight`` of links to each ``community`` beside it, and that community's ``volume``.
+
+        ``loop`` is null except for its own. Volumes join the nodes, not the edges, so edges are shuffled only once.
+        """
+        members, is_loop = gathered(members, self.few), F.col("source") == F.col("target")
+        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
+        members = lookup(members.select("node", "degree", "community"), join_side(volumes, self.few), "community")
+        targets = members.selectExpr("node AS target", "community", "volume")
+        reached = placed.lookup(targets) if placed else lookup(self.edges, join_side(targets, self.few), "target")
+        weights = F.when(~is_loop, F.col("weight")), F.when(is_loop, F.col("weight"))
+        own = members.selectExpr("node", "degree", "community", "volume", "0L AS weight", "0L AS loop")
+        options = own.union(reached.select("source", "degree", "community", "volume", *weights))
+        options = placed.deal(options, "node", "community") if placed else gathered(options, self.few)
+        totals = F.sum("weight").alias("weight"), F.sum("loop").alias("loop")
+        return options.groupBy(options.drop("weight", "loop").columns).agg(*totals)
+
+    def _sweep(
+        self, placed: Placed | None, members: DataFrame, moving: float, in_whole_links: bool
+    ) -> tuple[DataFrame, float, float]:
         """Let a ``moving`` share of the nodes choose their community.
 
         Returns the new members, the modularity of the old ones, and the sum of what every node could add to that by
         moving alone. Gains can be compared ``in_whole_links``, with ties following one fixed order of the communities.
         At the start, exact gains would favour the smallest community in every tie, and groups would grow slowly.
         """
-        members, is_loop = gathered(members, self.few), F.col("source") == F.col("target")
-        targets = join_side(members.selectExpr("node AS target", "community"), self.few)
-        offered = lookup(self.edges, targets, "target").select(
-            "source", "degree", "community", F.when(~is_loop, F.col("weight")), F.when(is_loop, F.col("weight"))
-        )
-        own = members.selectExpr("node", "degree", "community", "0L AS weight", "0L AS loop")
-        options = gathered(own.union(offered), self.few).groupBy("node", "degree", "community")
-        options = options.agg(F.sum("weight").alias("weight"), F.sum("loop").alias("loop"))
-
         is_own, chance = F.isnotnull("loop"), self.resolution / self.total_weight * F.col("degree")
         gain = F.col("weight") - chance * (F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0))
         merit = [F.rint(gain)] if in_whole_links else [gain, is_own]
         may_move = uniform_draw(F.lit(next(self.seeds)), "node") < moving
-        volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-        chosen = lookup(options, join_side(volumes, self.few), "community").groupBy("node", "degree")
-        chosen = chosen.agg(
+        options = self._options(placed, members)
+        chosen = options.groupBy("node", "degree").agg(
             F.max(F.when(may_move | is_own, F.struct(*merit, F.xxhash64("community"), "community"))).alias("best"),
             F.sum(F.col("weight") + F.col("loop") - chance * F.col("volume")).alias("excess"),
             (F.max(gain) - F.max(F.when(is_own, gain))).alias("on_offer"),

@@ -4,14 +4,19 @@ All rows here are made up for the tests.
 """
 
 import random
+import re
+from itertools import count
 
 import duckdb
 import pytest
 
+from classreel.operators import skew
 from classreel.operators.learning import cosines, similar_tags
+from classreel.operators.network import communities, links
 from classreel.plans import models
 from classreel.plans.dumps import dump_import
 from classreel.sources.versioned import VersionedTable
+from classreel.sources.workspace import materialize
 from tests import test_learning as learned
 from tests.support import assert_same_rows, executed_plan, tuples, write_tables
 
@@ -70,3 +75,23 @@ def test_talks_that_share_only_their_rarest_tag_are_not_measured(spark, monkeypa
     result = similar_tags.similar_by_tags(tags.select("id").distinct(), tags, candidates, list_length=1)
     assert_same_rows(result, [("one", "copy", 1, 1.0), ("copy", "one", 1, 1.0)])
     assert measured == {("one", "copy"), ("copy", "one")}
+
+
+def test_placed_rows_join_without_another_shuffle_and_a_hot_key_is_dealt_out(spark, large_table_plans):
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id) AS key", "id")
+    table = spark.range(2500).selectExpr("id AS key", "-id AS value")
+    with skew.Placed(rows, "key") as placed:
+        joined = placed.lookup(table)
+        assert_same_rows(joined, rows.join(table, "key"))
+        assert len(set(re.findall("Exchange (.*), ENSURE_REQUIREMENTS", executed_plan(joined)))) == 1
+        assert len({task for key, task in tuples(joined.selectExpr("key", "spark_partition_id()")) if key == 0}) > 1
+
+
+def test_communities_are_the_same_when_edges_are_placed_once(spark, monkeypatch, large_table_plans):
+    pairs = [(f"{group}{one}", f"{group}{other}") for group in "ab" for one in range(4) for other in range(one)]
+    edges = links.both_ways(spark.createDataFrame([*pairs, ("a0", "b0")], ["source", "target"]))
+    edges = materialize(communities._with_degrees(edges.selectExpr("*", "1L AS weight")), "edges")
+    levels = [communities._Level(edges, few, 26, 1.0, 0.002, count()) for few in (True, False)]
+    (small, expected), (large, reached) = (level.settle(level.singletons(), 0.9, True) for level in levels)
+    assert_same_rows(large, small)
+    assert reached == pytest.approx(expected) and reached > 0

@@ -24,6 +24,8 @@ ASSIGNMENT_VOTES = 2
 # Charts are read in pages of this many talks, and one task asks for at most this many pages for one student.
 PAGE_TALKS = 4
 BLOCK_PAGES = 4_096
+# A page of everyone's chart is copied so often that no copy has more readers than about this.
+PAGE_READERS = 100_000
 # The votes of a member who weighs less than this are looked up where they matter instead of copied to every circle.
 LIGHT_MEMBER = 1 / 4
 
@@ -38,7 +40,7 @@ def recommend_to_students(
     everyone holds the whole catalog, so a list is short only if the student has rated nearly everything.
     """
     opinions = (
-        lookup(votes, talk_ids, "talk_id", "semi")
+        spread(lookup(votes, talk_ids, "talk_id", "semi"), "student_id", "talk_id", n_rows=votes.count())
         .groupBy("student_id", "talk_id")
         .agg(F.avg("rating").alias("rating"), F.max("seq").alias("seq"))
     )
@@ -49,8 +51,9 @@ def recommend_to_students(
     charts = _charts(opinions, students, members, talk_ids, classrooms, found["students"])
 
     scores = [F.max(F.when(F.col("kind") == kind, F.col("score"))).alias(name) for kind, name in enumerate(REASONS)]
+    places = sum(_places_read(readers, list_length) for readers in (students, members))
     offers = (
-        _read_charts(students, members, charts, list_length)
+        spread(_read_charts(students, members, charts, list_length), "student_id", "talk_id", n_rows=places)
         .groupBy("student_id", "talk_id")
         .agg(F.max("score").alias("score"), *scores)
         .join(opinions, ["student_id", "talk_id"], "anti")
@@ -67,6 +70,12 @@ def _circle(reason: str, key: Column) -> Column:
     return F.when(key.isNotNull(), F.struct(kind.alias("kind"), F.xxhash64(kind, key).alias("circle")))
 
 
+def _places_read(readers: DataFrame, list_length: int) -> int:
+    """About how many places of charts ``readers`` read. A light member counts as little as it adds to a chart."""
+    weight = F.col("weight") if "weight" in readers.columns else F.lit(1)
+    return int(readers.agg(F.sum(F.col("rated") * weight + list_length)).first()[0] or 0)
+
+
 def _describe_students(opinions: DataFrame, votes: DataFrame, classrooms: DataFrame, mean: float) -> DataFrame:
     """Per student the number of talks ``rated``, the ``usual`` rating, the ``favourite`` talk and ``classes``."""
     return (
@@ -107,10 +116,12 @@ def _interest(opinions: DataFrame, members: DataFrame, classrooms: DataFrame) ->
     assigned = class_videos(classrooms).select(
         F.inline(F.array(_circle("classmates", F.col("class_id")))), "video_id", F.lit(float(ASSIGNMENT_VOTES))
     )
-    named = materialize(watched.union(assigned).groupBy(entry).agg(F.sum("weight").alias("weight")), "interest")
+    named = spread(watched.union(assigned), *entry, n_rows=2 * opinions.count())
+    named = materialize(named.groupBy(entry).agg(F.sum("weight").alias("weight")), "interest")
     seconded = lookup(named.drop("kind", "weight"), members.where(only_adds), "circle")
     seconded = lookup(seconded, opinions, ["student_id", "talk_id"], "semi").select(*entry, "weight")
-    return named.union(seconded).groupBy(entry).agg((F.sum("weight") - 1).alias("votes")).where("votes > 1e-9")
+    weights = spread(named.union(seconded), *entry, n_rows=named.count())
+    return weights.groupBy(entry).agg((F.sum("weight") - 1).alias("votes")).where("votes > 1e-9")
 
 
 def _charts(
@@ -146,16 +157,23 @@ def _charts(
 
 def _read_charts(students: DataFrame, members: DataFrame, charts: DataFrame, list_length: int) -> DataFrame:
     """Each student's charts down to the place above which ``list_length`` unrated talks are sure to lie."""
-    readers = students.select("student_id", "rated", _everyone()["circle"].alias("circle"))
-    readers = readers.union(members.select("student_id", "rated", "circle"))
+    everyone = _everyone()["circle"]
+    is_everyone = F.col("circle") == everyone
+    readers = lookup(members.select("student_id", "rated", "circle"), charts.groupBy("circle").count(), "circle")
     blocks = (
-        lookup(readers, charts.groupBy("circle").count(), "circle")
+        readers.union(students.select("student_id", "rated", everyone, F.lit(charts.where(is_everyone).count())))
         .selectExpr("student_id", "circle", f"(least(rated + {list_length}, count) - 1) div {PAGE_TALKS} AS last_page")
         .selectExpr("*", f"explode(sequence(0, last_page, {BLOCK_PAGES})) AS first_page")
     )
     page = f"explode(sequence(first_page, least(first_page + {BLOCK_PAGES - 1}, last_page))) AS page"
     pages = spread(blocks, "student_id", "first_page").selectExpr("student_id", "circle", page)
-    return lookup(pages, charts.withColumn("page", F.expr(f"(place - 1) div {PAGE_TALKS}")), ["circle", "page"])
+    # Whoever reads a page has read all before it, so the n-th page gets at most one n-th of all readings.
+    readings = _places_read(students, list_length + PAGE_TALKS) / PAGE_TALKS + 1
+    copies = F.when(is_everyone, F.ceil(readings / PAGE_READERS / (F.col("page") + 1))).otherwise(1)
+    printed = charts.withColumn("page", F.expr(f"(place - 1) div {PAGE_TALKS}"))
+    printed = printed.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    pages = pages.withColumn("copy", F.pmod(F.xxhash64("student_id"), copies))
+    return lookup(pages, printed, ["circle", "page", "copy"])
 
 
 def _everyone() -> Column:

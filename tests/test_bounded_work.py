@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from classreel.operators import skew
-from classreel.operators.learning import cosines, similar_tags
+from classreel.operators.learning import cosines, similar_tags, student_picks
 from classreel.operators.network import communities, links
 from classreel.plans import models
 from classreel.plans.dumps import dump_import
@@ -95,3 +95,15 @@ def test_communities_are_the_same_when_edges_are_placed_once(spark, monkeypatch,
     (small, expected), (large, reached) = (level.settle(level.singletons(), 0.9, True) for level in levels)
     assert_same_rows(large, small)
     assert reached == pytest.approx(expected) and reached > 0
+
+
+def test_recommendations_stay_the_best_when_pages_are_copied_for_their_readers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(student_picks, "PAGE_READERS", 3)
+    monkeypatch.setattr(skew, "TASK_ROWS", 30)
+    draw = random.Random(0)
+    votes = [(n, str(draw.randrange(20)), f"s{n % 12}", float(draw.randint(1, 10)), None) for n in range(80)]
+    folder = write_tables(tmp_path, talks=[(str(talk), None, None, None, None) for talk in range(20)], vote_log=votes)
+    scores = learned.scores_of_every_talk(folder)
+    result = models.student_recommendations(spark, folder).toDF("source_id", "rank", "id", "similarity", "reason")
+    expected = {who: pytest.approx(values) for who, values in learned.best_six(scores).items()}
+    assert learned.checked_lists(result, scores) == expected

@@ -15,7 +15,7 @@ from classreel.operators.catalog import (
     talk_cards,
 )
 from classreel.operators.skew import lookup
-from classreel.sources.tables import Exports, union_all
+from classreel.sources.tables import Exports
 from classreel.sources.workspace import materialize
 
 
@@ -87,10 +87,12 @@ def _agree_on(fields: Sequence[str]) -> Column:
 
 
 def _merge(stored: DataFrame, incoming: DataFrame, verdict: Column) -> DataFrame:
-    """A full outer join, written as a left join because that need not shuffle ``stored`` if little comes in."""
+    """Only ``stored`` is shuffled, as built documents lie by id already. A newcomer keeps any ratings it brings."""
     ratings = [name for name in RATING_FIELDS if name in stored.columns]
-    old = stored.select("_id", F.struct(*DOCUMENT_FIELDS).alias("old"), *ratings)
-    new = materialize(incoming, "incoming-documents").select("_id", F.struct(*DOCUMENT_FIELDS).alias("new"))
-    newcomers = new.select("_id").join(stored, "_id", "anti")
-    fields = [F.expr(f"coalesce(new, old).{name} AS {name}") for name in DOCUMENT_FIELDS]
-    return union_all([old, newcomers]).join(new, "_id", "left").select("_id", *fields, *ratings, verdict)
+    brought = [name for name in ratings if name in incoming.columns]
+    old = stored.select("_id", F.struct(*DOCUMENT_FIELDS, *ratings).alias("old"))
+    new = incoming.select("_id", F.struct(*DOCUMENT_FIELDS, *brought).alias("new"))
+    fields = [f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in DOCUMENT_FIELDS]
+    for name in ratings:
+        fields.append(f"if(old IS NULL, new.{name}, old.{name}) AS {name}" if name in brought else f"old.{name}")
+    return old.join(new, "_id", "full").select("_id", *map(F.expr, fields), verdict)

@@ -7,6 +7,7 @@ from classreel.operators import catalog, catalog_reports, catalog_updates, vote_
 from classreel.plans.catalog_store import CatalogStore
 from classreel.plans.inputs import Inputs
 from classreel.plans.outputs import Outputs
+from classreel.sources.workspace import materialize
 
 __all__ = [
     "catalog_build",
@@ -92,7 +93,8 @@ def catalog_refresh(
     store = CatalogStore(inputs, Outputs(spark, output_dir))
     update = store.begin_update(csv_dir)
     rebuilt = catalog_updates.rebuild_replaced(update.stored, update.before, update.unsettled, store.taxonomy)
-    refreshed = catalog.attach_ratings(catalog_updates.refresh_documents(update.stored, rebuilt), inputs.ratings)
+    stored, rebuilt = (catalog.attach_ratings(documents, inputs.ratings) for documents in (update.stored, rebuilt))
+    refreshed = materialize(catalog_updates.refresh_documents(stored, rebuilt), "refreshed-documents")
     columns = ["_id", *catalog.DOCUMENT_FIELDS, *catalog.RATING_FIELDS]
     store.finish_update(update, refreshed.select(columns), has_stale_cards=False)
     return refreshed.select(*columns, "change_kind")

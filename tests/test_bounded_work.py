@@ -13,12 +13,13 @@ import pytest
 from classreel.operators import skew
 from classreel.operators.learning import cosines, similar_tags, student_picks
 from classreel.operators.network import communities, links
-from classreel.plans import models
+from classreel.plans import catalog, models
 from classreel.plans.dumps import dump_import
 from classreel.sources.versioned import VersionedTable
 from classreel.sources.workspace import materialize
 from tests import test_learning as learned
 from tests.support import assert_same_rows, executed_plan, tuples, write_tables
+from tests.test_chained_jobs import write_csv_exports
 
 
 def test_descriptions_in_many_small_tiles_get_their_true_best_matches(spark, tmp_path, monkeypatch):
@@ -107,3 +108,11 @@ def test_recommendations_stay_the_best_when_pages_are_copied_for_their_readers(s
     result = models.student_recommendations(spark, folder).toDF("source_id", "rank", "id", "similarity", "reason")
     expected = {who: pytest.approx(values) for who, values in learned.best_six(scores).items()}
     assert learned.checked_lists(result, scores) == expected
+
+
+def test_a_refresh_merges_once_and_a_new_talk_gets_its_stored_rating(spark, tmp_path, stored_plans):
+    folder = write_tables(tmp_path / "in", talks=[("1", "a", None, "Old", None)], talk_ratings=[("2", 7.5, 2)])
+    later = write_csv_exports(tmp_path / "later", "2,b,New")
+    result = catalog.catalog_refresh(spark, folder, str(tmp_path / "store"), later)
+    assert_same_rows(result.select("_id", "avg_rating", "change_kind"), [("1", None, "same"), ("2", 7.5, "new")])
+    assert "Exchange" not in executed_plan(result) + stored_plans["catalog"][-1]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.skew import lookup
+from classreel.operators.skew import Placed, lookup
 from classreel.operators.vote_log import vote_totals
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
@@ -17,6 +17,7 @@ class Effects:
     """A rating is about ``mean + talk_effect + student_effect``. ``talks`` also has ``total_votes``.
 
     ``cells`` is what they were fitted to: per talk and student, ``n`` votes and their summed ``excess`` over the mean.
+    A ``student`` is a number there, which is cheaper to shuffle than the ``student_id`` that ``students`` has for it.
     """
 
     mean: float | None
@@ -35,21 +36,34 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
     """
     if penalty <= 0:
         raise ValueError(f"the effects are unique only under a positive penalty, not {penalty}")
-    cells, found = materialize_and_measure(
+    totals, found = materialize_and_measure(
         vote_totals(votes, "talk_id", "student_id").withColumnRenamed("total_votes", "n"),
-        "vote-cells",
+        "vote-totals",
         mean=F.sum("rating_sum") / F.sum("n"),
     )
-    cells = cells.withColumn("excess", F.col("rating_sum") - F.col("n") * (found["mean"] or 0.0))
-    damped_votes = F.sum("n") + penalty
-
-    def student_means(talk_values: DataFrame, amount: str) -> DataFrame:
-        valued = lookup(cells, talk_values, "talk_id")
-        return valued.groupBy("student_id").agg((F.sum(F.expr(amount)) / damped_votes).alias("student_effect"))
-
-    students = cells.groupBy("student_id").agg(damped_votes.alias("weight"), F.sum("excess").alias("student_excess"))
+    excess = F.col("rating_sum") - F.col("n") * (found["mean"] or 0.0)
+    weight = (F.sum("n") + penalty).alias("weight")
+    students = totals.groupBy("student_id").agg(weight, F.sum(excess).alias("student_excess"))
+    students = materialize(students.withColumn("student", F.monotonically_increasing_id()), "voters")
+    cells = lookup(totals, students.select("student_id", "student"), "student_id")
+    cells = materialize(cells.drop("student_id"), "vote-cells").withColumn("excess", excess)
+    release(totals)
+
+    counts = cells.select("talk_id", "student", "n")
+    with Placed(counts, "talk_id") as by_talk, Placed(cells.drop("rating_sum"), "student") as by_student:
+        talks = _talk_effects(by_talk, by_student, students, penalty, tolerance)
+        explained = by_talk.lookup(talks).groupBy("student").agg(F.expr("sum(n * talk_effect) AS explained"))
+        effect = "(student_excess - explained) / weight AS student_effect"
+        students = students.join(explained, "student").selectExpr("student_id", "student", effect)
+        return Effects(found["mean"], talks, materialize(students, "student-effects"), cells)
+
+
+def _talk_effects(
+    by_talk: Placed, by_student: Placed, students: DataFrame, penalty: float, tolerance: float
+) -> DataFrame:
+    """Solve the system over the talks. The cells stay where they are; a pass shuffles only sums over them."""
     talks = (
-        lookup(cells, students, "student_id")
+        by_student.lookup(students)
         .groupBy("talk_id")
         .agg(
             F.sum("n").alias("total_votes"),
@@ -68,11 +82,9 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
             break
         momentum = size / previous_size if previous_size else 0.0
         talks = talks.withColumn("direction", F.col("residual") / F.col("diagonal") + momentum * F.col("direction"))
-        absorbed = (
-            lookup(cells, student_means(talks.select("talk_id", "direction"), "n * direction"), "student_id")
-            .groupBy("talk_id")
-            .agg(F.expr("sum(n * student_effect)").alias("absorbed"))
-        )
+        pulls = by_talk.lookup(talks).groupBy("student").agg(F.expr("sum(n * direction) AS pull"))
+        shifts = pulls.join(students, "student").selectExpr("student", "pull / weight AS shift")
+        absorbed = by_student.lookup(shifts).groupBy("talk_id").agg(F.expr("sum(n * shift) AS absorbed"))
         response = (F.col("total_votes") + penalty) * F.col("direction") - F.col("absorbed")
         talks, found_step = materialize_and_measure(
             talks.join(absorbed, "talk_id").withColumn("response", response).drop("absorbed"),
@@ -88,8 +100,7 @@ def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0
             }
         )
 
-    talks = talks.select("talk_id", "total_votes", "talk_effect")
-    return Effects(found["mean"], talks, student_means(talks, "excess - n * talk_effect"), cells)
+    return talks.select("talk_id", "total_votes", "talk_effect")
 
 
 def adjusted_ratings(votes: DataFrame, penalty: float = PENALTY) -> DataFrame:

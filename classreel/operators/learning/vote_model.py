@@ -7,6 +7,7 @@ from classreel.operators.learning.effects import fit_effects
 from classreel.operators.skew import lookup
 from classreel.operators.vote_log import MAX_RATING, MIN_RATING
 from classreel.sources.tables import union_all
+from classreel.sources.workspace import materialize
 
 EFFECT_PENALTY = 1.5
 TASTE_PENALTY = 8.0
@@ -23,17 +24,19 @@ def fit_vote_model(votes: DataFrame, subjects: DataFrame) -> DataFrame:
     effects = fit_effects(votes, EFFECT_PENALTY, EFFECT_TOLERANCE)
     mean = (MIN_RATING + MAX_RATING) / 2 if effects.mean is None else effects.mean
     talks = effects.talks.join(subjects, "talk_id", "full").selectExpr("talk_id", "talk_effect AS value", "subjects")
+    talks = materialize(talks, "talk-terms")
 
     taste = (F.col("excess") - F.col("votes") * F.col("student_effect")) / (F.col("votes") + TASTE_PENALTY)
     tastes = F.collect_list(F.when(F.col("subject").isNotNull(), F.struct("subject", taste)))
     students = (
         lookup(effects.cells, talks, "talk_id")
         .withColumn("subject", F.explode_outer("subjects"))
-        .groupBy("student_id", "subject")
+        .groupBy("student", "subject")
         .agg(F.sum("n").alias("votes"), F.expr("sum(excess - n * value)").alias("excess"))
-        .join(effects.students, "student_id")
-        .groupBy("student_id", F.col("student_effect").alias("value"))
+        .join(effects.students, "student")
+        .groupBy("student", "student_id", F.col("student_effect").alias("value"))
         .agg(F.map_from_entries(tastes).alias("tastes"))
+        .drop("student")
     )
     terms = {"mean": votes.sparkSession.range(1).select(F.lit(mean).alias("value")), "talk": talks, "student": students}
     return union_all(rows.withColumn("term", F.lit(term)) for term, rows in terms.items())

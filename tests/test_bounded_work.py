@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from classreel.operators import skew
-from classreel.operators.learning import cosines, similar_tags, student_picks
+from classreel.operators.learning import cosines, effects, similar_tags, student_picks
 from classreel.operators.network import communities, links
 from classreel.plans import catalog, models
 from classreel.plans.dumps import dump_import
@@ -116,3 +116,10 @@ def test_a_refresh_merges_once_and_a_new_talk_gets_its_stored_rating(spark, tmp_
     result = catalog.catalog_refresh(spark, folder, str(tmp_path / "store"), later)
     assert_same_rows(result.select("_id", "avg_rating", "change_kind"), [("1", None, "same"), ("2", 7.5, "new")])
     assert "Exchange" not in executed_plan(result) + stored_plans["catalog"][-1]
+
+
+def test_effects_are_fitted_without_students_ids_and_given_back_by_them(spark, large_table_plans):
+    votes = spark.createDataFrame([("t", "kind", 9.0), ("t", "strict", 3.0)], ["talk_id", "student_id", "rating"])
+    fitted = effects.fit_effects(votes, penalty=2.0)
+    assert "student_id" not in fitted.cells.columns
+    assert_same_rows(fitted.students.select("student_id", "student_effect"), [("kind", 1.0), ("strict", -1.0)])

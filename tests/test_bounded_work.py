@@ -15,6 +15,7 @@ from classreel.operators.learning import cosines, effects, similar_tags, student
 from classreel.operators.network import communities, links
 from classreel.plans import catalog, models
 from classreel.plans.dumps import dump_import
+from classreel.plans.tags import taxonomy_rollout
 from classreel.sources.versioned import VersionedTable
 from classreel.sources.workspace import materialize
 from tests import test_learning as learned
@@ -123,3 +124,12 @@ def test_effects_are_fitted_without_students_ids_and_given_back_by_them(spark, l
     fitted = effects.fit_effects(votes, penalty=2.0)
     assert "student_id" not in fitted.cells.columns
     assert_same_rows(fitted.students.select("student_id", "student_effect"), [("kind", 1.0), ("strict", -1.0)])
+
+
+def test_a_rollout_does_not_shuffle_documents_again_to_store_them(spark, tmp_path, stored_plans):
+    folder = write_tables(
+        tmp_path / "in", talks=[("1", "a", None, None, None)], talk_tags=[("1", "x")], taxonomy=[(0, "art", "x")]
+    )
+    result = taxonomy_rollout(spark, folder, str(tmp_path / "store"))
+    assert_same_rows(result, [("1", ["art"], ["art"], "same", [], [])])
+    assert ["rangepartitioning" in plan for plan in stored_plans["catalog"]] == [False, False]

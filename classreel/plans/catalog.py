@@ -78,6 +78,7 @@ def catalog_upsert(
     store = CatalogStore(Inputs(spark, input_dir, check_columns=True), Outputs(spark, output_dir))
     update = store.begin_update(csv_dir)
     merged = catalog_updates.upsert_documents(update.stored, catalog.build_catalog(update.later, store.taxonomy))
+    merged = materialize(merged, "merged-documents")
     store.finish_update(update, merged.drop("action"), has_stale_cards=True)
     return merged.drop(*catalog.RATING_FIELDS)
 

@@ -133,3 +133,11 @@ def test_a_rollout_does_not_shuffle_documents_again_to_store_them(spark, tmp_pat
     result = taxonomy_rollout(spark, folder, str(tmp_path / "store"))
     assert_same_rows(result, [("1", ["art"], ["art"], "same", [], [])])
     assert ["rangepartitioning" in plan for plan in stored_plans["catalog"]] == [False, False]
+
+
+def test_an_upsert_merges_once(spark, tmp_path, stored_plans):
+    folder = write_tables(tmp_path / "in", talks=[("1", "a", None, "Old", None)])
+    later = write_csv_exports(tmp_path / "later", "2,b,New")
+    result = catalog.catalog_upsert(spark, folder, str(tmp_path / "store"), later)
+    assert_same_rows(result.select("_id", "title", "action"), [("1", "Old", "kept"), ("2", "New", "inserted")])
+    assert "Exchange" not in executed_plan(result) + stored_plans["catalog"][-1]

@@ -4,7 +4,6 @@ All rows here are made up for the tests.
 """
 
 import random
-import re
 from itertools import count
 
 import duckdb
@@ -85,7 +84,7 @@ def test_placed_rows_join_without_another_shuffle_and_a_hot_key_is_dealt_out(spa
     with skew.Placed(rows, "key") as placed:
         joined = placed.lookup(table)
         assert_same_rows(joined, rows.join(table, "key"))
-        assert len(set(re.findall("Exchange (.*), ENSURE_REQUIREMENTS", executed_plan(joined)))) == 1
+        assert executed_plan(joined).partition("\n+- == Initial Plan ==")[0].count("ENSURE_REQUIREMENTS") == 1
         assert len({task for key, task in tuples(joined.selectExpr("key", "spark_partition_id()")) if key == 0}) > 1
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from classreel.functions.dates import month_label, time_slot, utc_date
 from classreel.functions.text import is_filled
 from classreel.operators.catalog_reports import ALL
-from classreel.operators.skew import hot_keys, lookup, top_k
+from classreel.operators.skew import hot_keys, lookup, spread, top_k
 from classreel.operators.taxonomy import subject_members
 from classreel.operators.vote_log import exact_mean, vote_totals
 
@@ -59,15 +59,17 @@ def voting_sessions(votes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     at = F.col("voted_at")
     spans = votes.withColumns({"first_at": at, "last_at": at, "total_votes": F.lit(1), "rating_sum": F.col("rating")})
     busy_accounts = hot_keys(votes, "student_id")
+    is_busy = F.col("student_id").isin(list(busy_accounts))
+    ordinary = spread(spans.where(~is_busy) if busy_accounts else spans, "student_id", n_rows=votes.count())
+    sittings = _sittings(_with_sitting_start(ordinary, gap_minutes))
     if not busy_accounts:
-        return _sittings(_with_sitting_start(spans, gap_minutes))
+        return sittings
 
-    is_busy = F.col("student_id").isin(list(busy_accounts))
     slot = time_slot(F.col("first_at"), gap_minutes * 60).alias("slot")
     by_talk = _merge_spans(spans.where(is_busy), "student_id", slot, "talk_id")
     starts = _with_sitting_start(_merge_spans(by_talk, "student_id", "slot"), gap_minutes)
     busy = lookup(by_talk, starts.select("student_id", "slot", "started_at"), ["student_id", "slot"])
-    return _sittings(_with_sitting_start(spans.where(~is_busy), gap_minutes)).union(_sittings(busy))
+    return sittings.union(_sittings(busy))
 
 
 def subject_audience(votes: DataFrame, subjects: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import count
 import duckdb
 import pytest
 
-from classreel.operators import skew
+from classreel.operators import skew, vote_reports
 from classreel.operators.learning import cosines, effects, similar_tags, student_picks
 from classreel.operators.network import communities, links
 from classreel.plans import catalog, models
@@ -140,3 +140,11 @@ def test_an_upsert_merges_once(spark, tmp_path, stored_plans):
     result = catalog.catalog_upsert(spark, folder, str(tmp_path / "store"), later)
     assert_same_rows(result.select("_id", "title", "action"), [("1", "Old", "kept"), ("2", "New", "inserted")])
     assert "Exchange" not in executed_plan(result) + stored_plans["catalog"][-1]
+
+
+def test_more_votes_make_more_tasks_for_sittings(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 10)
+    columns = "string(id % 100) AS student_id", "'t' AS talk_id", "5D AS rating", "timestamp_seconds(id) AS voted_at"
+    sittings = vote_reports.voting_sessions(spark.range(1300).selectExpr(*columns))
+    assert sittings.rdd.getNumPartitions() == 130
+    assert_same_rows(sittings.select("student_id", "total_votes"), [(str(student), 13) for student in range(100)])

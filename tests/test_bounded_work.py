@@ -148,3 +148,18 @@ def test_more_votes_make_more_tasks_for_sittings(spark, monkeypatch):
     sittings = vote_reports.voting_sessions(spark.range(1300).selectExpr(*columns))
     assert sittings.rdd.getNumPartitions() == 130
     assert_same_rows(sittings.select("student_id", "total_votes"), [(str(student), 13) for student in range(100)])
+
+
+def test_adjusting_ratings_shuffles_the_votes_once_per_side_and_frees_them(spark, monkeypatch, large_table_plans):
+    draw, placed = random.Random(0), []
+    votes = [(str(draw.randrange(5)), str(draw.randrange(9)), float(draw.randint(1, 10))) for _ in range(60)]
+
+    def noting(rows, key):
+        placed.append(skew.Placed(rows, key))
+        return placed[-1]
+
+    monkeypatch.setattr(effects, "Placed", noting)
+    result = tuples(effects.adjusted_ratings(spark.createDataFrame(votes, ["talk_id", "student_id", "rating"])))
+    exact = learned.exact_adjusted_ratings(votes)
+    assert {talk: rating for talk, _, rating in result} == pytest.approx(exact, abs=0.004)
+    assert [each._rows.is_cached for each in placed] == [False, False]

@@ -182,3 +182,21 @@ def test_close_fingerprints_agree_under_some_mask_that_few_others_share(n_forms)
     assert all(2 ** mask.bit_count() > n_forms for mask in masks)
     for bits in combinations(range(64), 3):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
+
+
+def test_lines_are_normalised_only_once(spark, monkeypatch):
+    line_words, calls = lines.line_words, []
+    monkeypatch.setattr(lines, "line_words", lambda *arguments: calls.append(arguments) or line_words(*arguments))
+    report = lines.line_report(documents(spark, [prose(1, 30), edited(prose(1, 30), 3, "other"), prose(2, 30)]))
+    assert_same_rows(report.select("doc_id", "removed_lines"), [(0, []), (1, [0]), (2, [])])
+    assert len(calls) == 1
+
+
+def test_crowded_buckets_cut_into_many_tiles_lose_no_link_of_a_chain(spark, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD_LINES", 3)
+    monkeypatch.setattr(lines, "PIECE_LINES", 2)
+    monkeypatch.setattr(lines, "_neighbours", lambda _, own: own.selectExpr("line source", "line target").limit(0))
+    # Made up for the test: each line is similar only to the one before it and the one after it.
+    letters = "".join(chr(0x4E00 + n) for n in range(400))
+    report = lines.line_report(documents(spark, [letters[8 * n : 8 * n + 120] for n in range(30)]))
+    assert_same_rows(report.select("doc_id", "removed_lines"), [(n, [0] if n else []) for n in range(30)])

@@ -1,12 +1,15 @@
 """The session and the sets of input tables that the tests share."""
 
 import os
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
 
 from classreel.operators import skew
 from classreel.session import build_session
+from classreel.sources import workspace
 from classreel.sources.workspace import scratch_scope
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -70,6 +73,22 @@ def scratch_rows(configure, tmp_path):
     return count
 
 
+@pytest.fixture
+def working_tables(monkeypatch):
+    """The physical plan and the number of rows of every intermediate table that a test stores."""
+    noted, store = [], workspace._store
+
+    def noting(rows, path):
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain()
+        table = store(rows, path)
+        noted.append((plan.getvalue(), table.count()))
+        return table
+
+    monkeypatch.setattr(workspace, "_store", noting)
+    return noted
+
+
 @pytest.fixture
 def split_hot_keys(monkeypatch):
     """Treat frequent keys as hot however few rows they have, so that small tables take the path of large ones."""

@@ -8,7 +8,7 @@ import pytest
 
 from classreel.llm import queries
 from classreel.sources.workspace import materialize
-from tests.llm.corpora import blank_separated, edited, odd_documents, odd_labels, prose, write_corpus
+from tests.llm.corpora import blank_separated, documents, edited, odd_documents, odd_labels, prose, write_corpus
 from tests.support import assert_same_rows, records, tuples
 from tests.test_lost_executors import losing_shuffle_output
 
@@ -116,3 +116,13 @@ def test_an_operator_survives_lost_shuffle_output(spark, odd_corpus, large_table
     undisturbed = query(spark, odd_corpus).toArrow()
     with losing_shuffle_output(spark):
         assert_same_rows(query(spark, odd_corpus), undisturbed)
+
+
+def test_the_line_stage_stores_no_pairs_of_a_crowd_of_close_but_dissimilar_lines(spark, tmp_path, working_tables):
+    # Made up for the test: all lines share a passage, and each has just too many letters of its own.
+    passage = "".join(chr(0x9000 + n) for n in range(50))
+    texts = [passage + "".join(chr(0x4E00 + 13 * line + n) for n in range(13)) for line in range(300)]
+    docs = documents(spark, [*texts, texts[7][:-3]])
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
+    assert max(n_rows for _, n_rows in working_tables) < 80 * len(texts)

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classreel.operators.skew import Placed, lookup
+from classreel.operators.skew import Placed, hot_keys
 from classreel.operators.vote_log import vote_totals
+from classreel.sources.tables import union_all
 from classreel.sources.workspace import materialize, materialize_and_measure, release
 
 PENALTY = 5.0
@@ -22,42 +23,62 @@ class Effects:
 
     mean: float | None
     talks: DataFrame
-    students: DataFrame
+    students: DataFrame | None
     cells: DataFrame
 
 
-def fit_effects(votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0.004) -> Effects:
+def fit_effects(
+    votes: DataFrame, penalty: float = PENALTY, tolerance: float = 0.004, *, list_students: bool = True
+) -> Effects:
     """Minimise the squared errors of all votes plus ``penalty`` times the squared effects.
 
     Given the talk effects, the student effects have a closed form. Substituting it leaves one linear system over the
     talks, which is solved by preconditioned conjugate gradients; plain alternation would crawl where one account
     votes on one talk very often. The system is diagonally dominant, so its residual divided by its row sums bounds
     the error of every effect, and iteration stops when that bound is below ``tolerance`` rating points.
+
+    The students' effects are always part of the fit. Listing them takes one more pass, made if ``list_students``.
     """
     if penalty <= 0:
         raise ValueError(f"the effects are unique only under a positive penalty, not {penalty}")
-    totals, found = materialize_and_measure(
-        vote_totals(votes, "talk_id", "student_id").withColumnRenamed("total_votes", "n"),
-        "vote-totals",
-        mean=F.sum("rating_sum") / F.sum("n"),
-    )
+    voters, found = materialize_and_measure(_voters(votes), "voters", mean=F.sum("rating_sum") / F.sum("n"))
     excess = F.col("rating_sum") - F.col("n") * (found["mean"] or 0.0)
-    weight = (F.sum("n") + penalty).alias("weight")
-    students = totals.groupBy("student_id").agg(weight, F.sum(excess).alias("student_excess"))
-    students = materialize(students.withColumn("student", F.monotonically_increasing_id()), "voters")
-    cells = lookup(totals, students.select("student_id", "student"), "student_id")
-    cells = materialize(cells.drop("student_id"), "vote-cells").withColumn("excess", excess)
-    release(totals)
+    weight = (F.col("n") + penalty).alias("weight")
+    students = voters.where("n IS NOT NULL").select("student_id", "student", weight, excess.alias("student_excess"))
+    cells = voters.select("student", F.inline("cells")).withColumn("excess", excess)
 
     counts = cells.select("talk_id", "student", "n")
     with Placed(counts, "talk_id") as by_talk, Placed(cells.drop("rating_sum"), "student") as by_student:
         talks = _talk_effects(by_talk, by_student, students, penalty, tolerance)
+        if not list_students:
+            return Effects(found["mean"], talks, None, cells)
         explained = by_talk.lookup(talks).groupBy("student").agg(F.expr("sum(n * talk_effect) AS explained"))
         effect = "(student_excess - explained) / weight AS student_effect"
         students = students.join(explained, "student").selectExpr("student_id", "student", effect)
         return Effects(found["mean"], talks, materialize(students, "student-effects"), cells)
 
 
+def _voters(votes: DataFrame) -> DataFrame:
+    """Each ``student_id`` with its ``student`` number, ``n`` votes, ``rating_sum``, and the same by talk in ``cells``.
+
+    The long ids are shuffled only once. Very busy students are not gathered in one task: they are numbered below zero,
+    and each of their cells has a row of its own, without totals.
+    """
+    busy = sorted(hot_keys(votes, "student_id"))
+    is_busy = F.col("student_id").isin(busy)
+    cell = F.struct("talk_id", F.col("total_votes").alias("n"), "rating_sum")
+    totals = F.sum("total_votes").alias("n"), F.sum("rating_sum").alias("rating_sum")
+    cells = vote_totals(votes.where(~is_busy).repartition("student_id"), "student_id", "talk_id")
+    voters = cells.groupBy("student_id").agg(*totals, F.collect_list(cell).alias("cells"))
+    voters = voters.withColumn("student", F.monotonically_increasing_id())
+    if not busy:
+        return voters
+    cells = vote_totals(votes.where(is_busy), "student_id", "talk_id")
+    parts = cells.groupBy("student_id").agg(*totals), cells.select("student_id", F.array(cell).alias("cells"))
+    number = -F.array_position(F.lit(busy), F.col("student_id"))
+    return union_all([voters, *(rows.withColumn("student", number) for rows in parts)])
+
+
 def _talk_effects(
     by_talk: Placed, by_student: Placed, students: DataFrame, penalty: float, tolerance: float
 ) -> DataFrame:
@@ -105,6 +126,6 @@ def _talk_effects(
 
 def adjusted_ratings(votes: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Each talk's rating net of its voters' generosity, drawn towards the overall mean if it has few votes."""
-    effects = fit_effects(votes, penalty)
+    effects = fit_effects(votes, penalty, list_students=False)
     adjusted = F.col("talk_effect") + (effects.mean or 0.0)
     return effects.talks.select("talk_id", "total_votes", adjusted.alias("adjusted_rating"))

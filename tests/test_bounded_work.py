@@ -163,3 +163,28 @@ def test_adjusting_ratings_shuffles_the_votes_once_per_side_and_frees_them(spark
     exact = learned.exact_adjusted_ratings(votes)
     assert {talk: rating for talk, _, rating in result} == pytest.approx(exact, abs=0.004)
     assert [each._rows.is_cached for each in placed] == [False, False]
+
+
+def test_adjusting_ratings_shuffles_the_students_ids_once(spark, large_table_plans, working_tables):
+    draw = random.Random(0)
+    votes = [(str(draw.randrange(5)), f"s{n % 1000}", float(draw.randint(1, 10))) for n in range(2000)]
+    result = tuples(effects.adjusted_ratings(spark.createDataFrame(votes, ["talk_id", "student_id", "rating"])))
+    exact = learned.exact_adjusted_ratings(votes)
+    assert {talk: rating for talk, _, rating in result} == pytest.approx(exact, abs=0.004)
+    steps = [step for plan, _ in working_tables for step in plan.splitlines()]
+    assert sum("Exchange" in step and "student_id" in step for step in steps) == 1
+
+
+def test_very_busy_students_are_not_gathered_and_get_the_same_effects(spark, large_table_plans):
+    draw = random.Random(0)
+    students = [*(f"s{n % 40}" for n in range(80)), *["busy", "busier", "busier"] * 100]
+    votes = [(str(draw.randrange(9)), student, float(draw.randint(1, 10))) for student in students]
+    fitted = effects.fit_effects(spark.createDataFrame(votes, ["talk_id", "student_id", "rating"]))
+    exact = learned.exact_adjusted_ratings(votes)
+    assert {talk: fitted.mean + effect for talk, _, effect in tuples(fitted.talks)} == pytest.approx(exact, abs=0.004)
+    listed = tuples(fitted.students)
+    assert sorted(student for student, *_ in listed) == sorted(set(students))
+    assert {student for student, number, _ in listed if number < 0} >= {"busy", "busier"}
+    for student, _, effect in listed:
+        rests = [rating - exact[talk] for talk, who, rating in votes if who == student]
+        assert effect == pytest.approx(sum(rests) / (len(rests) + effects.PENALTY), abs=0.004)

@@ -11,7 +11,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from classreel.llm import lines, queries
+from classreel.llm import line_sketches, lines, queries
 from tests.llm.corpora import CLASHING, bitwise_majority, documents, edited, groups_of, prose, read_rows
 from tests.support import assert_same_rows, tuples
 
@@ -200,3 +200,34 @@ def test_crowded_buckets_cut_into_many_tiles_lose_no_link_of_a_chain(spark, monk
     letters = "".join(chr(0x4E00 + n) for n in range(400))
     report = lines.line_report(documents(spark, [letters[8 * n : 8 * n + 120] for n in range(30)]))
     assert_same_rows(report.select("doc_id", "removed_lines"), [(n, [0] if n else []) for n in range(30)])
+
+
+def test_a_sketch_holds_the_lowest_byte_of_every_min_hash(spark):
+    def sketch_of(text, width):
+        padded = text.center(len(text) + 2 * (width - 1))
+        shingles = [padded[at : at + width].encode("utf-32-be") for at in range(len(text) + width - 1)]
+        hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
+        flips = enumerate(random.Random(place).getrandbits(28) for place in range(64))
+        return bytes(min((each >> place % 37 ^ flip) % 2**28 for each in hashes) % 256 for place, flip in flips)
+
+    texts = ["a", "山川 é𝔘", *(prose(size, 300)[:size] for size in (21, 22, 23, 24, 45, 46, 210, 900))]
+    found = line_sketches.sketches(spark.createDataFrame(enumerate(texts), "form long, text string"), 0.8)
+    rows = tuples(found.select("form", "width", *line_sketches.SKETCH_FIELDS))
+    assert {form for form, *_ in rows} == set(range(len(texts)))
+    for form, width, *fields in rows:
+        assert b"".join(each.to_bytes(8, "little", signed=True) for each in fields) == sketch_of(texts[form], width)
+
+
+def test_no_method_that_makes_sketches_is_too_long_for_the_jit(spark, odd_docs, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    line_sketches.sketches(odd_docs.selectExpr("doc_id AS form", "text"), 0.8).explain("codegen")
+    sizes = [int(size) for size in regex.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) <= max(sizes) <= 8_000
+
+
+def test_normal_forms_are_the_same_with_and_without_splitting_into_words(spark):
+    # Made up for the test: random runs of letters, digits, spaces and marks.
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("aabbcDÉİ字    ,.\t019", k=draw.randrange(16))) for _ in range(500)]
+    found = lines._normal_forms(documents(spark, texts), 0.8).select("line.doc.doc_id", "text")
+    assert_same_rows(found, [(n, normal_form(text, 0.8)) for n, text in enumerate(texts)])

@@ -6,7 +6,7 @@ import corpus_pipeline
 import pyarrow.parquet as pq
 import pytest
 
-from classreel.llm import queries
+from classreel.llm import lines, queries
 from classreel.sources.workspace import materialize
 from tests.llm.corpora import blank_separated, documents, edited, odd_documents, odd_labels, prose, write_corpus
 from tests.support import assert_same_rows, records, tuples
@@ -126,3 +126,13 @@ def test_the_line_stage_stores_no_pairs_of_a_crowd_of_close_but_dissimilar_lines
     kept = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
     assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
     assert max(n_rows for _, n_rows in working_tables) < 80 * len(texts)
+
+
+def test_the_line_stage_keeps_one_of_the_many_buckets_that_near_copies_share(spark, tmp_path, monkeypatch):
+    neighbours, postings = lines._neighbours, []
+    monkeypatch.setattr(lines, "_neighbours", lambda *tables: postings.append(tables[0].count()) or neighbours(*tables))
+    texts = [prose(seed, 70) for seed in range(5)]
+    docs = documents(spark, [*texts, *(edited(text, 5, "other") for text in texts)])
+    kept = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
+    assert postings == [2 * len(texts)]

@@ -170,6 +170,37 @@ def test_comparing_by_sections_decides_as_levenshtein_distance_does(spark, monke
         assert verdict == (similarity(" ".join(one), " ".join(other)) >= 0.8 - 1e-12), (one, other)
 
 
+def verdicts_on(spark, pairs, least):
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    return tuples(rows.withColumn("verdict", lines._similar_forms(rows.one, rows.other, least)))
+
+
+def test_lines_that_only_share_a_passage_are_ruled_out_without_their_whole_distance(spark, monkeypatch):
+    # Any pair that reaches the whole distance now counts as similar.
+    monkeypatch.setattr(F, "call_function", lambda *_: F.lit(0))
+    pairs = [("quick brown foxes all rights reserved by us", "my little garden all rights reserved by law")]
+    for n_words in (60, 600):
+        passage, one, other = (normal_form(prose(n_words + n, n_words), 0.8) for n in range(3))
+        pairs.append((f"{one} {passage} left", f"{other} {passage} right"))
+    pairs += [(one[::-1], other[::-1]) for one, other in pairs]
+    assert [verdict for *_, verdict in verdicts_on(spark, pairs, 0.8)] == [False] * len(pairs)
+
+
+@pytest.mark.parametrize("least", [0.7, 0.8, 0.95])
+def test_edits_that_crowd_at_one_end_are_decided_as_levenshtein_distance_does(spark, least):
+    # Made up for the test: random letters, with about as many replaced or dropped at one end as are allowed.
+    draw, pairs = random.Random(6), []
+    for n_words in [*range(2, 120), 700, 701, 702]:
+        one = " ".join("".join(draw.choices("abcdé字𝔘", k=draw.randint(1, 5))) for _ in range(n_words))
+        edits = max(int(len(one) * (1 - least)) + draw.randint(-1, 2), 0)
+        other = "x" * draw.randint(1, edits or 1) + one[edits:]
+        pairs += [(one, other), (other[::-1], one[::-1])]
+    verdicts = verdicts_on(spark, pairs, least)
+    assert 60 < sum(verdict for *_, verdict in verdicts) < 180
+    for one, other, verdict in verdicts:
+        assert verdict == (similarity(one, other) >= least - 1e-12), (one, other)
+
+
 def test_a_very_long_line_matches_its_copy_with_words_added_at_both_ends(spark):
     line = prose(4, 100_000)
     report = lines.line_report(documents(spark, [line, f"ne ri so {line} lu"]))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from classreel.llm import quality, queries
+from classreel.llm.corpus import whole_text
 from classreel.llm.logistic import fit_logistic, sigmoid
 from tests.llm.corpora import documents, odd_documents, odd_labels, prose, read_rows, write_corpus
 from tests.support import assert_same_rows, records, tuples
@@ -50,6 +51,23 @@ def test_without_a_bad_example_everything_passes(spark):
     assert_same_rows(quality.drop_low_quality(docs, labels), docs)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_the_filter_measures_texts_once_and_keeps_those_that_pass(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("classreel.llm.corpus.BROADCAST_ROWS", broadcast_rows)
+    rows = [row[:2] for row in odd_documents()]
+    rows += [(doc_id, text) for _, text in rows for doc_id in (None, 999)]
+    folder = write_corpus(tmp_path, rows, odd_labels())
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.fit_quality_model(quality._measured(docs), labels)
+    expected = docs.where(model.score(quality.text_features(whole_text())) >= quality.PASS_MARK).toArrow()
+    assert 0 < len(expected) < len(rows)
+
+    text_features, calls = quality.text_features, []
+    monkeypatch.setattr(quality, "text_features", lambda text: calls.append(text) or text_features(text))
+    assert_same_rows(quality.drop_low_quality(docs, labels), expected)
+    assert len(calls) == 1
+
+
 def judged(spark, pairs):
     return spark.createDataFrame(pairs, "winner_id long, loser_id long")
 

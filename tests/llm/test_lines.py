@@ -262,3 +262,22 @@ def test_normal_forms_are_the_same_with_and_without_splitting_into_words(spark):
     texts = ["".join(draw.choices("aabbcDÉİ字    ,.\t019", k=draw.randrange(16))) for _ in range(500)]
     found = lines._normal_forms(documents(spark, texts), 0.8).select("line.doc.doc_id", "text")
     assert_same_rows(found, [(n, normal_form(text, 0.8)) for n, text in enumerate(texts)])
+
+
+def test_buckets_are_hashed_only_while_they_fit_a_task_and_sorting_finds_the_same(spark, monkeypatch, working_tables):
+    texts = [edited(prose(n % 3, 40), n, f"w{lettered(n)}") for n in range(12)]
+    profiles, sizes = lines._profiles(lines._normal_forms(documents(spark, texts), 0.8), 0.8)
+
+    def search():
+        working_tables.clear()
+        members = lines._together(lines._search(profiles, len(texts), sizes, 3, 0.8)).toArrow()
+        return members, ["ShuffledHashJoin" in plan for plan, _ in working_tables]
+
+    hashed, uses_hashing = search()
+    # The postings of short lines, which come between blocks and bands, are not counted and so always sorted.
+    assert uses_hashing == [True, False, True]
+    monkeypatch.setattr(lines, "TASK_ROWS", 1)
+    merged, uses_hashing = search()
+    assert uses_hashing == [False, False, False]
+    assert len(hashed) > len(texts)
+    assert_same_rows(hashed, merged)
